@@ -25,6 +25,7 @@ SUBJECTS = (
     "plans",
     "incremental",
     "streaming",
+    "models",
 )
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from kerbscope.functions.geo import in_box
-from kerbscope.functions.labels import is_one_of, list_items, parse_label_list, strip
+from kerbscope.functions.labels import is_one_of, parse_label_list
 from kerbscope.functions.numbers import is_missing
 from kerbscope.functions.times import parse_timestamp
 from kerbscope.operators.frames import assign, first_per_key
@@ -38,8 +38,9 @@ def candidate_events(records: DataFrame, settings: Settings = DEFAULTS) -> DataF
 
 def explode_labels(records: DataFrame) -> DataFrame:
     """One row per label of each record, in ``violation``; null for a record without any."""
-    exploded = assign(records, violation=f"explode_outer({list_items('violation_type')})")
-    return assign(exploded, violation=strip("violation"))
+    # Parsing in a step of its own keeps it in generated code; inside the explode it is interpreted.
+    parsed = assign(records, violation=parse_label_list("violation_type"))
+    return assign(parsed, violation="explode_outer(violation)")
 
 
 def with_parsed_times(records: DataFrame) -> DataFrame:

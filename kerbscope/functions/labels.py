@@ -12,28 +12,29 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# Nine fields in ten are a list without padding or escapes, which splits far faster than it parses.
+_PLAIN_ITEM = r'"\w[^"\\]*+(?<=\w)"'
+_PLAIN_LIST = rf"^\[{_PLAIN_ITEM}(?:,{_PLAIN_ITEM})*+\]\z"
+
 
 def strip(value: str) -> str:
     """The text without Unicode white space at either end."""
     return f"btrim({value}, {text(WHITE_SPACE)})"
 
 
-def list_items(field: str) -> str:
-    """The labels of a field, still padded; cheaper than ``parse_label_list`` before an explode."""
-    body = strip(field)
-    as_list = f"from_json({body}, 'array<string>', map('allowUnquotedControlChars', 'true'))"
-    return f"""CASE WHEN {body} LIKE '[%]' THEN coalesce({as_list}, array({field}))
-                    WHEN {body} != '' THEN array({field})
-                    ELSE array() END"""
-
-
 def parse_label_list(field: str) -> str:
     """The stripped labels of a field as an array, repeats kept.
 
     A JSON list, in double or single quotes, gives its items. Null or blank text gives none, and
     any other text is a single label.
     """
-    return f"transform(array_compact({list_items(field)}), item -> {strip('item')})"
+    body, inside = strip(field), f"substr({field}, 3, length({field}) - 4)"
+    as_json = f"from_json({body}, 'array<string>', map('allowUnquotedControlChars', 'true'))"
+    items = f"transform(array_compact({as_json}), item -> {strip('item')})"
+    return f"""CASE WHEN {field} RLIKE r'{_PLAIN_LIST}' THEN split(replace({inside}, '","', '"'), '"')
+                    WHEN {body} LIKE '[%]' THEN coalesce({items}, array({body}))
+                    WHEN {body} != '' THEN array({body})
+                    ELSE array() END"""
 
 
 def is_one_of(label: str, allowed: Sequence[str]) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from datetime import date
 
 _NEEDS_ESCAPE = re.compile(r"[\\'$]|[^\S ]")
 
@@ -21,3 +22,8 @@ def texts(values: Iterable[str]) -> str:
 def double(value: float) -> str:
     """A double literal; a bare ``0.5`` would be a decimal."""
     return f"{float(value)!r}D"
+
+
+def day(value: date) -> str:
+    """A date literal."""
+    return f"DATE '{value.isoformat()}'"

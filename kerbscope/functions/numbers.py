@@ -38,3 +38,14 @@ def min_max_scale(value: str, low: str, high: str) -> str:
     """Where a value lies from ``low`` (0) to ``high`` (1); 0 if the two all but coincide."""
     is_flat = f"{high} - {low} <= {_FLAT_ABSOLUTE} + {_FLAT_RELATIVE} * abs({low})"
     return f"IF({is_flat}, 0D, ({value} - {low}) / ({high} - {low}))"
+
+
+def total(values: str) -> str:
+    """The sum of an array of doubles."""
+    return f"aggregate({values}, 0D, (sum, value) -> sum + value)"
+
+
+def euclidean(first: str, second: str) -> str:
+    """The straight-line distance between two arrays of coordinates."""
+    squares = f"zip_with({first}, {second}, (a, b) -> (a - b) * (a - b))"
+    return f"sqrt({total(squares)})"

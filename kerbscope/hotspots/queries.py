@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbscope.features.cells import cell_features
-from kerbscope.hotspots import clustering, persistence, quality
+from kerbscope.hotspots import clustering, density_peaks, persistence, quality
 from kerbscope.plans import stages
 from kerbscope.plans.study import Study
 from kerbscope.sources.run_folder import RunFolder
@@ -70,3 +70,9 @@ def hotspot_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's hotspots linked to those of the month before, telling lasting ones from new."""
     monthly = Study.of(spark, data_dir, measures=()).per_month()
     return persistence.hotspot_persistence(monthly.clustered_cells)
+
+
+def variable_density_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hotspots that each choose their own radius, small in the centre and wide in the suburbs."""
+    cells = Study.of(spark, data_dir, measures=()).cells
+    return density_peaks.peak_hotspots(density_peaks.cluster_by_peaks(cells))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbscope.session import shared_folder
@@ -22,9 +22,11 @@ def materialise(frame: DataFrame) -> DataFrame:
     if frame in _CHECKPOINT_ROWS:
         return frame
     shared_folder(frame.sparkSession)
-    written = Observation()
-    saved = frame.observe(written, F.expr("count(*) AS rows")).checkpoint()
-    _CHECKPOINT_ROWS[saved] = written.get["rows"]
+    observed = frame.observe("checkpoint", F.expr("count(*)"))
+    saved = observed.checkpoint()
+    # An Observation object would leave the session unserialisable in Spark 4.1, which breaks MLlib.
+    metrics = observed._jdf.queryExecution().observedMetrics().get("checkpoint")
+    _CHECKPOINT_ROWS[saved] = metrics.get().getLong(0) if metrics.isDefined() else saved.count()
     return saved
 
 

@@ -11,10 +11,11 @@ import math
 from pyspark.sql import DataFrame
 
 from kerbscope.functions.geo import in_box
+from kerbscope.functions.numbers import total
 from kerbscope.operators.frames import aggregate, assign, materialise, row_count
 from kerbscope.operators.joins import lookup_join
 from kerbscope.operators.tours import order_greedily, shorten, with_legs
-from kerbscope.patrols.routes import COLLECT_STOPS, route_summaries, total, unit_of
+from kerbscope.patrols.routes import COLLECT_STOPS, route_summaries, unit_of
 from kerbscope.session import parallelism, task_rows
 from kerbscope.settings import DEFAULTS, Settings
 

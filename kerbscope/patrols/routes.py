@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from kerbscope.functions.numbers import total
 from kerbscope.hotspots.clustering import mean_centre
 from kerbscope.operators.frames import aggregate, assign, with_scalars
 from kerbscope.operators.joins import lookup_join
@@ -17,11 +18,6 @@ COLLECT_STOPS = """sort_array(collect_list(struct(
     rank, cluster_id, centroid_lat AS lat, centroid_lon AS lon, impact_score AS score)))"""
 
 
-def total(values: str) -> str:
-    """The sum of an array of doubles."""
-    return f"aggregate({values}, 0D, (sum, value) -> sum + value)"
-
-
 def unit_of(rank: str, units: str | int) -> str:
     """The unit, from 1, that gets a rank when hotspots are dealt out in turn."""
     return f"int(pmod({rank} - 1, {units}) + 1)"

@@ -34,9 +34,10 @@ class MissingOutputError(FileNotFoundError):
     """A saved output that a job needs is absent or incomplete."""
 
 
-def save(frame: DataFrame, path: str, kind: str = "parquet") -> None:
-    """Write ``frame`` to the folder ``path``, replacing earlier output."""
-    frame.write.format(kind).options(**_OPTIONS[kind]).mode("overwrite").save(path)
+def save(frame: DataFrame, path: str, kind: str = "parquet", replace: bool = True) -> None:
+    """Write ``frame`` to the folder ``path``, which must be new unless ``replace`` is set."""
+    mode = "overwrite" if replace else "errorifexists"
+    frame.write.format(kind).options(**_OPTIONS[kind]).mode(mode).save(path)
     storage.write_text(frame.sparkSession, f"{path}/{_SCHEMA_FILE}", frame.schema.json())
 
 
