@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from kerbscope.functions.geo import haversine_km, unit_vector
 from kerbscope.operators.frames import aggregate, assign, materialise
-from kerbscope.operators.tiling import Tiling, expand_runs
+from kerbscope.operators.tiling import Tiling, search_tile
 from kerbscope.session import task_rows
 
 _TILE_ROWS = 20_000
@@ -29,10 +29,6 @@ _SAMPLES_PER_TILE = 32
 # Bounds the sample that places the borders; past a billion targets the tiles grow instead.
 _MOST_TILES = 50_000
 
-# Within a task, targets are tiled again, finely, and queries are answered in chunks.
-_PATCH_ROWS = 24
-_CHUNK_ROWS = 4096
-
 # Groups lie side by side along an extra axis, further apart than even an unlimited search reaches.
 _UNLIMITED = 1e50
 _GROUP_SPACING = 1e100
@@ -146,9 +142,9 @@ class _TiledTargets:
         shown = [pair for pair in targets.dtypes if pair[0] not in (*keys, "dst_at", "dst")]
         shown.insert(0, ("dst", dict(targets.dtypes)["dst"]))
 
-        def search_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        def answer(asking: pa.Table, offered: pa.Table) -> pa.Table:
             offered = offered.sort_by("dst")
-            query, target, distance = _search(
+            query, target, distance = search_tile(
                 _matrix(asking["src_at"]), asking["reach"].to_numpy(), _matrix(offered["dst_at"]), k
             )
             fields = {name: offered[name].take(target).combine_chunks() for name, _ in shown}
@@ -161,7 +157,7 @@ class _TiledTargets:
         # Fresh names keep the two sides apart when both derive from one table.
         targets = targets.toDF(*targets.columns)
         paired = queries.groupBy(*keys).cogroup(targets.groupBy(*keys))
-        return paired.applyInArrow(search_tile, ", ".join(f"{name} {kind}" for name, kind in schema))
+        return paired.applyInArrow(answer, ", ".join(f"{name} {kind}" for name, kind in schema))
 
 
 def _matrix(positions: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -175,39 +171,3 @@ def _lists(owner: np.ndarray, items: pa.Array, count: int) -> pa.Array:
     """``count`` lists from items that are in the order of their owners."""
     ends = np.cumsum(np.bincount(owner, minlength=count))
     return pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), items)
-
-
-def _search(
-    queries: np.ndarray, reach: np.ndarray, targets: np.ndarray, k: int | None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query, target and distance of each query's first ``k`` targets in reach, in that order."""
-    if len(queries) == 0 or len(targets) == 0:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-    patches = Tiling(targets, max(_PATCH_ROWS, 4 * (k or 0)))
-    patch_of = patches.tile_of(targets)
-    members = np.argsort(patch_of, kind="stable")
-    sizes = np.bincount(patch_of, minlength=patches.boxes)
-    starts = np.cumsum(sizes) - sizes
-    if k is not None:
-        # An oversized patch is a single place, and only its first k targets can ever be chosen.
-        sizes = np.minimum(sizes, max(_PATCH_ROWS, 4 * k))
-
-    def best(query: np.ndarray, patch: np.ndarray) -> tuple[np.ndarray, ...]:
-        visit, member = expand_runs(starts[patch], sizes[patch])
-        query, target = query[visit], members[member]
-        distance = np.linalg.norm(queries[query] - targets[target], axis=1)
-        near = np.flatnonzero(distance <= reach[query])
-        near = near[np.lexsort((target[near], distance[near], query[near]))]
-        place = np.arange(len(near)) - np.searchsorted(query[near], query[near]) + 1
-        chosen = place <= (k or len(targets))
-        return query[near][chosen], target[near][chosen], distance[near][chosen], place[chosen]
-
-    reach, found = reach.copy(), []
-    for start in range(0, len(queries), _CHUNK_ROWS):
-        chunk = np.arange(start, min(start + _CHUNK_ROWS, len(queries)))
-        if k is not None:
-            query, _, distance, place = best(chunk, patches.tile_of(queries[chunk]))
-            reach[query[place == k]] = distance[place == k]
-        row, patch = patches.tiles_within(queries[chunk], reach[chunk])
-        found.append(best(chunk[row], patch)[:3])
-    return tuple(map(np.concatenate, zip(*found)))

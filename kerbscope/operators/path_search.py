@@ -7,8 +7,6 @@ from __future__ import annotations
 
 import numpy as np
 
-from kerbscope.operators.tiling import expand_runs
-
 # Path lengths that differ by no more than this fraction, the error of adding doubles, are equal.
 TIE_TOLERANCE = 1e-15
 
@@ -78,7 +76,7 @@ class Arcs:
         frontier, waves = self._entries(sources), []
         paths[frontier] = 1
         while len(frontier):
-            _, taken = expand_runs(first_leaving[frontier], leaving[frontier])
+            _, taken = _expand_runs(first_leaving[frontier], leaving[frontier])
             start, end = starts[taken], ends[taken]
             np.add.at(paths, end, paths[start])
             np.subtract.at(awaited, end, 1)
@@ -92,7 +90,7 @@ class Arcs:
     def _leaving(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start entry, end entry and number of every arc that leaves the given entries."""
         node = entries % len(self.ids)
-        owner, arc = expand_runs(self.first_arc[node], self._degree[node])
+        owner, arc = _expand_runs(self.first_arc[node], self._degree[node])
         start = entries[owner]
         return start, start + self._step[arc], arc
 
@@ -101,3 +99,9 @@ def _without_repeats(entries: np.ndarray, scratch: np.ndarray) -> np.ndarray:
     positions = np.arange(len(entries))
     scratch[entries] = positions
     return entries[scratch[entries] == positions]
+
+
+def _expand_runs(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For runs of consecutive indices, each member's run number and own index."""
+    run = np.repeat(np.arange(len(sizes)), sizes)
+    return run, np.arange(len(run)) + (starts - np.cumsum(sizes) + sizes)[run]

@@ -1,4 +1,4 @@
-"""Cutting space into boxes with equally many points, however unevenly the points lie."""
+"""Cutting space into tiles with equally many points, however unevenly they lie, and searching one."""
 
 from __future__ import annotations
 
@@ -6,11 +6,9 @@ from collections import deque
 
 import numpy as np
 
-
-def expand_runs(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For runs of consecutive indices, each member's run number and own index."""
-    run = np.repeat(np.arange(len(sizes)), sizes)
-    return run, np.arange(len(run)) + (starts - np.cumsum(sizes) + sizes)[run]
+# To search one tile its targets are cut again, into small patches, and queries go in chunks.
+_PATCH_POINTS = 32
+_CHUNK_QUERIES = 2048
 
 
 class Tiling:
@@ -73,3 +71,56 @@ def _middle_gap(values: np.ndarray) -> float:
     step = steps[np.abs(steps + 1 - len(values) / 2).argmin()]
     middle = (values[step] + values[step + 1]) / 2
     return middle if middle > values[step] else values[step + 1]
+
+
+def search_tile(
+    queries: np.ndarray, reach: np.ndarray, targets: np.ndarray, k: int | None
+) -> tuple[np.ndarray, ...]:
+    """Query number, target number and distance for each query's ``k`` nearest targets in reach.
+
+    Results are in order of query, then distance, then target. Without ``k`` all in reach count.
+    """
+    if len(queries) == 0 or len(targets) == 0:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    size = max(_PATCH_POINTS, 4 * (k or 0))
+    patches = Tiling(targets, size)
+    # A larger patch is a single place, of which only the first few targets can be among the nearest.
+    members = _members(patches, targets)[:, : size if k else None]
+    # Unused places in a patch point at an extra target that is infinitely far away.
+    coordinates = np.vstack([targets, np.full(targets.shape[1], np.inf)]).T[:, members]
+
+    def distances(query: np.ndarray, patch: np.ndarray) -> np.ndarray:
+        gaps = (axis[patch] - at[:, None] for axis, at in zip(coordinates, queries[query].T))
+        return np.sqrt(sum(gap * gap for gap in gaps))
+
+    found = []
+    for start in range(0, len(queries), _CHUNK_QUERIES):
+        chunk = np.arange(start, min(start + _CHUNK_QUERIES, len(queries)))
+        limit = reach[chunk]
+        if k and k <= members.shape[1]:
+            at_home = distances(chunk, patches.tile_of(queries[chunk]))
+            limit = np.minimum(limit, np.partition(at_home, k - 1, axis=1)[:, k - 1])
+        row, patch = patches.tiles_within(queries[chunk], limit)
+        measured = distances(chunk[row], patch)
+        visit, slot = np.nonzero(measured <= limit[row, None])
+        query, target, distance = chunk[row[visit]], members[patch[visit], slot], measured[visit, slot]
+        order = np.lexsort((target, distance, query))
+        if k:
+            order = order[_places_in_runs(query[order]) < k]
+        found.append((query[order], target[order], distance[order]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _members(tiling: Tiling, points: np.ndarray) -> np.ndarray:
+    """The numbers of each box's points as a row, filled up with -1."""
+    tile = tiling.tile_of(points)
+    order = np.argsort(tile, kind="stable")
+    places = _places_in_runs(tile[order])
+    members = np.full((tiling.boxes, places.max() + 1), -1)
+    members[tile[order], places] = order
+    return members
+
+
+def _places_in_runs(values: np.ndarray) -> np.ndarray:
+    """For sorted values, how many equal ones come before each."""
+    return np.arange(len(values)) - np.searchsorted(values, values)
