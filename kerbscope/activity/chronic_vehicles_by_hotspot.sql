@@ -2,7 +2,8 @@
 -- uses: hotspot_events, repeat_offenders
 SELECT cluster_id,
        (row_number() OVER (
-           PARTITION BY cluster_id ORDER BY records_here DESC, violation_records DESC, vehicle_number
+           PARTITION BY cluster_id
+           ORDER BY records_here DESC, violation_records DESC, vehicle_number
        ))::INTEGER AS place,
        * EXCLUDE (cluster_id)
 FROM (

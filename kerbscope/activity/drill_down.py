@@ -25,7 +25,11 @@ from kerbscope.settings import DEFAULTS, Settings
 
 _EXACT_UNIQUES = Summary(
     keys=("cluster_id",),
-    distinct={"exact_records": "id", "exact_vehicles": "vehicle_number", "exact_days": "event_date"},
+    distinct={
+        "exact_records": "id",
+        "exact_vehicles": "vehicle_number",
+        "exact_days": "event_date",
+    },
     modes={"dominant_violation": "violation"},
 )
 
@@ -33,7 +37,7 @@ _EXACT_UNIQUES = Summary(
 def tag_events(
     events: DataFrame, clustered: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add time fields, the cell, whether it ``is_known_cell``, and its ``cluster_id`` or ``NOISE``."""
+    """Add time fields, the cell, whether it ``is_known_cell``, and its ``cluster_id``."""
     clustered = materialise(clustered)
     placed = with_cell(with_time_fields(events, settings), settings)
     clusters = clustered.select(*by, *CELL_KEY, "cluster_id")
@@ -51,7 +55,7 @@ def with_hotspot_rank(tagged: DataFrame, ranked: DataFrame) -> DataFrame:
 
 
 def exact_uniques(tagged: DataFrame, hotspots: DataFrame) -> DataFrame:
-    """Each hotspot's true distinct tickets, vehicles and days, beside the figures from its cells."""
+    """Each hotspot's true distinct tickets, vehicles and days, beside its cell-based figures."""
     hotspots = materialise(hotspots)
     exact = _EXACT_UNIQUES.of(drop_noise(tagged))
     return lookup_join(exact, hotspots, ["cluster_id"], rows=row_count(hotspots)).select(
@@ -64,7 +68,9 @@ def exact_uniques(tagged: DataFrame, hotspots: DataFrame) -> DataFrame:
     )
 
 
-def chronic_watch_list(tagged: DataFrame, settings: Settings = DEFAULTS, places: int = 10) -> DataFrame:
+def chronic_watch_list(
+    tagged: DataFrame, settings: Settings = DEFAULTS, places: int = 10
+) -> DataFrame:
     """Per hotspot, the chronic offenders of the whole city that were ticketed there most often."""
     with_plate = tagged.where("vehicle_number IS NOT NULL")
     chronic = aggregate(with_plate, ["vehicle_number"], violation_records="count(DISTINCT id)")
@@ -76,8 +82,15 @@ def chronic_watch_list(tagged: DataFrame, settings: Settings = DEFAULTS, places:
         last_seen_here="max(created_datetime)",
     )
     order = ["records_here DESC", "violation_records DESC", "vehicle_number"]
-    return first_per_key(here.where("records_here > 0"), ["cluster_id"], order, places, "place").select(
-        "cluster_id", "place", "vehicle_number", "records_here", "violation_records", "last_seen_here"
+    return first_per_key(
+        here.where("records_here > 0"), ["cluster_id"], order, places, "place"
+    ).select(
+        "cluster_id",
+        "place",
+        "vehicle_number",
+        "records_here",
+        "violation_records",
+        "last_seen_here",
     )
 
 
@@ -99,7 +112,9 @@ def weekly_trend(tagged: DataFrame) -> DataFrame:
     filled = lookup_join(slots, weeks, slots.columns, "left", row_count(weeks)).fillna(0)
 
     def events_between(first: str, last: str) -> str:
-        window = over(["cluster_id"], ["unix_date(week_start)"], f"RANGE BETWEEN {first} AND {last}")
+        window = over(
+            ["cluster_id"], ["unix_date(week_start)"], f"RANGE BETWEEN {first} AND {last}"
+        )
         return f"coalesce(sum(violation_events) {window}, 0)"
 
     return assign(

@@ -4,7 +4,8 @@ WITH dated AS (
     SELECT cluster_id, event_date, date_trunc('week', event_date)::DATE AS week
     FROM hotspot_events WHERE event_date IS NOT NULL
 ), slots AS (
-    SELECT cluster_id, week_start FROM detect_hotspots, (SELECT DISTINCT week AS week_start FROM dated)
+    SELECT cluster_id, week_start
+    FROM detect_hotspots, (SELECT DISTINCT week AS week_start FROM dated)
 )
 SELECT cluster_id, week_start,
        count(*) FILTER (week = week_start) AS violation_events,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from kerbscope.functions.geo import in_box
 from kerbscope.functions.labels import is_one_of, parse_label_list
+from kerbscope.functions.literals import texts
 from kerbscope.functions.numbers import is_missing
 from kerbscope.functions.times import parse_timestamp
 from kerbscope.operators.frames import assign, first_per_key
@@ -57,7 +58,7 @@ def rejected_records(
     dropped = records.join(suppliers, list(order), "anti")
     reason = f"""CASE
         WHEN size(_labels) = 0 THEN 'no_label'
-        WHEN NOT exists(_labels, label -> {is_one_of("label", settings.labels)}) THEN 'no_parking_label'
+        WHEN NOT arrays_overlap(_labels, {texts(settings.labels)}) THEN 'no_parking_label'
         WHEN {is_missing("latitude")} OR {is_missing("longitude")} THEN 'no_position'
         WHEN NOT {in_box(settings.box)} THEN 'outside_box'
         ELSE 'repeat' END"""

@@ -34,7 +34,7 @@ def combined_column_report(per_file: DataFrame) -> DataFrame:
         expected_column_count=f"{len(SOURCE_COLUMNS)}",
         observed_column_count="max(observed_column_count)",
         columns_match_expected="every(columns_match_expected)",
-        missing_columns=f"array_intersect({texts(SOURCE_COLUMNS)}, flatten(collect_set(missing_columns)))",
+        missing_columns="sort_array(array_distinct(flatten(collect_set(missing_columns))))",
         extra_columns="sort_array(array_distinct(flatten(collect_set(extra_columns))))",
     )
 
@@ -45,7 +45,9 @@ def schema_check(records: DataFrame) -> DataFrame:
     return with_scalars(counts, column_report(records))
 
 
-def dataset_profile(records: DataFrame, events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def dataset_profile(
+    records: DataFrame, events: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """One row of exact counts before and after cleaning, with the time span of the events.
 
     ``outlier_events_dropped`` counts the parking labels of records outside the box or without a
@@ -67,7 +69,9 @@ def dataset_profile(records: DataFrame, events: DataFrame, settings: Settings =
         start_datetime="min(created_datetime)",
         end_datetime="max(created_datetime)",
     )
-    return with_scalars(after, before).select(*before.columns[:-1], *after.columns, before.columns[-1])
+    return with_scalars(after, before).select(
+        *before.columns[:-1], *after.columns, before.columns[-1]
+    )
 
 
 def label_inventory(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

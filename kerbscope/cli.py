@@ -26,7 +26,13 @@ from kerbscope.streaming.arrivals import CATCH_UP, Inbox
 from kerbscope.streaming.validation_job import ValidationMatchJob
 
 # The settings that have an option of their own; --settings reaches all of them.
-_SETTING_OPTIONS = {"eps_km": float, "min_samples": int, "top_k": int, "units": int, "time_zone": str}
+_SETTING_OPTIONS = {
+    "eps_km": float,
+    "min_samples": int,
+    "top_k": int,
+    "units": int,
+    "time_zone": str,
+}
 
 _RECORD_JOBS = {
     "clean-events": event_jobs.CleanEventsJob,
@@ -52,7 +58,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kerbscope", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Callable[..., None], tunable: bool = False) -> argparse.ArgumentParser:
+    def add(
+        name: str, command: Callable[..., None], tunable: bool = False
+    ) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
         if tunable:
@@ -151,7 +159,9 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         job, inputs = _RECORD_JOBS[options.job](spark, options.folder, settings), ["records"]
     elif options.job == "hotspot-activity":
         run = RunFolder(spark, needed("run"))
-        job, inputs = event_jobs.HotspotActivityJob(run, options.folder, runs.last_settings(run)), ["updates"]
+        job, inputs = event_jobs.HotspotActivityJob(
+            run, options.folder, runs.last_settings(run)
+        ), ["updates"]
     else:
         job, inputs = ValidationMatchJob(spark, options.folder), ["records", "updates"]
     trigger = {"processingTime": options.every} if options.every else CATCH_UP
@@ -175,5 +185,7 @@ def _settings(options: argparse.Namespace, base: Settings) -> Settings:
 
 
 def _print_document(single_row: DataFrame) -> None:
-    as_json = single_row.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").first()[0]
+    as_json = single_row.selectExpr(
+        "to_json(struct(*), map('ignoreNullFields', 'false'))"
+    ).first()[0]
     print(json.dumps(json.loads(as_json), indent=2, ensure_ascii=False))

@@ -50,7 +50,7 @@ def banded_layer(
     scaled = assign(measured, scale=f"coalesce(try_divide({value} - low, high - low), 0D)")
     return scaled.selectExpr(
         *shown,
-        "CASE WHEN scale < 0.33D THEN 'low' WHEN scale < 0.66D THEN 'medium' ELSE 'high' END AS band",
+        "IF(scale < 0.33D, 'low', IF(scale < 0.66D, 'medium', 'high')) AS band",
         "6 + 16 * scale AS marker_radius",
         "center_lat",
         "center_lon",
@@ -76,7 +76,9 @@ def what_if_layers(ranked: DataFrame, picks: DataFrame, markers: int = SCORE_MAR
 def route_layer(stops: DataFrame) -> DataFrame:
     """The stops of all routes on one map, banded by impact."""
     stops = materialise(assign(stops, route_label="concat('Route ', route_id)"))
-    return banded_layer(stops, "impact_score", ["route_label", "stop_order", "cluster_id"], row_count(stops))
+    return banded_layer(
+        stops, "impact_score", ["route_label", "stop_order", "cluster_id"], row_count(stops)
+    )
 
 
 def density_layer(hotspots: DataFrame, markers: int = DENSITY_MARKERS) -> DataFrame:

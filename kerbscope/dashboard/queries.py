@@ -26,7 +26,9 @@ def what_if_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each scenario, the leaderboard that remains once its picks are cleared."""
     picks = Dataset(spark, data_dir).what_if_picks
     ranked = Study.of(spark, data_dir).ranked
-    return what_if.remaining_hotspots(ranked.select("rank", "cluster_id", "impact_score", "point_count"), picks)
+    return what_if.remaining_hotspots(
+        ranked.select("rank", "cluster_id", "impact_score", "point_count"), picks
+    )
 
 
 def what_if_burden(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The leaderboard, and scenarios that take picked hotspots off it without scoring anything again."""
+"""The leaderboard, and scenarios that take picked hotspots off it without scoring again."""
 
 from __future__ import annotations
 
@@ -26,8 +26,10 @@ def leaderboard(ranked: DataFrame, places: int = LEADERBOARD_PLACES) -> DataFram
     )
 
 
-def remaining_hotspots(ranked: DataFrame, picks: DataFrame, places: int = LEADERBOARD_PLACES) -> DataFrame:
-    """Per scenario, the best hotspots that it leaves, numbered in ``place``; ranks keep their gaps."""
+def remaining_hotspots(
+    ranked: DataFrame, picks: DataFrame, places: int = LEADERBOARD_PLACES
+) -> DataFrame:
+    """Per scenario, the best hotspots left, numbered in ``place``; ranks keep their gaps."""
     deepest = places + POSITIONS_ON_OFFER
     left = f"slice(array_except(sequence(1L, {deepest}), removed), 1, {places})"
     wanted = _removed_ranks(picks).selectExpr("scenario_id", f"posexplode({left}) AS (at, rank)")

@@ -6,7 +6,8 @@ WITH tiled AS (
            floor(grid_col / pow(2, z))::BIGINT AS tile_col
     FROM placed_events e, range(6) levels(z)
 ), counted AS (
-    SELECT *, count(*) OVER (PARTITION BY level, tile_row, tile_col, violation) AS of_label FROM tiled
+    SELECT *, count(*) OVER (PARTITION BY level, tile_row, tile_col, violation) AS of_label
+    FROM tiled
 )
 SELECT level, tile_row, tile_col,
        count(*) AS violation_count,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from kerbscope.features.fields import with_cell
 from kerbscope.operators.frames import aggregate, assign, materialise, row_count
-from kerbscope.operators.nearest import nearest_others
+from kerbscope.operators.nearest import km_to, nearest_among
 from kerbscope.operators.summaries import Summary
 from kerbscope.settings import DEFAULTS, Settings
 
@@ -21,7 +21,9 @@ _TILE_SUMMARY = Summary(
 def heatmap_pyramid(events: DataFrame, settings: Settings = DEFAULTS, levels: int = 6) -> DataFrame:
     """Heat map tiles: level 0 is the grid, and each further level doubles the side of a tile."""
     zoomed = assign(with_cell(events, settings), level=f"explode(sequence(0, {levels - 1}))")
-    tiled = assign(zoomed, tile_row="shiftright(grid_row, level)", tile_col="shiftright(grid_col, level)")
+    tiled = assign(
+        zoomed, tile_row="shiftright(grid_row, level)", tile_col="shiftright(grid_col, level)"
+    )
     return _TILE_SUMMARY.of(tiled).selectExpr(
         *_TILE_SUMMARY.keys,
         "violation_count",
@@ -35,13 +37,16 @@ def heatmap_pyramid(events: DataFrame, settings: Settings = DEFAULTS, levels: in
 def point_spacing(events: DataFrame) -> DataFrame:
     """How far each distinct position lies from its nearest and its fourth nearest other."""
     points = materialise(
-        aggregate(events, ["latitude", "longitude"], src="min(source_order)", event_count="count(*)")
+        aggregate(
+            events, ["latitude", "longitude"], src="min(source_order)", event_count="count(*)"
+        )
     )
-    return nearest_others(points, 4, (), row_count(points)).selectExpr(
+    # Positions are distinct, so each one comes first among its own neighbours.
+    return nearest_among(points, 5, (), row_count(points)).selectExpr(
         "src AS first_source_order",
         "latitude",
         "longitude",
         "event_count",
-        "array_min(neighbours.distance_km) AS nearest_km",
-        "get(sort_array(neighbours.distance_km), 3) AS fourth_nearest_km",
+        f"{km_to('get(neighbours, 1)')} AS nearest_km",
+        f"{km_to('get(neighbours, 4)')} AS fourth_nearest_km",
     )

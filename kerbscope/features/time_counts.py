@@ -26,7 +26,9 @@ def weekday_histogram(events: DataFrame, settings: Settings = DEFAULTS) -> DataF
 
 
 def _histogram(events: DataFrame, settings: Settings, field: str) -> DataFrame:
-    counts = aggregate(with_time_fields(events, settings), [field], violation_events=f"count({field})")
+    counts = aggregate(
+        with_time_fields(events, settings), [field], violation_events=f"count({field})"
+    )
     return counts.where("violation_events > 0")
 
 
@@ -52,7 +54,7 @@ def feature_summary(cells: DataFrame, offenders: DataFrame) -> DataFrame:
 
 
 def hour_of_week(events: DataFrame, zone: str = CITY_TIME_ZONE) -> DataFrame:
-    """Each station's events and active days in all 168 hours of the week on the clock of ``zone``."""
+    """Each station's events and active days in all 168 hours of the week in ``zone``."""
     local = events.selectExpr(
         "police_station",
         f"{date_of('created_datetime', zone)} AS day",

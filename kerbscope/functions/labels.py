@@ -31,7 +31,8 @@ def parse_label_list(field: str) -> str:
     body, inside = strip(field), f"substr({field}, 3, length({field}) - 4)"
     as_json = f"from_json({body}, 'array<string>', map('allowUnquotedControlChars', 'true'))"
     items = f"transform(array_compact({as_json}), item -> {strip('item')})"
-    return f"""CASE WHEN {field} RLIKE r'{_PLAIN_LIST}' THEN split(replace({inside}, '","', '"'), '"')
+    plain_items = f"""split(replace({inside}, '","', '"'), '"')"""
+    return f"""CASE WHEN {field} RLIKE r'{_PLAIN_LIST}' THEN {plain_items}
                     WHEN {body} LIKE '[%]' THEN coalesce({items}, array({body}))
                     WHEN {body} != '' THEN array({body})
                     ELSE array() END"""

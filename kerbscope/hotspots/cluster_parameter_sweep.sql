@@ -3,7 +3,8 @@
 WITH RECURSIVE pairs AS (
     SELECT eps_m, min_samples, src, dst,
            count(*) OVER (PARTITION BY eps_m, min_samples, dst) >= min_samples AS dst_is_core
-    FROM scoped_cell_distances, unnest([80, 120, 160, 200]) e(eps_m), unnest([3, 4, 5]) m(min_samples)
+    FROM scoped_cell_distances,
+         unnest([80, 120, 160, 200]) e(eps_m), unnest([3, 4, 5]) m(min_samples)
     WHERE scope = 'city' AND km <= eps_m / 1000
 ), reach(eps_m, min_samples, src, origin) AS (
     SELECT eps_m, min_samples, dst, dst FROM pairs WHERE dst_is_core

@@ -14,7 +14,7 @@ from kerbscope.operators.joins import lookup_join
 from kerbscope.operators.radius_join import radius_join
 from kerbscope.settings import DEFAULTS, Settings
 
-# How each cell measure combines. Distinct counts are summed, so a vehicle in two cells counts twice.
+# How each cell measure combines. Distinct counts add up, so a vehicle in two cells counts twice.
 _ROLL_UPS = {
     "unique_records": "sum",
     "distinct_days": "max",
@@ -37,8 +37,10 @@ def neighbouring_cells(cells: DataFrame, settings: Settings = DEFAULTS) -> DataF
     return pairs.select("src_row", "src_col", "dst_row", "dst_col", "distance_km")
 
 
-def cluster_cells(cells: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``neighbour_count``, ``is_core`` and ``cluster_id``, which is ``NOISE`` outside clusters."""
+def cluster_cells(
+    cells: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``neighbour_count``, ``is_core`` and ``cluster_id``, ``NOISE`` outside clusters."""
     return dbscan(cells, cell_id(), settings.eps_km, settings.min_samples, by)
 
 
@@ -48,9 +50,11 @@ def drop_noise(clustered: DataFrame) -> DataFrame:
 
 
 def roll_up(clustered: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One hotspot per cluster: unweighted centroid, size, bounds and the measures its cells have."""
+    """One hotspot per cluster: unweighted centroid, size, bounds and its cells' measures."""
     measures = {
-        name: f"{combine}({name})" for name, combine in _ROLL_UPS.items() if name in clustered.columns
+        name: f"{combine}({name})"
+        for name, combine in _ROLL_UPS.items()
+        if name in clustered.columns
     }
     hotspots = aggregate(
         drop_noise(clustered),
@@ -98,8 +102,12 @@ def parameter_sweep(
     Neighbours are found once, at the widest radius, and all combinations are clustered together.
     """
     trial = ["eps_m", "min_samples"]
-    radii, counts = (f"explode(array({', '.join(map(str, set(v)))}))" for v in (radii_m, min_samples))
-    cells = materialise(cells.selectExpr(f"{cell_id()} AS node", "latitude", "longitude", "violation_count"))
+    radii, counts = (
+        f"explode(array({', '.join(map(str, set(v)))}))" for v in (radii_m, min_samples)
+    )
+    cells = materialise(
+        cells.selectExpr(f"{cell_id()} AS node", "latitude", "longitude", "violation_count")
+    )
     rows = row_count(cells)
 
     pairs = radius_join(cells, max(radii_m) / 1000, rows=rows).selectExpr(

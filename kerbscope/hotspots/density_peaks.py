@@ -17,7 +17,7 @@ from kerbscope.operators.components import connected_components
 from kerbscope.operators.dbscan import NOISE
 from kerbscope.operators.frames import aggregate, assign, materialise, row_count, with_scalars
 from kerbscope.operators.joins import lookup_join
-from kerbscope.operators.nearest import nearest_on_earth
+from kerbscope.operators.nearest import km_to, nearest_among
 from kerbscope.operators.ordering import in_order
 
 # Keeps the density finite for a cell without neighbours, or with all of them in one place.
@@ -55,7 +55,8 @@ def cluster_by_peaks(cells: DataFrame, neighbours: int = 8, rim: float = 0.05) -
     )
     others = heights.selectExpr("src AS dst", "radius_km AS dst_radius", "density AS dst_density")
     compared = attach(attach(pairs, heights.drop("radius_km"), "src"), others, "dst")
-    is_uphill = f"(dst_density, dst) > (density, src) AND distance_km <= {_CLIMB_RADII} * dst_radius"
+    is_near = f"distance_km <= {_CLIMB_RADII} * dst_radius"
+    is_uphill = f"{is_near} AND (dst_density, dst) > (density, src)"
     step = f"min_by(dst, struct(distance_km, dst)) FILTER (WHERE {is_uphill})"
     hills = connected_components(aggregate(compared, ["src"], dst=f"coalesce({step}, src)"))
 
@@ -65,25 +66,34 @@ def cluster_by_peaks(cells: DataFrame, neighbours: int = 8, rim: float = 0.05) -
     placed = assign(placed, component=f"IF(density >= {double(rim)} * peak, component, NULL)")
     numbered = attach(placed, _number_hotspots(placed, cells), "component")
     return numbered.selectExpr(
-        *cells.drop("node").columns, "radius_km", "density", f"coalesce(place - 1, {NOISE}) AS cluster_id"
+        *cells.drop("node").columns,
+        "radius_km",
+        "density",
+        f"coalesce(place - 1, {NOISE}) AS cluster_id",
     )
 
 
 def peak_hotspots(clustered: DataFrame) -> DataFrame:
-    """The hotspots of ``cluster_by_peaks``, with the radius that each chose and its peak density."""
+    """The hotspots of ``cluster_by_peaks``, each with its own radius and peak density."""
     clustered = materialise(clustered)
     scales = aggregate(
-        drop_noise(clustered), ["cluster_id"], local_radius_km="avg(radius_km)", peak_density="max(density)"
+        drop_noise(clustered),
+        ["cluster_id"],
+        local_radius_km="avg(radius_km)",
+        peak_density="max(density)",
     )
     return lookup_join(roll_up(clustered), scales, ["cluster_id"], rows=row_count(clustered))
 
 
 def _neighbourhoods(cells: DataFrame, neighbours: int) -> DataFrame:
-    """Each cell ``src`` with itself and its nearest cells ``dst``, and the radius that holds them."""
-    ends = (cells.selectExpr(f"node AS {end}", "latitude", "longitude") for end in ("src", "dst"))
-    found = nearest_on_earth(*ends, neighbours + 1, (), (row_count(cells), row_count(cells)))
-    radius = f"greatest(array_max(neighbours.distance_km), {double(_LEAST_RADIUS_KM)})"
-    return assign(found, radius_km=radius).selectExpr("src", "radius_km", "inline(neighbours)")
+    """Each cell ``src`` with itself and its nearest cells ``dst``, and the radius around them."""
+    points = cells.selectExpr("node AS src", "latitude", "longitude")
+    found = nearest_among(points, neighbours + 1, (), row_count(cells))
+    radius = f"greatest({km_to('element_at(neighbours, -1)')}, {double(_LEAST_RADIUS_KM)})"
+    listed = assign(assign(found, radius_km=radius), other="explode(neighbours)")
+    return listed.selectExpr(
+        "src", "radius_km", "other.dst AS dst", f"{km_to('other')} AS distance_km"
+    )
 
 
 def _number_hotspots(placed: DataFrame, cells: DataFrame) -> DataFrame:
@@ -97,6 +107,8 @@ def _number_hotspots(placed: DataFrame, cells: DataFrame) -> DataFrame:
         cells="count(*)",
     )
     hills = assign(with_scalars(hills, stray), expected="cells * stray_events")
-    real = hills.where(f"events >= greatest({_CONTRAST} * expected, expected + {_SIGNIFICANCE} * sqrt(expected))")
+    real = hills.where(
+        f"events >= greatest({_CONTRAST} * expected, expected + {_SIGNIFICANCE} * sqrt(expected))"
+    )
     ordered = in_order(real, (), ["-peak", "component"], row_count(cells))
     return ordered.numbered("place").result().select("component", "place")

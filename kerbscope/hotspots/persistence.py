@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame
 from kerbscope.features.fields import CELL_KEY
 from kerbscope.hotspots.clustering import drop_noise
 from kerbscope.operators.components import connected_components
-from kerbscope.operators.frames import aggregate, assign, first_per_key, materialise, over, row_count
+from kerbscope.operators.frames import (
+    aggregate,
+    assign,
+    first_per_key,
+    materialise,
+    over,
+    row_count,
+)
 from kerbscope.operators.joins import lookup_join
 
 # A month's hotspot as one number: the month's count from year 0 above the cluster id.
@@ -43,7 +50,9 @@ def hotspot_persistence(monthly_cells: DataFrame) -> DataFrame:
 
     # The links form trees, and a tree's smallest member is the one from its earliest month.
     chains = links.selectExpr("hotspot AS src", "coalesce(earlier, hotspot) AS dst")
-    origins = connected_components(chains, rows=rows).selectExpr("node AS hotspot", "component AS origin")
+    origins = connected_components(chains, rows=rows).selectExpr(
+        "node AS hotspot", "component AS origin"
+    )
     earlier_sizes = sizes.selectExpr("hotspot AS earlier", "point_count AS previous_point_count")
     for key, lookup in (("hotspot", sizes), ("hotspot", origins), ("earlier", earlier_sizes)):
         links = lookup_join(links, lookup, [key], "left", rows)

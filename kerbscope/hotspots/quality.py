@@ -17,7 +17,7 @@ from kerbscope.operators.frames import (
     with_scalars,
 )
 from kerbscope.operators.joins import lookup_join
-from kerbscope.operators.nearest import nearest_on_earth
+from kerbscope.operators.nearest import km_to, nearest_on_earth
 from kerbscope.operators.ordering import in_order
 from kerbscope.operators.silhouette import silhouette_scores
 from kerbscope.settings import DEFAULTS, Settings
@@ -38,7 +38,9 @@ def sampled_silhouette(clustered: DataFrame, settings: Settings = DEFAULTS) -> D
     clustered = materialise(clustered)
     scores = silhouette_scores(_as_points(cluster_sample(clustered, settings)))
     mean = aggregate(scores, sampled_cells="count(*)", silhouette="avg(silhouette)")
-    return with_scalars(mean, aggregate(drop_noise(clustered), clustered_cells="count(*)")).selectExpr(
+    return with_scalars(
+        mean, aggregate(drop_noise(clustered), clustered_cells="count(*)")
+    ).selectExpr(
         "clustered_cells",
         "sampled_cells",
         f"IF(clustered_cells > {_TOO_FEW_CELLS}, silhouette, NULL) AS silhouette",
@@ -84,6 +86,6 @@ def noise_cell_report(clustered: DataFrame, hotspots: DataFrame) -> DataFrame:
         *CELL_KEY,
         "violation_count",
         "get(neighbours, 0).dst AS nearest_cluster_id",
-        "get(neighbours, 0).distance_km AS distance_km",
+        f"{km_to('get(neighbours, 0)')} AS distance_km",
         "up_to - hotspots AS smaller_hotspots",
     )

@@ -61,7 +61,7 @@ def cluster_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kerb_level_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hotspots on a grid ten times finer, which shows the very stretches of kerb that are blocked."""
+    """Hotspots on a grid ten times finer: the very stretches of kerb that are blocked."""
     study = Study.of(spark, data_dir, ["distinct_days"]).at_kerb_level()
     return study.hotspots.drop("min_lat", "max_lat", "min_lon", "max_lon")
 

@@ -24,7 +24,9 @@ DELIVERY_ORDER = ("delivery_no", "row_order")
 
 def first_load(records: DataFrame) -> DataFrame:
     """Loaded records as the delivery that comes before all others."""
-    return records.selectExpr("int(NULL) AS delivery_no", "source_order AS row_order", *SOURCE_COLUMNS)
+    return records.selectExpr(
+        "int(NULL) AS delivery_no", "source_order AS row_order", *SOURCE_COLUMNS
+    )
 
 
 def as_delivery(updates: DataFrame) -> DataFrame:
@@ -38,7 +40,9 @@ def each_delivery(updates: DataFrame) -> Iterator[DataFrame]:
         yield as_delivery(updates.where(f"delivery_no = {number}"))
 
 
-def append_new_events(events: LayeredTable, delivery: DataFrame, settings: Settings = DEFAULTS) -> None:
+def append_new_events(
+    events: LayeredTable, delivery: DataFrame, settings: Settings = DEFAULTS
+) -> None:
     """Clean a delivery and add the events that the table lacks. Held events never change."""
     cleaned = clean_events(delivery, settings, DELIVERY_ORDER)
     if events.last_layer() is not None:
@@ -56,12 +60,16 @@ def upsert_versions(versions: LayeredTable, delivery: DataFrame) -> None:
 
     A version without a readable ``modified_datetime`` is older than any other.
     """
-    dated = assign(delivery.where("id IS NOT NULL"), modified_datetime=parse_timestamp("modified_datetime"))
+    dated = assign(
+        delivery.where("id IS NOT NULL"), modified_datetime=parse_timestamp("modified_datetime")
+    )
     newest = first_per_key(dated, ["id"], ["modified_datetime DESC NULLS LAST", *DELIVERY_ORDER])
     if versions.last_layer() is not None:
         newest = materialise(newest)
         held = versions.lookup(newest).selectExpr("id", "struct(modified_datetime) AS held")
         compared = lookup_join(newest, held, ["id"], "left", row_count(newest))
         # Structs compare with null as their smallest value.
-        newest = compared.where("held IS NULL OR struct(modified_datetime) > held").select(*newest.columns)
+        newest = compared.where("held IS NULL OR struct(modified_datetime) > held").select(
+            *newest.columns
+        )
     versions.write(newest)

@@ -50,16 +50,20 @@ def forecast_cell_demand(
         daily,
         CELL_KEY,
         mass=f"sum(events * {weight}) FILTER (WHERE age > 0)",
-        by_age=f"map_from_entries(collect_list(struct(age, events)) FILTER (WHERE age > {-days} AND age <= 7))",
+        by_age=f"""map_from_entries(
+            collect_list(struct(age, events)) FILTER (WHERE age > {-days} AND age <= 7))""",
+    )
+    ahead = cells.where("mass IS NOT NULL").selectExpr(
+        "*", f"explode(sequence(0, {days - 1})) AS ahead"
     )
-    ahead = cells.where("mass IS NOT NULL").selectExpr("*", f"explode(sequence(0, {days - 1})) AS ahead")
     ahead = lookup_join(assign(ahead, slot="ahead % 7"), levels, ["slot"], "left", 7)
     return with_scalars(ahead, overall).selectExpr(
         *CELL_KEY,
         f"date_add({day(start)}, ahead) AS forecast_date",
         "coalesce(try_element_at(by_age, -ahead), 0) AS actual_events",
         "coalesce(try_element_at(by_age, 7 - slot), 0) AS baseline_events",
-        "coalesce(try_divide(mass, city_mass) * coalesce(level, city_level), 0D) AS forecast_events",
+        """coalesce(try_divide(mass, city_mass) * coalesce(level, city_level), 0D)
+           AS forecast_events""",
     )
 
 
@@ -73,7 +77,9 @@ def _best_half_life(daily: DataFrame, held_out: int) -> int:
         f"mass_{half_life}": f"sum(IF(age > {held_out}, events * {_weight(half_life)}, 0))"
         for half_life in _HALF_LIVES
     }
-    cells = aggregate(daily.where("age > 0"), CELL_KEY, actual=f"sum(IF(age <= {held_out}, events, 0D))", **masses)
+    cells = aggregate(
+        daily.where("age > 0"), CELL_KEY, actual=f"sum(IF(age <= {held_out}, events, 0D))", **masses
+    )
     # The squared error of the shares, less the term that is the same for every half-life.
     errors = {
         name: f"""try_divide(sum({name} * {name}), pow(sum({name}), 2))

@@ -18,7 +18,7 @@ _HOURS = range(24)
 
 
 def patrol_zones(cells: DataFrame, zones: int = 12) -> DataFrame:
-    """Each cell's zone and its centre. Cells weigh by their events, so busy areas get small zones."""
+    """Each cell's zone and its centre. Cells weigh by events, so busy areas get small zones."""
     flat = f"array(latitude * {KM_PER_DEGREE_LAT}, longitude * {KM_PER_DEGREE_LON})"
     points = cells.selectExpr(*CELL_KEY, f"{flat} AS at", "violation_count AS weight")
     return k_means(points, CELL_KEY, zones, _ZONE_TOLERANCE_KM).selectExpr(
@@ -31,10 +31,12 @@ def patrol_zones(cells: DataFrame, zones: int = 12) -> DataFrame:
 
 
 def time_profiles(tagged: DataFrame, profiles: int = 3) -> DataFrame:
-    """Hotspots grouped by their shares of events per hour, with each one's distance from its group."""
+    """Hotspots grouped by their shares of events per hour, with the distance from their group."""
     hourly = aggregate(drop_noise(tagged), ["cluster_id", "hour"], events="count(hour)")
     counts = ", ".join(f"sum(IF(hour = {hour}, events, 0))" for hour in _HOURS)
-    hotspots = aggregate(hourly, ["cluster_id"], timed_events="sum(events)", counts=f"array({counts})")
+    hotspots = aggregate(
+        hourly, ["cluster_id"], timed_events="sum(events)", counts=f"array({counts})"
+    )
     points = assign(
         hotspots.where("timed_events > 0"),
         at="transform(counts, count -> count / timed_events)",

@@ -7,8 +7,9 @@ outcome is returned beside the probability, so that every run can be judged on u
 from __future__ import annotations
 
 from datetime import date
+from string import ascii_uppercase, digits
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -18,9 +19,12 @@ from kerbscope.functions.literals import day, double, text
 from kerbscope.functions.times import date_of, hour_of
 from kerbscope.offenders.vehicles import vehicle_records
 from kerbscope.operators.frames import aggregate, assign, materialise
+from kerbscope.session import new_work_folder
 from kerbscope.sources.schema import NO_JUNCTION
 from kerbscope.validation.backlog import dated_tickets
 
+_SHAPES = "A" * len(ascii_uppercase) + "9" * len(digits)
+
 # What is known of a ticket when it is written. Each value of a trait gets a weight of its own.
 _TICKET_TRAITS = {
     "device": "device_id",
@@ -30,7 +34,7 @@ _TICKET_TRAITS = {
     "mid_block": f"junction_name = {text(NO_JUNCTION)}",
     "district": "concat(rint(latitude * 50), ' ', rint(longitude * 50))",
     "vehicle_type": "upper(trim(vehicle_type))",
-    "plate_shape": r"regexp_replace(regexp_replace(vehicle_number, r'\pL', 'A'), r'\d', '9')",
+    "plate_shape": f"translate(vehicle_number, '{ascii_uppercase + digits}', '{_SHAPES}')",
     "has_note": "description IS NOT NULL",
     "hour": hour_of("created_datetime"),
 }
@@ -45,13 +49,15 @@ _MOST_ITERATIONS = 25
 
 def predict_rejection(records: DataFrame, cutoff: date) -> DataFrame:
     """``rejection_probability`` and ``was_rejected`` for each ticket created from ``cutoff`` on."""
-    traits = ", ".join(f"concat_ws('=', '{name}', string({value}))" for name, value in _TICKET_TRAITS.items())
-    labels = f"transform(array_distinct({parse_label_list('violation_type')}), label -> 'label=' || label)"
+    traits = ", ".join(
+        f"concat_ws('=', '{name}', string({value}))" for name, value in _TICKET_TRAITS.items()
+    )
+    labels = parse_label_list("violation_type")
     tickets = materialise(
         dated_tickets(records).selectExpr(
             "id",
             f"{date_of('created_datetime')} < {day(cutoff)} AS is_past",
-            "CASE validation_status WHEN 'rejected' THEN true WHEN 'approved' THEN false END AS was_rejected",
+            "decode(validation_status, 'rejected', true, 'approved', false) AS was_rejected",
             f"concat(array({traits}), {labels}) AS traits",
         )
     )
@@ -64,7 +70,7 @@ def predict_rejection(records: DataFrame, cutoff: date) -> DataFrame:
 
 
 def predict_reoffence(events: DataFrame, cutoff: date) -> DataFrame:
-    """``reoffence_probability`` and ``reoffended`` for the month from ``cutoff``, per known vehicle.
+    """Each known vehicle's chance of a ticket in the month from ``cutoff``, and the outcome.
 
     The model learns how the vehicles known a month earlier went on in the month before the cut-off.
     """
@@ -86,7 +92,9 @@ def predict_reoffence(events: DataFrame, cutoff: date) -> DataFrame:
         return assign(histories, figures=figures).withColumn("features", array_to_vector("figures"))
 
     # Most vehicles share one of a few histories, so the model sees each history once, weighted.
-    patterns = aggregate(known_at("before"), ["records", "recent", "idle_weeks", "returned"], weight="count(*)")
+    patterns = aggregate(
+        known_at("before"), ["records", "recent", "idle_weeks", "returned"], weight="count(*)"
+    )
     training = assign(with_features(patterns), label="double(returned)")
     return _with_probability(with_features(known_at("now")), training).selectExpr(
         "vehicle_number",
@@ -106,7 +114,7 @@ def _history(moment: str) -> str:
 
 
 def _with_probability(cases: DataFrame, training: DataFrame) -> DataFrame:
-    """Add ``probability`` from a logistic regression, or a smoothed share if only one outcome occurs."""
+    """Add ``probability`` by logistic regression, or as a smoothed share if no outcomes differ."""
     training = materialise(training.select("features", "label", "weight"))
     seen = aggregate(training, cases="sum(weight)", hits="sum(weight * label)").fillna(0).first()
     if seen.hits in (0, seen.cases):
@@ -118,5 +126,8 @@ def _with_probability(cases: DataFrame, training: DataFrame) -> DataFrame:
         maxIter=_MOST_ITERATIONS,
         tol=1e-4,
     )
-    scored = learner.fit(training).transform(cases)
+    # A saved model leaves its training summary behind, which would drag the session into tasks.
+    path = new_work_folder(cases.sparkSession, "model")
+    learner.fit(training).save(path)
+    scored = LogisticRegressionModel.load(path).transform(cases)
     return scored.withColumn("probability", vector_to_array("probability")[1])

@@ -21,7 +21,9 @@ def patrol_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hotspot_time_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hotspots in three groups by their active hours, one for each patrol shift."""
-    return groupings.time_profiles(Study.of(spark, data_dir, measures=()).keeping_events().tagged_events)
+    return groupings.time_profiles(
+        Study.of(spark, data_dir, measures=()).keeping_events().tagged_events
+    )
 
 
 def predict_ticket_rejection(
@@ -41,7 +43,7 @@ def predict_reoffence(
 def forecast_cell_demand(
     spark: SparkSession, data_dir: str, start: date = FORECAST_START
 ) -> DataFrame:
-    """Daily events in every grid cell for two weeks ahead, beside last week's and the actual ones."""
+    """Daily events per grid cell for two weeks ahead, beside last week's and the actual ones."""
     return forecast.forecast_cell_demand(Study.of(spark, data_dir).events, start)
 
 

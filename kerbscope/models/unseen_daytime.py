@@ -25,7 +25,7 @@ _NORMAL_95TH_PERCENTILE = 1.645
 
 
 def estimate_unseen_daytime(tagged: DataFrame) -> DataFrame:
-    """Per hotspot, the further events to expect had each daytime hour been patrolled like the others.
+    """Per hotspot, the further events to expect had daytime been patrolled like other hours.
 
     A hotspot with little daytime effort leans on its rate over the whole day, scaled by how day and
     night compare in the whole city. ``unseen_low`` and ``unseen_high`` bound a 90% range for the
@@ -37,7 +37,9 @@ def estimate_unseen_daytime(tagged: DataFrame) -> DataFrame:
         district_row=f"shiftright(grid_row, {_DISTRICT_BITS})",
         district_col=f"shiftright(grid_col, {_DISTRICT_BITS})",
     )
-    presence = timed.select(*_DISTRICT_KEY, "device_id", "event_date", "hour", "is_daytime").distinct()
+    presence = timed.select(
+        *_DISTRICT_KEY, "device_id", "event_date", "hour", "is_daytime"
+    ).distinct()
     effort = aggregate(presence, _DISTRICT_KEY, day_hours="count_if(is_daytime)", hours="count(*)")
     found = aggregate(
         drop_noise(timed),
@@ -46,9 +48,13 @@ def estimate_unseen_daytime(tagged: DataFrame) -> DataFrame:
         events="count(*)",
     )
     sums = {name: f"sum({name})" for name in ("day_events", "events", "day_hours", "hours")}
-    hotspots = materialise(aggregate(lookup_join(found, effort, _DISTRICT_KEY), ["cluster_id"], **sums))
+    hotspots = materialise(
+        aggregate(lookup_join(found, effort, _DISTRICT_KEY), ["cluster_id"], **sums)
+    )
 
-    city = aggregate(hotspots, day_ratio="(sum(day_events) + 1) / (sum(day_hours * events / hours) + 1)")
+    city = aggregate(
+        hotspots, day_ratio="(sum(day_events) + 1) / (sum(day_hours * events / hours) + 1)"
+    )
     first, last = DAY_PARTS["daytime"]
     day_length = last - first + 1
     rated = assign(

@@ -20,7 +20,9 @@ def with_centrality(hotspots: DataFrame, edges: DataFrame, by: Sequence[str] = (
     return scored.drop("node").withColumnRenamed("betweenness", "betweenness_centrality")
 
 
-def with_estimated_centrality(hotspots: DataFrame, edges: DataFrame, sources: int = 2000) -> DataFrame:
+def with_estimated_centrality(
+    hotspots: DataFrame, edges: DataFrame, sources: int = 2000
+) -> DataFrame:
     """Add ``betweenness_estimate``, scaled up from the paths of ``sources`` hotspots.
 
     The cost is linear in the network, and the result exact if there are no more hotspots than

@@ -11,7 +11,7 @@ from kerbscope.hotspots.clustering import mean_centre
 from kerbscope.operators.components import connected_components
 from kerbscope.operators.frames import aggregate, materialise, row_count, top_rows, with_scalars
 from kerbscope.operators.joins import lookup_join, with_group_aggregates
-from kerbscope.operators.nearest import nearest_others
+from kerbscope.operators.nearest import knn_join
 from kerbscope.operators.shortest_paths import paths_from
 from kerbscope.settings import DEFAULTS, Settings
 
@@ -24,9 +24,7 @@ def hotspot_neighbours(
     points = hotspots.selectExpr(
         *by, "cluster_id AS src", "centroid_lat AS latitude", "centroid_lon AS longitude"
     )
-    found = nearest_others(points, settings.graph_neighbours, by, row_count(hotspots))
-    listed = found.selectExpr(*by, "src", "posexplode(neighbours) AS (place, other)")
-    return listed.selectExpr(*by, "src", "other.*", "place + 1 AS nn_rank")
+    return knn_join(points, settings.graph_neighbours, by, row_count(hotspots))
 
 
 def hotspot_graph(
@@ -40,7 +38,7 @@ def hotspot_graph(
 
 
 def hotspot_components(hotspots: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each hotspot's island of the network, named by its lowest id, with its size and the degree."""
+    """Each hotspot's degree, and its island of the network: lowest id, hotspots and events."""
     hotspots, edges = materialise(hotspots), materialise(edges)
     rows = row_count(hotspots)
     islands = connected_components(edges, rows=row_count(edges))
@@ -66,7 +64,7 @@ def hotspot_components(hotspots: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def depot_network_distances(hotspots: DataFrame, edges: DataFrame) -> DataFrame:
-    """The shortest way to every hotspot from the one nearest to the depot; null if there is none."""
+    """The shortest way to every hotspot from the one nearest to the depot; null without one."""
     hotspots = materialise(hotspots)
     from_depot = haversine_km("depot_lat", "depot_lon", "centroid_lat", "centroid_lon")
     placed = with_scalars(hotspots, mean_centre(hotspots, "depot"))

@@ -41,7 +41,7 @@ def approx_frequent_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct vehicles and records per station and month, totalled from saved sketches."""
+    """Estimated distinct vehicles and records per station and month, from saved sketches."""
     run = RunFolder(spark)
     run.save(monthly_sketches=sketches.monthly_sketches(Study.of(spark, data_dir).events))
     return sketches.distinct_estimates(run.load("monthly_sketches"))

@@ -25,7 +25,9 @@ def is_chronic(records: str, settings: Settings = DEFAULTS) -> str:
 
 def vehicle_records(events: DataFrame, order: Sequence[str] = SOURCE_ORDER) -> DataFrame:
     """The first event of each plate and ticket, so that a ticket with two labels counts once."""
-    return first_per_key(events.where("vehicle_number IS NOT NULL"), ["vehicle_number", "id"], order)
+    return first_per_key(
+        events.where("vehicle_number IS NOT NULL"), ["vehicle_number", "id"], order
+    )
 
 
 def repeat_offenders(

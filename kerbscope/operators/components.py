@@ -50,7 +50,7 @@ def _contract(edges: DataFrame, by: Sequence[str], rows: int, depth: int) -> Dat
     # Ranges keep near ids together and cut a hub's edges into even shares.
     arcs = edges.selectExpr(*by, "stack(2, src, dst, dst, src) AS (src, dst)")
     shares = arcs.repartitionByRange(math.ceil(2 * rows / limit), *by, "src", "dst")
-    # A node that several tasks saw follows a pseudo-random piece, so even a long chain shrinks fast.
+    # A node that several tasks saw follows a pseudo-random piece, so long chains shrink fast too.
     choice = f"min_by(component, xxhash64(component, {depth}))"
     labels = materialise(aggregate(_merge_in_partitions(shares, by), [*by, "node"], label=choice))
 
@@ -90,7 +90,11 @@ def _merge_in_partitions(edges: DataFrame, by: Sequence[str]) -> DataFrame:
         yield from nodes.append_column("component", nodes["node"].take(smallest)).to_batches()
 
     types = dict(edges.dtypes)
-    fields = [*((name, types[name]) for name in by), ("node", types["src"]), ("component", types["src"])]
+    fields = [
+        *((name, types[name]) for name in by),
+        ("node", types["src"]),
+        ("component", types["src"]),
+    ]
     return edges.mapInArrow(merge, ", ".join(f"{name} {kind}" for name, kind in fields))
 
 

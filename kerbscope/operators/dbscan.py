@@ -27,7 +27,9 @@ def dbscan(
     rows = row_count(points)
     placed = points.selectExpr(*by, f"{node} AS node", "latitude", "longitude")
     pairs = radius_join(placed, eps_km, by, rows)
-    labels = label_by_density(pairs.selectExpr(*by, "src_node AS src", "dst_node AS dst"), min_samples, by)
+    labels = label_by_density(
+        pairs.selectExpr(*by, "src_node AS src", "dst_node AS dst"), min_samples, by
+    )
     labelled = lookup_join(assign(points, node=node), labels, [*by, "node"], rows=rows)
     return labelled.select(*points.columns, "neighbour_count", "is_core", "cluster_id")
 

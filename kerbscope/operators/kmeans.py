@@ -24,7 +24,7 @@ _MOST_ITERATIONS = 200
 def k_means(
     points: DataFrame, key: Sequence[str], k: int, tolerance: float, starts: int = 1
 ) -> DataFrame:
-    """Add ``group_id``, its ``centre`` and the ``distance`` to it, for an array ``at`` and ``weight``.
+    """Add ``group_id``, its ``centre`` and the ``distance`` to points with ``at`` and ``weight``.
 
     Every point is with its nearest centre, and every centre within ``tolerance`` of its points'
     weighted mean. There are ``k`` groups unless there are fewer distinct points. They are numbered
@@ -39,7 +39,9 @@ def k_means(
     learner = KMeans(k=k, weightCol="weight", tol=tolerance / 2, maxIter=_MOST_ITERATIONS)
     models = [learner.setSeed(seed).fit(training) for seed in range(starts)]
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return _with_nearest(points, _settle(points, key, np.array(best.clusterCenters()), k, tolerance))
+    return _with_nearest(
+        points, _settle(points, key, np.array(best.clusterCenters()), k, tolerance)
+    )
 
 
 def _settle(
@@ -51,12 +53,16 @@ def _settle(
     for _ in range(_MOST_ITERATIONS):
         centres = np.unique(centres, axis=0)
         assigned = _with_nearest(points, centres)
-        groups = aggregate(assigned, ["group_id"], mean=mean, is_spread="min(at) != max(at)").collect()
+        groups = aggregate(
+            assigned, ["group_id"], mean=mean, is_spread="min(at) != max(at)"
+        ).collect()
         means = np.array([group.mean for group in groups])
         used = centres[[group.group_id for group in groups]]
         if np.linalg.norm(means - used, axis=1).max() > tolerance:
             centres = means
-        elif len(groups) < k and (spread := [group.group_id for group in groups if group.is_spread]):
+        elif len(groups) < k and (
+            spread := [group.group_id for group in groups if group.is_spread]
+        ):
             splittable = assigned.where(assigned.group_id.isin(spread))
             centres = np.vstack([used, top_rows(splittable, ["-distance", *key], 1).first().at])
         else:
@@ -66,7 +72,9 @@ def _settle(
 
 def _with_nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
     listed = ", ".join(f"array({', '.join(map(double, centre))})" for centre in centres)
-    measured = assign(points, _gaps=f"transform(array({listed}), centre -> {euclidean('at', 'centre')})")
+    measured = assign(
+        points, _gaps=f"transform(array({listed}), centre -> {euclidean('at', 'centre')})"
+    )
     chosen = assign(
         measured,
         group_id="int(array_position(_gaps, array_min(_gaps)) - 1)",

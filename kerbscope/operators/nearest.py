@@ -37,30 +37,41 @@ _GROUP_SPACING = 1e100
 def nearest_on_earth(
     queries: DataFrame, targets: DataFrame, k: int, by: Sequence[str], rows: tuple[int, int]
 ) -> DataFrame:
-    """Add ``neighbours`` to each query: ``dst`` and ``distance_km`` of its ``k`` nearest targets.
+    """Add ``neighbours`` to each query: ``dst`` and the position of its ``k`` nearest targets.
 
     Queries have ``src``, targets ``dst``, and both ``latitude`` and ``longitude``. Neighbours come
     nearest first, ties to the lower ``dst``. ``rows`` bounds the queries and the targets.
     """
     position = f"array({', '.join(unit_vector('latitude', 'longitude'))})"
     targets = targets.selectExpr(*by, "dst", "latitude", "longitude", f"{position} AS dst_at")
-    found = nearest(assign(queries, src_at=position), targets, k, by, rows).drop("src_at")
-    km = haversine_km("latitude", "longitude", "other.latitude", "other.longitude")
-    measured = f"transform(neighbours, other -> struct(other.dst AS dst, {km} AS distance_km))"
-    return assign(found, neighbours=measured)
+    return nearest(assign(queries, src_at=position), targets, k, by, rows).drop("src_at")
 
 
-def nearest_others(points: DataFrame, k: int, by: Sequence[str], rows: int) -> DataFrame:
-    """Add ``neighbours``, the ``k`` nearest other points on Earth, to points numbered by ``src``."""
-    targets = points.withColumnRenamed("src", "dst")
-    found = nearest_on_earth(points, targets, k + 1, by, (rows, rows))
-    return assign(found, neighbours=f"slice(filter(neighbours, other -> other.dst != src), 1, {k})")
+def nearest_among(points: DataFrame, k: int, by: Sequence[str], rows: int) -> DataFrame:
+    """``nearest_on_earth`` of points numbered by ``src`` among themselves, each one included."""
+    return nearest_on_earth(points, points.withColumnRenamed("src", "dst"), k, by, (rows, rows))
+
+
+def km_to(neighbour: str) -> str:
+    """The distance on Earth from a query to one of its ``neighbours``, as a SQL expression."""
+    return haversine_km("latitude", "longitude", f"{neighbour}.latitude", f"{neighbour}.longitude")
+
+
+def knn_join(points: DataFrame, k: int, by: Sequence[str], rows: int) -> DataFrame:
+    """``src``, ``dst``, ``distance_km`` and ``nn_rank`` of each point's ``k`` nearest others."""
+    others = f"slice(filter(neighbours, other -> other.dst != src), 1, {k})"
+    listed = nearest_among(points, k + 1, by, rows).selectExpr(
+        "*", f"posexplode({others}) AS (at, other)"
+    )
+    return listed.selectExpr(
+        *by, "src", "other.dst AS dst", f"{km_to('other')} AS distance_km", "at + 1 AS nn_rank"
+    )
 
 
 def nearest(
     queries: DataFrame, targets: DataFrame, k: int, by: Sequence[str], rows: tuple[int, int]
 ) -> DataFrame:
-    """Add ``neighbours`` to each query: ``distance`` and the columns of its ``k`` nearest targets."""
+    """Add ``neighbours`` to each query: ``distance`` and columns of its ``k`` nearest targets."""
     tiles = _TiledTargets(targets, by, *rows)
     at_home = assign(queries, reach=f"{_UNLIMITED}").withColumn("_tile", tiles.home("src_at"))
     first = tiles.search(at_home, k)
@@ -74,7 +85,9 @@ def nearest(
         *queries.columns, "reach", "explode(_tiles) AS _tile"
     )
     best = f"slice(sort_array(flatten(collect_list(neighbours))), 1, {k})"
-    return settled.unionByName(aggregate(tiles.search(travelling, k), queries.columns, neighbours=best))
+    return settled.unionByName(
+        aggregate(tiles.search(travelling, k), queries.columns, neighbours=best)
+    )
 
 
 def within_reach(

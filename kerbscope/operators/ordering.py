@@ -93,7 +93,9 @@ def in_slices(
     ``number`` must not fall along the order within a group, and is null for a group left whole.
     """
     label = f"named_struct('key', {group_key(by)}, 'number', {number})"
-    return OrderedGroups(assign(frame, _slice=f"IF({number} IS NULL, NULL, {label})"), by, order, slices)
+    return OrderedGroups(
+        assign(frame, _slice=f"IF({number} IS NULL, NULL, {label})"), by, order, slices
+    )
 
 
 def in_order(
@@ -104,13 +106,12 @@ def in_order(
     Unless ``rows`` shows that the table fits one task, it is split into even ranges and
     checkpointed. Only a group at the end of a range can be cut, so the slices are few.
     """
-    spark = frame.sparkSession
-    if rows is not None and rows <= task_rows(spark):
+    if rows is not None and rows <= task_rows(frame.sparkSession):
         return OrderedGroups(frame, by, order)
 
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = frame.repartitionByRange(ranges, *map(F.expr, [*by, *order]))
+    spread = frame.repartitionByRange(*map(F.expr, [*by, *order]))
     spread = materialise(assign(spread, _range="spark_partition_id()", _group=group_key(by)))
+    ranges = max(spread.rdd.getNumPartitions(), 1)
     ends = aggregate(spread, ["_range"], _group="max(_group)")
     at_end = aggregate(ends, ["_group"], _is_cut="any(true)")
     marked = lookup_join(spread, at_end, ["_group"], "left", ranges)

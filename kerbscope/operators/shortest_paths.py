@@ -107,7 +107,8 @@ def _flows_in_tasks(arcs: DataFrame, by: Sequence[str], rows: int, most_sources:
     by, cores = list(by), parallelism(arcs.sparkSession)
     # A nearest-neighbour graph has at most half as many nodes as edges.
     work = f"_edges * least(_edges / 2, {most_sources})"
-    blocks = f"greatest(ceil({work} / {_MOST_TASK_WORK}), least(ceil({work} / {_LEAST_TASK_WORK}), {cores}), 1)"
+    worthwhile = f"least(ceil({work} / {_LEAST_TASK_WORK}), {cores})"
+    blocks = f"greatest(ceil({work} / {_MOST_TASK_WORK}), {worthwhile}, 1)"
     most_blocks = math.ceil(rows * min(rows / 2, most_sources) / _MOST_TASK_WORK)
     tasks = min(max(cores, most_blocks), 16 * cores)
     copies = assign(assign(arcs, _blocks=blocks), _block="explode(sequence(0, _blocks - 1))")
@@ -202,7 +203,9 @@ def _flows_by_joins(arcs: DataFrame, by: Sequence[str]) -> DataFrame:
             "IF(tail = source, 0, paths * ahead) AS transit",
         )
     )
-    return used.unionByName(arcs.selectExpr(*by, "tail", "head", "km", "0D AS flow", "0D AS transit"))
+    return used.unionByName(
+        arcs.selectExpr(*by, "tail", "head", "km", "0D AS flow", "0D AS transit")
+    )
 
 
 def _propagate(amounts: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataFrame:

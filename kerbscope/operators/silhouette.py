@@ -1,4 +1,4 @@
-"""Exact silhouette scores (Rousseeuw, 1987) on plain Euclidean distance, without pairing all points.
+"""Exact Euclidean silhouette scores (Rousseeuw, 1987) without pairing all points.
 
 A point's mean distance to a cluster is at least its distance to that cluster's centroid, and at
 most the root of that distance squared plus the cluster's variance. So the nearest other centroid
@@ -40,7 +40,9 @@ def silhouette_scores(points: DataFrame) -> DataFrame:
         )
     )
     sizes = (row_count(points), row_count(clusters))
-    blocked = lookup_join(points, clusters.select("cluster_id", "blocks"), ["cluster_id"], rows=sizes[1])
+    blocked = lookup_join(
+        points, clusters.select("cluster_id", "blocks"), ["cluster_id"], rows=sizes[1]
+    )
     blocked = blocked.selectExpr(
         "node AS src", "cluster_id", "pmod(hash(node), blocks) AS block", "array(x, y) AS src_at"
     )
@@ -74,10 +76,13 @@ def silhouette_scores(points: DataFrame) -> DataFrame:
     return means.selectExpr("node", "cluster_id", f"{score} AS silhouette")
 
 
-def _clusters_to_measure(points: DataFrame, clusters: DataFrame, sizes: tuple[int, int]) -> DataFrame:
+def _clusters_to_measure(
+    points: DataFrame, clusters: DataFrame, sizes: tuple[int, int]
+) -> DataFrame:
     """One row per point and cluster that is its own or may be its nearest other."""
     closest = nearest(points, clusters.select("dst", "dst_at", "variance"), 2, (), sizes)
-    bounds = "transform(neighbours, c -> IF(c.dst = cluster_id, NULL, hypot(c.distance, sqrt(c.variance))))"
+    bound = "IF(near.dst = cluster_id, NULL, hypot(near.distance, sqrt(near.variance)))"
+    bounds = f"transform(neighbours, near -> {bound})"
     bounded = assign(closest, reach=f"coalesce(array_min({bounds}), 0D) + 1e-9").drop("neighbours")
     others = within_reach(bounded, clusters.select("dst", "dst_at"), (), sizes)
     others = others.where("dst != cluster_id").select(*points.columns, "dst")

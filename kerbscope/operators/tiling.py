@@ -1,4 +1,4 @@
-"""Cutting space into tiles with equally many points, however unevenly they lie, and searching one."""
+"""Cutting space into tiles with equally many points, and searching within one tile."""
 
 from __future__ import annotations
 
@@ -84,7 +84,7 @@ def search_tile(
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
     size = max(_PATCH_POINTS, 4 * (k or 0))
     patches = Tiling(targets, size)
-    # A larger patch is a single place, of which only the first few targets can be among the nearest.
+    # A larger patch is a single place, and only its first few targets can be among the nearest.
     members = _members(patches, targets)[:, : size if k else None]
     # Unused places in a patch point at an extra target that is infinitely far away.
     coordinates = np.vstack([targets, np.full(targets.shape[1], np.inf)]).T[:, members]
@@ -103,7 +103,9 @@ def search_tile(
         row, patch = patches.tiles_within(queries[chunk], limit)
         measured = distances(chunk[row], patch)
         visit, slot = np.nonzero(measured <= limit[row, None])
-        query, target, distance = chunk[row[visit]], members[patch[visit], slot], measured[visit, slot]
+        query, target, distance = chunk[row[visit]], members[
+            patch[visit], slot
+        ], measured[visit, slot]
         order = np.lexsort((target, distance, query))
         if k:
             order = order[_places_in_runs(query[order]) < k]

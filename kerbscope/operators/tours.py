@@ -28,7 +28,8 @@ def order_greedily(routes: DataFrame) -> DataFrame:
     """
     leg = route_km("state.lat", "state.lon", "stop.lat", "stop.lon")
     cost = f"{leg} / greatest(stop.score, {double(SCORE_FLOOR)})"
-    cheapest = f"array_min(transform(state.todo, stop -> struct({cost} AS cost, stop AS stop))).stop"
+    offers = f"transform(state.todo, stop -> struct({cost} AS cost, stop AS stop))"
+    cheapest = f"array_min({offers}).stop"
     moved = """named_struct(
         'lat', next.lat, 'lon', next.lon,
         'todo', array_remove(state.todo, next), 'done', array_append(state.done, next))"""

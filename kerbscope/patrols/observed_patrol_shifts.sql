@@ -20,8 +20,8 @@ WITH tickets AS (
     FROM steps
 ), scored AS (
     SELECT n.*,
-           if(row_number() OVER (PARTITION BY device_id, shift_no, cluster_id) = 1, impact_score, NULL)
-               AS score
+           if(row_number() OVER (PARTITION BY device_id, shift_no, cluster_id) = 1,
+              impact_score, NULL) AS score
     FROM numbered n LEFT JOIN score_hotspots USING (cluster_id)
 )
 SELECT device_id, shift_no,

@@ -7,7 +7,8 @@ WITH RECURSIVE plans AS (
            start_lat BETWEEN 12.7e0 AND 13.2e0 AND start_lon BETWEEN 77.3e0 AND 77.8e0 AS has_start
     FROM (FROM patrol_requests UNION ALL BY NAME SELECT NULL::BIGINT AS request_id)
 ), centres AS (
-    SELECT scope, favg(centroid_lat) AS lat, favg(centroid_lon) AS lon FROM scoped_ranking GROUP BY ALL
+    SELECT scope, favg(centroid_lat) AS lat, favg(centroid_lon) AS lon
+    FROM scoped_ranking GROUP BY ALL
 ), dealt AS (
     SELECT plan, ((rank - 1) % units + 1)::INTEGER AS route_id, r.*
     FROM plans JOIN scoped_ranking r USING (scope)
@@ -17,7 +18,8 @@ WITH RECURSIVE plans AS (
            if(has_start, start_lat, lat), if(has_start, start_lon, lon), 0e0, 0e0
     FROM dealt JOIN plans USING (plan, scope) JOIN centres USING (scope)
     UNION ALL
-    SELECT plan, route_id, list_append(visited, cluster_id), centroid_lat, centroid_lon, impact_score,
+    SELECT plan, route_id, list_append(visited, cluster_id),
+           centroid_lat, centroid_lon, impact_score,
            2 * 6371e0 * asin(sqrt(
                pow(sin(radians(centroid_lat - lat) / 2), 2)
                + cos(radians(lat)) * cos(radians(centroid_lat))

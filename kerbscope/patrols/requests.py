@@ -31,7 +31,9 @@ def with_areas(events: DataFrame) -> DataFrame:
     return events.selectExpr("*", areas).where("station IS NOT NULL")
 
 
-def plan_requests(requests: DataFrame, ranked: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def plan_requests(
+    requests: DataFrame, ranked: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The routes of every request, from hotspots that were ranked by ``AREA_KEY``.
 
     Missing sizes take the defaults, and a start outside the box becomes the mean centroid of the
@@ -40,7 +42,9 @@ def plan_requests(requests: DataFrame, ranked: DataFrame, settings: Settings = D
     spark, ranked = requests.sparkSession, materialise(ranked)
     resolved = materialise(_resolve(requests, ranked, settings))
 
-    ranks = resolved.select(*_DEAL_KEY).distinct().selectExpr("*", "explode(sequence(1L, top_k)) AS rank")
+    ranks = resolved.select(*_DEAL_KEY).distinct().selectExpr(
+        "*", "explode(sequence(1L, top_k)) AS rank"
+    )
     dealt = lookup_join(ranks, ranked, [*AREA_KEY, "rank"], rows=row_count(ranked))
     dealt = materialise(
         dealt.selectExpr(
@@ -82,7 +86,11 @@ def _resolve(requests: DataFrame, ranked: DataFrame, settings: Settings) -> Data
         has_start=in_box(settings.box, "start_lat", "start_lon"),
     ).where("top_k >= 1 AND units >= 1")
     areas = aggregate(
-        ranked, AREA_KEY, hotspots="count(*)", mean_lat="avg(centroid_lat)", mean_lon="avg(centroid_lon)"
+        ranked,
+        AREA_KEY,
+        hotspots="count(*)",
+        mean_lat="avg(centroid_lat)",
+        mean_lon="avg(centroid_lon)",
     )
     return lookup_join(asked, areas, AREA_KEY, rows=row_count(ranked)).selectExpr(
         "request_id",

@@ -28,13 +28,15 @@ def plan_routes(ranked: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
     All start from the mean centroid of all hotspots. A unit that gets no hotspot has no row.
     """
-    dealt = assign(ranked.where(f"rank <= {settings.top_k}"), route_id=unit_of("rank", settings.units))
+    dealt = assign(
+        ranked.where(f"rank <= {settings.top_k}"), route_id=unit_of("rank", settings.units)
+    )
     routes = aggregate(dealt, ["route_id"], stops=COLLECT_STOPS)
     return with_legs(order_greedily(with_scalars(routes, mean_centre(ranked, "depot"))))
 
 
 def route_summaries(routes: DataFrame, keys: Sequence[str] = ("route_id",)) -> DataFrame:
-    """Per route: stops, impact covered, length without a way back, and the ids in visiting order."""
+    """Per route: stops, impact covered, length without a way back, and the ids in order."""
     return routes.selectExpr(
         *keys,
         "bigint(size(stops)) AS hotspot_count",

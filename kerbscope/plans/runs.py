@@ -29,7 +29,7 @@ Step = Callable[[RunFolder, Settings], None]
 
 @dataclass(frozen=True)
 class Stage:
-    """A stage and what it saves. Cleaning has no ``step`` of its own: that depends on the source."""
+    """A stage and what it saves. Cleaning has no fixed ``step``: that depends on the source."""
 
     name: str
     tables: tuple[str, ...]
@@ -45,7 +45,9 @@ STAGES = (
         "feature_stats",
         stages.build_features,
     ),
-    Stage("clustering", ("clustered_cells", "hotspots"), "clustering_stats", stages.detect_hotspots),
+    Stage(
+        "clustering", ("clustered_cells", "hotspots"), "clustering_stats", stages.detect_hotspots
+    ),
     Stage("scoring", ("ranked_hotspots",), "scoring_stats", stages.rank_hotspots),
     Stage("patrols", ("routes", "stops"), "patrol_stats", stages.plan_patrols),
 )
@@ -75,7 +77,7 @@ def run_stages(
     source: Step | None = None,
     names: Sequence[str] = STAGE_NAMES,
 ) -> None:
-    """Run the named stages in order. A failure ends the run and leaves earlier outputs as they are."""
+    """Run the named stages in order. A failure ends the run and leaves earlier outputs intact."""
     if unknown := set(names) - set(STAGE_NAMES):
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGE_NAMES}.")
     if STAGE_NAMES[0] in names and source is None:

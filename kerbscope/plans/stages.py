@@ -12,7 +12,12 @@ from kerbscope.dashboard.map_layers import density_layer
 from kerbscope.features.cells import cell_features
 from kerbscope.features.time_counts import feature_summary, hour_histogram, weekday_histogram
 from kerbscope.functions.literals import text, texts
-from kerbscope.hotspots.clustering import NoHotspotsError, cluster_cells, clustering_summary, roll_up
+from kerbscope.hotspots.clustering import (
+    NoHotspotsError,
+    cluster_cells,
+    clustering_summary,
+    roll_up,
+)
 from kerbscope.hotspots.quality import sampled_silhouette
 from kerbscope.network.graph import hotspot_graph
 from kerbscope.offenders.vehicles import repeat_offenders
@@ -20,6 +25,7 @@ from kerbscope.operators.frames import assign, materialise, row_count, with_scal
 from kerbscope.patrols.coverage import coverage_gain
 from kerbscope.patrols.routes import plan_routes, route_stops, unit_summaries
 from kerbscope.scoring.impact import score_hotspots, scoring_summary
+from kerbscope.session import side_by_side
 from kerbscope.settings import DEFAULTS, Settings
 from kerbscope.sources.csv_exports import EXPORT_PATTERN, read_exports
 from kerbscope.sources.run_folder import RunFolder
@@ -43,9 +49,11 @@ FEATURE_INPUTS = (
 
 
 def load_exports(run: RunFolder, path: str, pattern: str = EXPORT_PATTERN) -> None:
-    """Turn a CSV file, or a folder of them, into ``records``, ``overlong_records`` and ``file_report``."""
+    """Save a CSV file or folder as ``records``, ``overlong_records`` and a ``file_report``."""
     exports = read_exports(run.spark, path, pattern)
-    run.save(records=exports.records(), overlong_records=exports.overlong(), file_report=exports.report())
+    run.save(
+        records=exports.records(), overlong_records=exports.overlong(), file_report=exports.report()
+    )
 
 
 def clean_exports(
@@ -58,17 +66,22 @@ def clean_exports(
 
 
 def clean_table(run: RunFolder, settings: Settings, path: str) -> None:
-    """Stage 1 from a Parquet table of loaded records. Unexpected columns are reported, not refused."""
+    """Stage 1 from a Parquet table of records. Unexpected columns are reported, not refused."""
     records = run.spark.read.parquet(path)
     columns = column_report(records.drop(*_arrival_order(records)))
     _clean(run, settings, with_source_columns(records), columns, path)
 
 
-def _clean(run: RunFolder, settings: Settings, records: DataFrame, columns: DataFrame, source: str) -> None:
-    run.save(events=clean_events(records, settings, _arrival_order(records)))
+def _clean(
+    run: RunFolder, settings: Settings, records: DataFrame, columns: DataFrame, source: str
+) -> None:
+    events = clean_events(records, settings, _arrival_order(records))
+    _, response = side_by_side(
+        run.spark, lambda: run.save(events=events), lambda: materialise(response_profile(records))
+    )
     profile = dataset_profile(records, run.load("events"), settings)
     origin = assign(columns, parking_labels=texts(sorted(settings.labels)), source=text(source))
-    run.save(cleaning_stats=with_scalars(profile, response_profile(records), origin))
+    run.save(cleaning_stats=with_scalars(profile, response, origin))
 
 
 def build_features(run: RunFolder, settings: Settings = DEFAULTS) -> None:
@@ -129,4 +142,6 @@ def _arrival_order(rows: DataFrame) -> Sequence[str]:
     for order in (SOURCE_ORDER, EXPORT_ORDER):
         if set(order) <= set(rows.columns):
             return order
-    raise ValueError(f"Records need the columns {SOURCE_ORDER} or {EXPORT_ORDER} to give their order.")
+    raise ValueError(
+        f"Records need the columns {SOURCE_ORDER} or {EXPORT_ORDER} to give their order."
+    )

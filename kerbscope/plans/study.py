@@ -45,7 +45,9 @@ class Study:
     measures: Sequence[str] = SCORING_MEASURES
 
     @classmethod
-    def of(cls, spark: SparkSession, folder: str, measures: Sequence[str] = SCORING_MEASURES) -> Study:
+    def of(
+        cls, spark: SparkSession, folder: str, measures: Sequence[str] = SCORING_MEASURES
+    ) -> Study:
         """A study of all records in a ``Dataset`` folder."""
         data = Dataset(spark, folder)
         return cls(clean_events(data.records, data.settings), data.settings, measures=measures)
@@ -69,7 +71,9 @@ class Study:
 
         Only what scoring needs and the given ``columns`` are kept.
         """
-        return replace(self, events=materialise(self.events.select(*self.by, *_SCORING_INPUTS, *columns)))
+        return replace(
+            self, events=materialise(self.events.select(*self.by, *_SCORING_INPUTS, *columns))
+        )
 
     @cached_property
     def cells(self) -> DataFrame:

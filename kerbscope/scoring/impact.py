@@ -68,7 +68,9 @@ def with_rank(hotspots: DataFrame, score: str, by: Sequence[str], rows: int) ->
     return in_order(hotspots, by, order, rows).numbered("rank").result()
 
 
-def scoring_summary(ranked: DataFrame, edges: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def scoring_summary(
+    ranked: DataFrame, edges: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """One row with the size of the network, and the ``weights`` and ``top_hotspot`` as structs."""
     weights = (f"{double(weight)} AS {name}" for name, weight in asdict(settings.weights).items())
     return aggregate(
@@ -100,7 +102,12 @@ def weight_sensitivity(ranked: DataFrame, weightings: Mapping[str, Weights]) ->
     )
     reranked = with_rank(rescored, "score", ["weighting"], row_count(ranked) * len(weightings))
     return reranked.selectExpr(
-        "weighting", "cluster_id", "score", "rank", "default_rank", "rank - default_rank AS places_lost"
+        "weighting",
+        "cluster_id",
+        "score",
+        "rank",
+        "default_rank",
+        "rank - default_rank AS places_lost",
     )
 
 

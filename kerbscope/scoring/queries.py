@@ -69,7 +69,9 @@ def station_hotspot_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def weight_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the ranking moves when one factor is dropped or only density counts."""
     study = Study.of(spark, data_dir)
-    return impact.weight_sensitivity(study.ranked, impact.alternative_weightings(study.settings.weights))
+    return impact.weight_sensitivity(
+        study.ranked, impact.alternative_weightings(study.settings.weights)
+    )
 
 
 def daytime_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,8 @@ MISSING_VALUES = (
 WHOLE_FILE_BYTES = 16 * 2**20
 
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
-_UNQUOTED = """IF(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+_UNQUOTED = """
+    IF(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
 _PLAIN_FILE_NAME = re.compile(r"[^._/\\:][^/\\:]*")
 
 
@@ -93,10 +94,15 @@ class Exports:
             ["file_name", "header"],
             row_count=f"count_if({usable})",
             overlong_records="count_if(is_overlong)",
-            **{name: f"count_if({usable} AND {_source_value(name)} IS NULL)" for name in COORDINATES},
+            **{
+                name: f"count_if({usable} AND {_source_value(name)} IS NULL)"
+                for name in COORDINATES
+            },
         )
         if names is not None:
-            counts = lookup_join(names.select("file_name"), counts, ["file_name"], "left", self.files)
+            counts = lookup_join(
+                names.select("file_name"), counts, ["file_name"], "left", self.files
+            )
         comparison = column_comparison(f"coalesce(header, {texts([])})")
         return counts.selectExpr(
             "file_name",
@@ -107,11 +113,14 @@ class Exports:
         )
 
     def _with_header(self) -> DataFrame:
-        places = f"transform({texts(SOURCE_COLUMNS)}, name -> int(array_position(fields, name)) - 1)"
+        expected = texts(SOURCE_COLUMNS)
+        places = f"transform({expected}, name -> int(array_position(fields, name)) - 1)"
         headers = self.rows.where("record_no = 0").selectExpr(
             "file_name", "fields AS header", f"{places} AS places"
         )
-        joined = lookup_join(self.rows, headers, ["file_name"], rows=self.files * len(SOURCE_COLUMNS))
+        joined = lookup_join(
+            self.rows, headers, ["file_name"], rows=self.files * len(SOURCE_COLUMNS)
+        )
         return assign(joined, is_overlong="size(fields) > size(header)")
 
 
@@ -144,7 +153,9 @@ def read_exports(
         "value AS line",
     )
     listing = spark.read.format("binaryFile").options(**options).load(storage.escape_glob(path))
-    large = aggregate(listing.where(f"length > {whole_file_bytes}"), size="sum(length)").first().size
+    large = aggregate(
+        listing.where(f"length > {whole_file_bytes}"), size="sum(length)"
+    ).first().size
 
     order = ["block_start", "line_no"]
     if large is None:
@@ -157,7 +168,7 @@ def read_archive(archive: DataFrame) -> Exports:
     """Read exports held in a table of ``file_name`` and ``content``, one file per row."""
     lines = archive.selectExpr(
         "file_name",
-        r"posexplode(split(regexp_replace(content, '^﻿', ''), '\n')) AS (line_no, line)",
+        r"posexplode(split(regexp_replace(content, r'^\x{FEFF}', ''), '\n')) AS (line_no, line)",
     )
     rows = _split_records(OrderedGroups(lines, ["file_name"], ["line_no"]))
     return Exports(rows, row_count(rows.where("record_no = 0")))
@@ -205,7 +216,9 @@ def _split_records(lines: OrderedGroups) -> DataFrame:
 
     record = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"
     fields = f"regexp_extract_all(concat({record}, ','), {text(_FIELD_AND_COMMA)}, 1)"
-    return materialise(records.selectExpr(*keys, f"transform({fields}, field -> {_UNQUOTED}) AS fields"))
+    return materialise(
+        records.selectExpr(*keys, f"transform({fields}, field -> {_UNQUOTED}) AS fields")
+    )
 
 
 def _source_value(name: str) -> str:

@@ -11,10 +11,10 @@ WITH usable AS (
 SELECT file_name,
        record_no,
        known[list_position(header, 'id')] AS id,
-       try_cast(regexp_extract(known[list_position(header, 'latitude')], '^[-+.\deE\s]+$') AS DOUBLE)
-           AS latitude,
-       try_cast(regexp_extract(known[list_position(header, 'longitude')], '^[-+.\deE\s]+$') AS DOUBLE)
-           AS longitude,
+       try_cast(regexp_extract(known[list_position(header, 'latitude')], '^[-+.\deE\s]+$')
+                AS DOUBLE) AS latitude,
+       try_cast(regexp_extract(known[list_position(header, 'longitude')], '^[-+.\deE\s]+$')
+                AS DOUBLE) AS longitude,
        known[list_position(header, 'location')] AS location,
        known[list_position(header, 'vehicle_number')] AS vehicle_number,
        known[list_position(header, 'vehicle_type')] AS vehicle_type,

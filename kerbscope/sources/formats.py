@@ -62,6 +62,8 @@ def read_json_document(spark: SparkSession, path: str, schema: str | StructType)
 
 def _saved_schema(spark: SparkSession, path: str) -> StructType | None:
     try:
-        return StructType.fromJson(json.loads(storage.read_text(spark, f"{path}/{_SCHEMA_FILE}") or ""))
+        return StructType.fromJson(
+            json.loads(storage.read_text(spark, f"{path}/{_SCHEMA_FILE}") or "")
+        )
     except json.JSONDecodeError:
         return None

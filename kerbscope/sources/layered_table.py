@@ -97,7 +97,9 @@ class LayeredTable:
             raise formats.MissingOutputError(f"The table at {self.path} has no complete layer.")
         start, folder = (snapshots[-1], self._snapshots) if snapshots else (layers[0], self.path)
         later = [layer for layer in layers if layer > start]
-        return formats.load(self.spark, f"{folder}/layer={start}"), self._load(later) if later else None
+        return formats.load(
+            self.spark, f"{folder}/layer={start}"
+        ), self._load(later) if later else None
 
     def _load(self, layers: Sequence[int]) -> DataFrame:
         schema = formats.load(self.spark, self._folder(layers[-1])).schema.add("layer", "long")

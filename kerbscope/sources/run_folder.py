@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbscope.session import new_work_folder
+from kerbscope.session import new_work_folder, side_by_side
 from kerbscope.sources import formats
 
 _KIND_BY_ENDING = {"_stats": "json", "_counts": "csv"}
 
 
 class RunFolder:
-    """Named outputs: ``*_stats`` are JSON documents, ``*_counts`` headed CSV, all others Parquet."""
+    """Named outputs: ``*_stats`` are JSON documents, ``*_counts`` headed CSV, others Parquet."""
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         """Without a ``path``, a new folder under ``spark.checkpoint.dir`` is used."""
@@ -31,16 +30,12 @@ class RunFolder:
 
     def save(self, **outputs: DataFrame) -> None:
         """Replace the named outputs. They are written side by side, so none may read another."""
+        side_by_side(self.spark, *(partial(self._save_one, *output) for output in outputs.items()))
 
-        @inheritable_thread_target(self.spark)
-        def save_one(name: str) -> None:
-            kind = _kind(name)
-            # Documents and histograms have a few rows, and are easier to open as one file.
-            frame = outputs[name] if kind == "parquet" else outputs[name].coalesce(1)
-            formats.save(frame, f"{self.path}/{name}", kind)
-
-        with ThreadPoolExecutor(len(outputs)) as threads:
-            list(threads.map(save_one, outputs))
+    def _save_one(self, name: str, frame: DataFrame) -> None:
+        kind = _kind(name)
+        # Documents and histograms have a few rows, and are easier to open as one file.
+        formats.save(frame if kind == "parquet" else frame.coalesce(1), f"{self.path}/{name}", kind)
 
 
 def _kind(name: str) -> str:

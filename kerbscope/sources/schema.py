@@ -45,7 +45,7 @@ NO_JUNCTION = "No Junction"
 
 
 def with_source_columns(records: DataFrame) -> DataFrame:
-    """Give a loaded table all source columns in their types: absent or unreadable values are null."""
+    """Give a loaded table all source columns in their types, null where absent or unreadable."""
     present = dict(records.dtypes)
     columns = {name: "`" + name.replace("`", "``") + "`" for name in present}
     for name, kind in SOURCE_TYPES.items():

@@ -1,6 +1,6 @@
 """Plain DuckDB statements of what the named queries return, for checking them on small data.
 
-Each ``<name>.sql`` lies beside the code that it restates. Its ``-- uses:`` line names the other
+Each ``<name>.sql`` lies beside the code that it restates. Its ``-- uses:`` lines name the other
 statements that it reads as tables.
 """
 
@@ -30,8 +30,8 @@ def statement(name: str) -> str:
 
 def in_build_order(name: str) -> list[str]:
     """A statement's name after those of all that it depends on."""
-    uses = _USES.search(statement(name))
-    needed = [step for used in (uses[1].split(", ") if uses else ()) for step in in_build_order(used)]
+    uses = [used for line in _USES.findall(statement(name)) for used in line.split(", ")]
+    needed = [step for used in uses for step in in_build_order(used)]
     return list(dict.fromkeys([*needed, name]))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbscope.operators.frames import aggregate
-from kerbscope.session import session_conf
+from kerbscope.session import parallelism, session_conf
 
 Trigger = Mapping[str, Any]
 
@@ -48,9 +48,16 @@ class Inbox:
 def start(
     spark: SparkSession, writer: DataStreamWriter, folder: str, trigger: Trigger
 ) -> StreamingQuery:
-    """Start a stream with its checkpoint and RocksDB state in ``folder``."""
-    with session_conf(spark, _STATE_CONF):
-        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    """Start a stream with its checkpoint in ``folder``.
+
+    A new stream gets one RocksDB store per core of the cluster, and keeps that number for good.
+    """
+    with session_conf(
+        spark, {**_STATE_CONF, "spark.sql.shuffle.partitions": str(parallelism(spark))}
+    ):
+        return writer.option(
+            "checkpointLocation", f"{folder}/checkpoint"
+        ).trigger(**trigger).start()
 
 
 def in_batches(rows: DataFrame, order: str, batches: int) -> list[DataFrame]:
@@ -62,8 +69,10 @@ def in_batches(rows: DataFrame, order: str, batches: int) -> list[DataFrame]:
     return [rows.where(f"{start} AND NOT {end}") for start, end in pairwise(after)]
 
 
-def replay(feeds: Mapping[Inbox, Iterable[DataFrame]], start_job: Callable[[], StreamingQuery]) -> None:
-    """Backfill a job from stored rows: deliver one part to each inbox, let the job catch up, repeat.
+def replay(
+    feeds: Mapping[Inbox, Iterable[DataFrame]], start_job: Callable[[], StreamingQuery]
+) -> None:
+    """Backfill a job from stored rows: deliver a part to each inbox, let it catch up, repeat.
 
     The job is started anew from its checkpoint each time, as a scheduler would start it.
     """

@@ -20,14 +20,14 @@ from kerbscope.operators.summaries import Summary
 from kerbscope.settings import DEFAULTS, Settings
 from kerbscope.sources.layered_table import LayeredTable
 from kerbscope.sources.run_folder import RunFolder
-from kerbscope.sources.schema import SOURCE_COLUMNS
+from kerbscope.sources.schema import COORDINATES, SOURCE_COLUMNS
 from kerbscope.streaming.arrivals import CATCH_UP, Trigger, start
 
-_PLACE_AND_TIME = ("latitude", "longitude", "created_datetime")
+_PLACE_AND_TIME = (*COORDINATES, "created_datetime")
 
 
 class EventJob(ABC):
-    """Cleans arriving records and saves the new events of every micro-batch as a layer of ``events``.
+    """Cleans arriving records and saves each micro-batch's new events as a layer of ``events``.
 
     Attributes:
         columns: The source columns that the job keeps.
@@ -43,30 +43,35 @@ class EventJob(ABC):
         self.settings = settings
         self.events = LayeredTable(spark, f"{folder}/events")
 
+    @property
+    def inputs(self) -> list[str]:
+        """The columns that the job reads of the arriving records."""
+        return list(
+            dict.fromkeys([*self.order, "id", "violation_type", *COORDINATES, *self.columns])
+        )
+
     def start(self, records: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
-        """Start on a stream of raw records, or go on from the checkpoint."""
-        copies = candidate_events(records, self.settings)
-        kept = [*self.order, *(name for name in self.columns if name not in EVENT_KEY)]
-        # State holds only keys and tells which are new. Which copy is first is left to the batch,
-        # because dropDuplicates would keep whichever one it met first.
-        new_keys = copies.select(*EVENT_KEY).dropDuplicates()
-        packed = copies.selectExpr(*EVENT_KEY, f"struct({', '.join(kept)}) AS copy")
-        both = packed.unionByName(new_keys, allowMissingColumns=True)
-        return start(self.spark, both.writeStream.foreachBatch(self._take_batch), self.folder, trigger)
+        """Start on a stream of raw records, or go on from the checkpoint.
+
+        State only remembers in which batches a key was seen. A key from an earlier batch joins the
+        batch's copies as a row without an order, which sorts first and so displaces them all.
+        Unlike ``dropDuplicates``, this keeps the right copy and combines repeats before shuffling.
+        """
+        kept = dict.fromkeys([*self.order, *EVENT_KEY, *self.columns])
+        copies = candidate_events(records, self.settings).select(*kept)
+        stamped = assign(copies, batch_time="current_timestamp()")
+        keys = aggregate(stamped, EVENT_KEY, is_old="min(batch_time) != max(batch_time)")
+        both = copies.unionByName(keys.where("is_old").drop("is_old"), allowMissingColumns=True)
+        writer = both.writeStream.outputMode("update").foreachBatch(self._take_batch)
+        return start(self.spark, writer, self.folder, trigger)
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's table as saved so far."""
 
     def _take_batch(self, rows: DataFrame, batch: int) -> None:
-        order = ", ".join(f"copy.{name}" for name in self.order)
-        per_key = aggregate(
-            rows,
-            EVENT_KEY,
-            is_new="any(copy IS NULL)",
-            first=f"min_by(copy, IF(copy IS NULL, NULL, struct({order})))",
-        )
-        events = with_parsed_times(per_key.where("is_new").select(*EVENT_KEY, "first.*"))
+        firsts = first_per_key(rows, EVENT_KEY, self.order).dropna("all", subset=list(self.order))
+        events = with_parsed_times(firsts)
         if self.events.has(batch):
             # A repeated batch is already saved, but Spark must still see it to update the state.
             events.write.format("noop").mode("append").save()
@@ -83,14 +88,24 @@ class EventJob(ABC):
 
 
 class CleanEventsJob(EventJob):
-    """Keeps the events table itself, with all source columns."""
+    """Keeps the events table itself, with all source columns or the chosen ones."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        settings: Settings = DEFAULTS,
+        columns: Sequence[str] = SOURCE_COLUMNS,
+    ) -> None:
+        super().__init__(spark, folder, settings)
+        self.columns = columns
 
     def result(self) -> DataFrame:
         return self.events.read()
 
 
 class CellHoursJob(EventJob):
-    """Keeps events and distinct vehicles per cell and clock hour; late records correct past hours."""
+    """Keeps events and vehicles per cell and clock hour; late records correct past hours."""
 
     columns = (*_PLACE_AND_TIME, "vehicle_number")
     _summary = Summary(
@@ -142,14 +157,18 @@ class ChronicAlertsJob(EventJob):
             arrived = self.events.added(batch - 1, batch)
             records = assign(arrived, is_new="true")
             if early.last_layer() is not None:
-                held = matching_rows(early.read().select(*arrived.columns), arrived, ["vehicle_number"])
+                held = matching_rows(
+                    early.read().select(*arrived.columns), arrived, ["vehicle_number"]
+                )
                 records = records.unionByName(assign(held, is_new="false"))
             order = ["is_new", "source_order"]
             counted = first_per_key(
                 vehicle_records(records, order), ["vehicle_number"], order, threshold, "record_no"
             )
             first = f"first(source_order) {over(['vehicle_number'], order)}"
-            early.write(assign(counted, first_source_order=first).where("is_new").drop("is_new"), batch)
+            early.write(
+                assign(counted, first_source_order=first).where("is_new").drop("is_new"), batch
+            )
 
         raised = early.added(batch - 1, batch).where(f"record_no = {threshold}")
         alerts = raised.selectExpr(

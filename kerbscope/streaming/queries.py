@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbscope.cleaning.events import EVENT_KEY
@@ -15,20 +18,22 @@ from kerbscope.streaming.arrivals import Inbox, in_batches, replay
 from kerbscope.streaming.validation_job import ValidationMatchJob
 
 _BATCHES = 3
+_EVENT_COLUMNS = (
+    "id",
+    "latitude",
+    "longitude",
+    "vehicle_number",
+    "police_station",
+    "created_datetime",
+    "validation_timestamp",
+)
 
 
 def stream_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records cleaned as they arrive, each event written once however late its copies come."""
-    return _backfill(event_jobs.CleanEventsJob, Dataset(spark, data_dir)).select(
-        "source_order",
-        "violation",
-        "id",
-        "latitude",
-        "longitude",
-        "vehicle_number",
-        "police_station",
-        "created_datetime",
-        "validation_timestamp",
+    job = partial(event_jobs.CleanEventsJob, columns=_EVENT_COLUMNS)
+    return _backfill(job, Dataset(spark, data_dir)).select(
+        "source_order", "violation", *_EVENT_COLUMNS
     )
 
 
@@ -45,10 +50,14 @@ def stream_chronic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hotspot_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fresh events per day and hotspot of the last ranking, and those in places never seen."""
     study, run = Study.of(spark, data_dir).keeping_events(*EVENT_KEY), RunFolder(spark)
-    run.save(events=study.events, clustered_cells=study.clustered_cells, ranked_hotspots=study.ranked)
+    run.save(
+        events=study.events, clustered_cells=study.clustered_cells, ranked_hotspots=study.ranked
+    )
     job = event_jobs.HotspotActivityJob(run, new_work_folder(spark, "stream"), study.settings)
     inbox = Inbox(spark, f"{job.folder}/inbox", UPDATE_SCHEMA)
-    parts = in_batches(Dataset(spark, data_dir).updates, "delivery_no", _BATCHES)
+    parts = in_batches(
+        Dataset(spark, data_dir).updates.select(*job.inputs), "delivery_no", _BATCHES
+    )
     replay({inbox: parts}, lambda: job.start(inbox.stream()))
     return job.result()
 
@@ -60,15 +69,16 @@ def stream_validation_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     records = Inbox(spark, f"{job.folder}/records", RECORD_SCHEMA)
     updates = Inbox(spark, f"{job.folder}/updates", UPDATE_SCHEMA)
     feeds = {
-        records: in_batches(data.records, "source_order", _BATCHES),
-        updates: in_batches(data.updates, "delivery_no", _BATCHES),
+        records: in_batches(data.records.select(*job.record_inputs), "source_order", _BATCHES),
+        updates: in_batches(data.updates.select(*job.update_inputs), "delivery_no", _BATCHES),
     }
     replay(feeds, lambda: job.start(records.stream(), updates.stream()))
     return job.result()
 
 
-def _backfill(kind: type[event_jobs.EventJob], data: Dataset) -> DataFrame:
-    job = kind(data.spark, new_work_folder(data.spark, "stream"), data.settings)
+def _backfill(make_job: Callable[..., event_jobs.EventJob], data: Dataset) -> DataFrame:
+    job = make_job(data.spark, new_work_folder(data.spark, "stream"), data.settings)
     inbox = Inbox(data.spark, f"{job.folder}/inbox", RECORD_SCHEMA)
-    replay({inbox: in_batches(data.records, "source_order", _BATCHES)}, lambda: job.start(inbox.stream()))
+    parts = in_batches(data.records.select(*job.inputs), "source_order", _BATCHES)
+    replay({inbox: parts}, lambda: job.start(inbox.stream()))
     return job.result()

@@ -9,7 +9,8 @@ from kerbscope.functions.times import hours_between, parse_timestamp
 from kerbscope.operators.frames import assign
 from kerbscope.streaming.arrivals import CATCH_UP, Trigger, start
 
-_SCHEMA = "source_order long, update_order long, id string, validation_status string, lag_hours double"
+_SCHEMA = """
+    source_order long, update_order long, id string, validation_status string, lag_hours double"""
 
 
 class ValidationMatchJob:
@@ -20,6 +21,15 @@ class ValidationMatchJob:
     number is part of the saved state and must stay the same for a folder.
     """
 
+    record_inputs = ("source_order", "id", "created_datetime", "validation_timestamp")
+    update_inputs = (
+        "update_order",
+        "delivery_no",
+        "id",
+        "validation_status",
+        "validation_timestamp",
+    )
+
     def __init__(
         self, spark: SparkSession, folder: str, deadline_hours: int = 14 * 24, salts: int = 4
     ) -> None:
@@ -28,7 +38,9 @@ class ValidationMatchJob:
         self.deadline_hours = deadline_hours
         self.salts = salts
 
-    def start(self, records: DataFrame, updates: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+    def start(
+        self, records: DataFrame, updates: DataFrame, trigger: Trigger = CATCH_UP
+    ) -> StreamingQuery:
         """Append every waiting ticket, and every match as soon as both sides are there."""
         waiting = records.where("id IS NOT NULL AND validation_timestamp IS NULL").selectExpr(
             "source_order",
@@ -48,7 +60,9 @@ class ValidationMatchJob:
         pairs = waiting.join(validations, ["id", "salt"])
         matches = assign(pairs, lag_hours=hours_between("created", "validated"))
         matches = matches.where(f"lag_hours >= 0 AND lag_hours <= {self.deadline_hours}")
-        rows = matches.unionByName(waiting, allowMissingColumns=True).drop("salt", "created", "validated")
+        rows = matches.unionByName(waiting, allowMissingColumns=True).drop(
+            "salt", "created", "validated"
+        )
         writer = rows.writeStream.format("parquet").option("path", f"{self.folder}/matches")
         return start(self.spark, writer, self.folder, trigger)
 
@@ -57,4 +71,6 @@ class ValidationMatchJob:
         rows = self.spark.read.schema(_SCHEMA).parquet(f"{self.folder}/matches")
         matches = rows.where("update_order IS NOT NULL")
         matched = matches.select("source_order").distinct()
-        return matches.unionByName(rows.where("update_order IS NULL").join(matched, "source_order", "anti"))
+        return matches.unionByName(
+            rows.where("update_order IS NULL").join(matched, "source_order", "anti")
+        )

@@ -11,7 +11,7 @@ from kerbscope.settings import DEFAULTS, Settings
 
 
 def dated_tickets(records: DataFrame) -> DataFrame:
-    """The first version of each ticket id, whatever its offence, if its creation time is readable."""
+    """The first version of each ticket id, of any offence, if its creation time is readable."""
     first = first_per_key(records.where("id IS NOT NULL"), ["id"], SOURCE_ORDER)
     return with_parsed_times(first).where("created_datetime IS NOT NULL")
 
@@ -28,7 +28,8 @@ def validation_backlog(records: DataFrame, settings: Settings = DEFAULTS) -> Dat
     )
     changes = days.selectExpr(
         "police_station",
-        "stack(2, opens, true, IF(closes < opens, opens, closes), false) AS (backlog_date, is_opening)",
+        """stack(2, opens, true, IF(closes < opens, opens, closes), false)
+           AS (backlog_date, is_opening)""",
     )
     daily = aggregate(
         changes.where("backlog_date IS NOT NULL"),

@@ -12,6 +12,7 @@ WITH tickets AS (
 SELECT police_station, backlog_date,
        count(*) FILTER (change > 0) AS opened,
        count(*) FILTER (change < 0) AS validated,
-       (sum(sum(change)) OVER (PARTITION BY police_station ORDER BY backlog_date))::BIGINT AS waiting
+       (sum(sum(change)) OVER (PARTITION BY police_station ORDER BY backlog_date))::BIGINT
+           AS waiting
 FROM changes
 GROUP BY police_station, backlog_date

@@ -39,8 +39,14 @@ def shortest_paths(edges: Iterable[tuple[int, int, float]]) -> dict[tuple[int, i
         path, km = walks.pop()
         if len(path) > 1:
             found.setdefault((path[0], path[-1]), []).append((km, path))
-        walks += [((*path, b), km + step) for (a, b), step in lengths.items() if a == path[-1] and b not in path]
-    return {ends: [path for km, path in paths if km == min(paths)[0]] for ends, paths in found.items()}
+        walks += [
+            ((*path, b), km + step)
+            for (a, b), step in lengths.items()
+            if a == path[-1] and b not in path
+        ]
+    return {
+        ends: [path for km, path in paths if km == min(paths)[0]] for ends, paths in found.items()
+    }
 
 
 def path_shares(edges: Iterable[tuple[int, int, float]]) -> tuple[Counter, Counter]:

@@ -34,7 +34,7 @@ _PLAIN_TICKET = {
 
 
 def records(spark: SparkSession, *changes: dict[str, Any], start: int = 1) -> DataFrame:
-    """Raw records in the given order, each a plain ticket with its own id and some fields changed."""
+    """Raw records in order, each a plain ticket with its own id and some fields changed."""
     rows = [
         {**_PLAIN_TICKET, "source_order": order, "id": f"T{order}", **change}
         for order, change in enumerate(changes, start)
@@ -118,5 +118,7 @@ def _is_close(got: Any, wanted: Any) -> bool:
     if isinstance(got, (tuple, list)) and isinstance(wanted, (tuple, list)):
         return len(got) == len(wanted) and all(map(_is_close, got, wanted))
     if isinstance(got, float) and wanted is not None:
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9) or got != got and wanted != wanted
+        return math.isclose(
+            got, wanted, rel_tol=1e-9, abs_tol=1e-9
+        ) or got != got and wanted != wanted
     return got == wanted

@@ -39,7 +39,10 @@ def test_every_record_supplies_an_event_or_has_a_reason(spark):
         {"latitude": 0.0, "violation_type": '["NO PARKING","NO PARKING","NO HELMET"]'},
     )
     events = clean_events(raw)
-    assert rows_of(events, "source_order", "violation") == [(1, "NO PARKING"), (3, "DOUBLE PARKING")]
+    assert rows_of(events, "source_order", "violation") == [
+        (1, "NO PARKING"),
+        (3, "DOUBLE PARKING"),
+    ]
     assert rows_of(rejected_records(raw), "source_order", "reason") == [
         (2, "repeat"),
         (4, "no_label"),
@@ -48,19 +51,28 @@ def test_every_record_supplies_an_event_or_has_a_reason(spark):
         (7, "outside_box"),
     ]
     time = datetime(2025, 3, 3, 10)
-    assert_rows(rows_of(profiles.dataset_profile(raw, events)), [(7, 100 / 7, 100 / 7, 2, 0, 1, time, time, 3)])
-    assert rows_of(profiles.label_inventory(raw))[:2] == [(None, 1, 1, False), ("DOUBLE PARKING", 2, 1, True)]
+    assert_rows(
+        rows_of(profiles.dataset_profile(raw, events)),
+        [(7, 100 / 7, 100 / 7, 2, 0, 1, time, time, 3)],
+    )
+    assert rows_of(profiles.label_inventory(raw))[:2] == [
+        (None, 1, 1, False),
+        ("DOUBLE PARKING", 2, 1, True),
+    ]
 
 
 def test_a_table_with_other_columns_and_types_is_reported_and_still_cleaned(spark):
-    schema = "source_order long, id int, latitude string, longitude float, violation_type array<string>"
+    schema = """source_order long, id int, latitude string, longitude float,
+                violation_type array<string>"""
     row = (1, 7, "13.0", 77.5, [" NO PARKING"], datetime(2025, 3, 3, 10, tzinfo=timezone.utc), "x")
     raw = table(spark, f"{schema}, created_datetime timestamp, `odd name` string", [row])
     check = profiles.schema_check(raw.drop("source_order")).first()
     assert (check.columns_match_expected, check.extra_columns) == (False, ["odd name"])
     assert check.missing_columns[:2] == ["location", "vehicle_number"]
     events = clean_events(with_source_columns(raw))
-    assert rows_of(events, "id", "violation", "created_datetime") == [("7", "NO PARKING", datetime(2025, 3, 3, 10))]
+    assert rows_of(events, "id", "violation", "created_datetime") == [
+        ("7", "NO PARKING", datetime(2025, 3, 3, 10))
+    ]
 
 
 def test_lags_keep_their_sign_and_unreadable_times_count_as_present(spark):
@@ -82,7 +94,10 @@ def test_the_backlog_never_goes_negative(spark):
         {"id": "open"},
         {"id": "open", "validation_timestamp": at(0, day=4)},
     )
-    assert rows_of(validation_backlog(raw)) == [(None, date(2025, 3, 3), 3, 1, 2), (None, date(2025, 3, 5), 0, 1, 1)]
+    assert rows_of(validation_backlog(raw)) == [
+        (None, date(2025, 3, 3), 3, 1, 2),
+        (None, date(2025, 3, 5), 0, 1, 1),
+    ]
 
 
 def test_cell_figures_skip_missing_values_and_settle_ties(spark):
@@ -90,7 +105,9 @@ def test_cell_figures_skip_missing_values_and_settle_ties(spark):
         spark,
         *({"created_datetime": at(hour), "junction_name": "No Junction"} for hour in (5, 5)),
         *({"created_datetime": at(2, day), "vehicle_number": "v1"} for day in (3, 4)),
-        *[{"created_datetime": None, "vehicle_number": None, "violation_type": "DOUBLE PARKING"}] * 4,
+        *[
+            {"created_datetime": None, "vehicle_number": None, "violation_type": "DOUBLE PARKING"}
+        ] * 4,
         {"latitude": 13.1, "created_datetime": None},
     )
     busy, untimed = cell_features(clean_events(raw)).orderBy("grid_row").collect()
@@ -109,14 +126,19 @@ def test_histograms_leave_out_untimed_events_and_follow_the_zone(spark):
 
 
 def test_a_lone_position_has_no_spacing(spark):
-    assert rows_of(positions.point_spacing(clean_events(records(spark, {}, {})))) == [(1, 13.0, 77.5, 2, None, None)]
+    assert rows_of(positions.point_spacing(clean_events(records(spark, {}, {})))) == [
+        (1, 13.0, 77.5, 2, None, None)
+    ]
 
 
 def test_offenders_count_tickets_and_list_three_types(spark):
     both = '["NO PARKING", "DOUBLE PARKING"]'
     raw = records(
         spark,
-        *({"vehicle_type": kind, "violation_type": both} for kind in ("VAN", "CAR", "BUS", "AUTO", None)),
+        *(
+            {"vehicle_type": kind, "violation_type": both}
+            for kind in ("VAN", "CAR", "BUS", "AUTO", None)
+        ),
         {"vehicle_number": "V2", "id": None},
         {"vehicle_number": None},
     )
@@ -138,4 +160,6 @@ def test_corrections_move_single_tickets_but_link_whole_chains(spark):
         ("V3", 1, 1, False, 0),
         ("V4", 1, 0, False, 1),
     ]
-    assert rows_of(plates.linked_plates(raw)) == [(plate, "V1", 3, 3, False) for plate in ("V1", "V2", "V3")]
+    assert rows_of(plates.linked_plates(raw)) == [
+        (plate, "V1", 3, 3, False) for plate in ("V1", "V2", "V3")
+    ]

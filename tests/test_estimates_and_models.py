@@ -1,4 +1,4 @@
-"""Queries without a fixed result, against exact answers, their own laws, or data they have not seen."""
+"""Queries without a fixed result, against exact answers, their own laws, or unseen data."""
 
 from __future__ import annotations
 
@@ -43,8 +43,9 @@ def area_under_curve(outcomes, scores):
 
 def test_distinct_estimates_are_within_five_percent(ask, answers):
     exact = answers.rows(
-        """SELECT ['station_month', 'station', NULL, 'city'][grouping(police_station, month) + 1] AS level,
-                  police_station, month, count(*), count(DISTINCT vehicle_number), count(DISTINCT id)
+        """SELECT ['station_month', 'station', NULL, 'city'][grouping(police_station, month) + 1],
+                  police_station, month, count(*),
+                  count(DISTINCT vehicle_number), count(DISTINCT id)
            FROM (SELECT *, date_trunc('month', created_datetime)::DATE AS month FROM clean_events)
            GROUP BY ROLLUP (police_station, month)""",
         ["clean_events"],
@@ -61,7 +62,8 @@ def test_sketches_count_the_empty_plate_but_not_a_missing_id(spark):
 
 
 def test_lag_quantiles_are_within_half_a_percent_of_their_rank(ask, answers):
-    lags = "SELECT police_station, list_sort(list(lag_hours)) FROM record_lags WHERE lag_hours IS NOT NULL GROUP BY 1"
+    lags = """SELECT police_station, list_sort(list(lag_hours))
+              FROM record_lags WHERE lag_hours IS NOT NULL GROUP BY 1"""
     exact = answers.rows(lags, ["record_lags"])
     for found, (station, hours) in zip(rows_of(ask("approx_lag_quantiles")), exact, strict=True):
         assert found[:2] == (station, len(hours))
@@ -72,16 +74,28 @@ def test_lag_quantiles_are_within_half_a_percent_of_their_rank(ask, answers):
 
 
 def test_frequent_plates_are_found_among_more_plates_than_the_sketch_holds(spark):
-    plate = "CASE WHEN id % 3 = 0 THEN 'third' WHEN id % 900 = 1 THEN 'just over' WHEN id % 2100 = 2 THEN 'rare' ELSE string(id) END"
-    found = rows_of(plates.frequent_plates(spark.range(300_000).selectExpr(f"{plate} AS vehicle_number")))
-    assert found == [("just over", pytest.approx(334, abs=150), 300_000), ("third", pytest.approx(100_000, abs=150), 300_000)]
+    plate = """CASE WHEN id % 3 = 0 THEN 'third' WHEN id % 900 = 1 THEN 'just over'
+                    WHEN id % 2100 = 2 THEN 'rare' ELSE string(id) END"""
+    found = rows_of(
+        plates.frequent_plates(spark.range(300_000).selectExpr(f"{plate} AS vehicle_number"))
+    )
+    assert found == [
+        ("just over", pytest.approx(334, abs=150), 300_000),
+        ("third", pytest.approx(100_000, abs=150), 300_000),
+    ]
     assert rows_of(plates.frequent_plates(records(spark, {"vehicle_number": None}))) == []
 
 
 def test_frequent_plates_of_the_data_set(ask, answers):
-    counts = dict(answers.rows("SELECT vehicle_number, count(vehicle_number) FROM violation_records GROUP BY 1"))
+    counts = dict(
+        answers.rows(
+            "SELECT vehicle_number, count(vehicle_number) FROM violation_records GROUP BY 1"
+        )
+    )
     total, found = sum(counts.values()), rows_of(ask("approx_frequent_vehicles"))
-    assert {plate for plate, rows in counts.items() if rows > total / 1000} <= {row[0] for row in found}
+    assert {plate for plate, rows in counts.items() if rows > total / 1000} <= {
+        row[0] for row in found
+    }
     for plate, estimate, reported_total in found:
         assert reported_total == total and counts[plate] >= total / 2000
         assert abs(estimate - counts[plate]) <= max(total / 2000, 1)
@@ -104,9 +118,13 @@ def test_the_sampled_silhouette_is_that_of_the_sample(ask):
 def test_centrality_from_a_third_of_the_sources_is_close(spark):
     draw = random.Random(0)
     rows = [(n, draw.gauss(13, 0.1), draw.gauss(77.5, 0.1)) for n in range(1500)]
-    hotspots = materialise(table(spark, "cluster_id long, centroid_lat double, centroid_lon double", rows))
+    hotspots = materialise(
+        table(spark, "cluster_id long, centroid_lat double, centroid_lon double", rows)
+    )
     edges = materialise(hotspot_graph(hotspots))
-    both = centrality.with_estimated_centrality(centrality.with_centrality(hotspots, edges), edges, 500).toPandas()
+    both = centrality.with_estimated_centrality(
+        centrality.with_centrality(hotspots, edges), edges, 500
+    ).toPandas()
     exact, estimate = both.betweenness_centrality, both.betweenness_estimate
     assert 0 < (exact - estimate).abs().max() < 0.02
     assert estimate.sum() == pytest.approx(exact.sum(), rel=0.1)
@@ -114,7 +132,8 @@ def test_centrality_from_a_third_of_the_sources_is_close(spark):
 
 
 def test_kerb_level_centrality_is_close_to_the_exact_one(ask, answers):
-    query = "SELECT cluster_id, point_count, betweenness_centrality FROM scoped_centrality WHERE scope = 'kerb'"
+    query = """SELECT cluster_id, point_count, betweenness_centrality
+               FROM scoped_centrality WHERE scope = 'kerb'"""
     exact = np.array(answers.rows(query, ["scoped_centrality"]))
     assert np.array(rows_of(ask("approx_betweenness"))) == pytest.approx(exact, abs=0.02)
 
@@ -122,19 +141,25 @@ def test_kerb_level_centrality_is_close_to_the_exact_one(ask, answers):
 def test_shortened_routes_visit_the_same_hotspots_in_less_distance(ask, answers):
     planned = answers.rows("FROM requested_patrol_plans", ["requested_patrol_plans"])
     shortened = rows_of(ask("shortened_patrol_routes"))
-    for (*key, planned_km, km, order), (*same_key, _, true_km, stops) in zip(shortened, planned, strict=True):
+    for (*key, planned_km, km, order), (*same_key, _, true_km, stops) in zip(
+        shortened, planned, strict=True
+    ):
         assert key == same_key and planned_km == pytest.approx(true_km) and km <= planned_km
         assert sorted(order.split(" -> ")) == sorted(stops.split(" -> "))
     assert sum(row[4] for row in shortened) < 0.95 * sum(row[3] for row in shortened)
 
 
 def test_patrol_zones_are_compact_and_settled(ask, answers):
-    cells = answers.query("FROM build_features", ["build_features"]).to_pandas().merge(ask("patrol_zones").toPandas())
+    cells = answers.query("FROM build_features", ["build_features"]).to_pandas().merge(
+        ask("patrol_zones").toPandas()
+    )
     place = (111 * cells.latitude + 102j * cells.longitude).to_numpy()
     centre = (111 * cells.zone_lat + 102j * cells.zone_lon).to_numpy()
     weight = cells.violation_count.to_numpy()
     assert sorted(set(cells.zone_id)) == list(range(12))
-    assert np.abs(place - centre) == pytest.approx(np.abs(place[:, None] - np.unique(centre)).min(axis=1), abs=1e-3)
+    assert np.abs(place - centre) == pytest.approx(
+        np.abs(place[:, None] - np.unique(centre)).min(axis=1), abs=1e-3
+    )
     for one in np.unique(centre):
         assert abs(np.average(place[centre == one], weights=weight[centre == one]) - one) <= 0.1
     spread = np.abs(place - np.average(place, weights=weight)) ** 2
@@ -142,7 +167,9 @@ def test_patrol_zones_are_compact_and_settled(ask, answers):
 
 
 def test_time_profiles_explain_more_than_one_group_does(ask, answers):
-    events = answers.query("FROM hotspot_events WHERE cluster_id >= 0", ["hotspot_events"]).to_pandas()
+    events = answers.query(
+        "FROM hotspot_events WHERE cluster_id >= 0", ["hotspot_events"]
+    ).to_pandas()
     counts = pd.crosstab(events.cluster_id, events.hour)
     shares = counts.div(counts.sum(axis=1), axis=0)
     found = ask("hotspot_time_profiles").toPandas().set_index("cluster_id").sort_index()
@@ -161,7 +188,9 @@ def test_rejection_is_predicted_on_unseen_tickets(ask):
     assert tickets.id.is_unique and tickets.rejection_probability.between(0, 1).all()
     decided = tickets.dropna()
     assert area_under_curve(decided.was_rejected, decided.rejection_probability) >= 0.65
-    assert decided.rejection_probability.mean() == pytest.approx(decided.was_rejected.mean(), abs=0.05)
+    assert decided.rejection_probability.mean() == pytest.approx(
+        decided.was_rejected.mean(), abs=0.05
+    )
 
 
 def test_reoffence_is_predicted_for_an_unseen_month(ask):
@@ -173,13 +202,17 @@ def test_reoffence_is_predicted_for_an_unseen_month(ask):
 
 def test_the_forecast_beats_last_week(ask, answers):
     days = ask("forecast_cell_demand").toPandas()
-    daily = "SELECT grid_row, grid_col, event_date, count(*) FROM placed_events WHERE hour >= 0 GROUP BY ALL"
+    daily = """SELECT grid_row, grid_col, event_date, count(*)
+               FROM placed_events WHERE event_date IS NOT NULL GROUP BY ALL"""
     counts = {row[:3]: row[3] for row in answers.rows(daily, ["placed_events"])}
     assert len(days) == 14 * len({key[:2] for key in counts if key[2] < date(2025, 7, 18)})
     for row, col, day, actual, baseline, _ in days.itertuples(index=False):
         assert actual == counts.get((row, col, day), 0)
         assert baseline == counts.get((row, col, day.replace(day=11 + (day.day - 18) % 7)), 0)
-    error, naive = (np.linalg.norm(days[name] - days.actual_events) for name in ("forecast_events", "baseline_events"))
+    error, naive = (
+        np.linalg.norm(days[name] - days.actual_events)
+        for name in ("forecast_events", "baseline_events")
+    )
     assert days.forecast_events.ge(0).all() and error <= 0.9 * naive
     assert days.forecast_events.sum() == pytest.approx(days.actual_events.sum(), rel=0.4)
 
@@ -196,13 +229,17 @@ def history_and_futures():
         for n in range(60)
     ]
     july = {"created_datetime": "2025-07-01 00:00:00", "device_id": "never seen"}
-    return past, [{**july, "validation_status": "approved"}], [{**july, "validation_status": "rejected"}] * 9
+    return past, [{**july, "validation_status": "approved"}], [
+        {**july, "validation_status": "rejected"}
+    ] * 9
 
 
 @pytest.mark.parametrize(
     "predict",
     [
-        lambda raw: predictions.predict_rejection(raw, JULY).where("id = 'T61'").drop("was_rejected"),
+        lambda raw: predictions.predict_rejection(raw, JULY).where("id = 'T61'").drop(
+            "was_rejected"
+        ),
         lambda raw: predictions.predict_reoffence(clean_events(raw), JULY).drop("reoffended"),
         lambda raw: forecast.forecast_cell_demand(clean_events(raw), JULY).drop("actual_events"),
     ],
@@ -216,24 +253,43 @@ def test_the_future_changes_no_prediction(spark, predict):
 
 
 def test_predictions_need_no_examples_to_give_an_answer(spark):
-    raw = records(spark, {"created_datetime": "2025-06-30 10:00:00"}, {"created_datetime": "2025-07-02 10:00:00"})
+    raw = records(
+        spark,
+        {"created_datetime": "2025-06-30 10:00:00"},
+        {"created_datetime": "2025-07-02 10:00:00"},
+    )
     assert rows_of(predictions.predict_rejection(raw, JULY)) == [("T2", None, 0.5)]
     assert rows_of(predictions.predict_reoffence(clean_events(raw), JULY)) == [("V1", 1, True, 0.5)]
-    assert_rows(rows_of(forecast.forecast_cell_demand(clean_events(raw), JULY, 2), "forecast_events"), [(1,), (1,)])
+    assert_rows(
+        rows_of(forecast.forecast_cell_demand(clean_events(raw), JULY, 2), "forecast_events"),
+        [(1,), (1,)],
+    )
 
 
 def test_peaks_separate_a_dense_centre_and_still_find_a_sparse_suburb(spark):
     def hill(name, row, col, step, height):
         offsets = [(north, east) for north in range(-2, 3) for east in range(-2, 3)]
-        return [(name, row + step * n, col + step * e, height // 2 ** max(abs(n), abs(e))) for n, e in offsets]
+        return [
+            (name, row + step * n, col + step * e, height // 2 ** max(abs(n), abs(e)))
+            for n, e in offsets
+        ]
 
     strays = [("stray", 8800 + 17 * (n % 8), 51900 + 19 * (n // 8), 1) for n in range(64)]
-    rows = hill("west", 8600, 51600, 1, 400) + hill("east", 8600, 51605, 1, 300) + hill("suburb", 8700, 51700, 6, 24)
-    cells = table(spark, "name string, grid_row long, grid_col long, violation_count long", rows + strays)
+    rows = hill("west", 8600, 51600, 1, 400) + hill("east", 8600, 51605, 1, 300) + hill(
+        "suburb", 8700, 51700, 6, 24
+    )
+    cells = table(
+        spark, "name string, grid_row long, grid_col long, violation_count long", rows + strays
+    )
     cells = assign(cells, latitude="grid_row * 0.0015D", longitude="grid_col * 0.0015D")
 
     found = cluster_by_peaks(cells).groupBy("name", "cluster_id").count().where("count >= 20")
-    assert rows_of(found, "name", "cluster_id") == [("east", 1), ("stray", -1), ("suburb", 2), ("west", 0)]
+    assert rows_of(found, "name", "cluster_id") == [
+        ("east", 1),
+        ("stray", -1),
+        ("suburb", 2),
+        ("west", 0),
+    ]
     one_radius = cluster_cells(cells, Settings(eps_km=1.1)).where("name IN ('west', 'east')")
     assert one_radius.select("cluster_id").distinct().count() == 1
 
@@ -247,7 +303,7 @@ def test_variable_density_hotspots_hold_most_events_at_many_scales(ask, answers)
 
 
 def test_withheld_daytime_patrols_are_estimated_from_the_rest(spark):
-    # Made-up patrols: one device per hotspot and hour, finding more at the hotspots with higher ids.
+    # Made-up patrols: one device per hotspot and hour, which finds more at higher ids.
     visits = spark.range(3 * 24 * 100).selectExpr(
         "id % 3 AS cluster_id",
         "id % 3 * 100 AS grid_row",
@@ -268,7 +324,9 @@ def test_withheld_daytime_patrols_are_estimated_from_the_rest(spark):
 
 def test_every_hotspot_gets_a_daytime_estimate_within_its_range(ask, answers):
     found = ask("estimate_unseen_daytime")
-    exact = answers.rows("SELECT cluster_id, daytime_count FROM detect_hotspots", ["detect_hotspots"])
+    exact = answers.rows(
+        "SELECT cluster_id, daytime_count FROM detect_hotspots", ["detect_hotspots"]
+    )
     assert rows_of(found, "cluster_id", "daytime_events") == exact
     ranges = rows_of(found, "unseen_low", "unseen_daytime_events", "unseen_high")
     assert all(0 <= low <= estimate <= high for low, estimate, high in ranges)

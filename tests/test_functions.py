@@ -23,16 +23,16 @@ def test_label_lists_in_all_their_forms(spark):
     # The broken fields are made up for the test.
     cases = [
         (None, []),
-        (" \t ", []),
+        (" \t\xa0", []),
         ("[]", []),
         ('["A","B C"]', ["A", "B C"]),
         ('["A"," B "]', ["A", "B"]),
-        (" ['A', 'B']\n", ["A", "B"]),
+        ("\N{EM SPACE}['A', 'B']\n", ["A", "B"]),
         ('["A","A"]', ["A", "A"]),
         ('["A, B"]', ["A, B"]),
         ('["A\\/B"]', ["A/B"]),
         ('["A\\",\\"B"]', ['A","B']),
-        ('[" A\\t"]', ["A"]),
+        ('["\xa0A\\t"]', ["A"]),
         ('[""]', [""]),
         (" A ", ["A"]),
         ("A, B", ["A, B"]),
@@ -46,18 +46,30 @@ def test_label_lists_in_all_their_forms(spark):
 
 
 def test_label_membership_is_exact_and_never_null(spark):
-    check(spark, labels.is_one_of("x", ["A", "it's"]), "string", [("it's", True), ("a", False), (None, False)])
+    check(
+        spark,
+        labels.is_one_of("x", ["A", "it's"]),
+        "string",
+        [("it's", True), ("a", False), (None, False)],
+    )
     check(spark, labels.is_one_of("x", []), "string", [("A", False)])
 
 
-@pytest.mark.parametrize("value", ["it's", "back\\slash", "${spark.master}", "line\nbreak", "é 🚗", ""])
+@pytest.mark.parametrize(
+    "value", ["it's", "back\\slash", "${spark.master}", "line\nbreak", "é 🚗", ""]
+)
 def test_text_literals_keep_any_content(spark, value):
     assert spark.sql(f"SELECT {literals.text(value)}").first()[0] == value
 
 
 def test_timestamps_are_read_as_utc_instants(spark):
     noon = datetime(2025, 3, 9, 12)
-    readable = ["2025-03-09 12:00:00", "2025-03-09T12:00:00Z", "2025-03-09 17:30:00+05:30", "2025-03-09 04:00:00-08"]
+    readable = [
+        "2025-03-09 12:00:00",
+        "2025-03-09T12:00:00Z",
+        "2025-03-09 17:30:00+05:30",
+        "2025-03-09 04:00:00-08",
+    ]
     unreadable = [
         None,
         "",
@@ -89,7 +101,12 @@ def test_timestamps_are_read_as_utc_instants(spark):
 )
 def test_calendar_fields_follow_the_given_zone(spark, zone, day, hour, start):
     instant, given = times.parse_timestamp("x"), "2025-03-31 20:10:00Z"
-    fields = {times.date_of: day, times.month_of: day.replace(day=1), times.hour_of: hour, times.hour_start: start}
+    fields = {
+        times.date_of: day,
+        times.month_of: day.replace(day=1),
+        times.hour_of: hour,
+        times.hour_start: start,
+    }
     for field, wanted in fields.items():
         check(spark, field(instant, zone), "string", [(given, wanted), (None, None)])
 
@@ -101,8 +118,18 @@ def test_calendar_fields_before_1970(spark):
 
 
 def test_hours_8_and_18_are_in_no_part_of_the_day(spark):
-    parts = ", ".join(f"IF({times.in_day_part('x', part)}, '{part}', '')" for part in times.DAY_PARTS)
-    cases = [(7, "overnight"), (8, ""), (9, "daytime"), (17, "daytime"), (18, ""), (19, "evening"), (None, "")]
+    parts = ", ".join(
+        f"IF({times.in_day_part('x', part)}, '{part}', '')" for part in times.DAY_PARTS
+    )
+    cases = [
+        (7, "overnight"),
+        (8, ""),
+        (9, "daytime"),
+        (17, "daytime"),
+        (18, ""),
+        (19, "evening"),
+        (None, ""),
+    ]
     check(spark, f"concat({parts})", "int", cases)
 
 
@@ -112,7 +139,9 @@ def test_grid_halves_go_to_the_even_line(spark):
 
 def test_cell_ids_sort_by_row_then_column(spark):
     cells = [(row, col) for row in (-2, -1, 0, 1) for col in (-120000, -1, 0, 120000)]
-    ordered = table(spark, "grid_row long, grid_col long", cells).selectExpr(f"{geo.cell_id()} AS id", "*")
+    ordered = table(spark, "grid_row long, grid_col long", cells).selectExpr(
+        f"{geo.cell_id()} AS id", "*"
+    )
     assert [row[1:] for row in rows_of(ordered)] == cells
 
 
@@ -122,14 +151,28 @@ def test_the_box_includes_its_edges(spark):
 
 
 def test_haversine_from_no_distance_to_the_far_side(spark):
-    pairs = [((13.0, 77.5), (13.0, 77.5)), ((13.0, 77.5), (13.1, 77.6)), ((0.0, 179.9), (0.0, -179.9))]
+    pairs = [
+        ((13.0, 77.5), (13.0, 77.5)),
+        ((13.0, 77.5), (13.1, 77.6)),
+        ((0.0, 179.9), (0.0, -179.9)),
+    ]
     cases = [([*a, *b], haversine(a, b)) for a, b in pairs]
-    cases += [([0.0, 0.0, 0.0, 180.0], math.pi * geo.EARTH_RADIUS_KM), ([None, 0.0, 0.0, 0.0], None)]
+    cases += [
+        ([0.0, 0.0, 0.0, 180.0], math.pi * geo.EARTH_RADIUS_KM),
+        ([None, 0.0, 0.0, 0.0], None),
+    ]
     check(spark, geo.haversine_km("x[0]", "x[1]", "x[2]", "x[3]"), "array<double>", cases)
 
 
 def test_only_decimal_text_is_a_number(spark):
-    cases = [("12.5", 12.5), ("-.5e1", -5.0), ("north", None), ("inf", None), ("12d", None), ("12,5", None)]
+    cases = [
+        ("12.5", 12.5),
+        ("-.5e1", -5.0),
+        ("north", None),
+        ("inf", None),
+        ("12d", None),
+        ("12,5", None),
+    ]
     check(spark, numbers.parse_number("x"), "string", cases)
 
 

@@ -39,7 +39,9 @@ def test_components_of_a_shuffled_chain_a_hub_and_loops(spark, either_plan):
     }
     rows = [(group, *edge) for group, edges in graphs.items() for edge in edges]
     found = connected_components(table(spark, "g int, src string, dst string", rows), ["g"])
-    expected = [(g, *pair) for g, edges in graphs.items() for pair in brute_force.components(edges).items()]
+    expected = [
+        (g, *pair) for g, edges in graphs.items() for pair in brute_force.components(edges).items()
+    ]
     assert rows_of(found) == sorted(expected)
 
 
@@ -56,7 +58,9 @@ def test_flows_in_a_task_equal_brute_force_on_graphs_full_of_ties(lengths):
     graph = Arcs(tail, head, km)
     flow, transit = graph.flows(np.arange(len(graph.ids)))
     through, along = brute_force.path_shares(edges)
-    assert [transit[tail == node].sum() for node in graph.ids] == pytest.approx([through[n] for n in graph.ids])
+    assert [transit[tail == node].sum() for node in graph.ids] == pytest.approx(
+        [through[n] for n in graph.ids]
+    )
     assert 2 * flow == pytest.approx([along[min(a, b), max(a, b)] for a, b, _ in arcs])
 
 
@@ -73,8 +77,12 @@ def test_node_betweenness_of_several_graphs_at_once(spark, either_plan):
         "alone": ([], [0]),
         "tied": (TIED, [through[node] / 30 for node in range(7)]),
     }
-    edges = table(spark, f"g string, {EDGES}", [(g, *edge) for g, case in cases.items() for edge in case[0]])
-    expected = sorted((g, node, value) for g, case in cases.items() for node, value in enumerate(case[1]))
+    edges = table(
+        spark, f"g string, {EDGES}", [(g, *edge) for g, case in cases.items() for edge in case[0]]
+    )
+    expected = sorted(
+        (g, node, value) for g, case in cases.items() for node, value in enumerate(case[1])
+    )
     nodes = table(spark, "g string, node long", [row[:2] for row in expected])
     assert_rows(rows_of(node_betweenness(nodes, edges, ["g"], len(expected))), expected)
 

@@ -41,10 +41,15 @@ def test_deliveries_merge_once_however_often_they_are_applied(spark, tmp_path):
     store.update(delivery)
     changed_cells = rows_of(store.cells.added(0, 1), "added_events", "is_new_cell")
     delivery.write.parquet(str(tmp_path / "again"))
-    cli.main(["merge", str(tmp_path / "store"), "--updates", str(tmp_path / "again"), "--compact"], spark)
+    cli.main(
+        ["merge", str(tmp_path / "store"), "--updates", str(tmp_path / "again"), "--compact"], spark
+    )
 
     events = store.events.read()
-    assert rows_of(events.where("delivery_no = 1"), "id", "violation") == [("T1", "DOUBLE PARKING"), ("late", "NO PARKING")]
+    assert rows_of(events.where("delivery_no = 1"), "id", "violation") == [
+        ("T1", "DOUBLE PARKING"),
+        ("late", "NO PARKING"),
+    ]
     assert rows_of(store.versions.read(), "id", "delivery_no", "vehicle_number") == [
         ("T1", 1, None),
         ("T2", None, "V1"),
@@ -63,19 +68,30 @@ def feed(job, *batches, schema=RECORD_SCHEMA):
 
 
 def test_the_first_copy_wins_within_and_across_batches(spark, tmp_path):
-    first = records(spark, {"id": "A", "latitude": 0.0}, *[{"id": None}] * 20).orderBy("source_order", ascending=False)
-    second = records(spark, {"id": "A", "created_datetime": None}, {"id": None, "violation_type": BOTH_LABELS}, start=30)
+    first = records(spark, {"id": "A", "latitude": 0.0}, *[{"id": None}] * 20).orderBy(
+        "source_order", ascending=False
+    )
+    second = records(
+        spark,
+        {"id": "A", "created_datetime": None},
+        {"id": None, "violation_type": BOTH_LABELS},
+        start=30,
+    )
     job = event_jobs.CleanEventsJob(spark, str(tmp_path))
     feed(job, first, second)
     expected = clean_events(first.union(second))
     assert rows_of(job.result(), *expected.columns) == rows_of(expected)
 
 
-def test_a_batch_that_failed_half_way_is_finished_without_counting_twice(spark, tmp_path, monkeypatch):
+def test_a_batch_that_failed_half_way_is_finished_without_counting_twice(
+    spark, tmp_path, monkeypatch
+):
     job = event_jobs.CellHoursJob(spark, str(tmp_path))
     inbox = feed(job, records(spark, {}, {"created_datetime": "2025-07-01 00:00:00"}))
     late = {"created_datetime": "2025-03-03 10:59:59"}
-    inbox.deliver(records(spark, late, {**late, "vehicle_number": "V2"}, {"id": "T1"}, start=3), "late")
+    inbox.deliver(
+        records(spark, late, {**late, "vehicle_number": "V2"}, {"id": "T1"}, start=3), "late"
+    )
     write = LayeredTable.write
 
     def write_all_but_counts(saved, *arguments):
@@ -83,7 +99,9 @@ def test_a_batch_that_failed_half_way_is_finished_without_counting_twice(spark,
             raise OSError("the disk is full")
         write(saved, *arguments)
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk is full"):
+    with monkeypatch.context() as patch, pytest.raises(
+        StreamingQueryException, match="disk is full"
+    ):
         patch.setattr(LayeredTable, "write", write_all_but_counts)
         job.start(inbox.stream()).awaitTermination()
     inbox.deliver(records(spark, {"id": "T3"}, start=9), "resent")
@@ -110,7 +128,9 @@ def test_hotspot_activity_counts_only_new_events(spark, tmp_path):
     run = RunFolder(spark, str(tmp_path / "run"))
     run.save(
         events=clean_events(records(spark, {})),
-        clustered_cells=table(spark, "grid_row long, grid_col long, cluster_id long", [(8667, 51667, 0)]),
+        clustered_cells=table(
+            spark, "grid_row long, grid_col long, cluster_id long", [(8667, 51667, 0)]
+        ),
         ranked_hotspots=table(spark, "cluster_id long, rank long", [(0, 1)]),
     )
     job = event_jobs.HotspotActivityJob(run, str(tmp_path / "job"))
@@ -132,7 +152,10 @@ def test_validations_match_whichever_side_comes_first(spark, tmp_path):
     tickets = Inbox(spark, str(tmp_path / "tickets"), RECORD_SCHEMA)
     changes = Inbox(spark, str(tmp_path / "changes"), UPDATE_SCHEMA)
     feeds = {
-        tickets: [records(spark, {}, {}, validated("done", "04 00:00:00")), records(spark, {}, {"id": "T4"}, start=4)],
+        tickets: [
+            records(spark, {}, {}, validated("done", "04 00:00:00")),
+            records(spark, {}, {"id": "T4"}, start=4),
+        ],
         changes: [
             updates(spark, 1, validated("T4", "03 10:00:00"), validated("T2", "03 09:59:59")),
             updates(spark, 2, validated("T1", "17 10:00:00"), validated("T2", "17 10:00:01")),

@@ -23,7 +23,9 @@ def export_text():
         for ticket in range(4 + 3 * spot):
             north, east = (0.0001 * (-1) ** (ticket // step) for step in (1, 2))
             time = f"2025-03-{1 + ticket:02d} {ticket:02d}:00:00"
-            lines.append(f"{spot}-{ticket},{lat + north},{lon + east},NO PARKING,{time},V{ticket},A")
+            lines.append(
+                f"{spot}-{ticket},{lat + north},{lon + east},NO PARKING,{time},V{ticket},A"
+            )
     return "\n".join(lines)
 
 
@@ -45,9 +47,19 @@ def files_in(folder):
 
 
 def test_a_run_saves_tables_headed_histograms_and_documents(spark, finished):
-    sizes = dict(rows_of(runs.table_inventory(RunFolder(spark, str(finished))), "table_name", "row_count"))
-    assert [sizes[name] for name in ("events", "cells", "hotspots", "routes", "stops")] == [69, 24, 6, 2, 6]
-    assert next(finished.glob("hour_counts/*.csv")).read_text().startswith("hour,violation_events\n")
+    sizes = dict(
+        rows_of(runs.table_inventory(RunFolder(spark, str(finished))), "table_name", "row_count")
+    )
+    assert [sizes[name] for name in ("events", "cells", "hotspots", "routes", "stops")] == [
+        69,
+        24,
+        6,
+        2,
+        6,
+    ]
+    assert next(finished.glob("hour_counts/*.csv")).read_text().startswith(
+        "hour,violation_events\n"
+    )
     cleaning, scoring = (
         json.loads(next(finished.glob(f"{stage}_stats/part-*.json")).read_text())
         for stage in ("cleaning", "scoring")
@@ -67,7 +79,9 @@ def test_running_again_doubles_nothing(spark, finished, folder, capsys):
 
 def test_a_failing_stage_ends_the_run_and_leaves_earlier_outputs(spark, folder):
     with pytest.raises(SystemExit, match="no hotspots"):
-        cli.main(["run", str(folder), "--stages", "clustering", "scoring", "--min-samples", "9"], spark)
+        cli.main(
+            ["run", str(folder), "--stages", "clustering", "scoring", "--min-samples", "9"], spark
+        )
     run = RunFolder(spark, str(folder))
     assert [stage.name for stage in runs.finished_stages(run)] == ["cleaning", "features"]
     assert run.load("cells").count() == 24
@@ -89,7 +103,13 @@ def test_resuming_replaces_half_written_outputs(spark, folder):
     with pytest.raises(MissingOutputError, match="stops"):
         Dashboard.load(run)
     cli.main(["resume", str(folder)], spark)
-    assert set(rows_of(runs.table_inventory(run), "stage", "written_by_run")) == {(1, 1), (2, 1), (3, 1), (4, 1), (5, 2)}
+    assert set(rows_of(runs.table_inventory(run), "stage", "written_by_run")) == {
+        (1, 1),
+        (2, 1),
+        (3, 1),
+        (4, 1),
+        (5, 2),
+    }
 
 
 @pytest.mark.parametrize(
@@ -109,11 +129,25 @@ def test_missing_inputs_give_clear_errors(spark, tmp_path, command, message):
 def test_the_dashboard_shows_every_panel(spark, finished, capsys):
     cli.main(["dashboard", str(finished)], spark)
     shown = capsys.readouterr().out
-    assert all(part in shown for part in ("headlines", "closure_action_rate_pct", "Route 2", "top_offenders"))
+    assert all(
+        part in shown
+        for part in ("headlines", "closure_action_rate_pct", "Route 2", "top_offenders")
+    )
 
 
 def test_queries_can_be_listed_and_saved(spark, data_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "label_inventory: Every offence label" in capsys.readouterr().out
-    cli.main(["query", "label_inventory", data_dir, "--out", str(tmp_path / "labels"), "--format", "csv"], spark)
+    cli.main(
+        [
+            "query",
+            "label_inventory",
+            data_dir,
+            "--out",
+            str(tmp_path / "labels"),
+            "--format",
+            "csv",
+        ],
+        spark,
+    )
     assert next(tmp_path.glob("labels/*.csv")).read_text().startswith("label,mentions")

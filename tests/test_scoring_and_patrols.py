@@ -21,7 +21,8 @@ from kerbscope.scoring.impact import score_hotspots
 from kerbscope.settings import DEFAULTS
 from tests.helpers import assert_rows, haversine, records, rows_of, table
 
-CELLS = "grid_row long, grid_col long, latitude double, longitude double, violation_count long, cluster_id long"
+CELLS = """grid_row long, grid_col long, latitude double, longitude double,
+           violation_count long, cluster_id long"""
 
 
 def hotspots_at(spark, *rows):
@@ -33,13 +34,20 @@ def hotspots_at(spark, *rows):
 
 def ranking(spark, *rows):
     """Hotspots in rank order from (latitude, score, events), with ids from 11."""
-    schema = "rank long, cluster_id long, centroid_lat double, impact_score double, point_count long"
-    ranked = table(spark, schema, [(rank, rank + 10, *row) for rank, row in enumerate(rows, start=1)])
+    schema = """rank long, cluster_id long,
+                centroid_lat double, impact_score double, point_count long"""
+    ranked = table(
+        spark, schema, [(rank, rank + 10, *row) for rank, row in enumerate(rows, start=1)]
+    )
     return assign(ranked, centroid_lon="77.5D")
 
 
 def test_a_hotspot_averages_its_cells_without_weights(spark):
-    cells = table(spark, CELLS, [(0, 0, 13.0, 77.5, 9, 0), (1, 1, 13.02, 77.51, 1, 0), (2, 2, 12.0, 77.0, 5, -1)])
+    cells = table(
+        spark,
+        CELLS,
+        [(0, 0, 13.0, 77.5, 9, 0), (1, 1, 13.02, 77.51, 1, 0), (2, 2, 12.0, 77.0, 5, -1)],
+    )
     found = rows_of(roll_up(cells), "centroid_lat", "point_count", "spatial_extent_km")
     assert_rows(found, [(13.01, 10, math.hypot(2.22, 1.02))])
 
@@ -75,7 +83,11 @@ def test_a_silhouette_needs_more_than_ten_cells(spark, count, has_figure):
 
 def test_the_sample_is_even_and_ignores_how_cells_are_stored(spark):
     cells = spark.range(20_000).selectExpr(
-        "id DIV 100 AS grid_row", "id % 100 AS grid_col", "id / 2e4 AS latitude", "0D AS longitude", "id DIV 7 AS cluster_id"
+        "id DIV 100 AS grid_row",
+        "id % 100 AS grid_col",
+        "id / 2e4 AS latitude",
+        "0D AS longitude",
+        "id DIV 7 AS cluster_id",
     )
     sample = rows_of(cluster_sample(cells), "latitude")
     assert sample == rows_of(cluster_sample(cells.repartition(5)), "latitude")
@@ -91,7 +103,11 @@ def test_a_month_without_hotspots_breaks_every_chain(spark, either_plan):
         for cluster, cells in clusters.items()
         for row in cells
     ]
-    cells = table(spark, "month date, grid_row long, grid_col long, violation_count long, cluster_id long", rows)
+    cells = table(
+        spark,
+        "month date, grid_row long, grid_col long, violation_count long, cluster_id long",
+        rows,
+    )
     assert [row[1:] for row in rows_of(hotspot_persistence(cells))][2:] == [
         (0, 4, 0, 4, 1, 2),
         (1, 2, None, None, 0, 1),
@@ -118,7 +134,8 @@ def test_the_gain_is_zero_without_a_baseline_or_a_difference(spark, top_k, gain)
 def test_requests_fall_back_to_defaults_or_get_no_routes(spark, either_plan):
     ranked = ranking(spark, (13.0, 0.5, 1), (13.01, 0.5, 1), (13.1, 0.5, 1))
     ranked = assign(ranked, is_citywide="true", station="''")
-    schema = "request_id long, police_station string, top_k int, units int, start_lat double, start_lon double"
+    schema = """request_id long, police_station string, top_k int, units int,
+                start_lat double, start_lon double"""
     asked = [
         (1, None, None, 1, 13.2, 77.5),
         (2, None, 2**31 - 1, 1, 13.2, None),
@@ -127,7 +144,9 @@ def test_requests_fall_back_to_defaults_or_get_no_routes(spark, either_plan):
         (5, None, 3, -1, None, None),
         (6, "", 3, 1, None, None),
     ]
-    planned = routes.route_summaries(requests.plan_requests(table(spark, schema, asked), ranked), requests.ROUTE_KEY)
+    planned = routes.route_summaries(
+        requests.plan_requests(table(spark, schema, asked), ranked), requests.ROUTE_KEY
+    )
     assert rows_of(planned, *requests.ROUTE_KEY, "hotspot_sequence") == [
         (1, 1, "13 -> 12 -> 11"),
         (2, 1, "12 -> 11 -> 13"),
@@ -139,15 +158,30 @@ def test_requests_fall_back_to_defaults_or_get_no_routes(spark, either_plan):
 def test_a_shift_survives_midnight_and_a_pause_of_exactly_an_hour(spark):
     times = ["2025-03-03 23:30:00", "2025-03-04 00:30:00", "2025-03-04 01:30:00.000001"]
     both = '["NO PARKING", "DOUBLE PARKING"]'
-    raw = records(spark, *({"device_id": "D", "created_datetime": time, "violation_type": both} for time in times), {})
-    shifts = observed_shifts(assign(clean_events(raw), cluster_id="11L"), ranking(spark, (13.0, 0.5, 1)))
-    assert rows_of(shifts, "shift_no", "tickets", "hotspot_count", "coverage_score") == [(1, 2, 1, 0.5), (2, 1, 1, 0.5)]
+    raw = records(
+        spark,
+        *({"device_id": "D", "created_datetime": time, "violation_type": both} for time in times),
+        {},
+    )
+    shifts = observed_shifts(
+        assign(clean_events(raw), cluster_id="11L"), ranking(spark, (13.0, 0.5, 1))
+    )
+    assert rows_of(shifts, "shift_no", "tickets", "hotspot_count", "coverage_score") == [
+        (1, 2, 1, 0.5),
+        (2, 1, 1, 0.5),
+    ]
 
 
 def test_scenarios_keep_gaps_in_the_ranks_and_ignore_odd_picks(spark):
     ranked = ranking(spark, (13.0, 0.9, 7), (13.1, 0.5, 5), (13.2, 0.1, 3))
-    picks = table(spark, "scenario_id long, list_position int", [(1, 2), (1, 2), (2, None), (2, 0), (2, 4), (2, 51)])
-    remaining = rows_of(what_if.remaining_hotspots(ranked, picks, 2), "scenario_id", "place", "rank")
+    picks = table(
+        spark,
+        "scenario_id long, list_position int",
+        [(1, 2), (1, 2), (2, None), (2, 0), (2, 4), (2, 51)],
+    )
+    remaining = rows_of(
+        what_if.remaining_hotspots(ranked, picks, 2), "scenario_id", "place", "rank"
+    )
     assert remaining == [(1, 1, 1), (1, 2, 3), (2, 1, 1), (2, 2, 2)]
     assert rows_of(what_if.removed_burden(ranked, picks)) == [(1, 1, 0.5, 5), (2, 0, 0.0, 0)]
 

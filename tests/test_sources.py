@@ -18,7 +18,10 @@ from tests.helpers import rows_of, table
 
 # Export files made up for the test, most of them deliberately untidy.
 FILES = {
-    "a b+c%20.csv": '﻿"id",latitude,description\r\n\r\n1,13.5,"two\r\n\r\nlines"\r\n2,north,"say ""hi"", \\"',
+    "a b+c%20.csv": (
+        '\N{BYTE ORDER MARK}"id",latitude,description\r\n\r\n'
+        '1,13.5,"two\r\n\r\nlines"\r\n2,north,"say ""hi"", \\"'
+    ),
     "reordered.csv": '\ndescription,extra,id\n"NULL",x,3\n NA ,y\n,,,\n,,4\n""\n',
     "header.csv": ",".join(SOURCE_COLUMNS) + "\n",
     "empty.csv": "",
@@ -36,7 +39,9 @@ def exports(request, spark, tmp_path):
 
 
 def test_records_go_by_each_files_own_header(exports):
-    assert rows_of(exports.records(), "file_name", "record_no", "id", "latitude", "description") == [
+    assert rows_of(
+        exports.records(), "file_name", "record_no", "id", "latitude", "description"
+    ) == [
         ("a b+c%20.csv", 1, "1", 13.5, "two\r\n\r\nlines"),
         ("a b+c%20.csv", 2, "2", None, 'say "hi", \\'),
         ("reordered.csv", 1, "3", None, None),
@@ -50,7 +55,9 @@ def test_records_go_by_each_files_own_header(exports):
 def test_the_report_describes_files_without_rejecting_them(spark, exports):
     names = table(spark, "file_name string", [(name,) for name in FILES if name.endswith(".csv")])
     columns = ("observed_column_count", "columns_match_expected", "extra_columns", "row_count")
-    assert rows_of(exports.report(names), "file_name", *columns, "overlong_records", "latitude_null_pct") == [
+    assert rows_of(
+        exports.report(names), "file_name", *columns, "overlong_records", "latitude_null_pct"
+    ) == [
         ("a b+c%20.csv", 3, False, [], 2, 0, 50.0),
         ("empty.csv", 0, False, [], 0, 0, None),
         ("header.csv", 24, True, [], 0, 0, None),
@@ -60,7 +67,9 @@ def test_the_report_describes_files_without_rejecting_them(spark, exports):
 
 def test_one_large_file_is_read_in_blocks_that_cut_through_quoted_fields(spark, tmp_path):
     draw = random.Random(0)
-    notes = ["x" + "".join(draw.choices('ab ,"\né', k=draw.choice([5, 40, 3000]))) for _ in range(120)]
+    notes = [
+        "x" + "".join(draw.choices('ab ,"\né', k=draw.choice([5, 40, 3000]))) for _ in range(120)
+    ]
     text = io.StringIO()
     csv.writer(text).writerows([("id", "description"), *enumerate(notes, start=1)])
     path = tmp_path / "any [name].txt"
@@ -88,7 +97,9 @@ def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
 def test_outputs_come_back_unchanged_and_replace_earlier_ones(spark, tmp_path, kind):
     instant = datetime(2025, 3, 9, 10, 0, 0, 123456, timezone.utc)
     rows = [(1, ' a,"b"\n', 0.1 + 0.2, instant), (2, None, None, None)]
-    frame, path = table(spark, "n int, text string, share double, at timestamp", rows), str(tmp_path / "out")
+    frame, path = table(spark, "n int, text string, share double, at timestamp", rows), str(
+        tmp_path / "out"
+    )
     formats.save(spark.range(5), path, kind)
     formats.save(frame, path, kind)
     assert formats.load(spark, path, kind).dtypes == frame.dtypes
@@ -103,7 +114,9 @@ def test_a_half_written_output_counts_as_missing(spark, tmp_path):
 
 def test_an_indented_document_is_one_row(spark, tmp_path):
     (tmp_path / "stats.json").write_text('{\n  "top_k": 30,\n  "gain": null\n}')
-    document = formats.read_json_document(spark, str(tmp_path / "stats.json"), "top_k int, gain double")
+    document = formats.read_json_document(
+        spark, str(tmp_path / "stats.json"), "top_k int, gain double"
+    )
     assert rows_of(document) == [(30, None)]
 
 
@@ -121,7 +134,10 @@ def test_layers_upsert_by_key_and_survive_compaction(spark, tmp_path):
     saved.write(keyed(spark, ("a", 3), ("c", 3)))
     assert rows_of(saved.read()) == [(None, 2), ("a", 3), ("b", 1), ("c", 3)]
     assert rows_of(saved.read(through=0)) == [(None, 1), ("a", 1), ("b", 1)]
-    assert rows_of(saved.lookup(keyed(spark, ("a", 0), (None, 0), ("z", 0)))) == [(None, 2), ("a", 3)]
+    assert rows_of(saved.lookup(keyed(spark, ("a", 0), (None, 0), ("z", 0)))) == [
+        (None, 2),
+        ("a", 3),
+    ]
 
 
 def test_an_interrupted_layer_is_invisible_and_a_complete_one_final(spark, tmp_path):

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from kerbscope.operators.dbscan import dbscan
 from kerbscope.operators.kmeans import k_means
-from kerbscope.operators.nearest import nearest_on_earth, nearest_others
+from kerbscope.operators.nearest import knn_join, nearest_on_earth
 from kerbscope.operators.radius_join import radius_join
 from kerbscope.operators.silhouette import silhouette_scores
 from kerbscope.operators.tiling import Tiling, search_tile
@@ -39,21 +39,31 @@ def on_a_meridian(*steps):
 
 def test_radius_join_finds_every_pair_anywhere_on_earth(spark, either_plan):
     centres = [(13, 77.5), (-70, 10), (0, 180), (89.999, 0)]
-    places = [place for centre in centres for place in scatter(centre, 0.002, 40)] + [(13.0, 77.5)] * 2
+    places = [
+        place for centre in centres for place in scatter(centre, 0.002, 40)
+    ] + [(13.0, 77.5)] * 2
     pairs = [(i, j, haversine(a, b)) for i, a in enumerate(places) for j, b in enumerate(places)]
     found = rows_of(radius_join(numbered(spark, places), 0.12), "src_n", "dst_n", "distance_km")
     assert_rows(found, [pair for pair in pairs if pair[2] <= 0.12])
 
 
 @settings(deadline=None, database=None)
-@given(LATTICE_POINTS, LATTICE_POINTS, st.sampled_from([1, 5, None]), st.sampled_from([0, 2, 5, 1e50]))
+@given(
+    LATTICE_POINTS, LATTICE_POINTS, st.sampled_from([1, 5, None]), st.sampled_from([0, 2, 5, 1e50])
+)
 def test_a_tile_search_equals_brute_force_despite_ties_and_repeats(queries, targets, k, reach):
     expected = []
     for query, at in enumerate(queries):
-        gaps = sorted(((at[0] - x) ** 2 + (at[1] - y) ** 2, target) for target, (x, y) in enumerate(targets))
+        gaps = sorted(
+            ((at[0] - x) ** 2 + (at[1] - y) ** 2, target) for target, (x, y) in enumerate(targets)
+        )
         expected += [(query, target, math.sqrt(gap)) for gap, target in gaps if gap <= reach**2][:k]
-    asking, offered = (np.array(points, dtype=float).reshape(-1, 2) for points in (queries, targets))
-    assert list(zip(*search_tile(asking, np.full(len(asking), float(reach)), offered, k))) == expected
+    asking, offered = (
+        np.array(points, dtype=float).reshape(-1, 2) for points in (queries, targets)
+    )
+    assert list(
+        zip(*search_tile(asking, np.full(len(asking), float(reach)), offered, k))
+    ) == expected
 
 
 def test_tiles_are_even_although_a_third_of_the_points_crowd_together():
@@ -64,25 +74,32 @@ def test_tiles_are_even_although_a_third_of_the_points_crowd_together():
 
 def test_nearest_others_are_exact_at_any_density_and_within_groups(spark, either_plan):
     groups = {
-        "city": scatter((13, 77.5), 0.1, 60) + scatter((13, 77.5), 1e-5, 60, seed=1) + [(-40.0, 10.0)],
+        "city": scatter((13, 77.5), 0.1, 60) + scatter(
+            (13, 77.5), 1e-5, 60, seed=1
+        ) + [(-40.0, 10.0)],
         "same place": [(13.0, 77.5)] * 7,
         "pair": [(0.0, 179.9), (0.0, -179.9)],
         "alone": [(13.0, 77.5)],
     }
-    rows = [(group, n, *place) for group, places in groups.items() for n, place in enumerate(places)]
+    rows = [
+        (group, n, *place) for group, places in groups.items() for n, place in enumerate(places)
+    ]
     expected = []
     for group, n, *place in rows:
-        others = sorted((haversine(place, other), m) for m, other in enumerate(groups[group]) if m != n)[:4]
-        expected.append((group, n, [m for _, m in others], [km for km, _ in others]))
+        others = sorted(
+            (haversine(place, other), m) for m, other in enumerate(groups[group]) if m != n
+        )[:4]
+        expected += [(group, n, m, km, rank) for rank, (km, m) in enumerate(others, start=1)]
     points = table(spark, "area string, src long, latitude double, longitude double", rows)
-    found = nearest_others(points, 4, ["area"], len(rows))
-    assert_rows(rows_of(found, "area", "src", "neighbours.dst", "neighbours.distance_km"), sorted(expected))
+    assert_rows(rows_of(knn_join(points, 4, ["area"], len(rows))), sorted(expected))
 
 
 @pytest.mark.parametrize("count", [0, 2, 30])
 def test_many_queries_find_their_nearest_of_few_targets(spark, either_plan, count):
     queries, targets = scatter((13, 77.5), 0.2, 90), scatter((13.1, 77.5), 0.01, count, seed=1)
-    found = nearest_on_earth(numbered(spark, queries, "src"), numbered(spark, targets, "dst"), 1, (), (90, 30))
+    found = nearest_on_earth(
+        numbered(spark, queries, "src"), numbered(spark, targets, "dst"), 1, (), (90, 30)
+    )
     expected = [
         (n, sorted(range(count), key=lambda m, at=at: haversine(at, targets[m]))[:1])
         for n, at in enumerate(queries)
@@ -110,12 +127,18 @@ def test_dbscan_equals_brute_force_and_keeps_a_long_street_whole(spark, either_p
     places = scatter((12.9, 77.5), 0.004, 120) + on_a_meridian(*range(0, 300, 5))
     random.Random(4).shuffle(places)
     labelled = dbscan(numbered(spark, places), "n", 0.12, 4)
-    assert rows_of(labelled, "n", "cluster_id") == list(enumerate(brute_force.dbscan(places, 0.12, 4)))
+    assert rows_of(labelled, "n", "cluster_id") == list(
+        enumerate(brute_force.dbscan(places, 0.12, 4))
+    )
 
 
 def as_points(spark, clusters):
     rows = [(label, *place) for label, places in clusters.items() for place in places]
-    return table(spark, "node long, cluster_id long, x double, y double", [(n, *row) for n, row in enumerate(rows)])
+    return table(
+        spark,
+        "node long, cluster_id long, x double, y double",
+        [(n, *row) for n, row in enumerate(rows)],
+    )
 
 
 def test_silhouettes_are_exact_where_the_nearest_centroid_misleads(spark, either_plan):
@@ -144,9 +167,15 @@ def test_k_means_settles_and_ignores_how_rows_are_stored(spark):
     assert sorted(centres) == [0, 1, 2, 3]
     for group, centre in centres.items():
         members = [(at, weight) for _, label, at, weight, _ in grouped if label == group]
-        mean = np.average([at for at, _ in members], axis=0, weights=[weight for _, weight in members])
+        mean = np.average(
+            [at for at, _ in members], axis=0, weights=[weight for _, weight in members]
+        )
         assert math.dist(mean, centre) <= 0.01
-        assert all(math.dist(at, centre) <= math.dist(at, other) for at, _ in members for other in centres.values())
+        assert all(
+            math.dist(at, centre) <= math.dist(at, other)
+            for at, _ in members
+            for other in centres.values()
+        )
     again = k_means(points.repartition(7), ["n"], 4, 0.01)
     assert rows_of(again, "n", "group_id") == [row[:2] for row in grouped]
 

@@ -52,8 +52,12 @@ def test_scalars_are_attached_without_a_cross_join(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_join_equals_a_plain_join(spark, either_plan, how):
     facts = table(spark, SCHEMA, skewed_rows())
-    lookup = table(spark, "key string, name string", [(key, key * 2) for key in ("crowded", "a", "c", "d")])
-    assert rows_of(lookup_join(facts, lookup, ["key"], how)) == rows_of(facts.join(lookup, "key", how))
+    lookup = table(
+        spark, "key string, name string", [(key, key * 2) for key in ("crowded", "a", "c", "d")]
+    )
+    assert rows_of(lookup_join(facts, lookup, ["key"], how)) == rows_of(
+        facts.join(lookup, "key", how)
+    )
 
 
 def test_batches_are_compared_with_history_with_nulls_equal(spark, either_plan):
@@ -116,17 +120,24 @@ def test_medians_are_exact(spark, either_plan):
 
 
 def test_the_median_of_nothing_is_null(spark):
-    assert rows_of(exact_medians(table(spark, "value double", []), (), "value", "median")) == [(None,)]
+    assert rows_of(
+        exact_medians(table(spark, "value double", []), (), "value", "median")
+    ) == [(None,)]
 
 
 def test_scaling_counts_missing_values_as_zero_and_flattens_tiny_ranges(spark, either_plan):
     rows = [("a", None), ("a", "5"), ("a", "10"), ("a", "NaN"), ("b", "1000000"), ("b", "1000001")]
     frame = table(spark, "key string, value string", rows)
     scaled = min_max_normalise(frame, {"norm": "value"}, ["key"], rows=100)
-    assert_rows(rows_of(scaled, "key", "norm"), [("a", 0), ("a", 0), ("a", 0.5), ("a", 1), ("b", 0), ("b", 0)])
+    assert_rows(
+        rows_of(scaled, "key", "norm"),
+        [("a", 0), ("a", 0), ("a", 0.5), ("a", 1), ("b", 0), ("b", 0)],
+    )
 
 
-SUMMARY = Summary(["key"], sums={"size": "1"}, distinct={"kinds": "value"}, modes={"usual": "value"})
+SUMMARY = Summary(
+    ["key"], sums={"size": "1"}, distinct={"kinds": "value"}, modes={"usual": "value"}
+)
 
 
 def expected_summary(rows):
@@ -146,4 +157,6 @@ def test_an_updated_summary_equals_one_from_scratch(spark, either_plan):
     old, new = skewed_rows(), [*skewed_rows(60, seed=3), (0, "new key", 1)]
     history, added = table(spark, SCHEMA, old), table(spark, SCHEMA, new)
     updated = SUMMARY.updated(SUMMARY.of(history), history, added)
-    assert set(rows_of(updated, "key", "size", "kinds", "usual")) == set(expected_summary(old + new))
+    assert set(rows_of(updated, "key", "size", "kinds", "usual")) == set(
+        expected_summary(old + new)
+    )
