@@ -6,14 +6,14 @@ WITH scoped AS (
     FROM clean_events
 ), cells AS (
     SELECT scope,
-           round_even(latitude / if(scope = 'kerb', 15e-5, 15e-4), 0)::BIGINT AS grid_row,
-           round_even(longitude / if(scope = 'kerb', 15e-5, 15e-4), 0)::BIGINT AS grid_col,
+           try_cast(round_even(latitude / size, 0) AS BIGINT) AS grid_row,
+           try_cast(round_even(longitude / size, 0) AS BIGINT) AS grid_col,
            favg(latitude) AS latitude,
            favg(longitude) AS longitude,
            count(*) AS violation_count,
            count(DISTINCT created_datetime::DATE) AS distinct_days,
            count(*) FILTER (junction_name = 'No Junction') / count(*) AS no_junction_share
-    FROM scoped
+    FROM (SELECT *, if(scope = 'kerb', 15e-5, 15e-4) AS size FROM scoped)
     GROUP BY ALL
 )
 SELECT *, row_number() OVER (ORDER BY scope, grid_row, grid_col) AS cell FROM cells

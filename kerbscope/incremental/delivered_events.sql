@@ -1,8 +1,8 @@
 -- The events of the first load and all deliveries, cleaned in one go.
 -- uses: delivered_records, field_labels, text_instants
 SELECT r.* REPLACE (instant AS created_datetime), label AS violation,
-       round_even(latitude / 15e-4, 0)::BIGINT AS grid_row,
-       round_even(longitude / 15e-4, 0)::BIGINT AS grid_col,
+       try_cast(round_even(latitude / 15e-4, 0) AS BIGINT) AS grid_row,
+       try_cast(round_even(longitude / 15e-4, 0) AS BIGINT) AS grid_col,
        hour(instant)::INTEGER AS hour
 FROM delivered_records r
 JOIN field_labels USING (violation_type)

@@ -57,7 +57,8 @@ def predict_rejection(records: DataFrame, cutoff: date) -> DataFrame:
         dated_tickets(records).selectExpr(
             "id",
             f"{date_of('created_datetime')} < {day(cutoff)} AS is_past",
-            "decode(validation_status, 'rejected', true, 'approved', false) AS was_rejected",
+            """CASE validation_status WHEN 'rejected' THEN true WHEN 'approved' THEN false END
+               AS was_rejected""",
             f"concat(array({traits}), {labels}) AS traits",
         )
     )
