@@ -8,6 +8,7 @@ from kerbscope.functions.geo import in_box
 from kerbscope.functions.labels import is_one_of, parse_label_list
 from kerbscope.functions.literals import texts
 from kerbscope.functions.numbers import is_missing, percent_where
+from kerbscope.functions.times import parse_timestamp
 from kerbscope.operators.frames import aggregate, assign, with_scalars
 from kerbscope.settings import DEFAULTS, Settings
 from kerbscope.sources.schema import (
@@ -82,3 +83,22 @@ def label_inventory(records: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     per_field = aggregate(labels, ["violation_type", "rows", "label"], mentions="sum(rows)")
     totals = aggregate(per_field, ["label"], mentions="sum(mentions)", record_rows="sum(rows)")
     return assign(totals, is_parking=is_one_of("label", settings.labels))
+
+
+def device_data_quality(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per device, its raw records with each kind of fault and the percentage that have any."""
+    no_position = " OR ".join(map(is_missing, COORDINATES))
+    faults = {
+        "no_label": f"size({parse_label_list('violation_type')}) = 0",
+        "no_position": no_position,
+        "outside_box": f"NOT ({no_position} OR {in_box(settings.box)})",
+        "no_time": f"{parse_timestamp('created_datetime')} IS NULL",
+        "no_plate": "vehicle_number IS NULL",
+    }
+    return aggregate(
+        assign(records, **faults),
+        ["device_id"],
+        record_rows="count(*)",
+        **{f"{fault}_rows": f"count_if({fault})" for fault in faults},
+        faulty_pct=percent_where(" OR ".join(faults)),
+    )

@@ -38,3 +38,8 @@ def label_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every offence label with its frequency, and whether the parking list keeps it."""
     data = Dataset(spark, data_dir)
     return profiles.label_inventory(data.records, data.settings)
+
+
+def device_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's records with a faulty label, position, time or plate, to find broken ones."""
+    return profiles.device_data_quality(Dataset(spark, data_dir).records)

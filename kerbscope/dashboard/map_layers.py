@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from kerbscope.dashboard.what_if import remaining_hotspots
-from kerbscope.hotspots.clustering import mean_centre
+from kerbscope.hotspots.clustering import DENSITY_ORDER, mean_centre
 from kerbscope.operators.frames import assign, materialise, row_count, top_rows, with_scalars
 from kerbscope.operators.joins import with_group_aggregates
-from kerbscope.patrols.coverage import DENSITY_ORDER
 
 SCORE_MARKERS = 250
 DENSITY_MARKERS = 200

@@ -10,8 +10,9 @@ from kerbscope.operators.nearest import km_to, nearest_among
 from kerbscope.operators.summaries import Summary
 from kerbscope.settings import DEFAULTS, Settings
 
+_TILE_AXES = ("tile_row", "tile_col")
 _TILE_SUMMARY = Summary(
-    keys=("level", "tile_row", "tile_col"),
+    keys=("level", *_TILE_AXES),
     sums={"violation_count": "1", "lat_total": "latitude", "lon_total": "longitude"},
     distinct={"unique_vehicles": "vehicle_number"},
     modes={"dominant_violation": "violation"},
@@ -20,11 +21,16 @@ _TILE_SUMMARY = Summary(
 
 def heatmap_pyramid(events: DataFrame, settings: Settings = DEFAULTS, levels: int = 6) -> DataFrame:
     """Heat map tiles: level 0 is the grid, and each further level doubles the side of a tile."""
-    zoomed = assign(with_cell(events, settings), level=f"explode(sequence(0, {levels - 1}))")
-    tiled = assign(
-        zoomed, tile_row="shiftright(grid_row, level)", tile_col="shiftright(grid_col, level)"
+
+    def zoom_out(tallies: DataFrame) -> DataFrame:
+        repeated = assign(tallies, level=f"explode(sequence(0, {levels - 1}))")
+        return assign(repeated, **{axis: f"shiftright({axis}, level)" for axis in _TILE_AXES})
+
+    finest = assign(
+        with_cell(events, settings), level="0", tile_row="grid_row", tile_col="grid_col"
     )
-    return _TILE_SUMMARY.of(tiled).selectExpr(
+    top_tile = [f"shiftright({axis}, {levels - 1})" for axis in _TILE_AXES]
+    return _TILE_SUMMARY.of_nested(finest, top_tile, zoom_out).selectExpr(
         *_TILE_SUMMARY.keys,
         "violation_count",
         "unique_vehicles",

@@ -14,6 +14,9 @@ from kerbscope.operators.joins import lookup_join
 from kerbscope.operators.radius_join import radius_join
 from kerbscope.settings import DEFAULTS, Settings
 
+# Hotspots from the busiest down.
+DENSITY_ORDER = ("-point_count", "cluster_id")
+
 # How each cell measure combines. Distinct counts add up, so a vehicle in two cells counts twice.
 _ROLL_UPS = {
     "unique_records": "sum",

@@ -55,4 +55,5 @@ def refresh_cell_features(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in (merges.first_load(data.records), merges.as_delivery(data.updates)):
         merges.append_new_events(events, delivery, data.settings)
         refresh.refresh_cells(cells, events, data.settings)
-    return cells.read().select(*cell_columns(), "added_events", "is_new_cell")
+    saved = cells.read().select(*cell_columns(), "added_events", "is_new_cell")
+    return saved.drop("grid_lat", "grid_lon")

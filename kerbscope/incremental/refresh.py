@@ -4,18 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
+from heapq import nlargest
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbscope.features.cells import cell_summary, describe_cells, with_cell_inputs
 from kerbscope.features.fields import CELL_KEY
-from kerbscope.operators.frames import assign
+from kerbscope.functions.times import date_of
+from kerbscope.operators.frames import aggregate, assign
 from kerbscope.operators.summaries import Summary
 from kerbscope.settings import DEFAULTS, Settings
 from kerbscope.sources.layered_table import LayeredTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_MOST_RANGES = 8
+
 
 def _unchanged(frame: DataFrame) -> DataFrame:
     return frame
@@ -27,12 +32,16 @@ def refresh_summary(
     summary: Summary,
     prepare: Transform = _unchanged,
     finish: Transform = _unchanged,
+    time_key: str | None = None,
 ) -> None:
     """Upsert the summary rows that the layers added to ``source`` since the last refresh change.
 
     The new layer of ``target`` takes the number of the last source layer that it covers, so a
     refresh that is repeated or was interrupted counts nothing twice. ``prepare`` adds the columns
     that the summary reads, and ``finish`` adds columns derived from it.
+
+    If one of the keys is an instant, name it in ``time_key``. Layers are then sorted by it, and
+    only the days that gained rows are read of the earlier ones.
     """
     covered, newest = target.last_layer(), source.last_layer()
     if covered == newest:
@@ -41,8 +50,25 @@ def refresh_summary(
         changed = summary.of(prepare(source.read(newest)))
     else:
         added = prepare(source.added(covered, newest))
-        changed = summary.updated(target.lookup(added), prepare(source.read(covered)), added)
-    target.write(finish(changed), newest)
+        touched = _on_days_of(added, time_key) if time_key else "true"
+        history = prepare(source.read(covered)).where(touched)
+        changed = summary.updated(target.lookup(added, touched), history, added)
+    changed = finish(changed)
+    target.write(changed.sortWithinPartitions(time_key) if time_key else changed, newest)
+
+
+def _on_days_of(rows: DataFrame, instant: str) -> str:
+    """A condition of a few time ranges that holds all ``rows``, in a form that Parquet can use."""
+    days = sorted(aggregate(rows, days=f"collect_set(unix_date({date_of(instant)}))").first().days)
+    if not days:
+        return "false"
+    widest_gaps = nlargest(_MOST_RANGES - 1, pairwise(days), key=lambda gap: gap[1] - gap[0])
+    ends = [days[0], *chain(*sorted(widest_gaps)), days[-1]]
+    return " OR ".join(
+        f"{instant} >= timestamp_seconds({first * 86400})"
+        f" AND {instant} < timestamp_seconds({(last + 1) * 86400})"
+        for first, last in zip(ends[::2], ends[1::2])
+    )
 
 
 def cell_table(spark: SparkSession, path: str) -> LayeredTable:

@@ -10,6 +10,20 @@ from kerbscope.sources.dataset import Dataset
 from kerbscope.sources.run_folder import RunFolder
 
 
+def vehicle_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickets behind each vehicle's count, once each however many labels they have."""
+    return vehicles.vehicle_records(Study.of(spark, data_dir).events).select(
+        "vehicle_number",
+        "id",
+        "source_order",
+        "created_datetime",
+        "vehicle_type",
+        "latitude",
+        "longitude",
+        "police_station",
+    )
+
+
 def repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vehicle's records, first and last sighting, reported types and chronic flag."""
     return vehicles.repeat_offenders(Study.of(spark, data_dir).events)

@@ -71,7 +71,10 @@ def attach_by_group(frame: DataFrame, per_group: DataFrame, by: Sequence[str]) -
 def with_group_aggregates(
     frame: DataFrame, by: Sequence[str], rows: int, /, **aggregates: str
 ) -> DataFrame:
-    """Add aggregates of each row's group: by a window if the table fits a task, else by a join."""
+    """Add aggregates of each row's group, of which none has more than ``rows`` rows.
+
+    A window does it if that fits one task, and a join otherwise.
+    """
     if rows <= task_rows(frame.sparkSession):
         return assign(frame, **{name: f"{call} {over(by)}" for name, call in aggregates.items()})
     frame = materialise(frame)

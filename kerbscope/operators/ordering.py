@@ -7,6 +7,7 @@ slices add up to, or end with, across the cuts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -106,12 +107,14 @@ def in_order(
     Unless ``rows`` shows that the table fits one task, it is split into even ranges and
     checkpointed. Only a group at the end of a range can be cut, so the slices are few.
     """
-    if rows is not None and rows <= task_rows(frame.sparkSession):
+    spark = frame.sparkSession
+    if rows is not None and rows <= task_rows(spark):
         return OrderedGroups(frame, by, order)
 
-    spread = frame.repartitionByRange(*map(F.expr, [*by, *order]))
+    needed = math.ceil((rows or 0) / task_rows(spark))
+    ranges = max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spread = frame.repartitionByRange(ranges, *map(F.expr, [*by, *order]))
     spread = materialise(assign(spread, _range="spark_partition_id()", _group=group_key(by)))
-    ranges = max(spread.rdd.getNumPartitions(), 1)
     ends = aggregate(spread, ["_range"], _group="max(_group)")
     at_end = aggregate(ends, ["_group"], _is_cut="any(true)")
     marked = lookup_join(spread, at_end, ["_group"], "left", ranges)

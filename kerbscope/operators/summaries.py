@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -38,6 +38,22 @@ class Summary:
             return aggregate(frame, self.keys, **sums)
         return self._fold(self._contributions(self._tally(frame), "true"))
 
+    def of_nested(
+        self, frame: DataFrame, widest: Sequence[str], widen: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Summary rows for nested groups, such as the map tiles of several zoom levels.
+
+        ``frame`` has the finest keys. ``widen`` repeats a row with the keys of each group around
+        it, and the ``widest`` expressions name the outermost one. Tallies are brought together by
+        that group once, so the further levels need no shuffle of their own.
+        """
+        outer = {f"_outer_{at}": value for at, value in enumerate(widest)}
+        together = [*outer, "_facet", *self._facets]
+        tallies = assign(self._tally(frame), **outer).repartition(*together)
+        sums = {name: f"sum({name})" for name in ["_rows", *self.sums]}
+        widened = aggregate(widen(tallies), [*together, *self.keys], **sums)
+        return self._fold(self._contributions(widened, "true"))
+
     def updated(self, current: DataFrame, history: DataFrame, added: DataFrame) -> DataFrame:
         """``current``, summary rows of ``history``, with the ``added`` rows taken in.
 

@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from kerbscope.functions.numbers import percent
+from kerbscope.hotspots.clustering import DENSITY_ORDER
 from kerbscope.operators.frames import aggregate, materialise, row_count, top_rows, with_scalars
 from kerbscope.operators.ordering import in_order
 from kerbscope.settings import DEFAULTS, Settings
 
-DENSITY_ORDER = ("-point_count", "cluster_id")
-
 
 def coverage_gain(ranked: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row with the impact that either choice of ``top_k`` hotspots covers, and the gain."""

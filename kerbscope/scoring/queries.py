@@ -10,7 +10,7 @@ from kerbscope.features.cells import ALL_MEASURES, SCORING_MEASURES
 from kerbscope.hotspots.clustering import roll_up
 from kerbscope.plans import stages
 from kerbscope.plans.study import Study
-from kerbscope.scoring import impact
+from kerbscope.scoring import backtest, impact
 from kerbscope.sources.run_folder import RunFolder
 
 _RANKING_COLUMNS = (
@@ -78,3 +78,9 @@ def daytime_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hotspots that enforcement sees less by day than the city as a whole."""
     study = Study.of(spark, data_dir, [*SCORING_MEASURES, "daytime_count"])
     return impact.daytime_blind_spots(study.ranked, study.cells)
+
+
+def ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's events at last month's top hotspots, by score and by density."""
+    monthly = Study.of(spark, data_dir).per_month()
+    return backtest.ranking_backtest(monthly.clustered_cells, monthly.ranked)

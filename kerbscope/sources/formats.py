@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from kerbscope.sources import storage
 
-_SCHEMA_FILE = "_schema.json"
+SCHEMA_FILE = "_schema.json"
 _INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
 
 _OPTIONS = {
@@ -38,7 +38,7 @@ def save(frame: DataFrame, path: str, kind: str = "parquet", replace: bool = Tru
     """Write ``frame`` to the folder ``path``, which must be new unless ``replace`` is set."""
     mode = "overwrite" if replace else "errorifexists"
     frame.write.format(kind).options(**_OPTIONS[kind]).mode(mode).save(path)
-    storage.write_text(frame.sparkSession, f"{path}/{_SCHEMA_FILE}", frame.schema.json())
+    storage.write_text(frame.sparkSession, f"{path}/{SCHEMA_FILE}", frame.schema.json())
 
 
 def is_saved(spark: SparkSession, path: str) -> bool:
@@ -63,7 +63,7 @@ def read_json_document(spark: SparkSession, path: str, schema: str | StructType)
 def _saved_schema(spark: SparkSession, path: str) -> StructType | None:
     try:
         return StructType.fromJson(
-            json.loads(storage.read_text(spark, f"{path}/{_SCHEMA_FILE}") or "")
+            json.loads(storage.read_text(spark, f"{path}/{SCHEMA_FILE}") or "")
         )
     except json.JSONDecodeError:
         return None

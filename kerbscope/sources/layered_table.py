@@ -62,13 +62,17 @@ class LayeredTable:
         layers = [layer for layer in self._complete(self.path) if after < layer <= through]
         return self._load(layers).drop("layer")
 
-    def lookup(self, batch: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``batch``."""
+    def lookup(self, batch: DataFrame, within: str = "true") -> DataFrame:
+        """The current rows of the keys that occur in ``batch``.
+
+        ``within`` is a condition on the key that all of them meet, to spare the scan some reading.
+        """
         base, changes = self._base_and_changes(None)
         if changes is None:
-            return matching_rows(base, batch, self.key)
-        versions = matching_rows(assign(base, layer="-1").unionByName(changes), batch, self.key)
-        return first_per_key(versions, self.key, ["layer DESC"]).drop("layer")
+            return matching_rows(base.where(within), batch, self.key)
+        versions = assign(base, layer="-1").unionByName(changes).where(within)
+        matching = matching_rows(versions, batch, self.key)
+        return first_per_key(matching, self.key, ["layer DESC"]).drop("layer")
 
     def compact(self) -> None:
         """Save a snapshot, after which reads skip all layers written so far."""
@@ -80,7 +84,7 @@ class LayeredTable:
         return f"{self.path}/layer={layer}"
 
     def _complete(self, folder: str) -> list[int]:
-        paths = storage.find(self.spark, folder, "layer=*/_SUCCESS")
+        paths = storage.find(self.spark, folder, f"layer=*/{formats.SCHEMA_FILE}")
         layers = sorted(int(_LAYER_NUMBER.search(path)[1]) for path in paths)
         # Layers are written in order, so only the newest can have been interrupted.
         if layers and not formats.is_saved(self.spark, f"{folder}/layer={layers[-1]}"):

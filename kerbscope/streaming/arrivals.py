@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from itertools import pairwise, zip_longest
+from threading import Lock
 from types import MappingProxyType
 from typing import Any
 
@@ -26,6 +27,9 @@ _STATE_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's settings as it starts, so only one may set them at a time.
+_STARTING = Lock()
+
 
 class Inbox:
     """A folder in which Parquet files arrive, whole and in the order of their records."""
@@ -52,9 +56,8 @@ def start(
 
     A new stream gets one RocksDB store per core of the cluster, and keeps that number for good.
     """
-    with session_conf(
-        spark, {**_STATE_CONF, "spark.sql.shuffle.partitions": str(parallelism(spark))}
-    ):
+    conf = {**_STATE_CONF, "spark.sql.shuffle.partitions": str(parallelism(spark))}
+    with _STARTING, session_conf(spark, conf):
         return writer.option(
             "checkpointLocation", f"{folder}/checkpoint"
         ).trigger(**trigger).start()

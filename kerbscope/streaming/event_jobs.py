@@ -125,10 +125,11 @@ class CellHoursJob(EventJob):
     def _select(self, events: DataFrame) -> DataFrame:
         timed = assign(events, hour_start=hour_start("created_datetime", self.settings.time_zone))
         placed = with_cell(timed.where("hour_start IS NOT NULL"), self.settings)
-        return placed.select(*self._summary.keys, "vehicle_number")
+        sightings = placed.select(*self._summary.keys, "vehicle_number")
+        return sightings.sortWithinPartitions("hour_start")
 
     def _follow_up(self, batch: int) -> None:
-        refresh_summary(self.counts, self.events, self._summary)
+        refresh_summary(self.counts, self.events, self._summary, time_key="hour_start")
 
 
 class ChronicAlertsJob(EventJob):

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from kerbscope.catalog import named_queries
 from kerbscope.session import BROADCAST_ROWS, TASK_ROWS, build_session, session_conf
+from tests.helpers import SqlAnswers
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -17,15 +21,13 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+def spark() -> Iterator[SparkSession]:
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # The tests are many short jobs, for which the optimising compiler only costs time.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.default.parallelism": "3",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and with daylight saving, so that any reliance on it shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -46,6 +48,30 @@ def data_dir(data_root: Path, pytestconfig: pytest.Config) -> str:
     return str(data_root / pytestconfig.getoption("dataset"))
 
 
+@pytest.fixture(scope="session")
+def answers(data_dir: str) -> SqlAnswers:
+    return SqlAnswers(data_dir)
+
+
+@pytest.fixture(scope="session")
+def ask(spark: SparkSession, data_dir: str, request: pytest.FixtureRequest) -> Callable:
+    """Gives the result of a named query on the data set, as an Arrow table.
+
+    On small data a query mostly waits for its next job, so those that the selected tests have as
+    their ``query`` parameter all run ahead, several at a time.
+    """
+    queries = named_queries()
+
+    def run(name: str) -> pa.Table:
+        return queries[name](spark, data_dir).toArrow()
+
+    calls = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
+    wanted = dict.fromkeys(call["query"] for call in calls if "query" in call)
+    with ThreadPoolExecutor(6) as threads:
+        results = {name: threads.submit(run, name) for name in wanted}
+    return lambda name: results[name].result() if name in results else run(name)
+
+
 @pytest.fixture(params=["small plans", "large plans"])
 def either_plan(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Runs a test twice, the second time with limits so low that a few rows count as huge."""

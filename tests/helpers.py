@@ -9,6 +9,8 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from kerbscope import sql
 from kerbscope.sources.schema import RECORD_SCHEMA, SOURCE_COLUMNS, UPDATE_SCHEMA
@@ -53,12 +55,16 @@ def updates(spark: SparkSession, delivery_no: int, *changes: dict[str, Any]) ->
 
 def table(spark: SparkSession, schema: str, rows: Sequence[Any]) -> DataFrame:
     """A small table from tuples or dicts."""
-    return spark.createDataFrame(list(rows), schema).coalesce(2)
+    fields = StructType.fromDDL(schema)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """Some or all columns as sorted tuples, with instants as plain UTC datetimes."""
-    return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
+    if isinstance(result, DataFrame):
+        return _sorted_rows((result.select(*columns) if columns else result).toArrow())
+    return _sorted_rows(result.select(columns) if columns else result)
 
 
 def assert_rows(actual: Sequence[Any], expected: Sequence[Any]) -> None:
@@ -93,9 +99,9 @@ class SqlAnswers:
         """The sorted rows of a query."""
         return _sorted_rows(self.query(text, uses))
 
-    def assert_matches(self, name: str, frame: DataFrame) -> None:
+    def assert_matches(self, name: str, result: pa.Table) -> None:
         """The same columns, types and rows as the statement of that name."""
-        actual, expected = _plain(frame.toArrow()), _plain(self.query(f"FROM {name}", [name]))
+        actual, expected = _plain(result), _plain(self.query(f"FROM {name}", [name]))
         assert actual.schema.names == expected.schema.names
         assert actual.schema.types == expected.schema.types
         assert_rows(_sorted_rows(actual), _sorted_rows(expected))

@@ -10,7 +10,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from kerbscope.catalog import named_queries
 from kerbscope.cleaning.events import clean_events
 from kerbscope.hotspots.clustering import cluster_cells
 from kerbscope.hotspots.density_peaks import cluster_by_peaks
@@ -21,27 +20,18 @@ from kerbscope.network.graph import hotspot_graph
 from kerbscope.offenders import plates, sketches
 from kerbscope.operators.frames import assign, materialise
 from kerbscope.settings import Settings
-from tests.helpers import SqlAnswers, assert_rows, records, rows_of, table
+from tests.helpers import assert_rows, records, rows_of, table
 
 JULY = date(2025, 7, 1)
 
 
-@pytest.fixture(scope="module")
-def answers(data_dir):
-    return SqlAnswers(data_dir)
-
-
-@pytest.fixture
-def ask(spark, data_dir):
-    return lambda name: named_queries()[name](spark, data_dir)
-
-
 def area_under_curve(outcomes, scores):
     hits = outcomes.to_numpy(bool)
     return (scores.rank()[hits].mean() - (hits.sum() + 1) / 2) / (~hits).sum()
 
 
-def test_distinct_estimates_are_within_five_percent(ask, answers):
+@pytest.mark.parametrize("query", ["approx_distinct_counts"])
+def test_distinct_estimates_are_within_five_percent(ask, answers, query):
     exact = answers.rows(
         """SELECT ['station_month', 'station', NULL, 'city'][grouping(police_station, month) + 1],
                   police_station, month, count(*),
@@ -50,7 +40,7 @@ def test_distinct_estimates_are_within_five_percent(ask, answers):
            GROUP BY ROLLUP (police_station, month)""",
         ["clean_events"],
     )
-    for found, true in zip(rows_of(ask("approx_distinct_counts")), exact, strict=True):
+    for found, true in zip(rows_of(ask(query)), exact, strict=True):
         assert found[:4] == true[:4]
         assert found[4:] == pytest.approx(true[4:], rel=0.05, abs=2)
 
@@ -61,11 +51,12 @@ def test_sketches_count_the_empty_plate_but_not_a_missing_id(spark):
     assert rows_of(estimates, "approx_vehicles", "approx_records") == [(1, 0)] * 3
 
 
-def test_lag_quantiles_are_within_half_a_percent_of_their_rank(ask, answers):
+@pytest.mark.parametrize("query", ["approx_lag_quantiles"])
+def test_lag_quantiles_are_within_half_a_percent_of_their_rank(ask, answers, query):
     lags = """SELECT police_station, list_sort(list(lag_hours))
               FROM record_lags WHERE lag_hours IS NOT NULL GROUP BY 1"""
     exact = answers.rows(lags, ["record_lags"])
-    for found, (station, hours) in zip(rows_of(ask("approx_lag_quantiles")), exact, strict=True):
+    for found, (station, hours) in zip(rows_of(ask(query)), exact, strict=True):
         assert found[:2] == (station, len(hours))
         for share, estimate in zip((0.5, 0.9, 0.99), found[2:]):
             low = max(math.floor((share - 0.005) * len(hours)), 1)
@@ -86,13 +77,14 @@ def test_frequent_plates_are_found_among_more_plates_than_the_sketch_holds(spark
     assert rows_of(plates.frequent_plates(records(spark, {"vehicle_number": None}))) == []
 
 
-def test_frequent_plates_of_the_data_set(ask, answers):
+@pytest.mark.parametrize("query", ["approx_frequent_vehicles"])
+def test_frequent_plates_of_the_data_set(ask, answers, query):
     counts = dict(
         answers.rows(
             "SELECT vehicle_number, count(vehicle_number) FROM violation_records GROUP BY 1"
         )
     )
-    total, found = sum(counts.values()), rows_of(ask("approx_frequent_vehicles"))
+    total, found = sum(counts.values()), rows_of(ask(query))
     assert {plate for plate, rows in counts.items() if rows > total / 1000} <= {
         row[0] for row in found
     }
@@ -101,8 +93,9 @@ def test_frequent_plates_of_the_data_set(ask, answers):
         assert abs(estimate - counts[plate]) <= max(total / 2000, 1)
 
 
-def test_the_sampled_silhouette_is_that_of_the_sample(ask):
-    sample = ask("cluster_sample").toPandas()
+@pytest.mark.parametrize("query", ["sampled_silhouette"])
+def test_the_sampled_silhouette_is_that_of_the_sample(ask, query):
+    sample = ask("cluster_sample").to_pandas()
     places = (sample.latitude + 1j * sample.longitude).to_numpy()
     totals = pd.DataFrame(np.abs(places[:, None] - places)).groupby(sample.cluster_id).sum()
     sizes = sample.cluster_id.value_counts()[totals.index].to_numpy()[:, None]
@@ -110,7 +103,7 @@ def test_the_sampled_silhouette_is_that_of_the_sample(ask):
     own = (totals.to_numpy() / np.maximum(sizes - 1, 1) * is_own).sum(axis=0)
     other = np.where(is_own, np.inf, totals.to_numpy() / sizes).min(axis=0)
     scores = np.where(own > 0, (other - own) / np.maximum(own, other), 0)
-    found = ask("sampled_silhouette").first()
+    (found,) = ask(query).to_pandas().itertuples()
     assert found.sampled_cells == len(sample) == min(found.clustered_cells, 5000)
     assert found.silhouette == pytest.approx(scores.mean(), abs=1e-9)
 
@@ -131,16 +124,18 @@ def test_centrality_from_a_third_of_the_sources_is_close(spark):
     assert not estimate[exact == 0].any()
 
 
-def test_kerb_level_centrality_is_close_to_the_exact_one(ask, answers):
-    query = """SELECT cluster_id, point_count, betweenness_centrality
+@pytest.mark.parametrize("query", ["approx_betweenness"])
+def test_kerb_level_centrality_is_close_to_the_exact_one(ask, answers, query):
+    paths = """SELECT cluster_id, point_count, betweenness_centrality
                FROM scoped_centrality WHERE scope = 'kerb'"""
-    exact = np.array(answers.rows(query, ["scoped_centrality"]))
-    assert np.array(rows_of(ask("approx_betweenness"))) == pytest.approx(exact, abs=0.02)
+    exact = np.array(answers.rows(paths, ["scoped_centrality"]))
+    assert np.array(rows_of(ask(query))) == pytest.approx(exact, abs=0.02)
 
 
-def test_shortened_routes_visit_the_same_hotspots_in_less_distance(ask, answers):
+@pytest.mark.parametrize("query", ["shortened_patrol_routes"])
+def test_shortened_routes_visit_the_same_hotspots_in_less_distance(ask, answers, query):
     planned = answers.rows("FROM requested_patrol_plans", ["requested_patrol_plans"])
-    shortened = rows_of(ask("shortened_patrol_routes"))
+    shortened = rows_of(ask(query))
     for (*key, planned_km, km, order), (*same_key, _, true_km, stops) in zip(
         shortened, planned, strict=True
     ):
@@ -149,9 +144,10 @@ def test_shortened_routes_visit_the_same_hotspots_in_less_distance(ask, answers)
     assert sum(row[4] for row in shortened) < 0.95 * sum(row[3] for row in shortened)
 
 
-def test_patrol_zones_are_compact_and_settled(ask, answers):
+@pytest.mark.parametrize("query", ["patrol_zones"])
+def test_patrol_zones_are_compact_and_settled(ask, answers, query):
     cells = answers.query("FROM build_features", ["build_features"]).to_pandas().merge(
-        ask("patrol_zones").toPandas()
+        ask(query).to_pandas()
     )
     place = (111 * cells.latitude + 102j * cells.longitude).to_numpy()
     centre = (111 * cells.zone_lat + 102j * cells.zone_lon).to_numpy()
@@ -166,13 +162,14 @@ def test_patrol_zones_are_compact_and_settled(ask, answers):
     assert weight @ np.abs(place - centre) ** 2 <= 0.15 * (weight @ spread)
 
 
-def test_time_profiles_explain_more_than_one_group_does(ask, answers):
+@pytest.mark.parametrize("query", ["hotspot_time_profiles"])
+def test_time_profiles_explain_more_than_one_group_does(ask, answers, query):
     events = answers.query(
         "FROM hotspot_events WHERE cluster_id >= 0", ["hotspot_events"]
     ).to_pandas()
     counts = pd.crosstab(events.cluster_id, events.hour)
     shares = counts.div(counts.sum(axis=1), axis=0)
-    found = ask("hotspot_time_profiles").toPandas().set_index("cluster_id").sort_index()
+    found = ask(query).to_pandas().set_index("cluster_id").sort_index()
     assert list(found.timed_events) == list(counts.sum(axis=1))
     assert list(found.peak_hour) == list(counts.idxmax(axis=1))
     means = shares.groupby(found.profile_id).mean()
@@ -183,8 +180,9 @@ def test_time_profiles_explain_more_than_one_group_does(ask, answers):
     assert (found.profile_distance**2).sum() <= 0.93 * ((shares - shares.mean()) ** 2).sum().sum()
 
 
-def test_rejection_is_predicted_on_unseen_tickets(ask):
-    tickets = ask("predict_ticket_rejection").toPandas()
+@pytest.mark.parametrize("query", ["predict_ticket_rejection"])
+def test_rejection_is_predicted_on_unseen_tickets(ask, query):
+    tickets = ask(query).to_pandas()
     assert tickets.id.is_unique and tickets.rejection_probability.between(0, 1).all()
     decided = tickets.dropna()
     assert area_under_curve(decided.was_rejected, decided.rejection_probability) >= 0.65
@@ -193,15 +191,17 @@ def test_rejection_is_predicted_on_unseen_tickets(ask):
     )
 
 
-def test_reoffence_is_predicted_for_an_unseen_month(ask):
-    known = ask("predict_reoffence").toPandas()
+@pytest.mark.parametrize("query", ["predict_reoffence"])
+def test_reoffence_is_predicted_for_an_unseen_month(ask, query):
+    known = ask(query).to_pandas()
     assert known.vehicle_number.is_unique and known.reoffence_probability.between(0, 1).all()
     assert area_under_curve(known.reoffended, known.reoffence_probability) >= 0.75
     assert 0.5 <= known.reoffence_probability.mean() / known.reoffended.mean() <= 2
 
 
-def test_the_forecast_beats_last_week(ask, answers):
-    days = ask("forecast_cell_demand").toPandas()
+@pytest.mark.parametrize("query", ["forecast_cell_demand"])
+def test_the_forecast_beats_last_week(ask, answers, query):
+    days = ask(query).to_pandas()
     daily = """SELECT grid_row, grid_col, event_date, count(*)
                FROM placed_events WHERE event_date IS NOT NULL GROUP BY ALL"""
     counts = {row[:3]: row[3] for row in answers.rows(daily, ["placed_events"])}
@@ -294,8 +294,9 @@ def test_peaks_separate_a_dense_centre_and_still_find_a_sparse_suburb(spark):
     assert one_radius.select("cluster_id").distinct().count() == 1
 
 
-def test_variable_density_hotspots_hold_most_events_at_many_scales(ask, answers):
-    hotspots = ask("variable_density_hotspots").toPandas()
+@pytest.mark.parametrize("query", ["variable_density_hotspots"])
+def test_variable_density_hotspots_hold_most_events_at_many_scales(ask, answers, query):
+    hotspots = ask(query).to_pandas()
     ((events,),) = answers.rows("SELECT count(*) FROM clean_events", ["clean_events"])
     assert sorted(hotspots.cluster_id) == list(range(len(hotspots)))
     assert events / 2 < hotspots.point_count.sum() < events
@@ -322,8 +323,9 @@ def test_withheld_daytime_patrols_are_estimated_from_the_rest(spark):
         assert hotspot.unseen_low < truth[hotspot.cluster_id] < hotspot.unseen_high
 
 
-def test_every_hotspot_gets_a_daytime_estimate_within_its_range(ask, answers):
-    found = ask("estimate_unseen_daytime")
+@pytest.mark.parametrize("query", ["estimate_unseen_daytime"])
+def test_every_hotspot_gets_a_daytime_estimate_within_its_range(ask, answers, query):
+    found = ask(query)
     exact = answers.rows(
         "SELECT cluster_id, daytime_count FROM detect_hotspots", ["detect_hotspots"]
     )

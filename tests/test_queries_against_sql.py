@@ -6,16 +6,8 @@ import pytest
 
 from kerbscope import sql
 from kerbscope.catalog import named_queries
-from tests.helpers import SqlAnswers
 
-QUERIES = {name: query for name, query in named_queries().items() if sql.has_statement(name)}
 
-
-@pytest.fixture(scope="module")
-def answers(data_dir):
-    return SqlAnswers(data_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_statement(spark, data_dir, answers, name):
-    answers.assert_matches(name, QUERIES[name](spark, data_dir))
+@pytest.mark.parametrize("query", list(filter(sql.has_statement, named_queries())))
+def test_query_matches_its_statement(ask, answers, query):
+    answers.assert_matches(query, ask(query))
