@@ -5,9 +5,10 @@ from __future__ import annotations
 import argparse
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbscope.catalog import named_queries
@@ -50,7 +51,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return
     try:
         options.command(spark or build_session(), options)
-    except (FileNotFoundError, NoHotspotsError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, NoHotspotsError, ValueError) as error:
         raise SystemExit(f"kerbscope: {error}") from error
 
 
@@ -58,35 +59,28 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kerbscope", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(
-        name: str, command: Callable[..., None], tunable: bool = False
-    ) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    def add(name: str, command: Callable[..., None], about: str = "") -> argparse.ArgumentParser:
+        about = about or command.__doc__
+        sub = commands.add_parser(name, help=about, description=about)
         sub.set_defaults(command=command)
-        if tunable:
-            sub.add_argument("--settings", type=Path, help="JSON file with fields of Settings")
-            for setting, kind in _SETTING_OPTIONS.items():
-                sub.add_argument("--" + setting.replace("_", "-"), type=kind)
         return sub
 
-    run = add("run", _run, tunable=True)
-    run.add_argument("folder", help="where the stages keep their outputs")
-    source = run.add_mutually_exclusive_group()
-    source.add_argument("--csv", help="a CSV export, or a folder to search for them")
-    source.add_argument("--table", help="a Parquet table of loaded records")
-    run.add_argument("--pattern", default=EXPORT_PATTERN, help="names of exports in a folder")
+    run = _with_run_options(add("run", _run), reads_records=True)
     run.add_argument("--stages", nargs="+", choices=runs.STAGE_NAMES, default=runs.STAGE_NAMES)
+    for stage in runs.STAGES:
+        alone = add(stage.name, _run, f"Run only the stage that saves {', '.join(stage.tables)}.")
+        _with_run_options(alone, reads_records=stage.step is None).set_defaults(stages=[stage.name])
 
     add("resume", _resume).add_argument("folder", help="the folder of the interrupted run")
     add("dashboard", _dashboard).add_argument("folder", help="the folder of a finished run")
 
-    merge = add("merge", _merge, tunable=True)
+    merge = _with_setting_options(add("merge", _merge))
     merge.add_argument("folder", help="where the growing tables are kept")
     merge.add_argument("--records", help="the Parquet table of the first load")
     merge.add_argument("--updates", help="a Parquet table of later deliveries")
     merge.add_argument("--compact", action="store_true", help="save snapshots for faster reads")
 
-    stream = add("stream", _stream, tunable=True)
+    stream = _with_setting_options(add("stream", _stream))
     stream.add_argument("job", choices=[*_RECORD_JOBS, "hotspot-activity", "validation-matches"])
     stream.add_argument("folder", help="where the job keeps its tables and checkpoint")
     stream.add_argument("--records", help="the folder in which records arrive")
@@ -104,6 +98,26 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _with_setting_options(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    parser.add_argument("--settings", type=Path, help="JSON file with fields of Settings")
+    for setting, kind in _SETTING_OPTIONS.items():
+        parser.add_argument("--" + setting.replace("_", "-"), type=kind)
+    return parser
+
+
+def _with_run_options(
+    parser: argparse.ArgumentParser, reads_records: bool
+) -> argparse.ArgumentParser:
+    parser.add_argument("folder", help="where the stages keep their outputs")
+    parser.set_defaults(csv=None, table=None)
+    if reads_records:
+        source = parser.add_mutually_exclusive_group()
+        source.add_argument("--csv", help="a CSV export, or a folder to search for them")
+        source.add_argument("--table", help="a Parquet table of loaded records")
+        parser.add_argument("--pattern", default=EXPORT_PATTERN, help="file names to search for")
+    return _with_setting_options(parser)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run all five stages, or some of them, and print their statistics."""
     run, source = RunFolder(spark, options.folder), None
@@ -159,9 +173,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         job, inputs = _RECORD_JOBS[options.job](spark, options.folder, settings), ["records"]
     elif options.job == "hotspot-activity":
         run = RunFolder(spark, needed("run"))
-        job, inputs = event_jobs.HotspotActivityJob(
-            run, options.folder, runs.last_settings(run)
-        ), ["updates"]
+        job = event_jobs.HotspotActivityJob(run, options.folder, runs.last_settings(run))
+        inputs = ["updates"]
     else:
         job, inputs = ValidationMatchJob(spark, options.folder), ["records", "updates"]
     trigger = {"processingTime": options.every} if options.every else CATCH_UP
@@ -179,7 +192,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _settings(options: argparse.Namespace, base: Settings) -> Settings:
     if options.settings:
-        base = Settings.from_dict(json.loads(options.settings.read_text(encoding="utf-8")))
+        from_file = json.loads(options.settings.read_text(encoding="utf-8"))
+        base = Settings.from_dict({**asdict(base), **from_file})
     chosen = {name: getattr(options, name) for name in _SETTING_OPTIONS}
     return replace(base, **{name: value for name, value in chosen.items() if value is not None})
 

@@ -105,9 +105,7 @@ def parameter_sweep(
     Neighbours are found once, at the widest radius, and all combinations are clustered together.
     """
     trial = ["eps_m", "min_samples"]
-    radii, counts = (
-        f"explode(array({', '.join(map(str, set(v)))}))" for v in (radii_m, min_samples)
-    )
+    radii, counts = _each_of(radii_m), _each_of(min_samples)
     cells = materialise(
         cells.selectExpr(f"{cell_id()} AS node", "latitude", "longitude", "violation_count")
     )
@@ -117,9 +115,9 @@ def parameter_sweep(
         "src_node AS src", "dst_node AS dst", "distance_km", f"{radii} AS eps_m"
     )
     pairs = assign(pairs.where("distance_km <= eps_m / 1000"), min_samples=counts)
-    labels = drop_noise(label_by_density(pairs, "min_samples", trial))
+    labels = label_by_density(pairs, "min_samples", trial, rows * len(radii_m) * len(min_samples))
     clusters = aggregate(
-        lookup_join(labels, cells, ["node"], rows=rows),
+        lookup_join(drop_noise(labels), cells, ["node"], rows=rows),
         [*trial, "cluster_id"],
         cells="count(*)",
         cores="count_if(is_core)",
@@ -137,3 +135,7 @@ def parameter_sweep(
         largest_hotspot_cells="max(cells)",
         clustered_events="sum(events)",
     )
+
+
+def _each_of(numbers: Sequence[int]) -> str:
+    return f"explode(array({', '.join(map(str, set(numbers)))}))"

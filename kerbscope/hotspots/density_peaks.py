@@ -16,7 +16,7 @@ from kerbscope.hotspots.clustering import drop_noise, roll_up
 from kerbscope.operators.components import connected_components
 from kerbscope.operators.dbscan import NOISE
 from kerbscope.operators.frames import aggregate, assign, materialise, row_count, with_scalars
-from kerbscope.operators.joins import lookup_join
+from kerbscope.operators.joins import lookup_join, with_group_aggregates
 from kerbscope.operators.nearest import km_to, nearest_among
 from kerbscope.operators.ordering import in_order
 
@@ -40,31 +40,15 @@ def cluster_by_peaks(cells: DataFrame, neighbours: int = 8, rim: float = 0.05) -
     """
     cells = materialise(assign(cells, node=cell_id()))
     rows = row_count(cells)
-
-    def attach(frame: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-        return lookup_join(frame, lookup, [key], "left", rows)
-
     pairs = materialise(_neighbourhoods(cells, neighbours))
-    closeness = "1 - pow(distance_km / radius_km, 2)"
-    heights = materialise(
-        aggregate(
-            attach(pairs, cells.selectExpr("node AS dst", "violation_count"), "dst"),
-            ["src", "radius_km"],
-            density=f"float(2 * sum(violation_count * ({closeness})) / (pi() * pow(radius_km, 2)))",
-        )
-    )
-    others = heights.selectExpr("src AS dst", "radius_km AS dst_radius", "density AS dst_density")
-    compared = attach(attach(pairs, heights.drop("radius_km"), "src"), others, "dst")
-    is_near = f"distance_km <= {_CLIMB_RADII} * dst_radius"
-    is_uphill = f"{is_near} AND (dst_density, dst) > (density, src)"
-    step = f"min_by(dst, struct(distance_km, dst)) FILTER (WHERE {is_uphill})"
-    hills = connected_components(aggregate(compared, ["src"], dst=f"coalesce({step}, src)"))
+    heights = materialise(_densities(pairs, cells))
+    hills = connected_components(_steps_uphill(pairs, heights))
 
-    placed = attach(attach(cells, heights.withColumnRenamed("src", "node"), "node"), hills, "node")
-    placed = materialise(assign(placed, density="double(density)"))
-    placed = attach(placed, aggregate(placed, ["component"], peak="max(density)"), "component")
+    placed = lookup_join(cells, heights, ["node"], rows=rows)
+    placed = materialise(lookup_join(placed, hills, ["node"], rows=rows))
+    placed = with_group_aggregates(placed, ["component"], rows, peak="max(density)")
     placed = assign(placed, component=f"IF(density >= {double(rim)} * peak, component, NULL)")
-    numbered = attach(placed, _number_hotspots(placed, cells), "component")
+    numbered = lookup_join(placed, _number_hotspots(placed, cells), ["component"], "left", rows)
     return numbered.selectExpr(
         *cells.drop("node").columns,
         "radius_km",
@@ -96,6 +80,27 @@ def _neighbourhoods(cells: DataFrame, neighbours: int) -> DataFrame:
     )
 
 
+def _densities(pairs: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each ``node``'s events per km² within its radius, near cells counting more."""
+    counts = cells.selectExpr("node AS dst", "violation_count")
+    weighted = lookup_join(pairs, counts, ["dst"], rows=row_count(cells))
+    events = "2 * sum(violation_count * (1 - pow(distance_km / radius_km, 2)))"
+    # Single precision keeps the order of a sum's terms from deciding which of two cells is denser.
+    density = f"double(float({events} / (pi() * pow(radius_km, 2))))"
+    return aggregate(assign(weighted, node="src"), ["node", "radius_km"], density=density)
+
+
+def _steps_uphill(pairs: DataFrame, heights: DataFrame) -> DataFrame:
+    """One edge per cell ``src``: to its nearest denser neighbour, or to itself on a peak."""
+    for end in ("src", "dst"):
+        named = heights.toDF(end, f"{end}_radius", f"{end}_density")
+        pairs = lookup_join(pairs, named, [end], rows=row_count(heights))
+    is_near = f"distance_km <= {_CLIMB_RADII} * dst_radius"
+    is_uphill = f"{is_near} AND (dst_density, dst) > (src_density, src)"
+    step = f"min_by(dst, struct(distance_km, dst)) FILTER (WHERE {is_uphill})"
+    return aggregate(pairs, ["src"], dst=f"coalesce({step}, src)")
+
+
 def _number_hotspots(placed: DataFrame, cells: DataFrame) -> DataFrame:
     """The ``place`` from 1 of each hill that stands out from the quietest quarter of the cells."""
     # The exact quartile keeps distinct counts, which number at most the root of twice the events.

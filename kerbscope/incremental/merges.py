@@ -69,7 +69,6 @@ def upsert_versions(versions: LayeredTable, delivery: DataFrame) -> None:
         held = versions.lookup(newest).selectExpr("id", "struct(modified_datetime) AS held")
         compared = lookup_join(newest, held, ["id"], "left", row_count(newest))
         # Structs compare with null as their smallest value.
-        newest = compared.where("held IS NULL OR struct(modified_datetime) > held").select(
-            *newest.columns
-        )
+        is_newer = "held IS NULL OR struct(modified_datetime) > held"
+        newest = compared.where(is_newer).select(*newest.columns)
     versions.write(newest)

@@ -29,10 +29,11 @@ def connected_components(
     nor the ``by`` columns may be null.
     """
     edges = edges.select(*by, "src", "dst")
-    if rows is None:
+    limit = task_rows(edges.sparkSession)
+    if rows is None or rows > limit:
         edges = materialise(edges)
         rows = row_count(edges)
-    if rows <= task_rows(edges.sparkSession):
+    if rows <= limit:
         return _merge_in_partitions(edges.coalesce(1), by)
 
     labels = _contract(edges, by, rows, depth=0)

@@ -26,16 +26,17 @@ def dbscan(
     points = materialise(points)
     rows = row_count(points)
     placed = points.selectExpr(*by, f"{node} AS node", "latitude", "longitude")
-    pairs = radius_join(placed, eps_km, by, rows)
-    labels = label_by_density(
-        pairs.selectExpr(*by, "src_node AS src", "dst_node AS dst"), min_samples, by
-    )
+    near = radius_join(placed, eps_km, by, rows)
+    pairs = near.selectExpr(*by, "src_node AS src", "dst_node AS dst")
+    labels = label_by_density(pairs, min_samples, by, rows)
     labelled = lookup_join(assign(points, node=node), labels, [*by, "node"], rows=rows)
     return labelled.select(*points.columns, "neighbour_count", "is_core", "cluster_id")
 
 
-def label_by_density(pairs: DataFrame, min_samples: int | str, by: Sequence[str] = ()) -> DataFrame:
-    """``node``, ``neighbour_count``, ``is_core`` and ``cluster_id`` from pairs of neighbours.
+def label_by_density(
+    pairs: DataFrame, min_samples: int | str, by: Sequence[str], rows: int
+) -> DataFrame:
+    """``node``, ``neighbour_count``, ``is_core`` and ``cluster_id`` of at most ``rows`` nodes.
 
     ``pairs`` has ``src`` and ``dst`` in both directions, and each node with itself. A node with
     ``min_samples`` neighbours (a number or one of the ``by`` columns) is core. Chains of core
@@ -51,9 +52,9 @@ def label_by_density(pairs: DataFrame, min_samples: int | str, by: Sequence[str]
     )
     counted = assign(counted, is_core=f"neighbour_count >= {min_samples}")
     links = materialise(counted.where("src = dst OR src_is_core AND (src < dst OR NOT is_core)"))
-    rows = row_count(links)
 
-    components = connected_components(links.where("src_is_core AND is_core"), by, rows)
+    components = connected_components(links.where("src_is_core AND is_core"), by, row_count(links))
+    # Each cluster starts with its smallest node, so a running count of those numbers the clusters.
     cores = (
         in_order(components, by, ["component", "node"], rows)
         .running_sums(clusters_so_far="CAST(node = component AS INT)")

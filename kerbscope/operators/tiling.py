@@ -103,9 +103,8 @@ def search_tile(
         row, patch = patches.tiles_within(queries[chunk], limit)
         measured = distances(chunk[row], patch)
         visit, slot = np.nonzero(measured <= limit[row, None])
-        query, target, distance = chunk[row[visit]], members[
-            patch[visit], slot
-        ], measured[visit, slot]
+        query, target = chunk[row[visit]], members[patch[visit], slot]
+        distance = measured[visit, slot]
         order = np.lexsort((target, distance, query))
         if k:
             order = order[_places_in_runs(query[order]) < k]

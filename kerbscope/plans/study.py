@@ -71,9 +71,8 @@ class Study:
 
         Only what scoring needs and the given ``columns`` are kept.
         """
-        return replace(
-            self, events=materialise(self.events.select(*self.by, *_SCORING_INPUTS, *columns))
-        )
+        kept = dict.fromkeys([*self.by, *_SCORING_INPUTS, *columns])
+        return replace(self, events=materialise(self.events.select(*kept)))
 
     @cached_property
     def cells(self) -> DataFrame:

@@ -52,6 +52,8 @@ MISSING_VALUES = (
 WHOLE_FILE_BYTES = 16 * 2**20
 
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# A lone quote inside a field, as in 5" gap, neither opens nor closes anything.
+_STRAY_QUOTE = r'(?<=[^,"])"(?=[^,"\r])'
 _UNQUOTED = """
     IF(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
 _PLAIN_FILE_NAME = re.compile(r"[^._/\\:][^/\\:]*")
@@ -153,12 +155,8 @@ def read_exports(
         "value AS line",
     )
     listing = spark.read.format("binaryFile").options(**options).load(storage.escape_glob(path))
-    large = aggregate(
-        listing.where(f"length > {whole_file_bytes}"), size="sum(length)"
-    ).first().size
-
     order = ["block_start", "line_no"]
-    if large is None:
+    if listing.where(f"length > {whole_file_bytes}").count() == 0:
         return Exports(_split_records(OrderedGroups(lines, ["file_name"], order)), files)
     blocks = files + lines.rdd.getNumPartitions()
     return Exports(_split_records(in_slices(lines, ["file_name"], order, "block", blocks)), files)
@@ -199,7 +197,8 @@ def name_matches(name: str, pattern: str = EXPORT_PATTERN) -> str:
 
 
 def _split_records(lines: OrderedGroups) -> DataFrame:
-    quotes = """octet_length(line) - octet_length(replace(line, '"', ''))"""
+    count = """(octet_length(line) - octet_length(replace(line, '"', '')))"""
+    quotes = f"IF({count} % 2 = 0, 0, {count} - regexp_count(line, {text(_STRAY_QUOTE)}))"
     starts_open, ends_open = "(quotes_through - quotes) % 2 = 1", "quotes_through % 2 = 1"
     numbered = (
         lines.with_columns(quotes=quotes)

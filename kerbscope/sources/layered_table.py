@@ -31,19 +31,19 @@ class LayeredTable:
 
     def last_layer(self) -> int | None:
         """The number of the newest complete layer, or None if nothing was saved yet."""
-        return max(self._complete(self.path), default=None)
+        return max(self._complete(self.path) or self._complete(self._snapshots), default=None)
 
     def has(self, layer: int) -> bool:
-        """Whether a layer is complete."""
-        return formats.is_saved(self.spark, self._folder(layer))
+        """Whether the table has got as far as a layer."""
+        last = self.last_layer()
+        return last is not None and layer <= last
 
     def write(self, rows: DataFrame, layer: int | None = None) -> None:
-        """Save rows as the given layer unless that is complete, or else as the next one."""
-        if layer is None:
-            last = self.last_layer()
-            layer = 0 if last is None else last + 1
-        if not self.has(layer):
-            formats.save(rows, self._folder(layer))
+        """Save rows as the next layer, or as the given one unless the table already has it."""
+        last = self.last_layer()
+        following = 0 if last is None else last + 1
+        if layer is None or layer >= following:
+            formats.save(rows, self._folder(following if layer is None else layer))
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after the layer ``through``."""
@@ -60,7 +60,7 @@ class LayeredTable:
     def added(self, after: int, through: int) -> DataFrame:
         """The rows written by the layers above ``after``, up to ``through``."""
         layers = [layer for layer in self._complete(self.path) if after < layer <= through]
-        return self._load(layers).drop("layer")
+        return self._load(layers).drop("layer") if layers else self.read().limit(0)
 
     def lookup(self, batch: DataFrame, within: str = "true") -> DataFrame:
         """The current rows of the keys that occur in ``batch``.
@@ -75,7 +75,7 @@ class LayeredTable:
         return first_per_key(matching, self.key, ["layer DESC"]).drop("layer")
 
     def compact(self) -> None:
-        """Save a snapshot, after which reads skip all layers written so far."""
+        """Save a snapshot, after which reads no longer need the layers written so far."""
         last = self.last_layer()
         if last is not None and last not in self._complete(self._snapshots):
             formats.save(self.read(last), f"{self._snapshots}/layer={last}")
@@ -97,13 +97,12 @@ class LayeredTable:
             [layer for layer in self._complete(folder) if through is None or layer <= through]
             for folder in (self.path, self._snapshots)
         )
-        if not layers:
+        if not layers and not snapshots:
             raise formats.MissingOutputError(f"The table at {self.path} has no complete layer.")
         start, folder = (snapshots[-1], self._snapshots) if snapshots else (layers[0], self.path)
         later = [layer for layer in layers if layer > start]
-        return formats.load(
-            self.spark, f"{folder}/layer={start}"
-        ), self._load(later) if later else None
+        base = formats.load(self.spark, f"{folder}/layer={start}")
+        return base, self._load(later) if later else None
 
     def _load(self, layers: Sequence[int]) -> DataFrame:
         schema = formats.load(self.spark, self._folder(layers[-1])).schema.add("layer", "long")

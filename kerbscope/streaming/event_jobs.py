@@ -46,9 +46,8 @@ class EventJob(ABC):
     @property
     def inputs(self) -> list[str]:
         """The columns that the job reads of the arriving records."""
-        return list(
-            dict.fromkeys([*self.order, "id", "violation_type", *COORDINATES, *self.columns])
-        )
+        names = [*self.order, "id", "violation_type", *COORDINATES, *self.columns]
+        return list(dict.fromkeys(names))
 
     def start(self, records: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
         """Start on a stream of raw records, or go on from the checkpoint.
@@ -152,26 +151,10 @@ class ChronicAlertsJob(EventJob):
         return events.where("vehicle_number IS NOT NULL AND id IS NOT NULL").drop("violation")
 
     def _follow_up(self, batch: int) -> None:
-        threshold = self.settings.chronic_records
         early = LayeredTable(self.spark, f"{self.folder}/early_records")
         if not early.has(batch):
-            arrived = self.events.added(batch - 1, batch)
-            records = assign(arrived, is_new="true")
-            if early.last_layer() is not None:
-                held = matching_rows(
-                    early.read().select(*arrived.columns), arrived, ["vehicle_number"]
-                )
-                records = records.unionByName(assign(held, is_new="false"))
-            order = ["is_new", "source_order"]
-            counted = first_per_key(
-                vehicle_records(records, order), ["vehicle_number"], order, threshold, "record_no"
-            )
-            first = f"first(source_order) {over(['vehicle_number'], order)}"
-            early.write(
-                assign(counted, first_source_order=first).where("is_new").drop("is_new"), batch
-            )
-
-        raised = early.added(batch - 1, batch).where(f"record_no = {threshold}")
+            early.write(self._count_on(early, self.events.added(batch - 1, batch)), batch)
+        raised = early.added(batch - 1, batch).where(f"record_no = {self.settings.chronic_records}")
         alerts = raised.selectExpr(
             "vehicle_number",
             "id AS alert_id",
@@ -181,6 +164,18 @@ class ChronicAlertsJob(EventJob):
         )
         self.alerts.write(alerts, batch)
 
+    def _count_on(self, early: LayeredTable, arrived: DataFrame) -> DataFrame:
+        """The arrived records that are among their vehicle's first, numbered on from held ones."""
+        vehicle, order = ["vehicle_number"], ["is_new", "source_order"]
+        records = assign(arrived, is_new="true")
+        if early.last_layer() is not None:
+            held = matching_rows(early.read().select(*arrived.columns), arrived, vehicle)
+            records = records.unionByName(assign(held, is_new="false"))
+        tickets = vehicle_records(records, order)
+        counted = first_per_key(tickets, vehicle, order, self.settings.chronic_records, "record_no")
+        counted = assign(counted, first_source_order=f"first(source_order) {over(vehicle, order)}")
+        return counted.where("is_new").drop("is_new")
+
 
 class HotspotActivityJob(EventJob):
     """Counts the events that later deliveries add, per day and hotspot of a finished run."""

@@ -26,8 +26,10 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g -XX:MetaspaceSize=400m",
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "3",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and with daylight saving, so that any reliance on it shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -124,7 +124,6 @@ def _is_close(got: Any, wanted: Any) -> bool:
     if isinstance(got, (tuple, list)) and isinstance(wanted, (tuple, list)):
         return len(got) == len(wanted) and all(map(_is_close, got, wanted))
     if isinstance(got, float) and wanted is not None:
-        return math.isclose(
-            got, wanted, rel_tol=1e-9, abs_tol=1e-9
-        ) or got != got and wanted != wanted
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return got == wanted

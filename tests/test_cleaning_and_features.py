@@ -105,9 +105,7 @@ def test_cell_figures_skip_missing_values_and_settle_ties(spark):
         spark,
         *({"created_datetime": at(hour), "junction_name": "No Junction"} for hour in (5, 5)),
         *({"created_datetime": at(2, day), "vehicle_number": "v1"} for day in (3, 4)),
-        *[
-            {"created_datetime": None, "vehicle_number": None, "violation_type": "DOUBLE PARKING"}
-        ] * 4,
+        *[dict(created_datetime=None, vehicle_number=None, violation_type="DOUBLE PARKING")] * 4,
         {"latitude": 13.1, "created_datetime": None},
     )
     busy, untimed = cell_features(clean_events(raw)).orderBy("grid_row").collect()

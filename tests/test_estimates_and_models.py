@@ -229,9 +229,8 @@ def history_and_futures():
         for n in range(60)
     ]
     july = {"created_datetime": "2025-07-01 00:00:00", "device_id": "never seen"}
-    return past, [{**july, "validation_status": "approved"}], [
-        {**july, "validation_status": "rejected"}
-    ] * 9
+    quiet = [{**july, "validation_status": "approved"}]
+    return past, quiet, [{**july, "validation_status": "rejected"}] * 9
 
 
 @pytest.mark.parametrize(

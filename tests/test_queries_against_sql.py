@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from kerbscope import sql
@@ -11,3 +13,9 @@ from kerbscope.catalog import named_queries
 @pytest.mark.parametrize("query", list(filter(sql.has_statement, named_queries())))
 def test_query_matches_its_statement(ask, answers, query):
     answers.assert_matches(query, ask(query))
+
+
+def test_the_guide_describes_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    for name, query in named_queries().items():
+        assert f"`{name}`" in guide and query.__doc__ in guide

@@ -97,6 +97,14 @@ def test_resuming_replaces_stale_outputs_and_keeps_the_settings(spark, folder):
     assert run.load("routes").count() == 2
 
 
+def test_a_stage_runs_alone_with_settings_from_a_file(spark, folder, tmp_path, capsys):
+    (tmp_path / "city.json").write_text('{"top_k": 4}')
+    cli.main(["patrols", str(folder), "--settings", str(tmp_path / "city.json")], spark)
+    (statistics,) = json.loads(capsys.readouterr().out).values()
+    assert (statistics["top_k"], statistics["units"]) == (4, 2)
+    assert RunFolder(spark, str(folder)).load("stops").count() == 4
+
+
 def test_resuming_replaces_half_written_outputs(spark, folder):
     (folder / "stops" / "_schema.json").write_text("")
     run = RunFolder(spark, str(folder))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import random
+import shutil
 from datetime import datetime, timezone
 
 import pytest
@@ -39,9 +40,8 @@ def exports(request, spark, tmp_path):
 
 
 def test_records_go_by_each_files_own_header(exports):
-    assert rows_of(
-        exports.records(), "file_name", "record_no", "id", "latitude", "description"
-    ) == [
+    columns = ("file_name", "record_no", "id", "latitude", "description")
+    assert rows_of(exports.records(), *columns) == [
         ("a b+c%20.csv", 1, "1", 13.5, "two\r\n\r\nlines"),
         ("a b+c%20.csv", 2, "2", None, 'say "hi", \\'),
         ("reordered.csv", 1, "3", None, None),
@@ -55,9 +55,8 @@ def test_records_go_by_each_files_own_header(exports):
 def test_the_report_describes_files_without_rejecting_them(spark, exports):
     names = table(spark, "file_name string", [(name,) for name in FILES if name.endswith(".csv")])
     columns = ("observed_column_count", "columns_match_expected", "extra_columns", "row_count")
-    assert rows_of(
-        exports.report(names), "file_name", *columns, "overlong_records", "latitude_null_pct"
-    ) == [
+    report = exports.report(names)
+    assert rows_of(report, "file_name", *columns, "overlong_records", "latitude_null_pct") == [
         ("a b+c%20.csv", 3, False, [], 2, 0, 50.0),
         ("empty.csv", 0, False, [], 0, 0, None),
         ("header.csv", 24, True, [], 0, 0, None),
@@ -80,6 +79,12 @@ def test_one_large_file_is_read_in_blocks_that_cut_through_quoted_fields(spark,
     assert rows_of(found, "record_no", "id", "description") == expected
 
 
+def test_a_stray_quote_swallows_no_later_records(spark):
+    content = 'description,id\n5" gap,1\n"a,b",2\n'
+    exports = read_archive(table(spark, "file_name string, content string", [("a.csv", content)]))
+    assert rows_of(exports.records(), "id", "description") == [("1", '5" gap'), ("2", "a,b")]
+
+
 def test_a_folder_without_exports_is_an_error(spark, tmp_path):
     (tmp_path / "notes.csv").write_text("id\n1\n")
     with pytest.raises(FileNotFoundError, match="police"):
@@ -148,3 +153,16 @@ def test_an_interrupted_layer_is_invisible_and_a_complete_one_final(spark, tmp_p
     saved.write(keyed(spark, ("a", 2)), 1)
     saved.write(keyed(spark, ("repeated", 0)), 1)
     assert rows_of(saved.read()) == [("a", 1), ("a", 2)]
+
+
+def test_a_snapshot_alone_carries_the_table_on(spark, tmp_path):
+    saved = LayeredTable(spark, str(tmp_path / "whole"))
+    for value in (0, 1):
+        saved.write(keyed(spark, ("a", value)))
+    saved.compact()
+    shutil.copytree(tmp_path / "whole" / "_snapshots", tmp_path / "expired" / "_snapshots")
+    expired = LayeredTable(spark, str(tmp_path / "expired"))
+    expired.write(keyed(spark, ("repeated", 1)), 1)
+    expired.write(keyed(spark, ("a", 2)))
+    assert rows_of(expired.read()) == [("a", 0), ("a", 1), ("a", 2)]
+    assert rows_of(expired.added(2, 3)) == []

@@ -39,9 +39,8 @@ def on_a_meridian(*steps):
 
 def test_radius_join_finds_every_pair_anywhere_on_earth(spark, either_plan):
     centres = [(13, 77.5), (-70, 10), (0, 180), (89.999, 0)]
-    places = [
-        place for centre in centres for place in scatter(centre, 0.002, 40)
-    ] + [(13.0, 77.5)] * 2
+    places = [place for centre in centres for place in scatter(centre, 0.002, 40)]
+    places += [(13.0, 77.5)] * 2
     pairs = [(i, j, haversine(a, b)) for i, a in enumerate(places) for j, b in enumerate(places)]
     found = rows_of(radius_join(numbered(spark, places), 0.12), "src_n", "dst_n", "distance_km")
     assert_rows(found, [pair for pair in pairs if pair[2] <= 0.12])
@@ -61,9 +60,8 @@ def test_a_tile_search_equals_brute_force_despite_ties_and_repeats(queries, targ
     asking, offered = (
         np.array(points, dtype=float).reshape(-1, 2) for points in (queries, targets)
     )
-    assert list(
-        zip(*search_tile(asking, np.full(len(asking), float(reach)), offered, k))
-    ) == expected
+    found = search_tile(asking, np.full(len(asking), float(reach)), offered, k)
+    assert list(zip(*found)) == expected
 
 
 def test_tiles_are_even_although_a_third_of_the_points_crowd_together():
@@ -74,9 +72,7 @@ def test_tiles_are_even_although_a_third_of_the_points_crowd_together():
 
 def test_nearest_others_are_exact_at_any_density_and_within_groups(spark, either_plan):
     groups = {
-        "city": scatter((13, 77.5), 0.1, 60) + scatter(
-            (13, 77.5), 1e-5, 60, seed=1
-        ) + [(-40.0, 10.0)],
+        "city": [*scatter((13, 77.5), 0.1, 60), *scatter((13, 77.5), 1e-5, 60, 1), (-40.0, 10.0)],
         "same place": [(13.0, 77.5)] * 7,
         "pair": [(0.0, 179.9), (0.0, -179.9)],
         "alone": [(13.0, 77.5)],

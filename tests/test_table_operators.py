@@ -120,9 +120,8 @@ def test_medians_are_exact(spark, either_plan):
 
 
 def test_the_median_of_nothing_is_null(spark):
-    assert rows_of(
-        exact_medians(table(spark, "value double", []), (), "value", "median")
-    ) == [(None,)]
+    nothing = table(spark, "value double", [])
+    assert rows_of(exact_medians(nothing, (), "value", "median")) == [(None,)]
 
 
 def test_scaling_counts_missing_values_as_zero_and_flattens_tiny_ranges(spark, either_plan):
