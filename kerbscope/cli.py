@@ -87,6 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--updates", help="the folder in which updates arrive")
     stream.add_argument("--run", help="the finished run whose hotspots are watched")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    stream.add_argument("--compact", action="store_true", help="first save snapshots of its tables")
 
     query = add("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name")
@@ -177,6 +178,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         inputs = ["updates"]
     else:
         job, inputs = ValidationMatchJob(spark, options.folder), ["records", "updates"]
+    if options.compact and isinstance(job, event_jobs.EventJob):
+        job.compact()
     trigger = {"processingTime": options.every} if options.every else CATCH_UP
     job.start(*map(arriving, inputs), trigger).awaitTermination()
 

@@ -36,7 +36,10 @@ def k_means(
     partitions = max(_LEAST_PARTITIONS, math.ceil(row_count(points) / _ROWS_PER_PARTITION))
     laid_out = points.repartition(partitions, *key).sortWithinPartitions(*key)
     training = materialise(laid_out.select(array_to_vector("at").alias("features"), "weight"))
-    learner = KMeans(k=k, weightCol="weight", tol=tolerance / 2, maxIter=_MOST_ITERATIONS)
+    # The block solver fails if seeding finds fewer than k distinct points.
+    learner = KMeans(
+        k=k, weightCol="weight", solver="row", tol=tolerance / 2, maxIter=_MOST_ITERATIONS
+    )
     models = [learner.setSeed(seed).fit(training) for seed in range(starts)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     return _with_nearest(

@@ -103,8 +103,7 @@ class _TiledTargets:
     """The targets with their tiles, whose borders come from a sample of bounded size."""
 
     def __init__(self, targets: DataFrame, by: Sequence[str], queries: int, rows: int) -> None:
-        spark = targets.sparkSession
-        tile_rows = min(_TILE_ROWS, task_rows(spark))
+        tile_rows = min(_TILE_ROWS, task_rows(targets.sparkSession))
         self._by = list(by)
         self._shards = max(1, math.ceil(queries / max(rows, tile_rows)))
         self.are_several = rows > tile_rows
@@ -112,8 +111,7 @@ class _TiledTargets:
             wanted = min(math.ceil(rows / tile_rows), _MOST_TILES)
             drawn = targets.sample(min(1.0, wanted * _SAMPLES_PER_TILE / rows), seed=0)
             sample = _matrix(drawn.select(self._place("dst_at")).toArrow().column(0))
-            tiling = Tiling(sample, math.ceil(len(sample) / wanted))
-            self._tiling = spark.sparkContext.broadcast(tiling)
+            self._tiling = Tiling(sample, math.ceil(len(sample) / wanted))
         self._targets = targets.withColumn("_tile", self.home("dst_at"))
 
     def _place(self, position: str) -> Column:
@@ -127,7 +125,7 @@ class _TiledTargets:
         tiling = self._tiling
 
         def tile_of(places: pa.Array) -> pa.Array:
-            return pa.array(tiling.value.tile_of(_matrix(places)))
+            return pa.array(tiling.tile_of(_matrix(places)))
 
         return F.arrow_udf(tile_of, "long")(self._place(position))
 
@@ -138,7 +136,7 @@ class _TiledTargets:
         tiling = self._tiling
 
         def tiles_within(places: pa.Array, reach: pa.Array) -> pa.Array:
-            row, tile = tiling.value.tiles_within(_matrix(places), reach.to_numpy())
+            row, tile = tiling.tiles_within(_matrix(places), reach.to_numpy())
             return _lists(row, pa.array(tile[np.argsort(row, kind="stable")]), len(places))
 
         return F.arrow_udf(tiles_within, "array<long>")(self._place("src_at"), "reach")

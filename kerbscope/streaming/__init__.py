@@ -2,5 +2,6 @@
 
 Tickets are resent and delivered weeks late, so no job sets a watermark: nothing is ever dropped for
 being late, and state lives in RocksDB. Each job keeps its tables and checkpoint in one folder, and
-goes on from there after a stop without losing or doubling a row.
+goes on from there after a stop without losing or doubling a row. Keep that folder as a whole: the
+tables are numbered by the batches that the checkpoint counts.
 """

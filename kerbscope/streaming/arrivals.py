@@ -42,7 +42,7 @@ class Inbox:
     def stream(self) -> DataFrame:
         """The arriving rows. Each micro-batch takes all files that are new, in any subfolder."""
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(f"{self.path}/*")
+        return reader.parquet(self.path)
 
     def deliver(self, rows: DataFrame, name: str) -> None:
         """Add rows as the new subfolder ``name``."""

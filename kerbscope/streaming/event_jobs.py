@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -32,16 +33,22 @@ class EventJob(ABC):
     Attributes:
         columns: The source columns that the job keeps.
         order: The columns that say which of two records came first.
+        table_keys: The job's further tables by name, each with its key if it is upserted.
     """
 
     columns: Sequence[str] = SOURCE_COLUMNS
     order: Sequence[str] = SOURCE_ORDER
+    table_keys: ClassVar[Mapping[str, Sequence[str]]] = {}
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.spark = spark
         self.folder = folder
         self.settings = settings
         self.events = LayeredTable(spark, f"{folder}/events")
+        self.tables = {
+            name: LayeredTable(spark, f"{folder}/{name}", key)
+            for name, key in self.table_keys.items()
+        }
 
     @property
     def inputs(self) -> list[str]:
@@ -68,6 +75,11 @@ class EventJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as saved so far."""
 
+    def compact(self) -> None:
+        """Save a snapshot of each table, between runs, so that reads combine fewer layers."""
+        for table in (self.events, *self.tables.values()):
+            table.compact()
+
     def _take_batch(self, rows: DataFrame, batch: int) -> None:
         firsts = first_per_key(rows, EVENT_KEY, self.order).dropna("all", subset=list(self.order))
         events = with_parsed_times(firsts)
@@ -112,14 +124,10 @@ class CellHoursJob(EventJob):
         sums={"violation_events": "1"},
         distinct={"unique_vehicles": "vehicle_number"},
     )
-
-    @property
-    def counts(self) -> LayeredTable:
-        """The saved counts."""
-        return LayeredTable(self.spark, f"{self.folder}/cell_hours", self._summary.keys)
+    table_keys = {"cell_hours": _summary.keys}
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        return self.tables["cell_hours"].read()
 
     def _select(self, events: DataFrame) -> DataFrame:
         timed = assign(events, hour_start=hour_start("created_datetime", self.settings.time_zone))
@@ -128,7 +136,8 @@ class CellHoursJob(EventJob):
         return sightings.sortWithinPartitions("hour_start")
 
     def _follow_up(self, batch: int) -> None:
-        refresh_summary(self.counts, self.events, self._summary, time_key="hour_start")
+        counts = self.tables["cell_hours"]
+        refresh_summary(counts, self.events, self._summary, time_key="hour_start")
 
 
 class ChronicAlertsJob(EventJob):
@@ -138,20 +147,16 @@ class ChronicAlertsJob(EventJob):
     """
 
     columns = ("vehicle_number", "created_datetime")
-
-    @property
-    def alerts(self) -> LayeredTable:
-        """The saved alerts, in the layer of the batch that raised them."""
-        return LayeredTable(self.spark, f"{self.folder}/alerts")
+    table_keys = {"alerts": (), "early_records": ()}
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.tables["alerts"].read()
 
     def _select(self, events: DataFrame) -> DataFrame:
         return events.where("vehicle_number IS NOT NULL AND id IS NOT NULL").drop("violation")
 
     def _follow_up(self, batch: int) -> None:
-        early = LayeredTable(self.spark, f"{self.folder}/early_records")
+        early = self.tables["early_records"]
         if not early.has(batch):
             early.write(self._count_on(early, self.events.added(batch - 1, batch)), batch)
         raised = early.added(batch - 1, batch).where(f"record_no = {self.settings.chronic_records}")
@@ -162,7 +167,7 @@ class ChronicAlertsJob(EventJob):
             "created_datetime AS alert_created_at",
             "first_source_order",
         )
-        self.alerts.write(alerts, batch)
+        self.tables["alerts"].write(alerts, batch)
 
     def _count_on(self, early: LayeredTable, arrived: DataFrame) -> DataFrame:
         """The arrived records that are among their vehicle's first, numbered on from held ones."""
@@ -186,20 +191,20 @@ class HotspotActivityJob(EventJob):
         keys=("cluster_id", "event_date", "rank"),
         sums={"new_events": "1", "unknown_cell_events": "int(NOT is_known_cell)"},
     )
+    table_keys = {"hotspot_days": _summary.keys}
 
     def __init__(self, run: RunFolder, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(run.spark, folder, settings)
-        self.counts = LayeredTable(run.spark, f"{folder}/hotspot_days", self._summary.keys)
         self._known_events = run.load("events")
         self._clustered = materialise(run.load("clustered_cells").select(*CELL_KEY, "cluster_id"))
         self._ranked = materialise(run.load("ranked_hotspots").select("cluster_id", "rank"))
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        return self.tables["hotspot_days"].read()
 
     def _select(self, events: DataFrame) -> DataFrame:
         fresh = unseen_rows(events, self._known_events, EVENT_KEY)
         return with_hotspot_rank(tag_events(fresh, self._clustered, self.settings), self._ranked)
 
     def _follow_up(self, batch: int) -> None:
-        refresh_summary(self.counts, self.events, self._summary)
+        refresh_summary(self.tables["hotspot_days"], self.events, self._summary)

@@ -15,26 +15,29 @@ from kerbscope.catalog import named_queries
 from kerbscope.session import BROADCAST_ROWS, TASK_ROWS, build_session, session_conf
 from tests.helpers import SqlAnswers
 
+SESSION_CONF = {
+    "spark.master": "local[*]",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=400m",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.default.parallelism": "3",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Far from UTC and with daylight saving, so that any reliance on it shows.
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+}
+
 
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption("--dataset", default="sf0.01", help="folder below TEST_DATA_DIR to test on")
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g -XX:MetaspaceSize=400m",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.default.parallelism": "3",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            # Far from UTC and with daylight saving, so that any reliance on it shows.
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-        }
-    )
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    with pytest.MonkeyPatch.context() as patch:
+        # Started elsewhere, Python workers cannot import the package, just as on a cluster.
+        patch.chdir(tmp_path_factory.mktemp("executor"))
+        session = build_session(SESSION_CONF)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

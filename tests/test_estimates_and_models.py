@@ -10,16 +10,19 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from kerbscope.activity.drill_down import tag_events
 from kerbscope.cleaning.events import clean_events
+from kerbscope.features.cells import cell_features
 from kerbscope.hotspots.clustering import cluster_cells
 from kerbscope.hotspots.density_peaks import cluster_by_peaks
-from kerbscope.models import forecast, predictions
+from kerbscope.models import forecast, groupings, predictions
 from kerbscope.models.unseen_daytime import estimate_unseen_daytime
 from kerbscope.network import centrality
 from kerbscope.network.graph import hotspot_graph
 from kerbscope.offenders import plates, sketches
 from kerbscope.operators.frames import assign, materialise
 from kerbscope.settings import Settings
+from kerbscope.validation.response import lag_quantiles
 from tests.helpers import assert_rows, records, rows_of, table
 
 JULY = date(2025, 7, 1)
@@ -331,3 +334,41 @@ def test_every_hotspot_gets_a_daytime_estimate_within_its_range(ask, answers, qu
     assert rows_of(found, "cluster_id", "daytime_events") == exact
     ranges = rows_of(found, "unseen_low", "unseen_daytime_events", "unseen_high")
     assert all(0 <= low <= estimate <= high for low, estimate, high in ranges)
+
+
+def test_lag_quantiles_keep_a_null_station_and_drop_one_without_lags(spark):
+    raw = records(
+        spark,
+        {"validation_timestamp": "2025-03-03 09:00:00"},
+        {"police_station": "A", "validation_timestamp": "soon"},
+    )
+    assert rows_of(lag_quantiles(raw)) == [(None, 1, -1.0, -1.0, -1.0)]
+
+
+@pytest.fixture
+def three_spots(spark):
+    """Events without a device at three places: by day, by night, and at an unknown time."""
+    times = {12.8: "2025-03-03 10:00:00", 12.9: "2025-03-03 02:00:00", 13.0: None}
+    tickets = ({"latitude": lat, "created_datetime": time} for lat, time in times.items())
+    events = clean_events(records(spark, *tickets))
+    cells = assign(
+        cell_features(events, measures=()), cluster_id="bigint(rint(latitude * 10) - 128)"
+    )
+    return cells, tag_events(events, cells)
+
+
+def test_few_places_get_a_zone_and_a_profile_each(three_spots):
+    cells, tagged = three_spots
+    zones = rows_of(groupings.patrol_zones(cells), "zone_id", "zone_lat")
+    assert_rows(zones, [(0, 12.8), (1, 12.9), (2, 13.0)])
+    assert rows_of(groupings.time_profiles(tagged)) == [(0, 1, 10, 0, 0.0), (1, 1, 2, 1, 0.0)]
+
+
+def test_only_a_hotspot_that_was_neglected_by_day_has_unseen_events(three_spots):
+    found = rows_of(estimate_unseen_daytime(three_spots[1]), "cluster_id", "unseen_daytime_events")
+    assert_rows(found, [(0, 0.0), (1, 9 / 15)])
+
+
+def test_a_lone_cell_is_no_peak(three_spots):
+    lone = three_spots[0].where("cluster_id = 0").drop("cluster_id")
+    assert rows_of(cluster_by_peaks(lone), "cluster_id") == [(-1,)]

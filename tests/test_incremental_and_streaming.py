@@ -106,7 +106,7 @@ def test_a_batch_that_failed_half_way_is_finished_without_counting_twice(
         job.start(inbox.stream()).awaitTermination()
     inbox.deliver(records(spark, {"id": "T3"}, start=9), "resent")
     for _ in range(2):
-        cli.main(["stream", "cell-hours", job.folder, "--records", inbox.path], spark)
+        cli.main(["stream", "cell-hours", job.folder, "--records", inbox.path, "--compact"], spark)
 
     found = rows_of(job.result(), "hour_start", "violation_events", "unique_vehicles")
     assert found == [(datetime(2025, 3, 3, 10), 3, 2), (datetime(2025, 7, 1), 1, 1)]
@@ -121,7 +121,8 @@ def test_an_alert_comes_once_in_the_batch_of_the_fifth_record(spark, tmp_path):
         records(spark, relabelled, {}, {"created_datetime": None}, {}, start=5),
         records(spark, *[{}] * 6, start=9),
     )
-    assert rows_of(job.result()) == rows_of(job.alerts.added(0, 1)) == [("V1", "T7", 7, None, 1)]
+    second_batch = job.tables["alerts"].added(0, 1)
+    assert rows_of(job.result()) == rows_of(second_batch) == [("V1", "T7", 7, None, 1)]
 
 
 def test_hotspot_activity_counts_only_new_events(spark, tmp_path):
