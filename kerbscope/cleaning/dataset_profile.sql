@@ -18,5 +18,6 @@ FROM (
     SELECT count(*) AS outlier_events_dropped
     FROM violation_records JOIN field_labels USING (violation_type)
     WHERE is_parking
-      AND (latitude BETWEEN 12.7e0 AND 13.2e0 AND longitude BETWEEN 77.3e0 AND 77.8e0) IS NOT TRUE
+      AND (latitude BETWEEN 12.7e0 AND 13.2e0 AND longitude BETWEEN 77.3e0 AND 77.8e0
+           AND concat(latitude, longitude) NOT LIKE '%nan%') IS NOT TRUE
 ) dropped

@@ -6,8 +6,8 @@ WITH scoped AS (
     FROM clean_events
 ), cells AS (
     SELECT scope,
-           try_cast(round_even(latitude / size, 0) AS BIGINT) AS grid_row,
-           try_cast(round_even(longitude / size, 0) AS BIGINT) AS grid_col,
+           round_even(latitude / size, 0)::BIGINT AS grid_row,
+           round_even(longitude / size, 0)::BIGINT AS grid_col,
            favg(latitude) AS latitude,
            favg(longitude) AS longitude,
            count(*) AS violation_count,

@@ -4,7 +4,8 @@ WITH RECURSIVE plans AS (
     SELECT request_id, row_number() OVER (ORDER BY request_id) AS plan,
            coalesce('station ' || police_station, 'city') AS scope,
            coalesce(top_k, 30) AS top_k, coalesce(units, 3) AS units, start_lat, start_lon,
-           start_lat BETWEEN 12.7e0 AND 13.2e0 AND start_lon BETWEEN 77.3e0 AND 77.8e0 AS has_start
+           start_lat BETWEEN 12.7e0 AND 13.2e0 AND start_lon BETWEEN 77.3e0 AND 77.8e0
+               AND concat(start_lat, start_lon) NOT LIKE '%nan%' AS has_start
     FROM (FROM patrol_requests UNION ALL BY NAME SELECT NULL::BIGINT AS request_id)
 ), centres AS (
     SELECT scope, favg(centroid_lat) AS lat, favg(centroid_lon) AS lon
