@@ -87,7 +87,7 @@ def _merge_in_partitions(edges: DataFrame, by: Sequence[str]) -> DataFrame:
         )
         numbers, first_rows = _number_rows(ends)
         nodes = ends.take(first_rows)
-        smallest = _smallest_connected(len(nodes), *np.split(numbers, 2))
+        smallest = smallest_connected(len(nodes), *np.split(numbers, 2))
         yield from nodes.append_column("component", nodes["node"].take(smallest)).to_batches()
 
     types = dict(edges.dtypes)
@@ -109,7 +109,7 @@ def _number_rows(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return numbers, first_rows
 
 
-def _smallest_connected(nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+def smallest_connected(nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
     """For nodes numbered from 0, the smallest one that each is connected to."""
     root = np.arange(nodes)
     while (apart := root[src] != root[dst]).any():

@@ -19,6 +19,8 @@ from kerbscope.operators.frames import (
 )
 from kerbscope.session import broadcast_rows, task_rows
 
+_FILTER_WORDS = 1 << 20
+
 
 def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
     """Mark a table of at most ``rows`` rows for broadcast, if that is within the limit."""
@@ -59,6 +61,19 @@ def lookup_join(
     return in_place.unionByName(part(facts, "anti").join(lookup, keys, how))
 
 
+def likely_matches(facts: DataFrame, wanted: DataFrame, key_hash: str) -> DataFrame:
+    """The facts whose 64-bit ``key_hash`` occurs in ``wanted``, and a few others, left in place.
+
+    This is a blocked Bloom filter: each key sets four bits in one of a fixed number of words, so
+    what is broadcast stays bounded. Ten million keys let about one other fact in twenty pass.
+    """
+    word = f"({key_hash} >> 24) & {_FILTER_WORDS - 1}"
+    bits = " | ".join(f"shiftleft(1L, int(({key_hash} >> {at}) & 63))" for at in (0, 6, 12, 18))
+    words = aggregate(assign(wanted, _word=word), ["_word"], _bits=f"bit_or({bits})")
+    matches = F.expr(f"({word}) = _word AND (({bits}) & ~_bits) = 0")
+    return facts.join(F.broadcast(words), matches, "semi")
+
+
 def attach_by_group(frame: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add the columns of a table with one row per group. Null is a group like any other."""
     if not by:

@@ -26,6 +26,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with its file system spelt out, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
     """How many paths below ``folder`` match a glob pattern."""
     system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
