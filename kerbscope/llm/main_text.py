@@ -59,18 +59,20 @@ def extract_main_text(pages: DataFrame, method: LineBlocks = LineBlocks()) -> Da
 
 def main_text(page: str, method: LineBlocks = LineBlocks()) -> str:
     """The text of one page's heaviest surge, the first of equals, and of those that continue it."""
-    surges = _surges(_lay_out(text_blocks(page), method.window), method)
+    blocks = text_blocks(page)
+    surges = _surges(_lay_out(blocks, method.window), method)
     if not surges:
         return ""
-    main = max(surges, key=_claim)
-    # A list of links, or a deeply nested table, interrupts an article without ending it.
+    main = max(surges, key=lambda surge: _claim(surge, blocks[0]))
     home = max(main, key=_length).element
-    return "\n".join(
-        block.text
-        for surge in surges
-        if surge is main or any(_shares_container(block, home) for block in surge)
-        for block in surge
+    kept = (
+        surge
+        for surge, following in zip(surges, [*surges[1:], None])
+        if surge is main
+        or any(_shares_container(block, home) for block in surge)
+        or (following is main and _is_title_of(surge, main))
     )
+    return "\n".join(block.text for surge in kept for block in surge)
 
 
 def _lay_out(blocks: list[Block], window: int) -> list[Block | None]:
@@ -90,7 +92,7 @@ def _blank_lines(before: Block, after: Block, window: int) -> int:
         return 0
     are_alike = (outer.tag, outer.classes) == (inner.tag, inner.classes)
     if are_alike and outer.parent.box is inner.parent.box:
-        are_paragraphs = before.element.box is before.element and after.element.box is after.element
+        are_paragraphs = before.element.tag == after.element.tag == "div" and outer.depth > 1
         if outer.classes or outer.tag == "section" or are_paragraphs:
             return 1
     steps = min(inner.depth - outer.depth, window)
@@ -125,14 +127,23 @@ def _length(line: Block | None) -> int:
     return len(line.text) - line.link_chars if 2 * line.link_chars <= len(line.text) else 0
 
 
-def _claim(surge: list[Block]) -> tuple[bool, int]:
-    """A title with text under it comes first, then the amount of text, more so in a main element."""
-    has_title = any(block.is_title for block in surge)
-    weight = sum(map(_length, surge))
-    return has_title and len(surge) > 1, weight * (4 if surge[0].element.in_main else 1)
+def _claim(surge: list[Block], top: Block) -> tuple[bool, int]:
+    """A title with text under it comes first, then the amount of text, more so in a main element.
+
+    A title with one line at the very top may be just the site's name and motto.
+    """
+    in_main = surge[0].element.in_main
+    least_blocks = 3 if surge[0] is top and not in_main else 2
+    is_titled = len(surge) >= least_blocks and any(block.is_title for block in surge)
+    return is_titled, sum(map(_length, surge)) * (4 if in_main else 1)
 
 
 def _shares_container(block: Block, home: Element) -> bool:
+    """A list of links, or a deeply nested table, interrupts an article without ending it."""
     if home.article:
         return block.element.article is home.article
     return block.element.box is home.box and home.depth > 0
+
+
+def _is_title_of(surge: list[Block], main: list[Block]) -> bool:
+    return all(block.is_title for block in surge) and not any(block.is_title for block in main)

@@ -97,7 +97,7 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
 def link_fingerprints(prints: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """Edges ``src``-``dst`` that connect just what the links among distinct ``print`` values do."""
     spark, radius = prints.sparkSession, simhash.radius
-    masks = _bucket_masks(radius, row_count(prints))
+    masks = bucket_masks(radius, row_count(prints))
     keys = ", ".join(f"xxhash64({mask}L, print & {mask}L)" for mask in masks)
     members = prints.selectExpr("print", f"explode(array({keys})) AS bucket")
     sizes = aggregate(members, ["bucket"], strips=f"ceil(count(*) / {simhash.tile})")
@@ -148,7 +148,7 @@ def _keepers(prints: DataFrame, simhash: SimHash) -> DataFrame:
     return lookup_join(grouped, keepers, ["component"]).select("print", "keeper")
 
 
-def _bucket_masks(radius: int, prints: int) -> list[int]:
+def bucket_masks(radius: int, prints: int) -> list[int]:
     """Signed masks such that any two fingerprints within the radius agree under one of them.
 
     More parts make more masks but longer keys, which keeps buckets small in a larger corpus.
