@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame
 
 from kerbscope.features.fields import CELL_KEY, with_cell, with_time_fields
 from kerbscope.functions.literals import day
-from kerbscope.operators.frames import aggregate, assign, materialise, with_scalars
+from kerbscope.operators.frames import aggregate, assign, materialise, over, with_scalars
 from kerbscope.operators.joins import lookup_join
 from kerbscope.settings import DEFAULTS, Settings
 
 # The half-lives on trial, in days. The first is used when there is too little history to choose.
 _HALF_LIVES = (56, 14, 28, 112, 448)
 
+# After more days than this without a ticket in the whole city, the records are taken to start anew.
+_LONGEST_LULL = 90
+
 
 def forecast_cell_demand(
     events: DataFrame, start: date, days: int = 14, settings: Settings = DEFAULTS
@@ -35,7 +38,7 @@ def forecast_cell_demand(
     daily = materialise(aggregate(aged, [*CELL_KEY, "age"], events="count(*)"))
     weight = _weight(_best_half_life(daily, days))
 
-    city = aggregate(daily.where("age > 0"), ["age"], events="sum(events)")
+    city = _city_calendar(daily)
     levels = aggregate(
         assign(city, slot="pmod(-age, 7)"),
         ["slot"],
@@ -67,6 +70,19 @@ def forecast_cell_demand(
     )
 
 
+def _city_calendar(daily: DataFrame) -> DataFrame:
+    """The city's events on every day since its records began, quiet days included.
+
+    Tickets from before a long lull, such as those of a reset clock, do not stretch the calendar.
+    """
+    busy = aggregate(daily.where("age > 0"), ["age"], events="sum(events)")
+    lulls = assign(busy, lull=f"lead(age) {over((), ['age'])} - age")
+    start = aggregate(lulls.where(f"lull IS NULL OR lull > {_LONGEST_LULL}"), oldest="min(age)")
+    quiet = start.selectExpr("explode(sequence(1, oldest)) AS age", "0L AS events")
+    days = aggregate(busy.union(quiet), ["age"], events="sum(events)", is_kept="min(events) = 0")
+    return materialise(days.where("is_kept"))
+
+
 def _weight(half_life: int) -> str:
     return f"pow(0.5D, age / {half_life})"
 

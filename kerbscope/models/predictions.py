@@ -39,15 +39,18 @@ _TICKET_TRAITS = {
     "hour": hour_of("created_datetime"),
 }
 
-# Hash slots for trait values grow with the training tickets between these powers of two.
-_SLOT_BITS = (12, 22)
+# The hash slots that trait values share. Few collide while a city has some ten thousand of them.
+TRAIT_SLOTS = 2**17
 
 # The strength of the pull of every weight towards 0, in rows' worth of evidence.
 _RIDGE = 4.0
-_MOST_ITERATIONS = 25
 
+# A fit ends when the loss improves by less than this share, and fails if it never does.
+_TOLERANCE = 1e-6
+_MOST_ITERATIONS = 5000
 
-def predict_rejection(records: DataFrame, cutoff: date) -> DataFrame:
+
+def predict_rejection(records: DataFrame, cutoff: date, slots: int = TRAIT_SLOTS) -> DataFrame:
     """``rejection_probability`` and ``was_rejected`` for each ticket created from ``cutoff`` on."""
     traits = ", ".join(
         f"concat_ws('=', '{name}', string({value}))" for name, value in _TICKET_TRAITS.items()
@@ -63,8 +66,7 @@ def predict_rejection(records: DataFrame, cutoff: date) -> DataFrame:
         )
     )
     decided = tickets.where("is_past AND was_rejected IS NOT NULL")
-    bits = min(max((decided.count() // 2).bit_length(), _SLOT_BITS[0]), _SLOT_BITS[1])
-    hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=2**bits, binary=True)
+    hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=slots, binary=True)
     training = assign(hasher.transform(decided), label="double(was_rejected)", weight="1")
     scored = _with_probability(hasher.transform(tickets.where("NOT is_past")), training)
     return scored.selectExpr("id", "was_rejected", "probability AS rejection_probability")
@@ -125,10 +127,13 @@ def _with_probability(cases: DataFrame, training: DataFrame) -> DataFrame:
         regParam=_RIDGE / seen.cases,
         standardization=False,
         maxIter=_MOST_ITERATIONS,
-        tol=1e-4,
+        tol=_TOLERANCE,
     )
+    model = learner.fit(training)
+    if model.summary.totalIterations >= _MOST_ITERATIONS:
+        raise RuntimeError(f"The model did not converge in {_MOST_ITERATIONS} iterations.")
     # A saved model leaves its training summary behind, which would drag the session into tasks.
     path = new_work_folder(cases.sparkSession, "model")
-    learner.fit(training).save(path)
+    model.save(path)
     scored = LogisticRegressionModel.load(path).transform(cases)
     return scored.withColumn("probability", vector_to_array("probability")[1])

@@ -2,13 +2,15 @@
 
 Tickets measure violations times effort. Effort is counted in device-hours: a device that writes a
 ticket anywhere in a hotspot's districts was patrolling there in that clock hour. The hotspot's
-events per daytime device-hour then say what more effort would have found.
+events per daytime device-hour then say what more effort would have found. A device that never
+moves is a camera: it watches in every hour, so it misses nothing and is no patrol.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from kerbscope.features.fields import CELL_KEY
 from kerbscope.functions.times import DAY_PARTS
 from kerbscope.hotspots.clustering import drop_noise
 from kerbscope.operators.frames import aggregate, assign, materialise, with_scalars
@@ -21,6 +23,10 @@ _DISTRICT_KEY = ("district_row", "district_col")
 # How many device-hours of its own a hotspot needs before they count as much as the expected rate.
 _PRIOR_HOURS = 10
 
+# A camera has written on so many days, and this share of its events beside its commonest cell.
+_CAMERA_DAYS = 7
+_CAMERA_SHARE = 0.95
+
 _NORMAL_95TH_PERCENTILE = 1.645
 
 
@@ -30,50 +36,73 @@ def estimate_unseen_daytime(tagged: DataFrame) -> DataFrame:
     A hotspot with little daytime effort leans on its rate over the whole day, scaled by how day and
     night compare in the whole city. ``unseen_low`` and ``unseen_high`` bound a 90% range for the
     uncertainty of that rate. The estimate assumes that further patrols would find as much as the
-    present ones, so it leans high where patrols deter.
+    present ones, so it leans high where patrols deter. A hotspot with only cameras or untimed
+    events has no missing hours and no unseen events, and its rate is null.
     """
-    timed = assign(
-        tagged.where("hour IS NOT NULL"),
+    placed = assign(
+        lookup_join(tagged, fixed_devices(tagged), ["device_id"], "left"),
+        by_patrol="hour IS NOT NULL AND is_fixed IS NULL",
         district_row=f"shiftright(grid_row, {_DISTRICT_BITS})",
         district_col=f"shiftright(grid_col, {_DISTRICT_BITS})",
     )
-    presence = timed.select(
+    presence = placed.where("by_patrol").select(
         *_DISTRICT_KEY, "device_id", "event_date", "hour", "is_daytime"
     ).distinct()
     effort = aggregate(presence, _DISTRICT_KEY, day_hours="count_if(is_daytime)", hours="count(*)")
     found = aggregate(
-        drop_noise(timed),
+        drop_noise(placed),
         ["cluster_id", *_DISTRICT_KEY],
-        day_events="count_if(is_daytime)",
-        events="count(*)",
+        daytime_events="count_if(is_daytime)",
+        camera_events="count(is_fixed)",
+        day_events="count_if(by_patrol AND is_daytime)",
+        events="count_if(by_patrol)",
     )
-    sums = {name: f"sum({name})" for name in ("day_events", "events", "day_hours", "hours")}
+    counts = ("daytime_events", "camera_events", "day_events", "events", "day_hours", "hours")
+    sums = {name: f"coalesce(sum({name}), 0)" for name in counts}
     hotspots = materialise(
-        aggregate(lookup_join(found, effort, _DISTRICT_KEY), ["cluster_id"], **sums)
+        aggregate(lookup_join(found, effort, _DISTRICT_KEY, "left"), ["cluster_id"], **sums)
     )
 
-    city = aggregate(
-        hotspots, day_ratio="(sum(day_events) + 1) / (sum(day_hours * events / hours) + 1)"
-    )
+    hotspots = assign(hotspots, usual="try_divide(events, hours)")
+    city = aggregate(hotspots, day_ratio="(sum(day_events) + 1) / (sum(day_hours * usual) + 1)")
     first, last = DAY_PARTS["daytime"]
     day_length = last - first + 1
+    shortfall = f"(hours - day_hours) * {day_length} / {24 - day_length} - day_hours"
     rated = assign(
         with_scalars(hotspots, city),
-        evidence=f"day_events + {_PRIOR_HOURS} * day_ratio * events / hours",
-        missing=f"greatest((hours - day_hours) * {day_length} / {24 - day_length} - day_hours, 0D)",
+        evidence=f"nullif(day_events + {_PRIOR_HOURS} * day_ratio * usual, 0)",
+        missing=f"IF(events > 0, greatest({shortfall}, 0D), 0D)",
     )
     rated = assign(rated, rate=f"evidence / (day_hours + {_PRIOR_HOURS})")
-    return rated.selectExpr(
+    return assign(rated, unseen="coalesce(rate * missing, 0D)").selectExpr(
         "cluster_id",
-        "day_events AS daytime_events",
+        "daytime_events",
+        "camera_events",
         "day_hours AS daytime_device_hours",
         "hours - day_hours AS other_device_hours",
         "missing AS missing_device_hours",
         "rate AS events_per_device_hour",
-        "rate * missing AS unseen_daytime_events",
-        f"rate * missing * least({_gamma_quantile(-_NORMAL_95TH_PERCENTILE)}, 1D) AS unseen_low",
-        f"rate * missing * greatest({_gamma_quantile(_NORMAL_95TH_PERCENTILE)}, 1D) AS unseen_high",
+        "unseen AS unseen_daytime_events",
+        f"unseen * least({_gamma_quantile(-_NORMAL_95TH_PERCENTILE)}, 1D) AS unseen_low",
+        f"unseen * greatest({_gamma_quantile(_NORMAL_95TH_PERCENTILE)}, 1D) AS unseen_high",
+    )
+
+
+def fixed_devices(tagged: DataFrame) -> DataFrame:
+    """The ``device_id`` of each device that ``is_fixed``: over many days it stayed in one place."""
+    stays = materialise(
+        aggregate(
+            tagged.where("device_id IS NOT NULL"),
+            ["device_id", *CELL_KEY],
+            events="count(*)",
+            days="count(DISTINCT event_date)",
+        )
     )
+    homes = aggregate(stays, ["device_id"], home="max(struct(events, days, grid_row, grid_col))")
+    is_near = " AND ".join(f"abs({axis} - home.{axis}) <= 1" for axis in CELL_KEY)
+    stayed = f"sum(IF({is_near}, events, 0)) >= {_CAMERA_SHARE} * sum(events)"
+    placed = lookup_join(stays, homes.where(f"home.days >= {_CAMERA_DAYS}"), ["device_id"])
+    return aggregate(placed, ["device_id"], is_fixed=stayed).where("is_fixed")
 
 
 def _gamma_quantile(normal_quantile: float) -> str:

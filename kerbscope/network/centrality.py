@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -20,24 +21,36 @@ def with_centrality(hotspots: DataFrame, edges: DataFrame, by: Sequence[str] = (
     return scored.drop("node").withColumnRenamed("betweenness", "betweenness_centrality")
 
 
+def sources_needed(nodes: int, error: float, risk: float) -> int:
+    """The sources to draw so that all estimates are within ``error``, but for a chance of ``risk``.
+
+    This is Serfling's bound (1974) for draws without replacement, taken over all nodes together.
+    It never exceeds the nodes and grows only with their logarithm.
+    """
+    if not (0 < error < 1 and 0 < risk < 1):
+        raise ValueError("The error and the risk must lie between 0 and 1.")
+    nodes = max(nodes, 1)
+    unlimited = math.log(2 * nodes / risk) / (2 * error**2)
+    return min(nodes, math.ceil(unlimited * (nodes + 1) / (nodes + unlimited)))
+
+
 def with_estimated_centrality(
-    hotspots: DataFrame, edges: DataFrame, sources: int = 2000
+    hotspots: DataFrame, edges: DataFrame, error: float = 0.02, risk: float = 0.05
 ) -> DataFrame:
-    """Add ``betweenness_estimate``, scaled up from the paths of ``sources`` hotspots.
+    """Add ``betweenness_estimate``, scaled up from the paths of ``sources_needed`` hotspots.
 
-    The cost is linear in the network, and the result exact if there are no more hotspots than
-    that. Sources are taken at even steps along a space-filling curve, so every district gets its
-    share, which errs much less than a random draw (Brandes and Pich, 2007).
+    The cost is nearly linear in a large network. Sources are taken at even steps along a
+    space-filling curve, so every district gets its share, which is repeatable and in practice errs
+    much less than the random draw that the bound is for (Brandes and Pich, 2007).
     """
     hotspots = materialise(hotspots)
-    rows = row_count(hotspots)
+    rows = max(row_count(hotspots), 1)
+    sources = sources_needed(rows, error, risk)
     nodes = assign(hotspots, node="cluster_id")
-    chosen = None
-    if rows > sources:
-        curve = in_order(nodes, (), [z_order("centroid_lat", "centroid_lon"), "node"], rows)
-        chosen = curve.numbered("place").result().where(f"place * {sources} % {rows} < {sources}")
+    curve = in_order(nodes, (), [z_order("centroid_lat", "centroid_lon"), "node"], rows)
+    chosen = curve.numbered("place").result().where(f"place * {sources} % {rows} < {sources}")
     scored = node_betweenness(nodes, edges, (), rows, chosen)
-    estimate = f"least(betweenness * {double(max(rows / sources, 1))}, 1D)"
+    estimate = f"least(betweenness * {double(rows / sources)}, 1D)"
     return scored.selectExpr(*hotspots.columns, f"{estimate} AS betweenness_estimate")
 
 

@@ -118,8 +118,9 @@ def test_centrality_from_a_third_of_the_sources_is_close(spark):
         table(spark, "cluster_id long, centroid_lat double, centroid_lon double", rows)
     )
     edges = materialise(hotspot_graph(hotspots))
+    assert centrality.sources_needed(1500, 0.0857, 0.05) == 500
     both = centrality.with_estimated_centrality(
-        centrality.with_centrality(hotspots, edges), edges, 500
+        centrality.with_centrality(hotspots, edges), edges, error=0.0857
     ).toPandas()
     exact, estimate = both.betweenness_centrality, both.betweenness_estimate
     assert 0 < (exact - estimate).abs().max() < 0.02
@@ -132,7 +133,15 @@ def test_kerb_level_centrality_is_close_to_the_exact_one(ask, answers, query):
     paths = """SELECT cluster_id, point_count, betweenness_centrality
                FROM scoped_centrality WHERE scope = 'kerb'"""
     exact = np.array(answers.rows(paths, ["scoped_centrality"]))
-    assert np.array(rows_of(ask(query))) == pytest.approx(exact, abs=0.02)
+    found = np.array(rows_of(ask(query)))
+    assert 1e-9 < np.abs(found - exact).max() <= 0.02
+    assert found[:, 2].sum() == pytest.approx(exact[:, 2].sum(), rel=0.1)
+
+
+def test_the_sources_follow_from_the_error_and_level_off():
+    needed = [centrality.sources_needed(nodes, 0.02, 0.05) for nodes in (1, 10, 10**6, 10**9)]
+    assert needed[:2] == [1, 10] and 20_000 < needed[2] < needed[3] < 31_000
+    assert centrality.sources_needed(10**9, 0.04, 0.05) == pytest.approx(needed[3] / 4, abs=1)
 
 
 @pytest.mark.parametrize("query", ["shortened_patrol_routes"])
@@ -268,6 +277,20 @@ def test_predictions_need_no_examples_to_give_an_answer(spark):
     )
 
 
+def test_a_fit_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(predictions, "_MOST_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        predictions.predict_rejection(records(spark, *history_and_futures()[0]), JULY)
+
+
+def test_days_without_tickets_count_as_zeros_but_a_reset_clock_adds_none(spark):
+    mondays = [{"created_datetime": f"2025-06-{day:02d} 10:00:00"} for day in range(2, 31, 7)]
+    raw = records(spark, *mondays * 10, {"created_datetime": "2020-01-01 00:00:00"})
+    week = forecast.forecast_cell_demand(clean_events(raw), JULY, 7)
+    found = [events for _, events in rows_of(week, "forecast_date", "forecast_events")]
+    assert found == pytest.approx([0, 0, 0, 0, 0, 0, 10], abs=0.05)
+
+
 def test_peaks_separate_a_dense_centre_and_still_find_a_sparse_suburb(spark):
     def hill(name, row, col, step, height):
         offsets = [(north, east) for north in range(-2, 3) for east in range(-2, 3)]
@@ -366,7 +389,23 @@ def test_few_places_get_a_zone_and_a_profile_each(three_spots):
 
 def test_only_a_hotspot_that_was_neglected_by_day_has_unseen_events(three_spots):
     found = rows_of(estimate_unseen_daytime(three_spots[1]), "cluster_id", "unseen_daytime_events")
-    assert_rows(found, [(0, 0.0), (1, 9 / 15)])
+    assert_rows(found, [(0, 0.0), (1, 9 / 15), (2, 0.0)])
+
+
+def test_a_camera_misses_no_hours_while_a_night_patrol_does(spark):
+    tickets = spark.range(90).selectExpr(
+        "id % 3 AS cluster_id",
+        "id % 3 * 100 + id % 2 AS grid_row",
+        "0L AS grid_col",
+        "IF(cluster_id = 0, 'camera', 'patrol') AS device_id",
+        "2 AS hour",
+        "false AS is_daytime",
+        "date_from_unix_date(int(id DIV 3)) AS event_date",
+    )
+    found = estimate_unseen_daytime(tickets)
+    found = rows_of(found, "cluster_id", "camera_events", "missing_device_hours", "unseen_high")
+    assert [row[:3] for row in found] == [(0, 30, 0), (1, 0, 18), (2, 0, 18)]
+    assert found[0][3] == 0 < found[1][3]
 
 
 def test_a_lone_cell_is_no_peak(three_spots):
