@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from kerbscope.operators.components import connected_components
-from kerbscope.operators.frames import aggregate, assign, materialise, over, row_count
+from kerbscope.operators.frames import aggregate, assign, materialise, row_count
 from kerbscope.operators.joins import lookup_join
 from kerbscope.operators.ordering import in_order
 from kerbscope.operators.radius_join import radius_join
@@ -43,27 +43,24 @@ def label_by_density(
     nodes form clusters, numbered from 0 by their smallest core node. Any other node takes the
     lowest cluster among its core neighbours, or ``NOISE``.
     """
-    counted = pairs.selectExpr(
-        *by,
-        "src",
-        "dst",
-        f"count(*) {over([*by, 'src'])} >= {min_samples} AS src_is_core",
-        f"count(*) {over([*by, 'dst'])} AS neighbour_count",
-    )
-    counted = assign(counted, is_core=f"neighbour_count >= {min_samples}")
-    links = materialise(counted.where("src = dst OR src_is_core AND (src < dst OR NOT is_core)"))
+    # One shuffle gives both the degrees and the lists, which the radius keeps short.
+    nodes = aggregate(pairs, [*by, "dst"], neighbours="collect_list(src)")
+    nodes = assign(nodes, neighbour_count="bigint(size(neighbours))")
+    nodes = materialise(assign(nodes, is_core=f"neighbour_count >= {min_samples}"))
 
-    components = connected_components(links.where("src_is_core AND is_core"), by, row_count(links))
+    core_nodes = nodes.where("is_core")
+    links = assign(core_nodes, src="explode(neighbours)").where("src <= dst")
+    links = lookup_join(links, core_nodes.selectExpr(*by, "dst AS src"), [*by, "src"], "semi", rows)
     # Each cluster starts with its smallest node, so a running count of those numbers the clusters.
     cores = (
-        in_order(components, by, ["component", "node"], rows)
+        in_order(connected_components(links, by), by, ["component", "node"], rows)
         .running_sums(clusters_so_far="CAST(node = component AS INT)")
         .result()
         .selectExpr(*by, "node AS src", "clusters_so_far - 1 AS cluster_id")
     )
-    offers = lookup_join(links.where("src = dst OR NOT is_core"), cores, [*by, "src"], "left", rows)
+    asked = assign(nodes, src="explode(IF(is_core, array(dst), neighbours))")
     return aggregate(
-        offers.withColumnRenamed("dst", "node"),
+        lookup_join(asked, cores, [*by, "src"], "left", rows).withColumnRenamed("dst", "node"),
         [*by, "node", "neighbour_count", "is_core"],
         cluster_id=f"coalesce(min(cluster_id), {NOISE})",
     )

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbscope.functions.geo import haversine_km, unit_vector
+from kerbscope.functions.literals import double
 from kerbscope.operators.frames import aggregate, assign, materialise
 from kerbscope.operators.tiling import Tiling, search_tile
 from kerbscope.session import task_rows
@@ -33,6 +34,9 @@ _MOST_TILES = 50_000
 _UNLIMITED = 1e50
 _GROUP_SPACING = 1e100
 
+# Chords of the unit sphere that differ by less than this, under a micrometre, may be truly equal.
+_CHORD_SLACK = 1e-13
+
 
 def nearest_on_earth(
     queries: DataFrame, targets: DataFrame, k: int, by: Sequence[str], rows: tuple[int, int]
@@ -44,7 +48,10 @@ def nearest_on_earth(
     """
     position = f"array({', '.join(unit_vector('latitude', 'longitude'))})"
     targets = targets.selectExpr(*by, "dst", "latitude", "longitude", f"{position} AS dst_at")
-    return nearest(assign(queries, src_at=position), targets, k, by, rows).drop("src_at")
+    found = nearest(assign(queries, src_at=position), targets, k, by, rows, _CHORD_SLACK)
+    # Chords only choose the candidates. The order is that of the distance which users see.
+    measured = f"transform(neighbours, other -> struct({km_to('other')}, other.dst, other AS other))"
+    return assign(found, neighbours=f"slice(sort_array({measured}).other, 1, {k})").drop("src_at")
 
 
 def nearest_among(points: DataFrame, k: int, by: Sequence[str], rows: int) -> DataFrame:
@@ -69,25 +76,34 @@ def knn_join(points: DataFrame, k: int, by: Sequence[str], rows: int) -> DataFra
 
 
 def nearest(
-    queries: DataFrame, targets: DataFrame, k: int, by: Sequence[str], rows: tuple[int, int]
+    queries: DataFrame,
+    targets: DataFrame,
+    k: int,
+    by: Sequence[str],
+    rows: tuple[int, int],
+    slack: float = 0.0,
 ) -> DataFrame:
-    """Add ``neighbours`` to each query: ``distance`` and columns of its ``k`` nearest targets."""
+    """Add ``neighbours`` to each query: ``distance`` and columns of its ``k`` nearest targets.
+
+    Further ones follow if they are less than ``slack`` beyond the last of those.
+    """
     tiles = _TiledTargets(targets, by, *rows)
     at_home = assign(queries, reach=f"{_UNLIMITED}").withColumn("_tile", tiles.home("src_at"))
-    first = tiles.search(at_home, k)
+    first = tiles.search(at_home, k, slack)
     if not tiles.are_several:
         return first.drop("reach")
 
-    first = assign(first, reach=f"coalesce(get(neighbours, {k - 1}).distance, {_UNLIMITED})")
+    reach = f"coalesce(get(neighbours, {k - 1}).distance + {double(slack)}, {_UNLIMITED})"
+    first = assign(first, reach=reach)
     first = materialise(first.withColumn("_tiles", tiles.within_reach()))
     settled = first.where("size(_tiles) = 1").select(*queries.columns, "neighbours")
     travelling = first.where("size(_tiles) > 1").selectExpr(
         *queries.columns, "reach", "explode(_tiles) AS _tile"
     )
-    best = f"slice(sort_array(flatten(collect_list(neighbours))), 1, {k})"
-    return settled.unionByName(
-        aggregate(tiles.search(travelling, k), queries.columns, neighbours=best)
-    )
+    offers = "sort_array(flatten(collect_list(neighbours)))"
+    merged = aggregate(tiles.search(travelling, k, slack), queries.columns, neighbours=offers)
+    best = f"filter(neighbours, (other, at) -> at < {k} OR other.distance < {reach})"
+    return settled.unionByName(assign(merged, neighbours=best))
 
 
 def within_reach(
@@ -141,7 +157,7 @@ class _TiledTargets:
 
         return F.arrow_udf(tiles_within, "array<long>")(self._place("src_at"), "reach")
 
-    def search(self, queries: DataFrame, k: int | None) -> DataFrame:
+    def search(self, queries: DataFrame, k: int | None, slack: float = 0.0) -> DataFrame:
         """Answer each query from the tile in its ``_tile`` column alone.
 
         Where queries far outnumber targets they are dealt into shards that each get the tile.
@@ -155,9 +171,8 @@ class _TiledTargets:
 
         def answer(asking: pa.Table, offered: pa.Table) -> pa.Table:
             offered = offered.sort_by("dst")
-            query, target, distance = search_tile(
-                _matrix(asking["src_at"]), asking["reach"].to_numpy(), _matrix(offered["dst_at"]), k
-            )
+            places = _matrix(asking["src_at"]), asking["reach"].to_numpy()
+            query, target, distance = search_tile(*places, _matrix(offered["dst_at"]), k, slack)
             fields = {name: offered[name].take(target).combine_chunks() for name, _ in shown}
             found = pa.StructArray.from_arrays([distance, *fields.values()], ["distance", *fields])
             columns = {name: asking[name] for name, _ in kept}

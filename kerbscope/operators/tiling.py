@@ -74,11 +74,12 @@ def _middle_gap(values: np.ndarray) -> float:
 
 
 def search_tile(
-    queries: np.ndarray, reach: np.ndarray, targets: np.ndarray, k: int | None
+    queries: np.ndarray, reach: np.ndarray, targets: np.ndarray, k: int | None, slack: float = 0.0
 ) -> tuple[np.ndarray, ...]:
     """Query number, target number and distance for each query's ``k`` nearest targets in reach.
 
     Results are in order of query, then distance, then target. Without ``k`` all in reach count.
+    Targets less than ``slack`` beyond the last one come too, but of a single place only a few.
     """
     if len(queries) == 0 or len(targets) == 0:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
@@ -99,7 +100,7 @@ def search_tile(
         limit = reach[chunk]
         if k and k <= members.shape[1]:
             at_home = distances(chunk, patches.tile_of(queries[chunk]))
-            limit = np.minimum(limit, np.partition(at_home, k - 1, axis=1)[:, k - 1])
+            limit = np.minimum(limit, np.partition(at_home, k - 1, axis=1)[:, k - 1] + slack)
         row, patch = patches.tiles_within(queries[chunk], limit)
         measured = distances(chunk[row], patch)
         visit, slot = np.nonzero(measured <= limit[row, None])
@@ -107,7 +108,9 @@ def search_tile(
         distance = measured[visit, slot]
         order = np.lexsort((target, distance, query))
         if k:
-            order = order[_places_in_runs(query[order]) < k]
+            beyond = np.maximum(_places_in_runs(query[order]) - (k - 1), 0)
+            last = order[np.arange(len(order)) - beyond]
+            order = order[(beyond == 0) | (distance[order] < distance[last] + slack)]
         found.append((query[order], target[order], distance[order]))
     return tuple(map(np.concatenate, zip(*found)))
 

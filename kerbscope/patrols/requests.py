@@ -1,7 +1,7 @@
 """Patrol plans for any number of requests in one job.
 
 A request names an area: one police station, or the whole city. Requests with the same area and
-sizes share their dealing of hotspots to units, so only the ordering is done per request.
+sizes share their dealing of hotspots to units, and those that also start alike share their routes.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ AREA_KEY = ("is_citywide", "station")
 ROUTE_KEY = ("request_id", "route_id")
 
 _DEAL_KEY = (*AREA_KEY, "top_k", "units")
+_PLAN_KEY = (*_DEAL_KEY, "depot_lat", "depot_lon")
 
 
 def with_areas(events: DataFrame) -> DataFrame:
@@ -59,11 +60,15 @@ def plan_requests(
     )
     hands = aggregate(dealt, [*_DEAL_KEY, "route_id"], stops=COLLECT_STOPS)
 
-    tasks = max(parallelism(spark), math.ceil(row_count(resolved) / task_rows(spark)))
-    units = resolved.repartition(tasks, "request_id")
-    units = units.selectExpr("*", "explode(sequence(1, int(units))) AS route_id")
+    # Equal requests travel as one row. Shares keep the list short if a large part of all are equal.
+    shares = max(1, math.ceil(row_count(resolved) / task_rows(spark)))
+    shared = assign(resolved, share=f"pmod(hash(request_id), {shares})")
+    shared = shared.repartition(max(parallelism(spark), shares), *_PLAN_KEY, "share")
+    plans = aggregate(shared, [*_PLAN_KEY, "share"], request_ids="collect_list(request_id)")
+    units = assign(plans, route_id="explode(sequence(1, int(units)))")
     routes = lookup_join(units, hands, [*_DEAL_KEY, "route_id"], rows=row_count(dealt))
-    return with_legs(order_greedily(routes.select(*ROUTE_KEY, "depot_lat", "depot_lon", "stops")))
+    ordered = assign(with_legs(order_greedily(routes)), request_id="explode(request_ids)")
+    return ordered.select(*ROUTE_KEY, "depot_lat", "depot_lon", "stops", "legs")
 
 
 def shortened_routes(routes: DataFrame) -> DataFrame:

@@ -10,7 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from kerbscope.hotspots.quality import noise_cell_report
+from kerbscope.network.graph import hotspot_graph, hotspot_neighbours
 from kerbscope.operators.dbscan import dbscan
+from kerbscope.operators.frames import assign
 from kerbscope.operators.kmeans import k_means
 from kerbscope.operators.nearest import knn_join, nearest_on_earth
 from kerbscope.operators.radius_join import radius_join
@@ -90,6 +93,30 @@ def test_nearest_others_are_exact_at_any_density_and_within_groups(spark, either
     assert_rows(rows_of(knn_join(points, 4, ["area"], len(rows))), sorted(expected))
 
 
+def test_ties_on_a_lattice_go_to_the_lower_id(spark, either_plan):
+    lattice = [(12.75 + row / 64, 77.375 + col / 64) for row in range(8) for col in range(8)]
+    between = [(lat, lon + 1 / 128) for lat, lon in lattice]
+
+    def by_distance(place):
+        return sorted(range(64), key=lambda other: haversine(place, lattice[other]))
+
+    hotspots = numbered(spark, lattice).toDF("cluster_id", "centroid_lat", "centroid_lon")
+    picks = [
+        (src, rank, dst)
+        for src, place in enumerate(lattice)
+        for rank, dst in enumerate(by_distance(place)[1:5], start=1)
+    ]
+    assert rows_of(hotspot_neighbours(hotspots), "src", "nn_rank", "dst") == picks
+    edges = {(min(src, dst), max(src, dst)) for src, _, dst in picks}
+    assert rows_of(hotspot_graph(hotspots), "src", "dst") == sorted(edges)
+
+    noise = numbered(spark, between, "grid_row")
+    noise = assign(noise, grid_col="0L", violation_count="1L", cluster_id="-1L")
+    report = noise_cell_report(noise, assign(hotspots, point_count="1L"))
+    nearest = [(n, by_distance(place)[0]) for n, place in enumerate(between)]
+    assert rows_of(report, "grid_row", "nearest_cluster_id") == nearest
+
+
 @pytest.mark.parametrize("count", [0, 2, 30])
 def test_many_queries_find_their_nearest_of_few_targets(spark, either_plan, count):
     queries, targets = scatter((13, 77.5), 0.2, 90), scatter((13.1, 77.5), 0.01, count, seed=1)
