@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbscope.functions.literals import text, texts
 from kerbscope.functions.numbers import parse_number, percent
-from kerbscope.operators.frames import aggregate, assign, materialise, row_count
+from kerbscope.operators.frames import aggregate, assign, first_per_key, materialise, row_count
 from kerbscope.operators.joins import lookup_join
 from kerbscope.operators.ordering import OrderedGroups, in_slices
 from kerbscope.sources import storage
@@ -51,12 +52,18 @@ MISSING_VALUES = (
 
 WHOLE_FILE_BYTES = 16 * 2**20
 
+# A quote that is still open after so many lines is taken to be broken.
+RECORD_LINES = 100_000
+
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 # A lone quote inside a field, as in 5" gap, neither opens nor closes anything.
 _STRAY_QUOTE = r'(?<=[^,"])"(?=[^,"\r])'
 _UNQUOTED = """
     IF(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-_PLAIN_FILE_NAME = re.compile(r"[^._/\\:][^/\\:]*")
+
+# Spark hides or cannot open files with other names, so those are stored percent-encoded and marked.
+_PLAIN_FILE_NAME = re.compile(r"[^._%/\\:\x00-\x1f][^/\\:\x00-\x1f]*")
+_ESCAPE_MARK = "%%"
 
 
 @dataclass(frozen=True)
@@ -64,11 +71,13 @@ class Exports:
     """Parsed export files.
 
     Attributes:
-        rows: ``file_name``, ``record_no`` (0 for the header) and ``fields``.
+        rows: ``file_name``, ``record_no`` (0 for the header) and ``fields``, null if broken.
+        names: The ``file_name`` of every file, also of those without any text.
         files: An upper bound on the number of files.
     """
 
     rows: DataFrame
+    names: DataFrame
     files: int
 
     def records(self) -> DataFrame:
@@ -85,10 +94,11 @@ class Exports:
         """The records with more fields than their header, whose columns cannot be trusted."""
         return self._with_header().where("is_overlong").select("file_name", "record_no", "fields")
 
-    def report(self, names: DataFrame | None = None) -> DataFrame:
+    def report(self) -> DataFrame:
         """Per file, how its header differs from the expected one and what its records lack.
 
-        Files without any text are only reported if ``names`` lists them in ``file_name``.
+        ``unclosed_quote_in_record`` is the number of the first record with a quote that never
+        closes, or null. The lines that such a record swallows are not among the records.
         """
         usable = "record_no > 0 AND NOT is_overlong"
         counts = aggregate(
@@ -96,15 +106,13 @@ class Exports:
             ["file_name", "header"],
             row_count=f"count_if({usable})",
             overlong_records="count_if(is_overlong)",
+            unclosed_quote_in_record="min(record_no) FILTER (WHERE fields IS NULL)",
             **{
                 name: f"count_if({usable} AND {_source_value(name)} IS NULL)"
                 for name in COORDINATES
             },
         )
-        if names is not None:
-            counts = lookup_join(
-                names.select("file_name"), counts, ["file_name"], "left", self.files
-            )
+        counts = lookup_join(self.names, counts, ["file_name"], "left", self.files)
         comparison = column_comparison(f"coalesce(header, {texts([])})")
         return counts.selectExpr(
             "file_name",
@@ -112,6 +120,7 @@ class Exports:
             "coalesce(row_count, 0) AS row_count",
             "coalesce(overlong_records, 0) AS overlong_records",
             *(f"{percent(name, 'row_count')} AS {name}_null_pct" for name in COORDINATES),
+            "unclosed_quote_in_record",
         )
 
     def _with_header(self) -> DataFrame:
@@ -123,7 +132,7 @@ class Exports:
         joined = lookup_join(
             self.rows, headers, ["file_name"], rows=self.files * len(SOURCE_COLUMNS)
         )
-        return assign(joined, is_overlong="size(fields) > size(header)")
+        return assign(joined, is_overlong="array_size(fields) > array_size(header)")
 
 
 def read_exports(
@@ -131,6 +140,7 @@ def read_exports(
     path: str,
     pattern: str = EXPORT_PATTERN,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
+    record_lines: int = RECORD_LINES,
 ) -> Exports:
     """Read one CSV file, or all files of a folder whose name matches ``pattern``.
 
@@ -148,7 +158,7 @@ def read_exports(
     lines = spark.read.options(**options).text(storage.escape_glob(path), lineSep="\n")
     block = f"IF(_metadata.file_size > {whole_file_bytes}, _metadata.file_block_start, NULL)"
     lines = lines.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        f"{_true_name('_metadata.file_name')} AS file_name",
         "_metadata.file_block_start AS block_start",
         f"{block} AS block",
         "monotonically_increasing_id() AS line_no",
@@ -157,32 +167,39 @@ def read_exports(
     listing = spark.read.format("binaryFile").options(**options).load(storage.escape_glob(path))
     order = ["block_start", "line_no"]
     if listing.where(f"length > {whole_file_bytes}").count() == 0:
-        return Exports(_split_records(OrderedGroups(lines, ["file_name"], order)), files)
-    blocks = files + lines.rdd.getNumPartitions()
-    return Exports(_split_records(in_slices(lines, ["file_name"], order, "block", blocks)), files)
+        ordered = OrderedGroups(lines, ["file_name"], order)
+    else:
+        blocks = files + lines.rdd.getNumPartitions()
+        ordered = in_slices(lines, ["file_name"], order, "block", blocks)
+    stored = pa.array([path.rpartition("/")[2] for path in lines.inputFiles()], pa.string())
+    names = spark.createDataFrame(pa.table({"name": stored}))
+    names = names.selectExpr(f"{_true_name('name')} AS file_name")
+    return Exports(_split_records(ordered, record_lines), names, files)
 
 
-def read_archive(archive: DataFrame) -> Exports:
+def read_archive(archive: DataFrame, record_lines: int = RECORD_LINES) -> Exports:
     """Read exports held in a table of ``file_name`` and ``content``, one file per row."""
     lines = archive.selectExpr(
         "file_name",
         r"posexplode(split(regexp_replace(content, r'^\x{FEFF}', ''), '\n')) AS (line_no, line)",
     )
-    rows = _split_records(OrderedGroups(lines, ["file_name"], ["line_no"]))
-    return Exports(rows, row_count(rows.where("record_no = 0")))
+    rows = _split_records(OrderedGroups(lines, ["file_name"], ["line_no"]), record_lines)
+    return Exports(rows, archive.select("file_name"), row_count(archive))
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> None:
-    """Write each row of an archive back as a file in ``folder``, from the tasks that hold it."""
+    """Write each row of an archive back as a file in ``folder``, from the tasks that hold it.
+
+    A name that Spark could not read is escaped, and ``read_exports`` gives the true one back.
+    """
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(folder)
         system.create_dir(root)
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                if not _PLAIN_FILE_NAME.fullmatch(name):
-                    raise ValueError(f"{name!r} cannot be the name of a visible file.")
-                with system.open_output_stream(f"{root}/{name}", compression=None) as stream:
+                path = f"{root}/{_stored_name(name)}"
+                with system.open_output_stream(path, compression=None) as stream:
                     stream.write(content.as_buffer())
             yield batch.select(["file_name"])
 
@@ -196,7 +213,20 @@ def name_matches(name: str, pattern: str = EXPORT_PATTERN) -> str:
     return f"{name} LIKE {text(escaped.replace('*', '%').replace('?', '_'))}"
 
 
-def _split_records(lines: OrderedGroups) -> DataFrame:
+def _stored_name(name: str) -> str:
+    if ".." in name.split("/"):
+        raise ValueError(f"{name!r} cannot be the name of a file in the folder.")
+    return name if _PLAIN_FILE_NAME.fullmatch(name) else _ESCAPE_MARK + quote(name, safe=" ")
+
+
+def _true_name(in_uri: str) -> str:
+    """A file's name from the last part of its URI, as a SQL expression."""
+    stored = f"url_decode(replace({in_uri}, '+', '%2B'))"
+    unescaped = f"try_url_decode(substr({stored}, {len(_ESCAPE_MARK) + 1}))"
+    return f"coalesce(IF(startswith({stored}, '{_ESCAPE_MARK}'), {unescaped}, NULL), {stored})"
+
+
+def _split_records(lines: OrderedGroups, record_lines: int) -> DataFrame:
     count = """(octet_length(line) - octet_length(replace(line, '"', '')))"""
     quotes = f"IF({count} % 2 = 0, 0, {count} - regexp_count(line, {text(_STRAY_QUOTE)}))"
     starts_open, ends_open = "(quotes_through - quotes) % 2 = 1", "quotes_through % 2 = 1"
@@ -210,7 +240,9 @@ def _split_records(lines: OrderedGroups) -> DataFrame:
     )
     keys = ["file_name", "record_no"]
     parts = f"sort_array(collect_list(struct({', '.join(lines.order)}, line)))"
-    joined = aggregate(numbered.where("is_part"), keys, line=rf"array_join({parts}.line, '\n')")
+    whole = rf"IF(every({ends_open}), NULL, array_join({parts}.line, '\n'))"
+    leading = first_per_key(numbered.where("is_part"), keys, lines.order, record_lines)
+    joined = aggregate(leading, keys, line=whole)
     records = numbered.where("NOT is_part").select(*keys, "line").unionByName(joined)
 
     record = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"

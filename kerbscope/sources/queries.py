@@ -42,12 +42,13 @@ def clean_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered file's name, header and missing coordinates, checked but never rejected."""
     archive = Dataset(spark, data_dir).export_files
-    report = read_archive(archive).report(archive)
+    report = read_archive(archive).report().drop("unclosed_quote_in_record")
     matches = f"{name_matches('file_name')} AS name_matches"
     return report.selectExpr("file_name", matches, *report.columns[1:])
 
 
 def _restore_exports(run: RunFolder, data_dir: str) -> str:
     folder = f"{run.path}/exports"
-    unpack_archive(Dataset(run.spark, data_dir).export_files, folder)
+    archive = Dataset(run.spark, data_dir).export_files
+    unpack_archive(archive.where(name_matches("file_name")), folder)
     return folder

@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 import pytest
 
 from kerbscope.session import session_conf
-from kerbscope.sources import formats
+from kerbscope.sources import formats, queries
 from kerbscope.sources.csv_exports import read_archive, read_exports, unpack_archive
 from kerbscope.sources.layered_table import LayeredTable
 from kerbscope.sources.schema import SOURCE_COLUMNS
@@ -26,6 +26,7 @@ FILES = {
     "reordered.csv": '\ndescription,extra,id\n"NULL",x,3\n NA ,y\n,,,\n,,4\n""\n',
     "header.csv": ",".join(SOURCE_COLUMNS) + "\n",
     "empty.csv": "",
+    "_hidden 10:30.csv": "",
     "other.CSV": "id\n9\n",
 }
 
@@ -52,11 +53,11 @@ def test_records_go_by_each_files_own_header(exports):
     assert rows_of(exports.overlong()) == [("reordered.csv", 3, ["", "", "", ""])]
 
 
-def test_the_report_describes_files_without_rejecting_them(spark, exports):
-    names = table(spark, "file_name string", [(name,) for name in FILES if name.endswith(".csv")])
+def test_the_report_describes_files_without_rejecting_them(exports):
     columns = ("observed_column_count", "columns_match_expected", "extra_columns", "row_count")
-    report = exports.report(names)
+    report = exports.report()
     assert rows_of(report, "file_name", *columns, "overlong_records", "latitude_null_pct") == [
+        ("_hidden 10:30.csv", 0, False, [], 0, 0, None),
         ("a b+c%20.csv", 3, False, [], 2, 0, 50.0),
         ("empty.csv", 0, False, [], 0, 0, None),
         ("header.csv", 24, True, [], 0, 0, None),
@@ -85,6 +86,26 @@ def test_a_stray_quote_swallows_no_later_records(spark):
     assert rows_of(exports.records(), "id", "description") == [("1", '5" gap'), ("2", "a,b")]
 
 
+@pytest.mark.parametrize("rest", ["x,9\n" * 2, "x,9\n" * 50 + 'at last",3\n'])
+def test_an_unclosed_quote_is_reported_and_not_gathered(spark, rest):
+    content = f'description,id\n"two\nlines",1\n"left open,2\n{rest}'
+    files = [("a.csv", content), ("b.csv", '"id\n1\n'), ("c.csv", "id\n5\n")]
+    exports = read_archive(table(spark, "file_name string, content string", files), record_lines=5)
+    assert rows_of(exports.records(), "id", "description") == [("1", "two\nlines"), ("5", None)]
+    found = rows_of(exports.report(), "file_name", "row_count", "unclosed_quote_in_record")
+    assert found == [("a.csv", 1, 2), ("b.csv", 0, 0), ("c.csv", 1, None)]
+
+
+def test_awkward_names_come_back_and_other_files_are_ignored(spark, tmp_path):
+    shapes = ["_{}.csv", ".{}.csv", "{} 10:30.csv", "%%{} 5%+é.csv", "old/{}.csv", "{} [1].csv"]
+    names = [shape.format("police_violation_anonymized") for shape in shapes]
+    files = [(name, "id\n1\n") for name in [*names, ".DS_Store", "../notes"]]
+    archive = table(spark, "file_name string, content string", files)
+    archive.write.parquet(str(tmp_path / "export_files.parquet"))
+    found = rows_of(queries.read_csv_exports(spark, str(tmp_path)), "file_name", "id")
+    assert found == sorted((name, "1") for name in names)
+
+
 def test_a_folder_without_exports_is_an_error(spark, tmp_path):
     (tmp_path / "notes.csv").write_text("id\n1\n")
     with pytest.raises(FileNotFoundError, match="police"):
