@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbscope.cleaning.events import EVENT_KEY, clean_events
 from kerbscope.functions.times import parse_timestamp
-from kerbscope.operators.frames import assign, first_per_key, materialise, row_count
+from kerbscope.operators.frames import assign, first_per_key, materialise, row_count, top_rows
 from kerbscope.operators.joins import lookup_join, unseen_rows
 from kerbscope.settings import DEFAULTS, Settings
 from kerbscope.sources.layered_table import LayeredTable
@@ -34,10 +34,16 @@ def as_delivery(updates: DataFrame) -> DataFrame:
     return updates.selectExpr("delivery_no", "update_order AS row_order", *SOURCE_COLUMNS)
 
 
-def each_delivery(updates: DataFrame) -> Iterator[DataFrame]:
-    """The deliveries in a table of updates, oldest first."""
-    for (number,) in sorted(updates.select("delivery_no").distinct().collect()):
-        yield as_delivery(updates.where(f"delivery_no = {number}"))
+def each_delivery(updates: DataFrame, most_turns: int = 16) -> Iterator[DataFrame]:
+    """The deliveries in a table of updates, oldest first.
+
+    Every turn scans the keys of the history, so the last of ``most_turns`` takes all deliveries that
+    are left. Merging them together gives the same as one by one.
+    """
+    oldest = top_rows(updates.select("delivery_no").distinct(), ["delivery_no"], most_turns)
+    for turn, (number,) in enumerate(oldest.collect(), start=1):
+        comparison = "=" if turn < most_turns else ">="
+        yield as_delivery(updates.where(f"delivery_no {comparison} {number}"))
 
 
 def append_new_events(

@@ -2,43 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import replace
 from heapq import nlargest
 from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbscope.features.cells import cell_summary, describe_cells, with_cell_inputs
 from kerbscope.features.fields import CELL_KEY
+from kerbscope.functions.geo import cell_id
 from kerbscope.functions.times import date_of
-from kerbscope.operators.frames import aggregate, assign
+from kerbscope.operators.frames import aggregate, assign, materialise
 from kerbscope.operators.summaries import Summary
 from kerbscope.settings import DEFAULTS, Settings
 from kerbscope.sources.layered_table import LayeredTable
 
-Transform = Callable[[DataFrame], DataFrame]
-
 _MOST_RANGES = 8
 
-
-def _unchanged(frame: DataFrame) -> DataFrame:
-    return frame
+# A map tile is a square of 64 cells a side, about 10 km.
+_TILE = cell_id("shiftright(grid_row, 6)", "shiftright(grid_col, 6)")
 
 
 def refresh_summary(
-    target: LayeredTable,
-    source: LayeredTable,
-    summary: Summary,
-    prepare: Transform = _unchanged,
-    finish: Transform = _unchanged,
-    time_key: str | None = None,
+    target: LayeredTable, source: LayeredTable, summary: Summary, time_key: str | None = None
 ) -> None:
     """Upsert the summary rows that the layers added to ``source`` since the last refresh change.
 
     The new layer of ``target`` takes the number of the last source layer that it covers, so a
-    refresh that is repeated or was interrupted counts nothing twice. ``prepare`` adds the columns
-    that the summary reads, and ``finish`` adds columns derived from it.
+    refresh that is repeated or was interrupted counts nothing twice.
 
     If one of the keys is an instant, name it in ``time_key``. Layers are then sorted by it, and
     only the days that gained rows are read of the earlier ones.
@@ -47,13 +39,12 @@ def refresh_summary(
     if covered == newest:
         return
     if covered is None:
-        changed = summary.of(prepare(source.read(newest)))
+        changed = summary.of(source.read(newest))
     else:
-        added = prepare(source.added(covered, newest))
+        added = source.added(covered, newest)
         touched = _on_days_of(added, time_key) if time_key else "true"
-        history = prepare(source.read(covered)).where(touched)
+        history = source.read(covered).where(touched)
         changed = summary.updated(target.lookup(added, touched), history, added)
-    changed = finish(changed)
     target.write(changed.sortWithinPartitions(time_key) if time_key else changed, newest)
 
 
@@ -79,16 +70,27 @@ def cell_table(spark: SparkSession, path: str) -> LayeredTable:
 def refresh_cells(cells: LayeredTable, events: LayeredTable, settings: Settings = DEFAULTS) -> None:
     """Bring the cell features up to date, writing only the cells that gained events.
 
-    ``added_events`` counts a cell's events from later deliveries, and ``is_new_cell`` says that it
-    has no others.
+    Each event is read once, to be tallied. The tallies are kept beside the cells by map tile, and a
+    refresh reads only those of the tiles that it touches. ``added_events`` counts a cell's events
+    from later deliveries, and ``is_new_cell`` says that it has no others.
     """
-    features = cell_summary(settings)
-    refresh_summary(
-        cells,
-        events,
-        replace(features, sums={**features.sums, "added_events": "int(delivery_no IS NOT NULL)"}),
-        prepare=lambda rows: with_cell_inputs(rows, settings),
-        finish=lambda sums: assign(
-            describe_cells(sums, settings), is_new_cell="added_events = violation_count"
-        ),
-    )
+    covered, newest = cells.last_layer(), events.last_layer()
+    if covered == newest:
+        return
+    summary = cell_summary(settings)
+    summary = replace(summary, sums={**summary.sums, "added_events": "int(delivery_no IS NOT NULL)"})
+    tallies = LayeredTable(cells.spark, f"{cells.path}/_tallies", partition_by=["tile"])
+    if (tallied := tallies.last_layer()) != newest:
+        rows = events.read(newest) if tallied is None else events.added(tallied, newest)
+        tallies.write(assign(summary.tally(with_cell_inputs(rows, settings)), tile=_TILE), newest)
+
+    if covered is None:
+        changed = summary.of_tallies(tallies.read(newest))
+    else:
+        fresh = materialise(tallies.added(covered, newest))
+        # The city box bounds this set, at 49 tiles with the default settings.
+        touched = aggregate(fresh, tiles="collect_set(tile)").first().tiles
+        earlier = tallies.read(covered).where(F.col("tile").isin(touched))
+        changed = summary.updated_from_tallies(cells.lookup(fresh), earlier, fresh)
+    described = describe_cells(changed, settings)
+    cells.write(assign(described, is_new_cell="added_events = violation_count"), newest)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from kerbscope.operators.frames import (
 from kerbscope.session import broadcast_rows, task_rows
 
 _FILTER_WORDS = 1 << 20
+_COSTLY_STEP = re.compile(r"^[ :+-]*(?:Join|Aggregate|Deduplicate|Window|\w+InArrow) ", re.MULTILINE)
 
 
 def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
@@ -47,6 +49,8 @@ def lookup_join(
     if rows <= broadcast_rows(spark):
         return facts.join(F.broadcast(lookup), keys, how)
 
+    # The facts are read up to three times, which only for a plain scan beats saving them.
+    facts = materialise(facts) if _is_costly(facts) else facts
     sizes = aggregate(facts, keys, _rows="count(*)").where(f"_rows > {task_rows(spark)}")
     largest = top_rows(sizes, ["-_rows"], broadcast_rows(spark))
     crowded = materialise(largest.selectExpr(f"{group_key(keys)} AS _crowded"))
@@ -67,8 +71,9 @@ def likely_matches(facts: DataFrame, wanted: DataFrame, key_hash: str) -> DataFr
     This is a blocked Bloom filter: each key sets four bits in one of a fixed number of words, so
     what is broadcast stays bounded. Ten million keys let about one other fact in twenty pass.
     """
-    word = f"({key_hash} >> 24) & {_FILTER_WORDS - 1}"
-    bits = " | ".join(f"shiftleft(1L, int(({key_hash} >> {at}) & 63))" for at in (0, 6, 12, 18))
+    word = f"shiftright({key_hash}, 24) & {_FILTER_WORDS - 1}"
+    places = (f"int(shiftright({key_hash}, {at}) & 63)" for at in (0, 6, 12, 18))
+    bits = " | ".join(f"shiftleft(1L, {place})" for place in places)
     words = aggregate(assign(wanted, _word=word), ["_word"], _bits=f"bit_or({bits})")
     matches = F.expr(f"({word}) = _word AND (({bits}) & ~_bits) = 0")
     return facts.join(F.broadcast(words), matches, "semi")
@@ -99,21 +104,25 @@ def with_group_aggregates(
 def matching_rows(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large table whose key occurs in a batch. Null keys equal each other.
 
-    The large table is scanned but not shuffled as long as the batch is within the broadcast limit.
+    The large table is scanned once and not shuffled. For a batch beyond the broadcast limit, only
+    its ``likely_matches`` are.
     """
     wanted = batch.selectExpr(f"{group_key(keys)} AS _key")
-    rows = row_count(batch)
+    keyed, rows = assign(history, _key=group_key(keys)), row_count(batch)
     if rows > broadcast_rows(batch.sparkSession):
-        wanted = wanted.distinct()
-    keyed = assign(history, _key=group_key(keys))
+        key_hash = f"xxhash64(CAST(_key AS {dict(keyed.dtypes)['_key']}))"
+        keyed, wanted = likely_matches(keyed, wanted, key_hash), wanted.distinct()
     return lookup_join(keyed, wanted, ["_key"], "semi", rows).drop("_key")
 
 
 def unseen_rows(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a batch whose key a large table with unique keys lacks. Nulls are equal."""
     batch = materialise(batch)
-    held, rows = history.select(*keys), row_count(batch)
-    if rows <= broadcast_rows(batch.sparkSession):
-        held = matching_rows(held, batch, keys)
-    held = broadcast_if_small(held.selectExpr(f"{group_key(keys)} AS _key"), rows)
+    held = matching_rows(history.select(*keys), batch, keys)
+    held = broadcast_if_small(held.selectExpr(f"{group_key(keys)} AS _key"), row_count(batch))
     return assign(batch, _key=group_key(keys)).join(held, "_key", "anti").drop("_key")
+
+
+def _is_costly(frame: DataFrame) -> bool:
+    """Whether reading a table again would repeat a join, an aggregate or Python code."""
+    return bool(_COSTLY_STEP.search(frame._jdf.queryExecution().analyzed().toString()))

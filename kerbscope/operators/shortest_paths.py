@@ -2,7 +2,8 @@
 
 The work is quadratic in the nodes while the graph is only linear, so the sources are what is
 shared out: each task follows the paths of its own sources through a copy of the graph. A graph
-above the broadcast limit is never copied; its paths are followed by joins, one arc per step.
+above the broadcast limit is never copied; its paths are followed by joins, one arc per step, for a
+bounded batch of sources at a time.
 """
 
 from __future__ import annotations
@@ -16,14 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kerbscope.operators.frames import aggregate, assign, materialise, row_count
-from kerbscope.operators.joins import lookup_join, with_group_aggregates
+from kerbscope.operators.joins import likely_matches, lookup_join, with_group_aggregates
 from kerbscope.operators.path_search import TIE_TOLERANCE, Arcs
-from kerbscope.session import broadcast_rows, parallelism
+from kerbscope.session import broadcast_rows, parallelism, path_rows
 
 # Sources times edges: the least worth a task of its own, and the most that one should get.
 _LEAST_TASK_WORK = 200_000
 _MOST_TASK_WORK = 50_000_000
 
+# So many steps of a search by joins are read as they were written.
+_UNMERGED = 8
+
 
 def node_betweenness(
     nodes: DataFrame,
@@ -99,18 +103,18 @@ def _arc_flows(edges: DataFrame, by: Sequence[str], sources: DataFrame | None) -
     if rows <= limit:
         return _flows_in_tasks(arcs, by, rows, most_sources)
     small = _flows_in_tasks(arcs.where(f"_edges <= {limit}"), by, rows, min(most_sources, limit))
-    return small.unionByName(_flows_by_joins(arcs.where(f"_edges > {limit}"), by))
+    return small.unionByName(_flows_in_batches(arcs.where(f"_edges > {limit}"), by))
 
 
 def _flows_in_tasks(arcs: DataFrame, by: Sequence[str], rows: int, most_sources: int) -> DataFrame:
-    """Deal each graph's sources into blocks, as many as its work warrants."""
+    """Deal a graph's sources into blocks, as many as its work warrants but one per task at most."""
     by, cores = list(by), parallelism(arcs.sparkSession)
     # A nearest-neighbour graph has at most half as many nodes as edges.
     work = f"_edges * least(_edges / 2, {most_sources})"
     worthwhile = f"least(ceil({work} / {_LEAST_TASK_WORK}), {cores})"
-    blocks = f"greatest(ceil({work} / {_MOST_TASK_WORK}), {worthwhile}, 1)"
     most_blocks = math.ceil(rows * min(rows / 2, most_sources) / _MOST_TASK_WORK)
     tasks = min(max(cores, most_blocks), 16 * cores)
+    blocks = f"least(greatest(ceil({work} / {_MOST_TASK_WORK}), {worthwhile}, 1), {tasks})"
     copies = assign(assign(arcs, _blocks=blocks), _block="explode(sequence(0, _blocks - 1))")
     copies = assign(copies, _task=f"int(pmod(hash({', '.join(['0', *by])}) + _block, {tasks}))")
 
@@ -148,19 +152,32 @@ def _graph_of(block: pa.Table) -> tuple[pa.Table, Arcs, np.ndarray]:
 
 
 def _distances_by_joins(arcs: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``source``, ``node``, ``km`` and ``hops``, extending the paths that improved last."""
+    """``source``, ``node``, ``km`` and ``hops``, extending the paths that improved last.
+
+    A step writes only those improvements. Earlier ones are merged when they are of like size, which
+    keeps them in a few tables and rewrites a row only a logarithmic number of times.
+    """
     keys = [*by, "source", "node"]
+
+    def best_of(*tables: DataFrame) -> DataFrame:
+        offers = reduce(DataFrame.unionByName, tables)
+        return aggregate(offers, keys, best="min(struct(km, hops))").select(*keys, "best.*")
+
     steps = materialise(arcs.selectExpr(*by, "tail AS node", "head", "km AS arc_km"))
     starts = arcs.where("is_source").selectExpr(*by, "tail AS source", "tail AS node").distinct()
-    reached, hops = materialise(assign(starts, km="0D", hops="0")), 0
-    while not (frontier := reached.where(f"hops = {hops}")).isEmpty():
+    frontier, earlier, hops = materialise(assign(starts, km="0D", hops="0")), [], 0
+    while row_count(frontier):
+        earlier.append(frontier)
+        while len(earlier) > _UNMERGED and row_count(earlier[-2]) <= 2 * row_count(earlier[-1]):
+            earlier[-2:] = [materialise(best_of(*earlier[-2:]))]
         hops += 1
         offers = frontier.join(steps, [*by, "node"]).selectExpr(
             *by, "source", "head AS node", "km + arc_km AS km", f"{hops} AS hops"
         )
-        best = aggregate(reached.unionByName(offers), keys, best="min(struct(km, hops))")
-        reached = materialise(best.select(*keys, "best.*"))
-    return reached
+        held = reduce(DataFrame.unionByName, earlier)
+        rivals = likely_matches(held, offers, f"xxhash64({', '.join(keys)})")
+        frontier = materialise(best_of(rivals, offers).where(f"hops = {hops}"))
+    return materialise(best_of(frontier, *earlier))
 
 
 def _shortest_arcs(reached: DataFrame, arcs: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -179,6 +196,21 @@ def _shortest_arcs(reached: DataFrame, arcs: DataFrame, by: Sequence[str]) -> Da
     )
 
 
+def _flows_in_batches(arcs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add up the flows of as many batches of sources as keep each search within ``path_rows``."""
+    arcs, key = materialise(arcs), [*by, "tail", "head", "km"]
+    nodes = aggregate(arcs, [*by, "tail"], is_source="any(is_source)")
+    graphs = aggregate(nodes, by, pairs="count(*) * double(count_if(is_source))")
+    pairs = aggregate(graphs, pairs="coalesce(sum(pairs), 0D)").first().pairs
+    batches = math.ceil(pairs / path_rows(arcs.sparkSession))
+    flows = arcs.selectExpr(*key, "0D AS flow", "0D AS transit")
+    for batch in range(batches):
+        some = assign(arcs, is_source=f"is_source AND pmod(xxhash64(tail), {batches}) = {batch}")
+        both = flows.unionByName(_flows_by_joins(some, by))
+        flows = materialise(aggregate(both, key, flow="sum(flow)", transit="sum(transit)"))
+    return flows
+
+
 def _flows_by_joins(arcs: DataFrame, by: Sequence[str]) -> DataFrame:
     """An arc carries the paths that reach its tail times the path shares that lie past its head."""
     reached = _distances_by_joins(arcs, by)
@@ -191,7 +223,7 @@ def _flows_by_joins(arcs: DataFrame, by: Sequence[str]) -> DataFrame:
     shares = assign(paths, amount="1 / amount")
     ahead = _propagate(shares, shortest.selectExpr(*keys, "head AS node", "tail AS next"), keys)
 
-    used = (
+    return (
         shortest.join(paths.selectExpr(*keys, "node AS tail", "amount AS paths"), [*keys, "tail"])
         .join(ahead.selectExpr(*keys, "node AS head", "amount AS ahead"), [*keys, "head"])
         .selectExpr(
@@ -203,9 +235,6 @@ def _flows_by_joins(arcs: DataFrame, by: Sequence[str]) -> DataFrame:
             "IF(tail = source, 0, paths * ahead) AS transit",
         )
     )
-    return used.unionByName(
-        arcs.selectExpr(*by, "tail", "head", "km", "0D AS flow", "0D AS transit")
-    )
 
 
 def _propagate(amounts: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -14,22 +14,34 @@ from kerbscope.operators.joins import attach_by_group, lookup_join, with_group_a
 from kerbscope.operators.ordering import in_order
 from kerbscope.session import task_rows
 
-# Order-preserving bins, each about 1% wide. All doubles together fill fewer than 150,000.
-_BIN = "CAST(floor(signum(_value) * least(log1p(abs(_value)), 710) * 100) AS INT)"
 
+def median_bin(value: str) -> str:
+    """Order-preserving bins, each about 1% wide. All doubles together fill fewer than 150,000."""
+    # Null has a bin too, or a join on it would compute the value again just to filter nulls out.
+    scaled = f"signum({value}) * least(log1p(abs({value})), 710) * 100"
+    return f"coalesce(CAST(floor({scaled}) AS INT), 999999)"
 
-def exact_medians(frame: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
+
+def exact_medians(
+    frame: DataFrame, by: Sequence[str], value: str, name: str, histogram: DataFrame | None = None
+) -> DataFrame:
     """The median of ``value`` per group: the mean of the middle two if their number is even.
 
     A first scan builds a histogram and finds the bins that hold the middle. A second one puts
     only the distinct values of those bins in order. Nulls are skipped; a group of nothing else
     has no row, except that without ``by`` there is always one.
+
+    A caller that aggregates anyway can spare the first scan by passing the ``histogram``: per group
+    and ``bin``, which is ``median_bin``, the number of values ``in_bin``.
     """
     values = frame.selectExpr(f"{group_key(by)} AS _key", f"CAST({value} AS DOUBLE) AS _value")
-    values = assign(values, _bin=_BIN)
-    histogram = aggregate(values, ["_key", "_bin"], _in_bin="count(_value)").where("_in_bin > 0")
+    values = assign(values, _bin=median_bin("_value"))
+    if histogram is None:
+        bins = aggregate(values, ["_key", "_bin"], _in_bin="count(_value)")
+    else:
+        bins = histogram.selectExpr(f"{group_key(by)} AS _key", "bin AS _bin", "in_bin AS _in_bin")
     middle_bins = assign(
-        histogram,
+        bins.where("_in_bin > 0"),
         _below=f"sum(_in_bin) {over(['_key'], ['_bin'])} - _in_bin",
         _total=f"sum(_in_bin) {over(['_key'])}",
     ).where(_spans_middle("_below", "_in_bin"))

@@ -36,7 +36,13 @@ class Summary:
         if not self._facets:
             sums = {name: f"sum({value})" for name, value in self.sums.items()}
             return aggregate(frame, self.keys, **sums)
-        return self._fold(self._contributions(self._tally(frame), "true"))
+        return self._fold(self._contributions(self.tally(frame), "true"))
+
+    def of_tallies(self, tallies: DataFrame) -> DataFrame:
+        """The summary of the rows behind any number of ``tally`` tables."""
+        sums = {name: f"sum({name})" for name in ["_rows", *self.sums]}
+        merged = aggregate(tallies, [*self.keys, "_facet", *self._facets], **sums)
+        return self._fold(self._contributions(merged, "true"))
 
     def of_nested(
         self, frame: DataFrame, widest: Sequence[str], widen: Callable[[DataFrame], DataFrame]
@@ -49,7 +55,7 @@ class Summary:
         """
         outer = {f"_outer_{at}": value for at, value in enumerate(widest)}
         together = [*outer, "_facet", *self._facets]
-        tallies = assign(self._tally(frame), **outer).repartition(*together)
+        tallies = assign(self.tally(frame), **outer).repartition(*together)
         sums = {name: f"sum({name})" for name in ["_rows", *self.sums]}
         widened = aggregate(widen(tallies), [*together, *self.keys], **sums)
         return self._fold(self._contributions(widened, "true"))
@@ -63,11 +69,18 @@ class Summary:
         """
         if not self._facets:
             return self._fold(self.of(added).unionByName(current.select(*self.keys, *self.sums)))
+        earlier = assign(self._spread(history), _rows="1L")
+        return self.updated_from_tallies(current, earlier, self.tally(added))
+
+    def updated_from_tallies(
+        self, current: DataFrame, earlier: DataFrame, fresh: DataFrame
+    ) -> DataFrame:
+        """``updated``, from any number of ``tally`` tables of the history and the added rows."""
         tally_keys = [*self.keys, "_facet", *self._facets]
-        fresh = materialise(self._tally(added))
-        earlier = matching_rows(self._spread(history).select(*tally_keys), fresh, tally_keys)
+        fresh = materialise(fresh)
+        earlier = matching_rows(earlier.select(*tally_keys, "_rows"), fresh, tally_keys)
         together = aggregate(
-            fresh.unionByName(assign(earlier, _rows="1L", _seen="true"), allowMissingColumns=True),
+            fresh.unionByName(assign(earlier, _seen="true"), allowMissingColumns=True),
             tally_keys,
             _rows="sum(_rows)",
             _is_new="count(_seen) = 0",
@@ -76,9 +89,17 @@ class Summary:
         gains = self._contributions(together, "_is_new")
         return self._fold(gains.unionByName(current.select(*gains.columns)))
 
+    def tally(self, frame: DataFrame) -> DataFrame:
+        """How often each key has each counted value. Saved, it spares updates the raw rows."""
+        sums = {name: f"sum({name})" for name in self.sums}
+        keys = [*self.keys, "_facet", *self._facets]
+        return aggregate(self._spread(frame), keys, _rows="count(*)", **sums)
+
     @property
-    def _facets(self) -> list[str]:
-        return list(dict.fromkeys([*self.distinct.values(), *self.modes.values()]))
+    def _facets(self) -> dict[str, str]:
+        """The counted columns under names of their own, since one may also be a key."""
+        counted = dict.fromkeys([*self.distinct.values(), *self.modes.values()])
+        return {f"_of_{column}": column for column in counted}
 
     def _spread(self, frame: DataFrame) -> DataFrame:
         """One row per input row and counted column. Sums ride on the first of them."""
@@ -86,22 +107,21 @@ class Summary:
         return frame.selectExpr("*", f"explode(array({numbers})) AS _facet").selectExpr(
             *self.keys,
             "_facet",
-            *(f"IF(_facet = {at}, {name}, NULL) AS {name}" for at, name in enumerate(self._facets)),
+            *(
+                f"IF(_facet = {at}, {column}, NULL) AS {name}"
+                for at, (name, column) in enumerate(self._facets.items())
+            ),
             *(f"IF(_facet = 0, {value}, NULL) AS {name}" for name, value in self.sums.items()),
         )
 
-    def _tally(self, frame: DataFrame) -> DataFrame:
-        sums = {name: f"sum({name})" for name in self.sums}
-        keys = [*self.keys, "_facet", *self._facets]
-        return aggregate(self._spread(frame), keys, _rows="count(*)", **sums)
-
     def _contributions(self, tallies: DataFrame, is_new: str) -> DataFrame:
         """Each tally as a partial summary, in the columns of a finished one."""
         columns = [*self.keys, *self.sums]
         for name, column in self.distinct.items():
-            columns.append(f"CAST({is_new} AND {column} IS NOT NULL AS BIGINT) AS {name}")
+            columns.append(f"CAST({is_new} AND _of_{column} IS NOT NULL AS BIGINT) AS {name}")
         for name, column in self.modes.items():
-            columns += [f"{column} AS {name}", f"IF({column} IS NULL, 0, _rows) AS {name}_count"]
+            columns.append(f"_of_{column} AS {name}")
+            columns.append(f"IF(_of_{column} IS NULL, 0, _rows) AS {name}_count")
         return tallies.selectExpr(*columns)
 
     def _fold(self, partial: DataFrame) -> DataFrame:

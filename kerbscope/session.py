@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 # Session settings that choose between plans. They never change a result.
 BROADCAST_ROWS = "spark.kerbscope.broadcastRows"
 TASK_ROWS = "spark.kerbscope.taskRows"
+PATH_ROWS = "spark.kerbscope.pathRows"
 
 _SESSION_CONF = {
     "spark.ui.enabled": "false",
@@ -44,6 +45,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "200000"))
 
 
+def path_rows(spark: SparkSession) -> int:
+    """The most pairs of source and node that a search of shortest paths by joins holds at once."""
+    return int(spark.conf.get(PATH_ROWS, "1000000000"))
+
+
 def parallelism(spark: SparkSession) -> int:
     """The tasks to use for work that is heavy on processors but light on bytes."""
     return spark.sparkContext.defaultParallelism

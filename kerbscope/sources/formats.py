@@ -7,6 +7,7 @@ gets the same types without inference and never mistakes a half-written output f
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -34,10 +35,19 @@ class MissingOutputError(FileNotFoundError):
     """A saved output that a job needs is absent or incomplete."""
 
 
-def save(frame: DataFrame, path: str, kind: str = "parquet", replace: bool = True) -> None:
+def save(
+    frame: DataFrame,
+    path: str,
+    kind: str = "parquet",
+    replace: bool = True,
+    partition_by: Sequence[str] = (),
+) -> None:
     """Write ``frame`` to the folder ``path``, which must be new unless ``replace`` is set."""
     mode = "overwrite" if replace else "errorifexists"
-    frame.write.format(kind).options(**_OPTIONS[kind]).mode(mode).save(path)
+    writer = frame.write
+    if partition_by:
+        writer = frame.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    writer.format(kind).options(**_OPTIONS[kind]).mode(mode).save(path)
     storage.write_text(frame.sparkSession, f"{path}/{SCHEMA_FILE}", frame.schema.json())
 
 

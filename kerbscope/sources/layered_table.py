@@ -21,12 +21,24 @@ class LayeredTable:
     does nothing. Without a ``key`` the table is the union of its layers. With one, a row replaces
     that of the same key in earlier layers, which makes every write an upsert. There must be one
     writer at a time.
+
+    Within a layer, the ``partition_by`` columns become folders that a filter on them can skip. An
+    ``origin`` is a table saved elsewhere that serves as layer 0, so that it need not be copied.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        origin: DataFrame | None = None,
+    ) -> None:
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self._partition_by = partition_by
+        self._origin = origin
         self._snapshots = f"{path}/_snapshots"
 
     def last_layer(self) -> int | None:
@@ -43,7 +55,7 @@ class LayeredTable:
         last = self.last_layer()
         following = 0 if last is None else last + 1
         if layer is None or layer >= following:
-            formats.save(rows, self._folder(following if layer is None else layer))
+            self._save(rows, self._folder(following if layer is None else layer))
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after the layer ``through``."""
@@ -51,7 +63,7 @@ class LayeredTable:
         if changes is None:
             return base
         if not self.key:
-            return base.unionByName(changes.drop("layer"))
+            return base.unionByName(changes.drop("layer"), allowMissingColumns=True)
         newest = first_per_key(changes, self.key, ["layer DESC"]).drop("layer")
         replaced = changes.selectExpr(f"{group_key(self.key)} AS _key")
         kept = assign(base, _key=group_key(self.key)).join(replaced, "_key", "anti")
@@ -78,7 +90,10 @@ class LayeredTable:
         """Save a snapshot, after which reads no longer need the layers written so far."""
         last = self.last_layer()
         if last is not None and last not in self._complete(self._snapshots):
-            formats.save(self.read(last), f"{self._snapshots}/layer={last}")
+            self._save(self.read(last), f"{self._snapshots}/layer={last}")
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        formats.save(rows, folder, partition_by=self._partition_by)
 
     def _folder(self, layer: int) -> str:
         return f"{self.path}/layer={layer}"
@@ -89,7 +104,7 @@ class LayeredTable:
         # Layers are written in order, so only the newest can have been interrupted.
         if layers and not formats.is_saved(self.spark, f"{folder}/layer={layers[-1]}"):
             layers.pop()
-        return layers
+        return [0, *layers] if self._origin is not None and folder == self.path else layers
 
     def _base_and_changes(self, through: int | None) -> tuple[DataFrame, DataFrame | None]:
         """The newest usable snapshot or else the first layer, and the later layers if any."""
@@ -101,7 +116,8 @@ class LayeredTable:
             raise formats.MissingOutputError(f"The table at {self.path} has no complete layer.")
         start, folder = (snapshots[-1], self._snapshots) if snapshots else (layers[0], self.path)
         later = [layer for layer in layers if layer > start]
-        base = formats.load(self.spark, f"{folder}/layer={start}")
+        is_origin = start == 0 and self._origin is not None
+        base = self._origin if is_origin else formats.load(self.spark, f"{folder}/layer={start}")
         return base, self._load(later) if later else None
 
     def _load(self, layers: Sequence[int]) -> DataFrame:

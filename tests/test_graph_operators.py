@@ -10,10 +10,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from kerbscope.operators import shortest_paths
 from kerbscope.operators.components import connected_components
 from kerbscope.operators.path_search import Arcs
 from kerbscope.operators.shortest_paths import edge_betweenness, node_betweenness, paths_from
 from kerbscope.operators.tours import order_greedily, shorten, with_legs
+from kerbscope.session import BROADCAST_ROWS, PATH_ROWS, session_conf
 from tests import brute_force
 from tests.helpers import assert_rows, rows_of, table
 
@@ -94,6 +96,16 @@ def test_chosen_sources_count_only_their_own_paths(spark):
     assert_rows(rows_of(found), [(0, 0), (1, 2 / 6), (2, 1 / 6), (3, 0)])
 
 
+def test_a_large_graph_is_walked_in_batches_of_sources(spark, monkeypatch):
+    monkeypatch.setattr(shortest_paths, "_UNMERGED", 1)
+    # The first way found from 0 to 2 is not the shortest.
+    edges = [(0, 1, 1.0), (1, 2, 1.0), (0, 2, 3.0), (2, 3, 1.0)]
+    _, along = brute_force.path_shares(edges)
+    with session_conf(spark, {BROADCAST_ROWS: "3", PATH_ROWS: "8"}):
+        found = rows_of(edge_betweenness(table(spark, EDGES, edges), 4))
+    assert_rows(found, sorted((a, b, km, along[a, b] / 12) for a, b, km in edges))
+
+
 def test_edge_betweenness_shares_tied_paths(spark, either_plan):
     _, along = brute_force.path_shares(TIED)
     expected = sorted((a, b, km, along[a, b] / 42) for a, b, km in TIED)
