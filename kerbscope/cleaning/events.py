@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from kerbscope.functions.geo import in_box
-from kerbscope.functions.labels import is_one_of, parse_label_list
+from kerbscope.functions.labels import is_one_of, is_python_list, parse_label_list
 from kerbscope.functions.literals import texts
 from kerbscope.functions.numbers import is_missing
-from kerbscope.functions.times import parse_timestamp
+from kerbscope.functions.times import parse_layouts, parse_timestamp
 from kerbscope.operators.frames import assign, first_per_key
 from kerbscope.settings import DEFAULTS, Settings
 
@@ -28,26 +28,49 @@ def clean_events(
     Of the copies of an id and label, null ids being equal, the first by ``order`` is kept. Repeats
     are removed last, so a copy outside the box never hides a later one inside.
     """
-    return with_parsed_times(first_per_key(candidate_events(records, settings), EVENT_KEY, order))
+    firsts = first_per_key(candidate_events(records, settings), EVENT_KEY, order)
+    return with_parsed_times(firsts, settings)
 
 
 def candidate_events(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per parking label of each record in the box, repeats included. Works on streams."""
-    labelled = explode_labels(records.where(in_box(settings.box)))
+    labelled = explode_labels(records.where(in_box(settings.box)), settings)
     return labelled.where(is_one_of("violation", settings.labels))
 
 
-def explode_labels(records: DataFrame) -> DataFrame:
+def explode_labels(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per label of each record, in ``violation``; null for a record without any."""
     # Parsing in a step of its own keeps it in generated code; inside the explode it is interpreted.
-    parsed = assign(records, violation=parse_label_list("violation_type"))
+    parsed = assign(records, violation=parse_label_list("violation_type", settings.python_lists))
     return assign(parsed, violation="explode_outer(violation)")
 
 
-def with_parsed_times(records: DataFrame) -> DataFrame:
+def read_time(column: str, settings: Settings = DEFAULTS) -> str:
+    """The instant in a text column: ISO-style, or else in one of the ``time_layouts``."""
+    if not settings.time_layouts:
+        return parse_timestamp(column)
+    return f"coalesce({parse_timestamp(column)}, {parse_layouts(column, settings.time_layouts)})"
+
+
+def with_parsed_times(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn the creation and validation times into instants, null where unreadable."""
     present = [name for name in _PARSED_TIMES if name in records.columns]
-    return assign(records, **{name: parse_timestamp(name) for name in present})
+    return assign(records, **{name: read_time(name, settings) for name in present})
+
+
+def with_recovery_flags(records: DataFrame, settings: Settings) -> DataFrame:
+    """Mark raw records with ``label_recovered`` and ``time_recovered`` by the wider readings.
+
+    If the settings ask for none, nothing is added.
+    """
+    if not (settings.python_lists or settings.time_layouts):
+        return records
+    gains = (
+        f"{parse_timestamp(name)} IS NULL AND {read_time(name, settings)} IS NOT NULL"
+        for name in _PARSED_TIMES
+    )
+    is_wider = is_python_list("violation_type") if settings.python_lists else "false"
+    return assign(records, label_recovered=is_wider, time_recovered=" OR ".join(gains))
 
 
 def rejected_records(
@@ -62,5 +85,5 @@ def rejected_records(
         WHEN {is_missing("latitude")} OR {is_missing("longitude")} THEN 'no_position'
         WHEN NOT {in_box(settings.box)} THEN 'outside_box'
         ELSE 'repeat' END"""
-    labelled = assign(dropped, _labels=parse_label_list("violation_type"))
+    labelled = assign(dropped, _labels=parse_label_list("violation_type", settings.python_lists))
     return assign(labelled, reason=reason).drop("_labels")

@@ -54,7 +54,7 @@ def dataset_profile(
     ``outlier_events_dropped`` counts the parking labels of records outside the box or without a
     position, before repeats are removed.
     """
-    labels = parse_label_list("violation_type")
+    labels = parse_label_list("violation_type", settings.python_lists)
     parking_labels = f"size(filter({labels}, label -> {is_one_of('label', settings.labels)}))"
     before = aggregate(
         records,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbscope.cleaning import events, profiles
@@ -9,12 +11,39 @@ from kerbscope.plans.runs import run_dataset
 from kerbscope.sources.dataset import Dataset
 from kerbscope.sources.run_folder import RunFolder
 
+# How older export tools write times.
+LEGACY_TIME_LAYOUTS = (
+    "YYYY-MM-DD hh:mmZ",
+    "YYYY-MM-DDThh:mmZ",
+    "DD/MM/YYYY hh:mm:ss",
+    "DD/MM/YYYY hh:mm",
+)
+
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 1: one saved event per ticket and parking label, inside the city, without repeats."""
     return run_dataset(Dataset(spark, data_dir), ["cleaning"]).load("events")
 
 
+def clean_legacy_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage 1 with Python-style label lists and further time layouts, and what those recover."""
+    data = Dataset(spark, data_dir)
+    wider = replace(data.settings, python_lists=True, time_layouts=LEGACY_TIME_LAYOUTS)
+    saved = run_dataset(data, ["cleaning"], wider).load("events")
+    return saved.select(
+        "source_order",
+        "violation",
+        "id",
+        "latitude",
+        "longitude",
+        "vehicle_number",
+        "created_datetime",
+        "validation_timestamp",
+        "label_recovered",
+        "time_recovered",
+    )
+
+
 def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded table's columns against the expected ones, and its missing coordinates."""
     return profiles.schema_check(Dataset(spark, data_dir).records_as_stored.drop("source_order"))

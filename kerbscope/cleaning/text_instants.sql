@@ -3,6 +3,8 @@
 WITH texts AS (
     SELECT DISTINCT unnest([created_datetime, modified_datetime, validation_timestamp]) AS text
     FROM raw_texts
+    UNION
+    SELECT unnest([started_at, ended_at]) FROM device_duties
 ), parts AS (
     SELECT text, unnest(regexp_extract(
         text,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, replace
 from pathlib import Path
 
@@ -12,10 +12,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbscope.catalog import named_queries
-from kerbscope.dashboard.saved_run import Dashboard
+from kerbscope.dashboard.saved_run import Dashboard, what_if_panels
 from kerbscope.hotspots.clustering import NoHotspotsError
 from kerbscope.incremental.store import RecordStore
-from kerbscope.plans import runs
+from kerbscope.plans import recurring, runs
 from kerbscope.session import build_session
 from kerbscope.settings import DEFAULTS, Settings
 from kerbscope.sources import formats
@@ -23,7 +23,7 @@ from kerbscope.sources.csv_exports import EXPORT_PATTERN
 from kerbscope.sources.run_folder import RunFolder
 from kerbscope.sources.schema import RECORD_SCHEMA, UPDATE_SCHEMA
 from kerbscope.streaming import event_jobs
-from kerbscope.streaming.arrivals import CATCH_UP, Inbox
+from kerbscope.streaming.arrivals import CATCH_UP, Inbox, Sizing
 from kerbscope.streaming.validation_job import ValidationMatchJob
 
 # The settings that have an option of their own; --settings reaches all of them.
@@ -74,6 +74,14 @@ def _parser() -> argparse.ArgumentParser:
     add("resume", _resume).add_argument("folder", help="the folder of the interrupted run")
     add("dashboard", _dashboard).add_argument("folder", help="the folder of a finished run")
 
+    what_if = add("what-if", _what_if)
+    what_if.add_argument("folder", help="the folder of a run with a current ranking")
+    what_if.add_argument("cluster_id", type=int, help="the hotspot to clear, one of the top 50")
+
+    refresh = add("refresh", _refresh)
+    refresh.add_argument("folder", help="the folder of a finished run")
+    refresh.add_argument("--updates", required=True, help="a Parquet table of later deliveries")
+
     merge = _with_setting_options(add("merge", _merge))
     merge.add_argument("folder", help="where the growing tables are kept")
     merge.add_argument("--records", help="the Parquet table of the first load")
@@ -88,6 +96,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--run", help="the finished run whose hotspots are watched")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     stream.add_argument("--compact", action="store_true", help="first save snapshots of its tables")
+    stream.add_argument("--state-partitions", type=int, help="the state stores of a new stream")
+    stream.add_argument("--salts", type=int, help="the shares into which a join splits each id")
 
     query = add("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name")
@@ -141,9 +151,20 @@ def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the dashboard's tables for a finished run."""
-    for title, panel in Dashboard.load(RunFolder(spark, options.folder)).panels().items():
-        print(title)
-        panel.show(30, truncate=False)
+    _print_panels(Dashboard.load(RunFolder(spark, options.folder)).panels())
+
+
+def _what_if(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show what clearing one hotspot of a saved run would remove and leave."""
+    _print_panels(what_if_panels(RunFolder(spark, options.folder), options.cluster_id))
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take later deliveries into a finished run, and show how the patrolled hotspots moved."""
+    run = RunFolder(spark, options.folder)
+    recurring.refresh_run(run, spark.read.schema(UPDATE_SCHEMA).parquet(options.updates))
+    patrolled = run.load("rank_changes").where("route_id IS NOT NULL")
+    _print_panels({"patrolled_hotspots": patrolled.orderBy("rank")})
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -181,7 +202,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.compact and isinstance(job, event_jobs.EventJob):
         job.compact()
     trigger = {"processingTime": options.every} if options.every else CATCH_UP
-    job.start(*map(arriving, inputs), trigger).awaitTermination()
+    sizing = Sizing(options.state_partitions, options.salts)
+    job.start(*map(arriving, inputs), trigger, sizing).awaitTermination()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -201,6 +223,12 @@ def _settings(options: argparse.Namespace, base: Settings) -> Settings:
     return replace(base, **{name: value for name, value in chosen.items() if value is not None})
 
 
+def _print_panels(panels: Mapping[str, DataFrame]) -> None:
+    for title, panel in panels.items():
+        print(title)
+        panel.show(panel.count(), truncate=False)
+
+
 def _print_document(single_row: DataFrame) -> None:
     as_json = single_row.selectExpr(
         "to_json(struct(*), map('ignoreNullFields', 'false'))"

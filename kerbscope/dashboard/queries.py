@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbscope.dashboard import map_layers, what_if
-from kerbscope.dashboard.saved_run import Dashboard
+from kerbscope.dashboard.saved_run import Dashboard, removal_choices, saved_ranking
 from kerbscope.patrols.queries import patrol_stops
 from kerbscope.plans.runs import run_dataset
 from kerbscope.plans.study import Study
@@ -43,6 +43,11 @@ def what_if_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_layers.what_if_layers(Study.of(spark, data_dir).ranked, picks)
 
 
+def saved_run_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From a saved run alone: the burden, leaderboard and map for each hotspot one could clear."""
+    return removal_choices(saved_ranking(run_dataset(Dataset(spark, data_dir))))
+
+
 def score_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map of the 250 top-ranked hotspots, with impact bands and marker sizes."""
     return map_layers.score_layer(Study.of(spark, data_dir).ranked)

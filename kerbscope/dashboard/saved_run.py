@@ -6,12 +6,30 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
 
-from kerbscope.dashboard.map_layers import route_layer, score_layer
-from kerbscope.dashboard.what_if import leaderboard
+from kerbscope.dashboard.map_layers import SCORE_MARKERS, banded_layer, route_layer, score_layer
+from kerbscope.dashboard.what_if import LEADERBOARD_PLACES, POSITIONS_ON_OFFER, leaderboard
 from kerbscope.offenders.vehicles import top_offenders
-from kerbscope.operators.frames import with_scalars
+from kerbscope.operators.frames import assign, with_scalars
+from kerbscope.operators.joins import lookup_join
+from kerbscope.plans.runs import require_finished
 from kerbscope.sources.run_folder import RunFolder
 
+_CHOICE_COLUMNS = (
+    "removed_score",
+    "place",
+    "on_leaderboard",
+    "cluster_id",
+    "rank",
+    "centroid_lat",
+    "centroid_lon",
+    "impact_score",
+    "point_count",
+    "distinct_days",
+    "betweenness_centrality",
+    "capacity_loss_proxy",
+    "no_junction_share",
+)
+
 
 @dataclass(frozen=True)
 class Dashboard:
@@ -28,8 +46,10 @@ class Dashboard:
 
     @classmethod
     def load(cls, run: RunFolder) -> Dashboard:
-        """Open the outputs; raises ``MissingOutputError`` for the first that is absent."""
-        return cls(**{field.name: run.load(field.name) for field in fields(cls)})
+        """Open the outputs; raises ``MissingOutputError`` if any is absent or stale."""
+        outputs = {field.name: run.load(field.name) for field in fields(cls)}
+        require_finished(run)
+        return cls(**outputs)
 
     def headlines(self) -> DataFrame:
         """One row with the figures at the top of the dashboard."""
@@ -57,3 +77,44 @@ class Dashboard:
             "hours": self.hour_counts.orderBy("hour"),
             "top_offenders": top_offenders(self.offenders),
         }
+
+
+def saved_ranking(run: RunFolder) -> DataFrame:
+    """A run's ranked hotspots; raises ``MissingOutputError`` if they are absent or stale."""
+    require_finished(run, "scoring")
+    return run.load("ranked_hotspots")
+
+
+def removal_choices(ranked: DataFrame, markers: int = SCORE_MARKERS) -> DataFrame:
+    """The leaderboard and map left by clearing each hotspot on offer, or none (a null id).
+
+    Nothing is scored again, so ranks keep their gap; places and bands are taken anew.
+    """
+    on_offer = ranked.where(f"rank <= {POSITIONS_ON_OFFER}").selectExpr(
+        "cluster_id AS removed_cluster_id", "impact_score AS removed_score", "rank AS gap"
+    )
+    choices = on_offer.union(ranked.sparkSession.sql("SELECT NULL, 0D, NULL"))
+    places = assign(choices, place=f"explode(sequence(1, {markers}))")
+    places = assign(
+        places,
+        rank="bigint(IF(place >= gap, place + 1, place))",
+        on_leaderboard=f"place <= {LEADERBOARD_PLACES}",
+    )
+    shown = lookup_join(places, ranked.where(f"rank <= {markers + 1}"), ["rank"], rows=markers + 1)
+    return banded_layer(shown, "impact_score", _CHOICE_COLUMNS, markers, ["removed_cluster_id"])
+
+
+def what_if_panels(run: RunFolder, cluster_id: int) -> dict[str, DataFrame]:
+    """The burden that clearing one hotspot would remove, and the leaderboard and map it leaves."""
+    ranked = saved_ranking(run)
+    picked = ranked.where(f"cluster_id = {cluster_id:d} AND rank <= {POSITIONS_ON_OFFER}")
+    if picked.isEmpty():
+        raise ValueError(f"Hotspot {cluster_id} is not among the top {POSITIONS_ON_OFFER}.")
+    shown = removal_choices(ranked).where(f"removed_cluster_id = {cluster_id:d}")
+    return {
+        "removed_burden": picked.select("cluster_id", "rank", "impact_score", "point_count"),
+        "leaderboard": shown.where("on_leaderboard")
+        .select("place", *leaderboard(ranked).columns)
+        .orderBy("place"),
+        "score_map": shown.select(*score_layer(ranked).columns).orderBy("rank"),
+    }

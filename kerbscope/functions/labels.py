@@ -16,24 +16,43 @@ WHITE_SPACE = (
 _PLAIN_ITEM = r'"\w[^"\\]*+(?<=\w)"'
 _PLAIN_LIST = rf"^\[{_PLAIN_ITEM}(?:,{_PLAIN_ITEM})*+\]\z"
 
+_STRING = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
+_BARE_ITEM = r"(?:None|True|False|[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)"
+_PYTHON_ITEM = f"(?:u?{_STRING}|{_BARE_ITEM})"
+_STRING_LIST = rf"(?s)^\[\s*(?:{_STRING}\s*(?:,\s*{_STRING}\s*)*+)?\]\z"
+_PYTHON_LIST = rf"(?s)^\[\s*{_PYTHON_ITEM}\s*(?:,\s*{_PYTHON_ITEM}\s*)*+,?\s*\]\z"
+
 
 def strip(value: str) -> str:
     """The text without Unicode white space at either end."""
     return f"btrim({value}, {text(WHITE_SPACE)})"
 
 
-def parse_label_list(field: str) -> str:
+def is_python_list(field: str) -> str:
+    """Whether a field is a list with a trailing comma, ``u`` prefixes, or items that are no text."""
+    body = strip(field)
+    is_wider = f"{body} RLIKE {text(_PYTHON_LIST)} AND {body} NOT RLIKE {text(_STRING_LIST)}"
+    return f"coalesce({is_wider}, false)"
+
+
+def parse_label_list(field: str, python_lists: bool = False) -> str:
     """The stripped labels of a field as an array, repeats kept.
 
     A JSON list, in double or single quotes, gives its items. Null or blank text gives none, and
-    any other text is a single label.
+    any other text is a single label. With ``python_lists``, what ``is_python_list`` gives its items
+    too, each as its text.
     """
+    if python_lists:
+        found = f"regexp_extract_all({field}, {text(f'{_STRING}|{_BARE_ITEM}')}, 0)"
+        quoted = f"""IF(item RLIKE r'^[\\w.+-]', concat('"', item, '"'), item)"""
+        as_json = f"concat('[', array_join(transform({found}, item -> {quoted}), ','), ']')"
+        return f"IF({is_python_list(field)}, {parse_label_list(as_json)}, {parse_label_list(field)})"
     body, inside = strip(field), f"substr({field}, 3, length({field}) - 4)"
     as_json = f"from_json({body}, 'array<string>', map('allowUnquotedControlChars', 'true'))"
     items = f"transform(array_compact({as_json}), item -> {strip('item')})"
     plain_items = f"""split(replace({inside}, '","', '"'), '"')"""
     return f"""CASE WHEN {field} RLIKE r'{_PLAIN_LIST}' THEN {plain_items}
-                    WHEN {body} LIKE '[%]' THEN coalesce({items}, array({body}))
+                    WHEN {body} RLIKE {text(_STRING_LIST)} THEN coalesce({items}, array({body}))
                     WHEN {body} != '' THEN array({body})
                     ELSE array() END"""
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from kerbscope.functions.literals import text, texts
 
 # First and last hour of each part of the day. Hours 8 and 18 belong to none.
@@ -12,6 +15,12 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 _DATE_AND_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::\d\d)?)"
 
+_LAYOUT_PARTS = {
+    "YYYY": r"(?<YYYY>(?!0000)\d{4})",
+    **{field: rf"(?<{field}>\d\d)" for field in ("MM", "DD", "hh", "mm", "ss")},
+    "Z": f"(?<Z>{_OFFSET}?)",
+}
+
 
 def parse_timestamp(value: str) -> str:
     """The instant that ISO-style text names, in UTC unless it has an offset; else null."""
@@ -21,6 +30,28 @@ def parse_timestamp(value: str) -> str:
         AS TIMESTAMP)"""
 
 
+def parse_layouts(value: str, layouts: Sequence[str]) -> str:
+    """The instant that text names in the first of ``layouts`` that reads all of it; else null.
+
+    In a layout ``YYYY``, ``MM``, ``DD``, ``hh``, ``mm`` and ``ss`` stand for so many digits, ``Z``
+    for an optional offset, and all else for itself. Time fields left out are 0, and no offset is UTC.
+    """
+
+    def parsed(layout: str) -> str:
+        parts = re.split(f"({'|'.join(_LAYOUT_PARTS)})", layout)
+        fields = parts[1::2]
+        if len(set(fields)) < len(fields) or not {"YYYY", "MM", "DD"} <= set(fields):
+            raise ValueError(f"The layout {layout!r} needs YYYY, MM and DD, and no field twice.")
+        body = "".join(_LAYOUT_PARTS.get(part) or re.escape(part) for part in parts)
+        pattern = text(rf"^{body}\z")
+        found = {"hh": "00", "mm": "00", "ss": "00", "Z": ""} | {f: f"${{{f}}}" for f in fields}
+        iso = text("{YYYY}-{MM}-{DD} {hh}:{mm}:{ss}{Z}".format(**found))
+        rewritten = f"regexp_replace({value}, {pattern}, {iso})"
+        return f"IF({value} RLIKE {pattern}, {parse_timestamp(rewritten)}, NULL)"
+
+    return f"coalesce({', '.join([*map(parsed, layouts), 'timestamp(NULL)'])})"
+
+
 def hours_between(start: str, end: str) -> str:
     """Hours from one instant to another, with fraction and sign."""
     return f"((unix_micros({end}) - unix_micros({start})) / 3.6e9)"

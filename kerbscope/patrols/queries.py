@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbscope.patrols import coverage, requests, routes, shifts
+from kerbscope.patrols import coverage, effort, requests, routes, shifts
 from kerbscope.plans import stages
 from kerbscope.plans.study import Study
 from kerbscope.sources.dataset import Dataset
@@ -52,6 +52,12 @@ def observed_patrol_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return shifts.observed_shifts(study.tagged_events, study.ranked)
 
 
+def patrol_effort_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets against logged duty time for each station and hour of the day."""
+    duties = Dataset(spark, data_dir).device_duties
+    return effort.effort_by_hour(duties, Study.of(spark, data_dir).events)
+
+
 def _requested_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     city = Study.of(spark, data_dir)
     areas = replace(city, events=requests.with_areas(city.events), by=requests.AREA_KEY)

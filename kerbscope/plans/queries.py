@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbscope.operators.frames import aggregate, with_scalars
-from kerbscope.plans import runs
+from kerbscope.plans import recurring, runs
 from kerbscope.sources.dataset import Dataset
 from kerbscope.sources.run_folder import RunFolder
 
@@ -38,3 +38,11 @@ def resume_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     reopened = RunFolder(spark, folder)
     runs.resume(reopened)
     return runs.table_inventory(reopened)
+
+
+def refresh_hotspot_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A saved run brought up to date with the later deliveries, and how each hotspot's rank moved."""
+    data = Dataset(spark, data_dir)
+    run = runs.run_dataset(data)
+    recurring.refresh_run(run, data.updates)
+    return run.load("rank_changes")

@@ -8,7 +8,7 @@ earlier stage has run again since.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
@@ -82,18 +82,25 @@ def run_stages(
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGE_NAMES}.")
     if STAGE_NAMES[0] in names and source is None:
         raise ValueError("Cleaning needs a source of raw records.")
+    run_steps(run, settings, {s.name: s.step or source for s in STAGES if s.name in names})
+
+
+def run_steps(run: RunFolder, settings: Settings, steps: Mapping[str, Step]) -> None:
+    """Run the given step in place of each named stage, leaving the stage's notes."""
     run_no = 1 + max(_read_note(run, stage).run_no for stage in STAGES)
     for stage in STAGES:
-        if stage.name in names:
+        if stage.name in steps:
             _write_note(run, stage, _Note(run_no, False, settings))
-            (stage.step or source)(run, settings)
+            steps[stage.name](run, settings)
             _write_note(run, stage, _Note(run_no, True, settings))
 
 
-def run_dataset(data: Dataset, names: Sequence[str] = STAGE_NAMES) -> RunFolder:
+def run_dataset(
+    data: Dataset, names: Sequence[str] = STAGE_NAMES, settings: Settings | None = None
+) -> RunFolder:
     """Run the named stages on a data set's records, into a new work folder."""
     run = RunFolder(data.spark)
-    run_stages(run, data.settings, table_source(data.path("violation_records")), names)
+    run_stages(run, settings or data.settings, table_source(data.path("violation_records")), names)
     return run
 
 
@@ -110,6 +117,16 @@ def finished_stages(run: RunFolder) -> list[Stage]:
     return finished
 
 
+def require_finished(run: RunFolder, through: str = STAGE_NAMES[-1]) -> None:
+    """Raise ``MissingOutputError`` unless the stages up to ``through`` are complete and current."""
+    done = len(finished_stages(run))
+    if done <= STAGE_NAMES.index(through):
+        raise MissingOutputError(
+            f"In {run.path}, the outputs of {STAGE_NAMES[done]} and all later stages are missing or "
+            "stale. Resume the run first."
+        )
+
+
 def last_settings(run: RunFolder) -> Settings:
     """The settings of the latest run in a folder, or the defaults if there was none."""
     return max((_read_note(run, stage) for stage in STAGES), key=lambda note: note.run_no).settings

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from kerbscope.cleaning.events import SOURCE_ORDER, clean_events
+from kerbscope.cleaning.events import SOURCE_ORDER, clean_events, with_recovery_flags
 from kerbscope.cleaning.profiles import column_report, combined_column_report, dataset_profile
 from kerbscope.dashboard.map_layers import density_layer
 from kerbscope.features.cells import cell_features
@@ -19,6 +19,7 @@ from kerbscope.hotspots.clustering import (
     roll_up,
 )
 from kerbscope.hotspots.quality import sampled_silhouette
+from kerbscope.incremental.merges import DELIVERY_ORDER
 from kerbscope.network.graph import hotspot_graph
 from kerbscope.offenders.vehicles import repeat_offenders
 from kerbscope.operators.frames import assign, materialise, row_count, with_scalars
@@ -68,18 +69,21 @@ def clean_exports(
 def clean_table(run: RunFolder, settings: Settings, path: str) -> None:
     """Stage 1 from a Parquet table of records. Unexpected columns are reported, not refused."""
     records = run.spark.read.parquet(path)
-    columns = column_report(records.drop(*_arrival_order(records)))
+    columns = column_report(records.drop(*arrival_order(records)))
     _clean(run, settings, with_source_columns(records), columns, path)
 
 
 def _clean(
     run: RunFolder, settings: Settings, records: DataFrame, columns: DataFrame, source: str
 ) -> None:
-    events = clean_events(records, settings, _arrival_order(records))
-    _, response = side_by_side(
-        run.spark, lambda: run.save(events=events), lambda: materialise(response_profile(records))
+    def save_events() -> DataFrame:
+        flagged = with_recovery_flags(records, settings)
+        run.save(events=clean_events(flagged, settings, arrival_order(records)))
+        return materialise(dataset_profile(records, run.load("events"), settings))
+
+    profile, response = side_by_side(
+        run.spark, save_events, lambda: materialise(response_profile(records, settings))
     )
-    profile = dataset_profile(records, run.load("events"), settings)
     origin = assign(columns, parking_labels=texts(sorted(settings.labels)), source=text(source))
     run.save(cleaning_stats=with_scalars(profile, response, origin))
 
@@ -89,7 +93,7 @@ def build_features(run: RunFolder, settings: Settings = DEFAULTS) -> None:
     events = run.load("events")
     run.save(
         cells=cell_features(events, settings),
-        offenders=repeat_offenders(events, settings, _arrival_order(events)),
+        offenders=repeat_offenders(events, settings, arrival_order(events)),
         hour_counts=hour_histogram(events, settings),
         weekday_counts=weekday_histogram(events, settings),
     )
@@ -137,11 +141,12 @@ def plan_patrols(run: RunFolder, settings: Settings = DEFAULTS) -> None:
     )
 
 
-def _arrival_order(rows: DataFrame) -> Sequence[str]:
-    """The columns that say which of two records came first."""
+def arrival_order(rows: DataFrame) -> Sequence[str]:
+    """The columns that say which of two records came first. Later deliveries follow all others."""
+    later = DELIVERY_ORDER if set(DELIVERY_ORDER) <= set(rows.columns) else ()
     for order in (SOURCE_ORDER, EXPORT_ORDER):
         if set(order) <= set(rows.columns):
-            return order
+            return (*later, *order)
     raise ValueError(
         f"Records need the columns {SOURCE_ORDER} or {EXPORT_ORDER} to give their order."
     )

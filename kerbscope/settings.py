@@ -65,6 +65,8 @@ class Settings:
 
     Attributes:
         labels: Offence labels kept by cleaning, compared exactly.
+        python_lists: Whether label lists may also be written as Python writes them.
+        time_layouts: Further layouts of times, such as ``DD/MM/YYYY hh:mm``; see ``parse_layouts``.
         box: Positions outside it are dropped.
         grid_size: Side of a grid cell in degrees.
         time_zone: Zone of dates, hours and day parts, whatever the session's zone is.
@@ -83,6 +85,8 @@ class Settings:
     """
 
     labels: tuple[str, ...] = PARKING_LABELS
+    python_lists: bool = False
+    time_layouts: tuple[str, ...] = ()
     box: Box = Box()
     grid_size: float = 0.0015
     time_zone: str = "UTC"
@@ -109,6 +113,7 @@ class Settings:
         """Settings from a JSON-like mapping; names left out keep their defaults."""
         nested = {
             "labels": tuple(values.get("labels", PARKING_LABELS)),
+            "time_layouts": tuple(values.get("time_layouts", ())),
             "box": Box(**values.get("box", {})),
             "weights": Weights(**values.get("weights", {})),
         }

@@ -59,6 +59,12 @@ class Dataset:
         """The places on the ranked list that each scenario clears."""
         return self._read("what_if_picks", "scenario_id bigint, list_position int")
 
+    @cached_property
+    def device_duties(self) -> DataFrame:
+        """The logged stays of the ticketing devices, with their times still as text."""
+        fields = "device_id string, police_station string, started_at string, ended_at string"
+        return self._read("device_duties", fields)
+
     @cached_property
     def settings(self) -> Settings:
         """The default settings with this city's list of parking offences."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbscope.session import new_work_folder, side_by_side
 from kerbscope.sources import formats
+from kerbscope.sources.layered_table import LayeredTable
 
 _KIND_BY_ENDING = {"_stats": "json", "_counts": "csv"}
 
@@ -26,12 +27,23 @@ class RunFolder:
 
     def load(self, name: str) -> DataFrame:
         """Read an output; raises ``MissingOutputError`` if it is absent or incomplete."""
-        return formats.load(self.spark, f"{self.path}/{name}", _kind(name))
+        return self.events().read() if name == "events" else self._as_saved(name)
+
+    def events(self) -> LayeredTable:
+        """The saved events, which later deliveries can add layers to.
+
+        Those lie inside the table's folder, so cleaning anew replaces them with it.
+        """
+        origin = self._as_saved("events")
+        return LayeredTable(self.spark, f"{self.path}/events/_deliveries", origin=origin)
 
     def save(self, **outputs: DataFrame) -> None:
         """Replace the named outputs. They are written side by side, so none may read another."""
         side_by_side(self.spark, *(partial(self._save_one, *output) for output in outputs.items()))
 
+    def _as_saved(self, name: str) -> DataFrame:
+        return formats.load(self.spark, f"{self.path}/{name}", _kind(name))
+
     def _save_one(self, name: str, frame: DataFrame) -> None:
         kind = _kind(name)
         # Documents and histograms have a few rows, and are easier to open as one file.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Mapping
+from dataclasses import asdict, dataclass
 from itertools import pairwise, zip_longest
 from threading import Lock
 from types import MappingProxyType
@@ -12,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbscope.operators.frames import aggregate
-from kerbscope.session import parallelism, session_conf
+from kerbscope.session import session_conf
+from kerbscope.sources import storage
 
 Trigger = Mapping[str, Any]
 
@@ -31,6 +34,36 @@ _STATE_CONF = {
 _STARTING = Lock()
 
 
+@dataclass(frozen=True)
+class Sizing:
+    """How a stream's state is spread. It is fixed at the first start, so size it for years ahead.
+
+    Attributes:
+        state_partitions: The number of state stores; by default the session's shuffle partitions.
+        salts: The shares into which a stream-stream join splits each key. By default it is the
+            square root of the stores, and at least 4.
+    """
+
+    state_partitions: int | None = None
+    salts: int | None = None
+
+    def __post_init__(self) -> None:
+        if any(size is not None and size < 1 for size in asdict(self).values()):
+            raise ValueError(f"The sizes must be positive: {self}")
+
+    def kept_in(self, spark: SparkSession, folder: str) -> Sizing:
+        """The sizes of the stream in ``folder``, which become these if it is new."""
+        path = f"{folder}/sizing.json"
+        if not (saved := storage.read_text(spark, path)):
+            stores = self.state_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+            saved = json.dumps(asdict(Sizing(stores, self.salts or max(4, round(stores**0.5)))))
+            storage.write_text(spark, path, saved)
+        kept = json.loads(saved)
+        if any(size not in (None, kept[name]) for name, size in asdict(self).items()):
+            raise ValueError(f"The stream in {folder} has {kept}; other sizes need a new folder.")
+        return Sizing(**kept)
+
+
 class Inbox:
     """A folder in which Parquet files arrive, whole and in the order of their records."""
 
@@ -50,17 +83,14 @@ class Inbox:
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, folder: str, trigger: Trigger
+    spark: SparkSession, writer: DataStreamWriter, folder: str, trigger: Trigger, sizing: Sizing
 ) -> StreamingQuery:
-    """Start a stream with its checkpoint in ``folder``.
-
-    A new stream gets one RocksDB store per core of the cluster, and keeps that number for good.
-    """
-    conf = {**_STATE_CONF, "spark.sql.shuffle.partitions": str(parallelism(spark))}
+    """Start a stream with its checkpoint in ``folder``."""
+    partitions = sizing.kept_in(spark, folder).state_partitions
+    conf = {**_STATE_CONF, "spark.sql.shuffle.partitions": str(partitions)}
+    writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
     with _STARTING, session_conf(spark, conf):
-        return writer.option(
-            "checkpointLocation", f"{folder}/checkpoint"
-        ).trigger(**trigger).start()
+        return writer.start()
 
 
 def in_batches(rows: DataFrame, order: str, batches: int) -> list[DataFrame]:

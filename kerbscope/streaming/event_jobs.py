@@ -22,7 +22,7 @@ from kerbscope.settings import DEFAULTS, Settings
 from kerbscope.sources.layered_table import LayeredTable
 from kerbscope.sources.run_folder import RunFolder
 from kerbscope.sources.schema import COORDINATES, SOURCE_COLUMNS
-from kerbscope.streaming.arrivals import CATCH_UP, Trigger, start
+from kerbscope.streaming.arrivals import CATCH_UP, Sizing, Trigger, start
 
 _PLACE_AND_TIME = (*COORDINATES, "created_datetime")
 
@@ -56,20 +56,20 @@ class EventJob(ABC):
         names = [*self.order, "id", "violation_type", *COORDINATES, *self.columns]
         return list(dict.fromkeys(names))
 
-    def start(self, records: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+    def start(
+        self, records: DataFrame, trigger: Trigger = CATCH_UP, sizing: Sizing = Sizing()
+    ) -> StreamingQuery:
         """Start on a stream of raw records, or go on from the checkpoint.
 
-        State only remembers in which batches a key was seen. A key from an earlier batch joins the
-        batch's copies as a row without an order, which sorts first and so displaces them all.
-        Unlike ``dropDuplicates``, this keeps the right copy and combines repeats before shuffling.
+        The state is just a count of the copies of each key. A key is new if all that were ever
+        counted are in this batch, which holds in any order of arrival and needs no clock. Unlike
+        ``dropDuplicates``, this keeps the right copy and combines repeats before shuffling.
         """
-        kept = dict.fromkeys([*self.order, *EVENT_KEY, *self.columns])
-        copies = candidate_events(records, self.settings).select(*kept)
-        stamped = assign(copies, batch_time="current_timestamp()")
-        keys = aggregate(stamped, EVENT_KEY, is_old="min(batch_time) != max(batch_time)")
-        both = copies.unionByName(keys.where("is_old").drop("is_old"), allowMissingColumns=True)
+        copies = candidate_events(records, self.settings).select(*self._kept)
+        repeated = aggregate(copies, EVENT_KEY, ever="count(*)").where("ever > 1")
+        both = copies.unionByName(repeated, allowMissingColumns=True)
         writer = both.writeStream.outputMode("update").foreachBatch(self._take_batch)
-        return start(self.spark, writer, self.folder, trigger)
+        return start(self.spark, writer, self.folder, trigger, sizing)
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -80,9 +80,21 @@ class EventJob(ABC):
         for table in (self.events, *self.tables.values()):
             table.compact()
 
+    @property
+    def _kept(self) -> list[str]:
+        return list(dict.fromkeys([*self.order, *EVENT_KEY, *self.columns]))
+
     def _take_batch(self, rows: DataFrame, batch: int) -> None:
-        firsts = first_per_key(rows, EVENT_KEY, self.order).dropna("all", subset=list(self.order))
-        events = with_parsed_times(firsts)
+        # The order leads the struct, so the least one is the first copy.
+        fields = ", ".join(name for name in self._kept if name not in EVENT_KEY)
+        firsts = aggregate(
+            rows,
+            EVENT_KEY,
+            copy=f"min(struct({fields})) FILTER (WHERE ever IS NULL)",
+            is_new="count_if(ever IS NULL) = coalesce(max(ever), 1)",
+        )
+        firsts = firsts.where("is_new").select(*EVENT_KEY, "copy.*")
+        events = with_parsed_times(firsts.select(*self._kept), self.settings)
         if self.events.has(batch):
             # A repeated batch is already saved, but Spark must still see it to update the state.
             events.write.format("noop").mode("append").save()

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbscope.cleaning.events import EVENT_KEY
 from kerbscope.plans.study import Study
-from kerbscope.session import new_work_folder
+from kerbscope.session import new_work_folder, parallelism
 from kerbscope.sources.dataset import Dataset
 from kerbscope.sources.run_folder import RunFolder
 from kerbscope.sources.schema import RECORD_SCHEMA, UPDATE_SCHEMA
 from kerbscope.streaming import event_jobs
-from kerbscope.streaming.arrivals import Inbox, in_batches, replay
+from kerbscope.streaming.arrivals import Inbox, Sizing, in_batches, replay
 from kerbscope.streaming.validation_job import ValidationMatchJob
 
 _BATCHES = 3
@@ -58,7 +58,7 @@ def stream_hotspot_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = in_batches(
         Dataset(spark, data_dir).updates.select(*job.inputs), "delivery_no", _BATCHES
     )
-    replay({inbox: parts}, lambda: job.start(inbox.stream()))
+    replay({inbox: parts}, lambda: job.start(inbox.stream(), sizing=_one_off(spark)))
     return job.result()
 
 
@@ -72,7 +72,7 @@ def stream_validation_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         records: in_batches(data.records.select(*job.record_inputs), "source_order", _BATCHES),
         updates: in_batches(data.updates.select(*job.update_inputs), "delivery_no", _BATCHES),
     }
-    replay(feeds, lambda: job.start(records.stream(), updates.stream()))
+    replay(feeds, lambda: job.start(records.stream(), updates.stream(), sizing=_one_off(spark)))
     return job.result()
 
 
@@ -80,5 +80,10 @@ def _backfill(make_job: Callable[..., event_jobs.EventJob], data: Dataset) -> Da
     job = make_job(data.spark, new_work_folder(data.spark, "stream"), data.settings)
     inbox = Inbox(data.spark, f"{job.folder}/inbox", RECORD_SCHEMA)
     parts = in_batches(data.records.select(*job.inputs), "source_order", _BATCHES)
-    replay({inbox: parts}, lambda: job.start(inbox.stream()))
+    replay({inbox: parts}, lambda: job.start(inbox.stream(), sizing=_one_off(data.spark)))
     return job.result()
+
+
+def _one_off(spark: SparkSession) -> Sizing:
+    """A backfill ends on the cluster that it starts on, so one store per core suits it."""
+    return Sizing(state_partitions=parallelism(spark))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbscope.functions.times import hours_between, parse_timestamp
 from kerbscope.operators.frames import assign
-from kerbscope.streaming.arrivals import CATCH_UP, Trigger, start
+from kerbscope.streaming.arrivals import CATCH_UP, Sizing, Trigger, start
 
 _SCHEMA = """
     source_order long, update_order long, id string, validation_status string, lag_hours double"""
@@ -16,9 +16,8 @@ _SCHEMA = """
 class ValidationMatchJob:
     """A stream-stream join that finds the validations within ``deadline_hours`` of each ticket.
 
-    Either side may come first, however late. Tickets are dealt into ``salts`` shares and every
-    update is offered to each, so an id that is resent very often does not land in one task. The
-    number is part of the saved state and must stay the same for a folder.
+    Either side may come first, however late. Tickets are dealt into ``Sizing.salts`` shares and
+    every update is offered to each, so an id that is resent very often does not land in one task.
     """
 
     record_inputs = ("source_order", "id", "created_datetime", "validation_timestamp")
@@ -30,23 +29,25 @@ class ValidationMatchJob:
         "validation_timestamp",
     )
 
-    def __init__(
-        self, spark: SparkSession, folder: str, deadline_hours: int = 14 * 24, salts: int = 4
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, deadline_hours: int = 14 * 24) -> None:
         self.spark = spark
         self.folder = folder
         self.deadline_hours = deadline_hours
-        self.salts = salts
 
     def start(
-        self, records: DataFrame, updates: DataFrame, trigger: Trigger = CATCH_UP
+        self,
+        records: DataFrame,
+        updates: DataFrame,
+        trigger: Trigger = CATCH_UP,
+        sizing: Sizing = Sizing(),
     ) -> StreamingQuery:
         """Append every waiting ticket, and every match as soon as both sides are there."""
+        salts = sizing.kept_in(self.spark, self.folder).salts
         waiting = records.where("id IS NOT NULL AND validation_timestamp IS NULL").selectExpr(
             "source_order",
             "id",
             f"{parse_timestamp('created_datetime')} AS created",
-            f"pmod(hash(source_order), {self.salts}) AS salt",
+            f"pmod(hash(source_order), {salts}) AS salt",
         )
         waiting = waiting.where("created IS NOT NULL")
         validations = updates.selectExpr(
@@ -55,7 +56,7 @@ class ValidationMatchJob:
             "validation_status",
             f"{parse_timestamp('validation_timestamp')} AS validated",
         ).where("validated IS NOT NULL")
-        validations = assign(validations, salt=f"explode(sequence(0, {self.salts - 1}))")
+        validations = assign(validations, salt=f"explode(sequence(0, {salts - 1}))")
 
         pairs = waiting.join(validations, ["id", "salt"])
         matches = assign(pairs, lag_hours=hours_between("created", "validated"))
@@ -64,7 +65,7 @@ class ValidationMatchJob:
             "salt", "created", "validated"
         )
         writer = rows.writeStream.format("parquet").option("path", f"{self.folder}/matches")
-        return start(self.spark, writer, self.folder, trigger)
+        return start(self.spark, writer, self.folder, trigger, sizing)
 
     def result(self) -> DataFrame:
         """The matches so far, and one row with nulls for each ticket that has none yet."""

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from kerbscope.cleaning.events import read_time
 from kerbscope.functions.literals import text
 from kerbscope.functions.numbers import percent
-from kerbscope.functions.times import hours_between, month_of, parse_timestamp
+from kerbscope.functions.times import hours_between, month_of
 from kerbscope.operators.frames import aggregate, assign, materialise, with_scalars
 from kerbscope.operators.joins import attach_by_group
-from kerbscope.operators.statistics import at_levels, exact_medians
+from kerbscope.operators.statistics import at_levels, exact_medians, median_bin
 from kerbscope.settings import DEFAULTS, Settings
 from kerbscope.sources.schema import NO_JUNCTION
 
@@ -49,20 +50,23 @@ _QUANTILE_ACCURACY = 2000
 
 def follow_ups(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per record its station, month, follow-up flags and hours from creation to validation."""
-    timed = assign(records, created=parse_timestamp("created_datetime"))
+    timed = assign(records, created=read_time("created_datetime", settings))
     return timed.selectExpr(
         "police_station",
         f"{month_of('created', settings.time_zone)} AS month",
         *(f"{condition} AS {name}" for name, condition in _SHARES.items()),
-        f"{hours_between('created', parse_timestamp('validation_timestamp'))} AS lag_hours",
+        f"{hours_between('created', read_time('validation_timestamp', settings))} AS lag_hours",
     )
 
 
-def response_profile(records: DataFrame) -> DataFrame:
+def response_profile(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row of follow-up rates with the exact median and mean lag. Negative lags count."""
-    facts = materialise(follow_ups(records).drop("police_station", "month"))
-    figures = aggregate(aggregate(facts, **_COUNTS), **_FIGURES)
-    profile = with_scalars(figures, exact_medians(facts, (), "lag_hours", _MEDIAN))
+    facts = follow_ups(records, settings)
+    bins = materialise(aggregate(assign(facts, bin=median_bin("lag_hours")), ["bin"], **_COUNTS))
+    # The bins are few, and in one partition they need no further shuffle.
+    bins = assign(bins.coalesce(1), in_bin="lags")
+    median = exact_medians(facts, (), "lag_hours", _MEDIAN, bins)
+    profile = with_scalars(aggregate(bins, **_FIGURES), median)
     return profile.select(*_RATE_COLUMNS, "no_junction_pct", *_LAG_COLUMNS)
 
 

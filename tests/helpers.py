@@ -22,6 +22,7 @@ INPUT_TABLES = (
     "parking_labels",
     "patrol_requests",
     "what_if_picks",
+    "device_duties",
 )
 
 # A ticket made up for the tests, as are all plates and places in them.

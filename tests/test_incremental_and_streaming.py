@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date, datetime
 
 import pytest
@@ -10,12 +11,15 @@ from pyspark.errors import StreamingQueryException
 from kerbscope import cli
 from kerbscope.cleaning.events import clean_events
 from kerbscope.features.cells import cell_columns, cell_features
+from kerbscope.incremental import merges, refresh
 from kerbscope.incremental.store import RecordStore
+from kerbscope.operators import joins
+from kerbscope.session import BROADCAST_ROWS, session_conf
 from kerbscope.sources.layered_table import LayeredTable
 from kerbscope.sources.run_folder import RunFolder
 from kerbscope.sources.schema import RECORD_SCHEMA, UPDATE_SCHEMA
 from kerbscope.streaming import event_jobs
-from kerbscope.streaming.arrivals import Inbox, replay
+from kerbscope.streaming.arrivals import Inbox, Sizing, replay
 from kerbscope.streaming.validation_job import ValidationMatchJob
 from tests.helpers import assert_rows, records, rows_of, table, updates
 
@@ -61,6 +65,41 @@ def test_deliveries_merge_once_however_often_they_are_applied(spark, tmp_path):
     assert_rows(rows_of(store.cells.read(), *cell_columns()), rows_of(cell_features(events)))
 
 
+def test_a_delivery_beyond_the_broadcast_limit_moves_little_of_the_history(spark, monkeypatch):
+    history = spark.range(200_000).selectExpr("nullif(id, 0) AS id")
+    ids = [None, *random.Random(0).sample(range(1, 400_000), 2000)]
+    delivery, joined, join = table(spark, "id int", [(n,) for n in ids]), [], joins.lookup_join
+
+    def counting_join(facts, *others):
+        joined.append(facts.count())
+        return join(facts, *others)
+
+    monkeypatch.setattr(joins, "lookup_join", counting_join)
+    with session_conf(spark, {BROADCAST_ROWS: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        unseen = rows_of(joins.unseen_rows(delivery, history, ["id"]))
+    assert unseen == sorted((n,) for n in ids[1:] if n >= 200_000)
+    assert 0 < sum(joined) < len(ids)
+
+
+def test_a_refresh_reads_neither_old_events_nor_other_tiles(spark, tmp_path):
+    store = RecordStore(spark, str(tmp_path))
+    store.load(records(spark, {}, {"vehicle_number": "V2"}, {"latitude": 12.75}))
+    merges.append_new_events(store.events, merges.as_delivery(updates(spark, 1, {"id": "new"})))
+    far_tile = min(tmp_path.glob("cells/_tallies/layer=0/tile=*"))
+    # Files spoilt on purpose, so that reading them would fail.
+    for path in [*tmp_path.glob("events/layer=0/*.parquet"), *far_tile.glob("*.parquet")]:
+        path.write_bytes(b"spoilt")
+    refresh.refresh_cells(store.cells, store.events)
+    found = rows_of(store.cells.read(), "violation_count", "unique_vehicles", "added_events")
+    assert found == [(1, 1, 0), (3, 2, 1)]
+
+
+def test_a_long_backlog_of_deliveries_takes_a_bounded_number_of_turns(spark):
+    backlog = updates(spark, 1, *({"delivery_no": number} for number in (7, 2, 9, 4)))
+    turns = [rows_of(turn, "delivery_no") for turn in merges.each_delivery(backlog, most_turns=3)]
+    assert turns == [[(2,)], [(4,)], [(7,), (9,)]]
+
+
 def feed(job, *batches, schema=RECORD_SCHEMA):
     inbox = Inbox(job.spark, f"{job.folder}/inbox", schema)
     replay({inbox: batches}, lambda: job.start(inbox.stream()))
@@ -83,6 +122,26 @@ def test_the_first_copy_wins_within_and_across_batches(spark, tmp_path):
     assert rows_of(job.result(), *expected.columns) == rows_of(expected)
 
 
+def test_a_stream_keeps_its_sizing_and_knows_copies_that_arrive_out_of_order(spark, tmp_path):
+    job = event_jobs.CleanEventsJob(spark, str(tmp_path))
+    inbox = Inbox(spark, str(tmp_path / "inbox"), RECORD_SCHEMA)
+    inbox.deliver(records(spark, {}, {}, start=10), "first")
+    command = ["stream", "clean-events", job.folder, "--records", inbox.path]
+    cli.main([*command, "--state-partitions", "2"], spark)
+    inbox.deliver(records(spark, {"id": "T11"}, {}, {}, start=8), "earlier and resent")
+    cli.main(command, spark)
+    assert rows_of(job.result(), "source_order", "id") == [(9, "T9"), (10, "T10"), (11, "T11")]
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 2
+    with pytest.raises(SystemExit, match="new folder"):
+        cli.main([*command, "--state-partitions", "5"], spark)
+
+
+def test_sizes_default_to_the_shuffle_partitions_of_the_session(spark, tmp_path):
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "400"}):
+        assert Sizing().kept_in(spark, str(tmp_path)) == Sizing(400, 20)
+    assert Sizing().kept_in(spark, str(tmp_path)) == Sizing(400, 20)
+
+
 def test_a_batch_that_failed_half_way_is_finished_without_counting_twice(
     spark, tmp_path, monkeypatch
 ):
@@ -165,3 +224,17 @@ def test_validations_match_whichever_side_comes_first(spark, tmp_path):
     replay(feeds, lambda: job.start(tickets.stream(), changes.stream()))
     found = rows_of(job.result(), "source_order", "update_order", "lag_hours")
     assert found == [(1, 200, 336.0), (2, None, None), (4, 100, 0.0), (5, 100, 0.0)]
+
+
+def test_the_join_offers_an_update_to_as_many_shares_as_were_asked_for(spark, tmp_path):
+    tickets = Inbox(spark, str(tmp_path / "tickets"), RECORD_SCHEMA)
+    changes = Inbox(spark, str(tmp_path / "changes"), UPDATE_SCHEMA)
+    tickets.deliver(records(spark, {}), "one")
+    validated = {"id": "T1", "validation_timestamp": "2025-03-04 10:00:00"}
+    changes.deliver(updates(spark, 1, validated), "one")
+    job = ValidationMatchJob(spark, str(tmp_path))
+    stream = job.start(tickets.stream(), changes.stream(), sizing=Sizing(2, salts=9))
+    stream.awaitTermination()
+    (state,) = stream.recentProgress[0].stateOperators
+    assert (state.numShufflePartitions, state.numRowsUpdated) == (2, 1 + 9)
+    assert rows_of(job.result(), "lag_hours") == [(24.0,)]

@@ -8,11 +8,13 @@ import shutil
 import pytest
 
 from kerbscope import cli
-from kerbscope.dashboard.saved_run import Dashboard
-from kerbscope.plans import runs
+from kerbscope.dashboard.saved_run import Dashboard, what_if_panels
+from kerbscope.plans import recurring, runs
+from kerbscope.sources import formats
 from kerbscope.sources.formats import MissingOutputError
 from kerbscope.sources.run_folder import RunFolder
-from tests.helpers import assert_rows, rows_of
+from kerbscope.sources.schema import SOURCE_COLUMNS
+from tests.helpers import assert_rows, rows_of, updates
 
 
 def export_text():
@@ -85,6 +87,9 @@ def test_a_failing_stage_ends_the_run_and_leaves_earlier_outputs(spark, folder):
     run = RunFolder(spark, str(folder))
     assert [stage.name for stage in runs.finished_stages(run)] == ["cleaning", "features"]
     assert run.load("cells").count() == 24
+    for command in (["dashboard", str(folder)], ["what-if", str(folder), "0"]):
+        with pytest.raises(SystemExit, match="clustering and all later stages are missing or stale"):
+            cli.main(command, spark)
 
 
 def test_resuming_replaces_stale_outputs_and_keeps_the_settings(spark, folder):
@@ -143,6 +148,80 @@ def test_the_dashboard_shows_every_panel(spark, finished, capsys):
     )
 
 
+def test_long_panels_are_shown_whole(spark, folder, capsys):
+    many = spark.range(100).selectExpr("concat('plate-', id) vehicle_number", "id violation_records")
+    RunFolder(spark, str(folder)).save(offenders=many)
+    cli.main(["dashboard", str(folder)], spark)
+    assert capsys.readouterr().out.count("plate-") == 100
+
+
+def test_the_headlines_of_the_made_up_export(spark, finished):
+    found = Dashboard.load(RunFolder(spark, str(finished))).headlines()
+    # Tickets fall in the hours from 0 up: 4, 7, 10, 13, 16 and 19 of them, one for each plate.
+    daytime, overnight = 100 * (1 + 4 + 7 + 9) / 69, 100 * (4 + 7 + 4 * 8) / 69
+    assert_rows(rows_of(found), [(69, 0, None, 7, daytime, overnight, 0, 2, 30, 0)])
+
+
+def test_what_if_answers_from_the_saved_ranking_and_changes_nothing(spark, finished, capsys):
+    run, before = RunFolder(spark, str(finished)), files_in(finished)
+    ranking = rows_of(run.load("ranked_hotspots"), "rank", "cluster_id", "impact_score")
+    _, second, score = ranking[1]
+    panels = what_if_panels(run, second)
+    assert rows_of(panels["removed_burden"], "cluster_id", "impact_score") == [(second, score)]
+    places = rows_of(panels["leaderboard"], "place", "rank")
+    assert places == [(1, 1), (2, 3), (3, 4), (4, 5), (5, 6)]
+    markers = rows_of(panels["score_map"], "rank", "band", "marker_radius")
+    assert (len(markers), markers[0], markers[-1]) == (5, (1, "high", 22), (6, "low", 6))
+    cli.main(["what-if", str(finished), str(second)], spark)
+    assert "removed_burden" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="not among the top 50"):
+        cli.main(["what-if", str(finished), "99"], spark)
+    assert files_in(finished) == before
+
+
+def test_an_interrupted_and_repeated_refresh_equals_a_run_over_everything(
+    spark, folder, tmp_path, monkeypatch
+):
+    run, whole = RunFolder(spark, str(folder)), RunFolder(spark, str(tmp_path / "whole"))
+    ranks_before = rows_of(run.load("ranked_hotspots"), "cluster_id", "rank")
+    # A new spot south of all others, which takes the id 0, and a ticket that is already held.
+    spot = [
+        {"id": f"new{n}", "latitude": 12.7507 + n % 2 / 1e4, "longitude": 77.4007 + n % 4 // 2 / 1e4}
+        for n in range(40)
+    ]
+    delivery = updates(spark, 1, *spot, {"id": "0-0"})
+    save = formats.save
+
+    def spoil_the_offenders(frame, path, *others, **options):
+        save(frame, path, *others, **options)
+        if path.endswith("offenders"):
+            (folder / "offenders" / formats.SCHEMA_FILE).write_text("")
+            raise OSError("the disk is full")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk is full"):
+        patch.setattr(formats, "save", spoil_the_offenders)
+        recurring.refresh_run(run, delivery.where("update_order < 120"))
+    assert len(runs.finished_stages(run)) == 1
+    recurring.refresh_run(run, delivery.where("update_order < 130"))
+    columns = ("cluster_id", "overlapped_hotspots", "previous_cluster_id", "previous_rank")
+    moved = [(0, 0, None, None), *((old + 1, 1, old, rank) for old, rank in ranks_before)]
+    assert rows_of(run.load("rank_changes"), *columns) == moved
+
+    delivery.write.parquet(str(tmp_path / "delivery"))
+    command = ["refresh", str(folder), "--updates", str(tmp_path / "delivery")]
+    cli.main(command, spark)
+    refreshed = files_in(folder)
+    cli.main(command, spark)
+    assert files_in(folder) == refreshed
+
+    later = delivery.selectExpr("'z' AS file_name", "update_order AS record_no", *SOURCE_COLUMNS)
+    run.load("records").union(later).write.parquet(str(tmp_path / "everything"))
+    runs.run_stages(whole, runs.last_settings(run), runs.table_source(str(tmp_path / "everything")))
+    for name in (name for stage in runs.STAGES[1:] for name in stage.tables):
+        assert_rows(rows_of(run.load(name)), rows_of(whole.load(name)))
+    assert_rows(*(rows_of(Dashboard.load(each).headlines()) for each in (run, whole)))
+
+
 def test_queries_can_be_listed_and_saved(spark, data_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "label_inventory: Every offence label" in capsys.readouterr().out
