@@ -1,8 +1,9 @@
 """Conversations as training windows that fit a token budget.
 
 Prefix sums of the turns' tokens choose spans of whole turns. Every window retains the system turn
-and repeats a limited history, and the loss mask covers an answer only in the window where it is new.
-The same sums cut a huge conversation into segments for different tasks.
+and repeats a limited history, and the loss mask covers an answer only in the window where it is
+new. Turns are shuffled once, to their conversation; the same sums first cut a huge one into
+segments.
 """
 
 from __future__ import annotations
@@ -10,12 +11,14 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate, chain, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbscope.functions import literals
@@ -23,7 +26,8 @@ from kerbscope.llm.arrays import text_slices
 from kerbscope.llm.chat_template import ChatTemplate
 from kerbscope.llm.inputs import with_inputs
 from kerbscope.llm.tokenizing import Vocabulary
-from kerbscope.operators.frames import assign, group_key, materialise, row_count
+from kerbscope.operators.frames import aggregate, assign, group_key, materialise, row_count
+from kerbscope.operators.joins import lookup_join
 from kerbscope.operators.ordering import in_order
 
 _WINDOW = pa.schema(
@@ -38,6 +42,7 @@ _WINDOW = pa.schema(
     }
 )
 _WINDOWS_AT_ONCE = 256
+_TURN_ORDER = ("turn IS NULL", "turn", "role", "text")
 
 
 @dataclass(frozen=True)
@@ -84,9 +89,9 @@ def format_conversations(
                 made = []
         yield pa.RecordBatch.from_pylist(made, _WINDOW)
 
-    segments = _segments(_rendered_turns(turns, vocabulary, chat), chat)
-    segments = segments.repartition("conv_id", "segment")
-    segments = segments.sortWithinPartitions("conv_id", "segment", "place")
+    segments = _segments(_rendered_turns(turns, chat.template), vocabulary, chat)
+    order = map(F.expr, ["conv_id", "segment", "place", *_TURN_ORDER])
+    segments = segments.repartition("conv_id", "segment").sortWithinPartitions(*order)
     formatted = segments.mapInArrow(windows, from_arrow_schema(_WINDOW))
     return assign(formatted, over_budget=f"n_tokens > {chat.budget}")
 
@@ -121,48 +126,64 @@ def choose_spans(
         new = end
 
 
-def _rendered_turns(turns: DataFrame, vocabulary: Vocabulary, chat: ChatFormat) -> DataFrame:
-    """Each turn as the template writes it, with the length of its head and its tokens."""
-    template = chat.template
+def _rendered_turns(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Each turn with its escaped ``text`` and the ``head`` that the template puts before it."""
     turns = with_inputs(turns, conv_id="bigint", turn="bigint", role="string", text="string")
-    rendered = assign(turns, head=template.head("coalesce(role, '')")).selectExpr(
+    role = "coalesce(role, '')"
+    return turns.selectExpr(
+        f"{group_key(['conv_id'])} AS conversation",
         "conv_id",
         "turn",
-        "coalesce(role, '') AS role",
-        "length(head) AS head_chars",
-        f"concat(head, {template.escape('text')}, {literals.text(template.tail)}) AS text",
+        f"{role} AS role",
+        f"{template.head(role)} AS head",
+        f"{template.escape('text')} AS text",
     )
 
+
+def _segments(rendered: DataFrame, vocabulary: Vocabulary, chat: ChatFormat) -> DataFrame:
+    """The turns with their ``tokens`` and ``segment``. Most conversations are a single one."""
+    sizes = aggregate(rendered, ["conversation"], size="sum(octet_length(text))")
+    huge = materialise(sizes.where(f"size > {chat.budget * chat.segment_windows}"))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = vocabulary.encoder()
         for batch in text_slices(batches):
-            yield batch.append_column("tokens", pa.array(np.diff(encoder.encode(batch["text"])[1])))
+            parts = batch["head"], batch["text"], chat.template.tail
+            _, bounds = encoder.encode(pc.binary_join_element_wise(*parts, ""))
+            yield batch.append_column("tokens", pa.array(np.diff(bounds)))
+
+    def counted(how: str) -> DataFrame:
+        some = lookup_join(rendered, huge, ["conversation"], how)
+        return some.mapInArrow(count, assign(some, tokens="0L").schema)
 
-    return materialise(rendered.mapInArrow(count, assign(rendered, tokens="0L").schema))
+    segments = assign(counted("anti"), segment="0L", place="bigint(NULL)", is_new="true")
+    if row_count(huge):
+        segments = segments.union(_cut(materialise(counted("semi")), chat).select(segments.columns))
+    return segments.drop("conversation")
 
 
-def _segments(rendered: DataFrame, chat: ChatFormat) -> DataFrame:
-    """The turns of each ``segment``, after copies of those that its first window may repeat."""
+def _cut(turns: DataFrame, chat: ChatFormat) -> DataFrame:
+    """Numbered turns by ``segment``, with copies of those that its first window may repeat."""
     size = chat.budget * chat.segment_windows
-    order = ["turn IS NULL", "turn", "role", "text"]
-    summed = in_order(rendered, ["conv_id"], order, row_count(rendered))
+    summed = in_order(turns, ["conv_id"], _TURN_ORDER, row_count(turns))
     turns = assign(
         summed.running_sums(place="1", through="tokens").result(),
         segment=f"(through - tokens) div {size}",
         is_system=f"place = 1 AND role = {literals.text(chat.system_role)}",
         is_new="true",
-        conversation=group_key(["conv_id"]),
     )
+    turns = materialise(turns)
     near_end = f"NOT is_system AND (through - tokens) % {size} >= {size - chat.history}"
     history = assign(turns.where(near_end), segment="segment + 1")
     later = turns.where("segment > 0").select("conversation", "segment").distinct()
     system = turns.where("is_system").drop("segment").join(later, "conversation")
-    repeats = assign(history.unionByName(system), is_new="false")
-    return turns.unionByName(repeats).drop("turn", "through", "conversation")
+    return turns.unionByName(assign(history.unionByName(system), is_new="false"))
 
 
 def _segment_windows(turns: list[dict], chat: ChatFormat) -> Iterator[dict]:
-    system = turns[:1] if turns[0]["is_system"] else []
+    for place, turn in enumerate(turns, start=1):
+        turn["place"] = turn["place"] or place
+    system = turns[:1] if (turns[0]["place"], turns[0]["role"]) == (1, chat.system_role) else []
     body = turns[len(system) :]
     opens = system if turns[0]["is_new"] else []
     if opens and not body:
@@ -181,18 +202,15 @@ def _segment_windows(turns: list[dict], chat: ChatFormat) -> Iterator[dict]:
 
 
 def _window(repeated: list[dict], new: list[dict], chat: ChatFormat) -> dict:
-    lead = sum(len(turn["text"]) for turn in repeated)
-    starts = accumulate((len(turn["text"]) for turn in new), initial=lead)
+    parts = [(turn["head"], turn["text"], chat.template.tail) for turn in repeated + new]
+    ends = list(accumulate(map(len, chain(*parts))))[3 * len(repeated) :]
+    spans = zip(new, ends[::3], ends[1::3])
     return {
         "conv_id": new[0]["conv_id"],
         "first_turn": new[0]["place"] - 1,
         "n_repeated": len(repeated),
         "n_new": len(new),
         "n_tokens": sum(turn["tokens"] for turn in repeated + new),
-        "text": "".join(turn["text"] for turn in repeated + new),
-        "loss_spans": [
-            (start + turn["head_chars"], start + len(turn["text"]) - len(chat.template.tail))
-            for turn, start in zip(new, starts)
-            if turn["role"] == chat.target_role
-        ],
+        "text": "".join(chain(*parts)),
+        "loss_spans": [(start, end) for t, start, end in spans if t["role"] == chat.target_role],
     }

@@ -54,7 +54,9 @@ def test_spans_worked_by_hand():
     assert list(spans) == [(0, 0, 4), (2, 4, 6), (6, 6, 7), (7, 7, 8)]
 
 
-@given(st.lists(st.tuples(st.integers(1, 15), st.booleans())), st.integers(-2, 25), st.integers(0, 9))
+@given(
+    st.lists(st.tuples(st.integers(1, 15), st.booleans())), st.integers(-2, 25), st.integers(0, 9)
+)
 def test_spans_cover_each_turn_once_within_both_budgets(turns, room, history):
     tokens, done = [size for size, _ in turns], 0
     for begin, new, end in choose_spans(tokens, [flag for _, flag in turns], 0, room, history):
