@@ -1,13 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder with the
-``labels`` and ``benchmark`` tables. All but the last return documents in the columns they were given,
-whatever those are named. A null text counts as empty, texts are read whole, every row is judged by
-its own text even if its id is null or repeated, and an empty table passes through empty.
+``labels`` and ``benchmark`` tables. All but the last return documents in the columns they were
+given, whatever those are named. A null text counts as empty, texts are read whole, every row is
+judged by its own text even if its id is null or repeated, and an empty table passes through empty.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbscope.llm.corpus import Corpus, byte_vocabulary
@@ -17,7 +19,7 @@ from kerbscope.llm.quality import drop_low_quality, fit_quality_model, trusted_d
 from kerbscope.llm.secret_scan import redact_secrets
 from kerbscope.llm.simhash import drop_near_duplicates
 from kerbscope.operators.frames import assign
-from kerbscope.session import new_work_folder
+from kerbscope.session import build_session, new_work_folder
 from kerbscope.sources import formats
 
 
@@ -56,11 +58,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, saving each result as Parquet for the next to read."""
-    folder = new_work_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, saving each result as Parquet for the next to read.
+
+    Stages that are already complete in ``out_dir`` are skipped, and one that was left half-written
+    is refused, never overwritten. By default a new folder under ``spark.checkpoint.dir`` is used.
+    """
+    folder = out_dir or new_work_folder(spark, "corpus")
     docs = Corpus(spark, sf_dir).documents
     for name, stage in STAGES:
-        formats.save(stage(spark, docs, sf_dir), f"{folder}/{name}", replace=False)
+        if not formats.is_saved(spark, f"{folder}/{name}"):
+            formats.save(stage(spark, docs, sf_dir), f"{folder}/{name}", replace=False)
         docs = formats.load(spark, f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with the documents, labels and benchmark tables")
+    parser.add_argument("out", help="where each stage saves its result")
+    options = parser.parse_args()
+    run(build_session(), options.data, options.out)
+
+
+if __name__ == "__main__":
+    main()
