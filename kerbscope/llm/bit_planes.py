@@ -17,7 +17,7 @@ _LANES_BELOW = np.array([(1 << lanes) - 1 for lanes in range(65)], "<u8").view("
 
 
 def bit_planes(prints: np.ndarray) -> np.ndarray:
-    """An array of 64 planes by blocks; fingerprint ``i`` is lane ``i % 64`` of block ``i // 64``."""
+    """The 64 planes of each block. Fingerprint ``i`` is lane ``i % 64`` of block ``i // 64``."""
     bits = _bits(np.pad(prints, (0, -len(prints) % 64)))
     return np.packbits(np.ascontiguousarray(bits.T), axis=1, bitorder="little").view("<i8")
 

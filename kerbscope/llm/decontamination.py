@@ -74,8 +74,9 @@ def benchmark_overlaps(
     """Each place where a document overlaps an item of ``benchmark`` (``item_id``, ``text``).
 
     The verified seeds span ``n_words`` from word ``doc_start`` of the one and ``item_start`` of the
-    other, counted from 0. Null and empty texts overlap nothing, a null id is reported as such, and
-    rows that repeat in id and text count once. Other columns are ignored.
+    other, counted from 0. Null and empty texts overlap nothing, and long ones are searched whole. A
+    null id is reported as such, rows that repeat in id and text count once, other columns are
+    ignored, and an empty table on either side gives no rows.
     """
     return _overlaps(docs, benchmark, seeds).select("key.doc_id", "*").drop("key")
 
@@ -85,7 +86,9 @@ def flag_contaminated(
 ) -> DataFrame:
     """For every row its ``doc_id``, whether it is ``contaminated``, and by how many overlaps.
 
-    ``overlap_words`` is the length of the longest. Against an empty benchmark all rows are clean.
+    ``overlap_words`` is the length of the longest. Each row is judged by its own text, also if its
+    id is null or repeated. A null or empty text is clean, and so is every one if the benchmark is
+    empty.
     """
     overlaps = _overlaps(docs, benchmark, seeds)
     found = aggregate(overlaps, ["key"], places="count(*)", longest="max(n_words)")

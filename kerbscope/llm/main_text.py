@@ -42,9 +42,9 @@ def extract_main_text(pages: DataFrame, method: LineBlocks = LineBlocks()) -> Da
     """For every row of ``page_id``, ``url`` and ``html``: the first two, ``text`` and ``n_chars``.
 
     References are decoded, white space within a block becomes one space, and blocks are joined by
-    line breaks. A null or empty page, or one that is all furniture, gives an empty text. Null ids
-    and addresses stay null, repeated rows all come back, other columns are ignored, and an empty
-    table gives no rows. Nothing is shuffled.
+    line breaks. A null or empty page, or one that is all furniture, gives an empty text; an article
+    of any length comes whole. Null ids and addresses stay null, repeated rows all come back, other
+    columns are ignored, and an empty table gives no rows. Nothing is shuffled.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

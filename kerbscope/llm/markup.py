@@ -39,11 +39,11 @@ _ENDED_BY_NEXT = frozenset("a dd dt li td th tr".split())
 
 # Words in a class, id or role that name something other than the article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs"
-    " comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer"
-    " discussion disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter notice"
-    " pager pagination popup promo related replies reply search share sharing side sidebar signup"
-    " social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb"
+    " breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright"
+    " dialog disclaimer discussion disqus foot footer gdpr masthead menu modal nav navbar"
+    " navigation newsletter notice pager pagination popup promo related replies reply search share"
+    " sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _TOPIC_NAME = re.compile(r"\b(?:category|tag|has|with|no)-\S+")
 
@@ -60,6 +60,7 @@ class Element:
     article: Element | None = None
     in_main: bool = False
     in_paragraph: bool = False
+    in_code: bool = False
     is_furniture: bool = False
     chars: int = 0
     holds_title: bool = False
@@ -134,6 +135,7 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
     element.holds_title = tag in ("h1", "main")
     element.in_main |= tag in ("article", "main")
     element.in_paragraph = parent.in_paragraph or tag in _PROSE
+    element.in_code = parent.in_code or tag in ("code", "pre")
     words = set()
     if attributes:
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
@@ -141,7 +143,9 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
         element.in_main |= values.get("role") == "main"
         # The id of a heading or a phrase is an anchor made from its words.
         names = [element.classes, values.get("role", ""), values.get("id", "") * _is_named(tag)]
-        words = {word.lower() for word in _NAME_WORD.findall(_TOPIC_NAME.sub("", " ".join(names)))}
+        # Classes within code colour its syntax, and some others only tell a page's topic or layout.
+        names = "" if element.in_code else _TOPIC_NAME.sub("", " ".join(names))
+        words = {word.lower() for word in _NAME_WORD.findall(names)}
         is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
         element.is_furniture |= is_hidden or not words.isdisjoint(_FURNITURE_WORDS)
     element.is_furniture |= not element.in_main and (tag == "header" or "header" in words)

@@ -78,10 +78,11 @@ def judge_quality(
     """For every row its ``doc_id``, its statistics and whether it is ``kept``.
 
     Words are separated by ASCII white space. ``word_chars`` counts their code points,
-    ``n_dup_lines`` the lines with a word that equal an earlier one, and ``n_repeat_words`` the words
-    in repeated windows. ``base_failed`` tells that a text is too short or too repetitive, as a null
-    or empty one is; its ``log_ratio`` is 0. A ratio just at the threshold passes. Repeated rows and
-    null ids all come back, other columns are ignored, and an empty table gives no rows.
+    ``n_dup_lines`` the lines with a word that equal an earlier one, and ``n_repeat_words`` the
+    words in repeated windows. ``base_failed`` tells that a text is too short or too repetitive, as
+    a null or empty one is; its ``log_ratio`` is 0. Long texts are measured whole, and a ratio just
+    at the threshold passes. Repeated rows and null ids all come back, other columns are ignored,
+    and an empty table gives no rows.
     """
     return _with_verdict(docs, model, rules).select("doc_id", "verdict.*")
 

@@ -66,8 +66,9 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
     """For every row its ``doc_id``, ``fingerprint`` in hex and ``component_id``.
 
     That is the smallest ``doc_id`` which links lead to, and null only if all of them are null. Null
-    and empty texts have the fingerprint 0 and link like any other. Repeated rows all come back,
-    other columns are ignored, and an empty table gives no rows.
+    and empty texts have the fingerprint 0 and link like any other; long ones are hashed whole, and
+    a tied vote gives a 0 bit. Repeated rows all come back, other columns are ignored, and an empty
+    table gives no rows.
     """
     prints = _fingerprints(docs, simhash)
     return lookup_join(prints, _keepers(prints, simhash), ["print"], "left").selectExpr(

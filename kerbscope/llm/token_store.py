@@ -42,9 +42,9 @@ def write_token_files(
 ) -> None:
     """Encode every document, close it with ``end_id``, and store it in the fewest bits per id.
 
-    A null or empty text is just the end id. Null ids come first, and rows that share an id are all
-    kept, ordered by a hash of their text. Other columns are ignored; an empty table gives an empty
-    store. A folder that already holds a store is refused.
+    A null or empty text is just the end id, and a long one spans blocks. Null ids come first, and
+    rows that share an id are all kept, ordered by a hash of their text. Other columns are ignored;
+    an empty table gives an empty store. A folder that already holds a store is refused.
     """
     if block_ids < 64 or block_ids % 64:
         raise ValueError("A block must hold a multiple of 64 ids.")

@@ -20,7 +20,7 @@ _REPEATS = ("MAX_REPEAT", "MIN_REPEAT", "POSSESSIVE_REPEAT")
 
 
 def trigram_query(pattern: str) -> list[frozenset[int]] | None:
-    """Alternatives of which a matching text has at least one, each a set of trigrams needed together.
+    """Sets of trigrams such that a matching text has all those of at least one set.
 
     None means that no trigram is mandatory, so every text has to be scanned.
     """

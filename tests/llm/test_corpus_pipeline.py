@@ -51,4 +51,6 @@ def test_each_stage_removes_its_own_kind(spark, folder, ids_of):
 @pytest.mark.parametrize(("given", "left"), [(ALL, LEFT), ([], [])])
 def test_a_whole_run_packs_what_is_left(spark, folder, ids_of, given, left):
     table(spark, "doc_id long, text string", given).write.parquet(f"{folder}/documents.parquet")
-    assert_packs(corpus_pipeline.run(spark, folder), left, ids_of)
+    packed, again = (corpus_pipeline.run(spark, folder, f"{folder}/out") for _ in range(2))
+    assert_packs(packed, left, ids_of)
+    assert packed.inputFiles() == again.inputFiles()

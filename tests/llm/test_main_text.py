@@ -64,10 +64,11 @@ def test_without_any_hint_the_distribution_alone_decides():
     ("page", "text"),
     [
         ("<p> a&amp;b &lt;p&gt;\n\t&eacute;&#x1F600;&nbsp;&amp;amp; </p>", "a&b <p> é😀 &amp;"),
-        ("<p>un<b>bro</b>ken, <a href=x>link</a> and 1 < 2<br>next", "unbroken, link and 1 < 2\nnext"),
+        ("<p>un<b>bro</b>ken, <a href=x>link</a>, 1 < 2<br>next", "unbroken, link, 1 < 2\nnext"),
         ("<nav>menu</nav><article><h1>Hi</h1><p>Hi</article><footer>" + "long " * 99, "Hi\nHi"),
         ("<article><p>a<p><a>all link</a><ul><li>b<li>c</ul></i></div>", "a\nall link\nb\nc"),
         ("﻿plain text", "plain text"),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
         ("<p>cut off <a href='x", "cut off"),
         ("<nav><a>menu</a></nav><script>never closed", ""),
     ],
@@ -82,7 +83,9 @@ def test_any_page_gives_trimmed_lines(parts):
     assert not text or all(line == " ".join(line.split()) != "" for line in text.split("\n"))
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<b>", "</p>", "<a ", "<a b='", "<!--", "<title ", "&#9"])
+@pytest.mark.parametrize(
+    "unit", ["<div>x", "<b>", "</p>", "<a ", "<a b='", "<!--", "<title ", "&#9"]
+)
 def test_hostile_pages_take_linear_time(unit):
     started = time.process_time()
     main_text(unit * 50_000 + "9" * 5000)

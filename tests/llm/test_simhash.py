@@ -70,7 +70,8 @@ def test_a_dense_group_gives_a_few_edges_per_member_and_not_all_pairs(spark):
 def test_odd_rows_and_copies_are_grouped_and_one_of_each_group_stays(spark, either_plan):
     text = prose(9, 900)
     rows = odd_documents() + [(100 + n, text) for n in range(20)] + [(None, text.upper())]
-    rows += [(50 + n, f"{text} copy{n}") for n in range(6)] + [(60, "ONE"), (61, "a b"), (62, "b a")]
+    rows += [(50 + n, f"{text} copy{n}") for n in range(6)]
+    rows += [(60, "ONE"), (61, "a b"), (62, "b a")]
     docs, expected = documents(spark, rows), plain.simhash_rows(rows)
     assert bag(near_duplicate_groups(docs)) == bag(expected)
     assert {group for doc_id, _, group in expected if doc_id in (55, 119)} == {50}
