@@ -29,7 +29,7 @@ def strip(value: str) -> str:
 
 
 def is_python_list(field: str) -> str:
-    """Whether a field is a list with a trailing comma, ``u`` prefixes, or items that are no text."""
+    """Whether a field is a list with a trailing comma, ``u`` prefixes, or unquoted items."""
     body = strip(field)
     is_wider = f"{body} RLIKE {text(_PYTHON_LIST)} AND {body} NOT RLIKE {text(_STRING_LIST)}"
     return f"coalesce({is_wider}, false)"
@@ -46,7 +46,8 @@ def parse_label_list(field: str, python_lists: bool = False) -> str:
         found = f"regexp_extract_all({field}, {text(f'{_STRING}|{_BARE_ITEM}')}, 0)"
         quoted = f"""IF(item RLIKE r'^[\\w.+-]', concat('"', item, '"'), item)"""
         as_json = f"concat('[', array_join(transform({found}, item -> {quoted}), ','), ']')"
-        return f"IF({is_python_list(field)}, {parse_label_list(as_json)}, {parse_label_list(field)})"
+        wider, strict = map(parse_label_list, (as_json, field))
+        return f"IF({is_python_list(field)}, {wider}, {strict})"
     body, inside = strip(field), f"substr({field}, 3, length({field}) - 4)"
     as_json = f"from_json({body}, 'array<string>', map('allowUnquotedControlChars', 'true'))"
     items = f"transform(array_compact({as_json}), item -> {strip('item')})"

@@ -34,7 +34,8 @@ def parse_layouts(value: str, layouts: Sequence[str]) -> str:
     """The instant that text names in the first of ``layouts`` that reads all of it; else null.
 
     In a layout ``YYYY``, ``MM``, ``DD``, ``hh``, ``mm`` and ``ss`` stand for so many digits, ``Z``
-    for an optional offset, and all else for itself. Time fields left out are 0, and no offset is UTC.
+    for an optional offset, and all else for itself. Time fields left out are 0, and no offset is
+    UTC.
     """
 
     def parsed(layout: str) -> str:

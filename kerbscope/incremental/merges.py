@@ -37,8 +37,8 @@ def as_delivery(updates: DataFrame) -> DataFrame:
 def each_delivery(updates: DataFrame, most_turns: int = 16) -> Iterator[DataFrame]:
     """The deliveries in a table of updates, oldest first.
 
-    Every turn scans the keys of the history, so the last of ``most_turns`` takes all deliveries that
-    are left. Merging them together gives the same as one by one.
+    Every turn scans the keys of the history, so the last of ``most_turns`` takes all deliveries
+    that are left. Merging them together gives the same as one by one.
     """
     oldest = top_rows(updates.select("delivery_no").distinct(), ["delivery_no"], most_turns)
     for turn, (number,) in enumerate(oldest.collect(), start=1):

@@ -77,8 +77,8 @@ def refresh_cells(cells: LayeredTable, events: LayeredTable, settings: Settings
     covered, newest = cells.last_layer(), events.last_layer()
     if covered == newest:
         return
-    summary = cell_summary(settings)
-    summary = replace(summary, sums={**summary.sums, "added_events": "int(delivery_no IS NOT NULL)"})
+    features, delivered = cell_summary(settings), {"added_events": "int(delivery_no IS NOT NULL)"}
+    summary = replace(features, sums={**features.sums, **delivered})
     tallies = LayeredTable(cells.spark, f"{cells.path}/_tallies", partition_by=["tile"])
     if (tallied := tallies.last_layer()) != newest:
         rows = events.read(newest) if tallied is None else events.added(tallied, newest)

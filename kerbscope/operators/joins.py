@@ -21,7 +21,7 @@ from kerbscope.operators.frames import (
 from kerbscope.session import broadcast_rows, task_rows
 
 _FILTER_WORDS = 1 << 20
-_COSTLY_STEP = re.compile(r"^[ :+-]*(?:Join|Aggregate|Deduplicate|Window|\w+InArrow) ", re.MULTILINE)
+_COSTLY_STEP = re.compile(r"(?m)^[ :+-]*(?:Join|Aggregate|Deduplicate|Window|\w+InArrow) ")
 
 
 def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:

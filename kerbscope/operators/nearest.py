@@ -50,7 +50,8 @@ def nearest_on_earth(
     targets = targets.selectExpr(*by, "dst", "latitude", "longitude", f"{position} AS dst_at")
     found = nearest(assign(queries, src_at=position), targets, k, by, rows, _CHORD_SLACK)
     # Chords only choose the candidates. The order is that of the distance which users see.
-    measured = f"transform(neighbours, other -> struct({km_to('other')}, other.dst, other AS other))"
+    keyed = f"struct({km_to('other')}, other.dst, other AS other)"
+    measured = f"transform(neighbours, other -> {keyed})"
     return assign(found, neighbours=f"slice(sort_array({measured}).other, 1, {k})").drop("src_at")
 
 

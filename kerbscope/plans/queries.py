@@ -41,7 +41,7 @@ def resume_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_hotspot_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A saved run brought up to date with the later deliveries, and how each hotspot's rank moved."""
+    """A saved run brought up to date with later deliveries, and how each hotspot's rank moved."""
     data = Dataset(spark, data_dir)
     run = runs.run_dataset(data)
     recurring.refresh_run(run, data.updates)

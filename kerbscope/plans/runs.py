@@ -122,8 +122,8 @@ def require_finished(run: RunFolder, through: str = STAGE_NAMES[-1]) -> None:
     done = len(finished_stages(run))
     if done <= STAGE_NAMES.index(through):
         raise MissingOutputError(
-            f"In {run.path}, the outputs of {STAGE_NAMES[done]} and all later stages are missing or "
-            "stale. Resume the run first."
+            f"In {run.path}, the outputs of {STAGE_NAMES[done]} and all later stages are missing "
+            "or stale. Resume the run first."
         )
 
 

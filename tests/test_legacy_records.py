@@ -51,7 +51,8 @@ def test_layouts_read_only_whole_and_possible_times(spark):
         "04/03/2025 05:06:07": datetime(2025, 3, 4, 5, 6, 7),
         "09/03/2025 02:30": datetime(2025, 3, 9, 2, 30),
         **dict.fromkeys(["31/02/2025 05:06", "04/03/2025 24:00", "4/3/2025 05:06", "05:06:07"]),
-        **dict.fromkeys(["04/03/2025 05:06Z", "04/03/2025 05:06\n", "04/03/0000 05:06", "2025-03-04"]),
+        **dict.fromkeys(["04/03/2025 05:06Z", "04/03/2025 05:06\n"]),
+        **dict.fromkeys(["04/03/0000 05:06", "2025-03-04"]),
     }
     texts = table(spark, "x string", [(text,) for text in cases])
     found = assign(texts, at=parse_layouts("x", LEGACY_TIME_LAYOUTS))
@@ -78,8 +79,8 @@ def test_a_recovered_earlier_copy_wins_and_is_flagged(spark):
 @pytest.mark.parametrize("query", ["clean_legacy_records"])
 def test_the_data_set_regains_its_day_first_times(ask, answers, query):
     expected = answers.rows(
-        """SELECT source_order, violation,
-                  coalesce(e.created_datetime, created), coalesce(e.validation_timestamp, validated),
+        """SELECT source_order, violation, coalesce(e.created_datetime, created),
+                  coalesce(e.validation_timestamp, validated),
                   coalesce(created, validated) IS NOT NULL
            FROM clean_events e JOIN (
                SELECT source_order, try_strptime(created_datetime, '%d/%m/%Y %H:%M') AS created,

@@ -88,7 +88,7 @@ def test_a_failing_stage_ends_the_run_and_leaves_earlier_outputs(spark, folder):
     assert [stage.name for stage in runs.finished_stages(run)] == ["cleaning", "features"]
     assert run.load("cells").count() == 24
     for command in (["dashboard", str(folder)], ["what-if", str(folder), "0"]):
-        with pytest.raises(SystemExit, match="clustering and all later stages are missing or stale"):
+        with pytest.raises(SystemExit, match="outputs of clustering .* stale"):
             cli.main(command, spark)
 
 
@@ -149,7 +149,8 @@ def test_the_dashboard_shows_every_panel(spark, finished, capsys):
 
 
 def test_long_panels_are_shown_whole(spark, folder, capsys):
-    many = spark.range(100).selectExpr("concat('plate-', id) vehicle_number", "id violation_records")
+    columns = "concat('plate-', id) AS vehicle_number", "id AS violation_records"
+    many = spark.range(100).selectExpr(*columns)
     RunFolder(spark, str(folder)).save(offenders=many)
     cli.main(["dashboard", str(folder)], spark)
     assert capsys.readouterr().out.count("plate-") == 100
@@ -185,9 +186,10 @@ def test_an_interrupted_and_repeated_refresh_equals_a_run_over_everything(
     run, whole = RunFolder(spark, str(folder)), RunFolder(spark, str(tmp_path / "whole"))
     ranks_before = rows_of(run.load("ranked_hotspots"), "cluster_id", "rank")
     # A new spot south of all others, which takes the id 0, and a ticket that is already held.
+    corners = [(lat, lon) for lat in (12.7507, 12.7508) for lon in (77.4007, 77.4008)]
     spot = [
-        {"id": f"new{n}", "latitude": 12.7507 + n % 2 / 1e4, "longitude": 77.4007 + n % 4 // 2 / 1e4}
-        for n in range(40)
+        {"id": f"new{n}", "latitude": lat, "longitude": lon}
+        for n, (lat, lon) in enumerate(corners * 10)
     ]
     delivery = updates(spark, 1, *spot, {"id": "0-0"})
     save = formats.save
