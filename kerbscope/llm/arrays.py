@@ -62,3 +62,22 @@ def binary_rows(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def list_rows(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     """A ragged array as one list per row."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def to_varints(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative numbers as a ragged array of bytes, seven bits in each and the lowest first."""
+    lengths = 1 + np.searchsorted(1 << np.arange(7, 63, 7), numbers, "right")
+    digits = np.repeat(numbers, lengths) >> 7 * ranges(np.zeros_like(lengths), lengths)
+    return (digits & 127 | (digits > 127) << 7).astype(np.uint8), bounds_of(lengths)
+
+
+def from_varints(data: bytes) -> np.ndarray:
+    """The numbers that ``to_varints`` was given."""
+    digits = np.frombuffer(data, np.uint8)
+    bounds = np.append(0, np.flatnonzero(digits < 128) + 1)
+    starts, lengths = bounds[:-1], np.diff(bounds)
+    numbers = np.zeros(len(starts), dtype=np.int64)
+    for place in range(lengths.max(initial=0)):
+        longer = np.flatnonzero(lengths > place)
+        numbers[longer] |= (digits[starts[longer] + place] & 127).astype(np.int64) << 7 * place
+    return numbers

@@ -9,7 +9,7 @@ count tables, and joined to those. The counts then return to their blocks, where
 summed per document. Three things keep this affordable:
 
 - A block sends each n-gram once, so even the most frequent one has only a row per block.
-- N-grams cross the shuffle in arrays and are exploded on arrival, which halves the bytes.
+- N-grams cross the shuffle in arrays and are exploded on arrival; counts return as varints.
 - The hash space is done in several passes, each of which frees its shuffle files.
 """
 
@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from kerbscope.llm.arrays import list_rows, run_bounds
+from kerbscope.llm.arrays import binary_rows, from_varints, list_rows, run_bounds, to_varints
 from kerbscope.llm.inputs import WORD, document_texts, token_hashes
 from kerbscope.llm.word_blocks import BLOCK_SCHEMA, WordBlock, gather_blocks
 from kerbscope.operators.frames import aggregate, assign, materialise, row_count
@@ -61,13 +61,14 @@ def score_documents(
     """For every row its ``doc_id``, ``n_words``, ``log10_score`` and ``perplexity``.
 
     The counts are those of all ``training`` documents. Without any, each document is scored by all
-    the other rows of ``docs``, so that it cannot predict itself; its copies do count. Words are runs
-    of letters and digits in lower case, and n-grams end with their document. The first words use
-    what context they have at no cost, and an unknown word counts as ``factor`` occurrences.
+    the other rows of ``docs``, so that it cannot predict itself; its copies do count. Words are
+    runs of letters and digits in lower case, and n-grams end with their document. The first words
+    use what context they have at no cost, and an unknown word counts as ``factor`` occurrences.
     ``n_backoffs`` and ``n_unknown`` tell how often either happened.
 
-    A null or empty text has the score 0 and a null perplexity. Repeated rows and null ids all come
-    back, other columns are ignored, and an empty table gives no rows.
+    A null or empty text has the score 0 and a null perplexity, and one of any length is scored
+    whole. Repeated rows and null ids all come back, other columns are ignored, and an empty table
+    gives no rows.
     """
     blocks = _blocks(docs, model)
     counted = blocks if training is None else _blocks(training, model)
@@ -83,8 +84,8 @@ def score_documents(
         else:
             counts, others = _count_table(_exploded_grams(counted, model, part, buckets)), "total"
         joined = wanted.join(counts.hint("shuffle_hash"), ["bucket", "gram"])
-        lists = {"slots": "collect_list(slot)", "counts": f"collect_list({others})"}
-        return materialise(aggregate(joined, ["bucket", "block"], **lists).drop("bucket"))
+        answers = joined.selectExpr("block", "slot", f"{others} AS count")
+        return materialise(answers.mapInArrow(_pack_answers, "block bigint, answers binary"))
 
     with session_conf(docs.sparkSession, _PASS_CONF):
         found = reduce(DataFrame.union, map(look_up, range(model.passes)))
@@ -132,17 +133,38 @@ def _exploded_grams(blocks: DataFrame, model: StupidBackoff, part: int, buckets:
 
 
 def _count_table(grams: DataFrame) -> DataFrame:
+    # Reading the same columns as the other side of the join lets both share one shuffle.
     return aggregate(grams, ["bucket", "gram"], total="sum(n)", blocks="count(block + slot)")
 
 
+def _pack_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each run of a block's rising slots as varints: the step to each slot, then its count.
+
+    A step of 0 goes back to the start, so that runs can be read one after the other in any order.
+    """
+    for batch in filter(len, batches):
+        block, slot, count = (column.to_numpy() for column in batch.columns)
+        starts = np.flatnonzero(np.append(True, (np.diff(block) != 0) | (np.diff(slot) <= 0)))
+        step = np.diff(slot, prepend=0)
+        step[starts] = slot[starts] + 1
+        data, bounds = to_varints(np.insert(np.column_stack([step, count]), starts, 0, 0).ravel())
+        runs = np.append(bounds[2 * (starts + np.arange(len(starts)))], len(data))
+        yield pa.record_batch({"block": block[starts], "answers": binary_rows(data, runs)})
+
+
+def _unpack_answers(answers: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    step, count = from_varints(b"".join(answers.to_pylist())).reshape(-1, 2).T
+    walked = np.cumsum(step)
+    slot = walked - np.maximum.accumulate(walked * (step == 0)) - 1
+    return slot[step > 0], count[step > 0]
+
+
 def _sum_scores(
     blocks: DataFrame, found: DataFrame, model: StupidBackoff, corpus_words: int, leave_out: bool
 ) -> DataFrame:
     def score(row: pa.Table, answers: pa.Table) -> pa.Table:
         block = WordBlock(row.combine_chunks().to_batches()[0])
-        slots, counts = (
-            answers[name].combine_chunks().flatten().to_numpy() for name in ("slots", "counts")
-        )
+        slots, counts = _unpack_answers(answers["answers"])
         by_order = block.corpus_counts(model.order, slots, counts, leave_out)
         other_words = corpus_words - leave_out * block.lengths[block.document]
         return _block_scores(block, by_order, np.maximum(other_words, 1), model.factor)
