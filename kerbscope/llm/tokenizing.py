@@ -9,12 +9,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from kerbscope.llm.arrays import binary_rows, bounds_of, ranges, text_bytes
+from kerbscope.llm.arrays import binary_rows, bounds_of, list_rows, text_bytes
 
 _MOST_WORDS = 1_000_000
-_WORDS_AT_ONCE = 256
+_TEXTS_AT_ONCE = 64
+
+# New words are encoded in rows of so many, each followed by a rare word that marks its end.
+_WORDS_IN_ROW = 32
+_DIVIDER = " ^"
 
 # Kinds of bytes. From _VISIBLE on, they begin a character that is not white space.
 _SPACE, _LINE_BREAK, _VISIBLE, _LETTER, _STOP = range(1, 6)
@@ -76,7 +81,7 @@ class Encoder:
         self._ids, self._bounds = self._encode_each(self._words)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Non-null texts as a ragged array of 32-bit ids, each row closed by ``end_id`` if given."""
+        """Non-null texts as a ragged array of 32-bit ids, each row closed by any ``end_id``."""
         ids, bounds = self._encode_words(texts) if self._by_words else self._encode_each(texts)
         if end_id is None:
             return ids, bounds
@@ -85,8 +90,8 @@ class Encoder:
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, text_bounds = _cut_words(texts)
         entries = self._memorise(words)
-        lengths = np.diff(self._bounds)[entries]
-        return self._ids[ranges(self._bounds[entries], lengths)], bounds_of(lengths)[text_bounds]
+        ids, bounds = _take_rows(self._ids, self._bounds, entries)
+        return ids, bounds[text_bounds]
 
     def _memorise(self, words: pa.Array) -> np.ndarray:
         """The place of each word in the memo, after adding the new ones."""
@@ -97,16 +102,32 @@ class Encoder:
             self._ids = self._ids[: self._bounds[-1]]
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids, bounds = self._encode_each(coded.dictionary[known:])
+        ids, bounds = self._encode_new(coded.dictionary[known:])
         self._words = coded.dictionary
         self._bounds = np.concatenate([self._bounds, len(self._ids) + bounds[1:]])
         self._ids = np.concatenate([self._ids, ids])
         return coded.indices[known:].to_numpy()
 
+    def _encode_new(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``_encode_each``, but words that follow a space share the library's cost per text."""
+        is_spaced = pc.match_substring_regex(words, r"^ \pL+$").to_numpy(zero_copy_only=False)
+        spaced = pc.binary_join_element_wise(words.filter(is_spaced), "", _DIVIDER)
+        rows = list_rows(spaced, np.append(np.arange(0, len(spaced), _WORDS_IN_ROW), len(spaced)))
+        ids, _ = self._encode_each(pc.binary_join(rows, ""))
+        divider, _ = self._encode_each(pa.array([_DIVIDER]))
+        ends = np.flatnonzero(np.isin(ids, divider))
+        if len(divider) != 1 or len(ends) != len(spaced):
+            return self._encode_each(words)
+        other_ids, other_bounds = self._encode_each(words.filter(~is_spaced))
+        bounds = [[0], ends - np.arange(len(ends)), len(ids) - len(ends) + other_bounds[1:]]
+        places = np.where(is_spaced, np.cumsum(is_spaced), len(ends) + np.cumsum(~is_spaced)) - 1
+        ids = np.concatenate([np.delete(ids, ends), other_ids])
+        return _take_rows(ids, np.concatenate(bounds), places)
+
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [np.empty(0, "<u4")], []
-        for start in range(0, len(texts), _WORDS_AT_ONCE):
-            some = texts[start : start + _WORDS_AT_ONCE].to_pylist()
+        for start in range(0, len(texts), _TEXTS_AT_ONCE):
+            some = texts[start : start + _TEXTS_AT_ONCE].to_pylist()
             encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             rows = [encoding.ids for encoding in encoded]
             ids.append(np.fromiter(chain.from_iterable(rows), "<u4"))
@@ -114,6 +135,13 @@ class Encoder:
         return np.concatenate(ids), bounds_of(np.array(lengths, dtype=np.int64))
 
 
+def _take_rows(
+    ids: np.ndarray, bounds: np.ndarray, rows: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    taken = list_rows(ids, bounds).take(rows)
+    return taken.values.to_numpy(), taken.offsets.to_numpy().astype(np.int64)
+
+
 def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Texts as a ragged array of words, each with the space before it, and punctuation."""
     data, bounds = text_bytes(texts)
