@@ -21,10 +21,10 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def run_bounds(values: np.ndarray) -> np.ndarray:
-    """The bounds of the runs of equal values."""
-    is_bound = np.ones(len(values) + 1, dtype=bool)
-    is_bound[1:-1] = values[1:] != values[:-1]
+def run_bounds(*columns: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of rows that are equal in all columns."""
+    is_bound = np.ones(len(columns[0]) + 1, dtype=bool)
+    is_bound[1:-1] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
     return np.flatnonzero(is_bound)
 
 

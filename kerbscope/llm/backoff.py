@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +26,20 @@ from pyspark.sql import DataFrame
 
 from kerbscope.llm.arrays import binary_rows, from_varints, list_rows, run_bounds, to_varints
 from kerbscope.llm.inputs import WORD, document_texts, token_hashes
-from kerbscope.llm.word_blocks import BLOCK_SCHEMA, WordBlock, gather_blocks
+from kerbscope.llm.word_blocks import BLOCK_SCHEMA, WordBlock, gather_blocks, hash_range
 from kerbscope.operators.frames import aggregate, assign, materialise, row_count
 from kerbscope.session import parallelism, session_conf
 
-_GRAMS_PER_PARTITION = 2_000_000
+# Partitions are kept so small that their hash tables mostly stay in the processor's cache.
+_GRAMS_PER_PARTITION = 500_000
 _PASS_CONF = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Tables partitioned by bucket are joined on (bucket, gram) where they are.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Those few groups all fit the fast hash map, and never need a sort.
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
+    "spark.sql.codegen.aggregate.map.twolevel.partialOnly": "false",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(_GRAMS_PER_PARTITION),
 }
 
 
@@ -84,8 +89,10 @@ def score_documents(
         else:
             counts, others = _count_table(_exploded_grams(counted, model, part, buckets)), "total"
         joined = wanted.join(counts.hint("shuffle_hash"), ["bucket", "gram"])
-        answers = joined.selectExpr("block", "slot", f"{others} AS count")
-        return materialise(answers.mapInArrow(_pack_answers, "block bigint, answers binary"))
+        lists = {"slots": "collect_list(slot)", "counts": f"collect_list({others})"}
+        answers = aggregate(joined, ["bucket", "block"], **lists)
+        packed = answers.mapInArrow(_pack_answers, "block bigint, answers binary")
+        return assign(materialise(packed), part=str(part))
 
     with session_conf(docs.sparkSession, _PASS_CONF):
         found = reduce(DataFrame.union, map(look_up, range(model.passes)))
@@ -105,23 +112,23 @@ def _total_words(blocks: DataFrame) -> int:
 def _exploded_grams(blocks: DataFrame, model: StupidBackoff, part: int, buckets: int) -> DataFrame:
     """One pass's share of each ``block``'s distinct n-grams, partitioned by hash ``bucket``.
 
-    ``n`` is a gram's count in the block, and ``slot`` its place among all the block's grams.
+    ``n`` is a gram's count in the block, and ``slot`` its place in the block's share.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
-            grams, counts = np.unique(WordBlock(row).grams(model.order), return_counts=True)
-            spot = ((grams >> 32) + (1 << 31)) * (model.passes * buckets) >> 32
-            first, last = np.searchsorted(spot, [part * buckets, (part + 1) * buckets])
-            bounds = run_bounds(spot[first:last])
-            slots = first + bounds[:-1]
+            grams = WordBlock(row, model.order).grams
+            grams = grams[np.flatnonzero(hash_range(grams, model.passes) == part)]
+            grams, counts = np.unique(grams, return_counts=True)
+            bucket = hash_range(grams, model.passes * buckets) - part * buckets
+            bounds = run_bounds(bucket)
             yield pa.record_batch(
                 {
-                    "block": np.repeat(row["block"].to_numpy(), len(slots)),
-                    "bucket": (spot[slots] % buckets).astype(np.int32),
-                    "first_slot": slots.astype(np.int32),
-                    "grams": list_rows(grams[first:last], bounds),
-                    "counts": list_rows(counts[first:last].astype(np.int32), bounds),
+                    "block": np.repeat(row["block"].to_numpy(), len(bounds) - 1),
+                    "bucket": bucket[bounds[:-1]].astype(np.int32),
+                    "first_slot": bounds[:-1].astype(np.int32),
+                    "grams": list_rows(grams, bounds),
+                    "counts": list_rows(counts.astype(np.int32), bounds),
                 }
             )
 
@@ -143,7 +150,8 @@ def _pack_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     A step of 0 goes back to the start, so that runs can be read one after the other in any order.
     """
     for batch in filter(len, batches):
-        block, slot, count = (column.to_numpy() for column in batch.columns)
+        slot, count = (batch[name].flatten().to_numpy() for name in ("slots", "counts"))
+        block = np.repeat(batch["block"].to_numpy(), batch["slots"].value_lengths())
         starts = np.flatnonzero(np.append(True, (np.diff(block) != 0) | (np.diff(slot) <= 0)))
         step = np.diff(slot, prepend=0)
         step[starts] = slot[starts] + 1
@@ -152,20 +160,24 @@ def _pack_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"block": block[starts], "answers": binary_rows(data, runs)})
 
 
-def _unpack_answers(answers: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    step, count = from_varints(b"".join(answers.to_pylist())).reshape(-1, 2).T
-    walked = np.cumsum(step)
-    slot = walked - np.maximum.accumulate(walked * (step == 0)) - 1
-    return slot[step > 0], count[step > 0]
+def _answered_counts(answers: pa.Table, passes: int, grams: np.ndarray) -> np.ndarray:
+    """The count for each of a block's sorted distinct n-grams, or 0 if the join found none."""
+    counts = np.zeros(len(grams), dtype=np.int64)
+    for part, first in enumerate(np.searchsorted(hash_range(grams, passes), range(passes))):
+        runs = answers["answers"].filter(answers["part"].to_numpy() == part)
+        step, count = from_varints(b"".join(runs.to_pylist())).reshape(-1, 2).T
+        walked = np.cumsum(step)
+        slot = walked - np.maximum.accumulate(walked * (step == 0)) - 1
+        counts[first + slot[step > 0]] = count[step > 0]
+    return counts
 
 
 def _sum_scores(
     blocks: DataFrame, found: DataFrame, model: StupidBackoff, corpus_words: int, leave_out: bool
 ) -> DataFrame:
     def score(row: pa.Table, answers: pa.Table) -> pa.Table:
-        block = WordBlock(row.combine_chunks().to_batches()[0])
-        slots, counts = _unpack_answers(answers["answers"])
-        by_order = block.corpus_counts(model.order, slots, counts, leave_out)
+        block = WordBlock(row.combine_chunks().to_batches()[0], model.order)
+        by_order = block.corpus_counts(partial(_answered_counts, answers, model.passes), leave_out)
         other_words = corpus_words - leave_out * block.lengths[block.document]
         return _block_scores(block, by_order, np.maximum(other_words, 1), model.factor)
 
@@ -177,7 +189,7 @@ def _sum_scores(
 
 
 def _block_scores(
-    block: WordBlock, counts: list[np.ndarray], corpus_words: np.ndarray, factor: float
+    block: WordBlock, counts: np.ndarray, corpus_words: np.ndarray, factor: float
 ) -> pa.Table:
     """Sum per document, given for each order the count of the n-gram that ends with each word."""
     is_unknown = counts[0] == 0

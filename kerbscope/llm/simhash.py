@@ -170,10 +170,9 @@ def _spanning_forest(
     bucket: np.ndarray, tile: np.ndarray, side: np.ndarray, prints: np.ndarray, radius: int
 ) -> pa.RecordBatch:
     """Compare within sorted tiles: side -1 with side 1, and side 0 with its own later rows."""
-    tile_no = np.cumsum(np.append(False, (bucket[1:] != bucket[:-1]) | (tile[1:] != tile[:-1])))
     tile_stop, side_stop = (
         np.repeat(bounds[1:], np.diff(bounds))
-        for bounds in (run_bounds(tile_no), run_bounds(3 * tile_no + side))
+        for bounds in (run_bounds(bucket, tile), run_bounds(bucket, tile, side))
     )
     root = np.arange(len(prints))
     starts = np.where(side == 0, root + 1, side_stop)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,51 +34,59 @@ def gather_blocks(batches: Iterable[pa.RecordBatch], block_words: int) -> Iterat
             )
 
 
+def hash_range(grams: np.ndarray, ranges_in_all: int) -> np.ndarray:
+    """Which of so many equal, ascending ranges each hash lies in."""
+    return ((grams >> 32) + (1 << 31)) * ranges_in_all >> 32
+
+
 class WordBlock:
-    """One block, unpacked. For each word, ``document`` and ``position`` tell where it stands."""
+    """One block, unpacked. For each word, ``document`` and ``position`` tell where it stands.
 
-    def __init__(self, row: pa.RecordBatch) -> None:
+    ``grams`` are the hashes of all its n-grams up to ``order``, shortest first and then by place.
+    """
+
+    def __init__(self, row: pa.RecordBatch, order: int) -> None:
         self.doc_ids = row["doc_ids"].flatten()
         self.lengths = row["lengths"].flatten().to_numpy().astype(np.int64)
-        data = pa.decompress(row["words"][0].as_buffer(), 8 * self.lengths.sum(), "zstd")
-        self._words = np.frombuffer(data, np.uint64)
         self.document = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)
         self.position = ranges(np.zeros_like(self.lengths), self.lengths)
+        self._has_gram = self.position >= np.arange(order)[:, None]
 
-    def grams(self, order: int) -> np.ndarray:
-        """The hashes of all n-grams up to that order, repeats included."""
-        return np.concatenate([hashes for _, hashes in self._by_order(order)])
+        data = pa.decompress(row["words"][0].as_buffer(), 8 * len(self.position), "zstd")
+        hashes = np.tile(np.frombuffer(data, np.uint64), (order, 1))
+        for shorter, longer in zip(hashes, hashes[1:]):
+            longer[1:] += (shorter[:-1] ^ shorter[:-1] >> 29) * _MIXER
+        self.grams = hashes[self._has_gram].view(np.int64)
 
     def corpus_counts(
-        self, order: int, slots: np.ndarray, counts: np.ndarray, add_own: bool
-    ) -> list[np.ndarray]:
-        """For each order, the count of the n-gram that ends with each word, or 0 if none does.
+        self, look_up: Callable[[np.ndarray], np.ndarray], add_own: bool
+    ) -> np.ndarray:
+        """By order and word, the count of the n-gram that ends there, or 0 if none does.
 
-        ``counts`` are given for some ``slots`` among the sorted distinct hashes. With ``add_own``,
-        the occurrences in the block's other documents are added.
+        ``look_up`` gives the counts of the sorted distinct hashes. With ``add_own``, the occurrences
+        in the block's other documents are added.
         """
-        distinct, own = np.unique(self.grams(order), return_counts=True)
-        totals = own * add_own
-        totals[slots] += counts
-        by_order = []
-        for ends, hashes in self._by_order(order):
-            # A stable sort leaves the repeats within one document side by side.
-            rank = np.argsort(hashes, kind="stable")
-            ends, slot = ends[rank], np.searchsorted(distinct, hashes[rank])
-            repeats = np.diff(run_bounds(slot * len(self.lengths) + self.document[ends]))
-            by_order.append(np.zeros(len(self._words), dtype=np.int64))
-            by_order[-1][ends] = totals[slot] - add_own * np.repeat(repeats, repeats)
-        return by_order
+        rank = _stable_order(self.grams)
+        ordered = self.grams[rank]
+        bounds = run_bounds(ordered)
+        own = np.diff(bounds)
+        counts = np.repeat(look_up(ordered[bounds[:-1]]) + add_own * own, own)
+        if add_own:
+            # The stable order leaves the repeats within one document side by side.
+            document = np.broadcast_to(self.document, self._has_gram.shape)[self._has_gram]
+            repeats = np.diff(run_bounds(ordered, document[rank]))
+            counts -= np.repeat(repeats, repeats)
+        by_place = np.zeros(self._has_gram.shape, dtype=np.int64)
+        by_place.ravel()[np.flatnonzero(self._has_gram)[rank]] = counts
+        return by_place
 
     def per_document(self, values: np.ndarray) -> np.ndarray:
         """The sum of a value per word over each document."""
         return np.bincount(self.document, values, len(self.lengths)).astype(np.float64)
 
-    def _by_order(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For n from 1, the words with which an n-gram ends, and its hash."""
-        hashes = np.zeros_like(self._words)
-        for context in range(order):
-            hashes = np.roll(hashes, 1) * _MIXER
-            hashes = (hashes ^ hashes >> 29) * _MIXER + self._words
-            ends = np.flatnonzero(self.position >= context)
-            yield ends, hashes[ends].view(np.int64)
+
+def _stable_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort``. Sorting with the place in the low bits first does nearly all the work."""
+    low_bits = (1 << len(hashes).bit_length()) - 1
+    rank = np.sort(hashes & ~low_bits | np.arange(len(hashes))) & low_bits
+    return rank[np.argsort(hashes[rank], kind="stable")]
