@@ -66,18 +66,25 @@ def list_rows(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
 
 def to_varints(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Non-negative numbers as a ragged array of bytes, seven bits in each and the lowest first."""
-    lengths = 1 + np.searchsorted(1 << np.arange(7, 63, 7), numbers, "right")
-    digits = np.repeat(numbers, lengths) >> 7 * ranges(np.zeros_like(lengths), lengths)
-    return (digits & 127 | (digits > 127) << 7).astype(np.uint8), bounds_of(lengths)
+    lengths = np.ones(len(numbers), dtype=np.uint8)
+    for shift in range(7, int(numbers.max(initial=0)).bit_length(), 7):
+        lengths += numbers >= 1 << shift
+    bounds = bounds_of(lengths)
+    data, places = np.empty(bounds[-1], np.uint8), bounds[:-1]
+    while len(numbers):
+        data[places] = numbers.astype(np.uint8)
+        longer = np.flatnonzero(numbers > 127)
+        data[places[longer]] |= 128
+        numbers, places = numbers[longer] >> 7, places[longer] + 1
+    return data, bounds
 
 
 def from_varints(data: bytes) -> np.ndarray:
     """The numbers that ``to_varints`` was given."""
     digits = np.frombuffer(data, np.uint8)
-    bounds = np.append(0, np.flatnonzero(digits < 128) + 1)
-    starts, lengths = bounds[:-1], np.diff(bounds)
-    numbers = np.zeros(len(starts), dtype=np.int64)
-    for place in range(lengths.max(initial=0)):
-        longer = np.flatnonzero(lengths > place)
-        numbers[longer] |= (digits[starts[longer] + place] & 127).astype(np.int64) << 7 * place
+    lasts = np.flatnonzero(digits < 128)
+    numbers, rows, back = digits[lasts].astype(np.int64), np.arange(len(lasts)), 1
+    while len(rows := rows[np.flatnonzero(digits[lasts[rows] - back] > 127)]):
+        numbers[rows] = numbers[rows] << 7 | digits[lasts[rows] - back] & 127
+        back += 1
     return numbers

@@ -28,10 +28,13 @@ from kerbscope.llm.arrays import binary_rows, from_varints, list_rows, run_bound
 from kerbscope.llm.inputs import WORD, document_texts, token_hashes
 from kerbscope.llm.word_blocks import BLOCK_SCHEMA, WordBlock, gather_blocks, hash_range
 from kerbscope.operators.frames import aggregate, assign, materialise, row_count
+from kerbscope.operators.joins import lookup_join
+from kerbscope.operators.ordering import in_order
 from kerbscope.session import parallelism, session_conf
 
 # Partitions are kept so small that their hash tables mostly stay in the processor's cache.
 _GRAMS_PER_PARTITION = 500_000
+_BLOCKS_PER_TASK = 4
 _PASS_CONF = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Tables partitioned by bucket are joined on (bucket, gram) where they are.
@@ -75,10 +78,9 @@ def score_documents(
     whole. Repeated rows and null ids all come back, other columns are ignored, and an empty table
     gives no rows.
     """
-    blocks = _blocks(docs, model)
-    counted = blocks if training is None else _blocks(training, model)
-    corpus_words = _total_words(counted)
-    grams = model.order * max(corpus_words, _total_words(blocks)) / model.passes
+    blocks, block_count, words = scored = _blocks(docs, model)
+    counted, _, corpus_words = scored if training is None else _blocks(training, model)
+    grams = model.order * max(corpus_words, words) / model.passes
     buckets = max(math.ceil(grams / _GRAMS_PER_PARTITION), parallelism(docs.sparkSession))
 
     def look_up(part: int) -> DataFrame:
@@ -91,22 +93,26 @@ def score_documents(
         joined = wanted.join(counts.hint("shuffle_hash"), ["bucket", "gram"])
         lists = {"slots": "collect_list(slot)", "counts": f"collect_list({others})"}
         answers = aggregate(joined, ["bucket", "block"], **lists)
-        packed = answers.mapInArrow(_pack_answers, "block bigint, answers binary")
+        packed = answers.mapInArrow(_pack_answers, "block int, answers binary")
         return assign(materialise(packed), part=str(part))
 
     with session_conf(docs.sparkSession, _PASS_CONF):
         found = reduce(DataFrame.union, map(look_up, range(model.passes)))
+    tasks = max(1, math.ceil(block_count / _BLOCKS_PER_TASK))
+    blocks, found = (side.repartitionById(tasks, "block") for side in (blocks, found))
     return _sum_scores(blocks, found, model, corpus_words, leave_out=training is None)
 
 
-def _blocks(docs: DataFrame, model: StupidBackoff) -> DataFrame:
+def _blocks(docs: DataFrame, model: StupidBackoff) -> tuple[DataFrame, int, int]:
+    """The blocks, numbered from 0 so that tasks can get equally many; their count; their words."""
     words = document_texts(docs).selectExpr("doc_id", f"{token_hashes('lower(text)', WORD)} words")
     blocks = words.mapInArrow(lambda rows: gather_blocks(rows, model.block_words), BLOCK_SCHEMA)
-    return materialise(assign(blocks, block="monotonically_increasing_id()"))
-
-
-def _total_words(blocks: DataFrame) -> int:
-    return aggregate(blocks, words="coalesce(sum(n_words), 0)").first().words
+    blocks = materialise(assign(blocks, origin="monotonically_increasing_id()"))
+    sizes, count = materialise(blocks.select("origin", "n_words")), row_count(blocks)
+    places = in_order(sizes, [], ["origin"], count).numbered("place").result()
+    numbers = places.selectExpr("origin", "int(place - 1) AS block")
+    total = aggregate(sizes, words="coalesce(sum(n_words), 0)").first().words
+    return lookup_join(blocks, numbers, ["origin"]), count, total
 
 
 def _exploded_grams(blocks: DataFrame, model: StupidBackoff, part: int, buckets: int) -> DataFrame:
@@ -132,7 +138,7 @@ def _exploded_grams(blocks: DataFrame, model: StupidBackoff, part: int, buckets:
                 }
             )
 
-    schema = "block bigint, bucket int, first_slot int, grams array<bigint>, counts array<int>"
+    schema = "block int, bucket int, first_slot int, grams array<bigint>, counts array<int>"
     dealt = blocks.mapInArrow(tally, schema).repartitionById(buckets, "bucket")
     return dealt.selectExpr("*", "posexplode(grams) AS (place, gram)").selectExpr(
         "bucket", "gram", "block", "first_slot + place AS slot", "counts[place] AS n"
@@ -181,10 +187,8 @@ def _sum_scores(
         other_words = corpus_words - leave_out * block.lengths[block.document]
         return _block_scores(block, by_order, np.maximum(other_words, 1), model.factor)
 
-    tasks = max(row_count(blocks) // 2, 1)
-    blocks, found = (side.repartition(tasks, "block").groupBy("block") for side in (blocks, found))
     sums = "doc_id bigint, n_words bigint, n_backoffs bigint, n_unknown bigint, log10_score double"
-    scored = blocks.cogroup(found).applyInArrow(score, sums)
+    scored = blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(score, sums)
     return assign(scored, perplexity="pow(10, -try_divide(log10_score, n_words))")
 
 

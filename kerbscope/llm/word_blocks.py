@@ -43,6 +43,7 @@ class WordBlock:
     """One block, unpacked. For each word, ``document`` and ``position`` tell where it stands.
 
     ``grams`` are the hashes of all its n-grams up to ``order``, shortest first and then by place.
+    Where a word has too few before it to end an n-gram, 0 stands in.
     """
 
     def __init__(self, row: pa.RecordBatch, order: int) -> None:
@@ -56,15 +57,15 @@ class WordBlock:
         hashes = np.tile(np.frombuffer(data, np.uint64), (order, 1))
         for shorter, longer in zip(hashes, hashes[1:]):
             longer[1:] += (shorter[:-1] ^ shorter[:-1] >> 29) * _MIXER
-        self.grams = hashes[self._has_gram].view(np.int64)
+        self.grams = (hashes * self._has_gram).ravel().view(np.int64)
 
     def corpus_counts(
         self, look_up: Callable[[np.ndarray], np.ndarray], add_own: bool
     ) -> np.ndarray:
         """By order and word, the count of the n-gram that ends there, or 0 if none does.
 
-        ``look_up`` gives the counts of the sorted distinct hashes. With ``add_own``, the occurrences
-        in the block's other documents are added.
+        ``look_up`` gives the counts of the sorted distinct hashes. With ``add_own``, the
+        occurrences in the block's other documents are added.
         """
         rank = _stable_order(self.grams)
         ordered = self.grams[rank]
@@ -73,12 +74,11 @@ class WordBlock:
         counts = np.repeat(look_up(ordered[bounds[:-1]]) + add_own * own, own)
         if add_own:
             # The stable order leaves the repeats within one document side by side.
-            document = np.broadcast_to(self.document, self._has_gram.shape)[self._has_gram]
-            repeats = np.diff(run_bounds(ordered, document[rank]))
+            repeats = np.diff(run_bounds(ordered, self.document.take(rank, mode="wrap")))
             counts -= np.repeat(repeats, repeats)
-        by_place = np.zeros(self._has_gram.shape, dtype=np.int64)
-        by_place.ravel()[np.flatnonzero(self._has_gram)[rank]] = counts
-        return by_place
+        by_place = np.empty_like(counts)
+        by_place[rank] = counts
+        return by_place.reshape(self._has_gram.shape) * self._has_gram
 
     def per_document(self, values: np.ndarray) -> np.ndarray:
         """The sum of a value per word over each document."""
@@ -86,7 +86,7 @@ class WordBlock:
 
 
 def _stable_order(hashes: np.ndarray) -> np.ndarray:
-    """A stable ``argsort``. Sorting with the place in the low bits first does nearly all the work."""
+    """A stable ``argsort``. A plain sort with the place in the low bits does most of the work."""
     low_bits = (1 << len(hashes).bit_length()) - 1
     rank = np.sort(hashes & ~low_bits | np.arange(len(hashes))) & low_bits
     return rank[np.argsort(hashes[rank], kind="stable")]

@@ -5,9 +5,13 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from kerbscope.llm import queries
+from kerbscope.llm.arrays import from_varints, to_varints
 from kerbscope.llm.backoff import StupidBackoff, score_documents
 from tests.helpers import assert_rows, rows_of
 from tests.llm import plain
@@ -17,6 +21,13 @@ SUMS = ("doc_id", "n_words", "n_backoffs", "n_unknown", "log10_score")
 ONE_PASS = StupidBackoff(passes=1)
 
 
+@given(st.lists(st.integers(0, 2**63 - 1) | st.integers(0, 300)))
+def test_varints_round_trip(numbers):
+    data, bounds = to_varints(np.array(numbers, dtype=np.int64))
+    assert np.diff(bounds).tolist() == [max(1, math.ceil(n.bit_length() / 7)) for n in numbers]
+    assert from_varints(data.tobytes()).tolist() == numbers
+
+
 def test_scores_worked_by_hand(spark):
     training = documents(spark, [(1, "a b c"), (2, "A b, d."), (3, "c d")])
     scored = score_documents(documents(spark, [(1, "a b c d a z"), (2, "")]), training, ONE_PASS)
