@@ -18,7 +18,7 @@ from kerbscope.operators.frames import aggregate, assign, materialise, with_scal
 from kerbscope.operators.joins import matching_rows
 
 # Words, and runs of whatever else is visible, since junk shows most in its punctuation.
-_TOKEN = rf"{WORD}|[^\p{{L}}\p{{M}}\p{{N}}\s]+"
+_TOKENS = token_hashes("lower(text)", WORD + r"|[^\s\p{L}\p{M}\p{N}]+")
 _SYMBOL = "[#*$%&|<>]"
 
 
@@ -57,7 +57,11 @@ def fit_quality_model(
         raise ValueError("The buckets and the smoothing must be positive.")
 
     def tally(texts: DataFrame, name: str) -> DataFrame:
-        grams = with_inputs(texts, text="string").selectExpr(f"explode({_gram_hashes()}) AS gram")
+        # These are the n-grams of _gram_hashes, but as rows they stay in generated code.
+        tokens = with_inputs(texts, text="string").selectExpr(f"{_TOKENS} AS tokens")
+        places = assign(tokens, at="explode(IF(size(tokens) > 0, sequence(1, size(tokens)), NULL))")
+        bigram = "IF(at < size(tokens), xxhash64(tokens[at - 1], tokens[at]), NULL)"
+        grams = places.selectExpr(f"stack(2, tokens[at - 1], {bigram}) AS gram").dropna()
         grams = grams.selectExpr(f"pmod(gram, {buckets}) AS bucket")
         return aggregate(grams, ["bucket"], **{name: "count(*)"})
 
@@ -122,8 +126,7 @@ def _with_verdict(docs: DataFrame, model: DataFrame, rules: QualityRules) -> Dat
 
 def _gram_hashes() -> str:
     """The hashes of the unigrams and bigrams of the lower-cased ``text``."""
-    tokens = token_hashes("lower(text)", _TOKEN)
-    return let("tokens", tokens, f"concat(tokens, {_window_hashes('tokens', 2)})")
+    return let("tokens", _TOKENS, f"concat(tokens, {_window_hashes('tokens', 2)})")
 
 
 def _window_hashes(hashes: str, width: int) -> str:
