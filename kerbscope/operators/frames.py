@@ -8,9 +8,10 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbscope.session import shared_folder
+from kerbscope.session import shared_folder, task_rows
 
 _CHECKPOINT_ROWS: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+_FEW_ROWS = 20_000
 
 
 def materialise(frame: DataFrame) -> DataFrame:
@@ -22,11 +23,17 @@ def materialise(frame: DataFrame) -> DataFrame:
     if frame in _CHECKPOINT_ROWS:
         return frame
     shared_folder(frame.sparkSession)
-    observed = frame.observe("checkpoint", F.expr("count(*)"))
+    figures = map(F.expr, ["count(*)", "max(spark_partition_id())"])
+    observed = frame.observe("checkpoint", *figures)
     saved = observed.checkpoint()
     # An Observation object would leave the session unserialisable in Spark 4.1, which breaks MLlib.
     metrics = observed._jdf.queryExecution().observedMetrics().get("checkpoint")
-    _CHECKPOINT_ROWS[saved] = metrics.get().getLong(0) if metrics.isDefined() else saved.count()
+    seen = metrics.get() if metrics.isDefined() else None
+    rows, is_together = (seen.getLong(0), seen.get(1) == 0) if seen else (saved.count(), False)
+    if is_together and rows <= min(_FEW_ROWS, task_rows(frame.sparkSession)):
+        # This moves nothing. It tells the planner that grouping these few rows needs no shuffle.
+        saved = saved.coalesce(1)
+    _CHECKPOINT_ROWS[saved] = rows
     return saved
 
 
