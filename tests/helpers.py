@@ -85,10 +85,17 @@ def haversine(a: Sequence[float], b: Sequence[float], radius: float = 6371.0088)
 class SqlAnswers:
     """DuckDB over the tables of a folder. Statements are kept as tables once they were needed."""
 
-    def __init__(self, data_dir: str) -> None:
+    def __init__(self, data_dir: str, updates_as_records: bool = False) -> None:
         self._database = duckdb.connect()
         for name in INPUT_TABLES:
             self._database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        if updates_as_records:
+            columns = ", ".join(SOURCE_COLUMNS)
+            self._database.execute(f"""
+                CREATE OR REPLACE VIEW violation_records AS
+                FROM '{data_dir}/violation_records.parquet' UNION ALL
+                SELECT delivery_no * 1_000_000_000_000 + update_order, {columns}
+                FROM record_updates""")
 
     def query(self, text: str, uses: Sequence[str] = ()) -> pa.Table:
         """Run a query that may read the named statements."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import shutil
+from collections import Counter
 
 import pytest
 
@@ -14,7 +15,7 @@ from kerbscope.sources import formats
 from kerbscope.sources.formats import MissingOutputError
 from kerbscope.sources.run_folder import RunFolder
 from kerbscope.sources.schema import SOURCE_COLUMNS
-from tests.helpers import assert_rows, rows_of, updates
+from tests.helpers import SqlAnswers, assert_rows, rows_of, updates
 
 
 def export_text():
@@ -224,6 +225,25 @@ def test_an_interrupted_and_repeated_refresh_equals_a_run_over_everything(
     assert_rows(*(rows_of(Dashboard.load(each).headlines()) for each in (run, whole)))
 
 
+@pytest.mark.parametrize("query", ["refresh_hotspot_ranking"])
+def test_the_refreshed_ranking_is_that_of_all_records_at_once(ask, answers, data_dir, query):
+    everything = SqlAnswers(data_dir, updates_as_records=True)
+    ranking = """SELECT cluster_id, rank, h.impact_score, point_count, grid_cell_count, route_id,
+                        stop_order
+                 FROM score_hotspots h LEFT JOIN patrol_stops USING (cluster_id)"""
+    cells = "SELECT grid_row, grid_col, cluster_id, rank FROM cluster_cells JOIN score_hotspots"
+    old, new = (
+        each.rows(f"{cells} USING (cluster_id)", ["cluster_cells", "score_hotspots"])
+        for each in (answers, everything)
+    )
+    old, expected = {row[:2]: row[2:] for row in old}, []
+    for row in everything.rows(ranking, ["score_hotspots", "patrol_stops"]):
+        shared = Counter(old[cell[:2]] for cell in new if cell[2] == row[0] and cell[:2] in old)
+        before = max(sorted(shared), key=shared.get, default=(None, None))
+        expected.append((*row[:5], len(shared), *before, *row[5:]))
+    assert_rows(rows_of(ask(query)), expected)
+
+
 def test_queries_can_be_listed_and_saved(spark, data_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "label_inventory: Every offence label" in capsys.readouterr().out
