@@ -46,12 +46,11 @@ class ChatTemplate:
 
     def escape(self, text: str) -> str:
         """A text in which no control string occurs."""
-        return f"regexp_replace({text}, {self._escape_places('')}, r'\\\\')"
+        return self._rewrite(text, "", r"\\")
 
     def unescape(self, text: str) -> str:
         """The text that ``escape`` was given."""
-        places = self._escape_places(r"\\")
-        return f"regexp_replace({text}, {places}, '')"
+        return self._rewrite(text, r"\\", "")
 
     def turns(self, formatted: str) -> str:
         """The ``role`` and ``text`` of the turns in a formatted text, as an array."""
@@ -65,9 +64,13 @@ class ChatTemplate:
     def _controls(self) -> list[str]:
         return [self.turn_start, self.role_end, self.turn_end, *self.reserved]
 
-    def _escape_places(self, taken: str) -> str:
-        places = (
-            rf"(?<={re.escape(text[0])}){taken}(?=\\*+{re.escape(text[1:])})"
-            for text in self._controls()
+    def _rewrite(self, text: str, taken: str, given: str) -> str:
+        places = "|".join(
+            rf"(?<={re.escape(control[0])}){taken}(?=\\*+{re.escape(control[1:])})"
+            for control in self._controls()
         )
-        return literals.text("|".join(places))
+        rewritten = f"regexp_replace({text}, {literals.text(places)}, {literals.text(given)})"
+        # Most texts lack the first characters, which is far quicker to see.
+        firsts = sorted({literals.text(control[0]) for control in self._controls()})
+        may_match = " OR ".join(f"contains({text}, {first})" for first in firsts)
+        return f"IF({may_match}, {rewritten}, {text})"
