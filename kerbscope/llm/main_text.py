@@ -9,6 +9,7 @@ from the tags: one for each block of text, and blank ones where the page changes
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, groupby
@@ -58,42 +59,47 @@ def extract_main_text(pages: DataFrame, method: LineBlocks = LineBlocks()) -> Da
 
 
 def main_text(page: str, method: LineBlocks = LineBlocks()) -> str:
-    """The text of one page's heaviest surge, the first of equals, and of those that continue it."""
+    """The text of one page's strongest surge, the first of equals, and of what continues it."""
     blocks = text_blocks(page)
-    surges = _surges(_lay_out(blocks, method.window), method)
-    if not surges:
+    peaks, stretches = _stretches(_lay_out(blocks, method.window), method.window)
+    if not stretches:
         return ""
-    main = max(surges, key=lambda surge: _claim(surge, blocks[0]))
-    home = max(main, key=_length).element
-    kept = (
-        surge
-        for surge, following in zip(surges, [*surges[1:], None])
-        if surge is main
-        or any(_shares_container(block, home) for block in surge)
-        or (following is main and _is_title_of(surge, main))
+    least = min(method.surge_chars, max(peaks))
+    surges = (
+        at
+        for at, stretch in enumerate(stretches)
+        if peaks[at] >= least or any(line.is_title or line.element.in_main for line in stretch)
     )
-    return "\n".join(block.text for surge in kept for block in surge)
+    main = max(surges, key=lambda at: _claim(stretches[at], blocks[0]))
+    home = max(stretches[main], key=_length).element
+    own = [at for at, each in enumerate(stretches) if at == main or _shares_container(each, home)]
+    kept = [line for stretch in stretches[own[0] : own[-1] + 1] for line in stretch]
+    kept = [line for line in kept if line.element.article is home.article]
+    if own[0] and _is_title_of(stretches[own[0] - 1], kept):
+        kept = stretches[own[0] - 1] + kept
+    return "\n".join(line.text for line in kept)
 
 
 def _lay_out(blocks: list[Block], window: int) -> list[Block | None]:
     """The page's lines, with None for a blank one."""
-    lines: list[Block | None] = blocks[:1]
+    lines, sizes = blocks[:1], Counter(block.element.box for block in blocks)
     for before, block in zip(blocks, blocks[1:]):
-        lines += [None] * _blank_lines(before, block, window) + [block]
+        lines += [None] * _blank_lines(before.element, block.element, sizes, window) + [block]
     return lines
 
 
-def _blank_lines(before: Block, after: Block, window: int) -> int:
+def _blank_lines(before: Element, after: Element, sizes: Counter[Element], window: int) -> int:
     """One for each container entered or left, and a whole window between unrelated ones."""
-    if before.element.article is not after.element.article:
+    if before.article is not after.article:
         return window
-    outer, inner = sorted((before.element.box, after.element.box), key=lambda box: box.depth)
-    if outer is inner or after.element.article:
+    outer, inner = sorted((before.box, after.box), key=lambda box: box.depth)
+    if outer is inner or after.article:
         return 0
     are_alike = (outer.tag, outer.classes) == (inner.tag, inner.classes)
     if are_alike and outer.parent.box is inner.parent.box:
-        are_paragraphs = before.element.tag == after.element.tag == "div" and outer.depth > 1
-        if outer.classes or outer.tag == "section" or are_paragraphs:
+        are_cells = sizes[outer] == sizes[inner] == 1 and outer.depth > 1
+        are_parts = outer.classes and not (outer.holds_title or inner.holds_title)
+        if are_cells or are_parts or outer.tag == "section":
             return 1
     steps = min(inner.depth - outer.depth, window)
     for _ in range(steps):
@@ -101,21 +107,17 @@ def _blank_lines(before: Block, after: Block, window: int) -> int:
     return steps if inner is outer else window
 
 
-def _surges(lines: list[Block | None], method: LineBlocks) -> list[list[Block]]:
-    """The blocks from each rise of the window sums that becomes a surge to the next dive."""
-    window = method.window
+def _stretches(lines: list[Block | None], window: int) -> tuple[list[int], list[list[Block]]]:
+    """From each rise of the window sums to the next dive: their peak, and the blocks between."""
     lengths = [0, *accumulate(map(_length, [*lines, *[None] * window]))]
     sums = [lengths[at + window] - lengths[at] for at in range(len(lines))]
-    least = min(method.surge_chars, max(sums, default=0))
-    surges = []
-    for has_text, stretch in groupby(range(len(lines)), key=lambda at: sums[at] > 0):
+    peaks, stretches = [], []
+    for has_text, places in groupby(range(len(lines)), key=lambda at: sums[at] > 0):
         if has_text:
-            filled = [at for at in stretch if _length(lines[at])]
-            blocks = [line for line in lines[filled[0] : filled[-1] + 1] if line]
-            is_marked = any(block.is_title or block.element.in_main for block in blocks)
-            if is_marked or max(sums[at] for at in filled) >= least:
-                surges.append(blocks)
-    return surges
+            filled = [at for at in places if _length(lines[at])]
+            peaks.append(max(sums[at] for at in filled))
+            stretches.append([line for line in lines[filled[0] : filled[-1] + 1] if line])
+    return peaks, stretches
 
 
 def _length(line: Block | None) -> int:
@@ -138,11 +140,11 @@ def _claim(surge: list[Block], top: Block) -> tuple[bool, int]:
     return is_titled, sum(map(_length, surge)) * (4 if in_main else 1)
 
 
-def _shares_container(block: Block, home: Element) -> bool:
+def _shares_container(stretch: list[Block], home: Element) -> bool:
     """A list of links, or a deeply nested table, interrupts an article without ending it."""
     if home.article:
-        return block.element.article is home.article
-    return block.element.box is home.box and home.depth > 0
+        return stretch[0].element.article is home.article
+    return home.depth > 0 and any(line.element.box is home.box for line in stretch)
 
 
 def _is_title_of(surge: list[Block], main: list[Block]) -> bool:

@@ -22,6 +22,7 @@ PARTS = {
     "p": "".join(f"<p>{text}</p>" for text in BODY),
     "p1": "".join(f"<p>{text}</p>" for text in BODY[:3]),
     "p2": "".join(f"<p>{text}" for text in BODY[3:]),
+    "cells": "<table><tr>" + "".join(f"<td>{text}</td>" for text in BODY[3:]) + "</table>",
     "divs": "".join(f"<div>{text}</div>" for text in BODY),
     "brs": "<br><br>".join(BODY),
     "links": "<ul>" + "<li><a href='/a>b'>Another page of this site</a>" * 5 + "</ul>",
@@ -43,6 +44,7 @@ LAYOUTS = [
     "<body class='sidebar'><form><div class='page-and-sidebar'><div>{h}<div>{p}</div></div></form>",
     "<article>{h}{p1}<div hidden>{x}</div><p style='display: none'>{x}</p><!-- <p>{x}</p> -->"
     "<script>a = '</p><p>' + '{x}'</script><STYLE>p {{}}</STYLE ><button>Go</button>{p2}",
+    "<div class=box>{x}</div><div class=box>{h}{p1}{cells}</div><div class=box>{long}</div>",
     "<main>{h}<div class=part>{p1}</div><div class=part>{p2}</div></main><div>{x}</div>",
     "<div><div class=head>{h}</div><div class=body>{p}</div></div><div>{x}</div>",
 ]
@@ -69,6 +71,7 @@ def test_without_any_hint_the_distribution_alone_decides():
         ("<article><p>a<p><a>all link</a><ul><li>b<li>c</ul></i></div>", "a\nall link\nb\nc"),
         ("﻿plain text", "plain text"),
         ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
+        ("<div><h1>a</h1><p>body<div><div><div>deep</div></div></div><p>c", "a\nbody\ndeep\nc"),
         ("<p>cut off <a href='x", "cut off"),
         ("<nav><a>menu</a></nav><script>never closed", ""),
     ],
