@@ -44,6 +44,8 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in shares(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
             yield batch[start:stop]
+            # Workers outlive their tasks, and Arrow would keep all that it has ever freed.
+            pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
