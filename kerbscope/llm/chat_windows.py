@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbscope.functions import literals
-from kerbscope.llm.arrays import text_slices
+from kerbscope.llm.batches import map_texts
 from kerbscope.llm.chat_template import ChatTemplate
 from kerbscope.llm.inputs import with_inputs
 from kerbscope.llm.tokenizing import Vocabulary
@@ -80,7 +80,7 @@ def format_conversations(
     """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in text_slices(batches) for row in batch.to_pylist())
+        rows = (row for batch in batches for row in batch.to_pylist())
         made = []
         for _, segment in groupby(rows, itemgetter("conv_id", "segment")):
             made += _segment_windows(list(segment), chat)
@@ -92,7 +92,7 @@ def format_conversations(
     segments = _segments(_rendered_turns(turns, chat.template), vocabulary, chat)
     order = map(F.expr, ["conv_id", "segment", "place", *_TURN_ORDER])
     segments = segments.repartition("conv_id", "segment").sortWithinPartitions(*order)
-    formatted = segments.mapInArrow(windows, from_arrow_schema(_WINDOW))
+    formatted = map_texts(segments, windows, from_arrow_schema(_WINDOW))
     return assign(formatted, over_budget=f"n_tokens > {chat.budget}")
 
 
@@ -147,14 +147,14 @@ def _segments(rendered: DataFrame, vocabulary: Vocabulary, chat: ChatFormat) ->
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = vocabulary.encoder()
-        for batch in text_slices(batches):
+        for batch in batches:
             parts = batch["head"], batch["text"], chat.template.tail
             _, bounds = encoder.encode(pc.binary_join_element_wise(*parts, ""))
             yield batch.append_column("tokens", pa.array(np.diff(bounds)))
 
     def counted(how: str) -> DataFrame:
         some = lookup_join(rendered, huge, ["conversation"], how)
-        return some.mapInArrow(count, assign(some, tokens="0L").schema)
+        return map_texts(some, count, assign(some, tokens="0L").schema)
 
     segments = assign(counted("anti"), segment="0L", place="bigint(NULL)", is_new="true")
     if row_count(huge):

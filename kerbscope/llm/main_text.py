@@ -17,7 +17,7 @@ from itertools import accumulate, groupby
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from kerbscope.llm.arrays import text_slices
+from kerbscope.llm.batches import map_texts
 from kerbscope.llm.inputs import with_inputs
 from kerbscope.llm.markup import Block, Element, text_blocks
 from kerbscope.operators.frames import assign
@@ -49,13 +49,13 @@ def extract_main_text(pages: DataFrame, method: LineBlocks = LineBlocks()) -> Da
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in batches:
             texts = [main_text(page, method) for page in batch["text"].to_pylist()]
             yield batch.set_column(2, "text", pa.array(texts, batch["text"].type))
 
     inputs = with_inputs(pages, page_id="bigint", url="string", html="string")
     inputs = inputs.selectExpr("page_id", "url", "coalesce(html, '') AS text")
-    return assign(inputs.mapInArrow(extract, inputs.schema), n_chars="bigint(length(text))")
+    return assign(map_texts(inputs, extract, inputs.schema), n_chars="bigint(length(text))")
 
 
 def main_text(page: str, method: LineBlocks = LineBlocks()) -> str:

@@ -17,7 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from kerbscope.llm.arrays import binary_rows, bounds_of, ranges, text_slices
+from kerbscope.llm.arrays import binary_rows, bounds_of, ranges
+from kerbscope.llm.batches import map_texts
 from kerbscope.llm.inputs import document_texts
 from kerbscope.llm.tokenizing import Vocabulary
 from kerbscope.operators.frames import aggregate, assign, row_count
@@ -99,7 +100,7 @@ def cut_into_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = vocabulary.encoder()
-        for batch in text_slices(batches):
+        for batch in batches:
             ids, bounds = encoder.encode(batch["text"], packing.end_id)
             tokens = np.diff(bounds)
             counts = -(-tokens // capacity)
@@ -118,7 +119,7 @@ def cut_into_pieces(
             )
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
-    return document_texts(docs).mapInArrow(cut, schema)
+    return map_texts(document_texts(docs), cut, schema)
 
 
 def pack_pieces(pieces: DataFrame, documents: int, packing: Packing = Packing()) -> DataFrame:

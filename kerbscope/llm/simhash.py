@@ -19,7 +19,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from kerbscope.llm.arrays import run_bounds, text_slices
+from kerbscope.llm.arrays import run_bounds
+from kerbscope.llm.batches import map_texts
 from kerbscope.llm.bit_planes import close_pairs
 from kerbscope.llm.inputs import ROW_KEY, as_given, document_rows
 from kerbscope.operators.components import connected_components, smallest_connected
@@ -129,12 +130,12 @@ def link_fingerprints(prints: DataFrame, simhash: SimHash = SimHash()) -> DataFr
 
 def _fingerprints(docs: DataFrame, simhash: SimHash) -> DataFrame:
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in batches:
             prints = map(simhash.fingerprint, batch["text"].cast(pa.large_binary()).to_pylist())
             yield pa.record_batch({"key": batch["key"], "print": pa.array(prints, pa.int64())})
 
     keyed = document_rows(docs).selectExpr(f"{ROW_KEY} AS key", "text")
-    return materialise(keyed.mapInArrow(compute, f"key {dict(keyed.dtypes)['key']}, print bigint"))
+    return materialise(map_texts(keyed, compute, f"key {dict(keyed.dtypes)['key']}, print bigint"))
 
 
 def _keepers(prints: DataFrame, simhash: SimHash) -> DataFrame:

@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbscope.llm.arrays import binary_rows, shares, text_slices
+from kerbscope.llm.arrays import binary_rows, shares
+from kerbscope.llm.batches import map_texts
 from kerbscope.llm.files import create_file, open_file
 from kerbscope.llm.inputs import document_texts
 from kerbscope.llm.token_format import TokenFile, TokenFileWriter, bits_for
@@ -54,14 +55,13 @@ def write_token_files(
     bits = bits_for(max(vocabulary.size, end_id + 1))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = text_slices(batches)
-        if (first := next(slices, None)) is None:
+        if (first := next(batches, None)) is None:
             return
         name = f"tokens-{first['file_no'][0].as_py():07}-{uuid.uuid4().hex}.bin"
         encoder = vocabulary.encoder()
         with create_file(f"{folder}/{name}") as stream:
             writer = TokenFileWriter(stream, bits, block_ids)
-            for last in chain([first], slices):
+            for last in chain([first], batches):
                 writer.add(last["doc_id"], *encoder.encode(last["text"], end_id))
             writer.finish()
         yield pa.record_batch(
@@ -77,7 +77,7 @@ def write_token_files(
     files = max(math.ceil(row_count(docs) / file_documents), parallelism(spark))
     order = "doc_id", F.xxhash64("text")
     ordered = document_texts(docs).repartitionByRange(files, *order).sortWithinPartitions(*order)
-    manifest = assign(ordered, file_no="spark_partition_id()").mapInArrow(write, _MANIFEST)
+    manifest = map_texts(assign(ordered, file_no="spark_partition_id()"), write, _MANIFEST)
     formats.save(manifest, f"{folder}/manifest", replace=False)
 
 
