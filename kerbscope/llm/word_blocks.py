@@ -18,7 +18,7 @@ _MIXER = np.uint64(0xBF58476D1CE4E5B9)
 
 def gather_blocks(batches: Iterable[pa.RecordBatch], block_words: int) -> Iterator[pa.RecordBatch]:
     """Rows of ``doc_id`` and ``words`` as even blocks of up to about ``block_words``."""
-    for batch in filter(len, batches):
+    for batch in _merged(batches, block_words):
         lengths = pc.list_value_length(batch["words"]).to_numpy()
         total = int(lengths.sum()) + 1
         for start, stop in shares(lengths, -(-total // -(-total // block_words))):
@@ -34,6 +34,23 @@ def gather_blocks(batches: Iterable[pa.RecordBatch], block_words: int) -> Iterat
             )
 
 
+def _merged(batches: Iterable[pa.RecordBatch], most_words: int) -> Iterator[pa.RecordBatch]:
+    """Join small batches, so that the session's batch size does not make blocks small."""
+    held, words = [], 0
+    for batch in filter(len, batches):
+        more = len(batch["words"].flatten()) + len(batch)
+        if held and words + more > most_words:
+            yield pa.concat_batches(held)
+            held, words = [], 0
+        if more > most_words:
+            yield batch
+        else:
+            held.append(batch)
+            words += more
+    if held:
+        yield pa.concat_batches(held)
+
+
 def hash_range(grams: np.ndarray, ranges_in_all: int) -> np.ndarray:
     """Which of so many equal, ascending ranges each hash lies in."""
     return ((grams >> 32) + (1 << 31)) * ranges_in_all >> 32

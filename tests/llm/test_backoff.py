@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -13,6 +14,7 @@ from hypothesis import strategies as st
 from kerbscope.llm import queries
 from kerbscope.llm.arrays import from_varints, to_varints
 from kerbscope.llm.backoff import StupidBackoff, score_documents
+from kerbscope.llm.word_blocks import gather_blocks
 from tests.helpers import assert_rows, rows_of
 from tests.llm import plain
 from tests.llm.samples import documents, odd_documents, prose, stored
@@ -28,6 +30,14 @@ def test_varints_round_trip(numbers):
     assert from_varints(data.tobytes()).tolist() == numbers
 
 
+def test_small_batches_are_joined_into_blocks_and_large_ones_split():
+    lengths = [*[[9]] * 25, [], [60] * 4, [0]]
+    schema = pa.schema({"doc_id": pa.int64(), "words": pa.list_(pa.int64())})
+    batches = [pa.record_batch([some, [[7] * n for n in some]], schema) for some in lengths]
+    blocks = [block["lengths"][0].as_py() for block in gather_blocks(batches, 100)]
+    assert blocks == [[9] * 10, [9] * 10, [9] * 5, [60, 60], [60], [60], [0]]
+
+
 def test_scores_worked_by_hand(spark):
     training = documents(spark, [(1, "a b c"), (2, "A b, d."), (3, "c d")])
     scored = score_documents(documents(spark, [(1, "a b c d a z"), (2, "")]), training, ONE_PASS)
