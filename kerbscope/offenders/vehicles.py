@@ -34,16 +34,24 @@ def repeat_offenders(
     events: DataFrame, settings: Settings = DEFAULTS, order: Sequence[str] = SOURCE_ORDER
 ) -> DataFrame:
     """Per plate: its tickets, first and last sighting, first few types, and the chronic flag."""
-    # The set holds vehicle categories, so it stays small even for a plate on most tickets.
-    types = f"slice(sort_array(collect_set(vehicle_type)), 1, {settings.listed_vehicle_types})"
-    return aggregate(
+    by_type = aggregate(
         vehicle_records(events, order),
-        ["vehicle_number"],
-        violation_records="count(id)",
+        ["vehicle_number", "vehicle_type"],
+        records="count(id)",
         first_seen="min(created_datetime)",
         last_seen="max(created_datetime)",
-        vehicle_types=f"array_join({types}, ', ')",
-        is_chronic_5_plus=is_chronic("count(id)", settings),
+    )
+    # Types are free text, so a stand-in plate may have any number. Only listed ones are gathered.
+    place = f"row_number() {over(['vehicle_number'], ['vehicle_type NULLS LAST'])}"
+    listed = f"collect_list(vehicle_type) FILTER (WHERE place <= {settings.listed_vehicle_types})"
+    return aggregate(
+        assign(by_type, place=place),
+        ["vehicle_number"],
+        violation_records="sum(records)",
+        first_seen="min(first_seen)",
+        last_seen="max(last_seen)",
+        vehicle_types=f"array_join(sort_array({listed}), ', ')",
+        is_chronic_5_plus=is_chronic("sum(records)", settings),
     )
 
 

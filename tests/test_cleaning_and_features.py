@@ -161,3 +161,14 @@ def test_corrections_move_single_tickets_but_link_whole_chains(spark):
     assert rows_of(plates.linked_plates(raw)) == [
         (plate, "V1", 3, 3, False) for plate in ("V1", "V2", "V3")
     ]
+
+
+def test_a_plate_with_many_types_lists_three_and_counts_every_ticket(spark):
+    kinds = [None, "b", "É", "B", "B", *(f"kind {number}" for number in range(20)), "a"]
+    tickets = [{"vehicle_type": kind, "created_datetime": at(12)} for kind in kinds]
+    tickets[0]["created_datetime"], tickets[2]["created_datetime"] = at(1), at(23)
+    raw = records(spark, *tickets, {"vehicle_number": "V2", "id": None, "created_datetime": None})
+    assert rows_of(vehicles.repeat_offenders(clean_events(raw))) == [
+        ("V1", 26, datetime(2025, 3, 3, 1), datetime(2025, 3, 3, 23), "B, a, b", True),
+        ("V2", 0, None, None, "", False),
+    ]
