@@ -88,42 +88,55 @@ def judge_quality(
     at the threshold passes. Repeated rows and null ids all come back, other columns are ignored,
     and an empty table gives no rows.
     """
-    return _with_verdict(docs, model, rules).select("doc_id", "verdict.*")
+    lines = r"filter(split(text, r'\n'), line -> line RLIKE r'\S')"
+    fields = {
+        "n_words": "bigint(size(words))",
+        "word_chars": r"bigint(length(regexp_replace(text, r'\s+', '')))",
+        "n_symbols": f"bigint(regexp_count(text, {literals.text(_SYMBOL)}))",
+        "n_dup_lines": let("lines", lines, "bigint(size(lines) - size(array_distinct(lines)))"),
+        "n_repeat_words": "repeated",
+        "base_failed": _fails_base(rules),
+        "kept": _is_kept(rules),
+        "log_ratio": "ratio",
+    }
+    verdict = "named_struct({})".format(", ".join(f"'{k}', {v}" for k, v in fields.items()))
+    return _with_verdict(docs, model, rules, verdict).select("doc_id", "verdict.*")
 
 
 def drop_low_quality(
     docs: DataFrame, model: DataFrame, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
-    return as_given(_with_verdict(docs, model, rules).where("verdict.kept"), docs)
+    return as_given(_with_verdict(docs, model, rules, _is_kept(rules)).where("verdict"), docs)
+
 
+def _with_verdict(
+    docs: DataFrame, model: DataFrame, rules: QualityRules, verdict: str
+) -> DataFrame:
+    """Add ``verdict``, an expression that may use ``words``, ``repeated`` and ``ratio``.
 
-def _with_verdict(docs: DataFrame, model: DataFrame, rules: QualityRules) -> DataFrame:
+    The optimiser cannot prune within a lambda, so it should hold only what the caller needs.
+    """
     ratios = "sort_array(collect_list(struct(bucket, log_ratio))).log_ratio"
     rows = with_scalars(document_rows(docs), aggregate(model, model=ratios))
     total = "aggregate(grams, 0D, (total, gram) -> total + ratios[int(pmod(gram, size(ratios)))])"
     mean = let("grams", _gram_hashes(), f"{total} / greatest(size(grams), 1)")
-    lines = r"filter(split(text, r'\n'), line -> line RLIKE r'\S')"
-    failed = (
-        f"(size(words) < {rules.least_words}"
-        f" OR 100 * repeated > {rules.most_repeated_percent}L * size(words))"
-    )
-    fields = {
-        "n_words": "bigint(size(words))",
-        "word_chars": r"bigint(length(regexp_replace(text, r'\s+', '')))",
-        "n_symbols": f"bigint(regexp_count(text, {literals.text(_SYMBOL)}))",
-        "n_dup_lines": let("lines", lines, "bigint(size(lines) - size(array_distinct(lines)))"),
-        "n_repeat_words": "repeated",
-        "base_failed": failed,
-        "kept": f"NOT {failed} AND ratio >= {literals.double(rules.least_log_ratio)}",
-        "log_ratio": "ratio",
-    }
-    verdict = "named_struct({})".format(", ".join(f"'{k}', {v}" for k, v in fields.items()))
     verdict = let("ratio", let("ratios", "model", mean), verdict)
     verdict = let("repeated", _repeated_words("words", rules.window_words), verdict)
     return assign(rows, verdict=let("words", token_hashes("text", r"\S+"), verdict))
 
 
+def _fails_base(rules: QualityRules) -> str:
+    return (
+        f"(size(words) < {rules.least_words}"
+        f" OR 100 * repeated > {rules.most_repeated_percent}L * size(words))"
+    )
+
+
+def _is_kept(rules: QualityRules) -> str:
+    return f"NOT {_fails_base(rules)} AND ratio >= {literals.double(rules.least_log_ratio)}"
+
+
 def _gram_hashes() -> str:
     """The hashes of the unigrams and bigrams of the lower-cased ``text``."""
     return let("tokens", _TOKENS, f"concat(tokens, {_window_hashes('tokens', 2)})")
