@@ -57,7 +57,7 @@ def fit_quality_model(
         raise ValueError("The buckets and the smoothing must be positive.")
 
     def tally(texts: DataFrame, name: str) -> DataFrame:
-        # These are the n-grams of _gram_hashes, but as rows they stay in generated code.
+        # These are the n-grams of _with_log_ratio, but as rows they stay in generated code.
         tokens = with_inputs(texts, text="string").selectExpr(f"{_TOKENS} AS tokens")
         places = assign(tokens, at="explode(IF(size(tokens) > 0, sequence(1, size(tokens)), NULL))")
         bigram = "IF(at < size(tokens), xxhash64(tokens[at - 1], tokens[at]), NULL)"
@@ -89,72 +89,78 @@ def judge_quality(
     and an empty table gives no rows.
     """
     lines = r"filter(split(text, r'\n'), line -> line RLIKE r'\S')"
-    fields = {
-        "n_words": "bigint(size(words))",
-        "word_chars": r"bigint(length(regexp_replace(text, r'\s+', '')))",
-        "n_symbols": f"bigint(regexp_count(text, {literals.text(_SYMBOL)}))",
-        "n_dup_lines": let("lines", lines, "bigint(size(lines) - size(array_distinct(lines)))"),
-        "n_repeat_words": "repeated",
-        "base_failed": _fails_base(rules),
-        "kept": _is_kept(rules),
-        "log_ratio": "ratio",
-    }
-    verdict = "named_struct({})".format(", ".join(f"'{k}', {v}" for k, v in fields.items()))
-    return _with_verdict(docs, model, rules, verdict).select("doc_id", "verdict.*")
+    return assign(_measured(docs, model, rules), lines=lines).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(length(concat_ws('', words))) AS word_chars",
+        f"bigint(regexp_count(text, {literals.text(_SYMBOL)})) AS n_symbols",
+        "bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines",
+        "n_repeat_words",
+        f"{_fails_base(rules)} AS base_failed",
+        f"{_is_kept(rules)} AS kept",
+        "log_ratio",
+    )
 
 
 def drop_low_quality(
     docs: DataFrame, model: DataFrame, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
-    return as_given(_with_verdict(docs, model, rules, _is_kept(rules)).where("verdict"), docs)
+    # A plain filter would be pushed to the scan, with a copy of each array for every use of it.
+    judged = assign(_measured(docs, model, rules), kept=f"explode(array({_is_kept(rules)}))")
+    return as_given(judged.where("kept"), docs)
 
 
-def _with_verdict(
-    docs: DataFrame, model: DataFrame, rules: QualityRules, verdict: str
-) -> DataFrame:
-    """Add ``verdict``, an expression that may use ``words``, ``repeated`` and ``ratio``.
+def _measured(docs: DataFrame, model: DataFrame, rules: QualityRules) -> DataFrame:
+    """Add ``words``, ``n_words``, ``n_repeat_words`` and ``log_ratio``.
 
-    The optimiser cannot prune within a lambda, so it should hold only what the caller needs.
+    Whatever stands within a lambda is interpreted. So words and windows are columns of their own,
+    which leaves splitting, sorting and finding repeats to generated code.
     """
-    ratios = "sort_array(collect_list(struct(bucket, log_ratio))).log_ratio"
-    rows = with_scalars(document_rows(docs), aggregate(model, model=ratios))
-    total = "aggregate(grams, 0D, (total, gram) -> total + ratios[int(pmod(gram, size(ratios)))])"
-    mean = let("grams", _gram_hashes(), f"{total} / greatest(size(grams), 1)")
-    verdict = let("ratio", let("ratios", "model", mean), verdict)
-    verdict = let("repeated", _repeated_words("words", rules.window_words), verdict)
-    return assign(rows, verdict=let("words", token_hashes("text", r"\S+"), verdict))
+    rows = _with_log_ratio(document_rows(docs), model)
+    rows = assign(rows, words=r"regexp_extract_all(text, r'\S+', 0)")
+    return _with_repeated_words(assign(rows, n_words="bigint(size(words))"), rules.window_words)
 
 
 def _fails_base(rules: QualityRules) -> str:
     return (
-        f"(size(words) < {rules.least_words}"
-        f" OR 100 * repeated > {rules.most_repeated_percent}L * size(words))"
+        f"(n_words < {rules.least_words}"
+        f" OR 100 * n_repeat_words > {rules.most_repeated_percent} * n_words)"
     )
 
 
 def _is_kept(rules: QualityRules) -> str:
-    return f"NOT {_fails_base(rules)} AND ratio >= {literals.double(rules.least_log_ratio)}"
-
-
-def _gram_hashes() -> str:
-    """The hashes of the unigrams and bigrams of the lower-cased ``text``."""
-    return let("tokens", _TOKENS, f"concat(tokens, {_window_hashes('tokens', 2)})")
-
-
-def _window_hashes(hashes: str, width: int) -> str:
-    """A hash for every ``width`` consecutive elements of an array."""
-    firsts = f"slice({hashes}, 1, greatest(size({hashes}) - {width - 1}, 0))"
-    rest = "".join(f", {hashes}[place + {step}]" for step in range(1, width))
-    return f"transform({firsts}, (head, place) -> xxhash64(head{rest}))"
+    return f"(NOT {_fails_base(rules)} AND log_ratio >= {literals.double(rules.least_log_ratio)})"
+
+
+def _with_log_ratio(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the mean ``log_ratio`` of the unigrams and bigrams of the lower-cased ``text``."""
+    firsts, seconds = (f"slice(tokens, {at}, greatest(size(tokens) - 1, 0))" for at in (1, 2))
+    bigrams = f"zip_with({firsts}, {seconds}, (head, tail) -> xxhash64(head, tail))"
+    grams = let("tokens", _TOKENS, f"concat(tokens, {bigrams})")
+    total = "aggregate(grams, 0D, (total, gram) -> total + ratios[pmod(gram, buckets)])"
+    mean = let("grams", grams, f"{total} / greatest(size(grams), 1)")
+    mean = let("ratios", "model", let("buckets", "bigint(size(ratios))", mean))
+    # Every step that carries the model copies it for each row, so it is used in a single one.
+    ratios = "sort_array(collect_list(struct(bucket, log_ratio))).log_ratio"
+    return assign(with_scalars(rows, aggregate(model, model=ratios)), log_ratio=mean).drop("model")
 
 
-def _repeated_words(words: str, width: int) -> str:
-    """How many words the repeated windows cover. Sorting puts equal windows side by side."""
-    ranked = "sort_array(transform(windows, (code, at) -> named_struct('code', code, 'at', at)))"
+def _with_repeated_words(rows: DataFrame, width: int) -> DataFrame:
+    """Add how many ``words`` the repeated windows cover. Sorting puts equal ones side by side."""
+    firsts = f"slice(hashes, 1, greatest(size(hashes) - {width - 1}, 0))"
+    rest = "".join(f", hashes[place + {step}]" for step in range(1, width))
+    windows = f"transform({firsts}, (head, place) -> xxhash64(head{rest}))"
+    placed = "arrays_zip(windows, sequence(1, size(windows)))"
     has_twin = "entry.code IN (get(ranked, rank - 1).code, get(ranked, rank + 1).code)"
-    starts = let("ranked", ranked, f"sort_array(filter(ranked, (entry, rank) -> {has_twin}).at)")
     added = f"transform(starts, (at, rank) -> least(at - get(starts, rank - 1), {width}))"
-    covered = let("starts", starts, f"aggregate({added}, 0L, (total, more) -> total + more)")
-    all_differ = "size(array_distinct(windows)) = size(windows)"
-    return let("windows", _window_hashes(words, width), f"IF({all_differ}, 0L, {covered})")
+    steps = {
+        "windows": let("hashes", "transform(words, word -> xxhash64(word))", windows),
+        "ranked": f"""CASE WHEN size(array_distinct(windows)) < size(windows)
+            THEN CAST(sort_array({placed}) AS array<struct<code: bigint, at: int>>) END""",
+        "starts": f"sort_array(filter(ranked, (entry, rank) -> {has_twin}).at)",
+        "n_repeat_words": f"coalesce(aggregate({added}, 0L, (total, more) -> total + more), 0L)",
+    }
+    for name, value in steps.items():
+        rows = assign(rows, **{name: value})
+    return rows

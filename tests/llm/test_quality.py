@@ -77,6 +77,13 @@ def test_a_ratio_at_the_threshold_passes(spark):
     assert not judge_quality(docs, model, QualityRules(least_log_ratio=-0.499)).first().kept
 
 
+@pytest.mark.parametrize("operator", [judge_quality, drop_low_quality])
+def test_no_array_is_computed_twice(spark, data_dir, operator):
+    applied = operator(Corpus(spark, data_dir).documents, flat_model(spark))
+    plan = applied._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(step) for step in (r"\S+", "lower(", "arrays_zip(")] == [1, 1, 1]
+
+
 def test_only_a_good_label_makes_a_document_trusted(spark, either_plan):
     labels = [(6, 1), (6, 1), (4, 1), (2, 1), (7, 0), (5, None), (None, 1), (99, 1)]
     docs = documents(spark, odd_documents())
