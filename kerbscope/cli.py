@@ -51,7 +51,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return
     try:
         options.command(spark or build_session(), options)
-    except (AnalysisException, FileNotFoundError, NoHotspotsError, ValueError) as error:
+    except (AnalysisException, NoHotspotsError, OSError, ValueError) as error:
         raise SystemExit(f"kerbscope: {error}") from error
 
 

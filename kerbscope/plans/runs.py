@@ -87,6 +87,7 @@ def run_stages(
 
 def run_steps(run: RunFolder, settings: Settings, steps: Mapping[str, Step]) -> None:
     """Run the given step in place of each named stage, leaving the stage's notes."""
+    run.claim(*(name for stage in STAGES for name in (*stage.tables, stage.statistics)))
     run_no = 1 + max(_read_note(run, stage).run_no for stage in STAGES)
     for stage in STAGES:
         if stage.name in steps:

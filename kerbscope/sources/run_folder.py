@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbscope.session import new_work_folder, side_by_side
-from kerbscope.sources import formats
+from kerbscope.sources import formats, storage
 from kerbscope.sources.layered_table import LayeredTable
 
 _KIND_BY_ENDING = {"_stats": "json", "_counts": "csv"}
@@ -38,9 +38,28 @@ class RunFolder:
         return LayeredTable(self.spark, f"{self.path}/events/_deliveries", origin=origin)
 
     def save(self, **outputs: DataFrame) -> None:
-        """Replace the named outputs. They are written side by side, so none may read another."""
+        """Replace the named outputs. They are written side by side, so none may read another.
+
+        Raises:
+            FileExistsError: If other data lies where an output belongs. Nothing is written then.
+        """
+        self.claim(*outputs)
         side_by_side(self.spark, *(partial(self._save_one, *output) for output in outputs.items()))
 
+    def claim(self, *names: str) -> None:
+        """Reserve places for outputs, so that a half-written one is known as such later.
+
+        Raises:
+            FileExistsError: If a place that was never reserved holds anything but a saved output.
+        """
+        exists = partial(storage.exists, self.spark)
+        new = [name for name in names if not exists(f"{self.path}/_claims/{name}")]
+        for name in new:
+            if exists(f"{self.path}/{name}") and not self.has(name):
+                raise FileExistsError(f"{self.path}/{name} holds other data; use another folder.")
+        for name in new:
+            storage.write_text(self.spark, f"{self.path}/_claims/{name}", "")
+
     def _as_saved(self, name: str) -> DataFrame:
         return formats.load(self.spark, f"{self.path}/{name}", _kind(name))
 

@@ -49,6 +49,26 @@ def files_in(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
 
 
+def test_a_run_refuses_a_folder_with_other_data_before_it_writes_anything(spark, tmp_path):
+    (tmp_path / "routes").mkdir()
+    (tmp_path / "routes" / "buses.txt").write_text("line 7")
+    before = files_in(tmp_path)
+    with pytest.raises(SystemExit, match="routes holds other data"):
+        cli.main(["run", str(tmp_path), "--csv", str(tmp_path)], spark)
+    with pytest.raises(FileExistsError):
+        RunFolder(spark, str(tmp_path)).save(stops=spark.range(1), routes=spark.range(1))
+    assert files_in(tmp_path) == before
+
+
+def test_an_output_whose_first_write_failed_is_replaced(spark, tmp_path):
+    run = RunFolder(spark, str(tmp_path))
+    with pytest.raises(Exception, match="cut short"):
+        run.save(routes=spark.range(1).selectExpr("int(raise_error('cut short')) AS id"))
+    assert (tmp_path / "routes").exists() and not run.has("routes")
+    run.save(routes=spark.range(2))
+    assert rows_of(run.load("routes")) == [(0,), (1,)]
+
+
 def test_a_run_saves_tables_headed_histograms_and_documents(spark, finished):
     sizes = dict(
         rows_of(runs.table_inventory(RunFolder(spark, str(finished))), "table_name", "row_count")
