@@ -22,6 +22,9 @@ from kerbscope.llm.inputs import with_inputs
 from kerbscope.llm.markup import Block, Element, text_blocks
 from kerbscope.operators.frames import assign
 
+# Text beside a surge of so many times its length is an opening, and not the whole article.
+_MUCH_LONGER = 4
+
 
 @dataclass(frozen=True)
 class LineBlocks:
@@ -65,16 +68,16 @@ def main_text(page: str, method: LineBlocks = LineBlocks()) -> str:
     if not stretches:
         return ""
     least = min(method.surge_chars, max(peaks))
-    surges = (
+    surges = [
         at
         for at, stretch in enumerate(stretches)
         if peaks[at] >= least or any(line.is_title or line.element.in_main for line in stretch)
-    )
+    ]
     main = max(surges, key=lambda at: _claim(stretches[at], blocks[0]))
-    home = max(stretches[main], key=_length).element
-    own = [at for at, each in enumerate(stretches) if at == main or _shares_container(each, home)]
+    own = _article_parts(stretches, set(surges), main)
+    articles = {stretches[at][0].element.article for at in own}
     kept = [line for stretch in stretches[own[0] : own[-1] + 1] for line in stretch]
-    kept = [line for line in kept if line.element.article is home.article]
+    kept = [line for line in kept if line.element.article in articles]
     if own[0] and _is_title_of(stretches[own[0] - 1], kept):
         kept = stretches[own[0] - 1] + kept
     return "\n".join(line.text for line in kept)
@@ -140,6 +143,88 @@ def _claim(surge: list[Block], top: Block) -> tuple[bool, int]:
     return is_titled, sum(map(_length, surge)) * (4 if in_main else 1)
 
 
+def _article_parts(stretches: list[list[Block]], surges: set[int], main: int) -> list[int]:
+    """In order, the stretches that make one article with the ``main`` one.
+
+    These are the ones under the title's container, and beyond it every surge that has several
+    paragraphs or is much longer. Only a main or article element can tell that an article has ended.
+    """
+    if len(stretches) == 1:
+        return [main]
+    sizes = [sum(map(_length, stretch)) for stretch in stretches]
+    homes = [max(stretch, key=_length).element for stretch in stretches]
+    home, (start, title) = homes[main], _nearest_title(stretches[: main + 1], homes[main])
+
+    def around(body: int) -> set[int]:
+        held = _under_title(stretches, title, homes[body])
+        return {
+            at
+            for at, stretch in enumerate(stretches)
+            if at == body
+            or _shares_container(stretch, homes[body])
+            or (at in held and at in surges and (at >= start or _has_paragraphs(stretch)))
+            or (at in held and at >= start and homes[at].in_paragraph)
+        }
+
+    own = around(main) | ({start} if title else set())
+    size = sum(sizes[at] for at in own)
+    others = [at for at in surges - own if homes[at].in_main or not home.in_main]
+    for at in others:
+        follows = not home.article and (at >= start or any(line.is_title for line in stretches[at]))
+        is_body = sizes[at] > _MUCH_LONGER * size or (follows and _has_paragraphs(stretches[at]))
+        if is_body and not homes[at].article:
+            own.add(at)
+    own |= around(max(sorted(own), key=sizes.__getitem__))
+    # Article elements after unmarked text are teasers, unless that text is just their opening.
+    marked = [at for at in others if at >= start and homes[at].article and not home.article]
+    if sum(sizes[at] for at in marked) > sum(sizes[at] for at in own):
+        own.update(marked)
+    return sorted(own)
+
+
+def _nearest_title(stretches: list[list[Block]], home: Element) -> tuple[int, Element | None]:
+    """The last stretch with a title that may head ``home``, and the title; else 0 and None."""
+    titles = [
+        (at, line.element)
+        for at, stretch in enumerate(stretches)
+        for line in stretch
+        if line.is_title
+        and line.element.article in (None, home.article)
+        and (line.element.in_main or not home.in_main)
+    ]
+    return titles[-1] if titles else (0, None)
+
+
+def _under_title(stretches: list[list[Block]], title: Element | None, home: Element) -> set[int]:
+    """The stretches in the main element, or in the container of both the title and ``home``.
+
+    Those in article elements are left out. The whole page counts only if the title is in no other.
+    """
+    lines = [(at, line.element) for at, stretch in enumerate(stretches) for line in stretch]
+    lines = [(at, element) for at, element in lines if not element.article]
+    if home.in_main and not (title or home).article:
+        return {at for at, element in lines if element.in_main}
+    if not title or title.article:
+        return set()
+    outer, inner = title.box, home.box
+    while outer is not inner:
+        outer, inner = sorted((outer, inner), key=lambda box: box.depth)
+        inner = inner.parent.box
+    is_inside = {outer: outer.depth > 0 or outer is title.box}
+    for _, element in lines:
+        path = [element.box]
+        while path[-1] not in is_inside and path[-1].depth > outer.depth:
+            path.append(path[-1].parent.box)
+        is_inside.update(dict.fromkeys(path, is_inside.get(path[-1], False)))
+    return {at for at, element in lines if is_inside[element.box]}
+
+
+def _has_paragraphs(stretch: list[Block]) -> bool:
+    """Whether one container holds several of the lines, titles aside."""
+    boxes = [line.element.box for line in stretch if _length(line) and not line.is_title]
+    return len(set(boxes)) < len(boxes)
+
+
 def _shares_container(stretch: list[Block], home: Element) -> bool:
     """A list of links, or a deeply nested table, interrupts an article without ending it."""
     if home.article:

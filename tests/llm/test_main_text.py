@@ -57,6 +57,51 @@ def test_the_article_is_found_in_any_layout(layout, between_tags):
     assert main_text(page.replace("><", f">{between_tags}<")) == "\n".join(["The title", *BODY])
 
 
+SPLIT_LAYOUTS = [
+    "<main>{h}<div class=lead>{lead}</div><div class=body>{a}{b}</div></main><div>{long}</div>",
+    "<main>{h}{lead}<section class=one>{a}</section><section class=two>{b}</section></main>",
+    "<main>{h}{lead}<div>{a}</div><article>{x}</article><div>{b}</div></main><div>{p}</div>",
+    "<main>{h}{lead}<article>{a}</article><article>{b}</article></main>",
+    "<main><div class=top>{h}</div><div class=lead>{lead}</div><article>{a}{b}</article></main>",
+    "<main><article>{h}{lead}</article><div class=body>{a}{b}</div></main>",
+    "<div>{x}</div><div class=post>{h}{lead}<div>{a}</div><div>{b}</div></div><div>{long}</div>",
+    "<div><div class=top>{h}{lead}</div><div class=body>{a}{b}</div></div><div>{x}</div>",
+    "<div><div class=top>{h}</div><div class=lead>{lead}</div><div>{a}{b}</div></div><div>{x}",
+    "<div>{x}</div><div>{h}{lead}{a}</div><div>{links}</div><div>{b}</div><div>{x}</div>",
+    "<div><div>{h}{lead}</div></div><div><div>{a}</div></div><div><div>{b}</div></div>",
+    "{h}<div class=lead>{lead}</div><div class=body>{a}</div><div class=more>{b}</div>",
+]
+
+
+def paragraphs(texts):
+    return "".join(f"<p>{text}</p>" for text in texts)
+
+
+@pytest.mark.parametrize("layout", SPLIT_LAYOUTS)
+@pytest.mark.parametrize("split", [2, 48])
+def test_an_article_in_several_containers_comes_whole(layout, split):
+    lead, *body = (" ".join(prose(seed, 100 if seed else 8).split()) for seed in range(51))
+    parts = dict(zip(("lead", "a", "b"), map(paragraphs, ([lead], body[:split], body[split:]))))
+    assert main_text(layout.format(**PARTS, **parts)).split("\n") == ["The title", lead, *body]
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>{p1}</div><div>{p}</div><div>{p2}</div>",
+        "<section class=one>{p1}</section><section class=two>{p2}</section>",
+        "<div class=one>{h}{p2}</div><div class=two>{h}{p}</div>",
+        "<div class=top>{h}<p>Lead</p><p>Author</p></div><div class=body>{long}</div>",
+        "<main><div class=body>{long}</div><div class=end>{h}<p>One line</p></div></main>",
+        "<div>{h}<div class=body>{p}</div><div class=end><p>The end</p></div></div>",
+        "<div><div class=top>{h}<p>Lead<p>Author</div><div>{p}</div><div class=end><p>The end",
+    ],
+)
+def test_no_part_of_an_article_displaces_another(layout):
+    page = layout.format(**PARTS)
+    assert main_text(page).split() == re.sub("<[^>]*>", " ", page).split()
+
+
 def test_without_any_hint_the_distribution_alone_decides():
     page = "<div>{x}</div><div>{links}</div><div>{p}</div><div><p>{x}</p></div>".format(**PARTS)
     assert main_text(page) == "\n".join(BODY)
