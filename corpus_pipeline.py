@@ -15,7 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbscope.llm.corpus import Corpus, byte_vocabulary
 from kerbscope.llm.decontamination import drop_contaminated
 from kerbscope.llm.packing import pack_documents
-from kerbscope.llm.quality import drop_low_quality, fit_quality_model, trusted_documents
+from kerbscope.llm.quality import (
+    drop_low_quality,
+    fit_quality_model,
+    score_copy_groups,
+    trusted_documents,
+)
 from kerbscope.llm.secret_scan import redact_secrets
 from kerbscope.llm.simhash import drop_near_duplicates
 from kerbscope.operators.frames import assign
@@ -26,7 +31,8 @@ from kerbscope.sources import formats
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are empty, short, repetitive, or unlike those labelled as good."""
     trusted = trusted_documents(docs, Corpus(spark, sf_dir).labels)
-    return drop_low_quality(docs, fit_quality_model(trusted, docs))
+    model = fit_quality_model(trusted, docs)
+    return drop_low_quality(docs, model, copy_groups=score_copy_groups(trusted, docs, model))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

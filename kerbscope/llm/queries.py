@@ -13,7 +13,12 @@ from kerbscope.llm.corpus import Corpus, byte_vocabulary, word_vocabulary
 from kerbscope.llm.decontamination import flag_contaminated
 from kerbscope.llm.main_text import extract_main_text
 from kerbscope.llm.packing import cut_into_pieces, pack_pieces
-from kerbscope.llm.quality import fit_quality_model, judge_quality, trusted_documents
+from kerbscope.llm.quality import (
+    fit_quality_model,
+    judge_quality,
+    score_copy_groups,
+    trusted_documents,
+)
 from kerbscope.llm.secret_scan import BASE_RULES, find_secrets
 from kerbscope.llm.simhash import near_duplicate_groups
 from kerbscope.llm.token_store import read_token_files, write_token_files
@@ -75,7 +80,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by its statistics and its likeness to those labelled as good."""
     corpus = Corpus(spark, folder)
     docs = corpus.documents
-    return judge_quality(docs, fit_quality_model(trusted_documents(docs, corpus.labels), docs))
+    trusted = trusted_documents(docs, corpus.labels)
+    model = fit_quality_model(trusted, docs)
+    return judge_quality(docs, model, copy_groups=score_copy_groups(trusted, docs, model))
 
 
 def _with_checksum(tokens: DataFrame) -> DataFrame:

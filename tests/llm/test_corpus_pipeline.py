@@ -54,3 +54,11 @@ def test_a_whole_run_packs_what_is_left(spark, folder, ids_of, given, left):
     packed, again = (corpus_pipeline.run(spark, folder, f"{folder}/out") for _ in range(2))
     assert_packs(packed, left, ids_of)
     assert packed.inputFiles() == again.inputFiles()
+
+
+def test_an_unlabelled_text_in_a_third_of_the_rows_is_kept_once(spark, folder, ids_of):
+    others = [(n, prose(n, 300)) for n in range(40)]
+    group = [(100 + n, prose(100, 300)) for n in range(20)]
+    docs = table(spark, "doc_id long, text string", others + group)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    assert_packs(corpus_pipeline.run(spark, folder, f"{folder}/out"), [*others, group[0]], ids_of)

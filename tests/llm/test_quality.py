@@ -17,6 +17,7 @@ from kerbscope.llm.quality import (
     drop_low_quality,
     fit_quality_model,
     judge_quality,
+    score_copy_groups,
     trusted_documents,
 )
 from tests.helpers import rows_of, table
@@ -71,6 +72,31 @@ def test_ratios_are_those_of_two_smoothed_multinomials(spark):
     assert [kept for _, kept, _ in found] == [True] * 20 + [False] * 4
 
 
+def test_a_text_is_judged_as_if_it_stood_once(spark, either_plan):
+    # The junk is made up for the test.
+    clean, junk = prose(30, 150), prose(31, 150).replace(" ", "### ")
+    good = [prose(seed, 150) for seed in range(20)] + [prose(0, 150)] * 2
+    texts = good + [good[0], junk, junk, None, ""] + [clean] * 14
+
+    def log_ratio(text):
+        trusted, raw = (
+            Counter(b for each in counted for b in buckets_of(each or "", 997))
+            for side in (good, texts)
+            for counted in [[other for other in side if other != text] + [text] * (text in side)]
+        )
+        scale, own = trusted.total() / raw.total(), buckets_of(text or "", 997)
+        return sum(math.log((trusted[b] + 5) / (raw[b] * scale + 5)) / len(own) for b in own)
+
+    docs = documents(spark, list(enumerate(texts)))
+    trusted = docs.where(f"doc_id < {len(good)}")
+    model = fit_quality_model(trusted, docs, buckets=997)
+    groups = score_copy_groups(trusted, docs, model)
+    found = rows_of(judge_quality(docs, model, copy_groups=groups), "doc_id", "log_ratio")
+    assert [ratio for _, ratio in found] == pytest.approx(list(map(log_ratio, texts)))
+    passing = [(n, text) for n, text in enumerate(texts) if text and text != junk]
+    assert ids_and_texts(drop_low_quality(docs, model, copy_groups=groups)) == bag(passing)
+
+
 def test_a_ratio_at_the_threshold_passes(spark):
     docs, model = documents(spark, [(1, prose(0, 50))]), flat_model(spark, -0.5)
     assert judge_quality(docs, model, QualityRules(least_log_ratio=-0.5)).first().kept
