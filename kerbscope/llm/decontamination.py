@@ -35,12 +35,14 @@ class SpacedSeeds:
 
     By default that is 13 equal words within 16, which includes every shared 13-gram. Positions
     beyond the end of either text count as different. Words are runs of letters and digits, in
-    lower case. In the ``masks``, 1 marks a word that is hashed.
+    lower case. In the ``masks``, 1 marks a word that is hashed. An item of fewer than
+    ``least_words`` is no passage; by default that is only a single word.
     """
 
     window: int = 16
     substitutions: int = 3
     masks: tuple[str, ...] = ("11101011", "11001000111")
+    least_words: int = 2
 
     def __post_init__(self) -> None:
         if not 0 <= self.substitutions < self.window <= 32:
@@ -55,12 +57,25 @@ class SpacedSeeds:
     def matches_needed(self, words: int) -> int | None:
         """The equal words that make an overlap with an item of that length.
 
-        An item shorter than the window needs the same share of its words, or more if the masks
-        could else miss it. One shorter than every mask is no evidence, and gives None.
+        An item shorter than the window needs the same share of its words. One that is no passage
+        gives None.
         """
-        words = min(words, self.window)
-        share = math.ceil(words * (self.window - self.substitutions) / self.window)
-        return next((n for n in range(share, words + 1) if self._always_hits(words, n)), None)
+        if words < max(self.least_words, 1):
+            return None
+        return math.ceil(min(words, self.window) * (self.window - self.substitutions) / self.window)
+
+    def masks_for(self, words: int) -> tuple[str, ...]:
+        """Masks that catch every overlap with an item of that length.
+
+        Where the usual ones could miss one, a solid mask stands in: the differing words cut the
+        equal ones into runs, of which the longest is at least as long as their mean.
+        """
+        needed, words = self.matches_needed(words), min(words, self.window)
+        if needed is None:
+            return ()
+        if self._always_hits(words, needed):
+            return self.masks
+        return ("1" * math.ceil(needed / (words - needed + 1)),)
 
     def _always_hits(self, words: int, matches: int) -> bool:
         seeds = [int(mask, 2) << at for mask in self.masks for at in range(words - len(mask) + 1)]
@@ -112,17 +127,24 @@ def drop_contaminated(
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     window = seeds.window
-    by_length = ", ".join(str(seeds.matches_needed(words) or "NULL") for words in range(window + 1))
     items = with_inputs(benchmark, item_id="bigint", text="string")
     items = items.selectExpr("item_id", f"{_WORDS} AS words").distinct()
-    items = assign(items, needed=f"array({by_length})[least(size(words), {window})]")
-    tests = _with_context(_seed_hashes(items, seeds, padding=1), window)
+    lengths = range(max(window, seeds.least_words) + 1)
+    items = materialise(assign(items, length=f"least(size(words), {lengths[-1]})"))
+    # Documents are hashed with a short mask only if the benchmark has an item that needs it.
+    present = [row.length for row in items.select("length").distinct().collect()]
+    masks = sorted({mask for words in present for mask in seeds.masks_for(words)} or seeds.masks)
+    needed = ", ".join(str(seeds.matches_needed(words) or "NULL") for words in lengths)
+    numbers = (", ".join(f"{int(mask, 2)}L" for mask in seeds.masks_for(n)) for n in lengths)
+    own_masks = ", ".join(f"array({listed})" for listed in numbers)
+    tests = _seed_hashes(assign(items, needed=f"array({needed})[length]"), masks, window, padding=1)
+    tests = _with_context(tests.where(f"array_contains(array({own_masks})[length], mask)"), window)
     tests = materialise(
         tests.selectExpr("seed", "item_id", "needed", "place AS item_place", "context AS expected")
     )
 
     texts = document_rows(docs).selectExpr(f"{ROW_KEY} AS key", f"{_WORDS} AS words")
-    likely = likely_matches(_seed_hashes(texts, seeds, padding=0), tests, "seed")
+    likely = likely_matches(_seed_hashes(texts, masks, window, padding=0), tests, "seed")
     # With its context a seed weighs as much as several narrow rows. Beyond the broadcast limit only
     # the likely seeds are shuffled, and adaptive execution splits those that many documents share.
     tests = broadcast_if_small(tests, row_count(tests) * window // 2)
@@ -145,19 +167,19 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
     ).drop("diagonal")
 
 
-def _seed_hashes(texts: DataFrame, seeds: SpacedSeeds, padding: int) -> DataFrame:
-    """A row for each mask and ``place`` at which it fits the ``words``, which get a margin."""
-    margin = seeds.window - 1
+def _seed_hashes(texts: DataFrame, masks: list[str], window: int, padding: int) -> DataFrame:
+    """A row for each ``mask`` and ``place`` at which it fits the ``words``, which get a margin."""
+    margin = window - 1
 
     def entry(mask: str) -> str:
         marked = (f"words[place + {margin + at}]" for at, bit in enumerate(mask) if bit == "1")
-        return f"{len(mask)}, xxhash64({int(mask, 2)}L, {', '.join(marked)})"
+        return f"{int(mask, 2)}L, {len(mask)}, xxhash64({int(mask, 2)}L, {', '.join(marked)})"
 
     filler = f"array_repeat({padding}L, {margin})"
     length = f"size(words) - {2 * margin}"
     padded = assign(texts, words=f"concat({filler}, words, {filler})")
     places = assign(padded, place=f"explode(IF({length} > 0, sequence(0, {length} - 1), NULL))")
-    entries = f"stack({len(seeds.masks)}, {', '.join(map(entry, seeds.masks))}) AS (span, seed)"
+    entries = f"stack({len(masks)}, {', '.join(map(entry, masks))}) AS (mask, span, seed)"
     return places.selectExpr("*", entries).where(f"place + span <= {length}")
 
 
