@@ -21,9 +21,6 @@ from kerbscope.session import parallelism, task_rows
 
 _BLOCK_ROWS = 1000
 
-# Up to so many points, measuring every cluster takes less time than finding those that matter.
-_DIRECT_ROWS = 5000
-
 _SCORE = "IF(other IS NULL, NULL, coalesce(try_divide(other - own, greatest(own, other)), 0D))"
 
 
@@ -32,40 +29,12 @@ def silhouette_scores(points: DataFrame) -> DataFrame:
 
     A point alone in its cluster scores 0. With a single cluster the score is null.
     """
-    points = materialise(points)
-    are_few = row_count(points) <= min(_DIRECT_ROWS, task_rows(points.sparkSession))
-    means = _means_directly(points) if are_few else _means_within_bounds(points)
+    means = _means_within_bounds(materialise(points))
     return means.selectExpr("node", "cluster_id", f"{_SCORE} AS silhouette")
 
 
-def _means_directly(points: DataFrame) -> DataFrame:
-    """Each point's mean distance to its ``own`` cluster and to the nearest ``other``."""
-
-    def measure(table: pa.Table) -> pa.Table:
-        table = table.sort_by("cluster_id")
-        _, starts, own, sizes = np.unique(
-            table["cluster_id"], return_index=True, return_inverse=True, return_counts=True
-        )
-        places = table["x"].to_numpy() + 1j * table["y"].to_numpy()
-        to_own, to_other = np.empty((2, len(table)))
-        for rows in np.array_split(np.arange(len(table)), len(table) // 32 + 1):
-            totals = np.add.reduceat(np.abs(places[rows, None] - places), starts, axis=1)
-            at_home = np.arange(len(rows)), own[rows]
-            to_own[rows], totals[at_home] = totals[at_home], np.inf
-            to_other[rows] = (totals / sizes).min(axis=1)
-        means = {
-            "own": pa.array(to_own / np.maximum(sizes[own] - 1, 1), mask=sizes[own] == 1),
-            "other": pa.array(to_other, mask=np.isinf(to_other)),
-        }
-        return pa.table({"node": table["node"], "cluster_id": table["cluster_id"], **means})
-
-    typed = assign(points, node="bigint(node)", cluster_id="bigint(cluster_id)", sample="true")
-    schema = "node long, cluster_id long, own double, other double"
-    return typed.groupBy("sample").applyInArrow(measure, schema)
-
-
 def _means_within_bounds(points: DataFrame) -> DataFrame:
-    """``_means_directly`` for any number of points."""
+    """Each point's mean distance to its ``own`` cluster and to the nearest ``other``."""
     spark = points.sparkSession
     clusters = materialise(
         aggregate(

@@ -173,6 +173,19 @@ def test_silhouettes_are_exact_where_the_nearest_centroid_misleads(spark, either
     assert_rows(found, list(enumerate(brute_force.silhouettes(clusters))))
 
 
+def test_even_a_few_points_are_measured_in_blocks_that_tasks_share(spark):
+    clusters = {label: scatter((13, 77.5), 0.01, 5, seed=label) for label in range(3)}
+    scores = silhouette_scores(as_points(spark, clusters))
+    plan = scores._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" in plan and "MapInArrow" in plan
+    found = rows_of(scores, "node", "silhouette")
+    assert_rows(found, list(enumerate(brute_force.silhouettes(clusters))))
+
+
+def test_no_points_have_no_silhouettes(spark):
+    assert rows_of(silhouette_scores(as_points(spark, {}))) == []
+
+
 def test_one_cluster_has_no_silhouette(spark):
     scores = silhouette_scores(as_points(spark, {0: [(0.0, 0.0), (1.0, 0.0)]}))
     assert rows_of(scores, "silhouette") == [(None,), (None,)]
