@@ -3,7 +3,8 @@
 The work is quadratic in the nodes while the graph is only linear, so the sources are what is
 shared out: each task follows the paths of its own sources through a copy of the graph. A graph
 above the broadcast limit is never copied; its paths are followed by joins, one arc per step, for a
-bounded batch of sources at a time.
+bounded batch of sources at a time. A single origin leaves no sources to share out, so its paths are
+always followed by joins.
 """
 
 from __future__ import annotations
@@ -66,10 +67,7 @@ def paths_from(edges: DataFrame, origin: int) -> DataFrame:
     """
     edges = materialise(edges)
     arcs = assign(_both_ways(edges, ()), is_source=f"tail = {origin}")
-    if row_count(edges) <= broadcast_rows(edges.sparkSession):
-        reached = materialise(_distances_in_task(arcs, origin))
-    else:
-        reached = _distances_by_joins(arcs, ())
+    reached = _distances_by_joins(arcs, ())
     return aggregate(
         _shortest_arcs(reached, arcs, ()).withColumnRenamed("head", "node"),
         ["node"],
@@ -132,18 +130,6 @@ def _flows_in_tasks(arcs: DataFrame, by: Sequence[str], rows: int, most_sources:
     return spread.applyInArrow(follow_paths, ", ".join([*schema, "flow double, transit double"]))
 
 
-def _distances_in_task(arcs: DataFrame, origin: int) -> DataFrame:
-    def measure(block: pa.Table) -> pa.Table:
-        _, graph, sources = _graph_of(block)
-        km, hops = graph.distances(sources)
-        found = np.flatnonzero(np.isfinite(km))
-        return pa.table({"node": graph.ids[found], "km": km[found], "hops": hops[found]})
-
-    grouped = assign(arcs, source=f"{origin}L").groupBy("source")
-    reached = grouped.applyInArrow(measure, "node long, km double, hops int")
-    return assign(reached, source=f"{origin}L")
-
-
 def _graph_of(block: pa.Table) -> tuple[pa.Table, Arcs, np.ndarray]:
     """The sorted arcs, their graph, and the numbers of its source nodes."""
     block = block.sort_by([("tail", "ascending"), ("head", "ascending")])

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import GroupedData
 
 from kerbscope.operators import shortest_paths
 from kerbscope.operators.components import connected_components
@@ -118,6 +119,14 @@ def test_tied_paths_take_the_fewest_hops_and_then_the_lowest_predecessor(spark,
     assert rows_of(paths_from(edges, 0)) == expected
 
 
+def test_paths_from_one_origin_do_not_gather_the_graph_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(GroupedData, "applyInArrow", lambda *_: pytest.fail("Graph gathered."))
+    # The first way found from 0 to 2 is not the shortest.
+    edges = table(spark, EDGES, [(0, 1, 1.0), (1, 2, 1.0), (0, 2, 3.0), (5, 6, 1.0)])
+    assert rows_of(paths_from(edges, 0)) == [(1, 1.0, 1, 0), (2, 2.0, 2, 1)]
+    assert rows_of(paths_from(edges, 9)) == []
+
+
 def routes_of(spark, stop_lists):
     stops = "array<struct<rank int, lat double, lon double, score double>>"
     rows = [(n, 13.0, 77.5, listed) for n, listed in enumerate(stop_lists)]
