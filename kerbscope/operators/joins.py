@@ -35,24 +35,26 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     rows: int | None = None,
+    weight: int = 1,
 ) -> DataFrame:
     """Join ``facts`` to a table with one row per key: an inner, left, semi or anti join.
 
     A lookup within the broadcast limit is broadcast. Beyond it, the facts of crowded keys stay
     where they are and meet just their own lookup rows, while all others are shuffled. Without
-    ``rows`` the lookup is checkpointed to learn its size.
+    ``rows`` the lookup is checkpointed to learn its size. Each counts as ``weight`` narrow rows.
     """
     spark, keys = facts.sparkSession, list(keys)
+    limit = broadcast_rows(spark) // weight
     if rows is None:
         lookup = materialise(lookup)
         rows = row_count(lookup)
-    if rows <= broadcast_rows(spark):
+    if rows <= limit:
         return facts.join(F.broadcast(lookup), keys, how)
 
     # The facts are read up to three times, which only for a plain scan beats saving them.
     facts = materialise(facts) if _is_costly(facts) else facts
     sizes = aggregate(facts, keys, _rows="count(*)").where(f"_rows > {task_rows(spark)}")
-    largest = top_rows(sizes, ["-_rows"], broadcast_rows(spark))
+    largest = top_rows(sizes, ["-_rows"], limit)
     crowded = materialise(largest.selectExpr(f"{group_key(keys)} AS _crowded"))
     if row_count(crowded) == 0:
         return facts.join(lookup, keys, how)
