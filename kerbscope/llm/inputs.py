@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from kerbscope.functions import literals
+from kerbscope.operators.frames import assign
 
 # Tells apart rows that share an id, or lack one, but differ in text.
 ROW_KEY = "named_struct('doc_id', doc_id, 'text_hash', xxhash64(text))"
@@ -12,8 +13,8 @@ ROW_KEY = "named_struct('doc_id', doc_id, 'text_hash', xxhash64(text))"
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
-def with_inputs(frame: DataFrame, /, **types: str) -> DataFrame:
-    """The named columns in the given types, a null ``text`` made empty, beside the original ones.
+def with_typed(frame: DataFrame, /, **types: str) -> DataFrame:
+    """The named columns in the given types, beside the original ones.
 
     Those are renamed by their position, so that none can clash; ``as_given`` brings them back.
     """
@@ -21,12 +22,17 @@ def with_inputs(frame: DataFrame, /, **types: str) -> DataFrame:
     def typed(name: str, kind: str) -> str:
         if name not in frame.columns:
             raise ValueError(f"The table lacks the column {name}.")
-        value = f"CAST(_{frame.columns.index(name)} AS {kind})"
-        return f"coalesce({value}, '') AS {name}" if name == "text" else f"{value} AS {name}"
+        return f"CAST(_{frame.columns.index(name)} AS {kind}) AS {name}"
 
     return frame.toDF(*_positions(frame)).selectExpr("*", *map(typed, types, types.values()))
 
 
+def with_inputs(frame: DataFrame, /, **types: str) -> DataFrame:
+    """``with_typed``, with a null ``text`` made empty."""
+    rows = with_typed(frame, **types)
+    return assign(rows, text="coalesce(text, '')") if "text" in types else rows
+
+
 def document_rows(docs: DataFrame) -> DataFrame:
     """``with_inputs`` for documents."""
     return with_inputs(docs, doc_id="bigint", text="string")

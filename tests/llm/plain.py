@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 import struct
@@ -122,3 +123,52 @@ def backoff_rows(rows: Sequence[tuple], training: Sequence[tuple] | None, order:
             total += math.log10((corpus[gram] - own[gram] or 0.4) / context)
         scored.append((doc_id, len(found), backoffs, unknown, total + backoffs * math.log10(0.4)))
     return sorted(scored, key=lambda row: [(value is not None, value) for value in row])
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def merkle_leaf(fields: Sequence) -> str:
+    return sha256("".join("-" if v is None else f"{len(str(v).encode())}:{v}" for v in fields))
+
+
+def merkle_tree(leaves: list[str], arity: int) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The root, and for each leaf its siblings to the left and right on every level."""
+    nodes, witnesses, width = leaves, [[] for _ in leaves], 1
+    while len(nodes) > 1:
+        runs = [nodes[at : at + arity] for at in range(0, len(nodes), arity)]
+        for leaf, witness in enumerate(witnesses):
+            run, own = divmod(leaf // width, arity)
+            witness.append(("".join(runs[run][:own]), "".join(runs[run][own + 1 :])))
+        nodes, width = [sha256("".join(run)) for run in runs], width * arity
+    return nodes[0], witnesses
+
+
+def manifest_rows(rows: Sequence[tuple], arity: int = 3) -> list[tuple]:
+    """Id, source, leaf, subroot, root and witness for rows of id, source, lang, n_chars, text."""
+    sources = sorted({row[1] for row in rows}, key=lambda s: (s is not None, (s or "").encode()))
+    members = [
+        sorted((row[0] is not None, row[0], merkle_leaf(row)) for row in rows if row[1] == source)
+        for source in sources
+    ]
+    trees = [merkle_tree([leaf for *_, leaf in leaves], arity) for leaves in members]
+    root, uppers = merkle_tree([subroot for subroot, _ in trees], arity)
+    return [
+        (doc_id, source, leaf, subroot, root, (*lower, *upper))
+        for source, leaves, (subroot, lowers), upper in zip(sources, members, trees, uppers)
+        for (_, doc_id, leaf), lower in zip(leaves, lowers)
+    ]
+
+
+def rearranged(doc_id: int | None, units: Sequence[str], seed: int = 1) -> tuple:
+    """Id, units, form, the code points of prefix and middle, and the output."""
+    digest, text = sha256(f"{seed}:{'' if doc_id is None else doc_id}"), "".join(units)
+    one, other, use, form = (int(digest[at : at + 8], 16) for at in range(0, 32, 8))
+    if not text or re.search("<[PSM]>", text) or use % 100 >= 90:
+        return doc_id, len(units), "plain", None, None, text
+    low, high = sorted(draw % (len(units) + 1) for draw in (one, other))
+    prefix, middle, suffix = map("".join, (units[:low], units[low:high], units[high:]))
+    outputs = {"spm": f"<S>{suffix}<P>{prefix}<M>", "psm": f"<P>{prefix}<S>{suffix}<M>"}
+    form = "spm" if form % 100 < 20 else "psm"
+    return doc_id, len(units), form, len(prefix), len(middle), outputs[form] + middle
