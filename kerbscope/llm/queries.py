@@ -11,6 +11,7 @@ from kerbscope.functions import literals
 from kerbscope.llm.backoff import score_documents
 from kerbscope.llm.corpus import Corpus, byte_vocabulary, word_vocabulary
 from kerbscope.llm.decontamination import flag_contaminated
+from kerbscope.llm.fill_in_middle import rearrange_documents, restored
 from kerbscope.llm.main_text import extract_main_text
 from kerbscope.llm.packing import cut_into_pieces, pack_pieces
 from kerbscope.llm.quality import (
@@ -85,5 +86,18 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_quality(docs, model, copy_groups=score_copy_groups(trusted, docs, model))
 
 
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange every document for infilling, with digests of the output and the restored text."""
+    return rearrange_documents(Corpus(spark, folder).documents).selectExpr(
+        "doc_id",
+        "n_units AS n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        "sha2(text, 256) AS output_sha256",
+        f"sha2({restored('text', 'form')}, 256) AS restored_sha256",
+    )
+
+
 def _with_checksum(tokens: DataFrame) -> DataFrame:
     return assign(tokens, ids_crc32="crc32(token_ids)").drop("token_ids")
