@@ -61,13 +61,13 @@ class _Note:
     settings: Settings = DEFAULTS
 
 
-def table_source(path: str) -> Step:
-    """Raw records from a Parquet table."""
-    return partial(stages.clean_table, path=path)
+def table_source(path: str, updates: str | None = None) -> Step:
+    """Raw records from a Parquet table, followed by those of a table of ``updates`` if given."""
+    return partial(stages.clean_table, path=path, updates=updates)
 
 
 def csv_source(path: str, pattern: str = EXPORT_PATTERN) -> Step:
-    """Raw records from a CSV file, or from the files of a folder that match ``pattern``."""
+    """Raw records from a CSV file, compressed or not, or from a folder of such files."""
     return partial(stages.clean_exports, path=path, pattern=pattern)
 
 
@@ -87,7 +87,7 @@ def run_stages(
 
 def run_steps(run: RunFolder, settings: Settings, steps: Mapping[str, Step]) -> None:
     """Run the given step in place of each named stage, leaving the stage's notes."""
-    run.claim(*(name for stage in STAGES for name in (*stage.tables, stage.statistics)))
+    run.require_room(*(name for stage in STAGES for name in (*stage.tables, stage.statistics)))
     run_no = 1 + max(_read_note(run, stage).run_no for stage in STAGES)
     for stage in STAGES:
         if stage.name in steps:
@@ -184,8 +184,7 @@ def _write_note(run: RunFolder, stage: Stage, note: _Note) -> None:
 
 def _read_note(run: RunFolder, stage: Stage) -> _Note:
     """A stage's note; one that is absent or cut short says that the stage never ran."""
-    try:
-        saved = json.loads(storage.read_text(run.spark, _note_path(run, stage)) or "")
-    except json.JSONDecodeError:
+    saved = storage.read_json(run.spark, _note_path(run, stage))
+    if saved is None:
         return _Note()
     return _Note(saved["run_no"], saved["finished"], Settings.from_dict(saved["settings"]))

@@ -1,18 +1,19 @@
 """Saving results as Parquet tables, headed CSV or JSON documents, and reading them back unchanged.
 
 Each output is a folder. Its schema is stored beside the data once that is complete, so a reader
-gets the same types without inference and never mistakes a half-written output for a whole one.
+gets the same types without inference and never mistakes a half-written output for a whole one. An
+output that can be replaced holds numbered ``Versions`` of that kind, so nothing is overwritten.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbscope.sources import storage
+from kerbscope.sources.versions import Versions
 
 SCHEMA_FILE = "_schema.json"
 _INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
@@ -42,27 +43,49 @@ def save(
     replace: bool = True,
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Write ``frame`` to the folder ``path``, which must be new unless ``replace`` is set."""
-    mode = "overwrite" if replace else "errorifexists"
+    """Write ``frame`` to the folder ``path``, which must be new unless ``replace`` is set.
+
+    Then the rows become a new version. They may be computed from the last one, and if writing them
+    fails, that one is still what ``load`` gives.
+    """
+    if replace:
+        versions = Versions(frame.sparkSession, path)
+        draft = versions.draft()
+        save(frame, draft.folder, kind, False, partition_by)
+        versions.publish(draft)
+        return
     writer = frame.write
     if partition_by:
         writer = frame.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-    writer.format(kind).options(**_OPTIONS[kind]).mode(mode).save(path)
+    writer.format(kind).options(**_OPTIONS[kind]).mode("errorifexists").save(path)
     storage.write_text(frame.sparkSession, f"{path}/{SCHEMA_FILE}", frame.schema.json())
 
 
+def data_folder(spark: SparkSession, path: str) -> str:
+    """Where the files of an output lie now, for tools that know nothing of versions."""
+    current = Versions(spark, path).current()
+    return current.folder if current else path
+
+
 def is_saved(spark: SparkSession, path: str) -> bool:
-    """Whether ``save`` ran to its end for ``path``."""
-    return _saved_schema(spark, path) is not None
+    """Whether ``save`` has ever run to its end for ``path``."""
+    return _saved_schema(spark, data_folder(spark, path)) is not None
 
 
 def load(spark: SparkSession, path: str, kind: str = "parquet") -> DataFrame:
-    """Read what ``save`` wrote."""
-    schema = _saved_schema(spark, path)
+    """Read what ``save`` wrote last. Later versions do not change the table that is returned."""
+    folder = data_folder(spark, path)
+    schema = _saved_schema(spark, folder)
     if schema is None:
         raise MissingOutputError(f"No complete {kind} output at {path}.")
     reader = spark.read.format(kind).options(**_OPTIONS[kind]).schema(schema)
-    return reader.load(storage.escape_glob(path))
+    return reader.load(storage.escape_glob(folder))
+
+
+def load_parts(spark: SparkSession, folder: str, parts: Sequence[str]) -> DataFrame:
+    """Some files or partition folders of a Parquet output, by name. The others are not listed."""
+    reader = spark.read.schema(_saved_schema(spark, folder)).option("basePath", folder)
+    return reader.parquet(*(storage.escape_glob(f"{folder}/{part}") for part in parts))
 
 
 def read_json_document(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
@@ -71,9 +94,5 @@ def read_json_document(spark: SparkSession, path: str, schema: str | StructType)
 
 
 def _saved_schema(spark: SparkSession, path: str) -> StructType | None:
-    try:
-        return StructType.fromJson(
-            json.loads(storage.read_text(spark, f"{path}/{SCHEMA_FILE}") or "")
-        )
-    except json.JSONDecodeError:
-        return None
+    saved = storage.read_json(spark, f"{path}/{SCHEMA_FILE}")
+    return None if saved is None else StructType.fromJson(saved)

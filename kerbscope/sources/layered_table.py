@@ -11,7 +11,7 @@ from kerbscope.operators.frames import assign, first_per_key, group_key
 from kerbscope.operators.joins import matching_rows
 from kerbscope.sources import formats, storage
 
-_LAYER_NUMBER = re.compile(r"layer=(\d+)/[^/]*$")
+_ATTEMPT = re.compile(r"layer=(\d+)/attempt=(\d+)(?:/[^/]*)?$")
 
 
 class LayeredTable:
@@ -20,7 +20,7 @@ class LayeredTable:
     So a write costs only its own rows, an interrupted one is invisible, and writing a layer again
     does nothing. Without a ``key`` the table is the union of its layers. With one, a row replaces
     that of the same key in earlier layers, which makes every write an upsert. There must be one
-    writer at a time.
+    writer at a time. Each attempt at a layer has a folder of its own, so nothing is overwritten.
 
     Within a layer, the ``partition_by`` columns become folders that a filter on them can skip. An
     ``origin`` is a table saved elsewhere that serves as layer 0, so that it need not be copied.
@@ -55,36 +55,44 @@ class LayeredTable:
         last = self.last_layer()
         following = 0 if last is None else last + 1
         if layer is None or layer >= following:
-            self._save(rows, self._folder(following if layer is None else layer))
+            self._save(rows, f"{self.path}/layer={following if layer is None else layer}")
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after the layer ``through``."""
         base, changes = self._base_and_changes(through)
+        base = base.drop("layer")
         if changes is None:
             return base
         if not self.key:
             return base.unionByName(changes.drop("layer"), allowMissingColumns=True)
-        newest = first_per_key(changes, self.key, ["layer DESC"]).drop("layer")
         replaced = changes.selectExpr(f"{group_key(self.key)} AS _key")
         kept = assign(base, _key=group_key(self.key)).join(replaced, "_key", "anti")
-        return kept.drop("_key").unionByName(newest)
+        return kept.drop("_key").unionByName(self.newest(changes))
 
     def added(self, after: int, through: int) -> DataFrame:
         """The rows written by the layers above ``after``, up to ``through``."""
-        layers = [layer for layer in self._complete(self.path) if after < layer <= through]
-        return self._load(layers).drop("layer") if layers else self.read().limit(0)
+        return self.written(after, through).drop("layer")
+
+    def written(self, after: int | None, through: int | None) -> DataFrame:
+        """``added``, with each row's ``layer``. Without ``after`` it begins with the first rows."""
+        if after is None:
+            base, changes = self._base_and_changes(through)
+            return base if changes is None else base.unionByName(changes, allowMissingColumns=True)
+        layers = self._complete(self.path, through)
+        later = [folder for layer, folder in layers.items() if layer > after]
+        return self._load(later) if later else self.written(None, None).limit(0)
 
     def lookup(self, batch: DataFrame, within: str = "true") -> DataFrame:
         """The current rows of the keys that occur in ``batch``.
 
         ``within`` is a condition on the key that all of them meet, to spare the scan some reading.
         """
-        base, changes = self._base_and_changes(None)
-        if changes is None:
-            return matching_rows(base.where(within), batch, self.key)
-        versions = assign(base, layer="-1").unionByName(changes).where(within)
-        matching = matching_rows(versions, batch, self.key)
-        return first_per_key(matching, self.key, ["layer DESC"]).drop("layer")
+        matching = matching_rows(self.written(None, None).where(within), batch, self.key)
+        return self.newest(matching)
+
+    def newest(self, written: DataFrame) -> DataFrame:
+        """Of rows with their ``layer``, the one of each key that replaced the others."""
+        return first_per_key(written, self.key, ["layer DESC"]).drop("layer")
 
     def compact(self) -> None:
         """Save a snapshot, after which reads no longer need the layers written so far."""
@@ -93,34 +101,37 @@ class LayeredTable:
             self._save(self.read(last), f"{self._snapshots}/layer={last}")
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        formats.save(rows, folder, partition_by=self._partition_by)
-
-    def _folder(self, layer: int) -> str:
-        return f"{self.path}/layer={layer}"
-
-    def _complete(self, folder: str) -> list[int]:
-        paths = storage.find(self.spark, folder, f"layer=*/{formats.SCHEMA_FILE}")
-        layers = sorted(int(_LAYER_NUMBER.search(path)[1]) for path in paths)
+        earlier = _attempts(storage.find(self.spark, folder, "attempt=*"))
+        place = f"{folder}/attempt={earlier[-1][1] + 1 if earlier else 0}"
+        formats.save(rows, place, replace=False, partition_by=self._partition_by)
+
+    def _complete(self, folder: str, through: int | None = None) -> dict[int, str | None]:
+        """In order, where each complete layer lies; the origin has no folder here."""
+        paths = storage.find(self.spark, folder, f"layer=*/attempt=*/{formats.SCHEMA_FILE}")
+        layers = {n: f"{folder}/layer={n}/attempt={attempt}" for n, attempt in _attempts(paths)}
         # Layers are written in order, so only the newest can have been interrupted.
-        if layers and not formats.is_saved(self.spark, f"{folder}/layer={layers[-1]}"):
-            layers.pop()
-        return [0, *layers] if self._origin is not None and folder == self.path else layers
+        if layers and not formats.is_saved(self.spark, layers[max(layers)]):
+            layers.popitem()
+        if self._origin is not None and folder == self.path:
+            layers = {0: None, **layers}
+        return {n: place for n, place in layers.items() if through is None or n <= through}
 
     def _base_and_changes(self, through: int | None) -> tuple[DataFrame, DataFrame | None]:
         """The newest usable snapshot or else the first layer, and the later layers if any."""
-        layers, snapshots = (
-            [layer for layer in self._complete(folder) if through is None or layer <= through]
-            for folder in (self.path, self._snapshots)
-        )
+        layers, snapshots = (self._complete(each, through) for each in (self.path, self._snapshots))
         if not layers and not snapshots:
             raise formats.MissingOutputError(f"The table at {self.path} has no complete layer.")
-        start, folder = (snapshots[-1], self._snapshots) if snapshots else (layers[0], self.path)
-        later = [layer for layer in layers if layer > start]
-        is_origin = start == 0 and self._origin is not None
-        base = self._origin if is_origin else formats.load(self.spark, f"{folder}/layer={start}")
-        return base, self._load(later) if later else None
-
-    def _load(self, layers: Sequence[int]) -> DataFrame:
-        schema = formats.load(self.spark, self._folder(layers[-1])).schema.add("layer", "long")
-        folders = (storage.escape_glob(self._folder(layer)) for layer in layers)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        start, folder = max(snapshots.items()) if snapshots else min(layers.items())
+        base = self._origin if folder is None else formats.load(self.spark, folder)
+        later = [place for layer, place in layers.items() if layer > start]
+        return assign(base, layer=f"{start}L"), self._load(later) if later else None
+
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        schema = formats.load(self.spark, folders[-1]).schema.add("layer", "long")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(storage.escape_glob, folders)).drop("attempt")
+
+
+def _attempts(paths: Sequence[str]) -> list[tuple[int, ...]]:
+    """The numbers of layer and attempt in each path, in order."""
+    return sorted(tuple(map(int, _ATTEMPT.search(path).groups())) for path in paths)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbscope.session import new_work_folder, side_by_side
-from kerbscope.sources import formats, storage
+from kerbscope.sources import formats
 from kerbscope.sources.layered_table import LayeredTable
+from kerbscope.sources.versions import Versions
 
 _KIND_BY_ENDING = {"_stats": "json", "_counts": "csv"}
 
@@ -27,38 +29,40 @@ class RunFolder:
 
     def load(self, name: str) -> DataFrame:
         """Read an output; raises ``MissingOutputError`` if it is absent or incomplete."""
-        return self.events().read() if name == "events" else self._as_saved(name)
+        if name == "events":
+            return self.events().read()
+        if name == "offenders":
+            return self.offenders().read().drop("state")
+        return self._as_saved(name)
 
     def events(self) -> LayeredTable:
-        """The saved events, which later deliveries can add layers to.
+        """The saved events, which later deliveries can add layers to."""
+        return self._growing("events")
 
-        Those lie inside the table's folder, so cleaning anew replaces them with it.
-        """
-        origin = self._as_saved("events")
-        return LayeredTable(self.spark, f"{self.path}/events/_deliveries", origin=origin)
+    def offenders(self) -> LayeredTable:
+        """The saved vehicles with their ``state``, of which later deliveries can replace rows."""
+        return self._growing("offenders", ["vehicle_number"])
 
     def save(self, **outputs: DataFrame) -> None:
-        """Replace the named outputs. They are written side by side, so none may read another.
+        """Write a new version of each named output, side by side. One that fails keeps its last.
 
         Raises:
             FileExistsError: If other data lies where an output belongs. Nothing is written then.
         """
-        self.claim(*outputs)
+        self.require_room(*outputs)
         side_by_side(self.spark, *(partial(self._save_one, *output) for output in outputs.items()))
 
-    def claim(self, *names: str) -> None:
-        """Reserve places for outputs, so that a half-written one is known as such later.
-
-        Raises:
-            FileExistsError: If a place that was never reserved holds anything but a saved output.
-        """
-        exists = partial(storage.exists, self.spark)
-        new = [name for name in names if not exists(f"{self.path}/_claims/{name}")]
-        for name in new:
-            if exists(f"{self.path}/{name}") and not self.has(name):
+    def require_room(self, *names: str) -> None:
+        """Raise ``FileExistsError`` if an output's place holds anything but its versions."""
+        for name in names:
+            if Versions(self.spark, f"{self.path}/{name}").holds_other_data():
                 raise FileExistsError(f"{self.path}/{name} holds other data; use another folder.")
-        for name in new:
-            storage.write_text(self.spark, f"{self.path}/_claims/{name}", "")
+
+    def _growing(self, name: str, key: Sequence[str] = ()) -> LayeredTable:
+        """The layers lie within the output's version, so saving the output anew starts afresh."""
+        folder = formats.data_folder(self.spark, f"{self.path}/{name}")
+        origin = formats.load(self.spark, folder)
+        return LayeredTable(self.spark, f"{folder}/_deliveries", key, origin=origin)
 
     def _as_saved(self, name: str) -> DataFrame:
         return formats.load(self.spark, f"{self.path}/{name}", _kind(name))

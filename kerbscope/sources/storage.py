@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import re
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -76,3 +78,11 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return bytes(stream.readAllBytes()).decode("utf-8")
     finally:
         stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """The object in a small JSON file, or None if the file is absent or was cut short."""
+    try:
+        return json.loads(read_text(spark, path) or "")
+    except json.JSONDecodeError:
+        return None
