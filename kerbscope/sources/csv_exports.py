@@ -1,28 +1,38 @@
 """Raw CSV exports, each with its own column order, line ends and spelling of missing values.
 
 Spark's CSV source applies one header to all files, cannot tell how many fields a record had, and
-reads a file with line breaks inside quotes in a single task. So files are read as lines, which
-splits even one huge export over the cluster. A line continues a record if an odd number of quotes
-comes before it in its file; that is a running sum, and so is the record number.
+reads a file with line breaks inside quotes in a single task. So files are cut into blocks here, and
+read twice. The first pass leaves one row per block, with the parity of its quotes. Running sums
+over those rows tell each block whether it begins inside a quoted field, which record numbers it has
+and whether its last record ever closes. The second pass then parses every block where it is read,
+so no record is shuffled and none is too long.
 """
 
 from __future__ import annotations
 
+import io
+import math
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
-from urllib.parse import quote
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, replace
+from fnmatch import fnmatchcase
+from typing import Any, BinaryIO
+from urllib.parse import quote, unquote
 
+import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_type
 
 from kerbscope.functions.literals import text, texts
 from kerbscope.functions.numbers import parse_number, percent
-from kerbscope.operators.frames import aggregate, assign, first_per_key, materialise, row_count
-from kerbscope.operators.joins import lookup_join
-from kerbscope.operators.ordering import OrderedGroups, in_slices
+from kerbscope.operators.frames import aggregate, assign, materialise, over
+from kerbscope.session import parallelism
 from kerbscope.sources import storage
+from kerbscope.sources.compression import DamagedArchiveError, compression_ending, open_unpacked
+from kerbscope.sources.csv_blocks import END_OF_FILE, Survey, first_record, read_records, survey
+from kerbscope.sources.files import create_file, file_sizes
 from kerbscope.sources.schema import COORDINATES, SOURCE_COLUMNS, column_comparison
 
 EXPORT_PATTERN = "*police*violation*anonymized*.csv"
@@ -50,156 +60,152 @@ MISSING_VALUES = (
     "-1.#QNAN",
 )
 
-WHOLE_FILE_BYTES = 16 * 2**20
-
-# A quote that is still open after so many lines is taken to be broken.
-RECORD_LINES = 100_000
+BLOCK_BYTES = 128 * 2**20
 
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
-# A lone quote inside a field, as in 5" gap, neither opens nor closes anything.
-_STRAY_QUOTE = r'(?<=[^,"])"(?=[^,"\r])'
-_UNQUOTED = """
-    IF(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
 
-# Spark hides or cannot open files with other names, so those are stored percent-encoded and marked.
+# Other names are hidden or not allowed in storage, so they are stored percent-encoded and marked.
 _PLAIN_FILE_NAME = re.compile(r"[^._%/\\:\x00-\x1f][^/\\:\x00-\x1f]*")
 _ESCAPE_MARK = "%%"
 
+_SURVEY = pa.struct(
+    {**dict.fromkeys(Survey._fields, pa.int64()), "header": pa.binary(), "damage": pa.string()}
+)
+
+# What every record is told by its block.
+_OF_BLOCK = ["file_name", "stored_name", "width", "places"]
+
+Batches = Iterator[pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class Exports:
-    """Parsed export files.
+    """Surveyed export files.
 
     Attributes:
-        rows: ``file_name``, ``record_no`` (0 for the header) and ``fields``, null if broken.
-        names: The ``file_name`` of every file, also of those without any text.
-        files: An upper bound on the number of files.
+        blocks: One row per block, with its file's ``header`` and which records are its own. Its
+            ``stored_name`` is the ``file_name`` with the ending of any compression.
+        tasks: The tasks among which the blocks are dealt, or 0 to parse them where they are.
     """
 
-    rows: DataFrame
-    names: DataFrame
-    files: int
+    blocks: DataFrame
+    tasks: int = 0
 
     def records(self) -> DataFrame:
-        """``file_name``, ``record_no`` and the typed source columns of the usable records.
+        """``file_name``, ``record_no``, the typed source columns and ``stored_name``.
 
         Columns go by header name: absent ones are null and extra ones dropped. A record shorter
-        than its header is padded with nulls.
+        than its header is padded with nulls, and a longer one is left to ``overlong``.
         """
-        usable = self._with_header().where("record_no > 0 AND NOT is_overlong")
+        usable = self._split().where("array_size(fields) <= width")
+        fields = {
+            name: _unquoted(f"get(fields, places[{at}])") for at, name in enumerate(SOURCE_COLUMNS)
+        }
         columns = (f"{_source_value(name)} AS {name}" for name in SOURCE_COLUMNS)
-        return usable.selectExpr("file_name", "record_no", *columns)
+        named = assign(usable, **fields)
+        return named.selectExpr("file_name", "record_no", *columns, "stored_name")
 
-    def overlong(self) -> DataFrame:
-        """The records with more fields than their header, whose columns cannot be trusted."""
-        return self._with_header().where("is_overlong").select("file_name", "record_no", "fields")
+    def overlong(self, report: DataFrame | None = None) -> DataFrame:
+        """The records with more fields than their header, whose columns cannot be trusted.
 
-    def report(self) -> DataFrame:
+        Given the ``report``, only the files that have any are read again.
+        """
+        blocks = self.blocks
+        if report is not None:
+            blocks = blocks.join(report.where("overlong_records > 0"), "stored_name", "semi")
+        rows = replace(self, blocks=blocks)._split().where("array_size(fields) > width")
+        return rows.selectExpr("file_name", "record_no", f"{_all_unquoted('fields')} AS fields")
+
+    def report(self, records: DataFrame | None = None) -> DataFrame:
         """Per file, how its header differs from the expected one and what its records lack.
 
-        ``unclosed_quote_in_record`` is the number of the first record with a quote that never
-        closes, or null. The lines that such a record swallows are not among the records.
+        ``unclosed_quote_in_record`` is the number of the record with a quote that is still open at
+        the end of the file, or null. The lines that it swallows are not among the records. If the
+        ``records`` were saved, passing them spares reading the files again.
         """
-        usable = "record_no > 0 AND NOT is_overlong"
         counts = aggregate(
-            self._with_header(),
-            ["file_name", "header"],
-            row_count=f"count_if({usable})",
-            overlong_records="count_if(is_overlong)",
-            unclosed_quote_in_record="min(record_no) FILTER (WHERE fields IS NULL)",
-            **{
-                name: f"count_if({usable} AND {_source_value(name)} IS NULL)"
-                for name in COORDINATES
-            },
+            self.records() if records is None else records,
+            ["stored_name"],
+            row_count="count(*)",
+            **{name: f"count_if({name} IS NULL)" for name in COORDINATES},
         )
-        counts = lookup_join(self.names, counts, ["file_name"], "left", self.files)
+        files = self.blocks.where("start = 0").join(counts, "stored_name", "left")
         comparison = column_comparison(f"coalesce(header, {texts([])})")
-        return counts.selectExpr(
+        return files.selectExpr(
             "file_name",
             *(f"{value} AS {name}" for name, value in comparison.items()),
             "coalesce(row_count, 0) AS row_count",
-            "coalesce(overlong_records, 0) AS overlong_records",
+            "greatest(closed_in_file - 1, 0) - coalesce(row_count, 0) AS overlong_records",
             *(f"{percent(name, 'row_count')} AS {name}_null_pct" for name in COORDINATES),
-            "unclosed_quote_in_record",
+            "IF(ends_open, closed_in_file, NULL) AS unclosed_quote_in_record",
+            "stored_name",
         )
 
-    def _with_header(self) -> DataFrame:
+    def _split(self) -> DataFrame:
+        """Each record after the header with its ``record_no`` and its ``fields``, still quoted."""
         expected = texts(SOURCE_COLUMNS)
-        places = f"transform({expected}, name -> int(array_position(fields, name)) - 1)"
-        headers = self.rows.where("record_no = 0").selectExpr(
-            "file_name", "fields AS header", f"{places} AS places"
-        )
-        joined = lookup_join(
-            self.rows, headers, ["file_name"], rows=self.files * len(SOURCE_COLUMNS)
-        )
-        return assign(joined, is_overlong="array_size(fields) > array_size(header)")
+        places = f"transform({expected}, name -> int(array_position(header, name)) - 1)"
+        blocks = assign(self.blocks.where("own_records > 0"), width="size(header)", places=places)
+        blocks = blocks.repartition(self.tasks) if self.tasks else blocks
+        schema = blocks.select(_OF_BLOCK).schema.add("record_no", "long").add("record", "binary")
+        rows = blocks.drop("header").mapInArrow(_read_blocks, schema).where("record_no > 0")
+        # As a plain column, the fields would be split once more for any filter on them.
+        return assign(rows, fields=f"explode(array({_fields('record')}))")
 
 
 def read_exports(
-    spark: SparkSession,
-    path: str,
-    pattern: str = EXPORT_PATTERN,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-    record_lines: int = RECORD_LINES,
+    spark: SparkSession, path: str, pattern: str = EXPORT_PATTERN, block_bytes: int = BLOCK_BYTES
 ) -> Exports:
-    """Read one CSV file, or all files of a folder whose name matches ``pattern``.
+    """Survey one export, or all files of a folder whose name matches ``pattern``.
 
-    A file larger than ``whole_file_bytes`` is shared among tasks block by block.
+    A name may have the further ending ``.zip``, ``.gz``, ``.bz2`` or ``.xz``. Such a file streams
+    through one task, while a plain one is shared among tasks in blocks of ``block_bytes``.
 
     Raises:
         FileNotFoundError: If there is no such file.
+        DamagedArchiveError: If a compressed file cannot be read to its end.
     """
-    options, files = {}, 1
-    if not storage.is_file(spark, path):
-        options, files = {"pathGlobFilter": pattern}, storage.count_matches(spark, path, pattern)
-    if files == 0:
-        raise FileNotFoundError(f"No file in {path} has a name that matches {pattern!r}.")
-
-    lines = spark.read.options(**options).text(storage.escape_glob(path), lineSep="\n")
-    block = f"IF(_metadata.file_size > {whole_file_bytes}, _metadata.file_block_start, NULL)"
-    lines = lines.selectExpr(
-        f"{_true_name('_metadata.file_name')} AS file_name",
-        "_metadata.file_block_start AS block_start",
-        f"{block} AS block",
-        "monotonically_increasing_id() AS line_no",
-        "value AS line",
-    )
-    listing = spark.read.format("binaryFile").options(**options).load(storage.escape_glob(path))
-    order = ["block_start", "line_no"]
-    if listing.where(f"length > {whole_file_bytes}").count() == 0:
-        ordered = OrderedGroups(lines, ["file_name"], order)
-    else:
-        blocks = files + lines.rdd.getNumPartitions()
-        ordered = in_slices(lines, ["file_name"], order, "block", blocks)
-    stored = pa.array([path.rpartition("/")[2] for path in lines.inputFiles()], pa.string())
-    names = spark.createDataFrame(pa.table({"name": stored}))
-    names = names.selectExpr(f"{_true_name('name')} AS file_name")
-    return Exports(_split_records(ordered, record_lines), names, files)
-
-
-def read_archive(archive: DataFrame, record_lines: int = RECORD_LINES) -> Exports:
+    files = _list_exports(spark, path, pattern)
+    needed = math.ceil(sum(file["size"] for file in files) / block_bytes)
+    tasks = max(needed, min(len(files), parallelism(spark)))
+    step = f"IF(file_name = stored_name, {block_bytes}L, {END_OF_FILE}L)"
+    blocks = spark.createDataFrame(pa.Table.from_pylist(files))
+    blocks = assign(blocks, start=f"explode(sequence(0L, greatest(size - 1, 0L), {step}))")
+    surveyed = materialise(_surveyed(assign(blocks, stop=f"start + {step}").repartition(tasks)))
+
+    if any(file["file_name"] != file["stored_name"] for file in files):
+        damaged = surveyed.where("survey.damage IS NOT NULL").orderBy("stored_name").first()
+        if damaged:
+            raise DamagedArchiveError(f"Cannot unpack {damaged.path}: {damaged.survey.damage}.")
+    whole, so_far = over(["stored_name"]), over(["stored_name"], ["start"])
+    placed = _placed(surveyed, f"sum({{}}) {so_far}", f"sum({{}}) {whole}", f"max({{}}) {whole}")
+    return Exports(placed, tasks)
+
+
+def read_archive(archive: DataFrame) -> Exports:
     """Read exports held in a table of ``file_name`` and ``content``, one file per row."""
-    lines = archive.selectExpr(
+    blocks = archive.selectExpr(
         "file_name",
-        r"posexplode(split(regexp_replace(content, r'^\x{FEFF}', ''), '\n')) AS (line_no, line)",
+        "file_name AS stored_name",
+        "binary(coalesce(content, '')) AS content",
+        "0L AS start",
+        f"{END_OF_FILE}L AS stop",
     )
-    rows = _split_records(OrderedGroups(lines, ["file_name"], ["line_no"]), record_lines)
-    return Exports(rows, archive.select("file_name"), row_count(archive))
+    return Exports(_placed(_surveyed(blocks)))
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> None:
     """Write each row of an archive back as a file in ``folder``, from the tasks that hold it.
 
-    A name that Spark could not read is escaped, and ``read_exports`` gives the true one back.
+    A name that would be hidden is escaped, and ``read_exports`` gives the true one back.
     """
+    root = storage.full_path(archive.sparkSession, folder)
+    storage.make_folder(archive.sparkSession, root)
 
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(folder)
-        system.create_dir(root)
+    def write_files(batches: Batches) -> Batches:
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                path = f"{root}/{_stored_name(name)}"
-                with system.open_output_stream(path, compression=None) as stream:
+                with create_file(f"{root}/{_escaped(name)}") as stream:
                     stream.write(content.as_buffer())
             yield batch.select(["file_name"])
 
@@ -213,47 +219,100 @@ def name_matches(name: str, pattern: str = EXPORT_PATTERN) -> str:
     return f"{name} LIKE {text(escaped.replace('*', '%').replace('?', '_'))}"
 
 
-def _stored_name(name: str) -> str:
+def _escaped(name: str) -> str:
     if ".." in name.split("/"):
         raise ValueError(f"{name!r} cannot be the name of a file in the folder.")
     return name if _PLAIN_FILE_NAME.fullmatch(name) else _ESCAPE_MARK + quote(name, safe=" ")
 
 
-def _true_name(in_uri: str) -> str:
-    """A file's name from the last part of its URI, as a SQL expression."""
-    stored = f"url_decode(replace({in_uri}, '+', '%2B'))"
-    unescaped = f"try_url_decode(substr({stored}, {len(_ESCAPE_MARK) + 1}))"
-    return f"coalesce(IF(startswith({stored}, '{_ESCAPE_MARK}'), {unescaped}, NULL), {stored})"
-
-
-def _split_records(lines: OrderedGroups, record_lines: int) -> DataFrame:
-    count = """(octet_length(line) - octet_length(replace(line, '"', '')))"""
-    quotes = f"IF({count} % 2 = 0, 0, {count} - regexp_count(line, {text(_STRAY_QUOTE)}))"
-    starts_open, ends_open = "(quotes_through - quotes) % 2 = 1", "quotes_through % 2 = 1"
-    numbered = (
-        lines.with_columns(quotes=quotes)
-        .running_sums(quotes_through="quotes")
-        .where(rf"{starts_open} OR line NOT IN ('', '\r')")
-        .running_sums(records_through=f"IF({starts_open}, 0, 1)")
-        .with_columns(record_no="records_through - 1", is_part=f"{starts_open} OR {ends_open}")
-        .result()
+def _list_exports(spark: SparkSession, path: str, pattern: str) -> list[dict[str, Any]]:
+    root, files = storage.full_path(spark, path), []
+    for place, size in file_sizes(root).items():
+        listed = stored = place.rpartition("/")[2]
+        if listed.startswith(_ESCAPE_MARK):
+            stored = unquote(listed.removeprefix(_ESCAPE_MARK))
+        name = stored.removesuffix(compression_ending(stored))
+        if place == root or (fnmatchcase(name, pattern) and not listed.startswith((".", "_"))):
+            files.append({"file_name": name, "stored_name": stored, "path": place, "size": size})
+    if not files:
+        raise FileNotFoundError(f"No file in {path} has a name that matches {pattern!r}.")
+    return files
+
+
+def _opened(block: dict[str, Any]) -> AbstractContextManager[BinaryIO]:
+    return io.BytesIO(block["content"]) if "content" in block else open_unpacked(block["path"])
+
+
+def _surveyed(blocks: DataFrame) -> DataFrame:
+    """Add each block's ``survey``, which for the first of a file holds the header too."""
+
+    def examine(block: dict[str, Any]) -> dict[str, Any]:
+        try:
+            with _opened(block) as stream:
+                header = None if block["start"] else first_record(stream)
+                return {**survey(stream, block["start"], block["stop"])._asdict(), "header": header}
+        except DamagedArchiveError as error:
+            return {"damage": str(error)}
+
+    def examine_all(batches: Batches) -> Batches:
+        for batch in batches:
+            yield batch.append_column("survey", pa.array(map(examine, batch.to_pylist()), _SURVEY))
+
+    schema = blocks.schema.toNullable().add("survey", from_arrow_type(_SURVEY))
+    return blocks.mapInArrow(examine_all, schema)
+
+
+def _placed(
+    surveyed: DataFrame, so_far: str = "{}", in_file: str = "{}", of_file: str = "{}"
+) -> DataFrame:
+    """Add what the rest of its file means for each block.
+
+    The templates give a value's sum through the block, its sum over the file, and its only value in
+    the file. By default every file is one block.
+    """
+    sided = assign(surveyed, is_open=f"({so_far.format('survey.flips')} - survey.flips) % 2 = 1")
+    counted = assign(
+        assign(sided, begun="IF(is_open, survey.begun_if_open, survey.begun_if_closed)"),
+        first_record=f"{so_far.format('begun')} - begun",
+        ends_open=f"{in_file.format('survey.flips')} % 2 = 1",
+        closed_in_file=f"{in_file.format('begun')} - {in_file.format('survey.flips')} % 2",
+        header=of_file.format("survey.header"),
     )
-    keys = ["file_name", "record_no"]
-    parts = f"sort_array(collect_list(struct({', '.join(lines.order)}, line)))"
-    whole = rf"IF(every({ends_open}), NULL, array_join({parts}.line, '\n'))"
-    leading = first_per_key(numbered.where("is_part"), keys, lines.order, record_lines)
-    joined = aggregate(leading, keys, line=whole)
-    records = numbered.where("NOT is_part").select(*keys, "line").unionByName(joined)
-
-    record = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"
-    fields = f"regexp_extract_all(concat({record}, ','), {text(_FIELD_AND_COMMA)}, 1)"
-    return materialise(
-        records.selectExpr(*keys, f"transform({fields}, field -> {_UNQUOTED}) AS fields")
+    return assign(
+        counted.drop("survey"),
+        own_records="least(begun, closed_in_file - first_record)",
+        header=_all_unquoted(_fields("header")),
     )
 
 
+def _read_blocks(batches: Batches) -> Batches:
+    for row in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
+        (block,) = row.to_pylist()
+        number, count = block["first_record"], block["own_records"]
+        with _opened(block) as stream:
+            for some in read_records(stream, block["start"], block["is_open"], count):
+                told = row.select(_OF_BLOCK).take(np.zeros(len(some), dtype=np.int32))
+                numbers = pa.array(number + np.arange(len(some)))
+                yield told.append_column("record_no", numbers).append_column("record", some)
+                number += len(some)
+
+
+def _fields(record: str) -> str:
+    line = f"string({record})"
+    line = rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
+    return f"regexp_extract_all(concat({line}, ','), {text(_FIELD_AND_COMMA)}, 1)"
+
+
+def _unquoted(field: str) -> str:
+    inside = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""IF({field} LIKE '"%"', {inside}, {field})"""
+
+
+def _all_unquoted(fields: str) -> str:
+    return f"transform({fields}, field -> {_unquoted('field')})"
+
+
 def _source_value(name: str) -> str:
-    field = f"get(fields, places[{SOURCE_COLUMNS.index(name)}])"
     if name in COORDINATES:
-        return parse_number(field)
-    return f"IF({field} IN ({', '.join(map(text, MISSING_VALUES))}), NULL, {field})"
+        return parse_number(name)
+    return f"IF({name} IN ({', '.join(map(text, MISSING_VALUES))}), NULL, {name})"

@@ -15,7 +15,7 @@ def read_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed raw records from the export files, with overlong records set aside."""
     run = RunFolder(spark)
     stages.load_exports(run, _restore_exports(run, data_dir))
-    return run.load("records")
+    return run.load("records").drop("stored_name")
 
 
 def clean_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def clean_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered file's name, header and missing coordinates, checked but never rejected."""
     archive = Dataset(spark, data_dir).export_files
-    report = read_archive(archive).report().drop("unclosed_quote_in_record")
+    report = read_archive(archive).report().drop("unclosed_quote_in_record", "stored_name")
     matches = f"{name_matches('file_name')} AS name_matches"
     return report.selectExpr("file_name", matches, *report.columns[1:])
 

@@ -10,7 +10,6 @@ from datetime import datetime, timezone
 
 import pytest
 
-from kerbscope.session import session_conf
 from kerbscope.sources import formats, queries
 from kerbscope.sources.csv_exports import read_archive, read_exports, unpack_archive
 from kerbscope.sources.layered_table import LayeredTable
@@ -74,8 +73,7 @@ def test_one_large_file_is_read_in_blocks_that_cut_through_quoted_fields(spark,
     csv.writer(text).writerows([("id", "description"), *enumerate(notes, start=1)])
     path = tmp_path / "any [name].txt"
     path.write_bytes(text.getvalue().encode())
-    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "2500"}):
-        found = read_exports(spark, str(path), whole_file_bytes=1000).records()
+    found = read_exports(spark, str(path), block_bytes=2500).records()
     expected = [(number, str(number), note) for number, note in enumerate(notes, start=1)]
     assert rows_of(found, "record_no", "id", "description") == expected
 
@@ -86,11 +84,11 @@ def test_a_stray_quote_swallows_no_later_records(spark):
     assert rows_of(exports.records(), "id", "description") == [("1", '5" gap'), ("2", "a,b")]
 
 
-@pytest.mark.parametrize("rest", ["x,9\n" * 2, "x,9\n" * 50 + 'at last",3\n'])
+@pytest.mark.parametrize("rest", ["x,9\n" * 2, "x,9\n" * 50 + 'a ""quote"",3'])
 def test_an_unclosed_quote_is_reported_and_not_gathered(spark, rest):
     content = f'description,id\n"two\nlines",1\n"left open,2\n{rest}'
     files = [("a.csv", content), ("b.csv", '"id\n1\n'), ("c.csv", "id\n5\n")]
-    exports = read_archive(table(spark, "file_name string, content string", files), record_lines=5)
+    exports = read_archive(table(spark, "file_name string, content string", files))
     assert rows_of(exports.records(), "id", "description") == [("1", "two\nlines"), ("5", None)]
     found = rows_of(exports.report(), "file_name", "row_count", "unclosed_quote_in_record")
     assert found == [("a.csv", 1, 2), ("b.csv", 0, 0), ("c.csv", 1, None)]
@@ -169,7 +167,7 @@ def test_layers_upsert_by_key_and_survive_compaction(spark, tmp_path):
 def test_an_interrupted_layer_is_invisible_and_a_complete_one_final(spark, tmp_path):
     saved = LayeredTable(spark, str(tmp_path))
     saved.write(keyed(spark, ("a", 1)), 0)
-    keyed(spark, ("interrupted", 0)).write.parquet(str(tmp_path / "layer=1"))
+    keyed(spark, ("interrupted", 0)).write.parquet(str(tmp_path / "layer=1" / "attempt=0"))
     assert rows_of(saved.read()) == [("a", 1)]
     saved.write(keyed(spark, ("a", 2)), 1)
     saved.write(keyed(spark, ("repeated", 0)), 1)
