@@ -2,7 +2,7 @@
 
 Rows of both tables say where they came from: ``delivery_no``, null for the first load, and
 ``row_order`` within it. A merge compares a delivery with what the table holds, so repeating one
-after a failure changes nothing.
+after a failure changes nothing. It asks the table's ``KeyIndex``, and reads no old rows.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbscope.cleaning.events import EVENT_KEY, clean_events
 from kerbscope.functions.times import parse_timestamp
-from kerbscope.operators.frames import assign, first_per_key, materialise, row_count, top_rows
-from kerbscope.operators.joins import lookup_join, unseen_rows
+from kerbscope.operators.frames import assign, first_per_key, materialise, row_count
+from kerbscope.operators.joins import lookup_join
 from kerbscope.settings import DEFAULTS, Settings
+from kerbscope.sources.key_index import KeyIndex
 from kerbscope.sources.layered_table import LayeredTable
 from kerbscope.sources.schema import SOURCE_COLUMNS
 
@@ -34,26 +35,26 @@ def as_delivery(updates: DataFrame) -> DataFrame:
     return updates.selectExpr("delivery_no", "update_order AS row_order", *SOURCE_COLUMNS)
 
 
-def each_delivery(updates: DataFrame, most_turns: int = 16) -> Iterator[DataFrame]:
-    """The deliveries in a table of updates, oldest first.
+def each_delivery(updates: DataFrame) -> Iterator[DataFrame]:
+    """The deliveries in a table of updates, one at a time and oldest first."""
+    for (number,) in sorted(updates.select("delivery_no").distinct().collect()):
+        yield as_delivery(updates.where(f"delivery_no = {number}"))
 
-    Every turn scans the keys of the history, so the last of ``most_turns`` takes all deliveries
-    that are left. Merging them together gives the same as one by one.
-    """
-    oldest = top_rows(updates.select("delivery_no").distinct(), ["delivery_no"], most_turns)
-    for turn, (number,) in enumerate(oldest.collect(), start=1):
-        comparison = "=" if turn < most_turns else ">="
-        yield as_delivery(updates.where(f"delivery_no {comparison} {number}"))
+
+def event_index(events: LayeredTable) -> KeyIndex:
+    """Tells which labels and plates a table of events holds for a ticket."""
+    return KeyIndex(events, [*EVENT_KEY, "vehicle_number"])
 
 
 def append_new_events(
     events: LayeredTable, delivery: DataFrame, settings: Settings = DEFAULTS
 ) -> None:
     """Clean a delivery and add the events that the table lacks. Held events never change."""
-    cleaned = clean_events(delivery, settings, DELIVERY_ORDER)
+    cleaned, index = clean_events(delivery, settings, DELIVERY_ORDER), event_index(events)
     if events.last_layer() is not None:
-        cleaned = unseen_rows(cleaned, events.read(), EVENT_KEY)
+        cleaned = index.unseen(cleaned, EVENT_KEY)
     events.write(cleaned)
+    index.update()
 
 
 def version_table(spark: SparkSession, path: str) -> LayeredTable:
@@ -70,11 +71,13 @@ def upsert_versions(versions: LayeredTable, delivery: DataFrame) -> None:
         delivery.where("id IS NOT NULL"), modified_datetime=parse_timestamp("modified_datetime")
     )
     newest = first_per_key(dated, ["id"], ["modified_datetime DESC NULLS LAST", *DELIVERY_ORDER])
+    index = KeyIndex(versions, ["id", "modified_datetime"])
     if versions.last_layer() is not None:
         newest = materialise(newest)
-        held = versions.lookup(newest).selectExpr("id", "struct(modified_datetime) AS held")
+        held = index.lookup(newest).selectExpr("id", "struct(modified_datetime) AS held")
         compared = lookup_join(newest, held, ["id"], "left", row_count(newest))
         # Structs compare with null as their smallest value.
         is_newer = "held IS NULL OR struct(modified_datetime) > held"
         newest = compared.where(is_newer).select(*newest.columns)
     versions.write(newest)
+    index.update()

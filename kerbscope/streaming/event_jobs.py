@@ -13,12 +13,13 @@ from kerbscope.activity.drill_down import tag_events, with_hotspot_rank
 from kerbscope.cleaning.events import EVENT_KEY, SOURCE_ORDER, candidate_events, with_parsed_times
 from kerbscope.features.fields import CELL_KEY, with_cell
 from kerbscope.functions.times import hour_start
+from kerbscope.incremental.merges import event_index
 from kerbscope.incremental.refresh import refresh_summary
 from kerbscope.offenders.vehicles import vehicle_records
 from kerbscope.operators.frames import aggregate, assign, first_per_key, materialise, over
-from kerbscope.operators.joins import matching_rows, unseen_rows
 from kerbscope.operators.summaries import Summary
 from kerbscope.settings import DEFAULTS, Settings
+from kerbscope.sources.key_index import KeyIndex
 from kerbscope.sources.layered_table import LayeredTable
 from kerbscope.sources.run_folder import RunFolder
 from kerbscope.sources.schema import COORDINATES, SOURCE_COLUMNS
@@ -186,7 +187,8 @@ class ChronicAlertsJob(EventJob):
         vehicle, order = ["vehicle_number"], ["is_new", "source_order"]
         records = assign(arrived, is_new="true")
         if early.last_layer() is not None:
-            held = matching_rows(early.read().select(*arrived.columns), arrived, vehicle)
+            index = KeyIndex(early, [*vehicle, "id", "source_order", "created_datetime"])
+            held = index.matching(arrived, vehicle).drop("layer")
             records = records.unionByName(assign(held, is_new="false"))
         tickets = vehicle_records(records, order)
         counted = first_per_key(tickets, vehicle, order, self.settings.chronic_records, "record_no")
@@ -207,7 +209,7 @@ class HotspotActivityJob(EventJob):
 
     def __init__(self, run: RunFolder, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(run.spark, folder, settings)
-        self._known_events = run.load("events")
+        self._known, self._known_through = event_index(run.events()), run.events().last_layer()
         self._clustered = materialise(run.load("clustered_cells").select(*CELL_KEY, "cluster_id"))
         self._ranked = materialise(run.load("ranked_hotspots").select("cluster_id", "rank"))
 
@@ -215,7 +217,7 @@ class HotspotActivityJob(EventJob):
         return self.tables["hotspot_days"].read()
 
     def _select(self, events: DataFrame) -> DataFrame:
-        fresh = unseen_rows(events, self._known_events, EVENT_KEY)
+        fresh = self._known.unseen(events, EVENT_KEY, self._known_through)
         return with_hotspot_rank(tag_events(fresh, self._clustered, self.settings), self._ranked)
 
     def _follow_up(self, batch: int) -> None:

@@ -49,7 +49,8 @@ def stream_chronic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hotspot_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fresh events per day and hotspot of the last ranking, and those in places never seen."""
-    study, run = Study.of(spark, data_dir).keeping_events(*EVENT_KEY), RunFolder(spark)
+    study = Study.of(spark, data_dir).keeping_events(*EVENT_KEY, "vehicle_number")
+    run = RunFolder(spark)
     run.save(
         events=study.events, clustered_cells=study.clustered_cells, ranked_hotspots=study.ranked
     )

@@ -85,19 +85,20 @@ def test_a_refresh_reads_neither_old_events_nor_other_tiles(spark, tmp_path):
     store = RecordStore(spark, str(tmp_path))
     store.load(records(spark, {}, {"vehicle_number": "V2"}, {"latitude": 12.75}))
     merges.append_new_events(store.events, merges.as_delivery(updates(spark, 1, {"id": "new"})))
-    far_tile = min(tmp_path.glob("cells/_tallies/layer=0/tile=*"))
+    far_tile = min(tmp_path.glob("cells/_tallies/layer=0/*/tile=*"))
     # Files spoilt on purpose, so that reading them would fail.
-    for path in [*tmp_path.glob("events/layer=0/*.parquet"), *far_tile.glob("*.parquet")]:
+    for path in [*tmp_path.glob("events/layer=0/*/*.parquet"), *far_tile.glob("*.parquet")]:
         path.write_bytes(b"spoilt")
     refresh.refresh_cells(store.cells, store.events)
     found = rows_of(store.cells.read(), "violation_count", "unique_vehicles", "added_events")
     assert found == [(1, 1, 0), (3, 2, 1)]
 
 
-def test_a_long_backlog_of_deliveries_takes_a_bounded_number_of_turns(spark):
-    backlog = updates(spark, 1, *({"delivery_no": number} for number in (7, 2, 9, 4)))
-    turns = [rows_of(turn, "delivery_no") for turn in merges.each_delivery(backlog, most_turns=3)]
-    assert turns == [[(2,)], [(4,)], [(7,), (9,)]]
+def test_a_long_backlog_takes_one_turn_for_each_delivery(spark):
+    numbers = random.Random(0).sample(range(-5, 60), 20)
+    backlog = updates(spark, 1, *({"delivery_no": number} for number in numbers))
+    turns = [rows_of(turn, "delivery_no") for turn in merges.each_delivery(backlog)]
+    assert turns == [[(number,)] for number in sorted(numbers)]
 
 
 def feed(job, *batches, schema=RECORD_SCHEMA):
