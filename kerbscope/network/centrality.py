@@ -7,8 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from kerbscope.functions.geo import z_order
 from kerbscope.functions.literals import double
+from kerbscope.network.graph import map_places
 from kerbscope.operators.frames import assign, materialise, row_count
 from kerbscope.operators.ordering import in_order
 from kerbscope.operators.shortest_paths import edge_betweenness, node_betweenness
@@ -17,7 +17,8 @@ from kerbscope.operators.shortest_paths import edge_betweenness, node_betweennes
 def with_centrality(hotspots: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the exact ``betweenness_centrality``, 0 for a hotspot that no shortest path crosses."""
     hotspots = materialise(hotspots)
-    scored = node_betweenness(assign(hotspots, node="cluster_id"), edges, by, row_count(hotspots))
+    nodes, places = assign(hotspots, node="cluster_id"), map_places(hotspots, by)
+    scored = node_betweenness(nodes, edges, by, row_count(hotspots), places=places)
     return scored.drop("node").withColumnRenamed("betweenness", "betweenness_centrality")
 
 
@@ -46,14 +47,14 @@ def with_estimated_centrality(
     hotspots = materialise(hotspots)
     rows = max(row_count(hotspots), 1)
     sources = sources_needed(rows, error, risk)
-    nodes = assign(hotspots, node="cluster_id")
-    curve = in_order(nodes, (), [z_order("centroid_lat", "centroid_lon"), "node"], rows)
+    nodes, places = assign(hotspots, node="cluster_id"), map_places(hotspots)
+    curve = in_order(places, (), ["place", "node"], rows)
     chosen = curve.numbered("place").result().where(f"place * {sources} % {rows} < {sources}")
-    scored = node_betweenness(nodes, edges, (), rows, chosen)
+    scored = node_betweenness(nodes, edges, (), rows, chosen, places)
     estimate = f"least(betweenness * {double(rows / sources)}, 1D)"
     return scored.selectExpr(*hotspots.columns, f"{estimate} AS betweenness_estimate")
 
 
 def corridor_betweenness(hotspots: DataFrame, edges: DataFrame) -> DataFrame:
     """The edges with ``edge_betweenness``, the exact share of all shortest paths that use each."""
-    return edge_betweenness(edges, row_count(hotspots))
+    return edge_betweenness(edges, row_count(hotspots), map_places(hotspots))

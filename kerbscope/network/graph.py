@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from kerbscope.functions.geo import haversine_km
+from kerbscope.functions.geo import haversine_km, z_order
 from kerbscope.hotspots.clustering import mean_centre
 from kerbscope.operators.components import connected_components
 from kerbscope.operators.frames import aggregate, materialise, row_count, top_rows, with_scalars
@@ -16,6 +16,12 @@ from kerbscope.operators.shortest_paths import paths_from
 from kerbscope.settings import DEFAULTS, Settings
 
 
+def map_places(hotspots: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each hotspot as a ``node`` with its ``place`` on a space-filling curve."""
+    place = z_order("centroid_lat", "centroid_lon")
+    return hotspots.selectExpr(*by, "cluster_id AS node", f"{place} AS place")
+
+
 def hotspot_neighbours(
     hotspots: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -72,7 +78,8 @@ def depot_network_distances(hotspots: DataFrame, edges: DataFrame) -> DataFrame:
     origin = nearest.cluster_id if nearest else 0
 
     nodes = hotspots.selectExpr("cluster_id AS node")
-    ways = lookup_join(nodes, paths_from(edges, origin), ["node"], "left", row_count(hotspots))
+    paths = paths_from(edges, origin, map_places(hotspots))
+    ways = lookup_join(nodes, paths, ["node"], "left", row_count(hotspots))
     return ways.selectExpr(
         "node AS cluster_id",
         f"IF(node = {origin}, 0D, km) AS network_km",

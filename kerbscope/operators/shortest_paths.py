@@ -2,33 +2,30 @@
 
 The work is quadratic in the nodes while the graph is only linear, so the sources are what is
 shared out: each task follows the paths of its own sources through a copy of the graph. A graph
-above the broadcast limit is never copied; its paths are followed by joins, one arc per step, for a
-bounded batch of sources at a time. A single origin leaves no sources to share out, so its paths are
-always followed by joins.
+above the broadcast limit is never copied; its paths are followed tile by tile, for a bounded batch
+of sources at a time. A single origin leaves no sources to share out, so its paths are always
+followed by tiles.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kerbscope.operators.frames import aggregate, assign, materialise, row_count
-from kerbscope.operators.joins import likely_matches, lookup_join, with_group_aggregates
-from kerbscope.operators.path_search import TIE_TOLERANCE, Arcs
+from kerbscope.operators.joins import lookup_join, with_group_aggregates
+from kerbscope.operators.path_search import Arcs
+from kerbscope.operators.tiled_paths import in_tiles
 from kerbscope.session import broadcast_rows, parallelism, path_rows
 
 # Sources times edges: the least worth a task of its own, and the most that one should get.
 _LEAST_TASK_WORK = 200_000
 _MOST_TASK_WORK = 50_000_000
 
-# So many steps of a search by joins are read as they were written.
-_UNMERGED = 8
-
 
 def node_betweenness(
     nodes: DataFrame,
@@ -36,14 +33,15 @@ def node_betweenness(
     by: Sequence[str],
     rows: int,
     sources: DataFrame | None = None,
+    places: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``betweenness`` to a table of at most ``rows`` nodes, numbered in ``node``.
 
     It is the share of shortest paths between other nodes that pass through the node, out of all
     ordered pairs, connected or not. With ``sources``, a table of ``node``, only the paths that
-    start there are counted.
+    start there are counted. Here and below, ``places`` are as for ``in_tiles``.
     """
-    transit = _arc_flows(edges, by, sources).withColumnRenamed("tail", "node")
+    transit = _arc_flows(edges, by, sources, places).withColumnRenamed("tail", "node")
     transit = aggregate(transit, [*by, "node"], _transit="sum(transit)")
     joined = lookup_join(nodes, transit, [*by, "node"], "left", rows)
     counted = with_group_aggregates(joined, by, rows, _nodes="count(*)")
@@ -51,25 +49,24 @@ def node_betweenness(
     return counted.selectExpr(*nodes.columns, f"{share} AS betweenness")
 
 
-def edge_betweenness(edges: DataFrame, nodes: int) -> DataFrame:
+def edge_betweenness(edges: DataFrame, nodes: int, places: DataFrame | None = None) -> DataFrame:
     """The edges with the share of shortest paths among ``nodes`` nodes that use each."""
-    flows = _arc_flows(edges, (), None).selectExpr(
+    flows = _arc_flows(edges, (), None, places).selectExpr(
         "least(tail, head) AS src", "greatest(tail, head) AS dst", "km AS distance_km", "flow"
     )
     pairs = max(nodes * (nodes - 1), 1)
     return aggregate(flows, ["src", "dst", "distance_km"], edge_betweenness=f"sum(flow) / {pairs}")
 
 
-def paths_from(edges: DataFrame, origin: int) -> DataFrame:
+def paths_from(edges: DataFrame, origin: int, places: DataFrame | None = None) -> DataFrame:
     """``node``, ``km``, ``hops`` and ``previous`` for the other nodes that ``origin`` can reach.
 
     Among equally short paths the one with the fewest edges counts, then the lowest ``previous``.
     """
-    edges = materialise(edges)
-    arcs = assign(_both_ways(edges, ()), is_source=f"tail = {origin}")
-    reached = _distances_by_joins(arcs, ())
+    graph = in_tiles(_both_ways(materialise(edges), ()), (), places)
+    reached = graph.distances(graph.nodes.where(f"node = {origin}"))
     return aggregate(
-        _shortest_arcs(reached, arcs, ()).withColumnRenamed("head", "node"),
+        graph.shortest_arcs(reached).withColumnRenamed("head", "node"),
         ["node"],
         km="min(head_km)",
         hops="min(head_hops)",
@@ -82,7 +79,9 @@ def _both_ways(edges: DataFrame, carried: Sequence[str]) -> DataFrame:
     return edges.selectExpr(*carried, ends, "distance_km AS km")
 
 
-def _arc_flows(edges: DataFrame, by: Sequence[str], sources: DataFrame | None) -> DataFrame:
+def _arc_flows(
+    edges: DataFrame, by: Sequence[str], sources: DataFrame | None, places: DataFrame | None
+) -> DataFrame:
     """Partial sums of the paths on each arc: ``flow`` in all, ``transit`` from beyond its tail."""
     edges = materialise(edges)
     rows, limit = row_count(edges), broadcast_rows(edges.sparkSession)
@@ -101,7 +100,7 @@ def _arc_flows(edges: DataFrame, by: Sequence[str], sources: DataFrame | None) -
     if rows <= limit:
         return _flows_in_tasks(arcs, by, rows, most_sources)
     small = _flows_in_tasks(arcs.where(f"_edges <= {limit}"), by, rows, min(most_sources, limit))
-    return small.unionByName(_flows_in_batches(arcs.where(f"_edges > {limit}"), by))
+    return small.unionByName(_flows_in_tiles(arcs.where(f"_edges > {limit}"), by, places))
 
 
 def _flows_in_tasks(arcs: DataFrame, by: Sequence[str], rows: int, most_sources: int) -> DataFrame:
@@ -137,97 +136,17 @@ def _graph_of(block: pa.Table) -> tuple[pa.Table, Arcs, np.ndarray]:
     return block, graph, np.flatnonzero(block["is_source"].to_numpy()[graph.first_arc])
 
 
-def _distances_by_joins(arcs: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``source``, ``node``, ``km`` and ``hops``, extending the paths that improved last.
-
-    A step writes only those improvements. Earlier ones are merged when they are of like size, which
-    keeps them in a few tables and rewrites a row only a logarithmic number of times.
-    """
-    keys = [*by, "source", "node"]
-
-    def best_of(*tables: DataFrame) -> DataFrame:
-        offers = reduce(DataFrame.unionByName, tables)
-        return aggregate(offers, keys, best="min(struct(km, hops))").select(*keys, "best.*")
-
-    steps = materialise(arcs.selectExpr(*by, "tail AS node", "head", "km AS arc_km"))
-    starts = arcs.where("is_source").selectExpr(*by, "tail AS source", "tail AS node").distinct()
-    frontier, earlier, hops = materialise(assign(starts, km="0D", hops="0")), [], 0
-    while row_count(frontier):
-        earlier.append(frontier)
-        while len(earlier) > _UNMERGED and row_count(earlier[-2]) <= 2 * row_count(earlier[-1]):
-            earlier[-2:] = [materialise(best_of(*earlier[-2:]))]
-        hops += 1
-        offers = frontier.join(steps, [*by, "node"]).selectExpr(
-            *by, "source", "head AS node", "km + arc_km AS km", f"{hops} AS hops"
-        )
-        held = reduce(DataFrame.unionByName, earlier)
-        rivals = likely_matches(held, offers, f"xxhash64({', '.join(keys)})")
-        frontier = materialise(best_of(rivals, offers).where(f"hops = {hops}"))
-    return materialise(best_of(frontier, *earlier))
-
-
-def _shortest_arcs(reached: DataFrame, arcs: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per source, the arcs that lie on its shortest paths. They form no cycle."""
-
-    def at(end: str) -> DataFrame:
-        renamed = (f"node AS {end}", f"km AS {end}_km", f"hops AS {end}_hops")
-        return reached.selectExpr(*by, "source", *renamed)
-
-    return (
-        arcs.select(*by, "tail", "head", "km")
-        .join(at("tail"), [*by, "tail"])
-        .join(at("head"), [*by, "source", "head"])
-        .where(f"tail_km + km <= head_km * (1 + {TIE_TOLERANCE})")
-        .where("tail_km < head_km OR tail_km = head_km AND tail_hops < head_hops")
-    )
-
-
-def _flows_in_batches(arcs: DataFrame, by: Sequence[str]) -> DataFrame:
+def _flows_in_tiles(arcs: DataFrame, by: Sequence[str], places: DataFrame | None) -> DataFrame:
     """Add up the flows of as many batches of sources as keep each search within ``path_rows``."""
     arcs, key = materialise(arcs), [*by, "tail", "head", "km"]
-    nodes = aggregate(arcs, [*by, "tail"], is_source="any(is_source)")
+    nodes = aggregate(assign(arcs, node="tail"), [*by, "node"], is_source="any(is_source)")
     graphs = aggregate(nodes, by, pairs="count(*) * double(count_if(is_source))")
     pairs = aggregate(graphs, pairs="coalesce(sum(pairs), 0D)").first().pairs
-    batches = math.ceil(pairs / path_rows(arcs.sparkSession))
+    batches, graph = math.ceil(pairs / path_rows(arcs.sparkSession)), in_tiles(arcs, by, places)
+    sources = graph.nodes.join(nodes.where("is_source"), [*by, "node"], "semi")
     flows = arcs.selectExpr(*key, "0D AS flow", "0D AS transit")
     for batch in range(batches):
-        some = assign(arcs, is_source=f"is_source AND pmod(xxhash64(tail), {batches}) = {batch}")
-        both = flows.unionByName(_flows_by_joins(some, by))
+        some = sources.where(f"pmod(xxhash64(node), {batches}) = {batch}")
+        both = flows.unionByName(graph.flows(some))
         flows = materialise(aggregate(both, key, flow="sum(flow)", transit="sum(transit)"))
     return flows
-
-
-def _flows_by_joins(arcs: DataFrame, by: Sequence[str]) -> DataFrame:
-    """An arc carries the paths that reach its tail times the path shares that lie past its head."""
-    reached = _distances_by_joins(arcs, by)
-    shortest = _shortest_arcs(reached, arcs, by).select(*by, "source", "tail", "head", "km")
-    shortest = materialise(shortest)
-    keys = [*by, "source"]
-
-    starts = reached.where("node = source").selectExpr(*keys, "node", "1D AS amount")
-    paths = _propagate(starts, shortest.selectExpr(*keys, "tail AS node", "head AS next"), keys)
-    shares = assign(paths, amount="1 / amount")
-    ahead = _propagate(shares, shortest.selectExpr(*keys, "head AS node", "tail AS next"), keys)
-
-    return (
-        shortest.join(paths.selectExpr(*keys, "node AS tail", "amount AS paths"), [*keys, "tail"])
-        .join(ahead.selectExpr(*keys, "node AS head", "amount AS ahead"), [*keys, "head"])
-        .selectExpr(
-            *by,
-            "tail",
-            "head",
-            "km",
-            "paths * ahead AS flow",
-            "IF(tail = source, 0, paths * ahead) AS transit",
-        )
-    )
-
-
-def _propagate(amounts: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each node's own ``amount`` plus all that reaches it along acyclic links, once per path."""
-    place = [*keys, "node"]
-    waves = [materialise(amounts)]
-    while row_count(waves[-1]):
-        moved = waves[-1].join(links, place).selectExpr(*keys, "next AS node", "amount")
-        waves.append(materialise(aggregate(moved, place, amount="sum(amount)")))
-    return materialise(aggregate(reduce(DataFrame.unionByName, waves), place, amount="sum(amount)"))

@@ -46,7 +46,7 @@ def task_rows(spark: SparkSession) -> int:
 
 
 def path_rows(spark: SparkSession) -> int:
-    """The most pairs of source and node that a search of shortest paths by joins holds at once."""
+    """The most pairs of source and node that a search of shortest paths by tiles holds at once."""
     return int(spark.conf.get(PATH_ROWS, "1000000000"))
 
 

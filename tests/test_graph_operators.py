@@ -11,12 +11,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import GroupedData
 
-from kerbscope.operators import shortest_paths
+from kerbscope.operators import tiled_paths
 from kerbscope.operators.components import connected_components
 from kerbscope.operators.path_search import Arcs
 from kerbscope.operators.shortest_paths import edge_betweenness, node_betweenness, paths_from
 from kerbscope.operators.tours import order_greedily, shorten, with_legs
-from kerbscope.session import BROADCAST_ROWS, PATH_ROWS, session_conf
+from kerbscope.session import BROADCAST_ROWS, PATH_ROWS, TASK_ROWS, session_conf
 from tests import brute_force
 from tests.helpers import assert_rows, rows_of, table
 
@@ -98,7 +98,7 @@ def test_chosen_sources_count_only_their_own_paths(spark):
 
 
 def test_a_large_graph_is_walked_in_batches_of_sources(spark, monkeypatch):
-    monkeypatch.setattr(shortest_paths, "_UNMERGED", 1)
+    monkeypatch.setattr(tiled_paths, "_UNMERGED", 1)
     # The first way found from 0 to 2 is not the shortest.
     edges = [(0, 1, 1.0), (1, 2, 1.0), (0, 2, 3.0), (2, 3, 1.0)]
     _, along = brute_force.path_shares(edges)
@@ -127,6 +127,33 @@ def test_paths_from_one_origin_do_not_gather_the_graph_in_a_task(spark, monkeypa
     assert rows_of(paths_from(edges, 9)) == []
 
 
+def test_a_search_takes_a_round_for_each_tile_crossed_and_not_for_each_hop(spark, monkeypatch):
+    ids = random.Random(0).sample(range(1000), 300)
+    chain = table(spark, EDGES, [(*ends, 0.5) for ends in pairwise(ids)])
+    places = table(spark, "place long, node long", list(enumerate(ids)))
+    take_round, tiles = tiled_paths.TiledGraph._round, []
+
+    def watched_round(*arguments):
+        found = take_round(*arguments)
+        tiles.append({tile for (tile,) in rows_of(found.where("NOT is_offer"), "tile")})
+        return found
+
+    monkeypatch.setattr(tiled_paths.TiledGraph, "_round", watched_round)
+    expected = [(ids[hops], hops / 2, hops, ids[hops - 1]) for hops in range(1, 300)]
+    assert rows_of(paths_from(chain, ids[0], places)) == sorted(expected)
+    assert tiles == [{0}, {1}, {2}, set()]
+
+
+def test_tiles_and_whole_copies_agree_on_a_lattice_full_of_ties(spark):
+    draw, side = random.Random(2), 7
+    across = [(node, node + 1) for node in range(side * side) if (node + 1) % side]
+    down = [(node, node + side) for node in range(side * side - side)]
+    edges = table(spark, EDGES, [(*ends, draw.choice([1.0, 1.0, 2.0])) for ends in across + down])
+    whole = rows_of(edge_betweenness(edges, side * side))
+    with session_conf(spark, {BROADCAST_ROWS: "3", TASK_ROWS: "52"}):
+        assert_rows(rows_of(edge_betweenness(edges, side * side)), whole)
+
+
 def routes_of(spark, stop_lists):
     stops = "array<struct<rank int, lat double, lon double, score double>>"
     rows = [(n, 13.0, 77.5, listed) for n, listed in enumerate(stop_lists)]
