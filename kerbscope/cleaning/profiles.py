@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from kerbscope.functions.geo import in_box
 from kerbscope.functions.labels import is_one_of, parse_label_list
 from kerbscope.functions.literals import texts
-from kerbscope.functions.numbers import is_missing, percent_where
+from kerbscope.functions.numbers import is_missing, percent, percent_where
 from kerbscope.functions.times import parse_timestamp
 from kerbscope.operators.frames import aggregate, assign, with_scalars
 from kerbscope.settings import DEFAULTS, Settings
@@ -46,6 +46,17 @@ def schema_check(records: DataFrame) -> DataFrame:
     return with_scalars(counts, column_report(records))
 
 
+def record_sums(settings: Settings = DEFAULTS) -> dict[str, str]:
+    """What ``dataset_profile`` adds up over the raw records, for a scan that runs anyway."""
+    labels = parse_label_list("violation_type", settings.python_lists)
+    parking_labels = f"size(filter({labels}, label -> {is_one_of('label', settings.labels)}))"
+    return {
+        "raw_records": "1",
+        **{f"no_{name}": f"int({is_missing(name)})" for name in COORDINATES},
+        "outliers": f"IF({in_box(settings.box)}, 0, {parking_labels})",
+    }
+
+
 def dataset_profile(
     records: DataFrame, events: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -54,13 +65,16 @@ def dataset_profile(
     ``outlier_events_dropped`` counts the parking labels of records outside the box or without a
     position, before repeats are removed.
     """
-    labels = parse_label_list("violation_type", settings.python_lists)
-    parking_labels = f"size(filter({labels}, label -> {is_one_of('label', settings.labels)}))"
+    return profile_of_sums(assign(records, **record_sums(settings)), events)
+
+
+def profile_of_sums(sums: DataFrame, events: DataFrame) -> DataFrame:
+    """``dataset_profile``, from any partial sums of ``record_sums``."""
     before = aggregate(
-        records,
-        raw_records="count(*)",
-        **_NULL_SHARES,
-        outlier_events_dropped=f"coalesce(sum(IF({in_box(settings.box)}, 0, {parking_labels})), 0)",
+        sums,
+        raw_records="coalesce(sum(raw_records), 0)",
+        **{f"{c}_null_pct": percent(f"sum(no_{c})", "sum(raw_records)") for c in COORDINATES},
+        outlier_events_dropped="coalesce(sum(outliers), 0)",
     )
     after = aggregate(
         events,

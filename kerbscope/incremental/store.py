@@ -1,22 +1,23 @@
-"""The three growing tables of a city in one folder."""
+"""The growing tables of a city in one folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbscope.incremental import merges, refresh
+from kerbscope.incremental import merges, offenders, refresh
 from kerbscope.settings import DEFAULTS, Settings
 from kerbscope.sources.layered_table import LayeredTable
 
 
 class RecordStore:
-    """Events, newest record versions and grid cells. After a failure, just repeat the last call."""
+    """Events, newest record versions, cells and vehicles. After a failure, repeat the last call."""
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.settings = settings
         self.events = LayeredTable(spark, f"{folder}/events")
         self.versions = merges.version_table(spark, f"{folder}/versions")
         self.cells = refresh.cell_table(spark, f"{folder}/cells")
+        self.vehicles = offenders.offender_table(spark, f"{folder}/vehicles")
 
     def load(self, records: DataFrame) -> None:
         """Take in the first load."""
@@ -28,10 +29,11 @@ class RecordStore:
 
     def compact(self) -> None:
         """Save a snapshot of each table, so that reads need not combine many layers."""
-        for table in (self.events, self.versions, self.cells):
+        for table in (self.events, self.versions, self.cells, self.vehicles):
             table.compact()
 
     def _merge(self, delivery: DataFrame) -> None:
         merges.append_new_events(self.events, delivery, self.settings)
         merges.upsert_versions(self.versions, delivery)
         refresh.refresh_cells(self.cells, self.events, self.settings)
+        offenders.refresh_offenders(self.vehicles, self.events, self.settings)

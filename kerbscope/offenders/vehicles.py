@@ -17,6 +17,9 @@ from kerbscope.settings import DEFAULTS, Settings
 # Validation outcomes that void a ticket.
 _VOID_STATUSES = ("rejected", "duplicate")
 
+# Enough shares of one plate that they fall about evenly on the tasks.
+_SHARES_PER_TASK = 8
+
 
 def is_chronic(records: str, settings: Settings = DEFAULTS) -> str:
     """Whether a number of records makes a chronic offender."""
@@ -34,27 +37,60 @@ def repeat_offenders(
     events: DataFrame, settings: Settings = DEFAULTS, order: Sequence[str] = SOURCE_ORDER
 ) -> DataFrame:
     """Per plate: its tickets, first and last sighting, first few types, and the chronic flag."""
-    by_type = aggregate(
-        vehicle_records(events, order),
-        ["vehicle_number", "vehicle_type"],
-        records="count(id)",
+    return describe_vehicles(vehicle_tallies(events, settings, order), settings)
+
+
+def vehicle_tallies(
+    events: DataFrame, settings: Settings = DEFAULTS, order: Sequence[str] = SOURCE_ORDER
+) -> DataFrame:
+    """Per plate, figures that ``merged_tallies`` can combine with those of its other tickets.
+
+    A stand-in plate may hold much of the table and, as types are free text, any number of those. So
+    its tickets are dealt into shares, and each share is reduced to its smallest few types in the
+    task that removed its repeats. Only then do a plate's shares meet.
+    """
+    shares = _SHARES_PER_TASK * int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = ["vehicle_number", "_share"]
+    dealt = assign(events.where("vehicle_number IS NOT NULL"), _share=f"pmod(hash(id), {shares})")
+    records = first_per_key(dealt.repartition(*part), [*part, "id"], order)
+    is_listed = f"_type_no <= {settings.listed_vehicle_types}"
+    parts = aggregate(
+        assign(records, _type_no=f"dense_rank() {over(part, ['vehicle_type NULLS LAST'])}"),
+        part,
+        violation_records="count(id)",
         first_seen="min(created_datetime)",
         last_seen="max(created_datetime)",
+        listed_types=f"collect_set(vehicle_type) FILTER (WHERE {is_listed})",
     )
-    # Types are free text, so a stand-in plate may have any number. Only listed ones are gathered.
-    place = f"row_number() {over(['vehicle_number'], ['vehicle_type NULLS LAST'])}"
-    listed = f"collect_list(vehicle_type) FILTER (WHERE place <= {settings.listed_vehicle_types})"
+    return merged_tallies(parts, settings)
+
+
+def merged_tallies(tallies: DataFrame, settings: Settings = DEFAULTS, /, **more: str) -> DataFrame:
+    """One tally per plate from those of disjoint sets of its tickets, with ``more`` aggregates.
+
+    The smallest types of a union are among the smallest of its parts, so lists never grow.
+    """
+    types = "sort_array(array_distinct(flatten(collect_list(listed_types))))"
     return aggregate(
-        assign(by_type, place=place),
+        tallies,
         ["vehicle_number"],
-        violation_records="sum(records)",
+        violation_records="sum(violation_records)",
         first_seen="min(first_seen)",
         last_seen="max(last_seen)",
-        vehicle_types=f"array_join(sort_array({listed}), ', ')",
-        is_chronic_5_plus=is_chronic("sum(records)", settings),
+        listed_types=f"slice({types}, 1, {settings.listed_vehicle_types})",
+        **more,
     )
 
 
+def describe_vehicles(tallies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Tallies as rows of the vehicle table: with the types as one text, and the chronic flag."""
+    return assign(
+        tallies,
+        vehicle_types="array_join(listed_types, ', ')",
+        is_chronic_5_plus=is_chronic("violation_records", settings),
+    ).drop("listed_types")
+
+
 def top_offenders(offenders: DataFrame, count: int = 100) -> DataFrame:
     """The ``count`` vehicles with the most records, numbered in ``place``."""
     order = ["-violation_records", "vehicle_number"]

@@ -22,24 +22,16 @@ def median_bin(value: str) -> str:
     return f"coalesce(CAST(floor({scaled}) AS INT), 999999)"
 
 
-def exact_medians(
-    frame: DataFrame, by: Sequence[str], value: str, name: str, histogram: DataFrame | None = None
-) -> DataFrame:
+def exact_medians(frame: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
     """The median of ``value`` per group: the mean of the middle two if their number is even.
 
     A first scan builds a histogram and finds the bins that hold the middle. A second one puts
     only the distinct values of those bins in order. Nulls are skipped; a group of nothing else
     has no row, except that without ``by`` there is always one.
-
-    A caller that aggregates anyway can spare the first scan by passing the ``histogram``: per group
-    and ``bin``, which is ``median_bin``, the number of values ``in_bin``.
     """
     values = frame.selectExpr(f"{group_key(by)} AS _key", f"CAST({value} AS DOUBLE) AS _value")
     values = assign(values, _bin=median_bin("_value"))
-    if histogram is None:
-        bins = aggregate(values, ["_key", "_bin"], _in_bin="count(_value)")
-    else:
-        bins = histogram.selectExpr(f"{group_key(by)} AS _key", "bin AS _bin", "in_bin AS _in_bin")
+    bins = aggregate(values, ["_key", "_bin"], _in_bin="count(_value)")
     middle_bins = assign(
         bins.where("_in_bin > 0"),
         _below=f"sum(_in_bin) {over(['_key'], ['_bin'])} - _in_bin",
@@ -56,6 +48,16 @@ def exact_medians(
     return aggregate(middle, by, **{name: "(min(_value) + max(_value)) / 2"})
 
 
+def median_of_tallies(tallies: DataFrame, value: str, count: str, name: str) -> DataFrame:
+    """One row with the exact median, from a saved table of each distinct ``value``'s ``count``."""
+    rows = row_count(tallies)
+    counted = tallies.selectExpr(f"{value} AS _value", f"{count} AS _n").dropna()
+    placed = in_order(counted, [], ["_value"], rows).running_sums(_through="_n").result()
+    placed = with_group_aggregates(placed, [], rows, _total="sum(_n)")
+    middle = placed.where(_spans_middle("(_through - _n)", "_n"))
+    return aggregate(middle, **{name: "(min(_value) + max(_value)) / 2"})
+
+
 def _spans_middle(before: str, size: str) -> str:
     """Whether a run of ``size`` sorted values after ``before`` others holds a middle value."""
     return f"2 * {before} <= _total AND 2 * ({before} + {size}) >= _total"

@@ -18,13 +18,12 @@ from kerbscope.features.cells import cell_columns
 from kerbscope.features.fields import CELL_KEY, with_time_fields
 from kerbscope.features.time_counts import feature_summary
 from kerbscope.hotspots.clustering import drop_noise
-from kerbscope.incremental.merges import DELIVERY_ORDER, as_delivery
+from kerbscope.incremental.merges import DELIVERY_ORDER, as_delivery, event_index
+from kerbscope.incremental.offenders import refresh_offenders
 from kerbscope.incremental.refresh import cell_table, refresh_cells
-from kerbscope.offenders.vehicles import repeat_offenders
 from kerbscope.operators.frames import aggregate, assign, materialise, row_count
-from kerbscope.operators.joins import lookup_join, matching_rows, unseen_rows
+from kerbscope.operators.joins import lookup_join
 from kerbscope.plans import runs
-from kerbscope.plans.stages import arrival_order
 from kerbscope.session import side_by_side
 from kerbscope.settings import Settings
 from kerbscope.sources import formats, storage
@@ -46,10 +45,10 @@ def refresh_run(run: RunFolder, updates: DataFrame) -> None:
     """
     spark, settings, events = run.spark, runs.last_settings(run), run.events()
     note_path, before_path = f"{events.path}/refresh.json", f"{events.path}/ranks_before"
-    note = json.loads(storage.read_text(spark, note_path) or "{}")
+    note = storage.read_json(spark, note_path) or {}
     delivered = with_recovery_flags(as_delivery(updates), settings)
     delivered = clean_events(delivered, settings, DELIVERY_ORDER)
-    added = materialise(unseen_rows(delivered, events.read(), EVENT_KEY))
+    added = materialise(event_index(events).unseen(delivered, EVENT_KEY))
 
     if not note.get("is_open"):
         runs.require_finished(run)
@@ -61,7 +60,7 @@ def refresh_run(run: RunFolder, updates: DataFrame) -> None:
     if row_count(added) or events.last_layer() > note["since_layer"]:
         steps = {stage.name: stage.step for stage in runs.STAGES}
         steps["cleaning"] = partial(_add_events, added=added)
-        steps["features"] = partial(_update_features, since=note["since_layer"])
+        steps["features"] = _update_features
         runs.run_steps(run, settings, steps)
     changes = rank_changes(
         formats.load(spark, before_path),
@@ -112,17 +111,13 @@ def _ranked_cells(run: RunFolder) -> DataFrame:
 
 def _add_events(run: RunFolder, settings: Settings, added: DataFrame) -> None:
     events = run.events()
-    # A copy of the statistics outlasts a failure while they are being replaced.
-    first_load = RunFolder(run.spark, events.path)
-    if not first_load.has("cleaning_stats"):
-        first_load.save(cleaning_stats=run.load("cleaning_stats"))
     if row_count(added):
         events.write(added)
-    total = {"parking_violation_events": f"{row_count(events.read())}L"}
-    run.save(cleaning_stats=assign(first_load.load("cleaning_stats"), **total))
+    total = {"parking_violation_events": f"{event_index(events).rows()}L"}
+    run.save(cleaning_stats=assign(run.load("cleaning_stats"), **total))
 
 
-def _update_features(run: RunFolder, settings: Settings, since: int) -> None:
+def _update_features(run: RunFolder, settings: Settings) -> None:
     events = run.events()
     # Tallies hold only for the grid and the time zone that they were made with.
     variant = hashlib.sha256(f"{settings.grid_size} {settings.time_zone}".encode()).hexdigest()[:12]
@@ -135,24 +130,12 @@ def _update_features(run: RunFolder, settings: Settings, since: int) -> None:
     side_by_side(
         run.spark,
         update_cells,
-        partial(_update_offenders, run, settings, events.added(since, events.last_layer())),
+        partial(refresh_offenders, run.offenders(), events, settings),
         partial(_update_histograms, run, settings, f"{events.path}/hours-{variant}"),
     )
     run.save(feature_stats=feature_summary(run.load("cells"), run.load("offenders")))
 
 
-def _update_offenders(run: RunFolder, settings: Settings, added: DataFrame) -> None:
-    """Count only the vehicles with new events again, unless a failure has cost the saved table."""
-    events, plate = run.load("events"), ["vehicle_number"]
-    count = partial(repeat_offenders, settings=settings, order=arrival_order(events))
-    if not run.has("offenders"):
-        run.save(offenders=count(events))
-        return
-    touched = materialise(added.select(*plate).distinct())
-    others = lookup_join(run.load("offenders"), touched, plate, "anti")
-    run.save(offenders=materialise(others.union(count(matching_rows(events, touched, plate)))))
-
-
 def _update_histograms(run: RunFolder, settings: Settings, path: str) -> None:
     events, tallies = run.events(), LayeredTable(run.spark, path)
     covered, newest = tallies.last_layer(), events.last_layer()

@@ -7,7 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from kerbscope.cleaning.events import SOURCE_ORDER, clean_events, with_recovery_flags
-from kerbscope.cleaning.profiles import column_report, combined_column_report, dataset_profile
+from kerbscope.cleaning.profiles import (
+    column_report,
+    combined_column_report,
+    profile_of_sums,
+    record_sums,
+)
 from kerbscope.dashboard.map_layers import density_layer
 from kerbscope.features.cells import cell_features
 from kerbscope.features.time_counts import feature_summary, hour_histogram, weekday_histogram
@@ -19,19 +24,20 @@ from kerbscope.hotspots.clustering import (
     roll_up,
 )
 from kerbscope.hotspots.quality import sampled_silhouette
-from kerbscope.incremental.merges import DELIVERY_ORDER
+from kerbscope.incremental.merges import DELIVERY_ORDER, as_delivery
+from kerbscope.incremental.offenders import opening_offenders
 from kerbscope.network.graph import hotspot_graph
-from kerbscope.offenders.vehicles import repeat_offenders
 from kerbscope.operators.frames import assign, materialise, row_count, with_scalars
 from kerbscope.patrols.coverage import coverage_gain
 from kerbscope.patrols.routes import plan_routes, route_stops, unit_summaries
 from kerbscope.scoring.impact import score_hotspots, scoring_summary
 from kerbscope.session import side_by_side
 from kerbscope.settings import DEFAULTS, Settings
+from kerbscope.sources import formats
 from kerbscope.sources.csv_exports import EXPORT_PATTERN, read_exports
 from kerbscope.sources.run_folder import RunFolder
-from kerbscope.sources.schema import with_source_columns
-from kerbscope.validation.response import response_profile
+from kerbscope.sources.schema import UPDATE_SCHEMA, with_source_columns
+from kerbscope.validation.response import lag_tallies, response_figures
 
 EXPORT_ORDER = ("file_name", "record_no")
 
@@ -52,9 +58,9 @@ FEATURE_INPUTS = (
 def load_exports(run: RunFolder, path: str, pattern: str = EXPORT_PATTERN) -> None:
     """Save a CSV file or folder as ``records``, ``overlong_records`` and a ``file_report``."""
     exports = read_exports(run.spark, path, pattern)
-    run.save(
-        records=exports.records(), overlong_records=exports.overlong(), file_report=exports.report()
-    )
+    run.save(records=exports.records())
+    run.save(file_report=exports.report(run.load("records")))
+    run.save(overlong_records=exports.overlong(run.load("file_report")))
 
 
 def clean_exports(
@@ -66,24 +72,31 @@ def clean_exports(
     _clean(run, settings, run.load("records"), columns, path)
 
 
-def clean_table(run: RunFolder, settings: Settings, path: str) -> None:
-    """Stage 1 from a Parquet table of records. Unexpected columns are reported, not refused."""
-    records = run.spark.read.parquet(path)
+def clean_table(run: RunFolder, settings: Settings, path: str, updates: str | None = None) -> None:
+    """Stage 1 from a Parquet table of records. Unexpected columns are reported, not refused.
+
+    The deliveries in a table of ``updates`` count as if they followed the records.
+    """
+    records = run.spark.read.parquet(formats.data_folder(run.spark, path))
     columns = column_report(records.drop(*arrival_order(records)))
-    _clean(run, settings, with_source_columns(records), columns, path)
+    records = with_source_columns(records)
+    if updates:
+        later = as_delivery(run.spark.read.schema(UPDATE_SCHEMA).parquet(updates))
+        records = records.unionByName(later, allowMissingColumns=True)
+    _clean(run, settings, records, columns, path)
 
 
 def _clean(
     run: RunFolder, settings: Settings, records: DataFrame, columns: DataFrame, source: str
 ) -> None:
-    def save_events() -> DataFrame:
-        flagged = with_recovery_flags(records, settings)
-        run.save(events=clean_events(flagged, settings, arrival_order(records)))
-        return materialise(dataset_profile(records, run.load("events"), settings))
-
-    profile, response = side_by_side(
-        run.spark, save_events, lambda: materialise(response_profile(records, settings))
+    """Read the records twice: whole for the events, and a few columns for all statistics."""
+    events = clean_events(with_recovery_flags(records, settings), settings, arrival_order(records))
+    _, tallies = side_by_side(
+        run.spark,
+        lambda: run.save(events=events),
+        lambda: lag_tallies(records, settings, **record_sums(settings)),
     )
+    profile, response = profile_of_sums(tallies, run.load("events")), response_figures(tallies)
     origin = assign(columns, parking_labels=texts(sorted(settings.labels)), source=text(source))
     run.save(cleaning_stats=with_scalars(profile, response, origin))
 
@@ -93,10 +106,13 @@ def build_features(run: RunFolder, settings: Settings = DEFAULTS) -> None:
     events = run.load("events")
     run.save(
         cells=cell_features(events, settings),
-        offenders=repeat_offenders(events, settings, arrival_order(events)),
+        offenders=opening_offenders(events, settings, arrival_order(events)),
         hour_counts=hour_histogram(events, settings),
         weekday_counts=weekday_histogram(events, settings),
     )
+    if delivered := run.events().last_layer():
+        # An empty layer tells later refreshes that these deliveries are counted already.
+        run.offenders().write(run.offenders().read().limit(0), delivered)
     run.save(feature_stats=feature_summary(run.load("cells"), run.load("offenders")))
 
 

@@ -10,7 +10,7 @@ from kerbscope.functions.numbers import percent
 from kerbscope.functions.times import hours_between, month_of
 from kerbscope.operators.frames import aggregate, assign, materialise, with_scalars
 from kerbscope.operators.joins import attach_by_group
-from kerbscope.operators.statistics import at_levels, exact_medians, median_bin
+from kerbscope.operators.statistics import at_levels, exact_medians, median_of_tallies
 from kerbscope.settings import DEFAULTS, Settings
 from kerbscope.sources.schema import NO_JUNCTION
 
@@ -48,26 +48,34 @@ _LAG_COLUMNS = ("lag_count", _MEDIAN, "validation_lag_mean_hours")
 _QUANTILE_ACCURACY = 2000
 
 
-def follow_ups(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def follow_ups(records: DataFrame, settings: Settings = DEFAULTS, /, **more: str) -> DataFrame:
     """Per record its station, month, follow-up flags and hours from creation to validation."""
     timed = assign(records, created=read_time("created_datetime", settings))
     return timed.selectExpr(
         "police_station",
         f"{month_of('created', settings.time_zone)} AS month",
-        *(f"{condition} AS {name}" for name, condition in _SHARES.items()),
+        *(f"{value} AS {name}" for name, value in {**_SHARES, **more}.items()),
         f"{hours_between('created', read_time('validation_timestamp', settings))} AS lag_hours",
     )
 
 
+def lag_tallies(records: DataFrame, settings: Settings = DEFAULTS, /, **sums: str) -> DataFrame:
+    """The follow-up counts for each distinct lag, and any further ``sums``, from one scan."""
+    totals = {name: f"sum({name})" for name in sums}
+    facts = follow_ups(records, settings, **sums)
+    return materialise(aggregate(facts, ["lag_hours"], **_COUNTS, **totals))
+
+
+def response_figures(tallies: DataFrame) -> DataFrame:
+    """``response_profile`` of the records behind some ``lag_tallies``."""
+    median = median_of_tallies(tallies, "lag_hours", "lags", _MEDIAN)
+    profile = with_scalars(aggregate(tallies, **_FIGURES), median)
+    return profile.select(*_RATE_COLUMNS, "no_junction_pct", *_LAG_COLUMNS)
+
+
 def response_profile(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row of follow-up rates with the exact median and mean lag. Negative lags count."""
-    facts = follow_ups(records, settings)
-    bins = materialise(aggregate(assign(facts, bin=median_bin("lag_hours")), ["bin"], **_COUNTS))
-    # The bins are few, and in one partition they need no further shuffle.
-    bins = assign(bins.coalesce(1), in_bin="lags")
-    median = exact_medians(facts, (), "lag_hours", _MEDIAN, bins)
-    profile = with_scalars(aggregate(bins, **_FIGURES), median)
-    return profile.select(*_RATE_COLUMNS, "no_junction_pct", *_LAG_COLUMNS)
+    return response_figures(lag_tallies(records, settings))
 
 
 def station_response_report(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -10,11 +10,16 @@ import pytest
 from kerbscope.cleaning.events import clean_events
 from kerbscope.features.cells import cell_features
 from kerbscope.features.time_counts import hour_histogram
+from kerbscope.offenders import vehicles
 from kerbscope.offenders.vehicles import repeat_offenders, top_offenders
 from kerbscope.operators.joins import lookup_join
 from kerbscope.operators.radius_join import radius_join
+from kerbscope.plans import stages
 from kerbscope.session import BROADCAST_ROWS, new_work_folder, session_conf, shared_folder
+from kerbscope.settings import DEFAULTS
 from kerbscope.sources.dataset import Dataset
+from kerbscope.sources.run_folder import RunFolder
+from tests.helpers import records, rows_of
 
 NO_BROADCASTS = {BROADCAST_ROWS: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -63,6 +68,41 @@ def test_top_offenders_need_no_full_sort(events, plan_of):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
+def test_a_plate_with_countless_types_is_reduced_before_its_shares_meet(spark, monkeypatch):
+    crowded = spark.range(200_000).selectExpr(
+        "id AS source_order",
+        "string(id) AS id",
+        "'UNREADABLE' AS vehicle_number",
+        "nullif(concat('type ', id DIV 2), 'type 0') AS vehicle_type",
+        "timestamp_seconds(id) AS created_datetime",
+    )
+    merge, shuffled = vehicles.merged_tallies, []
+
+    def watched_merge(parts, *others):
+        shuffled.extend(types for (types,) in rows_of(parts, "listed_types"))
+        return merge(parts, *others)
+
+    monkeypatch.setattr(vehicles, "merged_tallies", watched_merge)
+    found = rows_of(repeat_offenders(crowded), "violation_records", "vehicle_types")
+    assert found == [(200_000, "type 1, type 10, type 100")]
+    assert len(shuffled) == 64 and set(map(len, shuffled)) == {3}
+
+
+def test_cleaning_reads_the_raw_records_twice(spark, tmp_path, monkeypatch):
+    raw, rows_read = records(spark, *[{}] * 10), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    watched = raw.mapInArrow(counted, raw.schema)
+    monkeypatch.setattr(stages, "with_source_columns", lambda _: watched)
+    raw.write.parquet(str(tmp_path / "raw"))
+    stages.clean_table(RunFolder(spark, str(tmp_path / "run")), DEFAULTS, str(tmp_path / "raw"))
+    assert rows_read.value == 20
+
+
 def test_a_large_radius_join_is_a_shuffled_equi_join(spark, events, plan_of):
     with session_conf(spark, NO_BROADCASTS):
         plan = plan_of(radius_join(events.select("latitude", "longitude"), 0.12, rows=11))

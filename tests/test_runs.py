@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import shutil
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -80,11 +81,11 @@ def test_a_run_saves_tables_headed_histograms_and_documents(spark, finished):
         2,
         6,
     ]
-    assert next(finished.glob("hour_counts/*.csv")).read_text().startswith(
+    assert next(finished.glob("hour_counts/v1/*.csv")).read_text().startswith(
         "hour,violation_events\n"
     )
     cleaning, scoring = (
-        json.loads(next(finished.glob(f"{stage}_stats/part-*.json")).read_text())
+        json.loads(next(finished.glob(f"{stage}_stats/v1/part-*.json")).read_text())
         for stage in ("cleaning", "scoring")
     )
     assert cleaning["extra_columns"] == ["shift"] and "location" in cleaning["missing_columns"]
@@ -132,7 +133,7 @@ def test_a_stage_runs_alone_with_settings_from_a_file(spark, folder, tmp_path, c
 
 
 def test_resuming_replaces_half_written_outputs(spark, folder):
-    (folder / "stops" / "_schema.json").write_text("")
+    (folder / "stops" / "v1" / "_schema.json").write_text("")
     run = RunFolder(spark, str(folder))
     with pytest.raises(MissingOutputError, match="stops"):
         Dashboard.load(run)
@@ -217,8 +218,8 @@ def test_an_interrupted_and_repeated_refresh_equals_a_run_over_everything(
 
     def spoil_the_offenders(frame, path, *others, **options):
         save(frame, path, *others, **options)
-        if path.endswith("offenders"):
-            (folder / "offenders" / formats.SCHEMA_FILE).write_text("")
+        if "offenders/v1/_deliveries/layer=" in path:
+            Path(path, formats.SCHEMA_FILE).write_text("")
             raise OSError("the disk is full")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk is full"):
@@ -238,7 +239,7 @@ def test_an_interrupted_and_repeated_refresh_equals_a_run_over_everything(
     assert files_in(folder) == refreshed
 
     later = delivery.selectExpr("'z' AS file_name", "update_order AS record_no", *SOURCE_COLUMNS)
-    run.load("records").union(later).write.parquet(str(tmp_path / "everything"))
+    run.load("records").drop("stored_name").union(later).write.parquet(str(tmp_path / "everything"))
     runs.run_stages(whole, runs.last_settings(run), runs.table_source(str(tmp_path / "everything")))
     for name in (name for stage in runs.STAGES[1:] for name in stage.tables):
         assert_rows(rows_of(run.load(name)), rows_of(whole.load(name)))
