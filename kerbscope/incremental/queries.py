@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbscope.features.cells import cell_columns
-from kerbscope.incremental import merges, refresh
+from kerbscope.incremental import merges, offenders, refresh
+from kerbscope.incremental.restating import RestatedEvents
 from kerbscope.session import new_work_folder
 from kerbscope.sources.dataset import Dataset
 from kerbscope.sources.layered_table import LayeredTable
@@ -57,3 +58,34 @@ def refresh_cell_features(spark: SparkSession, data_dir: str) -> DataFrame:
         refresh.refresh_cells(cells, events, data.settings)
     saved = cells.read().select(*cell_columns(), "added_events", "is_new_cell")
     return saved.drop("grid_lat", "grid_lon")
+
+
+def refresh_repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved vehicles after each delivery in turn, and which of them became chronic when."""
+    data, folder = Dataset(spark, data_dir), new_work_folder(spark, "offenders")
+    events = LayeredTable(spark, f"{folder}/events")
+    vehicles = offenders.offender_table(spark, f"{folder}/vehicles")
+    for delivery in (merges.first_load(data.records), *merges.each_delivery(data.updates)):
+        merges.append_new_events(events, delivery, data.settings)
+        offenders.refresh_offenders(vehicles, events, data.settings)
+    history = ("state.previous_records", "state.chronic_since_delivery")
+    return vehicles.read().select("*", *history).drop("state")
+
+
+def restate_corrected_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events kept by month once corrections are carried in, and those that were withdrawn."""
+    data = Dataset(spark, data_dir)
+    store = RestatedEvents(spark, new_work_folder(spark, "restated"), data.settings)
+    store.load(data.records)
+    store.correct(data.updates)
+    return store.changes().select(
+        "id",
+        "violation",
+        "change",
+        "month",
+        "latitude",
+        "longitude",
+        "vehicle_number",
+        "validation_status",
+        "created_datetime",
+    )
