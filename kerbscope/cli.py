@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbscope.catalog import named_queries
 from kerbscope.dashboard.saved_run import Dashboard, what_if_panels
 from kerbscope.hotspots.clustering import NoHotspotsError
+from kerbscope.incremental.restating import RestatedEvents
 from kerbscope.incremental.store import RecordStore
 from kerbscope.plans import recurring, runs
+from kerbscope.plans.publishing import PublishedRuns, readable_run
 from kerbscope.session import build_session
 from kerbscope.settings import DEFAULTS, Settings
 from kerbscope.sources import formats
@@ -71,8 +73,9 @@ def _parser() -> argparse.ArgumentParser:
         alone = add(stage.name, _run, f"Run only the stage that saves {', '.join(stage.tables)}.")
         _with_run_options(alone, reads_records=stage.step is None).set_defaults(stages=[stage.name])
 
+    _with_run_options(add("publish", _publish), reads_records=True)
     add("resume", _resume).add_argument("folder", help="the folder of the interrupted run")
-    add("dashboard", _dashboard).add_argument("folder", help="the folder of a finished run")
+    add("dashboard", _dashboard).add_argument("folder", help="a finished or published run")
 
     what_if = add("what-if", _what_if)
     what_if.add_argument("folder", help="the folder of a run with a current ranking")
@@ -88,6 +91,11 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--updates", help="a Parquet table of later deliveries")
     merge.add_argument("--compact", action="store_true", help="save snapshots for faster reads")
 
+    restate = _with_setting_options(add("restate", _restate))
+    restate.add_argument("folder", help="where the events are kept by month")
+    restate.add_argument("--records", help="the Parquet table of the first load")
+    restate.add_argument("--updates", help="a Parquet table of later deliveries")
+
     stream = _with_setting_options(add("stream", _stream))
     stream.add_argument("job", choices=[*_RECORD_JOBS, "hotspot-activity", "validation-matches"])
     stream.add_argument("folder", help="where the job keeps its tables and checkpoint")
@@ -123,7 +131,7 @@ def _with_run_options(
     parser.set_defaults(csv=None, table=None)
     if reads_records:
         source = parser.add_mutually_exclusive_group()
-        source.add_argument("--csv", help="a CSV export, or a folder to search for them")
+        source.add_argument("--csv", help="a CSV export, compressed or not, or a folder of them")
         source.add_argument("--table", help="a Parquet table of loaded records")
         parser.add_argument("--pattern", default=EXPORT_PATTERN, help="file names to search for")
     return _with_setting_options(parser)
@@ -131,17 +139,19 @@ def _with_run_options(
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run all five stages, or some of them, and print their statistics."""
-    run, source = RunFolder(spark, options.folder), None
-    if options.csv:
-        source = runs.csv_source(options.csv, options.pattern)
-    elif options.table:
-        source = runs.table_source(options.table)
+    run, source = RunFolder(spark, options.folder), _source(options)
     # Stages that build on saved outputs keep the settings that those were made with.
     settings = _settings(options, DEFAULTS if source else runs.last_settings(run))
     runs.run_stages(run, settings, source, options.stages)
     _print_document(runs.combined_statistics(run, options.stages))
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run all five stages, and show their outputs to readers only once all have finished."""
+    run = PublishedRuns(spark, options.folder).publish(_source(options), _settings(options))
+    _print_document(runs.combined_statistics(run))
+
+
 def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Finish an interrupted run from its saved tables."""
     run = RunFolder(spark, options.folder)
@@ -151,12 +161,12 @@ def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the dashboard's tables for a finished run."""
-    _print_panels(Dashboard.load(RunFolder(spark, options.folder)).panels())
+    _print_panels(Dashboard.load(readable_run(spark, options.folder)).panels())
 
 
 def _what_if(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show what clearing one hotspot of a saved run would remove and leave."""
-    _print_panels(what_if_panels(RunFolder(spark, options.folder), options.cluster_id))
+    _print_panels(what_if_panels(readable_run(spark, options.folder), options.cluster_id))
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -169,7 +179,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take a first load or later deliveries into saved events, record versions and cells."""
-    store = RecordStore(spark, options.folder, _settings(options, DEFAULTS))
+    store = RecordStore(spark, options.folder, _settings(options))
     if options.records:
         store.load(spark.read.schema(RECORD_SCHEMA).parquet(options.records))
     if options.updates:
@@ -178,6 +188,15 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
         store.compact()
 
 
+def _restate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep the events by month, and carry the corrections of later deliveries into them."""
+    store = RestatedEvents(spark, options.folder, _settings(options))
+    if options.records:
+        store.load(spark.read.schema(RECORD_SCHEMA).parquet(options.records))
+    if options.updates:
+        store.correct(spark.read.schema(UPDATE_SCHEMA).parquet(options.updates))
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job over the files that have arrived since it last ran."""
 
@@ -190,7 +209,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         schema = RECORD_SCHEMA if option == "records" else UPDATE_SCHEMA
         return Inbox(spark, needed(option), schema).stream()
 
-    settings = _settings(options, DEFAULTS)
+    settings = _settings(options)
     if options.job in _RECORD_JOBS:
         job, inputs = _RECORD_JOBS[options.job](spark, options.folder, settings), ["records"]
     elif options.job == "hotspot-activity":
@@ -215,7 +234,13 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _settings(options: argparse.Namespace, base: Settings) -> Settings:
+def _source(options: argparse.Namespace) -> runs.Step | None:
+    if options.csv:
+        return runs.csv_source(options.csv, options.pattern)
+    return runs.table_source(options.table) if options.table else None
+
+
+def _settings(options: argparse.Namespace, base: Settings = DEFAULTS) -> Settings:
     if options.settings:
         from_file = json.loads(options.settings.read_text(encoding="utf-8"))
         base = Settings.from_dict({**asdict(base), **from_file})

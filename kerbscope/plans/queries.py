@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbscope.operators.frames import aggregate, with_scalars
+from kerbscope.operators.frames import aggregate, materialise, with_scalars
 from kerbscope.plans import recurring, runs
+from kerbscope.plans.publishing import PublishedRuns, RunRejectedError
 from kerbscope.sources.dataset import Dataset
 from kerbscope.sources.run_folder import RunFolder
 
@@ -46,3 +50,21 @@ def refresh_hotspot_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     run = runs.run_dataset(data)
     recurring.refresh_run(run, data.updates)
     return run.load("rank_changes")
+
+
+def publish_run_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A failure drill: what readers get after a good run, a rerun that fails, and one that ends."""
+    data, location = Dataset(spark, data_dir), new_work_folder(spark, "published")
+    first_load = runs.table_source(data.path("violation_records"))
+    everything = runs.table_source(data.path("violation_records"), data.path("record_updates"))
+
+    def reject(run: RunFolder) -> None:
+        raise RunRejectedError(f"The drill stops the run in {run.path}.")
+
+    drill, seen = [(first_load, {}), (everything, {"clustering": reject}), (everything, {})], []
+    for number, (source, gates) in enumerate(drill, start=1):
+        with suppress(RunRejectedError):
+            PublishedRuns(spark, location).publish(source, data.settings, gates)
+        totals = PublishedRuns(spark, location).table_totals()
+        seen.append(materialise(totals.selectExpr(f"{number} AS after_run", "*")))
+    return reduce(DataFrame.union, seen)
