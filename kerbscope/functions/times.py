@@ -11,14 +11,50 @@ from kerbscope.functions.literals import text, texts
 DAY_PARTS = {"daytime": (9, 17), "overnight": (0, 7), "evening": (19, 23)}
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+MONTHS = (
+    "January",
+    "February",
+    "March",
+    "April",
+    "May",
+    "June",
+    "July",
+    "August",
+    "September",
+    "October",
+    "November",
+    "December",
+)
+
+# How spreadsheets in English show times, as layouts for ``parse_layouts``. None is read by default.
+SPREADSHEET_LAYOUTS = (
+    "D MMMM YYYY hh:mm:ss",
+    "MMM D, YYYY h:mm:ss A",
+    "M/D/YYYY h:mm A",
+    "DD-MMM-YYYY hh:mm:ss",
+    "YYYY-M-D h:m:s",
+)
 
 _DATE_AND_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::\d\d)?)"
 
-_LAYOUT_PARTS = {
-    "YYYY": r"(?<YYYY>(?!0000)\d{4})",
-    **{field: rf"(?<{field}>\d\d)" for field in ("MM", "DD", "hh", "mm", "ss")},
-    "Z": f"(?<Z>{_OFFSET}?)",
+# The symbols of a time layout, each with the field that it gives and the text that it accepts.
+_LAYOUT_SYMBOLS = {
+    "YYYY": ("year", r"(?!0000)\d{4}"),
+    "MMMM": ("month", f"(?i:{'|'.join(MONTHS)})"),
+    "MMM": ("month", f"(?i:{'|'.join(name[:3] for name in MONTHS)})"),
+    "MM": ("month", r"\d\d"),
+    "M": ("month", r"\d\d?"),
+    "DD": ("day", r"\d\d"),
+    "D": ("day", r"\d\d?"),
+    "hh": ("hour", r"\d\d"),
+    "h": ("hour", r"\d\d?"),
+    "mm": ("minute", r"\d\d"),
+    "m": ("minute", r"\d\d?"),
+    "ss": ("second", r"\d\d"),
+    "s": ("second", r"\d\d?"),
+    "A": ("half", "(?i:AM|PM)"),
+    "Z": ("zone", f"{_OFFSET}?"),
 }
 
 
@@ -33,24 +69,40 @@ def parse_timestamp(value: str) -> str:
 def parse_layouts(value: str, layouts: Sequence[str]) -> str:
     """The instant that text names in the first of ``layouts`` that reads all of it; else null.
 
-    In a layout ``YYYY``, ``MM``, ``DD``, ``hh``, ``mm`` and ``ss`` stand for so many digits, ``Z``
-    for an optional offset, and all else for itself. Time fields left out are 0, and no offset is
-    UTC.
+    In a layout ``YYYY``, ``MM``, ``DD``, ``hh``, ``mm`` and ``ss`` stand for so many digits, and
+    ``M``, ``D``, ``h``, ``m`` and ``s`` for one or two. ``MMMM`` is an English month name, ``MMM``
+    its first three letters, and ``A`` is AM or PM after an hour from 1 to 12, all in any case.
+    ``Z`` is an optional offset, and all else stands for itself. Time fields left out are 0, and no
+    offset is UTC.
     """
-
-    def parsed(layout: str) -> str:
-        parts = re.split(f"({'|'.join(_LAYOUT_PARTS)})", layout)
-        fields = parts[1::2]
-        if len(set(fields)) < len(fields) or not {"YYYY", "MM", "DD"} <= set(fields):
-            raise ValueError(f"The layout {layout!r} needs YYYY, MM and DD, and no field twice.")
-        body = "".join(_LAYOUT_PARTS.get(part) or re.escape(part) for part in parts)
-        pattern = text(rf"^{body}\z")
-        found = {"hh": "00", "mm": "00", "ss": "00", "Z": ""} | {f: f"${{{f}}}" for f in fields}
-        iso = text("{YYYY}-{MM}-{DD} {hh}:{mm}:{ss}{Z}".format(**found))
-        rewritten = f"regexp_replace({value}, {pattern}, {iso})"
-        return f"IF({value} RLIKE {pattern}, {parse_timestamp(rewritten)}, NULL)"
-
-    return f"coalesce({', '.join([*map(parsed, layouts), 'timestamp(NULL)'])})"
+    parsed = (_parse_layout(value, layout) for layout in layouts)
+    return f"coalesce({', '.join([*parsed, 'timestamp(NULL)'])})"
+
+
+def _parse_layout(value: str, layout: str) -> str:
+    parts = re.split(f"({'|'.join(_LAYOUT_SYMBOLS)})", layout)
+    symbols = {_LAYOUT_SYMBOLS[symbol][0]: symbol for symbol in parts[1::2]}
+    needed = {"year", "month", "day"} | ({"hour"} if "half" in symbols else set())
+    if len(symbols) < len(parts) // 2 or not needed <= set(symbols):
+        raise ValueError(
+            f"The layout {layout!r} needs YYYY, a month, a day, with A an hour, and no field twice."
+        )
+    parts[::2] = map(re.escape, parts[::2])
+    parts[1::2] = (f"({_LAYOUT_SYMBOLS[symbol][1]})" for symbol in parts[1::2])
+    pattern = text(rf"^{''.join(parts)}\z")
+
+    found = {"hour": "'0'", "minute": "'0'", "second": "'0'", "zone": "''"}
+    for group, field in enumerate(symbols, start=1):
+        found[field] = f"regexp_extract({value}, {pattern}, {group})"
+    if symbols["month"] in ("MMM", "MMMM"):
+        names = texts(name[:3].lower() for name in MONTHS)
+        found["month"] = f"array_position({names}, lower(left({found['month']}, 3)))"
+    if "half" in symbols:
+        hour, is_late = f"try_cast({found['hour']} AS INT)", f"upper({found['half']}) = 'PM'"
+        found["hour"] = f"IF({hour} > 0 AND {hour} < 13, {hour} % 12 + IF({is_late}, 12, 0), NULL)"
+    iso = """concat({year}, '-', {month}, '-', {day}, ' ', {hour}, ':', {minute}, ':', {second},
+                    IF({zone} = '', 'Z', {zone}))""".format(**found)
+    return f"IF({value} RLIKE {pattern}, try_cast({iso} AS TIMESTAMP), NULL)"
 
 
 def hours_between(start: str, end: str) -> str:

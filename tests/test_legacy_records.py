@@ -9,7 +9,7 @@ import pytest
 from kerbscope.cleaning.events import clean_events, with_recovery_flags
 from kerbscope.cleaning.queries import LEGACY_TIME_LAYOUTS
 from kerbscope.functions.labels import is_python_list, parse_label_list
-from kerbscope.functions.times import parse_layouts
+from kerbscope.functions.times import SPREADSHEET_LAYOUTS, parse_layouts
 from kerbscope.operators.frames import assign
 from kerbscope.settings import Settings
 from tests.helpers import records, rows_of, table
@@ -91,3 +91,29 @@ def test_the_data_set_regains_its_day_first_times(ask, answers, query):
     times = ("created_datetime", "validation_timestamp", "time_recovered")
     assert rows_of(ask(query), "source_order", "violation", *times) == expected
     assert any(row[-1] for row in expected)
+
+
+def test_month_names_short_fields_and_the_twelve_hour_clock(spark):
+    readable = {
+        "4 mARCH 2025 05:06:07": datetime(2025, 3, 4, 5, 6, 7),
+        "Mar 9, 2025 2:30:00 AM": datetime(2025, 3, 9, 2, 30),
+        "dec 31, 2025 12:00:01 am": datetime(2025, 12, 31, 0, 0, 1),
+        "3/4/2025 12:06 Pm": datetime(2025, 3, 4, 12, 6),
+        "11/04/2025 11:59 pm": datetime(2025, 11, 4, 23, 59),
+        "29-FEB-2024 23:59:59": datetime(2024, 2, 29, 23, 59, 59),
+        "2025-3-4 0:6:7": datetime(2025, 3, 4, 0, 6, 7),
+    }
+    unreadable = [
+        "29-FEB-2025 00:00:00",
+        "4 Marsh 2025 05:06:07",
+        "March 4, 2025 5:06:07 AM",
+        "3/4/2025 0:06 am",
+        "3/4/2025 13:06 pm",
+        "13/4/2025 5:06 am",
+        "2025-3-4 24:0:0",
+        "2025-3-4 5:6:60",
+        "2025-3-4 5:6:7\n",
+    ]
+    expected = readable | dict.fromkeys(unreadable)
+    texts = table(spark, "x string", [(text,) for text in expected])
+    assert dict(rows_of(assign(texts, at=parse_layouts("x", SPREADSHEET_LAYOUTS)))) == expected
