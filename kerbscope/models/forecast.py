@@ -20,7 +20,7 @@ from kerbscope.settings import DEFAULTS, Settings
 # The half-lives on trial, in days. The first is used when there is too little history to choose.
 _HALF_LIVES = (56, 14, 28, 112, 448)
 
-# After more days than this without a ticket in the whole city, the records are taken to start anew.
+# More days than this without a ticket in the whole city are a gap in the records, not quiet days.
 _LONGEST_LULL = 90
 
 
@@ -71,16 +71,16 @@ def forecast_cell_demand(
 
 
 def _city_calendar(daily: DataFrame) -> DataFrame:
-    """The city's events on every day since its records began, quiet days included.
+    """The city's events on every day of its history, quiet days included.
 
-    Tickets from before a long lull, such as those of a reset clock, do not stretch the calendar.
+    Every ticket is here, as in the cells' masses. Only the empty days of a gap between two tickets,
+    such as that after a reset clock, are not taken as observed.
     """
     busy = aggregate(daily.where("age > 0"), ["age"], events="sum(events)")
-    lulls = assign(busy, lull=f"lead(age) {over((), ['age'])} - age")
-    start = aggregate(lulls.where(f"lull IS NULL OR lull > {_LONGEST_LULL}"), oldest="min(age)")
-    quiet = start.selectExpr("explode(sequence(1, oldest)) AS age", "0L AS events")
-    days = aggregate(busy.union(quiet), ["age"], events="sum(events)", is_kept="min(events) = 0")
-    return materialise(days.where("is_kept"))
+    spans = assign(busy, next_age=f"lag(age, 1, 0) {over((), ['age'])}")
+    is_gap = f"next_age > 0 AND age - next_age > {_LONGEST_LULL}"
+    days = assign(spans, day=f"explode(sequence(IF({is_gap}, age, next_age + 1), age))")
+    return materialise(days.selectExpr("day AS age", "IF(day = age, events, 0) AS events"))
 
 
 def _weight(half_life: int) -> str:
