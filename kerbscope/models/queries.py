@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbscope.models import forecast, groupings, predictions, unseen_daytime
+from kerbscope.models import forecast, groupings, predictions, unseen_daytime, watched_daytime
 from kerbscope.plans.study import Study
 from kerbscope.sources.dataset import Dataset
 
@@ -49,5 +49,13 @@ def forecast_cell_demand(
 
 def estimate_unseen_daytime(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daytime violations that go unrecorded at each hotspot, given when patrols were there."""
+    study = Study.of(spark, data_dir, measures=()).keeping_events()
+    return watched_daytime.unseen_in_unwatched_daytime(
+        study.tagged_events, study.clustered_cells, Dataset(spark, data_dir).device_duties
+    )
+
+
+def unseen_daytime_from_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrecorded daytime violations for a city without duty logs, its effort read from tickets."""
     study = Study.of(spark, data_dir, measures=()).keeping_events("device_id")
     return unseen_daytime.estimate_unseen_daytime(study.tagged_events)

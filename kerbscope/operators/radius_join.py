@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from kerbscope.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
 from kerbscope.functions.literals import double
-from kerbscope.operators.frames import assign, materialise, row_count
+from kerbscope.functions.numbers import is_missing
+from kerbscope.operators.frames import aggregate, assign, materialise, row_count
 from kerbscope.operators.joins import broadcast_if_small
 
 _AXES = ("_x", "_y", "_z")
@@ -17,6 +18,9 @@ _AXES = ("_x", "_y", "_z")
 # Side of a bucket in radii. A point then looks into 3.4 buckets on average, and 8 at most.
 _BUCKET_SIDE = 4
 
+# Reaches are rounded up to powers of two on the unit sphere, of which the least is about 100 m.
+_LEAST_LEVEL = -16
+
 
 def radius_join(
     points: DataFrame, radius_km: float, by: Sequence[str] = (), rows: int | None = None
@@ -54,3 +58,28 @@ def radius_join(
     near = probes.join(broadcast_if_small(homes, rows), [*by, *_AXES]).drop(*_AXES)
     distance = haversine_km("src_latitude", "src_longitude", "dst_latitude", "dst_longitude")
     return assign(near, distance_km=distance).where(f"distance_km <= {double(radius_km)}")
+
+
+def reach_join(circles: DataFrame, points: DataFrame, rows: int) -> DataFrame:
+    """Each circle with each of at most ``rows`` points within its own ``radius_km``.
+
+    Both tables have ``latitude`` and ``longitude``, and the result has their other columns. A
+    circle with a null or NaN value holds nothing. Circles are sorted into classes whose radii
+    double, each with buckets of its own size, so a few large ones do not widen the others' search.
+    """
+    is_unknown = " OR ".join(map(is_missing, ("latitude", "longitude", "radius_km")))
+    chord = f"2 * sin(least(radius_km / {double(EARTH_RADIUS_KM)}, pi()) / 2) + 1e-12"
+    axes = dict(zip(_AXES, unit_vector("latitude", "longitude")))
+    probes = assign(circles.where(f"NOT ({is_unknown}) AND radius_km >= 0"), **axes, _reach=chord)
+    probes = assign(probes, _side=f"pow(2, greatest(ceil(log2(_reach)), {_LEAST_LEVEL}) + 1)")
+    sides = aggregate(probes, sides="collect_set(_side)").first().sides or [1.0]
+    for axis in _AXES:
+        first, last = (f"floor(({axis} {sign} _reach) / _side)" for sign in "-+")
+        probes = assign(probes, **{axis: f"explode(sequence({first}, {last}))"})
+
+    homes = assign(points, _side=f"explode(array({', '.join(map(double, sides))}))")
+    homes = assign(homes, **{axis: f"floor({at} / _side)" for axis, at in axes.items()})
+    homes = homes.withColumnsRenamed({"latitude": "_lat", "longitude": "_lon"})
+    near = probes.join(broadcast_if_small(homes, rows * len(sides)), ["_side", *_AXES])
+    within = near.where(f"{haversine_km('latitude', 'longitude', '_lat', '_lon')} <= radius_km")
+    return within.drop("_side", *_AXES, "_reach", "latitude", "longitude", "_lat", "_lon")

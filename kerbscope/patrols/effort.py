@@ -10,11 +10,21 @@ from kerbscope.operators.joins import lookup_join
 from kerbscope.operators.ordering import in_order
 from kerbscope.settings import DEFAULTS, Settings
 
-_HOUR = 3_600_000_000
-_DAY = 24 * _HOUR
+HOUR_MICROS = 3_600_000_000
+DAY_MICROS = 24 * HOUR_MICROS
 _WATCH_KEY = ("police_station", "device_id")
 
 
+def duty_spans(duties: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The stays that have a device and a length, with ``began`` and ``ended`` in microseconds."""
+    spans = assign(
+        duties,
+        began=f"unix_micros({read_time('started_at', settings)})",
+        ended=f"unix_micros({read_time('ended_at', settings)})",
+    )
+    return spans.where("device_id IS NOT NULL AND ended > began")
+
+
 def effort_by_hour(
     duties: DataFrame, events: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -26,12 +36,7 @@ def effort_by_hour(
     Starts, ends and tickets are swept in time order, so no ticket is ever paired with a duty and a
     device that holds much of both tables is shared among tasks.
     """
-    spans = duties.selectExpr(
-        *_WATCH_KEY,
-        f"unix_micros({read_time('started_at', settings)}) AS began",
-        f"unix_micros({read_time('ended_at', settings)}) AS ended",
-    )
-    spans = materialise(spans.where("device_id IS NOT NULL AND ended > began"))
+    spans = materialise(duty_spans(duties, settings).select(*_WATCH_KEY, "began", "ended"))
     edges = spans.selectExpr(*_WATCH_KEY, "stack(2, began, 1, ended, -1) AS (at, step)")
     served = aggregate(spans, ["device_id"], stations="collect_set(struct(police_station))")
     tickets = events.selectExpr("source_order", "device_id", "unix_micros(created_datetime) AS at")
@@ -46,23 +51,23 @@ def effort_by_hour(
     signed = assign(
         swept.result(),
         sign="int(open - net > 0) - int(open > 0)",
-        own_hour=f"pmod(at, {_DAY}) DIV {_HOUR}",
+        own_hour=f"pmod(at, {DAY_MICROS}) DIV {HOUR_MICROS}",
     )
     sums = aggregate(
         signed,
         ["police_station", "own_hour"],
         signs="sum(sign)",
-        days=f"sum(sign * ((at - pmod(at, {_DAY})) DIV {_DAY}))",
-        micros=f"sum(CAST(sign * pmod(at, {_HOUR}) AS DECIMAL(20, 0)))",
+        days=f"sum(sign * ((at - pmod(at, {DAY_MICROS})) DIV {DAY_MICROS}))",
+        micros=f"sum(CAST(sign * pmod(at, {HOUR_MICROS}) AS DECIMAL(20, 0)))",
         tickets="sum(IF(open > 0, tickets, 0))",
     )
     # Up to an instant, an hour of the day has passed once a day, and perhaps on its own day too.
     whole_hours = "CAST(days + IF(hour < own_hour, signs, 0) AS DECIMAL(20, 0))"
-    passed = f"{whole_hours} * {_HOUR} + IF(hour = own_hour, micros, 0)"
+    passed = f"{whole_hours} * {HOUR_MICROS} + IF(hour = own_hour, micros, 0)"
     hours = aggregate(
         assign(sums, hour="explode(sequence(0, 23))"),
         ["police_station", "hour"],
-        duty_hours=f"double(sum({passed})) / {_HOUR}",
+        duty_hours=f"double(sum({passed})) / {HOUR_MICROS}",
         tickets="sum(IF(hour = own_hour, tickets, 0))",
     )
     return assign(hours, tickets_per_hour="try_divide(tickets, duty_hours)")

@@ -63,7 +63,8 @@ class Dataset:
     def device_duties(self) -> DataFrame:
         """The logged stays of the ticketing devices, with their times still as text."""
         fields = "device_id string, police_station string, started_at string, ended_at string"
-        return self._read("device_duties", fields)
+        area = "latitude double, longitude double, radius_km double"
+        return self._read("device_duties", f"{fields}, {area}")
 
     @cached_property
     def settings(self) -> Settings:

@@ -17,6 +17,7 @@ from kerbscope.hotspots.clustering import cluster_cells
 from kerbscope.hotspots.density_peaks import cluster_by_peaks
 from kerbscope.models import forecast, groupings, predictions
 from kerbscope.models.unseen_daytime import estimate_unseen_daytime
+from kerbscope.models.watched_daytime import unseen_in_unwatched_daytime
 from kerbscope.network import centrality
 from kerbscope.network.graph import hotspot_graph
 from kerbscope.offenders import plates, sketches
@@ -291,6 +292,15 @@ def test_days_without_tickets_count_as_zeros_but_a_reset_clock_adds_none(spark):
     assert found == pytest.approx([0, 0, 0, 0, 0, 0, 10], abs=0.05)
 
 
+def test_after_a_gap_in_the_records_the_cells_still_add_up_to_the_city(spark):
+    old = [{"created_datetime": f"2025-03-{day:02d} 10:00:00"} for day in range(1, 22)]
+    new = {"created_datetime": "2025-06-30 10:00:00", "latitude": 12.8}
+    raw = records(spark, *old * 10, *[new] * 10)
+    week = forecast.forecast_cell_demand(clean_events(raw), JULY, 7)
+    totals = rows_of(week.groupBy("forecast_date").sum("forecast_events"))
+    assert [total for _, total in totals] == pytest.approx([10] * 7)
+
+
 def test_peaks_separate_a_dense_centre_and_still_find_a_sparse_suburb(spark):
     def hill(name, row, col, step, height):
         offsets = [(north, east) for north in range(-2, 3) for east in range(-2, 3)]
@@ -348,7 +358,7 @@ def test_withheld_daytime_patrols_are_estimated_from_the_rest(spark):
         assert hotspot.unseen_low < truth[hotspot.cluster_id] < hotspot.unseen_high
 
 
-@pytest.mark.parametrize("query", ["estimate_unseen_daytime"])
+@pytest.mark.parametrize("query", ["unseen_daytime_from_tickets"])
 def test_every_hotspot_gets_a_daytime_estimate_within_its_range(ask, answers, query):
     found = ask(query)
     exact = answers.rows(
@@ -359,6 +369,48 @@ def test_every_hotspot_gets_a_daytime_estimate_within_its_range(ask, answers, qu
     assert all(0 <= low <= estimate <= high for low, estimate, high in ranges)
 
 
+@pytest.mark.parametrize("query", ["estimate_unseen_daytime"])
+def test_watched_daytime_is_exact_and_predicts_the_withheld_days(ask, answers, query):
+    answers.assert_matches("watched_daytime", ask(query).select(range(6)))
+    found = ask(query).to_pandas()
+    total = found.sum()
+    pooled = (total.watched_events - total.withheld_events) / (
+        total.watched_hours - total.withheld_hours
+    )
+    error, naive = (
+        (estimate - found.withheld_events).abs().sum()
+        for estimate in (found.withheld_estimate, pooled * found.withheld_hours)
+    )
+    assert np.isfinite(found.events_per_hour).all() and found.events_per_hour.ge(0).all()
+    assert total.withheld_estimate == pytest.approx(total.withheld_events, rel=0.3)
+    assert error <= 0.8 * naive
+
+
+def test_watched_daytime_worked_by_hand(spark, either_plan):
+    def estimate(*withheld):
+        times = ["03 09:30", "03 10:30", "03 11:00", "04 09:00", *withheld]
+        tickets = [{"created_datetime": f"2025-03-{time}:00"} for time in times]
+        events = clean_events(records(spark, *tickets, {"latitude": 12.8}))
+        cells = assign(cell_features(events, measures=()), cluster_id="bigint(latitude < 12.9)")
+        cells = materialise(cells)
+        return rows_of(unseen_in_unwatched_daytime(tag_events(events, cells), cells, duties))
+
+    # Two stays that overlap, one over a day without events, one out of reach and one nowhere.
+    stays = [
+        ("03 08:00", "03 10:00", 13.0, 0.1),
+        ("03 09:30", "03 11:00", 13.01, 1.5),
+        ("03 17:30", "06 12:00", 13.0, 0.0),
+        ("03 12:00", "03 13:00", 13.01, 1.0),
+        ("03 14:00", "03 15:00", 13.0, math.nan),
+    ]
+    duties = table(spark, "a string, b string, latitude double, radius_km double", stays)
+    times = {"started_at": "'2025-03-' || a || ':00'", "ended_at": "'2025-03-' || b || ':00'"}
+    duties = assign(duties, **times, device_id="'D'", longitude="77.5D")
+    quiet, busy = estimate(), estimate("04 17:59", "04 18:00")
+    assert_rows([row[:6] for row in busy], [(0, 11.5, 6.5, 4, 9, 2), (1, 0, 18, 0, 0, 0)])
+    assert_rows([row[6:] for row in quiet], [row[6:] for row in busy])
+
+
 def test_lag_quantiles_keep_a_null_station_and_drop_one_without_lags(spark):
     raw = records(
         spark,
