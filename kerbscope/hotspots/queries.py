@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbscope.features.cells import cell_features
-from kerbscope.hotspots import clustering, density_peaks, persistence, quality
+from kerbscope.hotspots import clustering, density_peaks, persistence, quality, significance
 from kerbscope.plans import stages
 from kerbscope.plans.study import Study
 from kerbscope.sources.run_folder import RunFolder
@@ -76,3 +76,8 @@ def variable_density_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hotspots that each choose their own radius, small in the centre and wide in the suburbs."""
     cells = Study.of(spark, data_dir, measures=()).cells
     return density_peaks.peak_hotspots(density_peaks.cluster_by_peaks(cells))
+
+
+def space_time_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and in which weeks violations concentrate more than chance explains."""
+    return significance.space_time_significance(Study.of(spark, data_dir).events)
