@@ -104,13 +104,21 @@ def in_order(
 ) -> OrderedGroups:
     """Order each group by ascending expressions that leave no ties.
 
-    Unless ``rows`` shows that the table fits one task, it is split into even ranges and
-    checkpointed. Only a group at the end of a range can be cut, so the slices are few.
+    Unless ``rows`` shows that the table fits one task, this is ``in_ranges``.
     """
-    spark = frame.sparkSession
-    if rows is not None and rows <= task_rows(spark):
+    if rows is not None and rows <= task_rows(frame.sparkSession):
         return OrderedGroups(frame, by, order)
+    return in_ranges(frame, by, order, rows)
+
 
+def in_ranges(
+    frame: DataFrame, by: Sequence[str], order: Sequence[str], rows: int | None = None
+) -> OrderedGroups:
+    """Order each group by splitting the table into even ranges, which are checkpointed.
+
+    Only a group at the end of a range can be cut, so the slices are few.
+    """
+    spark = frame.sparkSession
     needed = math.ceil((rows or 0) / task_rows(spark))
     ranges = max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
     spread = frame.repartitionByRange(ranges, *map(F.expr, [*by, *order]))
