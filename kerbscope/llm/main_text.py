@@ -3,22 +3,22 @@
 With the markup stripped, a page is a column of lines: long and close together in the article, short
 and far apart around it. Summed over a sliding window, their lengths surge where the article begins
 and dive to nothing where it ends (Chen, "General web page text extraction based on the line block
-distribution function", 2010). Pages are often served without line breaks, so lines are laid out
-from the tags: one for each block of text, and blank ones where the page changes container.
+distribution function", 2010). Tags and names only space and weigh the lines. No name removes any,
+so an article is found whatever its containers are called.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kerbscope.llm.batches import map_texts
 from kerbscope.llm.inputs import with_inputs
+from kerbscope.llm.line_blocks import Stretch, stretches_of
 from kerbscope.llm.markup import Block, Element, text_blocks
 from kerbscope.operators.frames import assign
 
@@ -62,132 +62,113 @@ def extract_main_text(pages: DataFrame, method: LineBlocks = LineBlocks()) -> Da
 
 
 def main_text(page: str, method: LineBlocks = LineBlocks()) -> str:
-    """The text of one page's strongest surge, the first of equals, and of what continues it."""
+    """The text from the first to the last dive of what continues a page's strongest surge."""
     blocks = text_blocks(page)
-    peaks, stretches = _stretches(_lay_out(blocks, method.window), method.window)
-    if not stretches:
+    stretches = stretches_of(blocks, method.window)
+    if not (surges := _surges(stretches, method.surge_chars)):
         return ""
-    least = min(method.surge_chars, max(peaks))
-    surges = [
-        at
-        for at, stretch in enumerate(stretches)
-        if peaks[at] >= least or any(line.is_title or line.element.in_main for line in stretch)
+    top = next((block for block in blocks if not block.furniture), blocks[0])
+    main = max(surges, key=lambda surge: _claim(surge, top))
+    if _is_bare_title(main):
+        main = max(stretches[stretches.index(main) + 1 :], key=lambda s: s.size, default=main)
+
+    # Furniture that lost to the main surge is a dive within the article, like a list of links.
+    kinds = (None, main.longest.furniture)
+    level = [stretch for stretch in stretches if stretch.longest.furniture in kinds]
+    is_surge = set(surges) | {main}
+    rising = {at for at, stretch in enumerate(level) if stretch in is_surge}
+    own = _article_parts(level, rising, level.index(main), method.surge_chars)
+    articles = {level[at].home.article for at in own}
+    kept = [stretch for stretch in level[own[0] : own[-1] + 1] if stretch.home.article in articles]
+    if own[0] and _is_bare_title(level[own[0] - 1]) and not any(part.has_title for part in kept):
+        kept.insert(0, level[own[0] - 1])
+    return "\n".join(line.text for stretch in kept for line in stretch.lines)
+
+
+def _surges(stretches: list[Stretch], surge_chars: int) -> list[Stretch]:
+    """The stretches that reach the threshold. Only what seems no furniture may fall short of it."""
+    highest = max((s.peak for s in stretches if not s.longest.furniture), default=0)
+
+    def stands_out(stretch: Stretch) -> bool:
+        return stretch.peak == highest or stretch.has_title or stretch.home.in_main
+
+    return [
+        stretch
+        for stretch in stretches
+        if stretch.peak >= surge_chars or (not stretch.longest.furniture and stands_out(stretch))
     ]
-    main = max(surges, key=lambda at: _claim(stretches[at], blocks[0]))
-    own = _article_parts(stretches, set(surges), main)
-    articles = {stretches[at][0].element.article for at in own}
-    kept = [line for stretch in stretches[own[0] : own[-1] + 1] for line in stretch]
-    kept = [line for line in kept if line.element.article in articles]
-    if own[0] and _is_title_of(stretches[own[0] - 1], kept):
-        kept = stretches[own[0] - 1] + kept
-    return "\n".join(line.text for line in kept)
-
-
-def _lay_out(blocks: list[Block], window: int) -> list[Block | None]:
-    """The page's lines, with None for a blank one."""
-    lines, sizes = blocks[:1], Counter(block.element.box for block in blocks)
-    for before, block in zip(blocks, blocks[1:]):
-        lines += [None] * _blank_lines(before.element, block.element, sizes, window) + [block]
-    return lines
-
-
-def _blank_lines(before: Element, after: Element, sizes: Counter[Element], window: int) -> int:
-    """One for each container entered or left, and a whole window between unrelated ones."""
-    if before.article is not after.article:
-        return window
-    outer, inner = sorted((before.box, after.box), key=lambda box: box.depth)
-    if outer is inner or after.article:
-        return 0
-    are_alike = (outer.tag, outer.classes) == (inner.tag, inner.classes)
-    if are_alike and outer.parent.box is inner.parent.box:
-        are_cells = sizes[outer] == sizes[inner] == 1 and outer.depth > 1
-        are_parts = outer.classes and not (outer.holds_title or inner.holds_title)
-        if are_cells or are_parts or outer.tag == "section":
-            return 1
-    steps = min(inner.depth - outer.depth, window)
-    for _ in range(steps):
-        inner = inner.parent.box
-    return steps if inner is outer else window
-
-
-def _stretches(lines: list[Block | None], window: int) -> tuple[list[int], list[list[Block]]]:
-    """From each rise of the window sums to the next dive: their peak, and the blocks between."""
-    lengths = [0, *accumulate(map(_length, [*lines, *[None] * window]))]
-    sums = [lengths[at + window] - lengths[at] for at in range(len(lines))]
-    peaks, stretches = [], []
-    for has_text, places in groupby(range(len(lines)), key=lambda at: sums[at] > 0):
-        if has_text:
-            filled = [at for at in places if _length(lines[at])]
-            peaks.append(max(sums[at] for at in filled))
-            stretches.append([line for line in lines[filled[0] : filled[-1] + 1] if line])
-    return peaks, stretches
 
 
-def _length(line: Block | None) -> int:
-    """The characters outside links. Mostly links count as blank, unless they are plainly prose."""
-    if line is None:
-        return 0
-    if line.is_title or (line.element.article and line.element.in_paragraph):
-        return len(line.text)
-    return len(line.text) - line.link_chars if 2 * line.link_chars <= len(line.text) else 0
-
-
-def _claim(surge: list[Block], top: Block) -> tuple[bool, int]:
+def _claim(surge: Stretch, top: Block) -> tuple[bool, float]:
     """A title with text under it comes first, then the amount of text, more so in a main element.
 
     A title with one line at the very top may be just the site's name and motto.
     """
-    in_main = surge[0].element.in_main
-    least_blocks = 3 if surge[0] is top and not in_main else 2
-    is_titled = len(surge) >= least_blocks and any(block.is_title for block in surge)
-    return is_titled, sum(map(_length, surge)) * (4 if in_main else 1)
+    in_main, is_plain = surge.home.in_main, not surge.longest.furniture
+    least_lines = 3 if surge.lines[0] is top and not in_main else 2
+    is_titled = is_plain and surge.has_title and len(surge.lines) >= least_lines
+    return is_titled, surge.size * (4 if in_main and is_plain else 1)
+
+
+def _is_bare_title(stretch: Stretch) -> bool:
+    return all(line.is_title for line in stretch.lines)
 
 
-def _article_parts(stretches: list[list[Block]], surges: set[int], main: int) -> list[int]:
+def _article_parts(
+    stretches: list[Stretch], surges: set[int], main: int, surge_chars: int
+) -> list[int]:
     """In order, the stretches that make one article with the ``main`` one.
 
-    These are the ones under the title's container, and beyond it every surge that has several
-    paragraphs or is much longer. Only a main or article element can tell that an article has ended.
+    These are the ones under the title's container. Beyond it a surge counts if it is much longer,
+    or if it has several paragraphs and either stands in a like container or follows a mere opening.
     """
     if len(stretches) == 1:
         return [main]
-    sizes = [sum(map(_length, stretch)) for stretch in stretches]
-    homes = [max(stretch, key=_length).element for stretch in stretches]
-    home, (start, title) = homes[main], _nearest_title(stretches[: main + 1], homes[main])
+    home = stretches[main].home
+    start, title = _nearest_title(stretches[: main + 1], home)
 
     def around(body: int) -> set[int]:
-        held = _under_title(stretches, title, homes[body])
+        held = _under_title(stretches, title, stretches[body].home)
         return {
             at
             for at, stretch in enumerate(stretches)
             if at == body
-            or _shares_container(stretch, homes[body])
-            or (at in held and at in surges and (at >= start or _has_paragraphs(stretch)))
-            or (at in held and at >= start and homes[at].in_paragraph)
+            or _shares_container(stretch, stretches[body].home)
+            or (at in held and at in surges and (at >= start or stretch.has_paragraphs))
+            or (at in held and at >= start and stretch.home.in_paragraph)
         }
 
+    def size(parts: set[int]) -> float:
+        return sum(stretches[at].size for at in parts)
+
     own = around(main) | ({start} if title else set())
-    size = sum(sizes[at] for at in own)
-    others = [at for at in surges - own if homes[at].in_main or not home.in_main]
+    much_longer = _MUCH_LONGER * max(size(own), surge_chars)
+    is_opening = size(own) < surge_chars or not any(stretches[at].has_paragraphs for at in own)
+    others = {at for at in surges - own if stretches[at].home.in_main or not home.in_main}
     for at in others:
-        follows = not home.article and (at >= start or any(line.is_title for line in stretches[at]))
-        is_body = sizes[at] > _MUCH_LONGER * size or (follows and _has_paragraphs(stretches[at]))
-        if is_body and not homes[at].article:
+        other = stretches[at]
+        is_sequel = at >= start and (is_opening or _are_alike(home.box, other.home.box))
+        goes_on = not home.article and other.has_paragraphs and (is_sequel or other.has_title)
+        if (other.size > much_longer or goes_on) and not other.home.article:
             own.add(at)
-    own |= around(max(sorted(own), key=sizes.__getitem__))
+    own |= around(max(sorted(own), key=lambda at: stretches[at].size))
     # Article elements after unmarked text are teasers, unless that text is just their opening.
-    marked = [at for at in others if at >= start and homes[at].article and not home.article]
-    if sum(sizes[at] for at in marked) > sum(sizes[at] for at in own):
-        own.update(marked)
-    return sorted(own)
+    marked = {at for at in others if at >= start and stretches[at].home.article}
+    return sorted(own | marked if not home.article and size(marked) > size(own) else own)
+
 
+def _are_alike(one: Element, other: Element) -> bool:
+    """Whether two containers are sections, or differ at most by a number in their class."""
+    kinds = {(box.tag, re.sub(r"\d+", "", box.classes)) for box in (one, other)}
+    return len(kinds) == 1 or one.tag == other.tag == "section"
 
-def _nearest_title(stretches: list[list[Block]], home: Element) -> tuple[int, Element | None]:
+
+def _nearest_title(stretches: list[Stretch], home: Element) -> tuple[int, Element | None]:
     """The last stretch with a title that may head ``home``, and the title; else 0 and None."""
     titles = [
         (at, line.element)
         for at, stretch in enumerate(stretches)
-        for line in stretch
+        for line in stretch.lines
         if line.is_title
         and line.element.article in (None, home.article)
         and (line.element.in_main or not home.in_main)
@@ -195,12 +176,12 @@ def _nearest_title(stretches: list[list[Block]], home: Element) -> tuple[int, El
     return titles[-1] if titles else (0, None)
 
 
-def _under_title(stretches: list[list[Block]], title: Element | None, home: Element) -> set[int]:
+def _under_title(stretches: list[Stretch], title: Element | None, home: Element) -> set[int]:
     """The stretches in the main element, or in the container of both the title and ``home``.
 
     Those in article elements are left out. The whole page counts only if the title is in no other.
     """
-    lines = [(at, line.element) for at, stretch in enumerate(stretches) for line in stretch]
+    lines = [(at, line.element) for at, stretch in enumerate(stretches) for line in stretch.lines]
     lines = [(at, element) for at, element in lines if not element.article]
     if home.in_main and not (title or home).article:
         return {at for at, element in lines if element.in_main}
@@ -219,18 +200,8 @@ def _under_title(stretches: list[list[Block]], title: Element | None, home: Elem
     return {at for at, element in lines if is_inside[element.box]}
 
 
-def _has_paragraphs(stretch: list[Block]) -> bool:
-    """Whether one container holds several of the lines, titles aside."""
-    boxes = [line.element.box for line in stretch if _length(line) and not line.is_title]
-    return len(set(boxes)) < len(boxes)
-
-
-def _shares_container(stretch: list[Block], home: Element) -> bool:
+def _shares_container(stretch: Stretch, home: Element) -> bool:
     """A list of links, or a deeply nested table, interrupts an article without ending it."""
     if home.article:
-        return stretch[0].element.article is home.article
-    return home.depth > 0 and any(line.element.box is home.box for line in stretch)
-
-
-def _is_title_of(surge: list[Block], main: list[Block]) -> bool:
-    return all(block.is_title for block in surge) and not any(block.is_title for block in main)
+        return stretch.home.article is home.article
+    return home.depth > 0 and any(line.element.box is home.box for line in stretch.lines)

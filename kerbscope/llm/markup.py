@@ -32,25 +32,42 @@ _PARAGRAPHS = frozenset(
     " pre summary table th tr ul".split()
 )
 _PROSE = frozenset("blockquote h2 h3 h4 h5 h6 p pre".split())
+_NAMED = frozenset("ol p table ul".split())
 _PANELS = frozenset("aside dialog fieldset footer menu nav".split())
 _WIDGETS = frozenset("audio button canvas label object select svg template video".split())
 _BLOCKS = _CONTAINERS | _PARAGRAPHS | _PANELS
 _ENDED_BY_NEXT = frozenset("a dd dt li td th tr".split())
 
-# Words in a class, id or role that name something other than the article.
+# Words by which a class, id or role hints at something other than the article.
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb"
     " breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright"
     " dialog disclaimer discussion disqus foot footer gdpr masthead menu modal nav navbar"
-    " navigation newsletter notice pager pagination popup promo related replies reply search share"
-    " sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    " navigation newsletter notice pager pagination popup promo related replies reply responses"
+    " search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar"
+    " widget".split()
 )
-_TOPIC_NAME = re.compile(r"\b(?:category|tag|has|with|no)-\S+")
+
+# Words that only tell where such a thing stands or what shape it has.
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block body bottom box buttons col column container form global"
+    " inline inner item left links list main page panel post posts primary reader right section"
+    " site slot stories text thread top unit user wrap wrapper".split()
+)
+_FURNITURE_NAME = re.compile(
+    "(?:{1})*(?:{0})(?:{0}|{1})*".format("|".join(_FURNITURE_WORDS), "|".join(_LAYOUT_WORDS))
+)
+_LONGEST_NAME = 40
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element. ``box`` is the nearest container around it, and ``depth`` counts those."""
+    """An element. ``box`` is the nearest container around it, and ``depth`` counts those.
+
+    One that ``is_stripped`` is by its tag no running text, or is hidden. ``furniture`` is the
+    outermost block around it that has a name like ``comment-list``, and it ``is_doubtful`` if such
+    a word is only part of its name. Both are mere hints, which remove nothing.
+    """
 
     tag: str
     classes: str = ""
@@ -60,33 +77,40 @@ class Element:
     article: Element | None = None
     in_main: bool = False
     in_paragraph: bool = False
-    in_code: bool = False
-    is_furniture: bool = False
+    is_stripped: bool = False
+    furniture: Element | None = None
+    is_doubtful: bool = False
     chars: int = 0
     holds_title: bool = False
 
 
 @dataclass(slots=True)
 class Block:
-    """A block of text, with how many of its characters are in links."""
+    """A block of text, its characters in links, and the ``furniture`` that it seems to be in."""
 
     text: str
     link_chars: int
     element: Element
     is_title: bool
+    furniture: Element | None = None
 
 
 def text_blocks(page: str) -> list[Block]:
-    """The blocks of a page in order, without what the markup itself declares to be furniture."""
+    """The blocks of a page in order, without scripts, controls, panels and hidden elements."""
     elements, runs = _read(page)
-    _settle_furniture(elements)
+    _settle_marks(elements)
     blocks = []
     for run in runs:
-        kept = [part for part in run if not part.element.is_furniture]
+        kept = [part for part in run if not part.element.is_stripped]
         if text := " ".join("".join(part.text for part in kept).split()):
             first = next(part for part in kept if part.text.strip())
             links = sum(part.link_chars for part in kept)
             blocks.append(Block(text, links, first.element, first.is_title))
+    sizes = Counter(block.element.box for block in blocks)
+    for block in blocks:
+        element, box = block.element, block.element.box
+        is_lone_note = sizes[box] == 1 and not (element.in_paragraph or block.is_title)
+        block.furniture = element.furniture or (box if box.is_doubtful and is_lone_note else None)
     return blocks
 
 
@@ -131,24 +155,27 @@ def _decoded(text: str) -> str:
 
 def _element(tag: str, attributes: str, parent: Element) -> Element:
     element = Element(tag, "", parent, parent.box, parent.depth, parent.article, parent.in_main)
-    element.is_furniture = tag in _PANELS or tag in _WIDGETS or tag == "form"
+    element.is_stripped = tag in _PANELS or tag in _WIDGETS
     element.holds_title = tag in ("h1", "main")
     element.in_main |= tag in ("article", "main")
     element.in_paragraph = parent.in_paragraph or tag in _PROSE
-    element.in_code = parent.in_code or tag in ("code", "pre")
-    words = set()
+    names = []
     if attributes:
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         element.classes = values.get("class", "")
         element.in_main |= values.get("role") == "main"
-        # The id of a heading or a phrase is an anchor made from its words.
-        names = [element.classes, values.get("role", ""), values.get("id", "") * _is_named(tag)]
-        # Classes within code colour its syntax, and some others only tell a page's topic or layout.
-        names = "" if element.in_code else _TOPIC_NAME.sub("", " ".join(names))
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
         is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-        element.is_furniture |= is_hidden or not words.isdisjoint(_FURNITURE_WORDS)
-    element.is_furniture |= not element.in_main and (tag == "header" or "header" in words)
+        element.is_stripped |= is_hidden
+        if tag in _BLOCKS:
+            # The id of a heading is an anchor made from its words.
+            own_id = values.get("id", "") if tag in _CONTAINERS or tag in _NAMED else ""
+            names = f"{element.classes} {values.get('role', '')} {own_id}".split()
+    words = [_NAME_WORD.findall(name) for name in names if len(name) <= _LONGEST_NAME]
+    all_words = {word.lower() for name in words for word in name}
+    is_masthead = not element.in_main and (tag == "header" or "header" in all_words)
+    is_named = any(_FURNITURE_NAME.fullmatch("".join(name).lower()) for name in words)
+    element.furniture = element if is_masthead or is_named or tag == "form" else None
+    element.is_doubtful = not all_words.isdisjoint(_FURNITURE_WORDS)
     if tag in _CONTAINERS:
         element.box, element.depth = element, parent.depth + 1
     if tag == "article":
@@ -156,17 +183,15 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
     return element
 
 
-def _is_named(tag: str) -> bool:
-    return tag in _CONTAINERS or tag in ("ol", "p", "table", "ul")
-
-
-def _settle_furniture(elements: list[Element]) -> None:
-    """Pass the mark down to children, unless its bearer wraps the title and most of the text."""
+def _settle_marks(elements: list[Element]) -> None:
+    """Pass the marks down. A hint is void on what wraps most of the text, and the title if any."""
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
         element.parent.holds_title |= element.holds_title
+    page = elements[0]
     for element in elements[1:]:
-        is_wrapper = element.holds_title and 2 * element.chars > elements[0].chars
-        if is_wrapper and element.tag != "header" and element.tag in _CONTAINERS:
-            element.is_furniture = False
-        element.is_furniture |= element.parent.is_furniture
+        may_wrap = element.holds_title or (element.tag == "form" and not page.holds_title)
+        if may_wrap and element.tag != "header" and 2 * element.chars > page.chars:
+            element.furniture = None
+        element.furniture = element.parent.furniture or element.furniture
+        element.is_stripped |= element.parent.is_stripped

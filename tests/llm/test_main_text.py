@@ -11,7 +11,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from kerbscope.llm import queries
-from kerbscope.llm.main_text import extract_main_text, main_text
+from kerbscope.llm.line_blocks import rises_and_dives
+from kerbscope.llm.main_text import LineBlocks, extract_main_text, main_text
 from tests.helpers import rows_of, table
 from tests.llm.samples import bag, plan_of, prose, stored, with_clashes
 
@@ -47,6 +48,15 @@ LAYOUTS = [
     "<div class=box>{x}</div><div class=box>{h}{p1}{cells}</div><div class=box>{long}</div>",
     "<main>{h}<div class=part>{p1}</div><div class=part>{p2}</div></main><div>{x}</div>",
     "<div><div class=head>{h}</div><div class=body>{p}</div></div><div>{x}</div>",
+    "{h}<div class=content-sidebar-wrap><article>{p}</article><div class=sidebar>{x}</div></div>",
+    "{h}<div class=elementor-widget-container>{p}</div><footer>{x}</footer>",
+    "{h}<div class=widget>{p}</div>",
+    "<div class=comments>{h}{p}</div><div>{x}</div>",
+    "<form><div>{links}</div><div><h2>The title</h2>{p}</div><div>{x}</div></form>",
+    "<article>{h}<section id=side-effects>{p1}</section><div id=related-work>{p2}</div></article>",
+    "<main>{h}{p}<div class=commentlist><p>{long}<p>{x}</div><ol class=responses><li>{x}</main>",
+    "<div class=post>{h}{p}</div><div class=voices><p>{x}</p><p>{x}</p></div>",
+    "<div class=post>{h}{p1}<div class=vendor-ad-300>{x}</div>{p2}</div>",
 ]
 
 
@@ -102,6 +112,49 @@ def test_no_part_of_an_article_displaces_another(layout):
     assert main_text(page).split() == re.sub("<[^>]*>", " ", page).split()
 
 
+def summed_by_hand(lengths, window):
+    """First line, dive and peak of each stretch, by adding up every window anew."""
+    found, at = [], 0
+    while at < len(lengths):
+        start, peak = at, 0
+        while lengths[start] and (total := sum(lengths[at : at + window])):
+            at, peak = at + 1, max(peak, total)
+        found += [(start, at, peak)] * bool(peak)
+        at += 1
+    return found
+
+
+@given(st.lists(st.sampled_from([0, 0, 0, 1, 7, 90])), st.integers(1, 5))
+def test_rises_and_dives_are_those_of_adding_up_every_window(lengths, window):
+    assert list(rises_and_dives(lengths, window)) == summed_by_hand(lengths, window)
+
+
+@given(st.lists(st.sampled_from([0, 0, 5, 40, 41, 300]), max_size=12), st.integers(1, 9))
+def test_on_bare_containers_the_strongest_surge_is_kept_up_to_its_dive(sizes, window):
+    texts = [chr(ord("a") + at) * size for at, size in enumerate(sizes)]
+    page = "".join(f"<div>{text or '<a>link</a>'}</div>" for text in texts)
+    lines = [line for text in texts for line in (text or "link", "", "", "")]
+    lengths = [len(line.replace("link", "")) for line in lines]
+    stretches = summed_by_hand(lengths, window)
+    least = min(80, max((peak for *_, peak in stretches), default=0))
+    surges = [slice(start, stop) for start, stop, peak in stretches if peak >= least]
+    strongest = max(surges, key=lambda surge: sum(lengths[surge]), default=slice(0))
+    assert main_text(page, LineBlocks(window, 80)) == "\n".join(filter(None, lines[strongest]))
+
+
+def test_the_threshold_decides_what_continues_an_article():
+    page = "<div>{h}<div>{p}</div><div>{x}</div></div>".format(**PARTS)
+    lines = (main_text(page, LineBlocks(3, chars)).count("\n") + 1 for chars in (80, 500))
+    assert list(lines) == [len(BODY) + 2, len(BODY) + 1]
+
+
+def test_the_stored_pages_need_neither_their_tags_nor_their_classes(data_dir):
+    for (page,) in stored(data_dir, "pages", "html"):
+        if text := main_text(page or ""):
+            bare = re.sub(r"<(/?)(?:article|div|footer|nav)\b[^>]*>", r"<\1div>", page)
+            assert main_text(bare) == text != main_text(bare, LineBlocks(window=50))
+
+
 def test_without_any_hint_the_distribution_alone_decides():
     page = "<div>{x}</div><div>{links}</div><div>{p}</div><div><p>{x}</p></div>".format(**PARTS)
     assert main_text(page) == "\n".join(BODY)
@@ -117,6 +170,8 @@ def test_without_any_hint_the_distribution_alone_decides():
         ("﻿plain text", "plain text"),
         ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
         ("<div><h1>a</h1><p>body<div><div><div>deep</div></div></div><p>c", "a\nbody\ndeep\nc"),
+        ("<p>a <span class=search-term>found</span> <b class=ad>word</b>", "a found word"),
+        ("<div class=ad>Buy</div><article><h1></h1></article><footer>Site</footer>", ""),
         ("<p>cut off <a href='x", "cut off"),
         ("<nav><a>menu</a></nav><script>never closed", ""),
     ],
