@@ -5,25 +5,56 @@ raw corpus (Xie et al., "Data selection for language models via importance resam
 document is kept unless its n-grams are on average clearly less likely in trusted text. All of it is
 built-in expressions, and applying a fitted model shuffles nothing.
 
-Many copies of a text make its n-grams look typical of raw text. So when the fitted corpus itself is
-judged, ``score_copy_groups`` takes each text's further copies out of the counts that judge it.
+Many copies of a text, exact or near, would make its n-grams look typical of raw text, and have all
+of them rejected. So every text is counted, but the members of a large family share one weight.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from kerbscope.functions import literals
-from kerbscope.llm.inputs import WORD, as_given, document_rows, let, token_hashes, with_inputs
-from kerbscope.operators.frames import aggregate, assign, materialise, row_count, with_scalars
-from kerbscope.operators.joins import lookup_join, matching_rows
+from kerbscope.llm.families import crowded_samples, with_family_weights, with_samples
+from kerbscope.llm.inputs import (
+    WORD,
+    as_given,
+    document_rows,
+    document_texts,
+    let,
+    token_hashes,
+    with_inputs,
+)
+from kerbscope.operators.frames import aggregate, assign, materialise, with_scalars
+from kerbscope.operators.joins import lookup_join
 
 # Words, and runs of whatever else is visible, since junk shows most in its punctuation.
 _TOKENS = token_hashes("lower(text)", WORD + r"|[^\s\p{L}\p{M}\p{N}]+")
 _SYMBOL = "[#*$%&|<>]"
 _LOG_RATIO = "coalesce(ln((trusted + smoothing) / (raw * scale + smoothing)), 0D)"
+_SIDES = ("trusted", "raw")
+
+
+@dataclass(frozen=True)
+class QualityFit:
+    """How n-grams are counted.
+
+    Attributes:
+        buckets: The hash buckets of the two multinomials.
+        smoothing: What each bucket gets more on both sides, so thin evidence gives a ratio near 0.
+        family_share: The most that one family of near copies weighs among the trusted or the raw
+            texts. It never weighs less than one text.
+    """
+
+    buckets: int = 10_000
+    smoothing: float = 5.0
+    family_share: float = 5e-5
+
+    def __post_init__(self) -> None:
+        if self.buckets < 1 or self.smoothing <= 0:
+            raise ValueError("The buckets and the smoothing must be positive.")
 
 
 @dataclass(frozen=True)
@@ -41,76 +72,36 @@ class QualityRules:
     least_log_ratio: float = -0.3
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents with a label of ``quality`` 1. Null ids and null labels vouch for nothing."""
-    good = with_inputs(labels, doc_id="bigint", quality="int")
-    good = materialise(good.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id"))
-    return as_given(matching_rows(document_rows(docs), good, ["doc_id"]), docs)
-
-
 def fit_quality_model(
-    trusted: DataFrame, raw: DataFrame, buckets: int = 10_000, smoothing: float = 5.0
+    trusted: DataFrame, raw: DataFrame, fit: QualityFit = QualityFit()
 ) -> DataFrame:
     """For each ``bucket`` of n-grams, the ``log_ratio`` of its trusted to its raw probability.
 
-    All texts of both tables are counted. The raw counts are scaled to the trusted total, and then
-    both get ``smoothing`` more in each bucket, so thin evidence gives a ratio near 0. If either
-    table has no n-grams, all ratios are 0. The counts come along as ``trusted`` and ``raw``.
+    All texts of both tables are counted, and the raw counts are scaled to the trusted total. If
+    either table has no n-grams, all ratios are 0. The counts come along as ``trusted`` and ``raw``.
     """
-    if buckets < 1 or smoothing <= 0:
-        raise ValueError("The buckets and the smoothing must be positive.")
-
-    def tally(texts: DataFrame, name: str) -> DataFrame:
-        grams = _gram_rows(with_inputs(texts, text="string").select("text"), buckets)
-        return aggregate(grams, ["bucket"], **{name: "count(*)"})
+    good = with_inputs(trusted, text="string").selectExpr("text", "1 AS trusted", "0 AS raw")
+    both = good.union(with_inputs(raw, text="string").selectExpr("text", "0", "1"))
+    return _fit(both, lambda rows: rows, fit)
 
-    counts = raw.sparkSession.range(buckets).toDF("bucket")
-    for side in (tally(trusted, "trusted"), tally(raw, "raw")):
-        counts = counts.unionByName(side, allowMissingColumns=True)
-    counts = aggregate(counts.fillna(0), ["bucket"], trusted="sum(trusted)", raw="sum(raw)")
-    counts = materialise(counts)
-    scale = aggregate(counts, scale="try_divide(sum(trusted), sum(raw))")
-    counts = assign(with_scalars(counts, scale), smoothing=literals.double(smoothing))
-    return counts.selectExpr("bucket", f"{_LOG_RATIO} AS log_ratio", "trusted", "raw", "smoothing")
 
+def fit_to_labels(docs: DataFrame, labels: DataFrame, fit: QualityFit = QualityFit()) -> DataFrame:
+    """``fit_quality_model`` of the documents with a ``quality`` of 1 against all, read together.
 
-def score_copy_groups(trusted: DataFrame, raw: DataFrame, model: DataFrame) -> DataFrame:
-    """The ``text_hash`` and ``log_ratio`` of every text that occurs more than once in ``raw``.
-
-    The ``model`` must have been fitted to these two tables. Each text gets the ratio that it would
-    have if it stood at most once in either, with all other documents counted as they are.
+    Null ids and null labels vouch for nothing, and a label that repeats counts once.
     """
+    good = with_inputs(labels, doc_id="bigint", quality="int").where("quality = 1")
+    good = materialise(aggregate(good, ["doc_id"], trusted="1"))
 
-    def hashed(texts: DataFrame) -> DataFrame:
-        return with_inputs(texts, text="string").selectExpr("xxhash64(text) AS text_hash", "text")
+    def with_sides(rows: DataFrame) -> DataFrame:
+        labelled = lookup_join(rows, good, ["doc_id"], "left")
+        return assign(labelled, trusted="coalesce(trusted, 0)", raw="1")
 
-    both = hashed(raw).selectExpr("text_hash", "true AS is_raw")
-    both = both.unionByName(hashed(trusted).selectExpr("text_hash", "false AS is_raw"))
-    further = {
-        "raw_copies": "count_if(is_raw) - 1",
-        "trusted_copies": "greatest(count_if(NOT is_raw) - 1, 0)",
-    }
-    groups = aggregate(both, ["text_hash"], **further).where("raw_copies > 0")
-    keys, model = groups.columns, materialise(model)
-    texts = aggregate(lookup_join(hashed(raw), groups, ["text_hash"]), keys, text="first(text)")
-
-    grams = _gram_rows(texts, row_count(model))
-    own = aggregate(grams, [*keys, "n_grams", "bucket"], own="count(*)")
-    totals = aggregate(model, all_trusted="sum(trusted)", all_raw="sum(raw)")
-    others = assign(
-        with_scalars(lookup_join(own, model, ["bucket"]), totals),
-        trusted="trusted - trusted_copies * own",
-        raw="raw - raw_copies * own",
-        scale="try_divide(all_trusted - trusted_copies * n_grams, all_raw - raw_copies * n_grams)",
-    )
-    return aggregate(others, ["text_hash"], log_ratio=f"sum(own * {_LOG_RATIO}) / sum(own)")
+    return _fit(document_texts(docs), with_sides, fit)
 
 
 def judge_quality(
-    docs: DataFrame,
-    model: DataFrame,
-    rules: QualityRules = QualityRules(),
-    copy_groups: DataFrame | None = None,
+    docs: DataFrame, model: DataFrame, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """For every row its ``doc_id``, its statistics and whether it is ``kept``.
 
@@ -120,12 +111,9 @@ def judge_quality(
     a null or empty one is; its ``log_ratio`` is 0. Long texts are measured whole, and a ratio just
     at the threshold passes. Repeated rows and null ids all come back, other columns are ignored,
     and an empty table gives no rows.
-
-    If the model was fitted to these documents, give ``score_copy_groups`` as ``copy_groups``, so
-    that no text is rejected for its own copies.
     """
     lines = r"filter(split(text, r'\n'), line -> line RLIKE r'\S')"
-    return assign(_measured(docs, model, rules, copy_groups), lines=lines).selectExpr(
+    return assign(_measured(docs, model, rules), lines=lines).selectExpr(
         "doc_id",
         "n_words",
         "bigint(length(concat_ws('', words))) AS word_chars",
@@ -139,27 +127,22 @@ def judge_quality(
 
 
 def drop_low_quality(
-    docs: DataFrame,
-    model: DataFrame,
-    rules: QualityRules = QualityRules(),
-    copy_groups: DataFrame | None = None,
+    docs: DataFrame, model: DataFrame, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
-    measured = _measured(docs, model, rules, copy_groups)
+    measured = _measured(docs, model, rules)
     # A plain filter would be pushed to the scan, with a copy of each array for every use of it.
     judged = assign(measured, kept=f"explode(array({_is_kept(rules)}))")
     return as_given(judged.where("kept"), docs)
 
 
-def _measured(
-    docs: DataFrame, model: DataFrame, rules: QualityRules, copy_groups: DataFrame | None
-) -> DataFrame:
+def _measured(docs: DataFrame, model: DataFrame, rules: QualityRules) -> DataFrame:
     """Add ``words``, ``n_words``, ``n_repeat_words`` and ``log_ratio``.
 
     Whatever stands within a lambda is interpreted. So words and windows are columns of their own,
     which leaves splitting, sorting and finding repeats to generated code.
     """
-    rows = _with_log_ratio(_with_group_ratio(document_rows(docs), copy_groups), model)
+    rows = _with_log_ratio(document_rows(docs), model)
     rows = assign(rows, words=r"regexp_extract_all(text, r'\S+', 0)")
     return _with_repeated_words(assign(rows, n_words="bigint(size(words))"), rules.window_words)
 
@@ -175,39 +158,42 @@ def _is_kept(rules: QualityRules) -> str:
     return f"(NOT {_fails_base(rules)} AND log_ratio >= {literals.double(rules.least_log_ratio)})"
 
 
+def _fit(
+    texts: DataFrame, with_sides: Callable[[DataFrame], DataFrame], fit: QualityFit
+) -> DataFrame:
+    """Read the texts twice: to find their families, and to count both sides' n-grams at once."""
+
+    def sampled(rows: DataFrame) -> DataFrame:
+        return with_samples(assign(rows, tokens=_TOKENS).drop("text"))
+
+    crowded = crowded_samples(with_sides(sampled(texts).drop("tokens")), _SIDES, fit.family_share)
+    grams = _gram_rows(with_family_weights(sampled(with_sides(texts)), crowded), fit.buckets)
+    sums = {side: f"sum({side})" for side in _SIDES}
+    unused = texts.sparkSession.range(fit.buckets).selectExpr("id", "0D", "0D")
+    counts = aggregate(aggregate(grams, ["bucket"], **sums).union(unused), ["bucket"], **sums)
+    counts = materialise(counts)
+    scale = aggregate(counts, scale="try_divide(sum(trusted), sum(raw))")
+    counts = assign(with_scalars(counts, scale), smoothing=literals.double(fit.smoothing))
+    return counts.selectExpr("bucket", f"{_LOG_RATIO} AS log_ratio", *_SIDES)
+
+
 def _gram_rows(texts: DataFrame, buckets: int) -> DataFrame:
-    """In place of each ``text``, a row with the ``bucket`` of each of its ``n_grams``."""
+    """The ``bucket`` of every n-gram of the ``tokens``, with its text's weight on both sides."""
     # These are the n-grams of _with_log_ratio, but as rows they stay in generated code.
-    carried = texts.drop("text").columns
-    tokens = texts.selectExpr(*carried, f"{_TOKENS} AS tokens")
-    places = assign(tokens, at="explode(IF(size(tokens) > 0, sequence(1, size(tokens)), NULL))")
+    places = assign(texts, at="explode(IF(size(tokens) > 0, sequence(1, size(tokens)), NULL))")
     bigram = "IF(at < size(tokens), xxhash64(tokens[at - 1], tokens[at]), NULL)"
-    grams = places.selectExpr("*", f"stack(2, tokens[at - 1], {bigram}) AS gram")
-    return grams.where("gram IS NOT NULL").selectExpr(
-        *carried, "2L * size(tokens) - 1 AS n_grams", f"pmod(gram, {buckets}) AS bucket"
-    )
-
-
-def _with_group_ratio(rows: DataFrame, copy_groups: DataFrame | None) -> DataFrame:
-    """Add the ``group_ratio`` of the text's copy group, or null if it has none."""
-    if copy_groups is None:
-        return assign(rows, group_ratio="double(NULL)")
-    ratios = copy_groups.selectExpr("text_hash", "log_ratio AS group_ratio")
-    return lookup_join(assign(rows, text_hash="xxhash64(text)"), ratios, ["text_hash"], "left")
+    grams = places.selectExpr(*_SIDES, f"stack(2, tokens[at - 1], {bigram}) AS gram")
+    return grams.where("gram IS NOT NULL").selectExpr(f"pmod(gram, {buckets}) AS bucket", *_SIDES)
 
 
 def _with_log_ratio(rows: DataFrame, model: DataFrame) -> DataFrame:
-    """Add the mean ``log_ratio`` of the unigrams and bigrams of the lower-cased ``text``.
-
-    A ``group_ratio`` takes its place.
-    """
+    """Add the mean ``log_ratio`` of the unigrams and bigrams of the lower-cased ``text``."""
     firsts, seconds = (f"slice(tokens, {at}, greatest(size(tokens) - 1, 0))" for at in (1, 2))
     bigrams = f"zip_with({firsts}, {seconds}, (head, tail) -> xxhash64(head, tail))"
     grams = let("tokens", _TOKENS, f"concat(tokens, {bigrams})")
     total = "aggregate(grams, 0D, (total, gram) -> total + ratios[pmod(gram, buckets)])"
     mean = let("grams", grams, f"{total} / greatest(size(grams), 1)")
     mean = let("ratios", "model", let("buckets", "bigint(size(ratios))", mean))
-    mean = f"coalesce(group_ratio, {mean})"
     # Every step that carries the model copies it for each row, so it is used in a single one.
     ratios = "sort_array(collect_list(struct(bucket, log_ratio))).log_ratio"
     return assign(with_scalars(rows, aggregate(model, model=ratios)), log_ratio=mean).drop("model")

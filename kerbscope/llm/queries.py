@@ -14,12 +14,7 @@ from kerbscope.llm.decontamination import flag_contaminated
 from kerbscope.llm.fill_in_middle import rearrange_documents, restored
 from kerbscope.llm.main_text import extract_main_text
 from kerbscope.llm.packing import cut_into_pieces, pack_pieces
-from kerbscope.llm.quality import (
-    fit_quality_model,
-    judge_quality,
-    score_copy_groups,
-    trusted_documents,
-)
+from kerbscope.llm.quality import fit_to_labels, judge_quality
 from kerbscope.llm.secret_scan import BASE_RULES, find_secrets
 from kerbscope.llm.simhash import near_duplicate_groups
 from kerbscope.llm.token_store import read_token_files, write_token_files
@@ -81,9 +76,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by its statistics and its likeness to those labelled as good."""
     corpus = Corpus(spark, folder)
     docs = corpus.documents
-    trusted = trusted_documents(docs, corpus.labels)
-    model = fit_quality_model(trusted, docs)
-    return judge_quality(docs, model, copy_groups=score_copy_groups(trusted, docs, model))
+    return judge_quality(docs, fit_to_labels(docs, corpus.labels))
 
 
 def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:

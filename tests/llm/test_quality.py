@@ -13,12 +13,12 @@ import xxhash
 from kerbscope.llm import queries
 from kerbscope.llm.corpus import Corpus
 from kerbscope.llm.quality import (
+    QualityFit,
     QualityRules,
     drop_low_quality,
     fit_quality_model,
+    fit_to_labels,
     judge_quality,
-    score_copy_groups,
-    trusted_documents,
 )
 from tests.helpers import rows_of, table
 from tests.llm import plain
@@ -66,7 +66,7 @@ def test_ratios_are_those_of_two_smoothed_multinomials(spark):
         return sum(each) / len(each)
 
     docs = documents(spark, list(enumerate(good + junk)))
-    model = fit_quality_model(docs.where("doc_id < 10"), docs, buckets=997)
+    model = fit_quality_model(docs.where("doc_id < 10"), docs, QualityFit(997))
     found = rows_of(judge_quality(docs, model), "doc_id", "kept", "log_ratio")
     assert [ratio for *_, ratio in found] == pytest.approx(list(map(log_ratio, good + junk)))
     assert [kept for _, kept, _ in found] == [True] * 20 + [False] * 4
@@ -81,20 +81,54 @@ def test_a_text_is_judged_as_if_it_stood_once(spark, either_plan):
     def log_ratio(text):
         trusted, raw = (
             Counter(b for each in counted for b in buckets_of(each or "", 997))
-            for side in (good, texts)
-            for counted in [[other for other in side if other != text] + [text] * (text in side)]
+            for counted in (set(good), set(texts))
         )
         scale, own = trusted.total() / raw.total(), buckets_of(text or "", 997)
         return sum(math.log((trusted[b] + 5) / (raw[b] * scale + 5)) / len(own) for b in own)
 
     docs = documents(spark, list(enumerate(texts)))
     trusted = docs.where(f"doc_id < {len(good)}")
-    model = fit_quality_model(trusted, docs, buckets=997)
-    groups = score_copy_groups(trusted, docs, model)
-    found = rows_of(judge_quality(docs, model, copy_groups=groups), "doc_id", "log_ratio")
+    model = fit_quality_model(trusted, docs, QualityFit(997))
+    found = rows_of(judge_quality(docs, model), "doc_id", "log_ratio")
     assert [ratio for _, ratio in found] == pytest.approx(list(map(log_ratio, texts)))
     passing = [(n, text) for n, text in enumerate(texts) if text and text != junk]
-    assert ids_and_texts(drop_low_quality(docs, model, copy_groups=groups)) == bag(passing)
+    assert ids_and_texts(drop_low_quality(docs, model)) == bag(passing)
+
+
+def test_a_family_weighs_its_share_but_one_common_passage_makes_no_family(spark):
+    texts = [f"{prose(seed, 600)} {prose(99, 12)}" for seed in range(30)] + [prose(30, 100)] * 70
+    docs = documents(spark, list(enumerate(texts)))
+    model = fit_quality_model(docs, docs, QualityFit(97, family_share=0.05))
+    counts = Counter(bucket for text in texts[:35] for bucket in buckets_of(text, 97))
+    found = [raw for _, raw in rows_of(model, "bucket", "raw")]
+    assert found == pytest.approx([counts[bucket] for bucket in range(97)])
+
+
+def test_near_copies_in_a_third_of_the_rows_are_all_kept(spark, data_dir):
+    rows, labels = stored(data_dir, "documents", "doc_id", "text"), Corpus(spark, data_dir).labels
+    good = {n for n, quality in stored(data_dir, "labels", "doc_id", "quality") if quality == 1}
+    words = next(text for n, text in rows if n in good and 1000 < len(text or "") < 2000).split(" ")
+    for copy in range(len(rows) // 2):
+        edited = random.Random(copy).sample(range(len(words)), 3)
+        changed = (str(copy) if at in edited else word for at, word in enumerate(words))
+        rows.append((-1 - copy, f"{' '.join(changed)} {copy}"))
+    docs = table(spark, "doc_id long, text string", rows)
+    copies = judge_quality(docs.where("doc_id < 0"), fit_to_labels(docs, labels))
+    assert set(rows_of(copies, "kept")) == {(True,)}
+
+
+def test_fitting_and_judging_read_the_texts_three_times(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = table(spark, "doc_id long, text string", [(n, prose(n % 4, 30)) for n in range(10)])
+    docs, labels = docs.mapInArrow(counted, docs.schema), docs.selectExpr("doc_id", "1 AS quality")
+    judge_quality(docs, fit_to_labels(docs, labels)).collect()
+    assert rows_read.value == 30
 
 
 def test_a_ratio_at_the_threshold_passes(spark):
@@ -113,8 +147,10 @@ def test_no_array_is_computed_twice(spark, data_dir, operator):
 def test_only_a_good_label_makes_a_document_trusted(spark, either_plan):
     labels = [(6, 1), (6, 1), (4, 1), (2, 1), (7, 0), (5, None), (None, 1), (99, 1)]
     docs = documents(spark, odd_documents())
-    trusted = trusted_documents(docs, table(spark, "doc_id long, quality int", labels))
-    assert ids_and_texts(trusted) == bag(row for row in odd_documents() if row[0] in (2, 4, 6))
+    model = fit_to_labels(docs, table(spark, "doc_id long, quality int", labels), QualityFit(97))
+    trusted = {text for doc_id, text in odd_documents() if doc_id in (2, 4, 6)}
+    counts = Counter(bucket for text in trusted for bucket in buckets_of(text, 97))
+    assert rows_of(model, "bucket", "trusted") == [(bucket, counts[bucket]) for bucket in range(97)]
 
 
 def test_without_trusted_text_only_the_statistics_decide(spark):
@@ -127,7 +163,7 @@ def test_without_trusted_text_only_the_statistics_decide(spark):
 def test_the_model_separates_labels_that_it_has_not_seen(spark, data_dir):
     corpus = Corpus(spark, data_dir)
     docs, labels = corpus.documents, corpus.labels
-    model = fit_quality_model(trusted_documents(docs, labels.where("doc_id % 2 = 0")), docs)
+    model = fit_to_labels(docs, labels.where("doc_id % 2 = 0"))
     judged = judge_quality(docs, model)
     assert not any(word in plan_of(judged) for word in ("Python", "Arrow", "Join"))
     held_out = judged.join(labels.where("doc_id % 2 = 1"), "doc_id").collect()
