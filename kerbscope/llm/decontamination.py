@@ -4,6 +4,10 @@ A spaced seed hashes only the words at the positions that its mask marks, so it
 the others differ (Ma, Tromp and Li, "PatternHunter", 2002). Seeds of documents and benchmark items
 are joined, and each hit is verified by comparing the words around it. The masks are checked to
 catch every overlap, so the result is exact. All of it is built-in expressions and joins.
+
+A seed may stand in many places on both sides, as in a run of zeros or a preamble of many items. For
+a verdict those places are never paired: a hit is first tried on its seed's commonest surroundings,
+and only the distinct surroundings that fail go on to the seed's other distinct ones.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbscope.llm.inputs import (
     ROW_KEY,
@@ -23,7 +28,7 @@ from kerbscope.llm.inputs import (
     token_hashes,
     with_inputs,
 )
-from kerbscope.operators.frames import aggregate, assign, materialise, row_count
+from kerbscope.operators.frames import aggregate, assign, materialise, over, row_count
 from kerbscope.operators.joins import broadcast_if_small, likely_matches, lookup_join
 
 _WORDS = token_hashes("lower(text)", WORD)
@@ -36,13 +41,15 @@ class SpacedSeeds:
     By default that is 13 equal words within 16, which includes every shared 13-gram. Positions
     beyond the end of either text count as different. Words are runs of letters and digits, in
     lower case. In the ``masks``, 1 marks a word that is hashed. An item of fewer than
-    ``least_words`` is no passage; by default that is only a single word.
+    ``passage_words`` is a mere phrase, which any text may hold by chance, and one of fewer than
+    ``least_words`` is not matched at all.
     """
 
     window: int = 16
     substitutions: int = 3
     masks: tuple[str, ...] = ("11101011", "11001000111")
     least_words: int = 2
+    passage_words: int = 8
 
     def __post_init__(self) -> None:
         if not 0 <= self.substitutions < self.window <= 32:
@@ -57,7 +64,7 @@ class SpacedSeeds:
     def matches_needed(self, words: int) -> int | None:
         """The equal words that make an overlap with an item of that length.
 
-        An item shorter than the window needs the same share of its words. One that is no passage
+        An item shorter than the window needs the same share of its words. One that is not matched
         gives None.
         """
         if words < max(self.least_words, 1):
@@ -92,44 +99,99 @@ def benchmark_overlaps(
     other, counted from 0. Null and empty texts overlap nothing, and long ones are searched whole. A
     null id is reported as such, rows that repeat in id and text count once, other columns are
     ignored, and an empty table on either side gives no rows.
+
+    Every alignment with every item is a row, so this is for looking into flagged documents.
     """
-    return _overlaps(docs, benchmark, seeds).select("key.doc_id", "*").drop("key")
+    hits, tests = _seeds_of(docs, benchmark, seeds)
+    pairs = hits.join(_broadcast_contexts(tests, row_count(tests), seeds), "seed")
+    verified = assign(pairs.where(_is_overlap(seeds)), diagonal="place - item_place")
+    overlaps = aggregate(
+        verified,
+        ["key", "item_id", "diagonal"],
+        doc_start="bigint(min(place))",
+        item_start="bigint(min(item_place))",
+        n_words="bigint(max(place + span) - min(place))",
+    )
+    return overlaps.select("key.doc_id", "*").drop("key", "diagonal")
 
 
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
-    """For every row its ``doc_id``, whether it is ``contaminated``, and by how many overlaps.
+    """For every row its ``doc_id``, whether it is ``contaminated``, and in how many places.
 
-    ``overlap_words`` is the length of the longest. Each row is judged by its own text, also if its
-    id is null or repeated. A null or empty text is clean, and so is every one if the benchmark is
-    empty.
+    Overlaps less than a window apart are one place, and ``overlap_words`` is the length of the
+    longest. An item that is a mere phrase sets only ``has_phrase``. Each row is judged by its own
+    text, also if its id is null or repeated. A null or empty text is clean, and so is every one if
+    the benchmark is empty.
     """
-    overlaps = _overlaps(docs, benchmark, seeds)
-    found = aggregate(overlaps, ["key"], places="count(*)", longest="max(n_words)")
+    along = ["key", "is_phrase"], ["start"]
+    reached = f"max(stop) {over(*along, 'ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING')}"
+    spans = _matched_spans(docs, benchmark, seeds)
+    spans = assign(spans, is_first=f"coalesce(start >= {reached} + {seeds.window}, true)")
+    spans = assign(spans, place=f"count_if(is_first) {over(*along)}")
+    found = aggregate(
+        aggregate(spans, ["key", "is_phrase", "place"], words="max(stop) - min(start)"),
+        ["key"],
+        places="count_if(NOT is_phrase)",
+        longest="max(words) FILTER (WHERE NOT is_phrase)",
+        phrases="any(is_phrase)",
+    )
     keys = document_rows(docs).selectExpr(f"{ROW_KEY} AS key")
     return lookup_join(keys, found, ["key"], "left").selectExpr(
         "key.doc_id",
-        "places IS NOT NULL AS contaminated",
+        "coalesce(places > 0, false) AS contaminated",
         "coalesce(places, 0L) AS n_overlaps",
         "coalesce(longest, 0L) AS overlap_words",
+        "coalesce(phrases, false) AS has_phrase",
     )
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds(), phrases: bool = False
 ) -> DataFrame:
-    """The rows that overlap no benchmark item, with all their columns."""
-    leaked = _overlaps(docs, benchmark, seeds).select("key").distinct()
+    """The rows that are not contaminated, with all their columns. ``phrases`` count if asked."""
+    spans = _matched_spans(docs, benchmark, seeds)
+    leaked = (spans if phrases else spans.where("NOT is_phrase")).select("key").distinct()
     rows = assign(document_rows(docs), key=ROW_KEY)
     return as_given(lookup_join(rows, leaked, ["key"], "anti"), docs)
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _matched_spans(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """By ``key`` and ``is_phrase``, the words from ``start`` to ``stop`` of the verified seeds."""
+    hits, tests = _seeds_of(docs, benchmark, seeds)
+    kind = ["seed", "is_phrase"]
+    variants = aggregate(tests, [*kind, "needed", "expected"], places="count(*)")
+    commonest = over(kind, ["places DESC", "needed", "expected"])
+    variants = assign(variants, rank=f"row_number() {commonest}", rivals=f"count(*) {over(kind)}")
+    variants = materialise(variants)
+    usual, others = (
+        _broadcast_contexts(variants.where(ranks), row_count(variants), seeds)
+        for ranks in ("rank = 1", "rank > 1")
+    )
+
+    doubt = f"IF({_is_overlap(seeds)}, NULL, struct(seed, is_phrase, context))"
+    tried = assign(hits.join(usual, "seed"), doubt=doubt, part=f"place DIV {seeds.window}")
+    tried = tried.where("rivals > 1 OR doubt IS NULL")
+    bounds = {"start": "bigint(min(place))", "stop": "bigint(max(place + span))"}
+    spans = materialise(aggregate(tried, ["key", "is_phrase", "part", "doubt"], **bounds))
+
+    doubtful = spans.where("doubt IS NOT NULL")
+    is_its_seed = "doubt.seed = seed AND doubt.is_phrase = is_phrase"
+    fits = f"{is_its_seed} AND {_is_overlap(seeds, 'doubt.context')}"
+    settled = doubtful.select("doubt").distinct().join(others, F.expr(fits), "semi")
+    late = lookup_join(doubtful, settled, ["doubt"], "semi", weight=seeds.window)
+    return spans.where("doubt IS NULL").unionByName(late).select("key", "is_phrase", *bounds)
+
+
+def _seeds_of(
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
+) -> tuple[DataFrame, DataFrame]:
+    """The documents' likely seeds with their ``context``, and the items' with the ``expected``."""
     window = seeds.window
     items = with_inputs(benchmark, item_id="bigint", text="string")
     items = items.selectExpr("item_id", f"{_WORDS} AS words").distinct()
-    lengths = range(max(window, seeds.least_words) + 1)
+    lengths = range(max(window, seeds.least_words, seeds.passage_words) + 1)
     items = materialise(assign(items, length=f"least(size(words), {lengths[-1]})"))
     # Documents are hashed with a short mask only if the benchmark has an item that needs it.
     present = [row.length for row in items.select("length").distinct().collect()]
@@ -139,32 +201,30 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
     own_masks = ", ".join(f"array({listed})" for listed in numbers)
     tests = _seed_hashes(assign(items, needed=f"array({needed})[length]"), masks, window, padding=1)
     tests = _with_context(tests.where(f"array_contains(array({own_masks})[length], mask)"), window)
-    tests = materialise(
-        tests.selectExpr("seed", "item_id", "needed", "place AS item_place", "context AS expected")
+    tests = assign(tests, is_phrase=f"length < {seeds.passage_words}").selectExpr(
+        "seed", "is_phrase", "item_id", "needed", "place AS item_place", "context AS expected"
     )
+    tests = materialise(tests)
 
     texts = document_rows(docs).selectExpr(f"{ROW_KEY} AS key", f"{_WORDS} AS words")
     likely = likely_matches(_seed_hashes(texts, masks, window, padding=0), tests, "seed")
+    return _with_context(likely, window), tests
+
+
+def _broadcast_contexts(tests: DataFrame, rows: int, seeds: SpacedSeeds) -> DataFrame:
     # With its context a seed weighs as much as several narrow rows. Beyond the broadcast limit only
     # the likely seeds are shuffled, and adaptive execution splits those that many documents share.
-    tests = broadcast_if_small(tests, row_count(tests) * window // 2)
-    hits = _with_context(likely, window).join(tests, "seed")
+    return broadcast_if_small(tests, rows * seeds.window // 2)
+
 
-    equal = "zip_with(context, expected, (word, other) -> int(word = other))"
+def _is_overlap(seeds: SpacedSeeds, context: str = "context") -> str:
+    """Whether a window of the context has the ``needed`` words of the ``expected`` one."""
+    window = seeds.window
+    equal = f"zip_with({context}, expected, (word, other) -> int(word = other))"
+    agree = f"aggregate({equal}, 0L, (bits, bit) -> 2 * bits + bit)"
     counts = (f"bit_count(agree & {((1 << window) - 1) << skip}L)" for skip in range(window))
-    best = let(
-        "agree",
-        f"aggregate({equal}, 0L, (bits, bit) -> 2 * bits + bit)",
-        f"array_max(array({', '.join(counts)}))",
-    )
-    verified = assign(hits.where(f"{best} >= needed"), diagonal="place - item_place")
-    return aggregate(
-        verified,
-        ["key", "item_id", "diagonal"],
-        doc_start="bigint(min(place))",
-        item_start="bigint(min(item_place))",
-        n_words="bigint(max(place + span) - min(place))",
-    ).drop("diagonal")
+    best = let("agree", agree, f"array_max(array({', '.join(counts)}))")
+    return f"{best} >= needed"
 
 
 def _seed_hashes(texts: DataFrame, masks: list[str], window: int, padding: int) -> DataFrame:
