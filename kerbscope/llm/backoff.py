@@ -5,8 +5,8 @@ factor for each context word given up (Brants et al., "Large language models in
 translation", 2007). Nothing is pruned: every n-gram of every document is counted, by a 64-bit hash.
 
 Documents are gathered in blocks. The n-grams of all blocks are partitioned by hash, summed into
-count tables, and joined to those. The counts then return to their blocks, where the word scores are
-summed per document. Three things keep this affordable:
+count tables, and joined to those. The counts return to their blocks only to be laid beside their
+words; backing off and summing per document are again SQL. Three things keep this affordable:
 
 - A block sends each n-gram once, so even the most frequent one has only a row per block.
 - N-grams cross the shuffle in arrays and are exploded on arrival; counts return as varints.
@@ -24,7 +24,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from kerbscope.llm.arrays import binary_rows, from_varints, list_rows, run_bounds, to_varints
+from kerbscope.functions.literals import double
+from kerbscope.llm.arrays import (
+    binary_rows,
+    bounds_of,
+    from_varints,
+    list_rows,
+    run_bounds,
+    to_varints,
+)
 from kerbscope.llm.inputs import WORD, document_texts, token_hashes
 from kerbscope.llm.word_blocks import BLOCK_SCHEMA, WordBlock, gather_blocks, hash_range
 from kerbscope.operators.frames import aggregate, assign, materialise, row_count
@@ -35,6 +43,7 @@ from kerbscope.session import parallelism, session_conf
 # Partitions are kept so small that their hash tables mostly stay in the processor's cache.
 _GRAMS_PER_PARTITION = 500_000
 _BLOCKS_PER_TASK = 4
+_DOCUMENTS_AT_ONCE = 256
 _PASS_CONF = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Tables partitioned by bucket are joined on (bucket, gram) where they are.
@@ -86,12 +95,12 @@ def score_documents(
     def look_up(part: int) -> DataFrame:
         wanted = _exploded_grams(blocks, model, part, buckets)
         if training is None:
-            # A block knows its own counts, so it is told only what the others add.
-            counts, others = _count_table(wanted).where("blocks > 1"), "total - n"
+            # An n-gram that occurs once is in no other document.
+            counts = _count_table(wanted).where("total > 1")
         else:
-            counts, others = _count_table(_exploded_grams(counted, model, part, buckets)), "total"
+            counts = _count_table(_exploded_grams(counted, model, part, buckets))
         joined = wanted.join(counts.hint("shuffle_hash"), ["bucket", "gram"])
-        lists = {"slots": "collect_list(slot)", "counts": f"collect_list({others})"}
+        lists = {"slots": "collect_list(slot)", "counts": "collect_list(total)"}
         answers = aggregate(joined, ["bucket", "block"], **lists)
         packed = answers.mapInArrow(_pack_answers, "block int, answers binary")
         return assign(materialise(packed), part=str(part))
@@ -100,7 +109,9 @@ def score_documents(
         found = reduce(DataFrame.union, map(look_up, range(model.passes)))
     tasks = max(1, math.ceil(block_count / _BLOCKS_PER_TASK))
     blocks, found = (side.repartitionById(tasks, "block") for side in (blocks, found))
-    return _sum_scores(blocks, found, model, corpus_words, leave_out=training is None)
+    counted_words = _counts_by_word(blocks, found, model, leave_out=training is None)
+    other_words = f"{corpus_words}L - n_words" if training is None else f"{corpus_words}L"
+    return _sum_scores(counted_words, model, other_words)
 
 
 def _blocks(docs: DataFrame, model: StupidBackoff) -> tuple[DataFrame, int, int]:
@@ -147,7 +158,7 @@ def _exploded_grams(blocks: DataFrame, model: StupidBackoff, part: int, buckets:
 
 def _count_table(grams: DataFrame) -> DataFrame:
     # Reading the same columns as the other side of the join lets both share one shuffle.
-    return aggregate(grams, ["bucket", "gram"], total="sum(n)", blocks="count(block + slot)")
+    return aggregate(grams, ["bucket", "gram"], total="sum(n) FILTER (WHERE block + slot >= 0)")
 
 
 def _pack_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,38 +189,46 @@ def _answered_counts(answers: pa.Table, passes: int, grams: np.ndarray) -> np.nd
     return counts
 
 
-def _sum_scores(
-    blocks: DataFrame, found: DataFrame, model: StupidBackoff, corpus_words: int, leave_out: bool
+def _counts_by_word(
+    blocks: DataFrame, found: DataFrame, model: StupidBackoff, leave_out: bool
 ) -> DataFrame:
-    def score(row: pa.Table, answers: pa.Table) -> pa.Table:
+    """A row per document, in which ``of_<n>`` counts the n-gram that ends with each word."""
+    names = [f"of_{n}" for n in range(1, model.order + 1)]
+
+    def lay_out(row: pa.Table, answers: pa.Table) -> pa.Table:
         block = WordBlock(row.combine_chunks().to_batches()[0], model.order)
         by_order = block.corpus_counts(partial(_answered_counts, answers, model.passes), leave_out)
-        other_words = corpus_words - leave_out * block.lengths[block.document]
-        return _block_scores(block, by_order, np.maximum(other_words, 1), model.factor)
-
-    sums = "doc_id bigint, n_words bigint, n_backoffs bigint, n_unknown bigint, log10_score double"
-    scored = blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(score, sums)
-    return assign(scored, perplexity="pow(10, -try_divide(log10_score, n_words))")
-
-
-def _block_scores(
-    block: WordBlock, counts: np.ndarray, corpus_words: np.ndarray, factor: float
-) -> pa.Table:
-    """Sum per document, given for each order the count of the n-gram that ends with each word."""
-    is_unknown = counts[0] == 0
-    frequency = np.where(is_unknown, factor, counts[0]) / corpus_words
-    backoffs = np.zeros(len(frequency), dtype=np.int64)
-    for context in range(1, len(counts)):
-        backoffs += block.position >= context
-        seen = np.flatnonzero(counts[context])
-        frequency[seen] = counts[context][seen] / np.maximum(counts[context - 1][seen - 1], 1)
-        backoffs[seen] = 0
-    return pa.table(
-        {
-            "doc_id": block.doc_ids,
-            "n_words": block.lengths,
-            "n_backoffs": block.per_document(backoffs).astype(np.int64),
-            "n_unknown": block.per_document(is_unknown).astype(np.int64),
-            "log10_score": block.per_document(np.log10(frequency) + backoffs * math.log10(factor)),
-        }
+        lists = [list_rows(counts, bounds_of(block.lengths)) for counts in by_order]
+        numbers = (row["block"][0].as_py() << 32) + np.arange(len(block.lengths))
+        columns = {"row_no": numbers, "doc_id": block.doc_ids, "n_words": block.lengths}
+        whole = pa.table(columns | dict(zip(names, lists)))
+        return pa.Table.from_batches(whole.to_batches(_DOCUMENTS_AT_ONCE))
+
+    arrays = ", ".join(f"{name} array<bigint>" for name in names)
+    together = blocks.groupBy("block").cogroup(found.groupBy("block"))
+    return together.applyInArrow(lay_out, f"row_no bigint, doc_id bigint, n_words bigint, {arrays}")
+
+
+def _sum_scores(documents: DataFrame, model: StupidBackoff, other_words: str) -> DataFrame:
+    """Score each word by the longest of its n-grams that has a count, and sum per document."""
+
+    def by_longest_seen(value: str, otherwise: str) -> str:
+        longer = range(model.order, 1, -1)
+        cases = (f"WHEN of_{{n}}[at] > 0 THEN {value}".format(n=n, context=n - 1) for n in longer)
+        return f"CASE WHEN at IS NULL THEN NULL {' '.join(cases)} ELSE {otherwise} END"
+
+    factor = double(model.factor)
+    unigram = f"IF(of_1[at] > 0, of_1[at], {factor}) / greatest({other_words}, 1)"
+    words = assign(
+        assign(documents, at="explode_outer(IF(n_words > 0, sequence(0, int(n_words) - 1), NULL))"),
+        frequency=by_longest_seen("of_{n}[at] / greatest(of_{context}[at - 1], 1)", unigram),
+        backoffs=f"least(at, {model.order - 1}) - {by_longest_seen('{context}', '0')}",
+    )
+    scored = aggregate(
+        words,
+        ["row_no", "doc_id", "n_words"],
+        n_backoffs="coalesce(sum(backoffs), 0)",
+        n_unknown="count_if(of_1[at] = 0)",
+        log10_score=f"coalesce(sum(log10(frequency)) + sum(backoffs) * log10({factor}), 0)",
     )
+    return assign(scored, perplexity="pow(10, -try_divide(log10_score, n_words))").drop("row_no")

@@ -77,30 +77,25 @@ class WordBlock:
         self.grams = (hashes * self._has_gram).ravel().view(np.int64)
 
     def corpus_counts(
-        self, look_up: Callable[[np.ndarray], np.ndarray], add_own: bool
+        self, look_up: Callable[[np.ndarray], np.ndarray], leave_out: bool
     ) -> np.ndarray:
         """By order and word, the count of the n-gram that ends there, or 0 if none does.
 
-        ``look_up`` gives the counts of the sorted distinct hashes. With ``add_own``, the
-        occurrences in the block's other documents are added.
+        ``look_up`` gives the counts of the sorted distinct hashes. With ``leave_out``, the
+        occurrences in the word's own document are taken off.
         """
         rank = _stable_order(self.grams)
         ordered = self.grams[rank]
         bounds = run_bounds(ordered)
-        own = np.diff(bounds)
-        counts = np.repeat(look_up(ordered[bounds[:-1]]) + add_own * own, own)
-        if add_own:
+        counts = np.repeat(look_up(ordered[bounds[:-1]]), np.diff(bounds))
+        if leave_out:
             # The stable order leaves the repeats within one document side by side.
             repeats = np.diff(run_bounds(ordered, self.document.take(rank, mode="wrap")))
-            counts -= np.repeat(repeats, repeats)
+            counts = np.maximum(counts - np.repeat(repeats, repeats), 0)
         by_place = np.empty_like(counts)
         by_place[rank] = counts
         return by_place.reshape(self._has_gram.shape) * self._has_gram
 
-    def per_document(self, values: np.ndarray) -> np.ndarray:
-        """The sum of a value per word over each document."""
-        return np.bincount(self.document, values, len(self.lengths)).astype(np.float64)
-
 
 def _stable_order(hashes: np.ndarray) -> np.ndarray:
     """A stable ``argsort``. A plain sort with the place in the low bits does most of the work."""

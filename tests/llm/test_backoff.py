@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from kerbscope.llm import queries
+from kerbscope.llm import backoff, queries
 from kerbscope.llm.arrays import from_varints, to_varints
 from kerbscope.llm.backoff import StupidBackoff, score_documents
 from kerbscope.llm.word_blocks import gather_blocks
@@ -55,6 +55,13 @@ def test_each_odd_document_is_scored_by_all_the_others(spark, model):
     assert_rows(rows_of(scored, *SUMS), plain.backoff_rows(rows, None, model.order))
 
 
+def test_even_within_one_block_all_counts_come_from_the_count_table(spark, monkeypatch):
+    docs, count = documents(spark, [(1, "a b c"), (2, "a b c")]).coalesce(1), backoff._count_table
+    assert rows_of(score_documents(docs, model=ONE_PASS), "n_unknown") == [(0,), (0,)]
+    monkeypatch.setattr(backoff, "_count_table", lambda grams: count(grams).limit(0))
+    assert rows_of(score_documents(docs, model=ONE_PASS), "n_unknown") == [(3,), (3,)]
+
+
 def test_empty_tables_and_wordless_corpora(spark):
     nothing = documents(spark, [])
     assert score_documents(nothing, model=ONE_PASS).isEmpty()
