@@ -141,8 +141,13 @@ def _rendered_turns(turns: DataFrame, template: ChatTemplate) -> DataFrame:
 
 
 def _segments(rendered: DataFrame, vocabulary: Vocabulary, chat: ChatFormat) -> DataFrame:
-    """The turns with their ``tokens`` and ``segment``. Most conversations are a single one."""
-    sizes = aggregate(rendered, ["conversation"], size="sum(octet_length(text))")
+    """The turns with their ``tokens`` and ``segment``, which the tokens before a turn decide.
+
+    A token takes at least one byte. So a conversation whose rendered turns, marks included, have no
+    more bytes than a segment has tokens is a single one, and is spared the prefix sums.
+    """
+    turn_bytes = f"octet_length(head) + octet_length(text) + {len(chat.template.tail.encode())}"
+    sizes = aggregate(rendered, ["conversation"], size=f"sum({turn_bytes})")
     huge = materialise(sizes.where(f"size > {chat.budget * chat.segment_windows}"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,11 +9,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from kerbscope.llm import chat_windows
+from kerbscope.llm.chat_digests import conversation_digests
 from kerbscope.llm.chat_template import ChatTemplate
 from kerbscope.llm.chat_windows import ChatFormat, choose_spans, format_conversations, read_back
 from kerbscope.llm.corpus import Corpus
 from kerbscope.operators.frames import assign
-from tests.helpers import table
+from tests.helpers import rows_of, table
+from tests.llm import plain
 from tests.llm.samples import prose, stored, with_clashes
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -67,6 +70,39 @@ def test_spans_cover_each_turn_once_within_both_budgets(turns, room, history):
     assert done == len(turns)
 
 
+def spans_by_trial(tokens, is_target, room, history):
+    """The windows found by adding up the tokens of every span that could be chosen."""
+    new, count = 0, len(tokens)
+    while new < count:
+        fitting = [end for end in range(new + 1, count + 1) if sum(tokens[new:end]) <= room]
+        needed = min((end for end in fitting if is_target[end - 1]), default=new + 1)
+        begins = (at for at in range(new) if sum(tokens[at:new]) <= history)
+        begin = min((at for at in begins if sum(tokens[at:needed]) <= room), default=new)
+        ends = [needed, *(end for end in fitting if sum(tokens[begin:end]) <= room)]
+        end = max((at for at in ends if at == count or is_target[at - 1]), default=max(ends))
+        yield begin, new, end
+        new = end
+
+
+@given(
+    st.lists(st.tuples(st.integers(1, 15), st.booleans())), st.integers(-2, 40), st.integers(0, 19)
+)
+def test_prefix_sums_choose_the_spans_that_trying_all_would(turns, room, history):
+    tokens, is_target = [size for size, _ in turns], [flag for _, flag in turns]
+    expected = list(spans_by_trial(tokens, is_target, room, history))
+    assert list(choose_spans(tokens, is_target, 0, room, history)) == expected
+
+
+def test_very_many_empty_turns_are_split_into_segments_by_their_tokens(spark, vocabulary):
+    chat = ChatFormat()
+    turns = spark.range(200_000).selectExpr("1 AS conv_id", "id AS turn", "'user' role", "'' text")
+    rendered = chat_windows._rendered_turns(turns, chat.template)
+    cut = chat_windows._segments(rendered, vocabulary, chat)
+    *full, rest = (n for _, n in rows_of(cut.where("is_new").groupBy("segment").sum("tokens")))
+    assert full == pytest.approx([chat.budget * chat.segment_windows] * len(full), abs=20)
+    assert len(full) >= 4 and rest <= full[0]
+
+
 def test_escaping_hides_every_control_string_and_is_reversible(spark):
     draw, template = random.Random(0), ChatTemplate()
     parts = [*CONTROLS, *(text[1:] for text in CONTROLS), *"<<[[\\\\\\$\n😀"]
@@ -113,3 +149,13 @@ def test_the_stored_conversations_read_back(spark, data_dir, vocabulary, ids_of)
     rows = stored(data_dir, "conversations", "conv_id", "turn", "role", "text")
     windows = format_conversations(Corpus(spark, data_dir).conversations, vocabulary)
     assert_faithful(windows, rows, ChatFormat(), ids_of)
+
+
+def test_digests_of_the_windows_are_those_of_the_raw_turns(spark, data_dir, vocabulary):
+    rows, expected = stored(data_dir, "conversations", "conv_id", "turn", "role", "text"), []
+    for conv_id, turns in conversations_of(rows).items():
+        said = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        expected.append((conv_id, len(turns), plain.sha256(said), len(loss), plain.sha256(loss)))
+    windows = format_conversations(Corpus(spark, data_dir).conversations, vocabulary)
+    assert [row[:5] for row in rows_of(conversation_digests(windows))] == sorted(expected)
