@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from kerbscope.llm.arrays import binary_rows, shares
 from kerbscope.llm.batches import map_texts
-from kerbscope.llm.files import create_file, open_file
 from kerbscope.llm.inputs import document_texts
 from kerbscope.llm.token_format import TokenFile, TokenFileWriter, bits_for
 from kerbscope.llm.tokenizing import Vocabulary
@@ -28,6 +27,7 @@ from kerbscope.operators.frames import assign, row_count
 from kerbscope.operators.ordering import in_order
 from kerbscope.session import parallelism
 from kerbscope.sources import formats, storage
+from kerbscope.sources.files import create_file, open_file
 
 _MANIFEST = "file_no int, file_name string, first_id bigint, last_id bigint, n_tokens bigint"
 _IDS_AT_ONCE = 1 << 20
