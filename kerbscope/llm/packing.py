@@ -42,7 +42,8 @@ class BestFit:
     """Places each item as it comes, in the open bin that it leaves the least room in.
 
     Bit ``n`` of a bitset tells that some open bin has ``n`` free tokens, so both the best fit and
-    the fullest bin, which is closed when too many are open, are a lowest set bit.
+    the fullest bin, which is closed when too many are open, are a lowest set bit. Of equally full
+    bins, the one that took an item last is chosen.
     """
 
     def __init__(self, capacity: int, open_bins: int) -> None:
@@ -125,8 +126,9 @@ def cut_into_pieces(
 def pack_pieces(pieces: DataFrame, documents: int, packing: Packing = Packing()) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to the pieces of that many documents.
 
-    Only ``doc_id``, ``piece`` and ``length`` are read, so a plan can be made without moving the
-    ids. The result does not depend on the order or partitions of the input.
+    Only ``doc_id``, ``piece`` and ``length`` are needed, so a plan can be made without moving the
+    ids. Any other columns come along and break ties, so the result does not depend on the order or
+    partitions of the input.
     """
     shards = max(1, math.ceil(documents / packing.shard_documents))
     # Feeding one load of bins at a time, longest first, cuts the padding about tenfold.
@@ -138,7 +140,7 @@ def pack_pieces(pieces: DataFrame, documents: int, packing: Packing = Packing())
         pieces, sequence_id=f"pmod({draw}, {shards})", offset=f"pmod({draw} >> 32, {waves})"
     )
     queue = dealt.repartitionById(shards, dealt.sequence_id.cast("int")).sortWithinPartitions(
-        "offset", dealt.length.desc(), *pieces.columns
+        "offset", dealt.length.desc(), *range(1, len(pieces.columns) + 1)
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
