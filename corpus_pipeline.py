@@ -15,24 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbscope.llm.corpus import Corpus, byte_vocabulary
 from kerbscope.llm.decontamination import drop_contaminated
 from kerbscope.llm.packing import pack_documents
-from kerbscope.llm.quality import (
-    drop_low_quality,
-    fit_quality_model,
-    score_copy_groups,
-    trusted_documents,
-)
+from kerbscope.llm.quality import drop_low_quality, fit_to_labels
 from kerbscope.llm.secret_scan import redact_secrets
 from kerbscope.llm.simhash import drop_near_duplicates
 from kerbscope.operators.frames import assign
 from kerbscope.session import build_session, new_work_folder
 from kerbscope.sources import formats
+from kerbscope.sources.versions import Versions
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are empty, short, repetitive, or unlike those labelled as good."""
-    trusted = trusted_documents(docs, Corpus(spark, sf_dir).labels)
-    model = fit_quality_model(trusted, docs)
-    return drop_low_quality(docs, model, copy_groups=score_copy_groups(trusted, docs, model))
+    return drop_low_quality(docs, fit_to_labels(docs, Corpus(spark, sf_dir).labels))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,15 +61,20 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, saving each result as Parquet for the next to read.
 
-    Stages that are already complete in ``out_dir`` are skipped, and one that was left half-written
-    is refused, never overwritten. By default a new folder under ``spark.checkpoint.dir`` is used.
+    Every attempt at a stage writes a new version in ``out_dir`` and notes what it was made from. So
+    after a failure, just run again: a stage is skipped if it finished on the same input, and redone
+    otherwise. By default a new folder under ``spark.checkpoint.dir`` is used.
     """
-    folder = out_dir or new_work_folder(spark, "corpus")
-    docs = Corpus(spark, sf_dir).documents
+    corpus, folder = Corpus(spark, sf_dir), out_dir or new_work_folder(spark, "corpus")
+    docs, source = corpus.documents, corpus.stamp("documents", "labels", "benchmark")
     for name, stage in STAGES:
-        if not formats.is_saved(spark, f"{folder}/{name}"):
-            formats.save(stage(spark, docs, sf_dir), f"{folder}/{name}", replace=False)
-        docs = formats.load(spark, f"{folder}/{name}")
+        versions = Versions(spark, f"{folder}/{name}")
+        saved = versions.current()
+        if saved is None or saved.note["source"] != source:
+            saved = versions.draft()
+            formats.save(stage(spark, docs, sf_dir), saved.folder, replace=False)
+            versions.publish(saved, source=source)
+        docs, source = formats.load(spark, saved.folder), f"{source} {name} {saved.number}"
     return docs
 
 
