@@ -62,3 +62,31 @@ def test_an_unlabelled_text_in_a_third_of_the_rows_is_kept_once(spark, folder, i
     docs = table(spark, "doc_id long, text string", others + group)
     docs.write.parquet(f"{folder}/documents.parquet")
     assert_packs(corpus_pipeline.run(spark, folder, f"{folder}/out"), [*others, group[0]], ids_of)
+
+
+def test_a_rerun_finishes_a_half_written_stage_and_notices_new_input(spark, folder, monkeypatch):
+    calls, texts = [], iter(["raise_error('cut short')", "upper(text)", "upper(text)"])
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.selectExpr("doc_id", f"IF(doc_id = 1, text, {next(texts)}) AS text")
+
+    def add(*rows):
+        docs = table(spark, "doc_id long, text string", rows)
+        docs.write.parquet(f"{folder}/documents.parquet", mode="append")
+
+    def run():
+        return bag(corpus_pipeline.run(spark, folder, f"{folder}/out"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    add((1, "a"), (2, "b"))
+    with pytest.raises(Exception, match="cut short"):
+        run()
+    assert run() == run() == bag([(1, "a"), (2, "B")])
+    add((3, "c"))
+    assert run() == bag([(1, "a"), (2, "B"), (3, "C")])
+    assert calls == ["first", "second", "second", "first", "second"]
