@@ -41,6 +41,12 @@ class Corpus:
         """One row per turn: ``conv_id``, ``turn``, ``role`` and ``text``."""
         return self._read("conversations")
 
+    def stamp(self, *tables: str) -> str:
+        """A text that changes whenever a file of the named tables is added, removed or written."""
+        paths = [f"{self.folder}/{table}.parquet" for table in tables]
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+        return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
     def _read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{table}.parquet")
 
