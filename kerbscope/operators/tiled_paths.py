@@ -161,8 +161,9 @@ class TiledGraph:
             first = np.zeros(len(found["node"]), dtype=np.int64)
             return pa.table({**{name: given[name].take(first) for name in by}, **found})
 
-        tiles = sides[0].groupBy(*keys).cogroup(sides[1].groupBy(*keys))
-        return materialise(tiles.applyInArrow(follow, entries.schema.toNullable()))
+        # Both sides stem from the arcs; named anew, their columns cannot be taken for each other.
+        tiles, work = (side.toDF(*side.columns).groupBy(*keys) for side in sides)
+        return materialise(tiles.cogroup(work).applyInArrow(follow, entries.schema.toNullable()))
 
 
 def in_tiles(arcs: DataFrame, by: Sequence[str], places: DataFrame | None = None) -> TiledGraph:
