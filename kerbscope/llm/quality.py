@@ -113,8 +113,7 @@ def judge_quality(
     and an empty table gives no rows.
     """
     lines = r"filter(split(text, r'\n'), line -> line RLIKE r'\S')"
-    return assign(_measured(docs, model, rules), lines=lines).selectExpr(
-        "doc_id",
+    figures = (
         "n_words",
         "bigint(length(concat_ws('', words))) AS word_chars",
         f"bigint(regexp_count(text, {literals.text(_SYMBOL)})) AS n_symbols",
@@ -124,6 +123,10 @@ def judge_quality(
         f"{_is_kept(rules)} AS kept",
         "log_ratio",
     )
+    # Behind a generator, a caller's filter on a figure cannot be pushed into the arrays' lambdas.
+    measured = assign(_measured(docs, model, rules), lines=lines)
+    packed = measured.selectExpr("doc_id", f"struct({', '.join(figures)}) AS figures")
+    return packed.selectExpr("doc_id", "inline(array(figures))")
 
 
 def drop_low_quality(

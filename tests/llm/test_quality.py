@@ -29,6 +29,10 @@ def flat_model(spark, log_ratio=0.0):
     return table(spark, "bucket long, log_ratio double", [(0, log_ratio)])
 
 
+def kept_verdicts(docs, model):
+    return judge_quality(docs, model).where("kept")
+
+
 def buckets_of(text, buckets):
     tokens = regex.findall(r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N} \t-\r]+", text.lower())
     hashes = [xxhash.xxh64_intdigest(token.encode(), 42) for token in tokens]
@@ -137,7 +141,7 @@ def test_a_ratio_at_the_threshold_passes(spark):
     assert not judge_quality(docs, model, QualityRules(least_log_ratio=-0.499)).first().kept
 
 
-@pytest.mark.parametrize("operator", [judge_quality, drop_low_quality])
+@pytest.mark.parametrize("operator", [judge_quality, drop_low_quality, kept_verdicts])
 def test_no_array_is_computed_twice(spark, data_dir, operator):
     applied = operator(Corpus(spark, data_dir).documents, flat_model(spark))
     plan = applied._jdf.queryExecution().optimizedPlan().toString()
