@@ -100,7 +100,8 @@ def score_documents(
         else:
             counts = _count_table(_exploded_grams(counted, model, part, buckets))
         joined = wanted.join(counts.hint("shuffle_hash"), ["bucket", "gram"])
-        lists = {"slots": "collect_list(slot)", "counts": "collect_list(total)"}
+        # The total is never below n. Both sides read all columns so that they share one shuffle.
+        lists = {"slots": "collect_list(slot)", "counts": "collect_list(greatest(total, n))"}
         answers = aggregate(joined, ["bucket", "block"], **lists)
         packed = answers.mapInArrow(_pack_answers, "block int, answers binary")
         return assign(materialise(packed), part=str(part))
@@ -157,7 +158,7 @@ def _exploded_grams(blocks: DataFrame, model: StupidBackoff, part: int, buckets:
 
 
 def _count_table(grams: DataFrame) -> DataFrame:
-    # Reading the same columns as the other side of the join lets both share one shuffle.
+    # The filter passes every row; it makes this side of the join read what the other does.
     return aggregate(grams, ["bucket", "gram"], total="sum(n) FILTER (WHERE block + slot >= 0)")
 
 
