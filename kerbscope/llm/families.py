@@ -1,9 +1,9 @@
 """Weights that keep a family of near copies from swamping the counts of a corpus.
 
-Each text is sampled by its smallest shingle hashes, most of which its near copies share. The size
-of its family is the median, over its samples, of how many texts have the same one. So a few edits
-do not take a text out of its family, and one shared passage does not put it into one. No texts are
-paired and none is shuffled; all of it is built-in expressions.
+Each text is sampled by the shingles that begin at its smallest token hashes, most of which its near
+copies share. The size of its family is the median, over its samples, of how many texts have the
+same one. So a few edits do not take a text out of its family, and one shared passage does not put
+it into one. No texts are paired and none is shuffled; all of it is built-in expressions.
 """
 
 from __future__ import annotations
@@ -24,14 +24,16 @@ _LEAST_SHARE = 1e-5
 
 
 def with_samples(texts: DataFrame) -> DataFrame:
-    """Add the ``samples`` of each array of ``tokens``; a text shorter than a shingle has one."""
-    firsts = f"slice(tokens, 1, greatest(size(tokens) - {_SHINGLE_TOKENS - 1}, 1))"
-    rest = ", ".join(f"get(tokens, at + {step})" for step in range(1, _SHINGLE_TOKENS))
-    shingles = f"transform({firsts}, (head, at) -> xxhash64(head, {rest}))"
-    # A second use keeps the shingles a column, so that they are sorted in generated code.
-    least = f"slice(sort_array(shingles), 1, least(size(shingles), {_SAMPLES}))"
-    shingled = assign(texts, shingles=shingles)
-    return assign(shingled, samples=f"array_distinct({least})").drop("shingles")
+    """Add the ``samples`` of each array of ``tokens``. A text with few tokens repeats some."""
+
+    def sample(rank: int) -> str:
+        anchor = f"get(anchors, {rank} % greatest(size(anchors), 1))"
+        return f"xxhash64(slice(tokens, int(array_position(tokens, {anchor})), {_SHINGLE_TOKENS}))"
+
+    # Hashing every shingle would need a lambda, which is interpreted and costs twice the time.
+    anchored = assign(texts, anchors=f"slice(sort_array(array_distinct(tokens)), 1, {_SAMPLES})")
+    samples = f"array({', '.join(map(sample, range(_SAMPLES)))})"
+    return assign(anchored, samples=samples).drop("anchors")
 
 
 def crowded_samples(sampled: DataFrame, sides: Sequence[str], share: float) -> DataFrame:
@@ -44,7 +46,7 @@ def crowded_samples(sampled: DataFrame, sides: Sequence[str], share: float) -> D
     if not _LEAST_SHARE <= share <= 1:
         raise ValueError(f"The share of a family must lie between {_LEAST_SHARE} and 1.")
     # Every text has the null sample too, which therefore counts them all.
-    rows = sampled.selectExpr("explode(array_append(samples, NULL)) AS sample", *sides)
+    rows = sampled.selectExpr("explode(array_append(array_distinct(samples), NULL)) sample", *sides)
     counts = aggregate(rows, ["sample"], **{side: f"sum({side})" for side in sides})
     counts = materialise(counts.where(" OR ".join(f"{side} > 1" for side in sides)))
     most = {f"most_{side}": f"greatest(max({side}) * {double(share)}, 1)" for side in sides}
@@ -58,7 +60,7 @@ def with_family_weights(sampled: DataFrame, crowded: DataFrame) -> DataFrame:
     sides, rows = crowded.drop("sample").columns, sampled
     weights = F.broadcast(crowded.selectExpr("sample", f"struct({', '.join(sides)}) AS weights"))
     for at in range(_SAMPLES):
-        rows = assign(rows, sample=f"get(samples, {at} % greatest(size(samples), 1))")
+        rows = assign(rows, sample=f"samples[{at}]")
         rows = rows.join(weights, "sample", "left").withColumnRenamed("weights", f"weights_{at}")
 
     def median(side: str) -> str:
