@@ -28,7 +28,7 @@ from kerbscope.llm.inputs import with_typed
 from kerbscope.llm.witnesses import GrowingTree
 from kerbscope.operators.frames import aggregate, assign, materialise, row_count
 from kerbscope.operators.joins import lookup_join
-from kerbscope.operators.ordering import in_order
+from kerbscope.operators.ordering import in_order, in_ranges
 
 # What a leaf commits to, in order.
 LEAF_FIELDS = {
@@ -133,7 +133,7 @@ def _with_witnesses(leaves: DataFrame, shape: TreeShape) -> DataFrame:
 
     # The last key lets even copies of one row be shared among tasks.
     saved = materialise(assign(leaves, copy="monotonically_increasing_id()"))
-    ranked = in_order(saved, ["source"], ["doc_id", "leaf", "copy"], row_count(saved))
+    ranked = in_ranges(saved, ["source"], ["doc_id", "leaf", "copy"], row_count(saved))
     nodes = assign(ranked.numbered("place").result().drop("copy"), place="place - 1")
     nodes = materialise(nodes.withColumnsRenamed({"source": "tree", "leaf": "digest"}))
     proven = _climb(nodes, shape, above_sources)
