@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 
 from kerbscope.cleaning.events import read_time
 from kerbscope.operators.frames import aggregate, assign, materialise, row_count
-from kerbscope.operators.joins import lookup_join
 from kerbscope.operators.ordering import in_order
 from kerbscope.settings import DEFAULTS, Settings
 
 HOUR_MICROS = 3_600_000_000
 DAY_MICROS = 24 * HOUR_MICROS
 _WATCH_KEY = ("police_station", "device_id")
+_OWN_HOUR = f"pmod(at, {DAY_MICROS}) DIV {HOUR_MICROS}"
+_TICKETS_BEFORE = [f"tickets_{hour}" for hour in range(24)]
 
 
 def duty_spans(duties: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -33,33 +34,18 @@ def effort_by_hour(
     A duty includes its start but not its end, and a device's overlapping duties for a station count
     once. A ticket counts for every station that its device was on duty for, whichever it names.
 
-    Starts, ends and tickets are swept in time order, so no ticket is ever paired with a duty and a
-    device that holds much of both tables is shared among tasks.
+    Time and tickets within a stretch of duty are both the running total at its end less that at its
+    start. So no ticket is ever paired with a duty or copied to a station, and a device that holds
+    much of both tables is shared among tasks.
     """
-    spans = materialise(duty_spans(duties, settings).select(*_WATCH_KEY, "began", "ended"))
-    edges = spans.selectExpr(*_WATCH_KEY, "stack(2, began, 1, ended, -1) AS (at, step)")
-    served = aggregate(spans, ["device_id"], stations="collect_set(struct(police_station))")
-    tickets = events.selectExpr("source_order", "device_id", "unix_micros(created_datetime) AS at")
-    tickets = lookup_join(tickets.dropna().distinct(), served, ["device_id"])
-    tickets = tickets.selectExpr("inline(stations)", "device_id", "at", "0 AS step")
-
-    moments = edges.unionByName(tickets)
-    moments = aggregate(moments, [*_WATCH_KEY, "at"], net="sum(step)", tickets="count_if(step = 0)")
-    moments = materialise(moments)
-    swept = in_order(moments, _WATCH_KEY, ["at"], row_count(moments)).running_sums(open="net")
-    # The sign is 1 where a stretch of duty ends and -1 where one begins.
-    signed = assign(
-        swept.result(),
-        sign="int(open - net > 0) - int(open > 0)",
-        own_hour=f"pmod(at, {DAY_MICROS}) DIV {HOUR_MICROS}",
-    )
+    edges = _with_tickets_before(_stretch_edges(duty_spans(duties, settings)), events)
     sums = aggregate(
-        signed,
+        assign(edges, own_hour=_OWN_HOUR),
         ["police_station", "own_hour"],
         signs="sum(sign)",
         days=f"sum(sign * ((at - pmod(at, {DAY_MICROS})) DIV {DAY_MICROS}))",
         micros=f"sum(CAST(sign * pmod(at, {HOUR_MICROS}) AS DECIMAL(20, 0)))",
-        tickets="sum(IF(open > 0, tickets, 0))",
+        tickets=f"array({', '.join(f'sum(sign * {total})' for total in _TICKETS_BEFORE)})",
     )
     # Up to an instant, an hour of the day has passed once a day, and perhaps on its own day too.
     whole_hours = "CAST(days + IF(hour < own_hour, signs, 0) AS DECIMAL(20, 0))"
@@ -68,6 +54,29 @@ def effort_by_hour(
         assign(sums, hour="explode(sequence(0, 23))"),
         ["police_station", "hour"],
         duty_hours=f"double(sum({passed})) / {HOUR_MICROS}",
-        tickets="sum(IF(hour = own_hour, tickets, 0))",
+        tickets="sum(tickets[hour])",
     )
     return assign(hours, tickets_per_hour="try_divide(tickets, duty_hours)")
+
+
+def _stretch_edges(spans: DataFrame) -> DataFrame:
+    """Where a device's unbroken duty for a station begins, with ``sign`` -1, and ends, with 1."""
+    steps = spans.selectExpr(*_WATCH_KEY, "stack(2, began, 1, ended, -1) AS (at, step)")
+    moments = materialise(aggregate(steps, [*_WATCH_KEY, "at"], net="sum(step)"))
+    swept = in_order(moments, _WATCH_KEY, ["at"], row_count(moments)).running_sums(open="net")
+    signed = assign(swept.result(), sign="int(open - net > 0) - int(open > 0)")
+    return signed.where("sign != 0").select(*_WATCH_KEY, "at", "sign")
+
+
+def _with_tickets_before(edges: DataFrame, events: DataFrame) -> DataFrame:
+    """Add, for each hour of the day, how many tickets the device wrote strictly before the edge."""
+    tickets = events.selectExpr("source_order", "device_id", "unix_micros(created_datetime) AS at")
+    tickets = aggregate(tickets.dropna().distinct(), ["device_id", "at"], written="count(*)")
+    moments = assign(edges, written="0L").unionByName(tickets, allowMissingColumns=True)
+    moments = materialise(assign(moments, own_hour=_OWN_HOUR))
+    totals = {
+        total: f"IF(own_hour = {hour}, written, 0)" for hour, total in enumerate(_TICKETS_BEFORE)
+    }
+    order = ["at", "written", "police_station"]
+    swept = in_order(moments, ["device_id"], order, row_count(moments)).running_sums(**totals)
+    return swept.result().where("written = 0")
