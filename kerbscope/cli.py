@@ -6,6 +6,7 @@ import argparse
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, replace
+from datetime import date
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -13,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbscope.catalog import named_queries
 from kerbscope.dashboard.saved_run import Dashboard, what_if_panels
+from kerbscope.features.cells import ALL_MEASURES
 from kerbscope.hotspots.clustering import NoHotspotsError
 from kerbscope.incremental.restating import RestatedEvents
 from kerbscope.incremental.store import RecordStore
 from kerbscope.plans import recurring, runs
 from kerbscope.plans.publishing import PublishedRuns, readable_run
+from kerbscope.plans.study import Study
 from kerbscope.session import build_session
 from kerbscope.settings import DEFAULTS, Settings
 from kerbscope.sources import formats
@@ -96,6 +99,12 @@ def _parser() -> argparse.ArgumentParser:
     restate.add_argument("--records", help="the Parquet table of the first load")
     restate.add_argument("--updates", help="a Parquet table of later deliveries")
 
+    period = _with_setting_options(add("period", _period))
+    period.add_argument("folder", help="where the events are kept by month")
+    period.add_argument("first", type=date.fromisoformat, help="the first day, as 2025-04-01")
+    period.add_argument("last", type=date.fromisoformat, help="the last day, which is included")
+    period.add_argument("--out", help="save the ranking here instead of showing its first rows")
+
     stream = _with_setting_options(add("stream", _stream))
     stream.add_argument("job", choices=[*_RECORD_JOBS, "hotspot-activity", "validation-matches"])
     stream.add_argument("folder", help="where the job keeps its tables and checkpoint")
@@ -197,6 +206,17 @@ def _restate(spark: SparkSession, options: argparse.Namespace) -> None:
         store.correct(spark.read.schema(UPDATE_SCHEMA).parquet(options.updates))
 
 
+def _period(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Detect and rank the hotspots of some days from the events kept by month."""
+    store = RestatedEvents(spark, options.folder, _settings(options))
+    events = store.between(options.first, options.last)
+    ranked = Study(events, store.settings, measures=ALL_MEASURES).ranked
+    if options.out:
+        formats.save(ranked, options.out, replace=False)
+    else:
+        ranked.orderBy("rank").show(truncate=False)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job over the files that have arrived since it last ran."""
 

@@ -2,11 +2,13 @@
 
 ``merges.append_new_events`` never changes an event that it holds. Here a ticket's newest version
 takes the place of all its earlier events, so a ticket that is moved, relabelled or given another
-time leaves no trace where it was. Only the months that lose or gain an event are written again.
+time leaves no trace where it was. An index tells in which months each ticket has events, so only
+the months that lose or gain one are read and written again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +17,11 @@ from kerbscope.cleaning.events import EVENT_KEY, clean_events
 from kerbscope.functions.literals import day
 from kerbscope.functions.times import date_of, month_of
 from kerbscope.incremental import merges
-from kerbscope.operators.frames import assign, materialise, over, row_count
+from kerbscope.operators.frames import aggregate, assign, materialise, over, row_count
 from kerbscope.operators.joins import lookup_join, matching_rows
 from kerbscope.settings import DEFAULTS, Settings
+from kerbscope.sources.key_index import KeyIndex
+from kerbscope.sources.layered_table import LayeredTable
 from kerbscope.sources.monthly_table import MonthlyTable, months_of
 from kerbscope.sources.schema import with_source_columns
 
@@ -29,34 +33,44 @@ class RestatedEvents:
         self.settings = settings
         self.monthly = MonthlyTable(spark, f"{folder}/monthly_events")
         self.versions = merges.version_table(spark, f"{folder}/versions")
+        # Its layers bear the numbers of the layers of ``versions`` that they follow from.
+        self._ticket_months = LayeredTable(spark, f"{folder}/ticket_months", ["id"])
+        self._month_index = KeyIndex(self._ticket_months, ["id", "months"])
 
     def load(self, records: DataFrame) -> None:
         """Take in the first load, unless that was done already."""
         if self.versions.last_layer() is None:
             merges.upsert_versions(self.versions, merges.first_load(records))
         if self.monthly.versions.current() is None:
-            self.monthly.replace((), self._events(merges.first_load(records)), versions_layer=0)
+            self._publish((), self._events(merges.first_load(records)), layer=0)
+        self._start_index()
 
     def correct(self, updates: DataFrame) -> None:
         """Replace the events of each ticket that deliveries give a newer version, or bring anew.
 
         Updates without an id are ignored. Several deliveries at once give the same as one by one.
         """
-        covered = self.monthly.current().note["versions_layer"]
+        self._check_time_zone()
+        self._start_index()
+        covered = self._covered_layer()
         merges.upsert_versions(self.versions, merges.as_delivery(updates))
         revised = materialise(self.versions.newest(self.versions.written(covered, None)))
         if row_count(revised) == 0:
             return
         fresh = materialise(self._events(with_source_columns(revised)))
-        stale = matching_rows(self.monthly.read().select("id", "month"), revised, ["id"])
-        months = months_of(stale.union(fresh.select("id", "month")))
-        ids, rows = revised.select("id"), row_count(revised)
-        kept = lookup_join(self.monthly.read(months), ids, ["id"], "anti", rows)
-        restated = fresh.unionByName(kept)
-        self.monthly.replace(months, restated, versions_layer=self.versions.last_layer())
+        # Later layers of the index are from attempts whose months were never published.
+        stale = self._month_index.lookup(revised, through=covered).selectExpr("inline(months)")
+        months = months_of(stale.union(fresh.select("month")))
+        ids, layer = revised.select("id"), self.versions.last_layer()
+        kept = lookup_join(self.monthly.read(months), ids, ["id"], "anti", row_count(revised))
+        self._index_months(fresh, ids, layer)
+        self._publish(months, fresh.unionByName(kept), layer)
 
     def between(self, first: date, last: date) -> DataFrame:
         """The events from one day through another. Only the folders of their months are read."""
+        if last < first:
+            raise ValueError(f"The period ends on {last}, before it begins on {first}.")
+        self._check_time_zone()
         event_date = date_of("created_datetime", self.settings.time_zone)
         return self.monthly.read().where(
             f"month >= {day(first.replace(day=1))} AND month <= {day(last)}"
@@ -79,6 +93,34 @@ class RestatedEvents:
         changed = assign(changed, change="IF(is_in_both, 'replaced', change)").drop("is_in_both")
         return assign(final.where("delivery_no IS NULL"), change="'kept'").unionByName(changed)
 
+    def _publish(self, months: Collection[str], events: DataFrame, layer: int) -> None:
+        zone = self.settings.time_zone
+        self.monthly.replace(months, events, versions_layer=layer, time_zone=zone)
+
+    def _check_time_zone(self) -> None:
+        """In another zone, events near the turn of a month would be sought in the wrong folder."""
+        zone = self.monthly.current().note.get("time_zone", self.settings.time_zone)
+        if zone != self.settings.time_zone:
+            raise ValueError(f"The months are those of {zone}, not of {self.settings.time_zone}.")
+
+    def _covered_layer(self) -> int:
+        return self.monthly.current().note["versions_layer"]
+
+    def _start_index(self) -> None:
+        if self._ticket_months.last_layer() is None:
+            events = self.monthly.read().where("id IS NOT NULL")
+            self._index_months(events, events.select("id").limit(0), self._covered_layer())
+
+    def _index_months(self, events: DataFrame, cleared: DataFrame, layer: int) -> None:
+        """Note the months of each ticket in ``events``, and none for the other ``cleared`` ids.
+
+        A ticket has one event for each label, and so at most as many months as there are labels.
+        """
+        places = events.selectExpr("id", "struct(month) AS place")
+        places = places.union(cleared.selectExpr("id", "NULL"))
+        self._ticket_months.write(aggregate(places, ["id"], months="collect_set(place)"), layer)
+        self._month_index.update()
+
     def _events(self, records: DataFrame) -> DataFrame:
         events = clean_events(records, self.settings, merges.DELIVERY_ORDER)
         return assign(events, month=month_of("created_datetime", self.settings.time_zone))

@@ -69,9 +69,10 @@ class KeyIndex:
         """The entries whose ``keys`` occur in ``batch``."""
         return matching_rows(self.candidates(batch), batch, keys)
 
-    def lookup(self, batch: DataFrame) -> DataFrame:
-        """For a table with a key, the current entries of the keys that occur in ``batch``."""
-        return self._table.newest(self.matching(batch, self._table.key))
+    def lookup(self, batch: DataFrame, through: int | None = None) -> DataFrame:
+        """For a table with a key, the entries of the keys in ``batch``, now or after a layer."""
+        entries = matching_rows(self.candidates(batch, through), batch, self._table.key)
+        return self._table.newest(entries)
 
     def unseen(
         self, batch: DataFrame, keys: Sequence[str], through: int | None = None

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -11,9 +12,12 @@ from kerbscope import cli
 from kerbscope.incremental import merges
 from kerbscope.incremental.offenders import offender_table, refresh_offenders
 from kerbscope.incremental.restating import RestatedEvents
+from kerbscope.settings import DEFAULTS
+from kerbscope.sources import formats
+from kerbscope.sources.dataset import Dataset
 from kerbscope.sources.layered_table import LayeredTable
 from kerbscope.sources.versions import Versions
-from tests.helpers import records, rows_of, updates
+from tests.helpers import assert_rows, records, rows_of, updates
 
 BOTH_LABELS = '["NO PARKING", "DOUBLE PARKING"]'
 MARCH, APRIL, MAY, JUNE = (date(2025, month, 1) for month in range(3, 7))
@@ -118,3 +122,42 @@ def test_one_period_is_read_without_the_other_months(store, tmp_path):
     plan = period._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*month#\d+ >= 2025-04-01", plan)
     assert rows_of(period, "id") == [("T2",), ("T2",)]
+
+
+def test_a_correction_reads_only_the_months_that_its_tickets_lie_in(spark, store, tmp_path):
+    def spoil(month):
+        # Files spoilt on purpose, so that reading them would fail.
+        for path in tmp_path.glob(f"monthly_events/v*/month={month}/*.parquet"):
+            path.write_bytes(b"spoilt")
+
+    spoil(MAY)
+    store.correct(updates(spark, 1, revised("T1", **on("06-06")), revised("T2", latitude=0.0)))
+    assert rows_of(store.between(APRIL, date(2025, 4, 30)), "id") == [(None,)]
+
+    # T2 has left April, so that month is of no concern when the ticket comes back.
+    spoil(APRIL)
+    later = {"modified_datetime": "2025-08-02 00:00:00", **on("03-09")}
+    store.correct(updates(spark, 2, revised("T1", **later), revised("T2", **later)))
+    assert rows_of(store.between(MARCH, date(2025, 3, 31)), "id") == [("T1",), ("T2",)]
+    assert str(JUNE) not in store.monthly.current().note["months"]
+
+
+def test_another_time_zone_or_a_reversed_period_is_refused(spark, store, tmp_path):
+    local = RestatedEvents(spark, str(tmp_path), replace(DEFAULTS, time_zone="Asia/Kolkata"))
+    with pytest.raises(ValueError, match="months are those of UTC"):
+        local.between(APRIL, MAY)
+    with pytest.raises(ValueError, match="months are those of UTC"):
+        local.correct(updates(spark, 1, revised("T1")))
+    with pytest.raises(SystemExit, match="before it begins"):
+        cli.main(["period", str(tmp_path), str(MAY), str(APRIL)], spark)
+
+
+def test_the_ranking_of_a_whole_month_is_its_monthly_ranking(spark, data_dir, answers, tmp_path):
+    folder, out = str(tmp_path / "months"), str(tmp_path / "april")
+    RestatedEvents(spark, folder).load(Dataset(spark, data_dir).records)
+    cli.main(["period", folder, "2025-04-01", "2025-04-30", "--out", out], spark)
+    columns, monthly = ("rank", "cluster_id", "impact_score"), "monthly_hotspot_ranking"
+    april = f"SELECT {', '.join(columns)} FROM {monthly} WHERE month = '{APRIL}'"
+    expected = answers.rows(april, [monthly])
+    assert expected
+    assert_rows(rows_of(formats.load(spark, out), *columns), expected)
