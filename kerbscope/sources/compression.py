@@ -39,13 +39,13 @@ def compression_ending(name: str) -> str:
 
 
 @contextmanager
-def open_unpacked(path: str) -> Iterator[BinaryIO]:
-    """The bytes of a plain or compressed file.
+def open_unpacked(path: str, content: bytes | None = None) -> Iterator[BinaryIO]:
+    """The bytes of a plain or compressed file, which is not opened if its ``content`` is given.
 
     Raises:
         DamagedArchiveError: If unpacking fails, also while the stream is being read.
     """
-    with io.BufferedReader(open_file(path)) as stored:
+    with io.BufferedReader(open_file(path)) if content is None else io.BytesIO(content) as stored:
         if not (ending := compression_ending(path)):
             yield stored
             return

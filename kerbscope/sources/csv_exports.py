@@ -10,7 +10,6 @@ so no record is shuffled and none is too long.
 
 from __future__ import annotations
 
-import io
 import math
 import re
 from collections.abc import Iterator
@@ -28,11 +27,12 @@ from pyspark.sql.pandas.types import from_arrow_type
 from kerbscope.functions.literals import text, texts
 from kerbscope.functions.numbers import parse_number, percent
 from kerbscope.operators.frames import aggregate, assign, materialise, over
+from kerbscope.operators.joins import lookup_join
 from kerbscope.session import parallelism
 from kerbscope.sources import storage
 from kerbscope.sources.compression import DamagedArchiveError, compression_ending, open_unpacked
 from kerbscope.sources.csv_blocks import END_OF_FILE, Survey, first_record, read_records, survey
-from kerbscope.sources.files import create_file, file_sizes
+from kerbscope.sources.files import create_file, file_sizes, is_reachable
 from kerbscope.sources.schema import COORDINATES, SOURCE_COLUMNS, column_comparison
 
 EXPORT_PATTERN = "*police*violation*anonymized*.csv"
@@ -161,11 +161,24 @@ def read_exports(
     A name may have the further ending ``.zip``, ``.gz``, ``.bz2`` or ``.xz``. Such a file streams
     through one task, while a plain one is shared among tasks in blocks of ``block_bytes``.
 
+    Tasks seek their blocks through PyArrow. On a file system that it cannot open, Spark hands each
+    file to a task whole instead, which gives the same rows but fails on a file of over 2 GB.
+
     Raises:
         FileNotFoundError: If there is no such file.
         DamagedArchiveError: If a compressed file cannot be read to its end.
     """
-    files = _list_exports(spark, path, pattern)
+    root = storage.full_path(spark, path)
+    can_seek = is_reachable(root)
+    sizes = file_sizes(root) if can_seek else storage.file_sizes(spark, root)
+    files = _exports_among(sizes, root, pattern)
+    if not files:
+        raise FileNotFoundError(f"No file in {path} has a name that matches {pattern!r}.")
+    if not can_seek:
+        surveyed = _surveyed(_whole_files(spark, files))
+        _refuse_damaged(surveyed, files)
+        return Exports(_placed(surveyed))
+
     needed = math.ceil(sum(file["size"] for file in files) / block_bytes)
     tasks = max(needed, min(len(files), parallelism(spark)))
     step = f"IF(file_name = stored_name, {block_bytes}L, {END_OF_FILE}L)"
@@ -173,10 +186,7 @@ def read_exports(
     blocks = assign(blocks, start=f"explode(sequence(0L, greatest(size - 1, 0L), {step}))")
     surveyed = materialise(_surveyed(assign(blocks, stop=f"start + {step}").repartition(tasks)))
 
-    if any(file["file_name"] != file["stored_name"] for file in files):
-        damaged = surveyed.where("survey.damage IS NOT NULL").orderBy("stored_name").first()
-        if damaged:
-            raise DamagedArchiveError(f"Cannot unpack {damaged.path}: {damaged.survey.damage}.")
+    _refuse_damaged(surveyed, files)
     whole, so_far = over(["stored_name"]), over(["stored_name"], ["start"])
     placed = _placed(surveyed, f"sum({{}}) {so_far}", f"sum({{}}) {whole}", f"max({{}}) {whole}")
     return Exports(placed, tasks)
@@ -225,22 +235,39 @@ def _escaped(name: str) -> str:
     return name if _PLAIN_FILE_NAME.fullmatch(name) else _ESCAPE_MARK + quote(name, safe=" ")
 
 
-def _list_exports(spark: SparkSession, path: str, pattern: str) -> list[dict[str, Any]]:
-    root, files = storage.full_path(spark, path), []
-    for place, size in file_sizes(root).items():
+def _exports_among(sizes: dict[str, int], root: str, pattern: str) -> list[dict[str, Any]]:
+    files = []
+    for place, size in sizes.items():
         listed = stored = place.rpartition("/")[2]
         if listed.startswith(_ESCAPE_MARK):
             stored = unquote(listed.removeprefix(_ESCAPE_MARK))
         name = stored.removesuffix(compression_ending(stored))
         if place == root or (fnmatchcase(name, pattern) and not listed.startswith((".", "_"))):
             files.append({"file_name": name, "stored_name": stored, "path": place, "size": size})
-    if not files:
-        raise FileNotFoundError(f"No file in {path} has a name that matches {pattern!r}.")
     return files
 
 
+def _whole_files(spark: SparkSession, files: list[dict[str, Any]]) -> DataFrame:
+    """Each file as one block with its ``content``, as Spark's own reader gives it."""
+    listed_name = "substring_index(path, '/', -1)"
+    listed = assign(spark.createDataFrame(pa.Table.from_pylist(files)), listed_name=listed_name)
+    paths = [storage.escape_glob(file["path"]) for file in files]
+    read = assign(spark.read.format("binaryFile").load(paths), listed_name=listed_name)
+    filled = lookup_join(read.select("listed_name", "content"), listed, ["listed_name"])
+    # Spark skips empty files, but they have their row in the report.
+    blocks = filled.where("size > 0").unionByName(assign(listed.where("size = 0"), content="X''"))
+    return assign(blocks.drop("listed_name"), start="0L", stop=f"{END_OF_FILE}L")
+
+
+def _refuse_damaged(surveyed: DataFrame, files: list[dict[str, Any]]) -> None:
+    if any(file["file_name"] != file["stored_name"] for file in files):
+        faults = surveyed.select("stored_name", "path", "survey.damage").where("damage IS NOT NULL")
+        if damaged := faults.orderBy("stored_name").first():
+            raise DamagedArchiveError(f"Cannot unpack {damaged.path}: {damaged.damage}.")
+
+
 def _opened(block: dict[str, Any]) -> AbstractContextManager[BinaryIO]:
-    return io.BytesIO(block["content"]) if "content" in block else open_unpacked(block["path"])
+    return open_unpacked(block.get("path", ""), block.get("content"))
 
 
 def _surveyed(blocks: DataFrame) -> DataFrame:

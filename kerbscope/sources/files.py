@@ -9,6 +9,15 @@ import pyarrow as pa
 from pyarrow import fs
 
 
+def is_reachable(path: str) -> bool:
+    """Whether PyArrow knows the file system of a full path, and has the client for it."""
+    try:
+        _locate(path)
+    except (OSError, pa.ArrowInvalid, pa.ArrowNotImplementedError):
+        return False
+    return True
+
+
 def open_file(path: str) -> pa.NativeFile:
     """A file for reading at any offset, by the full path that Spark gives it."""
     system, inner = _locate(path)

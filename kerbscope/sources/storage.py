@@ -58,6 +58,16 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The bytes of the file at a path, or of each file directly in that folder, by path."""
+    system, location = _locate(spark, path)
+    if system.isFile(location):
+        return {path: system.getFileStatus(location).getLen()}
+    inside = system.listStatus(location) if system.exists(location) else ()
+    files = (status for status in inside if status.isFile())
+    return {f"{path}/{status.getPath().getName()}": status.getLen() for status in files}
+
+
 def write_text(spark: SparkSession, path: str, content: str) -> None:
     """Create or replace a small UTF-8 file."""
     system, location = _locate(spark, path)

@@ -7,6 +7,7 @@ import csv
 import gzip
 import io
 import lzma
+import uuid
 import zipfile
 
 import pytest
@@ -17,6 +18,7 @@ from kerbscope import cli
 from kerbscope.sources import csv_blocks
 from kerbscope.sources.compression import DamagedArchiveError
 from kerbscope.sources.csv_exports import read_exports
+from kerbscope.sources.files import is_reachable
 from kerbscope.sources.run_folder import RunFolder
 from tests.helpers import rows_of
 
@@ -123,3 +125,43 @@ def test_cleaning_starts_from_one_zip_of_any_name(spark, tmp_path):
     cli.main(["cleaning", str(tmp_path / "out"), "--csv", str(tmp_path / "march.zip")], spark)
     events = RunFolder(spark, str(tmp_path / "out")).load("events")
     assert rows_of(events, "id", "stored_name") == [("T1", "march.zip")]
+
+
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """The test's folder under a name that only this application's Hadoop settings explain."""
+    mounts = f"m{uuid.uuid4().hex}"
+    link = f"fs.viewfs.mounttable.{mounts}.link./drop"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    assert is_reachable(tmp_path.as_uri()) and not is_reachable(f"viewfs://{mounts}/drop")
+    return f"viewfs://{mounts}/drop"
+
+
+def test_storage_that_only_spark_opens_gives_the_same_rows(spark, tmp_path, mounted, either_plan):
+    stored = {
+        "plain.csv": EXPORT,
+        "100% a+b [é].csv": b'id,description\n1,x,surplus\n2,y\n3,"open\n',
+        "empty.csv": b"",
+        "notes.txt": EXPORT,
+        **{f"{end[1:]}.csv{end}": pack(EXPORT) for end, pack in PACKERS.items()},
+    }
+    for name, content in stored.items():
+        (tmp_path / name).write_bytes(content)
+    whole, in_blocks = (read_exports(spark, path, "*.csv", 20) for path in (mounted, str(tmp_path)))
+    for part, size in (("records", 11), ("overlong", 1), ("report", 7)):
+        found, expected = (rows_of(getattr(exports, part)()) for exports in (whole, in_blocks))
+        assert found == expected and len(found) == size
+
+
+def test_such_storage_is_cleaned_from_and_names_its_faults(spark, tmp_path, mounted):
+    export = b"id,latitude,longitude,violation_type\nT1,13,77.5,NO PARKING\nT2,13,77.5,x,surplus"
+    (tmp_path / "march.zip").write_bytes(zipped(export))
+    (tmp_path / "spoilt.csv.gz").write_bytes(export)
+    cli.main(["cleaning", str(tmp_path / "out"), "--csv", f"{mounted}/march.zip"], spark)
+    run = RunFolder(spark, str(tmp_path / "out"))
+    assert rows_of(run.load("events"), "id", "stored_name") == [("T1", "march.zip")]
+    assert rows_of(run.load("overlong_records"), "record_no") == [(2,)]
+    with pytest.raises(DamagedArchiveError, match="spoilt.csv.gz"):
+        read_exports(spark, mounted, "*.csv")
+    with pytest.raises(FileNotFoundError):
+        read_exports(spark, f"{mounted}/absent")
