@@ -42,6 +42,12 @@ LEAF_FIELDS = {
 _NO_STEPS = "CAST(array() AS array<struct<before: string, after: string>>)"
 _INHERITED = ("subroot", "root")
 
+# Leaves and nodes are hashed alike. With free text as its siblings, a hash that a document merely
+# quotes would fold to that document's leaf, and from there to the root.
+_HOLDS_ONLY_DIGESTS = """forall(witness, step ->
+    octet_length(step.before) % 64 = 0 AND octet_length(step.after) % 64 = 0
+    AND concat(step.before, step.after) NOT RLIKE '[^0-9a-f]')"""
+
 
 @dataclass(frozen=True)
 class TreeShape:
@@ -107,11 +113,12 @@ def verify_documents(docs: DataFrame, manifest: DataFrame, root: str) -> DataFra
     """For every row its ``doc_id``, and whether it is ``verified`` to lie under a trusted ``root``.
 
     The documents may be any part of the corpus, and the saved manifest need not be trusted. A row
-    that was changed or added, or whose witness was, fails. Repeated rows all come back.
+    that was changed or added, or whose witness was, fails; so does one whose witness is null or
+    holds anything but whole digests. Repeated rows all come back.
     """
     trusted = bytes.fromhex(root).hex()
     leaves = with_typed(docs, **LEAF_FIELDS).selectExpr("doc_id", f"{leaf_hash()} AS leaf")
-    proven = manifest.where(f"{folded_root('leaf')} = '{trusted}'")
+    proven = manifest.where(f"{_HOLDS_ONLY_DIGESTS} AND {folded_root('leaf')} = '{trusted}'")
     proven = aggregate(proven, ["leaf"], is_proven="any(true)")
     found = lookup_join(leaves, proven, ["leaf"], "left", weight=2)
     return found.selectExpr("doc_id", "is_proven IS NOT NULL AS verified")

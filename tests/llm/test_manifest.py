@@ -10,6 +10,7 @@ from kerbscope.llm.manifest import (
     TreeShape,
     audit_texts,
     build_manifest,
+    folded_root,
     proof_hash,
     verify_documents,
 )
@@ -103,6 +104,21 @@ def test_a_saved_manifest_proves_rows_only_against_its_own_root(spark, tmp_path)
     assert verify_documents(received, saved, "00" * 32).where("verified").isEmpty()
 
 
+def test_a_hash_that_a_document_quotes_is_no_leaf(spark):
+    # A forgery made up for the test: a text of the corpus quotes the leaf of one outside it.
+    outsider = (9, "s", "en", 5, "alien")
+    quoted = plain.merkle_leaf(outsider)
+    rows = [(1, "s", "en", 69, f"see {quoted}."), (2, "s", "en", 4, "text")]
+    manifest, root = build_manifest(documents(spark, rows)), plain.manifest_rows(rows)[0][4]
+    step = "named_struct('before', '1:11:s2:en2:6969:see ', 'after', '.')"
+    forged = assign(
+        manifest.where("doc_id = 1"), leaf=f"'{quoted}'", witness=f"array_prepend(witness, {step})"
+    )
+    assert rows_of(forged.selectExpr(folded_root("leaf"))) == [(root,)]
+    found = verify_documents(documents(spark, [*rows, outsider]), manifest.union(forged), root)
+    assert rows_of(found) == [(1, True), (2, True), (9, False)]
+
+
 def test_the_corpus_has_the_manifest_of_brute_force(spark, data_dir):
     expected = plain.manifest_rows(stored(data_dir, "documents", *LEAF_FIELDS))
     assert manifest_of(Corpus(spark, data_dir).documents) == bag(expected)
