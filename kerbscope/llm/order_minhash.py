@@ -153,9 +153,12 @@ def compare_revisions(
     """``fingerprint_documents`` with each row's ``likeness`` to an earlier result for its id.
 
     So a new crawl can be told from the last without keeping the old texts. The likeness is null for
-    a null or new id. Of several earlier fingerprints of one id the smallest counts.
+    a null or new id. Of several earlier fingerprints of one id the smallest counts. One made with
+    another number of tuples fails the job, since it would make an unchanged text look edited.
     """
     held = with_inputs(earlier, doc_id="bigint", fingerprint="string")
-    held = aggregate(held, ["doc_id"], before="min(fingerprint)")
+    refusal = f"raise_error('An earlier fingerprint does not have {method.tuples} tuples.')"
+    checked = f"IF(octet_length(fingerprint) != {_DIGITS * method.tuples}, {refusal}, fingerprint)"
+    held = aggregate(held, ["doc_id"], before=f"min({checked})")
     paired = lookup_join(fingerprint_documents(docs, method), held, ["doc_id"], "left", weight=8)
     return assign(paired, likeness=likeness("fingerprint", "before")).drop("before")
