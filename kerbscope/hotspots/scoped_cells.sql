@@ -1,9 +1,12 @@
--- The grid cells of each scope: the whole city, every month, every station, and the kerb level.
--- uses: clean_events
+-- The grid cells of each scope: the whole city, every month, every station, the kerb level, and the
+-- latest period.
+-- uses: clean_events, period_events
 WITH scoped AS (
     SELECT *, unnest(['city', 'kerb', 'station ' || police_station,
                       'month ' || date_trunc('month', created_datetime)::DATE]) AS scope
     FROM clean_events
+    UNION ALL BY NAME
+    SELECT *, 'period' AS scope FROM period_events
 ), cells AS (
     SELECT scope,
            round_even(latitude / size, 0)::BIGINT AS grid_row,

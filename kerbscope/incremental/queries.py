@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbscope.features.cells import cell_columns
 from kerbscope.incremental import merges, offenders, refresh
 from kerbscope.incremental.restating import RestatedEvents
+from kerbscope.plans.study import Study
 from kerbscope.session import new_work_folder
 from kerbscope.sources.dataset import Dataset
 from kerbscope.sources.layered_table import LayeredTable
 
+# Whole weeks, so that every weekday counts equally often.
+_PERIOD_DAYS = 42
+
 
 def append_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved events after each delivery has added, in turn, the ones that were lacking."""
@@ -74,10 +78,7 @@ def refresh_repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restate_corrected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events kept by month once corrections are carried in, and those that were withdrawn."""
-    data = Dataset(spark, data_dir)
-    store = RestatedEvents(spark, new_work_folder(spark, "restated"), data.settings)
-    store.load(data.records)
-    store.correct(data.updates)
+    store = _restated(Dataset(spark, data_dir))
     return store.changes().select(
         "id",
         "violation",
@@ -89,3 +90,25 @@ def restate_corrected_events(spark: SparkSession, data_dir: str) -> DataFrame:
         "validation_status",
         "created_datetime",
     )
+
+
+def period_hotspot_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranked hotspots of the latest six weeks of corrected events, read from their months."""
+    store = _restated(Dataset(spark, data_dir))
+    return Study(store.latest(_PERIOD_DAYS), store.settings).ranked.select(
+        "cluster_id",
+        "rank",
+        "centroid_lat",
+        "centroid_lon",
+        "point_count",
+        "distinct_days",
+        "betweenness_centrality",
+        "impact_score",
+    )
+
+
+def _restated(data: Dataset) -> RestatedEvents:
+    store = RestatedEvents(data.spark, new_work_folder(data.spark, "restated"), data.settings)
+    store.load(data.records)
+    store.correct(data.updates)
+    return store

@@ -9,7 +9,7 @@ the months that lose or gain one are read and written again.
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,6 +77,19 @@ class RestatedEvents:
             f" AND {event_date} >= {day(first)} AND {event_date} <= {day(last)}"
         )
 
+    def latest(self, days: int) -> DataFrame:
+        """The events of so many days, through that of the newest event; none if none has a time.
+
+        Finding that day reads one column of the newest month.
+        """
+        if days < 1:
+            raise ValueError("A period needs at least one day.")
+        self._check_time_zone()
+        newest = self.monthly.newest_month()
+        event_date = date_of("created_datetime", self.settings.time_zone)
+        last = aggregate(newest, last=f"max({event_date})").first().last
+        return newest if last is None else self.between(last - timedelta(days - 1), last)
+
     def changes(self) -> DataFrame:
         """The events, and those of the first load that were withdrawn, each with its ``change``.
 

@@ -43,6 +43,11 @@ class MonthlyTable:
         parts = [formats.load_parts(self.spark, *some) for some in folders.items()]
         return reduce(DataFrame.union, parts or [formats.load(self.spark, version.folder).limit(0)])
 
+    def newest_month(self) -> DataFrame:
+        """The rows of the last month that has any; rows without a month are never among them."""
+        months = sorted(set(self.current().note["months"]) - {_NO_MONTH})
+        return self.read(months[-1:])
+
     def replace(self, months: Collection[str], rows: DataFrame, /, **note: Any) -> None:
         """Put ``rows`` in place of all that ``months``, and the months of the rows, hold."""
         current, draft = self.versions.current(), self.versions.draft()

@@ -124,6 +124,24 @@ def test_one_period_is_read_without_the_other_months(store, tmp_path):
     assert rows_of(period, "id") == [("T2",), ("T2",)]
 
 
+def test_the_latest_days_follow_corrections_and_read_only_their_months(spark, tmp_path):
+    store = RestatedEvents(spark, str(tmp_path))
+    store.load(records(spark, *map(on, ["03-09", "04-29", "04-30", "05-02", "06-20", None])))
+    # A file spoilt on purpose, so that reading it would fail.
+    next(tmp_path.glob(f"monthly_events/v1/month={MARCH}/*.parquet")).write_bytes(b"spoilt")
+    assert rows_of(store.latest(3), "id") == [("T5",)]
+    store.correct(updates(spark, 1, revised("T5", latitude=0.0)))
+    assert rows_of(store.latest(3), "id") == [("T3",), ("T4",)]
+    with pytest.raises(ValueError, match="at least one day"):
+        store.latest(0)
+
+
+def test_events_without_a_time_have_no_latest_days(spark, tmp_path):
+    store = RestatedEvents(spark, str(tmp_path))
+    store.load(records(spark, on(None)))
+    assert store.monthly.read().count() == 1 and store.latest(7).isEmpty()
+
+
 def test_a_correction_reads_only_the_months_that_its_tickets_lie_in(spark, store, tmp_path):
     def spoil(month):
         # Files spoilt on purpose, so that reading them would fail.
