@@ -92,7 +92,7 @@ def text_statistics(text: str | None) -> tuple:
 
 def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found = sorted(
-        (match.start(group), number, kind, match.end(group))
+        (match.start(), number, kind, match.end())
         for number, (kind, pattern, group, least) in enumerate(BASE_SECRETS)
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least

@@ -98,7 +98,7 @@ def test_odd_rows_get_the_spans_of_a_full_scan(spark, either_plan):
     assert spans_by_row(find_secrets(documents(spark, rows))) == bag(
         (doc_id, *full_scan(text)) for doc_id, text in rows
     )
-    assert full_scan(LEAKS[0]) == [("assign", 12, 28), ("hex", 12, 28)]
+    assert full_scan(LEAKS[0]) == [("assign", 3, 28), ("hex", 12, 28)]
     assert [full_scan(text) for text in LEAKS[:5]] == list(map(plain.base_secrets, LEAKS[:5]))
     assert [span[0] for text in LEAKS[5:] for span in full_scan(text)] == list(FURTHER_KINDS)
 
@@ -118,6 +118,18 @@ def test_a_saved_index_narrows_the_candidates_for_any_rules(spark, tmp_path):
     )
 
 
+def test_an_assignment_is_reported_from_its_name_but_judged_by_its_value(spark, tmp_path):
+    rows = [(1, f"é token = '{HEX}'"), (2, f"password = {'x' * 11}"), (3, None)]
+    docs = table(spark, "doc_id long, text string", rows)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    listed, of_nothing = "assign:2:27,hex:11:27", hashlib.sha256().hexdigest()
+    assert rows_of(queries.secret_spans(spark, str(tmp_path))) == [
+        (1, 1, 0, 1, hashlib.sha256(listed.encode()).hexdigest(), listed),
+        (2, 0, 0, 0, of_nothing, ""),
+        (3, 0, 0, 0, of_nothing, ""),
+    ]
+
+
 def test_rules_without_trigrams_need_no_postings(spark):
     found = find_secrets(documents(spark, [(1, HEX)]), BASE_RULES[2:])
     assert spans_by_row(found) == bag([(1, ("hex", 0, 16))])
