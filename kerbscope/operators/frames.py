@@ -85,9 +85,18 @@ def top_rows(frame: DataFrame, order: Sequence[str], count: int) -> DataFrame:
 
 
 def with_scalars(frame: DataFrame, *single_rows: DataFrame) -> DataFrame:
-    """Add the columns of one-row tables to every row, as scalar subqueries."""
+    """Add the columns of one-row tables to every row, as scalar subqueries.
+
+    A one-row table that has subqueries of its own is computed first, since Spark 4.1 fails to
+    generate code for deeply nested ones.
+    """
     packed = {
-        f"_scalars_{index}": single.selectExpr("struct(*)").scalar()
+        f"_scalars_{index}": _without_subqueries(single).selectExpr("struct(*)").scalar()
         for index, single in enumerate(single_rows)
     }
     return frame.withColumns(packed).select("*", *(f"{name}.*" for name in packed)).drop(*packed)
+
+
+def _without_subqueries(frame: DataFrame) -> DataFrame:
+    is_plain = frame._jdf.queryExecution().analyzed().subqueriesAll().isEmpty()
+    return frame if is_plain else materialise(frame)
