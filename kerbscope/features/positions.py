@@ -22,15 +22,14 @@ _TILE_SUMMARY = Summary(
 def heatmap_pyramid(events: DataFrame, settings: Settings = DEFAULTS, levels: int = 6) -> DataFrame:
     """Heat map tiles: level 0 is the grid, and each further level doubles the side of a tile."""
 
-    def zoom_out(tallies: DataFrame) -> DataFrame:
-        repeated = assign(tallies, level=f"explode(sequence(0, {levels - 1}))")
-        return assign(repeated, **{axis: f"shiftright({axis}, level)" for axis in _TILE_AXES})
+    def zoom_out(prefix: str, level: str) -> dict[str, str]:
+        axes = {axis: f"shiftright({prefix}{axis}, {level})" for axis in _TILE_AXES}
+        return {"level": level, **axes}
 
     finest = assign(
         with_cell(events, settings), level="0", tile_row="grid_row", tile_col="grid_col"
     )
-    top_tile = [f"shiftright({axis}, {levels - 1})" for axis in _TILE_AXES]
-    return _TILE_SUMMARY.of_nested(finest, top_tile, zoom_out).selectExpr(
+    return _TILE_SUMMARY.of_nested(finest, levels, zoom_out).selectExpr(
         *_TILE_SUMMARY.keys,
         "violation_count",
         "unique_vehicles",

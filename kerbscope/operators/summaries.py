@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
-from kerbscope.operators.frames import aggregate, assign, materialise
+from kerbscope.operators.frames import aggregate, assign, group_key, materialise, over
 from kerbscope.operators.joins import matching_rows
 
 
@@ -45,20 +45,50 @@ class Summary:
         return self._fold(self._contributions(merged, "true"))
 
     def of_nested(
-        self, frame: DataFrame, widest: Sequence[str], widen: Callable[[DataFrame], DataFrame]
+        self, frame: DataFrame, levels: int, around: Callable[[str, str], Mapping[str, str]]
     ) -> DataFrame:
-        """Summary rows for nested groups, such as the map tiles of several zoom levels.
+        """Summary rows for ``levels`` of nested groups, such as the map tiles of several zooms.
 
-        ``frame`` has the finest keys. ``widen`` repeats a row with the keys of each group around
-        it, and the ``widest`` expressions name the outermost one. Tallies are brought together by
-        that group once, so the further levels need no shuffle of their own.
+        ``frame`` has the finest keys, which are level 0. ``around(prefix, level)`` gives each key
+        of the group at a level, as an expression over the finest keys with that prefix.
+
+        Tallies are not repeated for each level. Those of one value are ordered so that every
+        group's lie together, and each learns from the one before it at how many levels it is its
+        group's first. Distinct values are then mere counts, and only the finest groups are widened.
         """
-        outer = {f"_outer_{at}": value for at, value in enumerate(widest)}
-        together = [*outer, "_facet", *self._facets]
-        tallies = assign(self.tally(frame), **outer).repartition(*together)
+
+        def differs(level: int) -> str:
+            own, last = around("", str(level)), around("_last_", str(level))
+            is_same = " AND ".join(f"({own[key]}) <=> ({last[key]})" for key in self.keys)
+            return f"int(NOT ({is_same}))"
+
+        inwards = [list(around("", str(level)).values()) for level in reversed(range(levels))]
+        together = [*self._facets, "_facet", "_outer"]
+        window = over(together, [key for group in inwards for key in group])
+        tallies = assign(
+            assign(self.tally(frame), _outer=group_key(inwards[0])).repartition(*together),
+            _is_first=f"lag(false, 1, true) {window}",
+            **{f"_last_{key}": f"lag({key}) {window}" for key in self.keys},
+        )
+        new_levels = f"IF(_is_first, {levels}, {' + '.join(map(differs, range(levels)))})"
+
+        candidates = [f"_of_{column}" for column in dict.fromkeys(self.modes.values())]
         sums = {name: f"sum({name})" for name in ["_rows", *self.sums]}
-        widened = aggregate(widen(tallies), [*together, *self.keys], **sums)
-        return self._fold(self._contributions(widened, "true"))
+        finest = aggregate(
+            assign(tallies, _new_levels=new_levels),
+            [*self.keys, *candidates, "_new_levels"],
+            **sums,
+            **{name: f"count(_of_{column})" for name, column in self.distinct.items()},
+        )
+        repeated = assign(finest, _level=f"explode(sequence(0, {levels - 1}))")
+        widened = aggregate(
+            assign(repeated, **around("", "_level")),
+            [*self.keys, *candidates],
+            **sums,
+            **{name: f"sum(IF(_level < _new_levels, {name}, 0))" for name in self.distinct},
+        )
+        additive = replace(self, sums={**self.sums, **self.distinct}, distinct={})
+        return additive._fold(additive._contributions(widened, "true"))
 
     def updated(self, current: DataFrame, history: DataFrame, added: DataFrame) -> DataFrame:
         """``current``, summary rows of ``history``, with the ``added`` rows taken in.
