@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
-from kerbscope.operators.frames import aggregate
+from kerbscope.operators.frames import aggregate, materialise, row_count
 from kerbscope.operators.joins import lookup_join
+from kerbscope.session import task_rows
 
 # Analysts pick from this many top hotspots; any other position removes nothing.
 POSITIONS_ON_OFFER = 50
@@ -32,7 +35,8 @@ def remaining_hotspots(
     """Per scenario, the best hotspots left, numbered in ``place``; ranks keep their gaps."""
     deepest = places + POSITIONS_ON_OFFER
     left = f"slice(array_except(sequence(1L, {deepest}), removed), 1, {places})"
-    wanted = _removed_ranks(picks).selectExpr("scenario_id", f"posexplode({left}) AS (at, rank)")
+    scenarios = _dealt_out(_removed_ranks(picks), places)
+    wanted = scenarios.selectExpr("scenario_id", f"posexplode({left}) AS (at, rank)")
     listed = lookup_join(wanted, ranked.where(f"rank <= {deepest}"), ["rank"], rows=deepest)
     return listed.selectExpr("scenario_id", "at + 1 AS place", *ranked.columns)
 
@@ -50,6 +54,16 @@ def removed_burden(ranked: DataFrame, picks: DataFrame) -> DataFrame:
     )
 
 
+def _dealt_out(scenarios: DataFrame, rows_each: int) -> DataFrame:
+    """Scenarios in as many tasks as the rows that they turn into need.
+
+    Left to itself, Spark sizes tasks by the few bytes that a scenario has before that.
+    """
+    scenarios = materialise(scenarios)
+    per_task = max(1, task_rows(scenarios.sparkSession) // max(1, rows_each))
+    return scenarios.repartition(max(1, math.ceil(row_count(scenarios) / per_task)), "scenario_id")
+
+
 def _removed_ranks(picks: DataFrame) -> DataFrame:
     """Each scenario with its set of valid picks, which cannot outgrow the positions on offer."""
     valid = f"IF(list_position BETWEEN 1 AND {POSITIONS_ON_OFFER}, bigint(list_position), NULL)"
