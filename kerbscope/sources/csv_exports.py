@@ -28,7 +28,7 @@ from kerbscope.functions.literals import text, texts
 from kerbscope.functions.numbers import parse_number, percent
 from kerbscope.operators.frames import aggregate, assign, materialise, over
 from kerbscope.operators.joins import lookup_join
-from kerbscope.session import parallelism
+from kerbscope.session import parallelism, session_conf
 from kerbscope.sources import storage
 from kerbscope.sources.compression import DamagedArchiveError, compression_ending, open_unpacked
 from kerbscope.sources.csv_blocks import END_OF_FILE, Survey, first_record, read_records, survey
@@ -62,6 +62,9 @@ MISSING_VALUES = (
 
 BLOCK_BYTES = 128 * 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 * 2**20
+
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 # Other names are hidden or not allowed in storage, so they are stored percent-encoded and marked.
@@ -121,10 +124,14 @@ class Exports:
 
         ``unclosed_quote_in_record`` is the number of the record with a quote that is still open at
         the end of the file, or null. The lines that it swallows are not among the records. If the
-        ``records`` were saved, passing them spares reading the files again.
+        ``records`` were saved, passing them spares reading the files again. Otherwise the files are
+        read right away, a few megabytes at a time.
         """
+        if records is None:
+            with _small_batches(self.blocks.sparkSession):
+                return materialise(self.report(self.records()))
         counts = aggregate(
-            self.records() if records is None else records,
+            records,
             ["stored_name"],
             row_count="count(*)",
             **{name: f"count_if({name} IS NULL)" for name in COORDINATES},
@@ -220,7 +227,8 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
             yield batch.select(["file_name"])
 
     written = archive.mapInArrow(write_files, "file_name string")
-    written.write.format("noop").mode("append").save()
+    with _small_batches(archive.sparkSession):
+        written.write.format("noop").mode("append").save()
 
 
 def name_matches(name: str, pattern: str = EXPORT_PATTERN) -> str:
@@ -229,6 +237,15 @@ def name_matches(name: str, pattern: str = EXPORT_PATTERN) -> str:
     return f"{name} LIKE {text(escaped.replace('*', '%').replace('?', '_'))}"
 
 
+def _small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a ``with`` block, send workers few files at once, unless the session has chosen a size.
+
+    Spark's own batches hold up to 64 MB, of which each worker keeps several copies.
+    """
+    is_chosen = spark.conf.get(_BATCH_SETTING, None) is not None
+    return session_conf(spark, {} if is_chosen else {_BATCH_SETTING: str(_BATCH_BYTES)})
+
+
 def _escaped(name: str) -> str:
     if ".." in name.split("/"):
         raise ValueError(f"{name!r} cannot be the name of a file in the folder.")
