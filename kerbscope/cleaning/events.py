@@ -12,6 +12,7 @@ from kerbscope.functions.literals import texts
 from kerbscope.functions.numbers import is_missing
 from kerbscope.functions.times import parse_layouts, parse_timestamp
 from kerbscope.operators.frames import assign, first_per_key
+from kerbscope.operators.joins import without_repeats
 from kerbscope.settings import DEFAULTS, Settings
 
 EVENT_KEY = ("id", "violation")
@@ -21,14 +22,20 @@ _PARSED_TIMES = ("created_datetime", "validation_timestamp")
 
 
 def clean_events(
-    records: DataFrame, settings: Settings = DEFAULTS, order: Sequence[str] = SOURCE_ORDER
+    records: DataFrame,
+    settings: Settings = DEFAULTS,
+    order: Sequence[str] = SOURCE_ORDER,
+    in_place: bool = False,
 ) -> DataFrame:
     """The events of raw records: all their columns plus ``violation``, with two times parsed.
 
     Of the copies of an id and label, null ids being equal, the first by ``order`` is kept. Repeats
     are removed last, so a copy outside the box never hides a later one inside.
+
+    ``in_place`` gives the same rows by shuffling only likely repeats, but reads the records thrice.
     """
-    firsts = first_per_key(candidate_events(records, settings), EVENT_KEY, order)
+    keep_firsts = without_repeats if in_place else first_per_key
+    firsts = keep_firsts(candidate_events(records, settings), EVENT_KEY, order)
     return with_parsed_times(firsts, settings)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbscope.cleaning.events import EVENT_KEY, clean_events
 from kerbscope.functions.times import parse_timestamp
 from kerbscope.operators.frames import assign, first_per_key, materialise, row_count
-from kerbscope.operators.joins import lookup_join
+from kerbscope.operators.joins import lookup_join, without_repeats
 from kerbscope.settings import DEFAULTS, Settings
 from kerbscope.sources.key_index import KeyIndex
 from kerbscope.sources.layered_table import LayeredTable
@@ -70,10 +70,12 @@ def upsert_versions(versions: LayeredTable, delivery: DataFrame) -> None:
     dated = assign(
         delivery.where("id IS NOT NULL"), modified_datetime=parse_timestamp("modified_datetime")
     )
-    newest = first_per_key(dated, ["id"], ["modified_datetime DESC NULLS LAST", *DELIVERY_ORDER])
+    newest_first = ["modified_datetime DESC NULLS LAST", *DELIVERY_ORDER]
     index = KeyIndex(versions, ["id", "modified_datetime"])
-    if versions.last_layer() is not None:
-        newest = materialise(newest)
+    if versions.last_layer() is None:
+        newest = without_repeats(dated, ["id"], newest_first)
+    else:
+        newest = materialise(first_per_key(dated, ["id"], newest_first))
         held = index.lookup(newest).selectExpr("id", "struct(modified_datetime) AS held")
         compared = lookup_join(newest, held, ["id"], "left", row_count(newest))
         # Structs compare with null as their smallest value.

@@ -18,7 +18,7 @@ from kerbscope.functions.literals import day
 from kerbscope.functions.times import date_of, month_of
 from kerbscope.incremental import merges
 from kerbscope.operators.frames import aggregate, assign, materialise, over, row_count
-from kerbscope.operators.joins import lookup_join, matching_rows
+from kerbscope.operators.joins import matching_rows, other_rows
 from kerbscope.settings import DEFAULTS, Settings
 from kerbscope.sources.key_index import KeyIndex
 from kerbscope.sources.layered_table import LayeredTable
@@ -42,7 +42,7 @@ class RestatedEvents:
         if self.versions.last_layer() is None:
             merges.upsert_versions(self.versions, merges.first_load(records))
         if self.monthly.versions.current() is None:
-            self._publish((), self._events(merges.first_load(records)), layer=0)
+            self._publish((), self._events(merges.first_load(records), in_place=True), layer=0)
         self._start_index()
 
     def correct(self, updates: DataFrame) -> None:
@@ -62,9 +62,9 @@ class RestatedEvents:
         stale = self._month_index.lookup(revised, through=covered).selectExpr("inline(months)")
         months = months_of(stale.union(fresh.select("month")))
         ids, layer = revised.select("id"), self.versions.last_layer()
-        kept = lookup_join(self.monthly.read(months), ids, ["id"], "anti", row_count(revised))
+        kept = other_rows(self.monthly.read(months), revised, ["id"])
         self._index_months(fresh, ids, layer)
-        self._publish(months, fresh.unionByName(kept), layer)
+        self._publish(months, fresh.hint("rebalance", "month").unionByName(kept), layer)
 
     def between(self, first: date, last: date) -> DataFrame:
         """The events from one day through another. Only the folders of their months are read."""
@@ -134,6 +134,6 @@ class RestatedEvents:
         self._ticket_months.write(aggregate(places, ["id"], months="collect_set(place)"), layer)
         self._month_index.update()
 
-    def _events(self, records: DataFrame) -> DataFrame:
-        events = clean_events(records, self.settings, merges.DELIVERY_ORDER)
+    def _events(self, records: DataFrame, in_place: bool = False) -> DataFrame:
+        events = clean_events(records, self.settings, merges.DELIVERY_ORDER, in_place)
         return assign(events, month=month_of("created_datetime", self.settings.time_zone))

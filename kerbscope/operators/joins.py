@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kerbscope.operators.frames import (
     aggregate,
     assign,
+    first_per_key,
     group_key,
     materialise,
     over,
@@ -73,12 +74,34 @@ def likely_matches(facts: DataFrame, wanted: DataFrame, key_hash: str) -> DataFr
     This is a blocked Bloom filter: each key sets four bits in one of a fixed number of words, so
     what is broadcast stays bounded. Ten million keys let about one other fact in twenty pass.
     """
+    return _sifted(facts, wanted, key_hash, "semi")
+
+
+def certain_misses(facts: DataFrame, wanted: DataFrame, key_hash: str) -> DataFrame:
+    """All the facts that are not among the ``likely_matches``, left in place."""
+    return _sifted(facts, wanted, key_hash, "anti")
+
+
+def _sifted(facts: DataFrame, wanted: DataFrame, key_hash: str, how: str) -> DataFrame:
     word = f"shiftright({key_hash}, 24) & {_FILTER_WORDS - 1}"
     places = (f"int(shiftright({key_hash}, {at}) & 63)" for at in (0, 6, 12, 18))
     bits = " | ".join(f"shiftleft(1L, {place})" for place in places)
     words = aggregate(assign(wanted, _word=word), ["_word"], _bits=f"bit_or({bits})")
     matches = F.expr(f"({word}) = _word AND (({bits}) & ~_bits) = 0")
-    return facts.join(F.broadcast(words), matches, "semi")
+    return facts.join(F.broadcast(words), matches, how)
+
+
+def without_repeats(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``first_per_key`` for wide rows: only those whose key may repeat are shuffled whole.
+
+    For that the keys are read once and the rows twice, so ``frame`` should be a saved table.
+    """
+    frame = materialise(frame) if _is_costly(frame) else frame
+    hashed = assign(frame, _hash=f"xxhash64({', '.join(keys)})")
+    repeated = materialise(aggregate(hashed, ["_hash"], _rows="count(*)").where("_rows > 1"))
+    repeated = repeated.select("_hash")
+    firsts = first_per_key(likely_matches(hashed, repeated, "_hash"), keys, order)
+    return certain_misses(hashed, repeated, "_hash").unionByName(firsts).drop("_hash")
 
 
 def attach_by_group(frame: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -117,6 +140,18 @@ def matching_rows(history: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     return lookup_join(keyed, wanted, ["_key"], "semi", rows).drop("_key")
 
 
+def other_rows(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table that are not ``matching_rows``, with as few of them shuffled."""
+    wanted = batch.selectExpr(f"{group_key(keys)} AS _key")
+    keyed, rows = assign(history, _key=group_key(keys)), row_count(batch)
+    if rows <= broadcast_rows(batch.sparkSession):
+        return lookup_join(keyed, wanted, ["_key"], "anti", rows).select(*history.columns)
+    key_hash = f"xxhash64(CAST(_key AS {dict(keyed.dtypes)['_key']}))"
+    doubtful = likely_matches(keyed, wanted, key_hash)
+    cleared = lookup_join(doubtful, wanted.distinct(), ["_key"], "anti", rows)
+    return certain_misses(keyed, wanted, key_hash).unionByName(cleared).drop("_key")
+
+
 def unseen_rows(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a batch whose key a large table with unique keys lacks. Nulls are equal."""
     batch = materialise(batch)

@@ -42,21 +42,26 @@ def save(
     kind: str = "parquet",
     replace: bool = True,
     partition_by: Sequence[str] = (),
+    regroup: bool = True,
 ) -> None:
     """Write ``frame`` to the folder ``path``, which must be new unless ``replace`` is set.
 
     Then the rows become a new version. They may be computed from the last one, and if writing them
     fails, that one is still what ``load`` gives.
+
+    With ``regroup``, rows are shuffled by ``partition_by`` so that each folder gets few files.
+    Without it, every task writes a file into each folder for which it has rows.
     """
     if replace:
         versions = Versions(frame.sparkSession, path)
         draft = versions.draft()
-        save(frame, draft.folder, kind, False, partition_by)
+        save(frame, draft.folder, kind, False, partition_by, regroup)
         versions.publish(draft)
         return
     writer = frame.write
     if partition_by:
-        writer = frame.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+        rows = frame.hint("rebalance", *partition_by) if regroup else frame
+        writer = rows.write.partitionBy(*partition_by)
     writer.format(kind).options(**_OPTIONS[kind]).mode("errorifexists").save(path)
     storage.write_text(frame.sparkSession, f"{path}/{SCHEMA_FILE}", frame.schema.json())
 

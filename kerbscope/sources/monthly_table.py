@@ -8,12 +8,16 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbscope.session import session_conf
 from kerbscope.sources import formats, storage
 from kerbscope.sources.versions import Version, Versions
 
 # What Spark calls the partition of the rows whose value is null.
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
+# A task with rows of up to so many months writes their files side by side, and sorts nothing.
+_OPEN_MONTHS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 class MonthlyTable:
     """Rows have a ``month``, which is a date or null, and a filter on it skips the other folders.
@@ -49,9 +53,13 @@ class MonthlyTable:
         return self.read(months[-1:])
 
     def replace(self, months: Collection[str], rows: DataFrame, /, **note: Any) -> None:
-        """Put ``rows`` in place of all that ``months``, and the months of the rows, hold."""
+        """Put ``rows`` in place of all that ``months``, and the months of the rows, hold.
+
+        Rows are not shuffled: each task writes one file for every month of which it has any.
+        """
         current, draft = self.versions.current(), self.versions.draft()
-        formats.save(rows, draft.folder, replace=False, partition_by=["month"])
+        with session_conf(self.spark, _OPEN_MONTHS):
+            formats.save(rows, draft.folder, replace=False, partition_by=["month"], regroup=False)
         held = current.note["months"] if current else {}
         places = {month: number for month, number in held.items() if month not in months}
         for folder in storage.find(self.spark, draft.folder, "month=*"):
