@@ -9,8 +9,9 @@ import pytest
 
 from kerbscope.incremental.restating import RestatedEvents
 from kerbscope.operators.frames import first_per_key
-from kerbscope.operators.joins import without_repeats
-from tests.helpers import records, rows_of, table
+from kerbscope.operators.joins import other_rows, without_repeats
+from kerbscope.session import BROADCAST_ROWS, session_conf
+from tests.helpers import records, rows_of, table, updates
 
 TICKETS, NOTE_BYTES = 200, 10_000
 
@@ -51,3 +52,20 @@ def test_a_first_load_shuffles_little_more_than_keys(spark, wordy, tmp_path):
     store = RestatedEvents(spark, str(tmp_path / "store"))
     assert 0 < shuffled_bytes(spark, lambda: store.load(wordy)) < TICKETS * NOTE_BYTES / 5
     assert rows_of(store.monthly.read(), "id", "description") == rows_of(wordy, "id", "description")
+
+
+def test_other_rows_are_those_whose_key_a_batch_lacks(spark, either_plan):
+    history = table(spark, "n int, key string", list(enumerate(["a", None, "b", "b", "c"])))
+    batch = table(spark, "key string", [("a",), (None,), ("d",), ("a",)])
+    assert rows_of(other_rows(history, batch, ["key"])) == [(2, "b"), (3, "b"), (4, "c")]
+
+
+def test_a_correction_too_large_to_broadcast_leaves_other_events_in_place(spark, wordy, tmp_path):
+    store = RestatedEvents(spark, str(tmp_path / "store"))
+    store.load(wordy)
+    moved = {"modified_datetime": "2025-08-01 00:00:00", "created_datetime": "2025-06-06 10:00:00"}
+    delivery = updates(spark, 1, *({"id": f"T{n}", **moved} for n in range(1, 6)))
+    with session_conf(spark, {BROADCAST_ROWS: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert 0 < shuffled_bytes(spark, lambda: store.correct(delivery)) < TICKETS * NOTE_BYTES / 5
+    assert rows_of(store.latest(42), "id") == [(f"T{n}",) for n in range(1, 6)]
+    assert store.monthly.read().count() == TICKETS
