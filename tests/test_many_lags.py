@@ -23,3 +23,8 @@ def run(spark, tmp_path_factory):
 
 def test_every_ticket_becomes_an_event(run):
     assert run("clean_events", "source_order") == [(n + 1,) for n in range(TICKETS)]
+
+
+def test_legacy_readings_keep_every_ticket(run):
+    found = run("clean_legacy_records", "source_order", "time_recovered")
+    assert found == [(n + 1, False) for n in range(TICKETS)]
