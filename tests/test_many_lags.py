@@ -6,7 +6,7 @@ import pytest
 
 from kerbscope.catalog import named_queries
 from kerbscope.session import TASK_ROWS, session_conf
-from tests.helpers import rows_of
+from tests.helpers import assert_rows, rows_of
 from tests.lagging_city import TICKETS, write_city
 
 
@@ -28,3 +28,8 @@ def test_every_ticket_becomes_an_event(run):
 def test_legacy_readings_keep_every_ticket(run):
     found = run("clean_legacy_records", "source_order", "time_recovered")
     assert found == [(n + 1, False) for n in range(TICKETS)]
+
+
+def test_the_headlines_have_the_exact_median_lag(run):
+    found = run("dashboard_headlines", "parking_violation_events", "validation_lag_median_hours")
+    assert_rows(found, [(TICKETS, (TICKETS - 1) / 2 / 60)])
