@@ -33,3 +33,9 @@ def test_legacy_readings_keep_every_ticket(run):
 def test_the_headlines_have_the_exact_median_lag(run):
     found = run("dashboard_headlines", "parking_violation_events", "validation_lag_median_hours")
     assert_rows(found, [(TICKETS, (TICKETS - 1) / 2 / 60)])
+
+
+def test_runs_are_published(run):
+    found = run("publish_run_versions", "table_name", "after_run", "published_run", "row_count")
+    events = [row[1:] for row in found if row[0] == "events"]
+    assert events == [(1, 1, TICKETS), (2, 1, TICKETS), (3, 3, TICKETS + 1)]
