@@ -39,3 +39,7 @@ def test_runs_are_published(run):
     found = run("publish_run_versions", "table_name", "after_run", "published_run", "row_count")
     events = [row[1:] for row in found if row[0] == "events"]
     assert events == [(1, 1, TICKETS), (2, 1, TICKETS), (3, 3, TICKETS + 1)]
+
+
+def test_a_ranking_is_refreshed(run):
+    assert run("refresh_hotspot_ranking", "point_count") == [(100,), (100,), (101,)]
