@@ -43,3 +43,8 @@ def test_runs_are_published(run):
 
 def test_a_ranking_is_refreshed(run):
     assert run("refresh_hotspot_ranking", "point_count") == [(100,), (100,), (101,)]
+
+
+def test_a_run_is_resumed(run):
+    found = run("resume_stages", "table_name", "written_by_run", "row_count")
+    assert {("events", 1, TICKETS), ("cells", 1, 12), ("ranked_hotspots", 2, 3)} <= set(found)
