@@ -48,3 +48,8 @@ def test_a_ranking_is_refreshed(run):
 def test_a_run_is_resumed(run):
     found = run("resume_stages", "table_name", "written_by_run", "row_count")
     assert {("events", 1, TICKETS), ("cells", 1, 12), ("ranked_hotspots", 2, 3)} <= set(found)
+
+
+def test_all_stages_run(run):
+    found = run("run_all_stages", "raw_records", "parking_violation_events", "hotspot_count")
+    assert found == [(TICKETS, TICKETS, 3)]
