@@ -53,3 +53,8 @@ def test_a_run_is_resumed(run):
 def test_all_stages_run(run):
     found = run("run_all_stages", "raw_records", "parking_violation_events", "hotspot_count")
     assert found == [(TICKETS, TICKETS, 3)]
+
+
+def test_a_saved_run_answers_what_if(run):
+    found = run("saved_run_what_if", "place", "point_count")
+    assert found == [(1, 100)] * 4 + [(2, 100)] * 4 + [(3, 100)]
