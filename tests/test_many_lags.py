@@ -58,3 +58,7 @@ def test_all_stages_run(run):
 def test_a_saved_run_answers_what_if(run):
     found = run("saved_run_what_if", "place", "point_count")
     assert found == [(1, 100)] * 4 + [(2, 100)] * 4 + [(3, 100)]
+
+
+def test_every_exported_record_becomes_an_event(run):
+    assert run("clean_csv_exports", "record_no") == [(n + 1,) for n in range(TICKETS)]
