@@ -12,7 +12,7 @@ from kerbscope.functions.literals import texts
 from kerbscope.functions.numbers import is_missing
 from kerbscope.functions.times import parse_layouts, parse_timestamp
 from kerbscope.operators.frames import assign, first_per_key
-from kerbscope.operators.joins import without_repeats
+from kerbscope.operators.joins import firsts_by_outline, without_repeats
 from kerbscope.settings import DEFAULTS, Settings
 
 EVENT_KEY = ("id", "violation")
@@ -39,6 +39,32 @@ def clean_events(
     return with_parsed_times(firsts, settings)
 
 
+def event_outline(
+    settings: Settings = DEFAULTS, order: Sequence[str] = SOURCE_ORDER
+) -> dict[str, str]:
+    """The columns of a raw record that decide which events repeat, for a scan that runs anyway."""
+    labels = f"array_distinct({parse_label_list('violation_type', settings.python_lists)})"
+    copied = {name: name for name in ("id", *order)}
+    return {**copied, "_labels": f"IF({in_box(settings.box)}, {labels}, NULL)"}
+
+
+def outlined_events(
+    records: DataFrame,
+    outline: DataFrame,
+    settings: Settings = DEFAULTS,
+    order: Sequence[str] = SOURCE_ORDER,
+) -> DataFrame:
+    """``clean_events`` that finds repeats in the records' ``event_outline``, and shuffles that."""
+
+    def candidates(rows: DataFrame) -> DataFrame:
+        labelled = assign(rows, violation="explode_outer(_labels)").drop("_labels")
+        return labelled.where(is_one_of("violation", settings.labels))
+
+    whole = candidates(assign(records, _labels=event_outline(settings, order)["_labels"]))
+    firsts = firsts_by_outline(whole, candidates(outline), EVENT_KEY, order)
+    return with_parsed_times(firsts, settings)
+
+
 def candidate_events(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per parking label of each record in the box, repeats included. Works on streams."""
     labelled = explode_labels(records.where(in_box(settings.box)), settings)

@@ -99,9 +99,34 @@ def without_repeats(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
     frame = materialise(frame) if _is_costly(frame) else frame
     hashed = assign(frame, _hash=f"xxhash64({', '.join(keys)})")
     repeated = materialise(aggregate(hashed, ["_hash"], _rows="count(*)").where("_rows > 1"))
-    repeated = repeated.select("_hash")
-    firsts = first_per_key(likely_matches(hashed, repeated, "_hash"), keys, order)
-    return certain_misses(hashed, repeated, "_hash").unionByName(firsts).drop("_hash")
+    return _sifted_firsts(hashed, repeated.select("_hash"), "_hash", keys, order).drop("_hash")
+
+
+def firsts_by_outline(
+    frame: DataFrame, outline: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """``first_per_key`` for wide rows whose ``keys`` and ``order`` columns are also in ``outline``.
+
+    The first place of each repeated key is broadcast, so ``frame`` is read once and not shuffled.
+    If those keys are too many, or one has two rows in its first place, ``frame`` is read twice and
+    only the rows whose key may repeat are shuffled.
+    """
+    key, place = group_key(keys), group_key(order)
+    leading = first_per_key(outline.select(*keys, *order), keys, order, 2)
+    pairs = aggregate(leading, keys, _n="count(*)", _first=f"min({place})", _next=f"max({place})")
+    repeated = materialise(pairs.where("_n > 1"))
+    is_small = row_count(repeated) * len(keys) <= broadcast_rows(frame.sparkSession)
+    if not (is_small and repeated.where("_first = _next").isEmpty()):
+        return _sifted_firsts(frame, repeated, f"xxhash64({', '.join(keys)})", keys, order)
+    firsts = F.broadcast(repeated.selectExpr(f"{key} AS _key", "_first"))
+    return frame.join(firsts, F.expr(f"{key} = _key AND {place} != _first"), "anti")
+
+
+def _sifted_firsts(
+    frame: DataFrame, repeated: DataFrame, key_hash: str, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    firsts = first_per_key(likely_matches(frame, repeated, key_hash), keys, order)
+    return certain_misses(frame, repeated, key_hash).unionByName(firsts)
 
 
 def attach_by_group(frame: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:

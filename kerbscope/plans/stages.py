@@ -6,7 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from kerbscope.cleaning.events import SOURCE_ORDER, clean_events, with_recovery_flags
+from kerbscope.cleaning.events import (
+    SOURCE_ORDER,
+    clean_events,
+    event_outline,
+    outlined_events,
+    with_recovery_flags,
+)
 from kerbscope.cleaning.profiles import (
     column_report,
     combined_column_report,
@@ -31,13 +37,13 @@ from kerbscope.operators.frames import assign, materialise, row_count, with_scal
 from kerbscope.patrols.coverage import coverage_gain
 from kerbscope.patrols.routes import plan_routes, route_stops, unit_summaries
 from kerbscope.scoring.impact import score_hotspots, scoring_summary
-from kerbscope.session import side_by_side
+from kerbscope.session import side_by_side, task_rows
 from kerbscope.settings import DEFAULTS, Settings
 from kerbscope.sources import formats
 from kerbscope.sources.csv_exports import EXPORT_PATTERN, read_exports
 from kerbscope.sources.run_folder import RunFolder
 from kerbscope.sources.schema import UPDATE_SCHEMA, with_source_columns
-from kerbscope.validation.response import lag_tallies, response_figures
+from kerbscope.validation.response import follow_ups, response_figures, tally_follow_ups
 
 EXPORT_ORDER = ("file_name", "record_no")
 
@@ -89,12 +95,21 @@ def clean_table(run: RunFolder, settings: Settings, path: str, updates: str | No
 def _clean(
     run: RunFolder, settings: Settings, records: DataFrame, columns: DataFrame, source: str
 ) -> None:
-    """Read the records twice: whole for the events, and a few columns for all statistics."""
-    events = clean_events(with_recovery_flags(records, settings), settings, arrival_order(records))
+    """Read the records twice: a few columns for statistics and repeats, and whole for the events.
+
+    Only a small table is shuffled whole. A large one is read a third time instead, if its repeats
+    are too many to broadcast or their order has ties.
+    """
+    order, sums = arrival_order(records), record_sums(settings)
+    outline = follow_ups(records, settings, **sums, **event_outline(settings, order))
+    outline = materialise(outline.drop("police_station", "month"))
+    flagged = with_recovery_flags(records, settings)
+    if row_count(outline) <= task_rows(run.spark):
+        events = clean_events(flagged, settings, order)
+    else:
+        events = outlined_events(flagged, outline, settings, order)
     _, tallies = side_by_side(
-        run.spark,
-        lambda: run.save(events=events),
-        lambda: lag_tallies(records, settings, **record_sums(settings)),
+        run.spark, lambda: run.save(events=events), lambda: tally_follow_ups(outline, *sums)
     )
     profile, response = profile_of_sums(tallies, run.load("events")), response_figures(tallies)
     origin = assign(columns, parking_labels=texts(sorted(settings.labels)), source=text(source))

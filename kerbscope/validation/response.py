@@ -61,8 +61,12 @@ def follow_ups(records: DataFrame, settings: Settings = DEFAULTS, /, **more: str
 
 def lag_tallies(records: DataFrame, settings: Settings = DEFAULTS, /, **sums: str) -> DataFrame:
     """The follow-up counts for each distinct lag, and any further ``sums``, from one scan."""
+    return tally_follow_ups(follow_ups(records, settings, **sums), *sums)
+
+
+def tally_follow_ups(facts: DataFrame, *sums: str) -> DataFrame:
+    """``lag_tallies``, from ``follow_ups`` that have the further columns ``sums``."""
     totals = {name: f"sum({name})" for name in sums}
-    facts = follow_ups(records, settings, **sums)
     return materialise(aggregate(facts, ["lag_hours"], **_COUNTS, **totals))
 
 
