@@ -12,7 +12,7 @@ from kerbscope.functions.literals import texts
 from kerbscope.functions.numbers import is_missing
 from kerbscope.functions.times import parse_layouts, parse_timestamp
 from kerbscope.operators.frames import assign, first_per_key
-from kerbscope.operators.joins import firsts_by_outline, without_repeats
+from kerbscope.operators.joins import SiftedRows, firsts_by_outline, sift_repeats, without_repeats
 from kerbscope.settings import DEFAULTS, Settings
 
 EVENT_KEY = ("id", "violation")
@@ -22,7 +22,7 @@ _PARSED_TIMES = ("created_datetime", "validation_timestamp")
 
 
 def clean_events(
-    records: DataFrame,
+    records: DataFrame | SiftedRows,
     settings: Settings = DEFAULTS,
     order: Sequence[str] = SOURCE_ORDER,
     in_place: bool = False,
@@ -33,9 +33,15 @@ def clean_events(
     are removed last, so a copy outside the box never hides a later one inside.
 
     ``in_place`` gives the same rows by shuffling only likely repeats, but reads the records thrice.
+    It also takes records that are sifted by id already, and reads each part of those once.
     """
-    keep_firsts = without_repeats if in_place else first_per_key
-    firsts = keep_firsts(candidate_events(records, settings), EVENT_KEY, order)
+    if in_place:
+        candidates = sift_repeats(records, ["id"]).transform(
+            lambda part: candidate_events(part, settings, distinct=True)
+        )
+        firsts = without_repeats(candidates, EVENT_KEY, order)
+    else:
+        firsts = first_per_key(candidate_events(records, settings), EVENT_KEY, order)
     return with_parsed_times(firsts, settings)
 
 
@@ -65,16 +71,24 @@ def outlined_events(
     return with_parsed_times(firsts, settings)
 
 
-def candidate_events(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def candidate_events(
+    records: DataFrame, settings: Settings = DEFAULTS, distinct: bool = False
+) -> DataFrame:
     """One row per parking label of each record in the box, repeats included. Works on streams."""
-    labelled = explode_labels(records.where(in_box(settings.box)), settings)
+    labelled = explode_labels(records.where(in_box(settings.box)), settings, distinct)
     return labelled.where(is_one_of("violation", settings.labels))
 
 
-def explode_labels(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per label of each record, in ``violation``; null for a record without any."""
+def explode_labels(
+    records: DataFrame, settings: Settings = DEFAULTS, distinct: bool = False
+) -> DataFrame:
+    """One row per label of each record, in ``violation``; null for a record without any.
+
+    With ``distinct``, a label that a record lists twice gives one row.
+    """
+    labels = parse_label_list("violation_type", settings.python_lists)
     # Parsing in a step of its own keeps it in generated code; inside the explode it is interpreted.
-    parsed = assign(records, violation=parse_label_list("violation_type", settings.python_lists))
+    parsed = assign(records, violation=f"array_distinct({labels})" if distinct else labels)
     return assign(parsed, violation="explode_outer(violation)")
 
 

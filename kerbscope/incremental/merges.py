@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbscope.cleaning.events import EVENT_KEY, clean_events
 from kerbscope.functions.times import parse_timestamp
 from kerbscope.operators.frames import assign, first_per_key, materialise, row_count
-from kerbscope.operators.joins import lookup_join, without_repeats
+from kerbscope.operators.joins import SiftedRows, lookup_join, without_repeats
 from kerbscope.settings import DEFAULTS, Settings
 from kerbscope.sources.key_index import KeyIndex
 from kerbscope.sources.layered_table import LayeredTable
@@ -62,13 +62,15 @@ def version_table(spark: SparkSession, path: str) -> LayeredTable:
     return LayeredTable(spark, path, ["id"])
 
 
-def upsert_versions(versions: LayeredTable, delivery: DataFrame) -> None:
+def upsert_versions(versions: LayeredTable, delivery: DataFrame | SiftedRows) -> None:
     """Insert unknown ids, and replace a record whole if the delivery has a strictly newer version.
 
-    A version without a readable ``modified_datetime`` is older than any other.
+    A version without a readable ``modified_datetime`` is older than any other. The first load may
+    come sifted by id.
     """
-    dated = assign(
-        delivery.where("id IS NOT NULL"), modified_datetime=parse_timestamp("modified_datetime")
+    modified = parse_timestamp("modified_datetime")
+    dated = delivery.transform(
+        lambda rows: assign(rows.where("id IS NOT NULL"), modified_datetime=modified)
     )
     newest_first = ["modified_datetime DESC NULLS LAST", *DELIVERY_ORDER]
     index = KeyIndex(versions, ["id", "modified_datetime"])

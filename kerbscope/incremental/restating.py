@@ -18,7 +18,7 @@ from kerbscope.functions.literals import day
 from kerbscope.functions.times import date_of, month_of
 from kerbscope.incremental import merges
 from kerbscope.operators.frames import aggregate, assign, materialise, over, row_count
-from kerbscope.operators.joins import matching_rows, other_rows
+from kerbscope.operators.joins import SiftedRows, matching_rows, other_rows, sift_repeats
 from kerbscope.settings import DEFAULTS, Settings
 from kerbscope.sources.key_index import KeyIndex
 from kerbscope.sources.layered_table import LayeredTable
@@ -39,10 +39,13 @@ class RestatedEvents:
 
     def load(self, records: DataFrame) -> None:
         """Take in the first load, unless that was done already."""
-        if self.versions.last_layer() is None:
-            merges.upsert_versions(self.versions, merges.first_load(records))
         if self.monthly.versions.current() is None:
-            self._publish((), self._events(merges.first_load(records), in_place=True), layer=0)
+            # Versions and events can both repeat only where an id does, so they share one search.
+            single, doubtful = sift_repeats(merges.first_load(records), ["id"])
+            loaded = SiftedRows(single, materialise(doubtful))
+            if self.versions.last_layer() is None:
+                merges.upsert_versions(self.versions, loaded)
+            self._publish((), self._events(loaded), layer=0)
         self._start_index()
 
     def correct(self, updates: DataFrame) -> None:
@@ -57,7 +60,9 @@ class RestatedEvents:
         revised = materialise(self.versions.newest(self.versions.written(covered, None)))
         if row_count(revised) == 0:
             return
-        fresh = materialise(self._events(with_source_columns(revised)))
+        # Each ticket has one newest version, so no id repeats.
+        tickets = SiftedRows(single=revised, doubtful=revised.limit(0))
+        fresh = materialise(self._events(tickets.transform(with_source_columns)))
         # Later layers of the index are from attempts whose months were never published.
         stale = self._month_index.lookup(revised, through=covered).selectExpr("inline(months)")
         months = months_of(stale.union(fresh.select("month")))
@@ -134,6 +139,6 @@ class RestatedEvents:
         self._ticket_months.write(aggregate(places, ["id"], months="collect_set(place)"), layer)
         self._month_index.update()
 
-    def _events(self, records: DataFrame, in_place: bool = False) -> DataFrame:
-        events = clean_events(records, self.settings, merges.DELIVERY_ORDER, in_place)
+    def _events(self, records: SiftedRows) -> DataFrame:
+        events = clean_events(records, self.settings, merges.DELIVERY_ORDER, in_place=True)
         return assign(events, month=month_of("created_datetime", self.settings.time_zone))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,15 +92,43 @@ def _sifted(facts: DataFrame, wanted: DataFrame, key_hash: str, how: str) -> Dat
     return facts.join(F.broadcast(words), matches, how)
 
 
-def without_repeats(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """``first_per_key`` for wide rows: only those whose key may repeat are shuffled whole.
+class SiftedRows(NamedTuple):
+    """A table in two parts: rows whose key surely occurs once, and those whose key may repeat."""
+
+    single: DataFrame
+    doubtful: DataFrame
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> SiftedRows:
+        """Like ``DataFrame.transform``, for a step that works row by row and repeats no key."""
+        return SiftedRows(step(self.single), step(self.doubtful))
 
-    For that the keys are read once and the rows twice, so ``frame`` should be a saved table.
+
+def sift_repeats(frame: DataFrame | SiftedRows, keys: Sequence[str]) -> SiftedRows:
+    """Set apart the rows whose key may repeat, by one scan of the keys. Null keys are equal.
+
+    Rows that are sifted already are passed through, so that several steps can share that scan.
     """
+    if isinstance(frame, SiftedRows):
+        return frame
     frame = materialise(frame) if _is_costly(frame) else frame
     hashed = assign(frame, _hash=f"xxhash64({', '.join(keys)})")
     repeated = materialise(aggregate(hashed, ["_hash"], _rows="count(*)").where("_rows > 1"))
-    return _sifted_firsts(hashed, repeated.select("_hash"), "_hash", keys, order).drop("_hash")
+    return SiftedRows(
+        certain_misses(hashed, repeated, "_hash").drop("_hash"),
+        likely_matches(hashed, repeated, "_hash").drop("_hash"),
+    )
+
+
+def without_repeats(
+    frame: DataFrame | SiftedRows, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """``first_per_key`` for wide rows: only those whose key may repeat are shuffled whole.
+
+    For that the keys are read once and the rows twice, so ``frame`` should be a saved table, or
+    else be sifted already.
+    """
+    single, doubtful = sift_repeats(frame, keys)
+    return single.unionByName(first_per_key(doubtful, keys, order))
 
 
 def firsts_by_outline(
