@@ -47,10 +47,16 @@ def event_index(events: LayeredTable) -> KeyIndex:
 
 
 def append_new_events(
-    events: LayeredTable, delivery: DataFrame, settings: Settings = DEFAULTS
+    events: LayeredTable,
+    delivery: DataFrame,
+    settings: Settings = DEFAULTS,
+    index: KeyIndex | None = None,
 ) -> None:
-    """Clean a delivery and add the events that the table lacks. Held events never change."""
-    cleaned, index = clean_events(delivery, settings, DELIVERY_ORDER), event_index(events)
+    """Clean a delivery and add the events that the table lacks. Held events never change.
+
+    A series of deliveries can share one ``index``: the ``event_index``, taken ``for_backlog``.
+    """
+    cleaned, index = clean_events(delivery, settings, DELIVERY_ORDER), index or event_index(events)
     if events.last_layer() is not None:
         cleaned = index.unseen(cleaned, EVENT_KEY)
     events.write(cleaned)

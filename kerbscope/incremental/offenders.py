@@ -33,6 +33,11 @@ def offender_table(spark: SparkSession, path: str) -> LayeredTable:
     return LayeredTable(spark, path, _PLATE)
 
 
+def offender_index(offenders: LayeredTable) -> KeyIndex:
+    """Tells the tallies that a table of vehicles holds for a plate."""
+    return KeyIndex(offenders, [*_PLATE, "violation_records", "first_seen", "last_seen", "state"])
+
+
 def opening_offenders(events: DataFrame, settings: Settings, order: Sequence[str]) -> DataFrame:
     """The rows of ``repeat_offenders``, each with the ``state`` from which it can be refreshed."""
     tallies = assign(
@@ -44,7 +49,11 @@ def opening_offenders(events: DataFrame, settings: Settings, order: Sequence[str
 
 
 def refresh_offenders(
-    offenders: LayeredTable, events: LayeredTable, settings: Settings = DEFAULTS
+    offenders: LayeredTable,
+    events: LayeredTable,
+    settings: Settings = DEFAULTS,
+    tickets: KeyIndex | None = None,
+    plates: KeyIndex | None = None,
 ) -> None:
     """Take in the layers that were added to ``events`` since the last refresh.
 
@@ -52,18 +61,21 @@ def refresh_offenders(
     was interrupted counts nothing twice. A new label on a ticket that its vehicle already has
     changes nothing. In the ``state``, ``previous_records`` stays the vehicle's opening count, null
     if it came later, and ``chronic_since_delivery`` is the delivery that made it chronic.
+
+    A series of refreshes can share ``tickets`` and ``plates``: the ``event_index`` and the
+    ``offender_index``, taken ``for_backlog`` of all deliveries that the vehicles still lack.
     """
     covered, newest = offenders.last_layer(), events.last_layer()
-    index = KeyIndex(offenders, [*_PLATE, "violation_records", "first_seen", "last_seen", "state"])
+    tickets, plates = tickets or event_index(events), plates or offender_index(offenders)
     if covered is None:
         offenders.write(opening_offenders(events.read(newest), settings, DELIVERY_ORDER), newest)
     elif covered != newest:
         arrived = vehicle_records(events.added(covered, newest), DELIVERY_ORDER)
         arrived = arrived.select(*_TICKET, *DELIVERY_ORDER, "vehicle_type", "created_datetime")
-        gained = materialise(event_index(events).unseen(arrived, _TICKET, through=covered))
-        held = index.lookup(gained).select("*", "state.*").drop("state")
+        gained = materialise(tickets.unseen(arrived, _TICKET, through=covered))
+        held = plates.lookup(gained).select("*", "state.*").drop("state")
         offenders.write(_with_state(_merged(held, gained, settings), settings), newest)
-    index.update()
+    plates.update()
 
 
 def _merged(held: DataFrame, gained: DataFrame, settings: Settings) -> DataFrame:

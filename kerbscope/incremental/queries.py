@@ -69,9 +69,11 @@ def refresh_repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     data, folder = Dataset(spark, data_dir), new_work_folder(spark, "offenders")
     events = LayeredTable(spark, f"{folder}/events")
     vehicles = offenders.offender_table(spark, f"{folder}/vehicles")
+    tickets = merges.event_index(events).for_backlog(data.updates)
+    plates = offenders.offender_index(vehicles).for_backlog(data.updates)
     for delivery in (merges.first_load(data.records), *merges.each_delivery(data.updates)):
-        merges.append_new_events(events, delivery, data.settings)
-        offenders.refresh_offenders(vehicles, events, data.settings)
+        merges.append_new_events(events, delivery, data.settings, tickets)
+        offenders.refresh_offenders(vehicles, events, data.settings, tickets, plates)
     history = ("state.previous_records", "state.chronic_since_delivery")
     return vehicles.read().select("*", *history).drop("state")
 

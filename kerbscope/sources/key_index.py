@@ -13,13 +13,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from kerbscope.operators.frames import aggregate, assign, materialise, row_count
-from kerbscope.operators.joins import matching_rows, unseen_rows
+from kerbscope.operators.joins import likely_matches, matching_rows, unseen_rows
 from kerbscope.operators.ordering import in_order
 from kerbscope.session import task_rows
 from kerbscope.sources import formats
@@ -57,12 +57,7 @@ class KeyIndex:
 
     def candidates(self, batch: DataFrame, through: int | None = None) -> DataFrame:
         """The entries up to a layer in the files that may hold a key of ``batch``."""
-        runs = self._current_runs()
-        touched = self._touched_files([run for run in runs if run.files > 1], batch)
-        parts = [self._entries(run) for run in runs if run.files == 1]
-        for version, files in touched.items():
-            parts.append(formats.load_parts(self._spark, self._folder(version, "entries"), files))
-        found = reduce(DataFrame.unionByName, parts or [self._entries(runs[-1]).limit(0)])
+        found = self._search(self._current_runs(), batch)
         return found if through is None else found.where(f"layer <= {through}")
 
     def matching(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -81,6 +76,22 @@ class KeyIndex:
         batch = materialise(batch)
         return unseen_rows(batch, self.candidates(batch, through), keys)
 
+    def for_backlog(self, backlog: DataFrame) -> KeyIndex:
+        """This index for a series of lookups, whose keys must all occur in ``backlog``.
+
+        The first lookup fetches the entries for the whole backlog. Later ones reuse those, and
+        search only the runs that were written since.
+        """
+        return _BacklogIndex(self._table, self._columns, backlog)
+
+    def _search(self, runs: Sequence[_Run], batch: DataFrame) -> DataFrame:
+        """The entries in those files of ``runs`` that may hold a key of ``batch``."""
+        touched = self._touched_files([run for run in runs if run.files > 1], batch)
+        parts = [self._entries(run) for run in runs if run.files == 1]
+        for version, files in touched.items():
+            parts.append(formats.load_parts(self._spark, self._folder(version, "entries"), files))
+        return reduce(DataFrame.unionByName, parts or [self._entries(runs[-1]).limit(0)])
+
     def _current_runs(self) -> list[_Run]:
         """The runs, largest first, once they cover all layers."""
         current, newest = self._versions.current(), self._table.last_layer()
@@ -138,3 +149,26 @@ class KeyIndex:
 
     def _folder(self, version: int, part: str) -> str:
         return f"{self._versions.folder(version)}/{part}"
+
+
+class _BacklogIndex(KeyIndex):
+    """What ``KeyIndex.for_backlog`` returns."""
+
+    def __init__(self, table: LayeredTable, columns: Sequence[str], backlog: DataFrame) -> None:
+        super().__init__(table, columns)
+        self._keys = backlog.select(columns[0])
+
+    @cached_property
+    def _fetched(self) -> tuple[DataFrame, list[_Run], int]:
+        """The entries that the backlog may need, and the runs and last layer that they cover."""
+        runs, keys = self._current_runs(), materialise(self._keys)
+        entries = likely_matches(super()._search(runs, keys), keys, f"xxhash64({self._columns[0]})")
+        return materialise(entries), runs, self._table.last_layer()
+
+    def _search(self, runs: Sequence[_Run], batch: DataFrame) -> DataFrame:
+        entries, searched, layer = self._fetched
+        later = [run for run in runs if run not in searched]
+        if not later:
+            return entries
+        # A later run may have absorbed one that was searched already.
+        return entries.unionByName(super()._search(later, batch).where(f"layer > {layer}"))
