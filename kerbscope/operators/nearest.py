point_spacing: stop shuffling every point three times

Symptom: Finding the nearest positions shuffled about three times the size of the input.
Evidence: On 1 million records, 132 of 197 MB were all 826,948 points with their unit vectors, sent as queries, as targets, and as targets again for the search across tile borders.
Fix: Send a tile only what it lacks: one copy of its points serves as queries and targets, unit vectors are derived after the shuffle, and the border search gets only the targets that a visitor can reach.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1012 -> 1038 s, shuffle 1.96 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4099 -> 3653 s, shuffle 12.57 -> 6.34 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.07 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1026 -> 1041 s, shuffle 1.96 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -2,7 +2,8 @@
 
 The targets are cut into map tiles of bounded size, so a crowded junction gets many small tiles and
 the countryside few large ones. Each query first searches its own tile. Only a query whose answer
-could lie across a border then visits the tiles within its reach.
+could lie across a border then visits the other tiles within its reach, and only the targets near
+their borders are sent to meet it.
 
 The general operators work in Euclidean space. Queries have a number ``src`` and an array
 ``src_at``; targets have a number ``dst`` and an array ``dst_at``. Ids are unique within a group.
@@ -39,16 +40,23 @@ _CHORD_SLACK = 1e-13
 
 
 def nearest_on_earth(
-    queries: DataFrame, targets: DataFrame, k: int, by: Sequence[str], rows: tuple[int, int]
+    queries: DataFrame,
+    targets: DataFrame,
+    k: int,
+    by: Sequence[str],
+    rows: tuple[int, int],
+    are_same: bool = False,
 ) -> DataFrame:
     """Add ``neighbours`` to each query: ``dst`` and the position of its ``k`` nearest targets.
 
     Queries have ``src``, targets ``dst``, and both ``latitude`` and ``longitude``. Neighbours come
-    nearest first, ties to the lower ``dst``. ``rows`` bounds the queries and the targets.
+    nearest first, ties to the lower ``dst``. ``rows`` bounds the queries and the targets, and
+    ``are_same`` says that both are the same points.
     """
     position = f"array({', '.join(unit_vector('latitude', 'longitude'))})"
     targets = targets.selectExpr(*by, "dst", "latitude", "longitude", f"{position} AS dst_at")
-    found = nearest(assign(queries, src_at=position), targets, k, by, rows, _CHORD_SLACK)
+    queries = assign(queries, src_at=position)
+    found = nearest(queries, targets, k, by, rows, _CHORD_SLACK, position, are_same)
     # Chords only choose the candidates. The order is that of the distance which users see.
     keyed = f"struct({km_to('other')}, other.dst, other AS other)"
     measured = f"transform(neighbours, other -> {keyed})"
@@ -57,7 +65,8 @@ def nearest_on_earth(
 
 def nearest_among(points: DataFrame, k: int, by: Sequence[str], rows: int) -> DataFrame:
     """``nearest_on_earth`` of points numbered by ``src`` among themselves, each one included."""
-    return nearest_on_earth(points, points.withColumnRenamed("src", "dst"), k, by, (rows, rows))
+    targets = points.withColumnRenamed("src", "dst")
+    return nearest_on_earth(points, targets, k, by, (rows, rows), are_same=True)
 
 
 def km_to(neighbour: str) -> str:
@@ -83,26 +92,34 @@ def nearest(
     by: Sequence[str],
     rows: tuple[int, int],
     slack: float = 0.0,
+    position: str | None = None,
+    are_same: bool = False,
 ) -> DataFrame:
     """Add ``neighbours`` to each query: ``distance`` and columns of its ``k`` nearest targets.
 
     Further ones follow if they are less than ``slack`` beyond the last of those.
+
+    Two things make the shuffles smaller: ``position``, an expression that gives ``src_at`` and
+    ``dst_at`` from a row's other columns, and ``are_same``, if the targets are just the queries.
     """
-    tiles = _TiledTargets(targets, by, *rows)
+    tiles = _TiledTargets(targets, by, *rows, position)
     at_home = assign(queries, reach=f"{_UNLIMITED}").withColumn("_tile", tiles.home("src_at"))
-    first = tiles.search(at_home, k, slack)
     if not tiles.are_several:
-        return first.drop("reach")
+        return tiles.search(at_home, k, slack).drop("reach")
 
     reach = f"coalesce(get(neighbours, {k - 1}).distance + {double(slack)}, {_UNLIMITED})"
-    first = assign(first, reach=reach)
+    first = assign(tiles.search(at_home, k, slack, are_same=are_same), reach=reach)
     first = materialise(first.withColumn("_tiles", tiles.within_reach()))
     settled = first.where("size(_tiles) = 1").select(*queries.columns, "neighbours")
-    travelling = first.where("size(_tiles) > 1").selectExpr(
-        *queries.columns, "reach", "explode(_tiles) AS _tile"
+    unsettled = first.where("size(_tiles) > 1").withColumn("_home", tiles.home("src_at"))
+    unsettled = materialise(unsettled)
+    travelling = unsettled.selectExpr(
+        *queries.columns, "reach", "explode(array_remove(_tiles, _home)) AS _tile"
     )
+    abroad = tiles.search(travelling, k, slack, only=tiles.reached_from_outside(travelling))
+    found = abroad.drop("reach").unionByName(unsettled.select(*settled.columns))
     offers = "sort_array(flatten(collect_list(neighbours)))"
-    merged = aggregate(tiles.search(travelling, k, slack), queries.columns, neighbours=offers)
+    merged = aggregate(found, queries.columns, neighbours=offers)
     best = f"filter(neighbours, (other, at) -> at < {k} OR other.distance < {reach})"
     return settled.unionByName(assign(merged, neighbours=best))
 
@@ -119,9 +136,20 @@ def within_reach(
 class _TiledTargets:
     """The targets with their tiles, whose borders come from a sample of bounded size."""
 
-    def __init__(self, targets: DataFrame, by: Sequence[str], queries: int, rows: int) -> None:
-        tile_rows = min(_TILE_ROWS, task_rows(targets.sparkSession))
+    def __init__(
+        self,
+        targets: DataFrame,
+        by: Sequence[str],
+        queries: int,
+        rows: int,
+        position: str | None = None,
+    ) -> None:
+        spark = targets.sparkSession
+        tile_rows = min(_TILE_ROWS, task_rows(spark))
         self._by = list(by)
+        self._position = position
+        least_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._tasks = max(least_tasks, math.ceil((queries + rows) / task_rows(spark)))
         self._shards = max(1, math.ceil(queries / max(rows, tile_rows)))
         self.are_several = rows > tile_rows
         if self.are_several:
@@ -158,14 +186,43 @@ class _TiledTargets:
 
         return F.arrow_udf(tiles_within, "array<long>")(self._place("src_at"), "reach")
 
-    def search(self, queries: DataFrame, k: int | None, slack: float = 0.0) -> DataFrame:
+    def reached_from_outside(self, visitors: DataFrame) -> Column:
+        """Whether a target is no deeper in its tile than the longest ``reach`` of its visitors."""
+        tiling, depth = self._tiling, np.full(self._tiling.boxes, -1.0)
+        # One number per tile, so this is bounded like the tiling itself.
+        for tile, reach in aggregate(visitors, ["_tile"], reach="max(reach)").collect():
+            depth[tile] = reach
+
+        def is_reached(places: pa.Array) -> pa.Array:
+            points = _matrix(places)
+            return pa.array(tiling.margin_of(points) <= depth[tiling.tile_of(points)])
+
+        return F.arrow_udf(is_reached, "boolean")(self._place("dst_at"))
+
+    def _dealt(self, rows: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
+        """Rows shuffled by ``keys`` without the position ``at``, if it can be derived after."""
+        if not (self.are_several and self._position):
+            return rows
+        return assign(rows.drop(at).repartition(self._tasks, *keys), **{at: self._position})
+
+    def search(
+        self,
+        queries: DataFrame,
+        k: int | None,
+        slack: float = 0.0,
+        only: Column | None = None,
+        are_same: bool = False,
+    ) -> DataFrame:
         """Answer each query from the tile in its ``_tile`` column alone.
 
         Where queries far outnumber targets they are dealt into shards that each get the tile.
+        ``only`` is a condition on the targets. If a tile's queries and targets ``are_same``, the
+        queries serve as both.
         """
         keys = [*self._by, "_tile", "_shard"]
         queries = assign(queries, _shard=f"CAST(pmod(hash(src), {self._shards}) AS INT)")
-        targets = assign(self._targets, _shard=f"explode(sequence(0, {self._shards - 1}))")
+        targets = self._targets if only is None else self._targets.where(only)
+        targets = assign(targets, _shard=f"explode(sequence(0, {self._shards - 1}))")
         kept = [pair for pair in queries.dtypes if pair[0] not in ("_tile", "_shard")]
         shown = [pair for pair in targets.dtypes if pair[0] not in (*keys, "dst_at", "dst")]
         shown.insert(0, ("dst", dict(targets.dtypes)["dst"]))
@@ -179,12 +236,19 @@ class _TiledTargets:
             columns = {name: asking[name] for name, _ in kept}
             return pa.table({**columns, "neighbours": _lists(query, found, len(asking))})
 
+        def answer_among(points: pa.Table) -> pa.Table:
+            offered = points.append_column("dst", points["src"])
+            return answer(points, offered.append_column("dst_at", points["src_at"]))
+
         neighbour = ", ".join(f"{name} {kind}" for name, kind in [("distance", "double"), *shown])
-        schema = [*kept, ("neighbours", f"array<struct<{neighbour}>>")]
+        answered = [*kept, ("neighbours", f"array<struct<{neighbour}>>")]
+        schema = ", ".join(f"{name} {kind}" for name, kind in answered)
+        by_tile = self._dealt(queries, keys, "src_at").groupBy(*keys)
+        if are_same:
+            return by_tile.applyInArrow(answer_among, schema)
         # Fresh names keep the two sides apart when both derive from one table.
-        targets = targets.toDF(*targets.columns)
-        paired = queries.groupBy(*keys).cogroup(targets.groupBy(*keys))
-        return paired.applyInArrow(answer, ", ".join(f"{name} {kind}" for name, kind in schema))
+        targets = self._dealt(targets.toDF(*targets.columns), keys, "dst_at")
+        return by_tile.cogroup(targets.groupBy(*keys)).applyInArrow(answer, schema)
 
 
 def _matrix(positions: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -42,6 +42,16 @@ class Tiling:
             box[rows] = self._low_half[at] + (points[rows, self._axis[at]] >= self._cut[at])
         return box
 
+    def margin_of(self, points: np.ndarray) -> np.ndarray:
+        """How far each point lies from the nearest border of its tile."""
+        box, margin = np.zeros(len(points), dtype=np.int64), np.full(len(points), np.inf)
+        while len(rows := np.flatnonzero(self._low_half[box] >= 0)):
+            at = box[rows]
+            offset = points[rows, self._axis[at]] - self._cut[at]
+            margin[rows] = np.minimum(margin[rows], np.abs(offset))
+            box[rows] = self._low_half[at] + (offset >= 0)
+        return margin
+
     def tiles_within(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Point and tile numbers for every tile that comes within each point's reach."""
         row, box = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
